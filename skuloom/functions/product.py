@@ -82,7 +82,7 @@ def unpack(rows: DataFrame, names: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Replace the ``payload`` column by the named values, as text."""
     # As a generator the parse stays out of filters, which would each repeat it.
     parsed = f"inline(array({payload_fields('payload', names)}))"
-    return rows.selectExpr("* EXCEPT (payload)", parsed)
+    return rows.drop(*names).selectExpr("* EXCEPT (payload)", parsed)
 
 
 def typed_attributes() -> list[str]:

@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
@@ -23,9 +22,9 @@ def arrow_function(function: Callable, result: DataType) -> Callable[..., Column
     """``function`` as a column function fed in Arrow batches. Any null argument gives null."""
     arrow_type = to_arrow_type(result)
 
-    def apply(*columns):
+    def apply(*columns: pa.Array) -> pa.Array:
         rows = zip(*(column.to_pylist() for column in columns), strict=True)
         return pa.array([None if None in row else function(*row) for row in rows], arrow_type)
 
     apply.__name__ = function.__name__
-    return F.arrow_udf(apply, result, ArrowUDFType.SCALAR)
+    return F.arrow_udf(apply, result)

@@ -27,6 +27,7 @@ RUNS = Table(
         "supplier STRING",
         "status STRING",
         "outcome STRING",
+        "error STRING",
         "pages_staged BIGINT",
         "rows_staged BIGINT",
         "position STRUCT<next_cursor: BIGINT, etag: STRING, last_modified: STRING>",

@@ -94,11 +94,12 @@ def decide(probes: DataFrame, offers: DataFrame, tile_rows: int = TILE_ROWS) ->
     rivals = offers.join(unsettled, "brand", "left_semi") if few_probes else offers
     closest = closest_names(unsettled, rivals, tile_rows)
     similar_keys = f"transform(names, _name -> {_match_key('brand', name='_name')})"
+    name_wins = "score > coalesce(confidence, 0)"
     scored = derive(
         lookup(keyed, closest.hint("merge"), ["supplier", "run", "brand", "name"]),
-        confidence="coalesce(score, confidence)",
-        candidate_count="coalesce(listings, candidate_count)",
-        tied_keys=f"coalesce({similar_keys}, tied_keys)",
+        confidence="greatest(score, confidence)",
+        candidate_count=f"IF({name_wins}, listings, candidate_count)",
+        tied_keys=f"IF({name_wins}, {similar_keys}, tied_keys)",
     )
     return _concluded(scored.drop("score", "listings", "names"), offers)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from skuloom.functions.sql import summarize
 from skuloom.operators.sequences import group_sum, latest, previous, running_sum, scan
-from skuloom.operators.skew import task_count
+from skuloom.operators.skew import task_count, with_group
 
 
 def tiles(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
@@ -57,20 +57,20 @@ def cross_owner_pairs(
     owner's. So a large group spreads over many tasks and rows of one owner are never paired up.
     """
     details = [column for column in rows.columns if column not in (*keys, owner)]
-    members = rows.selectExpr(*keys, f"struct({', '.join([owner, *details])}) AS member")
+    member = f"struct({', '.join([owner, *details])}) AS member"
     placed = scan(
-        members,
-        keys,
+        with_group(rows, keys).selectExpr("_group AS shared", member),
+        ["shared"],
         ["member"],
         {"place": running_sum("1"), "owner_before": previous(f"member.{owner}")},
         {"partners": latest(f"IF(owner_before <=> member.{owner}, NULL, place - 1)")},
     )
-    block = [*keys, "block"]
-    hosts = placed.selectExpr(*keys, f"(place - 1) DIV {block_rows} AS block", "member AS a")
+    block = ["shared", "block"]
+    hosts = placed.selectExpr("shared", f"(place - 1) DIV {block_rows} AS block", "member AS a")
     visitors = placed.where("partners > 0").selectExpr(
-        *keys, f"explode(sequence(0L, (partners - 1) DIV {block_rows})) AS block", "member AS b"
+        "shared", f"explode(sequence(0L, (partners - 1) DIV {block_rows})) AS block", "member AS b"
     )
     tasks = task_count(rows)
     blocks = hosts.repartition(tasks, *block).hint("merge")
     pairs = visitors.repartition(tasks, *block).join(blocks, block)
-    return pairs.where(f"a.{owner} < b.{owner}").drop("block")
+    return pairs.where(f"a.{owner} < b.{owner}").select("shared.*", "a", "b")

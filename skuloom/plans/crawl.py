@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skuloom.functions import http, product
 from skuloom.functions.product import KEY
@@ -15,8 +17,10 @@ from skuloom.operators import gate
 from skuloom.operators.chains import PAGE
 from skuloom.operators.changes import KINDS, with_kind_counts
 from skuloom.plans.commit import commit, stage
-from skuloom.scratch import materialize
+from skuloom.scratch import materialize, scratch_scope
 from skuloom.sources import feeds
+from skuloom.sources.fetch import Fetcher
+from skuloom.sources.plugins import at_saved_position
 from skuloom.sources.tables import read_table, read_tables
 from skuloom.store import Store, Transaction
 
@@ -30,22 +34,20 @@ def stage_crawls(
 ) -> None:
     """Walk, check and stage those requests of ``kinds`` that the store has not seen yet."""
     store = changes.store
-    requests, committed_ids = feeds.of_kinds(requests, kinds), None
+    requests = feeds.of_kinds(requests, kinds)
     if store.has(RUNS):
         recorded = store.read(RUNS)
         seen = recorded.selectExpr("run.serial AS request_id", "run.started_at AS requested_at")
         requests = materialize(requests.join(seen, seen.columns, "left_anti"))
         if requests.isEmpty():
             return
-        committing = recorded.where("status IN ('ready', 'committed')")
-        committed_ids = committing.select("run.batch_id").distinct()
 
     checked = materialize(feeds.check_pages(feeds.read_pages(requests, responses, kinds)))
     route = materialize(feeds.walk_until_fault(requests, checked))
     status = """CASE WHEN outcome = 'committed' THEN 'ready'
                      WHEN outcome IN ('schema_changed', 'source_unavailable') THEN 'failed'
                      ELSE 'skipped' END"""
-    judged = feeds.judge_crawls(requests, route, committed_ids, allowlist)
+    judged = feeds.judge_crawls(requests, route, _committed_ids(store), allowlist)
     runs = materialize(derive(judged, status=status))
 
     crawled = runs.where("outcome NOT IN ('rejected', 'duplicate')").select("request_id", "run")
@@ -72,6 +74,7 @@ def crawl_outcomes(store: Store) -> DataFrame:
     """What each recorded crawl staged and changed."""
     return with_kind_counts(store.read(RUNS), store.read(DELTAS)).selectExpr(
         "run.serial AS request_id",
+        "run.started_at AS requested_at",
         "run.batch_id",
         "supplier",
         "outcome",
@@ -81,6 +84,59 @@ def crawl_outcomes(store: Store) -> DataFrame:
     )
 
 
+class RefusedRequest(ValueError):
+    """The request names no supplier, or a host outside the allowlist."""
+
+
+def crawl_all(
+    store: Store,
+    targets: DataFrame,
+    fetcher: Fetcher | None = None,
+    allowlist: http.Allowlist = http.LOCAL_HOSTS,
+) -> DataFrame:
+    """Fetch and ingest web sources from their saved positions, and return the outcomes.
+
+    ``targets`` has ``supplier``, ``source_kind``, ``url`` and a ``batch_id`` that may be null.
+    Nothing is fetched for a host outside the allowlist or a batch id that is already committed.
+    """
+    now = F.lit(datetime.now(UTC))
+    with scratch_scope(store.spark):
+        resumed = at_saved_position(targets, store.read(STATES)).withColumn("requested_at", now)
+        requests = materialize(
+            derive(resumed, request_id="monotonically_increasing_id()", start_page="next_cursor")
+        )
+        admitted = feeds.admit(requests, allowlist).where("verdict = 'admitted'")
+        due = admitted.join(_committed_ids(store), "batch_id", "left_anti")
+        ingest_crawls(store, requests, (fetcher or Fetcher()).land(due), allowlist=allowlist)
+    return crawl_outcomes(store).where(F.col("requested_at") == now)
+
+
+def crawl(
+    store: Store,
+    supplier: str,
+    url: str,
+    batch_id: str | None = None,
+    source_kind: str = "internal",
+    fetcher: Fetcher | None = None,
+    allowlist: http.Allowlist = http.LOCAL_HOSTS,
+) -> DataFrame:
+    """``crawl_all`` for one source. Raises ``RefusedRequest`` before touching the network."""
+    target = store.spark.sql(
+        """SELECT string(?) AS supplier, string(?) AS source_kind,
+                  string(?) AS url, string(?) AS batch_id""",
+        args=[supplier, source_kind, url, batch_id],
+    )
+    verdict = target.selectExpr(feeds.admission(http.host("url"), allowlist)).first()[0]
+    if verdict != "admitted":
+        raise RefusedRequest(f"cannot crawl {url!r} for supplier {supplier!r}: {verdict}")
+    return crawl_all(store, target, fetcher, allowlist)
+
+
+def _committed_ids(store: Store) -> DataFrame:
+    committing = store.read(RUNS).where("status IN ('ready', 'committed')")
+    return committing.select("run.batch_id").distinct()
+
+
 def _crawled(
     spark: SparkSession,
     data_dir: str,
@@ -111,7 +167,8 @@ def crawl_json_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Ingest the crawls of paged JSON sources and report each request's outcome."""
-    return crawl_outcomes(_crawled(spark, data_dir, output_dir, feeds.JSON_KINDS)).drop("batch_id")
+    outcomes = crawl_outcomes(_crawled(spark, data_dir, output_dir, feeds.JSON_KINDS))
+    return outcomes.drop("requested_at", "batch_id")
 
 
 @job

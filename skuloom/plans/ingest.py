@@ -12,13 +12,15 @@ from skuloom.functions import product
 from skuloom.functions.product import KEY
 from skuloom.functions.sql import derive, literal, summarize
 from skuloom.jobs import job
-from skuloom.layout import DELTAS, MATCHES, PRODUCTS, RUNS, SNAPSHOTS
+from skuloom.layout import DELTAS, MATCHES, PRODUCTS, RUNS, SNAPSHOTS, STATES
 from skuloom.matching.decisions import DECISION_COLUMNS
 from skuloom.operators import gate
+from skuloom.operators.changes import KINDS, with_kind_counts
 from skuloom.plans.commit import commit, prepare_commit, seed_products, stage
 from skuloom.plans.reviews import queued_reviews
 from skuloom.scratch import materialize, scratch_scope
 from skuloom.sources.batches import judge_batches, staged_rows
+from skuloom.sources.plugins import ArchiveSource, Source
 from skuloom.sources.tables import read_table, read_tables
 from skuloom.store import Store, Transaction
 
@@ -59,6 +61,13 @@ def ingest(store: Store, rows: DataFrame, batches: DataFrame, match: bool = True
     commit(store, match)
 
 
+def ingest_source(store: Store, source: Source, match: bool = True) -> None:
+    """Ingest what a source of your own delivers from each supplier's saved cursor and etag."""
+    with store.transaction() as changes:
+        stage_batches(changes, *source.pages(store.read(STATES)))
+    commit(store, match)
+
+
 def seeded_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
     """The store in ``output_dir``; a new one starts as the data folder's stored products."""
     store = Store(spark, output_dir)
@@ -104,6 +113,27 @@ def ingest_review_queue(
     return queue.select("run.batch_id", "source_key", "decision", "candidates", "confidence")
 
 
+@job
+def custom_source_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Ingest the landed batches through the source plug-in interface, and report each batch."""
+    store = Store(spark, output_dir)
+    source = ArchiveSource(*read_tables(spark, data_dir, "feed_rows", "crawl_batches"))
+    ingest_source(store, source, match=False)
+    return with_kind_counts(store.read(RUNS), store.read(DELTAS)).selectExpr(
+        f"{literal(source.name)} AS source",
+        "run.batch_id",
+        "supplier",
+        "status",
+        "outcome",
+        "applied_in.batch_id AS applied_in",
+        "pages_staged",
+        "rows_staged",
+        *KINDS,
+    )
+
+
 @job
 def restart_ingest(
     spark: SparkSession,

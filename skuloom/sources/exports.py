@@ -34,7 +34,8 @@ def write_export_files(lines: DataFrame, file_format: str, folder: str) -> None:
     if file_format == "csv":
         header = ",".join(CSV_COLUMNS)
         body = distinct.where("line_no > 1").selectExpr("source_slug", f"line_text AS `{header}`")
-        body.write.partitionBy("source_slug").options(**_WHOLE_LINES).csv(folder)
+        # Without another comment character, the writer would quote lines that start with '#'.
+        body.write.partitionBy("source_slug").options(**_WHOLE_LINES, comment="\n").csv(folder)
     else:
         distinct.select("source_slug", "line_text").write.partitionBy("source_slug").text(folder)
 
@@ -49,6 +50,8 @@ def read_export_lines(spark: SparkSession, folder: str, file_format: str) -> Dat
         files = reader.options(**_WHOLE_LINES).csv(folder)
     else:
         files = reader.text(folder, lineSep="\n")
+    if not files.inputFiles():
+        files = files.limit(0)
     return files.selectExpr("source_slug", "_metadata.file_path AS file", f"{line} AS line")
 
 

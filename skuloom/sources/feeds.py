@@ -25,6 +25,13 @@ def of_kinds(requests: DataFrame, kinds: Sequence[str]) -> DataFrame:
     return requests.where(f"source_kind IN ({literals(kinds)})")
 
 
+def admission(host: str, allowlist: http.Allowlist) -> str:
+    """The verdict on the ``supplier`` and ``url`` in the current row."""
+    return f"""CASE WHEN coalesce(supplier, '') = '' OR url IS NULL THEN 'invalid'
+                    WHEN {allowlist.allows(host)} THEN 'admitted'
+                    ELSE 'forbidden_host' END"""
+
+
 def admit(requests: DataFrame, allowlist: http.Allowlist = http.LOCAL_HOSTS) -> DataFrame:
     """Add each request's ``host``, its ``verdict`` and the ``effective_batch_id`` it runs under.
 
@@ -33,9 +40,7 @@ def admit(requests: DataFrame, allowlist: http.Allowlist = http.LOCAL_HOSTS) ->
     generated = "concat('auto-', request_id, '-', md5(string(unix_micros(requested_at))))"
     return derive(
         derive(requests, host=http.host("url")),
-        verdict=f"""CASE WHEN coalesce(supplier, '') = '' OR url IS NULL THEN 'invalid'
-                         WHEN {allowlist.allows("host")} THEN 'admitted'
-                         ELSE 'forbidden_host' END""",
+        verdict=admission("host", allowlist),
         effective_batch_id=f"IF(batch_id <> '', batch_id, {generated})",
     )
 
