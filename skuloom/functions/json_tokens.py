@@ -7,7 +7,7 @@ as a string that still shows what it was. The resulting *tokens* are
 
 * ``:text`` for a string,
 * ``10.50:``, ``true:``, ``false:`` or ``null:`` for other scalars, as written,
-* JSON text whose scalars are tokens, for an object or a list,
+* JSON text whose scalar values are tokens, for an object or a list,
 * SQL null for an absent value.
 """
 
@@ -19,24 +19,28 @@ from skuloom.functions.sql import let, literal
 
 NULL = "'null:'"
 TRUE = "'true:'"
+EMPTY_STRING = "':'"
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-# A bare scalar in the place of a key stays bare, so that invalid JSON stays invalid.
-_SCALAR = literal(rf'(?s)"({_STRING_BODY})"?|((?>{_NUMBER}|true|false|null))(?!\s*:)')
-_TOKEN = literal(rf'("):({_STRING_BODY}")|"([^":]++):"')
+# Each match goes on where the last one ended, over brackets and keys, up to the next scalar. So
+# the rewrite stops at the first flaw, and invalid JSON stays invalid.
+_LEAD = rf'\G((?:(?>[\[\]{{}},:\s]+)|"{_STRING_BODY}"(?=\s*:))*+)'
+_SCALAR = literal(rf'{_LEAD}(?:"({_STRING_BODY})"|((?>{_NUMBER}|true|false|null))(?!\s*:))')
+_TOKEN = literal(rf'{_LEAD}(?:("):({_STRING_BODY}")|"([^":]++):")')
 _FALSY = literal(r"^(?:null|false|-?[0.]+(?:[eE][+-]?\d+)?)?:\z")
+_INTEGER = literal(r"\A(?::\d+|-?\d+:)\z")
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def _followed_by(text: str, marker: str, element_type: str) -> str:
     """Parse ``[text, marker]``. The marker comes second only if ``text`` is exactly one value."""
-    tokens = f"""regexp_replace({text}, {_SCALAR}, '"$2:$1"')"""
+    tokens = f"""regexp_replace({text}, {_SCALAR}, '$1"$3:$2"')"""
     return f"from_json(concat('[', {tokens}, ',{marker}]'), 'ARRAY<{element_type}>', {_STRICT})"
 
 
-def _declared(names: Sequence[str], prefix: str = "") -> str:
-    return ", ".join(f"`{prefix}{name}`: STRING" for name in names)
+def _declared(names: Sequence[str]) -> str:
+    return f"STRUCT<{', '.join(f'`{name}`: STRING' for name in names)}>"
 
 
 def parse(text: str) -> str:
@@ -47,15 +51,13 @@ def parse(text: str) -> str:
 
 def parse_fields(text: str, names: Sequence[str]) -> str:
     """``fields(parse(text), names)`` in a single pass over the document."""
-    pair = _followed_by(text, '{"_end":""}', f"STRUCT<{_declared(names, ':')}, _end: STRING>")
-    found = let("_pair", pair, "IF(get(_pair, 1)._end = '', _pair[0], NULL)")
-    return f"CAST({found} AS STRUCT<{_declared(names)}, _end: STRING>)"
+    pair = _followed_by(text, '{"_end":""}', _declared([*names, "_end"]))
+    return let("_pair", pair, "IF(get(_pair, 1)._end = '', _pair[0], NULL)")
 
 
 def fields(token: str, names: Sequence[str]) -> str:
     """A struct with the tokens under ``names``; null unless ``token`` is an object."""
-    found = f"from_json({_only(token, '{')}, 'STRUCT<{_declared(names, ':')}>')"
-    return f"CAST({found} AS STRUCT<{_declared(names)}>)"
+    return f"from_json({_only(token, '{')}, '{_declared(names)}')"
 
 
 def elements(token: str) -> str:
@@ -65,8 +67,7 @@ def elements(token: str) -> str:
 
 def keys(token: str) -> str:
     """An object's distinct keys, sorted; null for anything else."""
-    found = f"json_object_keys({_only(token, '{')})"
-    return f"sort_array(array_distinct(transform({found}, _key -> substr(_key, 2))))"
+    return f"sort_array(array_distinct(json_object_keys({_only(token, '{')})))"
 
 
 def members(token: str) -> str:
@@ -78,8 +79,7 @@ def members(token: str) -> str:
         "IF(size(array_distinct(_keys)) = size(_keys), _entries,"
         " filter(_entries, (_entry, _at) -> array_position(_keys, _entry.key) = _at + 1))",
     )
-    member = "named_struct('key', substr(_entry.key, 2), 'value', _entry.value)"
-    return f"transform({let('_entries', entries, last)}, _entry -> {member})"
+    return let("_entries", entries, last)
 
 
 def type_name(token: str) -> str:
@@ -105,6 +105,11 @@ def as_identifier(token: str) -> str:
     return f"IF({token} RLIKE '^[-0-9]', btrim({token}, ':'), {as_string(token)})"
 
 
+def as_integer(token: str) -> str:
+    """An integer or a string of digits, as a number; null for any other value."""
+    return f"IF({token} RLIKE {_INTEGER}, try_cast(btrim({token}, ':') AS BIGINT), NULL)"
+
+
 def as_text(token: str) -> str:
     """A string's text, or the JSON text of any other value."""
     return f"IF(startswith({token}, ':'), substr({token}, 2), {_written(token)})"
@@ -125,7 +130,7 @@ def as_json(token: str) -> str:
 
 
 def _written(token: str) -> str:
-    nested = f"regexp_replace({token}, {_TOKEN}, '$1$2$3')"
+    nested = f"regexp_replace({token}, {_TOKEN}, '$1$2$3$4')"
     return f"IF(endswith({token}, ':'), btrim({token}, ':'), {nested})"
 
 

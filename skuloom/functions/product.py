@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from skuloom.functions import decimals, text
-from skuloom.functions.sql import derive, literal
+from skuloom.functions.sql import derive, literal, literals
 
 KEY = ("supplier", "external_id")
 
@@ -30,6 +30,9 @@ AMOUNTS = ("price", "stock")
 # Keys that every supplier row must carry, if only with a null.
 REQUIRED_FIELDS = ("external_id", "sku", "name", "price", "currency", "stock", "unit")
 
+_NEEDS_ESCAPE = literal(r'[^ -~]|["\\]')
+_ESCAPE = literal(r"\\u")
+
 
 def normalize_text_fields(rows: DataFrame) -> DataFrame:
     """Bring the descriptive text columns, none of them null, into their normal form."""
@@ -50,17 +53,24 @@ def payload() -> str:
     It is ASCII-only JSON with sorted keys, a space after each separator and lower-case escapes,
     so equal products always have equal payloads.
     """
-    members = ", ".join(sorted(("supplier", *FIELDS)))
-    options = "map('ignoreNullFields', 'false', 'writeNonAsciiCharacterAsCodePoint', 'true')"
-    compact = f"to_json(struct({members}), {options})"
-    key = literal(r',("\w+":)')
-    spaced = f"""regexp_replace(regexp_replace({compact}, {key}, ', $1 '), '^[^:]+:', '$0 ')"""
-    # chr(1) cannot stand in JSON text, so it can shield escaped backslashes from the split.
+    names = sorted(("supplier", *FIELDS))
+    member = f"""concat('"', _name, '": ', coalesce({_ascii_json("_value")}, 'null'))"""
+    values = f"array({', '.join(names)})"
+    members = f"zip_with(array({literals(names)}), {values}, (_name, _value) -> {member})"
+    return f"concat('{{', array_join({members}, ', '), '}}')"
+
+
+def _ascii_json(value: str) -> str:
+    """A JSON string of ASCII characters. Spark's own has upper-case escapes and leaves DEL bare."""
+    written = f"to_json(array({value}), map('writeNonAsciiCharacterAsCodePoint', 'true'))"
     backslash, escape = literal("\\\\"), literal("\\u")
-    pieces = f"split(replace({spaced}, {backslash}, chr(1)), {literal(r'[\\]u')})"
+    # chr(1) cannot stand in JSON text, so it can shield escaped backslashes from the split.
+    shielded = f"replace(btrim({written}, '[]'), {backslash}, chr(1))"
+    pieces = f"split(replace({shielded}, chr(127), concat({escape}, '007F')), {_ESCAPE})"
     lowered = "IF(_at = 0, _piece, concat(lower(left(_piece, 4)), substr(_piece, 5)))"
     joined = f"array_join(transform({pieces}, (_piece, _at) -> {lowered}), {escape})"
-    return f"replace(replace({joined}, chr(1), {backslash}), chr(127), concat({escape}, '007f'))"
+    escaped = f"replace({joined}, chr(1), {backslash})"
+    return f"""IF({value} RLIKE {_NEEDS_ESCAPE}, {escaped}, concat('"', {value}, '"'))"""
 
 
 def fingerprint(payload_text: str) -> str:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from skuloom.functions.product import KEY
-from skuloom.matching.decisions import MATCH_KEY_TYPE
+from skuloom.matching.keys import MATCH_KEY_TYPE
 from skuloom.operators.changes import RUN_TYPE
 from skuloom.store import Table
 

@@ -5,43 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skuloom.functions.sql import derive, fan_out, summarize
-from skuloom.matching.decisions import HAS_MAKER_SKU, HAS_SKU, MAKER_SKU, SKU, SKU_AND_BRAND
+from skuloom.matching import keys
 from skuloom.operators.components import component_roots
 from skuloom.operators.skew import lookup
+from skuloom.scratch import materialize
 
 CLUSTER = ("cluster_supplier", "cluster_external_id")
 
 
 def with_cluster(listings: DataFrame) -> DataFrame:
-    """Add ``CLUSTER``, the key of the smallest listing that each one is linked to."""
+    """Add ``CLUSTER``, the key of the smallest listing that each one is linked to.
+
+    Most listings have the same hub under all their keys and are done at once. Only the bridges
+    between different hubs form a graph whose components must be searched.
+    """
     nodes = derive(listings, node="struct(supplier, external_id)")
-    return nodes.join(component_roots(_star_edges(nodes)), "node", "left").selectExpr(
-        "* EXCEPT (node, root)",
-        "coalesce(root.supplier, supplier) AS cluster_supplier",
-        "coalesce(root.external_id, external_id) AS cluster_external_id",
+    ties = materialize(summarize(_hub_edges(nodes), ["node"], hubs="sort_array(collect_set(hub))"))
+    roots = component_roots(ties.selectExpr("explode(hubs) AS node", "hubs[0] AS root"))
+    rooted = derive(ties, hub="hubs[0]").join(roots.toDF("hub", "root"), "hub", "left")
+    return nodes.join(rooted, "node", "left").selectExpr(
+        *listings.columns,
+        "coalesce(root, hub, node).supplier AS cluster_supplier",
+        "coalesce(root, hub, node).external_id AS cluster_external_id",
     )
 
 
-def _star_edges(nodes: DataFrame) -> DataFrame:
+def _hub_edges(nodes: DataFrame) -> DataFrame:
     """At most three edges per listing that connect exactly what the strong matches connect.
 
     Under a key, an *anchor* matches every listing of another supplier. All listings are anchors
     under a key that includes the brand; under the bare SKU only brandless ones are. All listings
-    that have a match under one key end up connected, so each is tied to the smallest anchor.
+    that have a match under one key end up connected, so each is tied to the smallest of them.
     """
-    keys = [
-        (f"{HAS_SKU} AND brand <> ''", SKU_AND_BRAND, "true"),
-        (HAS_MAKER_SKU, MAKER_SKU, "true"),
-        (HAS_SKU, SKU, "brand = ''"),
+    filings = [
+        (keys.HAS_SKU_AND_BRAND, keys.sku_key("brand"), "true"),
+        (keys.HAS_MAKER_SKU, keys.MAKER_SKU, "true"),
+        (keys.HAS_SKU, keys.SKU, "brand = ''"),
     ]
-    memberships = fan_out(nodes, ["match_key", "anchor"], keys)
+    memberships = fan_out(nodes, ["match_key", "anchor"], filings)
     groups = summarize(
         memberships,
         ["match_key"],
-        shared="min(node.supplier) <> max(node.supplier)",
-        root="min(IF(anchor, node, NULL))",
-        last_anchor="max(IF(anchor, node.supplier, NULL))",
-    ).where("shared AND root IS NOT NULL")
-    has_match = "anchor OR node.supplier <> root.supplier OR node.supplier <> last_anchor"
-    members = lookup(memberships, groups, ["match_key"], "inner")
-    return members.where(has_match).select("node", "root")
+        shared="min(supplier) <> max(supplier)",
+        smallest="min(node)",
+        first_anchor="min(IF(anchor, node, NULL))",
+        last_anchor="max(IF(anchor, node, NULL))",
+    )
+    hubs = groups.where("shared AND first_anchor IS NOT NULL").selectExpr(
+        "match_key",
+        "IF(first_anchor.supplier = last_anchor.supplier, last_anchor.supplier, NULL) AS sole",
+        "IF(smallest.supplier = sole, first_anchor, smallest) AS hub",
+    )
+    members = lookup(memberships, hubs, ["match_key"], "inner")
+    return members.where("anchor OR NOT supplier <=> sole")

@@ -1,14 +1,14 @@
 """Match decisions, reached by counting candidates instead of pairing with them.
 
-Exact evidence allows only a few scores, and each belongs to a *match key*: the matching fields
-that must agree, with null for the rest. An offer is filed under up to five keys, a probe looks up
-as many, and its decision follows from how many offers of other suppliers stand under its best
-occupied key. The counts are running sums over offers that come and go, so one sorted pass serves
-probes at any number of moments, and a SKU shared by n listings costs n rows, not n * n.
-
-A probe has ``supplier``, the matching fields, the ``run`` at which it asks, and further columns
-that make it unique. An offer has its key, the matching fields, ``valid_from`` and ``valid_to``.
-Without the columns of time, every offer is live for every probe.
+Exact evidence allows only a few scores, and each belongs to a match key. An offer is filed under
+up to five keys, a probe looks up about as many, and its decision follows from how many offers of
+other suppliers stand under its best occupied key. The counts are running sums over offers that
+come and go, so one sorted pass serves probes at any number of moments, and a SKU shared by n
+listings costs n rows, not n * n. Only probes that no key settles go on to compare names.
+
+A probe has ``supplier``, the matching fields, the ``run`` at which it asks, and further non-null
+columns that make it unique. An offer has its key, the matching fields, ``valid_from`` and
+``valid_to``. Without the columns of time, every offer is live for every probe.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 
 from skuloom.functions.product import KEY
 from skuloom.functions.sql import derive, fan_out, summarize
-from skuloom.matching import rules
+from skuloom.matching import keys, rules
 from skuloom.matching.names import TILE_ROWS, closest_names
 from skuloom.operators.changes import RUN_TYPE
 from skuloom.operators.pairing import tiles
-from skuloom.operators.sequences import running_sum, running_xor, scan
-from skuloom.operators.skew import input_bytes, lookup
+from skuloom.operators.sequences import running_sum, running_xor, scan, windowed
+from skuloom.operators.skew import hot_groups, input_bytes, lookup
 from skuloom.scratch import materialize
 
 DECISION_COLUMNS = (
@@ -34,88 +34,51 @@ DECISION_COLUMNS = (
     "canonical_id",
     "candidate_count",
 )
-MATCH_KEY_TYPE = f"STRUCT<{', '.join(f'{field}: STRING' for field in rules.MATCH_FIELDS)}>"
 
-
-def _match_key(*same: str, **given: str) -> str:
-    values = {field: field for field in same} | given
-    parts = (f"'{field}', string({values.get(field, 'NULL')})" for field in rules.MATCH_FIELDS)
-    return f"named_struct({', '.join(parts)})"
-
-
-HAS_SKU = "sku <> ''"
-HAS_MAKER_SKU = "brand <> '' AND manufacturer_sku <> ''"
-
-SKU = _match_key("sku")
-SKU_AND_BRAND = _match_key("sku", "brand")
-MAKER_SKU = _match_key("brand", "manufacturer_sku")
-BOTH_SKUS = _match_key("sku", "brand", "manufacturer_sku")
-NAME = _match_key("brand", "name")
-
-BOTH_SKUS_SCORE = rules.SKU_WEIGHT + rules.MAKER_SKU_WEIGHT
-CONFLICT_SCORE = rules.SKU_WEIGHT - rules.BRAND_CONFLICT_PENALTY
-
-# When an offer is filed under which key.
-_FILINGS = (
-    (f"{HAS_SKU} AND {HAS_MAKER_SKU}", BOTH_SKUS),
-    (HAS_SKU, SKU_AND_BRAND),
-    (HAS_SKU, SKU),
-    (HAS_MAKER_SKU, MAKER_SKU),
-    ("name <> ''", NAME),
-)
-
-# When a probe looks up which key, and what the offers there score provided that all better keys
-# are unoccupied. The name is always looked up, so that no probe is lost.
-_LOOKUPS = (
-    (f"{HAS_SKU} AND {HAS_MAKER_SKU}", BOTH_SKUS, f"{BOTH_SKUS_SCORE}D"),
-    (f"{HAS_SKU} AND brand = ''", SKU, f"{rules.SKU_WEIGHT}D"),
-    (f"{HAS_SKU} AND brand <> ''", SKU_AND_BRAND, f"{rules.SKU_WEIGHT}D"),
-    (f"{HAS_SKU} AND brand <> ''", _match_key("sku", brand="''"), f"{rules.SKU_WEIGHT}D"),
-    (HAS_MAKER_SKU, MAKER_SKU, f"{rules.MAKER_SKU_WEIGHT}D"),
-    ("true", NAME, f"{rules.NAME_WEIGHT}D"),
-    (f"{HAS_SKU} AND brand <> ''", SKU, f"{CONFLICT_SCORE}D"),
-)
-
-# A 128-bit tag per product. The XOR of the tags under a key names its holder when there is one.
-_TAGS = {f"tag_{seed}": f"xxhash64({seed}, supplier, external_id)" for seed in (1, 2)}
+# The XOR of the tags of the products under a key names the holder when there is just one.
+_TAG = keys.hash128(*KEY)
+_HALVES = ("high", "low")
 
 # Offers are thinned out before their shuffle when they outweigh the probes this many times.
 _PRUNING_RATIO = 20
 
 
 def decide(probes: DataFrame, offers: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Each probe's identity with ``DECISION_COLUMNS``, ``tied_keys``, brand and folded name."""
+    """Add ``DECISION_COLUMNS`` and the ``tied_keys`` of the top candidates; names come folded."""
     probes, offers = _prepared(probes, "run"), _prepared(offers, "valid_from", "valid_to")
     few_probes = input_bytes(probes) * _PRUNING_RATIO < input_bytes(offers)
-    keyed = materialize(_best_keys(probes, offers, few_probes))
+    keyed = materialize(_with_best_keys(probes, offers, few_probes))
 
     # A similar name scores below an equal one and above a SKU with a brand conflict.
     unsettled = keyed.where(f"coalesce(confidence, 0) < {rules.NAME_WEIGHT}D")
     rivals = offers.join(unsettled, "brand", "left_semi") if few_probes else offers
     closest = closest_names(unsettled, rivals, tile_rows)
-    similar_keys = f"transform(names, _name -> {_match_key('brand', name='_name')})"
     name_wins = "score > coalesce(confidence, 0)"
+    similar_keys = f"transform(names, _name -> {keys.name_key('_name')})"
     scored = derive(
-        lookup(keyed, closest.hint("merge"), ["supplier", "run", "brand", "name"]),
+        lookup(keyed, closest.hint("merge"), ["name", "brand", "supplier", "run"]),
         confidence="greatest(score, confidence)",
         candidate_count=f"IF({name_wins}, listings, candidate_count)",
         tied_keys=f"IF({name_wins}, {similar_keys}, tied_keys)",
     )
-    return _concluded(scored.drop("score", "listings", "names"), offers)
+    holders = _holders(offers)
+    if few_probes:
+        holders = holders.join(keyed, list(_HALVES), "left_semi")
+    return _concluded(scored.drop("score", "listings", "names"), holders)
 
 
 def decide_on_keys(probes: DataFrame, offers: DataFrame) -> DataFrame:
     """Like ``decide`` without looking at names. What is left below the threshold is UNSETTLED."""
     probes = _prepared(derive(probes, name="''"), "run")
     offers = _prepared(derive(offers, name="''"), "valid_from", "valid_to")
-    decided = _concluded(_best_keys(probes, offers, few_probes=False), offers)
+    decided = _concluded(_with_best_keys(probes, offers, few_probes=False), _holders(offers))
     strong = f"confidence >= {rules.MATCH_THRESHOLD}D"
     return derive(decided, decision=f"IF({strong}, decision, 'UNSETTLED')")
 
 
 def filed_offers(offers: DataFrame) -> DataFrame:
     """Each offer once per ``match_key`` under which it can be found."""
-    return fan_out(_prepared(offers, "valid_from", "valid_to"), ["match_key"], _FILINGS)
+    return fan_out(_prepared(offers, "valid_from", "valid_to"), ["match_key"], keys.FILINGS)
 
 
 def _prepared(listings: DataFrame, *moments: str) -> DataFrame:
@@ -124,69 +87,85 @@ def _prepared(listings: DataFrame, *moments: str) -> DataFrame:
     return rules.with_folded_name(listings.selectExpr("*", *timeless))
 
 
-def _best_keys(probes: DataFrame, offers: DataFrame, few_probes: bool) -> DataFrame:
-    """Each probe's best occupied keys, with their score and the number of offers there."""
-    known = ("supplier", "run", *rules.MATCH_FIELDS)
-    identity = ", ".join(column for column in probes.columns if column not in known)
-    questions = fan_out(probes, ["match_key", "score"], _LOOKUPS).selectExpr(
-        "match_key",
-        "supplier",
-        "run",
-        "score",
-        f"struct({identity}) AS probe",
-        "0 AS change",
-        *(f"0L AS {tag}" for tag in _TAGS),
+def _with_best_keys(probes: DataFrame, offers: DataFrame, few_probes: bool) -> DataFrame:
+    """Add each probe's best score, the keys that give it, and their offers' count and tag."""
+    identity = [column for column in probes.columns if column not in rules.MATCH_FIELDS]
+    tagged = derive(probes, probe=keys.hash128(*identity))
+    measures = {"offers": "sum", "high": "bit_xor", "low": "bit_xor"}
+    by_score = {
+        f"_{name}_{tier}": f"{total}(IF(score = {score}D, {name}, NULL))"
+        for name, total in measures.items()
+        for tier, score in enumerate(keys.SCORES)
+    }
+    hits = summarize(_occupied_keys(tagged, offers, few_probes), ["probe"], **by_score)
+
+    def at_best_score(value: str) -> str:
+        tiers = (
+            f"WHEN _offers_{tier} > 0 THEN {value.format(tier=tier, score=score)}"
+            for tier, score in enumerate(keys.SCORES)
+        )
+        return f"CASE {' '.join(tiers)} END"
+
+    best = derive(
+        tagged.join(hits, "probe", "left"),
+        confidence=at_best_score("{score}D"),
+        candidate_count=f"coalesce({at_best_score('_offers_{tier}')}, 0)",
+        high=at_best_score("_high_{tier}"),
+        low=at_best_score("_low_{tier}"),
+    )
+    tied = ", ".join(
+        f"IF({holds} AND confidence = {score}D, array({key}), array())"
+        for holds, key, score in keys.LOOKUPS
+    )
+    return derive(best, tied_keys=f"concat({tied})").drop("probe", *by_score)
+
+
+def _occupied_keys(probes: DataFrame, offers: DataFrame, few_probes: bool) -> DataFrame:
+    """``(probe, score, offers, high, low)`` for each lookup that finds another supplier's offer.
+
+    Lookups and the comings and goings of offers are merged into one timeline per key. What stands
+    under the key at a lookup, less what its own supplier has there, is what it finds.
+    """
+    shared = ("match_key.high AS key_high", "match_key.low AS key_low", "supplier")
+    key = ["key_high", "key_low"]
+    lookups = [(holds, match_key, f"{score}D") for holds, match_key, score in keys.LOOKUPS]
+    questions = fan_out(probes, ["match_key", "score"], lookups).selectExpr(
+        *shared, "run", "0 AS change", "probe.*", "score"
     )
-    filed = fan_out(derive(offers, **_TAGS), ["match_key"], _FILINGS)
+    filed = fan_out(derive(offers, tag=_TAG), ["match_key"], keys.FILINGS)
+    moves = "stack(2, valid_from, 1, valid_to, -1) AS (run, change)"
+    events = filed.selectExpr(*shared, moves, "tag.*").where("change = 1 OR run IS NOT NULL")
     if few_probes:
-        filed = filed.join(questions, "match_key", "left_semi")
-    events = filed.selectExpr(
-        "match_key", "supplier", "stack(2, valid_from, 1, valid_to, -1) AS (run, change)", *_TAGS
-    ).where("change = 1 OR run IS NOT NULL")
+        events = events.join(questions, key, "left_semi")
 
     timeline = questions.unionByName(events, allowMissingColumns=True)
-    for scope, keys in (("all", ["match_key"]), ("own", ["match_key", "supplier"])):
-        totals = {f"{scope}_{tag}": running_xor(tag) for tag in _TAGS}
+    over = windowed if hot_groups(timeline, key) is None else scan
+    for scope, group in (("all", key), ("own", [*key, "supplier"])):
+        totals = {f"{scope}_{half}": running_xor(f"IF(change = 0, 0, {half})") for half in _HALVES}
         totals[f"{scope}_offers"] = running_sum("change")
-        timeline = scan(timeline, keys, ["run", "score", "tag_1", "probe"], totals)
-
-    tags = ", ".join(f"all_{tag} ^ own_{tag} AS {tag}" for tag in _TAGS)
-    hit = f"struct(score, match_key, all_offers - own_offers AS offers, {tags})"
-    answered = summarize(
-        timeline.where("change = 0 AND (all_offers > own_offers OR match_key.name IS NOT NULL)"),
-        ["supplier", "run", "probe"],
-        looked_up=f"collect_list({hit})",
-        confidence="max(IF(all_offers > own_offers, score, NULL))",
-    )
-    best = derive(
-        answered,
-        best="sort_array(filter(looked_up, _hit -> _hit.score = confidence AND _hit.offers > 0))",
-        named="filter(looked_up.match_key, _key -> _key.name IS NOT NULL)[0]",
+        timeline = over(timeline, group, ["run", "score", "high"], totals)
+    return timeline.where("change = 0 AND all_offers > own_offers").selectExpr(
+        "struct(high, low) AS probe",
+        "score",
+        "all_offers - own_offers AS offers",
+        *(f"all_{half} ^ own_{half} AS {half}" for half in _HALVES),
     )
-    return best.selectExpr(
-        "supplier",
-        "run",
-        "probe.*",
-        "named.brand",
-        "named.name",
-        "confidence",
-        "aggregate(best.offers, 0L, (_sum, _offers) -> _sum + _offers) AS candidate_count",
-        "best.match_key AS tied_keys",
-        *(f"get(best, 0).{tag} AS {tag}" for tag in _TAGS),
+
+
+def _holders(offers: DataFrame) -> DataFrame:
+    return derive(offers, tag=_TAG).selectExpr(
+        "tag.*", "supplier AS canonical_supplier", "external_id AS canonical_id"
     )
 
 
-def _concluded(scored: DataFrame, offers: DataFrame) -> DataFrame:
+def _concluded(scored: DataFrame, holders: DataFrame) -> DataFrame:
     """Add the decision, and name the one candidate of each MATCH by its tag."""
-    holders = derive(offers.select(*KEY).distinct(), **_TAGS).selectExpr(
-        "supplier AS canonical_supplier", "external_id AS canonical_id", *_TAGS
-    )
-    decided = derive(scored, decision=rules.decision()).join(holders, list(_TAGS), "left")
+    decided = derive(scored, decision=rules.decision())
     return derive(
-        decided,
+        decided.join(holders.distinct(), list(_HALVES), "left"),
         canonical_supplier="IF(decision = 'MATCH', canonical_supplier, NULL)",
         canonical_id="IF(decision = 'MATCH', canonical_id, NULL)",
-    ).drop(*_TAGS)
+    ).drop(*_HALVES)
 
 
 def with_candidates(
@@ -197,13 +176,13 @@ def with_candidates(
     ``filed`` is as from ``filed_offers``; both sides must agree in the ``scope`` columns. A list
     is built once for all rows of a supplier and run that share it.
     """
-    tie = ", ".join(["supplier", "run", "sha2(to_json(tied_keys), 256) AS keys", *scope])
+    tie = ", ".join(["supplier", "run", f"{keys.hash128('tied_keys')} AS keys", *scope])
     tied = derive(decided, tie=f"struct({tie})")
     asking = tied.selectExpr(*scope, "explode(tied_keys) AS match_key", "tie AS asking").distinct()
-    keys = [*scope, "match_key"]
-    details = ", ".join(column for column in filed.columns if column not in (*keys, *KEY))
-    offered = filed.selectExpr(*keys, f"struct(external_id, supplier, {details}) AS offered")
-    tiled = tiles(asking.unionByName(offered, allowMissingColumns=True), keys, tile_rows)
+    group = [*scope, "match_key"]
+    details = ", ".join(column for column in filed.columns if column not in (*group, *KEY))
+    offered = filed.selectExpr(*group, f"struct(external_id, supplier, {details}) AS offered")
+    tiled = tiles(asking.unionByName(offered, allowMissingColumns=True), group, tile_rows)
     rivals = """filter(offered, _offer -> _offer.supplier <> _tie.supplier
                                       AND coalesce(_offer.valid_from < _tie.run, true)
                                       AND coalesce(_tie.run < _offer.valid_to, true))"""

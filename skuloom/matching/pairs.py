@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from skuloom.functions.product import KEY
 from skuloom.functions.sql import derive, fan_out, summarize
-from skuloom.matching import rules
-from skuloom.matching.decisions import HAS_MAKER_SKU, HAS_SKU, MAKER_SKU, SKU
+from skuloom.matching import keys, rules
 from skuloom.matching.names import name_pairs
 from skuloom.operators.pairing import cross_owner_pairs
 from skuloom.operators.sequences import running_sum, scan
@@ -20,12 +19,11 @@ KEY_EVIDENCE = tuple(rules.key_evidence("a", "b"))
 def key_pairs(listings: DataFrame) -> DataFrame:
     """Ordered pairs of different suppliers that share a SKU, or a brand and manufacturer SKU."""
     keyed = listings.select(*KEY, "sku", "manufacturer_sku", "brand")
-    filed = fan_out(keyed, ["match_key"], [(HAS_SKU, SKU), (HAS_MAKER_SKU, MAKER_SKU)])
-    met = cross_owner_pairs(filed, ["match_key"], "supplier")
+    filings = [(keys.HAS_SKU, keys.SKU, "true"), (keys.HAS_MAKER_SKU, keys.MAKER_SKU, "false")]
+    shared = ["match_key", "by_sku"]
+    met = cross_owner_pairs(fan_out(keyed, shared, filings), shared, "supplier")
     # A pair that shares both keys meets twice; its meeting under the SKU is the one that counts.
-    once = derive(met, **rules.key_evidence("a", "b")).where(
-        "match_key.sku IS NOT NULL OR NOT same_sku"
-    )
+    once = derive(met, **rules.key_evidence("a", "b")).where("by_sku OR NOT same_sku")
     directions = (
         "stack(2, a.supplier, a.external_id, b.supplier, b.external_id,"
         f" b.supplier, b.external_id, a.supplier, a.external_id) AS ({', '.join(PAIR)})"

@@ -2,28 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skuloom.functions.sql import summarize
-from skuloom.operators.skew import lookup
+from skuloom.functions.workers import ship_with_tasks
+from skuloom.operators.skew import group_limit, lookup
 from skuloom.scratch import materialize
 
+ship_with_tasks(__name__)
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """Map nodes to the smallest node of their component, given edges ``(node, root)``.
+    """Map nodes to the smallest node of their component, given edges of structs ``(node, root)``.
 
     The smallest nodes themselves get no row. The number of passes grows with the logarithm of
     the longest path, the edges never multiply, and neighbours are only ever reduced to a minimum.
+    Edges that are counted to fit one task are joined up there instead.
     """
     downward = edges.where("node <> root").selectExpr(
         "greatest(node, root) AS node", "least(node, root) AS root"
     )
     links = materialize(downward.distinct())
+    if links.count() <= group_limit(links):
+        return materialize(links.coalesce(1).mapInArrow(_union_find, links.schema))
     while not _forms_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links
 
 
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents: dict[tuple, tuple] = {}
+
+    def root_of(node: tuple) -> tuple:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    schema = None
+    for batch in batches:
+        schema = batch.schema
+        for edge in batch.to_pylist():
+            smaller, larger = sorted(root_of(tuple(end.values())) for end in edge.values())
+            parents[larger] = smaller
+    rows = [{"node": node, "root": root} for node in parents if (root := root_of(node)) != node]
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
     lowest = summarize(links, ["node"], lowest="min(root)").withColumnRenamed("node", "root")

@@ -62,7 +62,8 @@ def _faults() -> str:
         ),
     ]
     for name in product.AMOUNTS:
-        unreadable = f"{name} IS NULL AND _sent.{name} NOT IN (':', {json_tokens.NULL})"
+        given = f"_sent.{name} NOT IN ({json_tokens.EMPTY_STRING}, {json_tokens.NULL})"
+        unreadable = f"{name} IS NULL AND {given}"
         faults.append(_fault(f"invalid_{name}", json_tokens.as_text(f"_sent.{name}"), unreadable))
     return f"concat({', '.join(faults)})"
 

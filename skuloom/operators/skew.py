@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from skuloom.functions.sql import derive
 from skuloom.scratch import materialize
 
 # Session setting: how many rows of one group a single task may be handed.
@@ -76,5 +77,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     aggregate on the join keys needs none. Joining on the keys as one struct restores that
     shuffle. Null keys match each other.
     """
-    grouped = with_group(table, keys).drop(*keys)
-    return with_group(rows, keys).join(grouped, "_group", how).drop("_group")
+    listed = ", ".join(keys)
+    # Rows are sorted for the join, which a leading number makes much cheaper than a struct.
+    joint = {"_hash": f"xxhash64({listed})", "_group": f"struct({listed})"}
+    return derive(rows, **joint).join(derive(table, **joint).drop(*keys), [*joint], how).drop(*joint)

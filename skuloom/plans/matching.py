@@ -59,12 +59,9 @@ def rematch_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     decided = materialize(decisions.decide(listings, listings))
     listed = decisions.with_candidates(decided, decisions.filed_offers(listings))
     comparable = F.expr("IF(brand = leader.brand, name, NULL)")
-    shared = "get(tied_keys, 0)"
     evidence = derive(
         listed.withColumn("similarity", name_similarity(comparable, "leader.name")),
-        same_sku=f"{shared}.sku IS NOT NULL",
-        same_maker_sku=f"{shared}.manufacturer_sku IS NOT NULL",
-        brand_conflict=f"confidence = {decisions.CONFLICT_SCORE}D",
+        **rules.key_evidence("struct(sku, manufacturer_sku, brand)", "leader"),
         similar_name=f"similarity >= {rules.MIN_SIMILARITY}D",
     )
     return evidence.selectExpr(

@@ -94,13 +94,20 @@ def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     # Every object also gives one member without a key, which counts the supplier's objects.
     keyless = "named_struct('key', string(NULL), 'value', string(NULL))"
     members = f"inline(array_append({json_tokens.members('sent')}, {keyless}))"
+    values = parsed.selectExpr("supplier", f"{members} AS (field_name, value)")
+    per_type = summarize(
+        derive(values, json_type=json_tokens.type_name("value")),
+        ["supplier", "field_name", "json_type"],
+        sent="count(*)",
+        empty=f"count_if(value = {json_tokens.EMPTY_STRING})",
+    )
     fields = summarize(
-        parsed.selectExpr("supplier", f"{members} AS (field_name, value)"),
+        per_type,
         ["supplier", "field_name"],
-        rows_present="count(*)",
-        rows_null=f"count_if(value = {json_tokens.NULL})",
-        rows_empty=f"count_if({json_tokens.as_string('value')} = '')",
-        json_types=f"sort_array(collect_set({json_tokens.type_name('value')}))",
+        rows_present="sum(sent)",
+        rows_null="sum(IF(json_type = 'null', sent, 0))",
+        rows_empty="sum(empty)",
+        json_types="sort_array(collect_list(json_type))",
     )
     objects = {"objects": group_sum("IF(field_name IS NULL, rows_present, 0)")}
     totalled = scan(reusable(fields), ["supplier"], ["field_name"], objects)

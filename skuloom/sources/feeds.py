@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skuloom.functions import http, json_tokens
 from skuloom.functions.html_cards import html_envelope
-from skuloom.functions.sql import derive, derive_once, literal, literals, summarize
+from skuloom.functions.sql import derive, derive_once, literals, summarize
 from skuloom.operators import gate
 from skuloom.operators.chains import PAGE, visited_pages
 from skuloom.operators.changes import run_of
@@ -18,8 +18,6 @@ from skuloom.operators.sequences import group_sum, running_sum, scan, windowed
 JSON_KINDS = ("rest", "internal")
 ALL_KINDS = (*JSON_KINDS, "html", "dynamic")
 
-_PAGE_TOKEN = literal(r"\A(?::\d+|-?\d+:)\z")
-
 
 def of_kinds(requests: DataFrame, kinds: Sequence[str]) -> DataFrame:
     return requests.where(f"source_kind IN ({literals(kinds)})")
@@ -76,8 +74,7 @@ def read_pages(
         parsed,
         items=json_tokens.elements("coalesce(bare_list, envelope.items)"),
         next_page=f"""CASE WHEN {dynamic} THEN try_add(page, 1)
-                           WHEN {link} RLIKE {_PAGE_TOKEN} AND NOT {unlinked}
-                           THEN try_cast(btrim({link}, ':') AS BIGINT) END""",
+                           WHEN NOT {unlinked} THEN {json_tokens.as_integer(link)} END""",
     )
     state = f"""CASE WHEN status_code = {http.NOT_MODIFIED} THEN 'not_modified'
                      WHEN NOT {succeeded} THEN 'http_error'

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from skuloom.functions.sql import literal
 from skuloom.operators.changes import sortable_run
-from skuloom.scratch import materialize
 from skuloom.store import Table, Transaction
 
 _PLACE = sortable_run("run", "")
@@ -29,7 +28,7 @@ def release_finished(
         last = batches.selectExpr(f"max({_PLACE})").first()[0]
         newest = last and last + "\0"
     else:
-        arrived = materialize(held.conform(arrived), store.spark)
+        arrived = held.conform(arrived)
         present = batches.join(arrived, "batch_id", "left_semi")
         newest = present.selectExpr(f"max({_PLACE})").first()[0]
     if newest is None or newest < opened:

@@ -56,7 +56,7 @@ def follow_counters(store: Store, rows: DataFrame) -> DataStreamWriter:
     """Upsert the counters that each micro-batch moves into ``FEED_COUNTERS``."""
 
     def apply(changes: Transaction, moved: DataFrame) -> None:
-        changes.upsert(FEED_COUNTERS, materialize(moved, store.spark))
+        changes.upsert(FEED_COUNTERS, materialize(moved))
 
     return into_store(hourly_counters(rows), store, "counters", apply).outputMode("update")
 

@@ -31,7 +31,7 @@ def follow_matches(store: Store, rows: DataFrame, products: DataFrame) -> DataSt
     offers = materialize(live_listings(products))
 
     def apply(changes: Transaction, probes: DataFrame) -> None:
-        changes.append(ROW_MATCHES, decide(materialize(probes, store.spark), offers))
+        changes.append(ROW_MATCHES, decide(materialize(probes), offers))
 
     usable = gate.usable_products(rows).select(*gate.LANDED_ROW, *KEY, *MATCH_FIELDS)
     return into_store(usable, store, "matches", apply)

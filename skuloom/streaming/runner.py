@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from skuloom.files import Files
@@ -38,7 +38,7 @@ def into_store(
             batch.write.format("noop").mode("append").save()
         else:
             with store.transaction() as changes:
-                apply(changes, batch)
+                apply(changes, _in_session(batch, store.spark))
                 changes.set_mark(position, number)
         then()
 
@@ -46,6 +46,11 @@ def into_store(
     return rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
 
 
+def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """Take a micro-batch out of its stream's private session, which may not execute adaptively."""
+    return spark.read.schema(batch.schema).parquet().limit(0).union(batch)
+
+
 def backfill(
     store: Store,
     name: str,
