@@ -45,9 +45,9 @@ def cards_as_envelope(html: str, page: int) -> str | None:
     parsed.close()
     if not parsed.cards:
         return None
-    return json.dumps(
-        {"items": parsed.cards, "next_page": str(page + 1) if parsed.links_on else None}
-    )
+    # The number 0 would mean that there is no next page.
+    next_page = (page + 1 or "0") if parsed.links_on else None
+    return json.dumps({"items": parsed.cards, "next_page": next_page})
 
 
 html_envelope = arrow_function(cards_as_envelope, StringType())

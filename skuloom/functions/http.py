@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from skuloom.functions.sql import let, literal, literals
 
 NOT_MODIFIED = 304
+TOO_MANY_REQUESTS = 429
 
 _AUTHORITY = literal(r"\A(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)")
 _BALANCED = literal(r"\A(?:[^\[\]]++|\[[^\[\]]*+\])*+\z")

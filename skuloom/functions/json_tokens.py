@@ -21,12 +21,13 @@ NULL = "'null:'"
 TRUE = "'true:'"
 EMPTY_STRING = "':'"
 
-_STRING_BODY = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-# Each match goes on where the last one ended, over brackets and keys, up to the next scalar. So
-# the rewrite stops at the first flaw, and invalid JSON stays invalid.
+_UNESCAPED = r'(?>[^"\\\x00-\x1f]*)'
+_STRING_BODY = rf'{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+'
+_BARE = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null)(?!\s*:)"
+# Each match goes on where the last one ended, over brackets and keys, up to the next scalar. If
+# something else stands there, the text is cut off right after it, so invalid JSON stays invalid.
 _LEAD = rf'\G((?:(?>[\[\]{{}},:\s]+)|"{_STRING_BODY}"(?=\s*:))*+)'
-_SCALAR = literal(rf'{_LEAD}(?:"({_STRING_BODY})"|((?>{_NUMBER}|true|false|null))(?!\s*:))')
+_SCALAR = literal(rf'(?s){_LEAD}(?:"({_STRING_BODY})"|({_BARE})|(.).*)')
 _TOKEN = literal(rf'{_LEAD}(?:("):({_STRING_BODY}")|"([^":]++):")')
 _FALSY = literal(r"^(?:null|false|-?[0.]+(?:[eE][+-]?\d+)?)?:\z")
 _INTEGER = literal(r"\A(?::\d+|-?\d+:)\z")
@@ -35,7 +36,7 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 def _followed_by(text: str, marker: str, element_type: str) -> str:
     """Parse ``[text, marker]``. The marker comes second only if ``text`` is exactly one value."""
-    tokens = f"""regexp_replace({text}, {_SCALAR}, '$1"$3:$2"')"""
+    tokens = f"""regexp_replace({text}, {_SCALAR}, '$1"$3:$2"$4')"""
     return f"from_json(concat('[', {tokens}, ',{marker}]'), 'ARRAY<{element_type}>', {_STRICT})"
 
 

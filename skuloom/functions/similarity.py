@@ -16,6 +16,8 @@ ship_with_tasks(__name__)
 _LONG_NAME = 200
 _WORD_BITS = 64
 _COUNTED_REPEATS = 8
+_WORTH_VECTORIZING = 24
+_ROUNDING_SLACK = 0.9999
 
 
 def similarity(name: str, candidate: str) -> float:
@@ -33,7 +35,7 @@ def similarity(name: str, candidate: str) -> float:
     while stretches:
         left, right = stretches.pop()
         start = size = at = 0
-        while at + size < len(left):
+        for _ in left:
             if left[at : at + size + 1] in right:
                 start, size = at, size + 1
             else:
@@ -52,7 +54,8 @@ name_similarity = arrow_function(similarity, DoubleType())
 
 
 def upper_bounds(names: Sequence[str], candidates: Sequence[str], floor: float) -> np.ndarray:
-    """A matrix of values that the similarity of each name to each candidate cannot exceed.
+    """For each name and candidate, a value that their similarity cannot exceed, or zero if that
+    is below ``floor``.
 
     Common blocks form a common subsequence, which in turn uses only shared characters. The
     shared characters of all pairs are one matrix product; the longest common subsequence is
@@ -64,14 +67,15 @@ def upper_bounds(names: Sequence[str], candidates: Sequence[str], floor: float)
     letters = np.unique(points, return_inverse=True)[1]
     owners = np.repeat(np.arange(len(texts)), lengths)
 
-    halves = (lengths[:split, None] + lengths[split:]) / 2
-    bounds = _shared_characters(owners, letters, split) / halves
-    rows, columns = np.nonzero(bounds >= floor)
-    short = (lengths[rows] <= _WORD_BITS) & (lengths[split + columns] <= _WORD_BITS)
-    rows, columns = rows[short], columns[short]
-    if len(rows) > _WORD_BITS:
-        common = _common_subsequences(owners, letters, lengths, rows, split + columns)
-        bounds[rows, columns] = common / halves[rows, columns]
+    shared = _shared_characters(owners, letters, split)
+    needed = (lengths * floor / 2 * _ROUNDING_SLACK).astype(np.float32)
+    rows, columns = np.nonzero(shared >= needed[:split, None] + needed[split:])
+    matched, others = shared[rows, columns].astype(int), split + columns
+    short = np.maximum(lengths[rows], lengths[others]) <= _WORD_BITS
+    if short.sum() >= _WORTH_VECTORIZING:
+        matched[short] = _common_subsequences(owners, letters, lengths, rows[short], others[short])
+    bounds = np.zeros(shared.shape)
+    bounds[rows, columns] = 2.0 * matched / (lengths[rows] + lengths[others])
     return bounds
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 def literal(text: str) -> str:
     """``text`` as a string literal; also the way to pass a regular expression."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # "${" is broken up, because Spark would take it for a variable to substitute.
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
 
 
 def literals(texts: Iterable[str]) -> str:

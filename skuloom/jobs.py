@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pkgutil
 from collections.abc import Callable
-from importlib import import_module
+from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
 
@@ -24,3 +24,10 @@ def all_jobs() -> dict[str, Job]:
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             import_module(module.name)
     return dict(sorted(_JOBS.items()))
+
+
+def equivalent_sql(function: Job) -> str | None:
+    """A DuckDB statement over the landed tables with the same result as the job, if it has one."""
+    package = function.__module__.rpartition(".")[0]
+    statement = resources.files(package) / "sql" / f"{function.__name__}.sql"
+    return statement.read_text() if statement.is_file() else None

@@ -24,7 +24,7 @@ from skuloom.matching.names import TILE_ROWS, closest_names
 from skuloom.operators.changes import RUN_TYPE
 from skuloom.operators.pairing import tiles
 from skuloom.operators.sequences import running_sum, running_xor, scan, windowed
-from skuloom.operators.skew import hot_groups, input_bytes, lookup
+from skuloom.operators.skew import among, hot_groups, input_bytes, lookup
 from skuloom.scratch import materialize
 
 DECISION_COLUMNS = (
@@ -51,7 +51,7 @@ def decide(probes: DataFrame, offers: DataFrame, tile_rows: int = TILE_ROWS) ->
 
     # A similar name scores below an equal one and above a SKU with a brand conflict.
     unsettled = keyed.where(f"coalesce(confidence, 0) < {rules.NAME_WEIGHT}D")
-    rivals = offers.join(unsettled, "brand", "left_semi") if few_probes else offers
+    rivals = among(offers, unsettled, ["brand"]) if few_probes else offers
     closest = closest_names(unsettled, rivals, tile_rows)
     name_wins = "score > coalesce(confidence, 0)"
     similar_keys = f"transform(names, _name -> {keys.name_key('_name')})"
@@ -63,7 +63,7 @@ def decide(probes: DataFrame, offers: DataFrame, tile_rows: int = TILE_ROWS) ->
     )
     holders = _holders(offers)
     if few_probes:
-        holders = holders.join(keyed, list(_HALVES), "left_semi")
+        holders = among(holders, keyed, _HALVES)
     return _concluded(scored.drop("score", "listings", "names"), holders)
 
 
@@ -136,7 +136,7 @@ def _occupied_keys(probes: DataFrame, offers: DataFrame, few_probes: bool) -> Da
     moves = "stack(2, valid_from, 1, valid_to, -1) AS (run, change)"
     events = filed.selectExpr(*shared, moves, "tag.*").where("change = 1 OR run IS NOT NULL")
     if few_probes:
-        events = events.join(questions, key, "left_semi")
+        events = among(events, questions, key)
 
     timeline = questions.unionByName(events, allowMissingColumns=True)
     over = windowed if hot_groups(timeline, key) is None else scan

@@ -19,9 +19,10 @@ from skuloom.operators.skew import lookup, reusable
 
 TILE_ROWS = 2048
 
-# MinHash banding of character trigrams, for the approximate search.
-BANDS = 64
-HASHES_PER_BAND = 3
+# MinHash banding of character trigrams, for the approximate search. Two names that share half of
+# their trigrams meet in some band 99% of the time.
+BANDS = 16
+HASHES_PER_BAND = 2
 
 
 def name_pairs(listings: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -31,7 +32,7 @@ def name_pairs(listings: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
 
 
 def approximate_name_pairs(
-    listings: DataFrame, exact_up_to: int = 4 * TILE_ROWS, cell_rows: int = 128
+    listings: DataFrame, exact_up_to: int = 4 * TILE_ROWS, cell_rows: int = 256
 ) -> DataFrame:
     """Most rows of ``name_pairs``, and all with equal names, at a fraction of the comparisons.
 

@@ -26,8 +26,14 @@ class _Tile:
         self.candidates = candidates
         self.bounds = upper_bounds(names, candidates, MIN_SIMILARITY)
         self.measure = cache(lambda name, other: similarity(names[name], candidates[other]))
-        own, others = _ranks(asking.field("supplier"), offered.field("supplier"))
-        self.foreign = own[:, None] != others
+
+    def plausible_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places of rows of different suppliers whose names the bounds do not rule out."""
+        plausible = (self.bounds >= MIN_SIMILARITY).take(self.candidate_of, axis=1)[self.name_of]
+        rows, columns = np.nonzero(plausible)
+        own, others = _ranks(self.asking.field("supplier"), self.offered.field("supplier"))
+        foreign = own[rows] != others[columns]
+        return rows[foreign], columns[foreign]
 
 
 def _distinct(values: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -53,8 +59,7 @@ def all_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Rows list the ``earlier`` cells in which they were searched; two that met there are skipped.
     """
     for tile in _tiles(batches):
-        plausible = (tile.bounds >= MIN_SIMILARITY)[tile.name_of][:, tile.candidate_of]
-        rows, columns = np.nonzero(plausible & tile.foreign)
+        rows, columns = tile.plausible_pairs()
         cells = (
             side.field("earlier").flatten().to_numpy().reshape(len(side), -1).T
             for side in (tile.asking, tile.offered)
@@ -84,16 +89,16 @@ def most_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moment, since, until = _ranks(
             tile.asking.field("moment"), tile.offered.field("since"), tile.offered.field("until")
         )
-        visible = tile.foreign & (since < moment[:, None]) & (moment[:, None] < until)
-        by_name = np.argsort(tile.candidate_of)
-        firsts = np.unique(tile.candidate_of[by_name], return_index=True)[1]
-        weights = tile.offered.field("listings").to_numpy()[by_name]
-        listings = np.add.reduceat(visible[:, by_name] * weights, firsts, axis=1)
-        plausible = (tile.bounds >= MIN_SIMILARITY)[tile.name_of] & (listings > 0)
+        rows, columns = tile.plausible_pairs()
+        live = (since[columns] < moment[rows]) & (moment[rows] < until[columns])
+        rows, columns = rows[live], columns[live]
+        listings = np.zeros((len(tile.asking), len(tile.candidates)), np.int64)
+        weights = tile.offered.field("listings").to_numpy()
+        np.add.at(listings, (rows, tile.candidate_of[columns]), weights[columns])
 
         found = []
-        for row in np.flatnonzero(plausible.any(axis=1)):
-            top, tied = _best_of(tile, tile.name_of[row], np.flatnonzero(plausible[row]))
+        for row in np.unique(rows):
+            top, tied = _best_of(tile, int(tile.name_of[row]), listings[row].nonzero()[0])
             if tied:
                 names = [tile.candidates[candidate] for candidate in tied]
                 found.append((row, top, listings[row, tied].sum(), names))

@@ -129,7 +129,8 @@ def _scan_slices(sliced: DataFrame, order: Sequence[str], step: Mapping[str, Mea
         name: measure.merge.format(own=name, others=f"_others_{name}")
         for name, measure in step.items()
     }
-    return derive(local.join(corrections, in_slice), **merged).drop("_place", "_rows", *others)
+    corrected = derive(local.join(corrections.hint("merge"), in_slice), **merged)
+    return corrected.drop("_place", "_rows", *others)
 
 
 def number_rows(

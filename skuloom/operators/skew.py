@@ -80,4 +80,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     listed = ", ".join(keys)
     # Rows are sorted for the join, which a leading number makes much cheaper than a struct.
     joint = {"_hash": f"xxhash64({listed})", "_group": f"struct({listed})"}
-    return derive(rows, **joint).join(derive(table, **joint).drop(*keys), [*joint], how).drop(*joint)
+    keyed = derive(table, **joint).drop(*keys)
+    return derive(rows, **joint).join(keyed, list(joint), how).drop(*joint)
+
+
+def among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys occur in ``others``, however often they repeat on either side."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def not_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` that ``among`` leaves out."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")

@@ -134,6 +134,19 @@ def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def filler_skus(spark: SparkSession, data_dir: str, min_brands: int = 3) -> DataFrame:
+    """Find SKUs that so many brands share that they identify nothing, yet cause matches."""
+    return summarize(
+        listings_with_sku(spark, data_dir),
+        ["sku"],
+        listings="count(*)",
+        suppliers="count(DISTINCT supplier)",
+        brands="count(DISTINCT nullif(brand, ''))",
+        brandless_listings="count_if(brand = '')",
+    ).where(f"brands >= {min_brands}")
+
+
 @job
 def supplier_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far any two suppliers' ranges overlap, to find second sources and resellers."""

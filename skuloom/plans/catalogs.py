@@ -13,7 +13,7 @@ from skuloom.layout import DELTAS, MATCHES, PRODUCTS, RUN
 from skuloom.matching.rules import DECISION_COUNTS
 from skuloom.operators.changes import KINDS, run_of, with_kind_counts
 from skuloom.operators.sequences import previous, running_sum, scan, scan_all
-from skuloom.operators.skew import reusable
+from skuloom.operators.skew import among, reusable
 from skuloom.plans.commit import commit, stage
 from skuloom.plans.pages import KEPT_HEADERS, provenance
 from skuloom.scratch import materialize
@@ -92,7 +92,7 @@ def stage_catalog_runs(changes: Transaction, responses: DataFrame, registry: Reg
     turns = registry.for_each_source(summarize(responses, ["run_id"], start="min(retrieved_at)"))
     slot = ["run_id", "source_slug"]
     answered = turns.join(checked.drop("base_url", "body", "records"), slot, "left")
-    filled = answered.fillna({"verdict": "no_response"} | dict.fromkeys(catalogs.record_counts(), 0))
+    filled = answered.fillna("no_response", "verdict").fillna(0, list(catalogs.record_counts()))
     skips = ", ".join(f"'{reason}', {reason}" for reason in SKIP_REASONS)
     accepted = "verdict = 'accepted'"
     observations = materialize(
@@ -211,7 +211,7 @@ def mirror_samples(store: Store, responses: DataFrame, registry: Registry) -> No
             updates="0",
         )
         fresh = reusable(MIRROR.conform(counted))
-        history = fresh.unionByName(mirror.join(fresh, key, "left_semi"))
+        history = fresh.unionByName(among(mirror, fresh, key))
         order = ["last_seen_at", "response_id"]
         merged = summarize(
             scan(history, key, order, {"before": previous(described)}),

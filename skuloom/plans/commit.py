@@ -26,7 +26,7 @@ from skuloom.layout import (
 from skuloom.matching.decisions import decide, filed_offers
 from skuloom.matching.rules import MATCH_FIELDS
 from skuloom.operators.changes import assign_commits, deltas, facing_first_commit, replay
-from skuloom.operators.skew import lookup
+from skuloom.operators.skew import among, not_among
 from skuloom.plans.reviews import with_new_review_ids
 from skuloom.scratch import concurrently, materialize
 from skuloom.store import Store, Transaction
@@ -87,7 +87,7 @@ def prepare_commit(changes: Transaction, match: bool) -> bool:
     changes.set_mark(_AWAITS_COMMIT, False)
 
     if match:
-        untouched = products.where("NOT missing").join(commits, "supplier", "left_anti")
+        untouched = not_among(products.where("NOT missing"), commits, ["supplier"])
         concurrently(
             store.spark,
             lambda: changes.write(PRODUCTS, SNAPSHOTS, DELTAS, STAGED, RUNS, STATES),
@@ -105,7 +105,7 @@ def _described(rows: DataFrame) -> DataFrame:
 def _record(changes: Transaction, runs: DataFrame) -> None:
     """Upsert runs, and the state of their suppliers as it follows from all of their runs."""
     changes.upsert(RUNS, runs)
-    earlier = changes.store.read(RUNS).join(runs, "supplier", "left_semi")
+    earlier = among(changes.store.read(RUNS), runs, ["supplier"])
     history = earlier.unionByName(RUNS.conform(runs)).where("supplier <> ''")
     committed = "status = 'committed'"
     states = summarize(
@@ -148,6 +148,6 @@ def _match(changes: Transaction, versions: DataFrame, untouched: DataFrame) -> N
         f"{queued_in} AS queued_in",
     )
     changes.upsert(REVIEWS, lambda: with_new_review_ids(store, reviews, ["run", "source_key"]))
-    contested = doubtful.selectExpr("explode(tied_keys) AS match_key").distinct()
-    contenders = lookup(filed_offers(offers), contested, ["match_key"], "left_semi")
+    contested = doubtful.selectExpr("explode(tied_keys) AS match_key")
+    contenders = among(filed_offers(offers), contested, ["match_key"])
     changes.append(CONTENDERS, derive(contenders, queued_in=queued_in))

@@ -30,7 +30,7 @@ def stage_crawls(
     requests: DataFrame,
     responses: DataFrame,
     kinds: Sequence[str],
-    allowlist: http.Allowlist,
+    allowlist: http.Allowlist | None,
 ) -> None:
     """Walk, check and stage those requests of ``kinds`` that the store has not seen yet."""
     store = changes.store
@@ -61,7 +61,7 @@ def ingest_crawls(
     requests: DataFrame,
     responses: DataFrame,
     kinds: Sequence[str] = feeds.ALL_KINDS,
-    allowlist: http.Allowlist = http.LOCAL_HOSTS,
+    allowlist: http.Allowlist | None = None,
     match: bool = True,
 ) -> None:
     """Bring ``store`` up to date with landed crawls. Running it again changes nothing."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skuloom.functions import product
 from skuloom.functions.sql import derive, literal, summarize
 from skuloom.jobs import job
+from skuloom.operators.skew import among
 from skuloom.scratch import materialize
 from skuloom.sources import exports
 from skuloom.sources.catalogs import DESCRIPTION, Registry, as_supplier_rows
@@ -68,7 +69,7 @@ def load_exports(store: Store, folder: str, file_format: str, registry: Registry
             )
         )
         fresh = CATALOG_PRODUCTS.conform(rows.where("skip_reason IS NULL"))
-        stored = store.read(CATALOG_PRODUCTS).join(fresh, list(CATALOG_PRODUCTS.key), "left_semi")
+        stored = among(store.read(CATALOG_PRODUCTS), fresh, CATALOG_PRODUCTS.key)
         changes.upsert(CATALOG_PRODUCTS, newest_per_code(fresh.unionByName(stored)))
         changes.append(SKIPPED_LINES, rows.where("skip_reason IS NOT NULL"))
         changes.append(LOADED_FILES, rows.select("file").distinct())
@@ -114,7 +115,7 @@ def latest_catalog_page(spark: SparkSession, data_dir: str, page_size: int = 12)
         raise ValueError(f"page_size must lie between 1 and {MAX_PAGE_SIZE}, not {page_size}")
     registry = Registry(read_table(spark, data_dir, "catalog_sources"))
     archived = read_table(spark, data_dir, "catalog_export_lines").where("file_format = 'jsonl'")
-    rows = exported_products(archived.selectExpr("source_slug", "line_text AS line"), "jsonl", registry)
+    rows = exported_products(derive(archived, line="line_text"), "jsonl", registry)
     # Under this filter Spark keeps only page_size rows per source and task before the shuffle.
     place = "row_number() OVER (PARTITION BY source_slug ORDER BY modified DESC, external_id)"
     ranked = derive(newest_per_code(rows.where("skip_reason IS NULL")), row_no=place)

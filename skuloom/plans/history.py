@@ -191,11 +191,11 @@ def stock_outages(spark: SparkSession, data_dir: str) -> DataFrame:
         KEY,
         ["snapshot_id"],
         {
-            "was_available": previous("available"),
+            "before": previous("available"),
             "after": following("(created_at, stock, available)"),
             "place": running_sum("1"),
         },
-        {"start": latest("IF(was_available <=> available, NULL, (snapshot_id, created_at, place))")},
+        {"start": latest("IF(before <=> available, NULL, (snapshot_id, created_at, place))")},
     )
     return versions.where("NOT available AND coalesce(after.available, true)").selectExpr(
         "start.snapshot_id AS first_snapshot_id",

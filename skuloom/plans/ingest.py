@@ -14,6 +14,7 @@ from skuloom.functions.sql import derive, literal, summarize
 from skuloom.jobs import job
 from skuloom.layout import DELTAS, MATCHES, PRODUCTS, RUNS, SNAPSHOTS, STATES
 from skuloom.matching.decisions import DECISION_COLUMNS
+from skuloom.matching.rules import DECISION_COUNTS
 from skuloom.operators import gate
 from skuloom.operators.changes import KINDS, with_kind_counts
 from skuloom.plans.commit import commit, prepare_commit, seed_products, stage
@@ -68,6 +69,20 @@ def ingest_source(store: Store, source: Source, match: bool = True) -> None:
     commit(store, match)
 
 
+def run_metrics(store: Store) -> DataFrame:
+    """Each supplier's counters. Pages of failed runs count; decisions only once committed."""
+    runs = summarize(
+        store.read(RUNS),
+        ["supplier"],
+        runs_completed="count_if(status = 'committed')",
+        runs_failed="count_if(status = 'failed')",
+        pages_ingested="sum(pages_staged)",
+        rows_waiting="sum(IF(applied_in IS NULL, rows_staged, 0))",
+    )
+    decisions = summarize(store.read(MATCHES), ["supplier"], **DECISION_COUNTS)
+    return runs.join(decisions, "supplier", "left").fillna(0, list(DECISION_COUNTS))
+
+
 def seeded_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
     """The store in ``output_dir``; a new one starts as the data folder's stored products."""
     store = Store(spark, output_dir)
@@ -113,6 +128,12 @@ def ingest_review_queue(
     return queue.select("run.batch_id", "source_key", "decision", "candidates", "confidence")
 
 
+@job
+def ingest_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest, and count each supplier's completed and failed runs, pages and match decisions."""
+    return run_metrics(_ingested(spark, data_dir, output_dir, match=True))
+
+
 @job
 def custom_source_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

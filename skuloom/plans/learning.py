@@ -84,7 +84,7 @@ def learn_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_features(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """The reviews' columns with each ``candidate_id``, its ``place`` and its ``FEATURES``."""
     kept = [column for column in reviews.columns if column != "candidates"]
-    numbers = (f"double(coalesce(double({value}), 0)) AS {name}" for name, value in FEATURES.items())
+    numbers = (f"coalesce(double({value}), 0) AS {name}" for name, value in FEATURES.items())
     pairs = with_signals(side_by_side(reviews, products))
     return pairs.selectExpr(*kept, "candidate_id", "place", *numbers)
 

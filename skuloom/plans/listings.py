@@ -62,7 +62,8 @@ def list_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         products="count(DISTINCT external_id)",
         committed_at="max(created_at)",
     )
-    linked = scan(batches, ["supplier"], ["created_at", "batch_id"], {"next": following("batch_id")})
+    order = ["created_at", "batch_id"]
+    linked = scan(batches, ["supplier"], order, {"next": following("batch_id")})
     runs = linked.join(written, "batch_id", "left").fillna(0, ["snapshots", "products"])
     return number_rows(runs, ["created_at DESC", "batch_id DESC"]).selectExpr(
         "batch_id",

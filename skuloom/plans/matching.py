@@ -80,7 +80,8 @@ def match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         live_products="count_if(NOT missing)",
     )
     listings = materialize(stored_listings(spark, data_dir))
-    outcomes = summarize(decisions.decide(listings, listings), ["supplier"], **rules.DECISION_COUNTS)
+    decided = decisions.decide(listings, listings)
+    outcomes = summarize(decided, ["supplier"], **rules.DECISION_COUNTS)
     rates = sizes.join(outcomes, "supplier", "left").fillna(0, list(rules.DECISION_COUNTS))
     return derive(rates, manual_review_rate=rate("manual_review", "live_products"))
 

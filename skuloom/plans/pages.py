@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skuloom.functions import http, json_tokens, product
 from skuloom.functions.json_digest import json_digest
-from skuloom.functions.sql import derive, summarize
+from skuloom.functions.sql import derive, rate, summarize
 from skuloom.jobs import job
 from skuloom.operators.chains import PAGE
 from skuloom.operators.sequences import previous, scan
@@ -33,7 +33,8 @@ def provenance() -> dict[str, str]:
 
 
 def _pages(spark: SparkSession, data_dir: str, kinds: Sequence[str]) -> DataFrame:
-    return feeds.read_pages(*read_tables(spark, data_dir, "crawl_requests", "feed_responses"), kinds)
+    requests, responses = read_tables(spark, data_dir, "crawl_requests", "feed_responses")
+    return feeds.read_pages(requests, responses, kinds)
 
 
 @job
@@ -122,3 +123,31 @@ def response_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
         for origin in ("feed", "catalog")
     )
     return feed.distinct().unionByName(catalog)
+
+
+@job
+def source_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per supplier how often fetching fails, and how often a retry saves the page."""
+    requests, responses = read_tables(spark, data_dir, "crawl_requests", "feed_responses")
+    answered = f"({http.succeeded('status_code')} OR status_code <=> {http.NOT_MODIFIED})"
+    counts = {
+        "attempts": "count(*)",
+        "throttled": f"count_if(status_code = {http.TOO_MANY_REQUESTS})",
+        "timeouts": "count_if(status_code IS NULL)",
+    }
+    pages = summarize(
+        responses.select(*PAGE, "response_id", "status_code").distinct(),
+        PAGE,
+        **counts,
+        failures=f"count_if(NOT {answered})",
+        landed=f"max_by({answered}, response_id)",
+    )
+    return summarize(
+        pages.join(requests.where("supplier <> ''"), "request_id"),
+        ["supplier"],
+        **{name: f"sum({name})" for name in counts},
+        pages="count(*)",
+        pages_saved_by_retry="count_if(landed AND failures > 0)",
+        pages_lost="count_if(NOT landed)",
+        failure_rate=rate("sum(failures)", "sum(attempts)"),
+    )

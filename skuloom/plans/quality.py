@@ -130,7 +130,8 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find fields that appear in or vanish from a supplier's feed from one batch to the next."""
     parsed = derive_once(spread(_landed(spark, data_dir)), sent=json_tokens.parse("item"))
     objects = parsed.where(f"{json_tokens.type_name('sent')} = 'object'")
-    keys = objects.selectExpr("batch_id", f"explode_outer({json_tokens.keys('sent')}) AS field")
+    layouts = objects.selectExpr("batch_id", f"{json_tokens.keys('sent')} AS keys").distinct()
+    keys = layouts.selectExpr("batch_id", "explode_outer(keys) AS field")
     shapes = summarize(keys, ["batch_id"], fields="sort_array(collect_set(field))")
     batches = reusable(read_table(spark, data_dir, "crawl_batches").join(shapes, "batch_id"))
     before = {"before": previous("struct(batch_id, fields)")}

@@ -84,7 +84,8 @@ def approx_similar_suppliers(
 
     MinHash bands propose the pairs, and each supplier's sketch estimates their Jaccard overlap.
     """
-    ranges = reusable(listings_with_sku(spark, data_dir).selectExpr("supplier", "xxhash64(sku) sku"))
+    listings = listings_with_sku(spark, data_dir)
+    ranges = reusable(listings.selectExpr("supplier", "xxhash64(sku) AS sku"))
     # Ranges keep a supplier's rows together, so the bands collapse before they are shuffled.
     together = ranges.repartitionByRange(task_count(ranges), "supplier", "sku")
     signatures = summarize(

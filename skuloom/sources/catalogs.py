@@ -54,7 +54,8 @@ def text_record(sent: dict[str, str], unreadable: str) -> str:
                                              WHEN _text.product_name = ''
                                              THEN 'missing_product_name' END)"""
     copied = ", ".join(f"'{name}', _text.{name}" for name in trimmed)
-    return let("_text", f"named_struct({texts})", f"named_struct('skip_reason', {reason}, {copied})")
+    record = f"named_struct('skip_reason', {reason}, {copied})"
+    return let("_text", f"named_struct({texts})", record)
 
 
 def json_record(fields: str, unreadable: str = "'not_object'") -> str:
@@ -78,11 +79,8 @@ def as_supplier_rows(records: DataFrame) -> DataFrame:
         "url": "IF(record.url = '', concat(base_url, '/product/', record.code), record.url)",
         "source_updated_at": "record.last_modified_t",
     }
-    return records.selectExpr(
-        "* EXCEPT (record)",
-        "record.skip_reason",
-        *(f"IF(record.skip_reason IS NULL, {value}, NULL) AS {name}" for name, value in row.items()),
-    )
+    kept = (f"IF(record.skip_reason IS NULL, {row[name]}, NULL) AS {name}" for name in row)
+    return records.selectExpr("* EXCEPT (record)", "record.skip_reason", *kept)
 
 
 def check_responses(responses: DataFrame) -> DataFrame:

@@ -149,14 +149,15 @@ def judge_crawls(
     requests: DataFrame,
     route: DataFrame,
     committed_ids: DataFrame | None = None,
-    allowlist: http.Allowlist = http.LOCAL_HOSTS,
+    allowlist: http.Allowlist | None = None,
 ) -> DataFrame:
     """Each request's ``run`` and ``outcome``, what it stages, and the ``position`` it reaches.
 
     ``route`` is from ``walk_until_fault``. A batch id commits once: later requests under it, and
-    those under one of the distinct ``committed_ids``, are duplicates. The allowlist binds internal
-    requests, whose URL comes from a caller.
+    those under one of the distinct ``committed_ids``, are duplicates. An ``allowlist`` binds all
+    requests; without one, only internal requests are bound, to the local hosts.
     """
+    guarded = "true" if allowlist else "source_kind = 'internal'"
     staged = "page_state = 'ok'"
     position = "struct(coalesce(next_page, 0) AS next_cursor, etag, last_modified)"
     walks = summarize(
@@ -168,14 +169,14 @@ def judge_crawls(
         position=f"max_by({position}, IF({staged}, step, NULL))",
     )
     alone = derive(
-        admit(requests, allowlist).join(walks, "request_id"),
+        admit(requests, allowlist or http.LOCAL_HOSTS).join(walks, "request_id"),
         batch_id="effective_batch_id",
         run=run_of("requested_at", "request_id", "effective_batch_id"),
-        outcome="""CASE WHEN coalesce(supplier, '') = '' THEN 'rejected'
-                        WHEN source_kind = 'internal' AND verdict <> 'admitted' THEN 'rejected'
-                        WHEN ending = 'complete' THEN 'committed'
-                        WHEN ending IN ('not_modified', 'schema_changed') THEN ending
-                        ELSE 'source_unavailable' END""",
+        outcome=f"""CASE WHEN coalesce(supplier, '') = '' THEN 'rejected'
+                         WHEN {guarded} AND verdict <> 'admitted' THEN 'rejected'
+                         WHEN ending = 'complete' THEN 'committed'
+                         WHEN ending IN ('not_modified', 'schema_changed') THEN ending
+                         ELSE 'source_unavailable' END""",
     )
     commits = "int(outcome = 'committed')"
     repeated = f"commits_so_far > {commits}"

@@ -22,7 +22,7 @@ from skuloom.files import Files
 from skuloom.scratch import concurrently, output_folder, scratch_scope
 from skuloom.session import apply_job_settings
 
-# Upserts pile up as segments that readers overlay; at this many the table is rewritten as one.
+# Upserts pile up as segments that readers overlay; at this many they are merged.
 MAX_OVERLAID_SEGMENTS = 8
 
 # Rows to write, or a function that builds them, for rows whose planning runs jobs of its own.
@@ -82,13 +82,7 @@ class Store:
         return self._manifest["marks"].get(name)
 
     def read(self, table: Table) -> DataFrame:
-        paths = [f"{self.location}/{segment}" for segment in self.segments(table)]
-        reader = self.spark.read.schema(table.schema)
-        if not paths:
-            return reader.parquet().limit(0)
-        if not table.key:
-            return reader.parquet(*paths)
-        return table.conform(_overlay([reader.parquet(path) for path in paths], table.key))
+        return self._read(table, self.segments(table))
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -98,6 +92,21 @@ class Store:
             yield changes
             changes.publish()
 
+    def compact(self, *tables: Table) -> None:
+        """Rewrite tables as one segment each, which speeds up reading them after many commits."""
+        with self.transaction() as changes:
+            for table in tables:
+                changes.replace(table, self.read(table).hint("rebalance"))
+
+    def _read(self, table: Table, segments: list[str]) -> DataFrame:
+        paths = [f"{self.location}/{segment}" for segment in segments]
+        reader = self.spark.read.schema(table.schema)
+        if not paths:
+            return reader.parquet().limit(0)
+        if not table.key:
+            return reader.parquet(*paths)
+        return table.conform(_overlay([reader.parquet(path) for path in paths], table.key))
+
     def _publish(self, tables: dict[str, list[str]], marks: dict[str, Any]) -> None:
         manifest = {
             "tables": self._manifest["tables"] | tables,
@@ -141,11 +150,19 @@ class Transaction:
 
     def upsert(self, table: Table, rows: Rows) -> None:
         """Write one row per key; keys that ``rows`` lacks keep their stored row."""
-        if len(self.store.segments(table)) < MAX_OVERLAID_SEGMENTS:
+        store, segments = self.store, self.store.segments(table)
+        if len(segments) < MAX_OVERLAID_SEGMENTS:
             self.append(table, rows)
-        else:
-            stored = self.store.read(table)
-            self.replace(table, lambda: _overlay([stored, table.conform(_built(rows))], table.key))
+            return
+        # The first segment is rewritten only once the changes on top of it have outgrown it.
+        base, *later = (store._files.size(f"{store.location}/{segment}") for segment in segments)
+        kept = 1 if sum(later) < base else 0
+        merged = store._read(table, segments[kept:])
+        self._add(
+            table,
+            lambda: _overlay([merged, table.conform(_built(rows))], table.key),
+            segments[:kept],
+        )
 
     def set_mark(self, name: str, value: Any) -> None:
         self._marks[name] = value

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from skuloom.functions.sql import literal
 from skuloom.operators.changes import sortable_run
+from skuloom.operators.skew import among
 from skuloom.store import Table, Transaction
 
 _PLACE = sortable_run("run", "")
@@ -29,7 +30,7 @@ def release_finished(
         newest = last and last + "\0"
     else:
         arrived = held.conform(arrived)
-        present = batches.join(arrived, "batch_id", "left_semi")
+        present = among(batches, arrived, ["batch_id"])
         newest = present.selectExpr(f"max({_PLACE})").first()[0]
     if newest is None or newest < opened:
         return None

@@ -42,7 +42,8 @@ def follow_responses(store: Store, responses: DataFrame, requests: DataFrame) ->
 
     def apply(changes: Transaction, arrived: DataFrame) -> None:
         answered = store.read(PAGE_ANSWERS).selectExpr(*PAGE, "response_id AS answer_id")
-        newer = arrived.join(answered, PAGE, "left").where("coalesce(response_id > answer_id, true)")
+        compared = arrived.join(answered, PAGE, "left")
+        newer = compared.where("answer_id IS NULL OR answer_id < response_id")
         checked = materialize(feeds.check_pages(feeds.read_pages(requests, newer)))
         changes.upsert(PAGE_ANSWERS, feeds.page_heads(checked))
         changes.append(PAGE_ROWS, checked.where("faulty_items = 0 AND ordinal IS NOT NULL"))

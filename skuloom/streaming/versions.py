@@ -13,6 +13,7 @@ from skuloom.functions.sql import derive
 from skuloom.jobs import job
 from skuloom.layout import PRODUCT_KEY
 from skuloom.operators.sequences import following, previous, scan
+from skuloom.operators.skew import among
 from skuloom.scratch import materialize
 from skuloom.sources.tables import read_table
 from skuloom.store import Store, Table, Transaction
@@ -29,9 +30,11 @@ VERSION_DELTAS = Table(
 
 def _classify(changes: Transaction, arrived: DataFrame) -> None:
     """The memory is a table, not keyed state, so one product's burst can span many tasks."""
-    remembered = changes.store.read(LAST_VERSIONS).join(arrived, list(KEY), "left_semi")
+    remembered = among(changes.store.read(LAST_VERSIONS), arrived, KEY)
     rows = derive(arrived, is_new="true").unionByName(remembered, allowMissingColumns=True)
-    neighbours = {"before": previous("(snapshot_id, fingerprint)"), "after": following("snapshot_id")}
+    neighbours = {
+        "before": previous("(snapshot_id, fingerprint)"), "after": following("snapshot_id")
+    }
     versions = materialize(scan(rows, KEY, ["snapshot_id"], neighbours).where("is_new"))
     classified = derive(
         versions,
@@ -47,7 +50,8 @@ def _classify(changes: Transaction, arrived: DataFrame) -> None:
 def follow_versions(store: Store, snapshots: DataFrame) -> DataStreamWriter:
     """Append a delta for each snapshot of a stream that comes in ``snapshot_id`` order."""
     fingerprint = f"{product.fingerprint('payload')} AS fingerprint"
-    return into_store(snapshots.selectExpr(*KEY, "snapshot_id", fingerprint), store, "versions", _classify)
+    versions = snapshots.selectExpr(*KEY, "snapshot_id", fingerprint)
+    return into_store(versions, store, "versions", _classify)
 
 
 @job

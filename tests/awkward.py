@@ -15,8 +15,8 @@ SUPPLIERS = ["acme", "Acme", "bolt & co", "ёлка", "zeta", "\U0001f527"]
 VALUES = {
     "external_id": ["1", Number("2"), "2", " 3", "3", "x:y", "", None, "é", "￮", "\U0001f600"]
     + [f"p{number}" for number in range(7)],
-    "sku": ["", None, Number("0"), "0", "N/A", "na", "ab-1", "ＡＢ１", "арт", "ß5", "SS 5", Number("77")]
-    + [f"k{number}" for number in range(30)],
+    "sku": ["", None, Number("0"), "0", "N/A", "na", "ab-1", "ＡＢ１", "арт", "ß5", "SS 5"]
+    + [Number("77"), *(f"k{number}" for number in range(30))],
     "manufacturer_sku": ["", None, False, "m-1", "M1", "m2", "№3", "no3", "m4", "m5", "m6"],
     "name": [
         *("", None, False, Number("0.0"), "0", "false", "tide", "diet", "tide x", "diet x"),
@@ -49,7 +49,13 @@ BAD_TEXTS = [
 URLS = [
     *("http://localhost/a", "HTTPS://Feed.Shop.LOCAL:8443/?x=1", "//shop.test", "http://[::1]:9/"),
     *("http://a@b@127.0.0.1#f", "http://shop.test", "http://localhost@far.invalid/", "shop.test/a"),
-    *("http://[::1/feed", "https://shop.test.example/", "https://far.example/?via=a.test", "", None),
+    *(
+        "http://[::1/feed",
+        "https://shop.test.example/",
+        "https://far.example/?via=a.test",
+        "",
+        None,
+    ),
 ]
 
 
@@ -87,7 +93,9 @@ class Maker:
         items = [self.item(supplier, found) for found in ids.values()]
         for item in items:
             if self.chance(0.1):
-                item[self.one("Price", "", ":sku", "_end", "é")] = self.one({"price": "x"}, [], True)
+                item[
+                    self.one("Price", "", ":sku", "_end", "é")
+                ] = self.one({"price": "x"}, [], True)
             if self.chance(0.05):
                 del item[self.one("url", "brand")]
         if self.chance(faulty):
@@ -116,7 +124,9 @@ class Maker:
         batches.append(junk | {"status": "fetched", "created_at": self.moment()})
         sound = self.item("acme", "1")
         rows += self.landed(junk, 1, BAD_TEXTS)
-        rows += self.landed(junk, 2, [dump(sound | {"price": bad, "stock": bad}) for bad in BAD_AMOUNTS])
+        rows += self.landed(
+            junk, 2, [dump(sound | {"price": bad, "stock": bad}) for bad in BAD_AMOUNTS]
+        )
         each_value = [sound | {key: value} for key, values in VALUES.items() for value in values]
         return batches, self.with_copies(rows + self.landed(junk, 3, map(dump, each_value)))
 
@@ -140,6 +150,11 @@ class Maker:
                         snapshots.append(batch | row | {"snapshot_id": next(self.ids)})
                     if self.chance(0.9):
                         products[owner, row["external_id"]] = row | {"missing": self.chance(0.15)}
+        for supplier, brand in zip(SUPPLIERS, VALUES["brand"][1:], strict=True):
+            filler = self.item(supplier, "filler") | {"sku": "n/a", "brand": brand}
+            payload = json.dumps(product_of(supplier, filler), sort_keys=True)
+            key = {"supplier": supplier, "external_id": "filler"}
+            products[supplier, "filler"] = key | {"payload": payload, "missing": False}
         return batches, snapshots, list(products.values())
 
     def reviews_and_actions(self, products):
@@ -180,9 +195,13 @@ class Maker:
         ]
         return {
             "response_id": next(self.ids),
-            "status_code": self.one(200, 299) if self.chance(0.9) else self.one(304, 304, 300, None),
+            "status_code": self.one(200, 299)
+            if self.chance(0.9)
+            else self.one(304, 304, 300, None),
             "headers": headers or self.one(None, []),
-            "body": body if self.chance(0.9) else self.one(body[:-3], *spoiled_bodies, *BAD_TEXTS[:3]),
+            "body": body
+            if self.chance(0.9)
+            else self.one(body[:-3], *spoiled_bodies, *BAD_TEXTS[:3]),
         }
 
     def shop_page(self, items, links_on):
@@ -197,8 +216,8 @@ class Maker:
             return f'<LI data-unit=old {self.one("data-product", "Data-Product=1")} {given}></LI>'
 
         decoys = "<!-- <p data-product> --><script>'<p data-product>'</script><![odd]>"
-        links = '<a rel="next nofollow"><link rel=next><i data-product-x>' + "<A REL=next>" * links_on
-        return decoys + "".join(map(card, items)) + links + "</html>"
+        decoys += '<a rel="next nofollow"><link rel=next><i data-product-x>'
+        return decoys + "".join(map(card, items)) + "<A REL=next>" * links_on + "</html>"
 
     def feed_body(self, kind, supplier, next_page):
         items = self.page(supplier, faulty=0.08)
@@ -207,7 +226,9 @@ class Maker:
         if kind == "dynamic":
             return dump([] if next_page is None else items)
         if self.chance(0.3):
-            same = self.one('[{"a":1.0,"b":"é"}]', '[{"b":"\\u00e9", "a":1}]', '[{"a":"1"}]', *["[]"] * 6)
+            same = self.one(
+                '[{"a":1.0,"b":"é"}]', '[{"b":"\\u00e9", "a":1}]', '[{"a":"1"}]', *["[]"] * 6
+            )
             return f'{{"items": {same}, "next_page": {json.dumps(next_page and str(next_page))}}}'
         link = self.one(None, False, "", Number("0"), None, "more", True, Number("1.5"), "0", "-1")
         if next_page is not None:
@@ -254,7 +275,9 @@ class Maker:
     def catalogs(self):
         codes = ["01", " 01 ", "0", Number("0"), Number("12"), "1-2", None, "я", *"ABCDEFGHIJKL"]
         sources = [
-            dict.fromkeys(("source_label", "product_type", "documentation_url", "license"), f"{slug}'s")
+            dict.fromkeys(
+                ("source_label", "product_type", "documentation_url", "license"), f"{slug}'s"
+            )
             | {"source_slug": slug, "base_url": f"https://{order}.example", "run_order": order}
             for slug, order in (("pantry", 10), ("007", -1), ("a b/c", 2), ("silent", 3))
         ]
@@ -267,7 +290,9 @@ class Maker:
                 answer = self.response(body, ['{"products": {}}', "{}", "[]", body + "}"])
                 responses.append(answer | place | {"request_url": "https://search.example"})
             for file_format in ("jsonl", "csv") * 2:
-                export = {"export_id": next(self.ids), "source_slug": slug, "file_format": file_format}
+                export = {
+                    "export_id": next(self.ids), "source_slug": slug, "file_format": file_format
+                }
                 texts = self.export_lines(file_format, self.random.choices(codes, k=25))
                 lines += [
                     export | {"line_no": number, "line_text": text, "exported_at": self.moment()}
@@ -285,7 +310,9 @@ class Maker:
         for record in (each for each in records if isinstance(each, dict)):
             texts = (text_of(record.get(key) or "") for key in header.split(","))
             quoted = (
-                '"' + text.replace('"', '""') + '"' if {*text} & {*'",'} or self.chance(0.2) else text
+                '"' + text.replace('"', '""') + '"'
+                if {*text} & {*'",'} or self.chance(0.2)
+                else text
                 for text in texts
             )
             lines.append(",".join(quoted))
@@ -299,7 +326,9 @@ class Maker:
                 for item in self.page("erp", faulty=0.5)
             ]
             batch_id = self.one(*"abcdefghA", " a", "", None, Number("7"))
-            body = dump({"batch_id": batch_id, "items": self.one(items, items, items, [], {}, None)})
+            body = dump(
+                {"batch_id": batch_id, "items": self.one(items, items, items, [], {}, None)}
+            )
             body = body if self.chance(0.85) else self.one(body[:-1], body + "]", None)
             yield {"packet_id": next(self.ids), "received_at": self.moment(), "body": body}
 

@@ -5,12 +5,20 @@ import pytest
 
 from skuloom import Store, build_session
 from skuloom.operators.skew import GROUP_LIMIT_SETTING
+from skuloom.sources.catalogs import Registry
+from skuloom.sources.tables import read_table
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.side_by_side import SideBySide
+from tests.support import load_tables, write_tables
+
+
+def pytest_configure(config):
+    config.addinivalue_line("markers", "side_by_side: may run while other such tests do")
+    config.pluginmanager.register(SideBySide(threads=8), "side_by_side")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory, pytestconfig):
     session = build_session(
         "local[*]",
         {
@@ -25,6 +33,7 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
+    pytestconfig.pluginmanager.get_plugin("side_by_side").finish()
     session.stop()
 
 
@@ -51,3 +60,18 @@ def test_data():
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def tables(awkward_dir):
+    return load_tables(awkward_dir)
+
+
+@pytest.fixture(scope="session")
+def registry(spark, awkward_dir):
+    return Registry(read_table(spark, awkward_dir, "catalog_sources"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -26,7 +26,9 @@ def _admissions(rows, tables):
     generated = [row["effective_batch_id"] for row in rows if row["batch_id_generated"]]
     given = {request["batch_id"] for request in tables["crawl_requests"]}
     assert len(set(generated) - given - {None, ""}) == len(generated)
-    masked = [row | {"effective_batch_id": "*"} if row["batch_id_generated"] else row for row in rows]
+    masked = [
+        row | {"effective_batch_id": "*"} if row["batch_id_generated"] else row for row in rows
+    ]
     assert_same_rows(masked, crawls.admit_crawl_requests(tables))
 
 
@@ -71,7 +73,9 @@ def _unique_counts(rows, tables):
 
 
 def _similar_suppliers(rows, tables):
-    true = {(p["supplier_a"], p["supplier_b"]): p["jaccard"] for p in matching.supplier_overlap(tables)}
+    true = {
+        (p["supplier_a"], p["supplier_b"]): p["jaccard"] for p in matching.supplier_overlap(tables)
+    }
     found = {(row["supplier_a"], row["supplier_b"]): row["jaccard_estimate"] for row in rows}
     assert len(found) == len(rows)
     assert {pair for pair in true if true[pair] >= 0.3} <= found.keys()
@@ -132,7 +136,8 @@ _OPEN_RESULTS = {
     "admit_crawl_requests": _admissions,
     "json_page_items": _page_items,
     "unchanged_pages": _page_comparisons,
-    "approx_name_pairs": lambda rows, tables: check_name_recall(rows, matching.match_name_pairs(tables)),
+    "approx_name_pairs": lambda rows,
+    tables: check_name_recall(rows, matching.match_name_pairs(tables)),
     "approx_unique_counts": _unique_counts,
     "approx_similar_suppliers": _similar_suppliers,
     "learn_match_weights": _weights,

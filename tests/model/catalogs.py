@@ -36,7 +36,9 @@ def _checked(response, base_url=""):
     body = load(response["body"]) if succeeded(response) else None
     result = response | {"field_names": None, "absent_fields": None, "records": []}
     if not succeeded(response):
-        return result | {"verdict": "not_modified" if response["status_code"] == 304 else "http_error"}
+        return result | {
+            "verdict": "not_modified" if response["status_code"] == 304 else "http_error"
+        }
     if not isinstance(body, dict):
         return result | {"verdict": "invalid_json"}
     if not isinstance(body.get("products"), list):
@@ -95,7 +97,9 @@ def catalog_source_shares(tables):
             }
         )
     top = max((row["records_accepted"] for row in rows), default=0)
-    return [row | {"bar_width": 500 * row["records_accepted"] / top if top else None} for row in rows]
+    return [
+        row | {"bar_width": 500 * row["records_accepted"] / top if top else None} for row in rows
+    ]
 
 
 def accumulate_catalog_samples(tables):
@@ -110,14 +114,18 @@ def accumulate_catalog_samples(tables):
             "first_seen_at": seen[0]["retrieved_at"],
             "last_seen_at": seen[-1]["retrieved_at"],
             "sightings": len(seen),
-            "updates": sum(pick(a, *DESCRIPTION) != pick(b, *DESCRIPTION) for a, b in pairwise(seen)),
+            "updates": sum(
+                pick(a, *DESCRIPTION) != pick(b, *DESCRIPTION) for a, b in pairwise(seen)
+            ),
         }
 
 
 def _runs(tables):
     """Each run's source records, and all stored products after it."""
     responses, ledger = grouped(_registered(tables), "run_id", "source_slug"), Ledger()
-    for run_id in grouped(distinct(tables["catalog_responses"], "retrieved_at", "run_id"), "run_id"):
+    for run_id in grouped(
+        distinct(tables["catalog_responses"], "retrieved_at", "run_id"), "run_id"
+    ):
         rows = []
         for slug, source in _registry(tables).items():
             (response,) = responses[run_id, slug] or [{"verdict": "no_response"}]
@@ -149,7 +157,8 @@ def public_catalog_summary(tables):
     for rows, products in _runs(tables):
         failed = [row for row in rows if row["verdict"] not in ("accepted", "not_modified")]
         accepted, sure, doubtful = (
-            sum(row[name] for row in rows) for name in ("records_accepted", "exact_auto", "manual_review")
+            sum(row[name] for row in rows)
+            for name in ("records_accepted", "exact_auto", "manual_review")
         )
         yield {
             "run_id": rows[0]["run_id"],
@@ -184,11 +193,19 @@ def _exported(tables, file_format, read, first_line):
     registry, products = _registry(tables), []
     for line in distinct(tables["catalog_export_lines"], "export_id", "line_no"):
         slug = line["source_slug"]
-        if line["file_format"] == file_format and slug in registry and line["line_no"] >= first_line:
-            products += _products(slug, [_mapped(read(line["line_text"]), registry[slug]["base_url"])])
+        if line[
+            "file_format"
+        ] == file_format and slug in registry and line["line_no"] >= first_line:
+            products += _products(
+                slug, [_mapped(read(line["line_text"]), registry[slug]["base_url"])]
+            )
     for (slug, _), versions in grouped(products, "supplier", "external_id").items():
-        newest = max(versions, key=lambda each: (_age(each), *pick(each, *DESCRIPTION[1:]).values()))
-        yield pick(newest, "external_id", *DESCRIPTION) | {"source_slug": slug, "records": len(versions)}
+        newest = max(
+            versions, key=lambda each: (_age(each), *pick(each, *DESCRIPTION[1:]).values())
+        )
+        yield pick(newest, "external_id", *DESCRIPTION) | {
+            "source_slug": slug, "records": len(versions)
+        }
 
 
 def load_jsonl_exports(tables):

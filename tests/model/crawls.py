@@ -36,7 +36,7 @@ def header(response, name):
     values = [
         entry["header_value"]
         for entry in response["headers"] or []
-        if entry and (entry["header_name"] or "").lower() == name and entry["header_value"] is not None
+        if (entry["header_name"] or "").lower() == name and entry["header_value"] is not None
     ]
     return ", ".join(values) if values else None
 
@@ -84,7 +84,8 @@ def _pages(tables, kinds=ALL_KINDS):
         request = requests.get(request_id)
         if not request or request["source_kind"] not in kinds:
             continue
-        state, items, link = "not_modified" if answer["status_code"] == 304 else "http_error", None, None
+        state = "not_modified" if answer["status_code"] == 304 else "http_error"
+        items = link = None
         if succeeded(answer):
             state, items, link = _content(request["source_kind"], page, answer["body"])
         pages[request_id, page] = request | {
@@ -160,7 +161,9 @@ def _crawl(tables, kinds):
                 states[supplier] = {"etag": f"local-dynamic-{page['page']}", "last_modified": ""}
             states[supplier] |= {"next_cursor": page["next_page"], "completed": False}
         if run["outcome"] == "committed":
-            run["deltas"] = ledger.commit(request["request_id"], supplier, waiting.pop(supplier, []))
+            run["deltas"] = ledger.commit(
+                request["request_id"], supplier, waiting.pop(supplier, [])
+            )
             states[supplier] |= {"next_cursor": 0, "completed": True}
             taken.add(request["batch_id"])
     return runs, ledger, states
@@ -245,7 +248,9 @@ def unchanged_pages(tables):
 def body_facts(body):
     if body is None:
         return {"response_sha256": None, "response_bytes": None}
-    return {"response_sha256": sha256(body.encode()).hexdigest(), "response_bytes": len(body.encode())}
+    return {
+        "response_sha256": sha256(body.encode()).hexdigest(), "response_bytes": len(body.encode())
+    }
 
 
 def response_provenance(tables):
@@ -259,6 +264,25 @@ def response_provenance(tables):
             }
 
 
+def source_reliability(tables):
+    attempts = grouped(distinct(tables["feed_responses"], "response_id"), "request_id", "page")
+    for supplier, pages in grouped(_pages(tables).values(), "supplier").items():
+        tries = [attempts[page["request_id"], page["page"]] for page in pages]
+        codes = [attempt["status_code"] for page in tries for attempt in page]
+        fine = [[succeeded(each) or each["status_code"] == 304 for each in page] for page in tries]
+        if supplier:
+            yield {
+                "supplier": supplier,
+                "attempts": len(codes),
+                "throttled": codes.count(429),
+                "timeouts": codes.count(None),
+                "pages": len(pages),
+                "pages_saved_by_retry": sum(page[-1] and not all(page) for page in fine),
+                "pages_lost": sum(not page[-1] for page in fine),
+                "failure_rate": rate(sum(page.count(False) for page in fine), len(codes)),
+            }
+
+
 def crawl_json_feeds(tables):
     shown = ("request_id", "supplier", "outcome", "pages_staged", "rows_staged")
     return [pick(run, *shown) | kind_counts(run["deltas"]) for run in _crawl(tables, JSON_KINDS)[0]]
@@ -266,7 +290,9 @@ def crawl_json_feeds(tables):
 
 def crawl_html_feeds(tables):
     return [
-        typed(entry["product"]) | pick(entry, "missing", "versions") | {"last_request_id": entry["last"]}
+        typed(entry["product"]) | pick(entry, "missing", "versions") | {
+            "last_request_id": entry["last"]
+        }
         for entry in _crawl(tables, ["html"])[1].entries()
     ]
 

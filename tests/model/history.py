@@ -91,7 +91,9 @@ def batch_churn(tables):
 
 
 def catalog_as_of(tables):
-    past = (each for each in _commits(tables) if each["created_at"] <= datetime(2025, 2, 1, tzinfo=UTC))
+    past = (
+        each for each in _commits(tables) if each["created_at"] <= datetime(2025, 2, 1, tzinfo=UTC)
+    )
     return [
         typed(row) | pick(row, "batch_id", "snapshot_id")
         for batches in grouped(past, "supplier").values()
@@ -113,7 +115,9 @@ def product_validity_periods(tables):
                     current.pop(found).update(valid_to=batch["created_at"], end_reason=reason)
             for found in batch["last"].keys() - current.keys():
                 current[found] = pick(batch["last"][found], "snapshot_id", *KEY, "payload")
-                current[found] |= dict(valid_from=batch["created_at"], valid_to=None, end_reason=None)
+                current[found] |= dict(
+                    valid_from=batch["created_at"], valid_to=None, end_reason=None
+                )
                 current[found]["batches"] = 1
                 periods.append(current[found])
     return periods
@@ -142,13 +146,17 @@ def price_changes(tables):
                     "changed_at": new["created_at"],
                     "old_price": before,
                     "new_price": after,
-                    "change_ratio": float(Fraction(after) / Fraction(before) - 1) if before else None,
+                    "change_ratio": float(Fraction(after) / Fraction(before) - 1)
+                    if before
+                    else None,
                 }
 
 
 def stock_outages(tables):
     for versions in _versions(tables).values():
-        spells = [list(rows) for _, rows in groupby(versions, lambda row: Decimal(row["stock"]) > 0)]
+        spells = [
+            list(rows) for _, rows in groupby(versions, lambda row: Decimal(row["stock"]) > 0)
+        ]
         for spell, (after, *_) in pairwise([*spells, [None]]):
             if Decimal(spell[0]["stock"]) <= 0:
                 yield pick(spell[0], *KEY) | {
@@ -162,7 +170,9 @@ def stock_outages(tables):
 
 def rekeyed_products(tables):
     for batch, deltas in _replayed(tables):
-        moved = [each["product"] | each for each in deltas if each["kind"] in ("created", "missing")]
+        moved = [
+            each["product"] | each for each in deltas if each["kind"] in ("created", "missing")
+        ]
         for (sku, _), group in grouped(moved, "sku", "brand").items():
             if sku and [each["kind"] for each in group] == ["created", "missing"]:
                 yield pick(group[0], "supplier", "sku", "brand") | {

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 from tests.model.items import distinct, grouped, landed, pick, product_of, typed
-from tests.model.matching import DECISION, conclude, pairs_of
+from tests.model.matching import DECISION, conclude, decision_counts, pairs_of
 
 KINDS = ("created", "updated", "unchanged", "restored", "missing")
 
@@ -42,7 +42,9 @@ class Ledger:
             else:
                 kind = "unchanged" if old["product"] == product else "updated"
             uses[found] += 1
-            shelf[found] = dict(product=product, missing=False, last=label, versions=old["versions"] + 1)
+            shelf[found] = dict(
+                product=product, missing=False, last=label, versions=old["versions"] + 1
+            )
             log.append((found, uses[found], kind, product))
         for found in sorted(shelf.keys() - uses.keys()):
             if not shelf[found]["missing"]:
@@ -168,7 +170,9 @@ def stream_commit_batches(tables):
 def custom_source_ingest(tables):
     commits = _ingest({**tables, "stored_products": []})[1]
     deltas = {each["batch_id"]: each["deltas"] for each in commits}
-    takers = {row["batch_id"]: each["batch_id"] for each in commits for row in [each, *each["rows"]]}
+    takers = {
+        row["batch_id"]: each["batch_id"] for each in commits for row in [each, *each["rows"]]
+    }
     statuses = {"accepted": "committed", "duplicate": "skipped"}
     for batch in batch_verdicts(tables):
         yield pick(batch, "batch_id", "supplier", "pages_staged", "rows_staged") | {
@@ -178,3 +182,17 @@ def custom_source_ingest(tables):
             "applied_in": takers.get(batch["batch_id"]),
             **kind_counts(deltas.get(batch["batch_id"], [])),
         }
+
+
+def ingest_metrics(tables):
+    decided = grouped(ingest_matches(tables), "supplier")
+    takers = grouped(carry_over_staged(tables), "supplier", "commit_batch_id")
+    for supplier, batches in grouped(batch_verdicts(tables), "supplier").items():
+        verdicts = Counter(batch["verdict"] for batch in batches)
+        yield decision_counts(decided[supplier]) | {
+            "supplier": supplier,
+            "runs_completed": verdicts["accepted"],
+            "runs_failed": verdicts["rejected"] + verdicts["interrupted"],
+            "pages_ingested": sum(batch["pages_staged"] for batch in batches),
+            "rows_waiting": len(takers[supplier, None]),
+        }

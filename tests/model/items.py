@@ -10,7 +10,9 @@ from hashlib import sha256
 
 REQUIRED = ["currency", "external_id", "name", "price", "sku", "stock", "unit"]
 OPTIONAL = ["manufacturer_sku", "brand", "url", "source_updated_at"]
-ATTRIBUTES = "sku manufacturer_sku name brand price currency stock unit url source_updated_at".split()
+ATTRIBUTES = (
+    "sku manufacturer_sku name brand price currency stock unit url source_updated_at".split()
+)
 CURRENCIES = {"RUR": "RUB", "РУБ": "RUB", "$": "USD", "€": "EUR"}
 BROKEN = object()
 
@@ -112,7 +114,8 @@ def product_of(supplier, item):
         fields[key] = verbatim(item.get(key, ""))
     for key in ("sku", "manufacturer_sku"):
         fields[key] = "".join(c for c in fields[key].upper() if c.isascii() and c.isalnum())
-    price, stock, currency = amount(item["price"]), amount(item["stock"]), fields["currency"].upper()
+    price, stock = amount(item["price"]), amount(item["stock"])
+    currency = fields["currency"].upper()
     return fields | {
         "brand": fields["brand"].upper(),
         "unit": fields["unit"].lower(),
@@ -158,7 +161,8 @@ def landed(tables):
 def usable(tables):
     for row in landed(tables):
         if not own_faults(row["value"]):
-            yield pick(row, "batch_id", "page", "ordinal"), product_of(row["supplier"], row["value"])
+            place = pick(row, "batch_id", "page", "ordinal")
+            yield place, product_of(row["supplier"], row["value"])
 
 
 def row_violations(tables):

@@ -37,7 +37,8 @@ def pairs_of(product, catalog):
         if not related or other["supplier"] == product["supplier"]:
             continue
         flags = evidence(product, other)
-        alike = likeness(product["name"], other["name"]) if other["brand"] == product["brand"] else 0
+        comparable = other["brand"] == product["brand"]
+        alike = likeness(product["name"], other["name"]) if comparable else 0
         holding = [*flags, alike >= 0.72]
         if flags[0] or flags[1] or holding[3]:
             found.append(
@@ -50,7 +51,9 @@ def pairs_of(product, catalog):
                     "similarity": alike,
                     "same_name": product["name"].casefold() == other["name"].casefold(),
                     "score": max(key_score, 0.65 * alike * holding[3]),
-                    "reasons": [word for word, holds in zip(REASONS, holding, strict=True) if holds],
+                    "reasons": [
+                        word for word, holds in zip(REASONS, holding, strict=True) if holds
+                    ],
                 }
             )
     return sorted(found, key=lambda p: (-p["score"], p["candidate_id"], p["candidate_supplier"]))
@@ -91,7 +94,9 @@ def _by_key(pairs):
 
 def match_key_pairs(tables):
     return [
-        pick(pair, *PAIR, *EVIDENCE, "score") for _, pairs in _ranked(tables) for pair in _by_key(pairs)
+        pick(pair, *PAIR, *EVIDENCE, "score")
+        for _, pairs in _ranked(tables)
+        for pair in _by_key(pairs)
     ]
 
 
@@ -199,13 +204,17 @@ def _clusters(tables):
 
 def product_clusters(tables):
     for cluster, members in _clusters(tables):
-        sizes = {"cluster_size": len(members), "cluster_suppliers": len(grouped(members, "supplier"))}
+        sizes = {
+            "cluster_size": len(members), "cluster_suppliers": len(grouped(members, "supplier"))
+        }
         yield from (pick(member, "supplier", "external_id") | cluster | sizes for member in members)
 
 
 def master_catalog(tables):
     for cluster, members in _clusters(tables):
-        row = cluster | {"offers": len(members), "brands": len({m["brand"] for m in members} - {""})}
+        row = cluster | {
+            "offers": len(members), "brands": len({m["brand"] for m in members} - {""})
+        }
         for field in ("name", "brand", "sku", "manufacturer_sku"):
             votes = Counter(member[field] for member in members if member[field])
             row[field] = max(sorted(votes), key=votes.get, default="")
@@ -214,7 +223,9 @@ def master_catalog(tables):
 
 def best_offers(tables):
     for cluster, members in _clusters(tables):
-        priced = [m | {key: nine_places(m[key]) or 0 for key in ("price", "stock")} for m in members]
+        priced = [
+            m | {key: nine_places(m[key]) or 0 for key in ("price", "stock")} for m in members
+        ]
         valid = [m for m in priced if m["price"] > 0 and m["stock"] > 0 and m["currency"]]
         for offers in grouped(valid, "currency", "unit").values():
             ranked = distinct(offers, "price", "supplier", "external_id")
@@ -261,9 +272,24 @@ def duplicate_listings(tables):
                 }
 
 
+def filler_skus(tables):
+    for sku, products in _by_sku(tables).items():
+        brands = [product["brand"] for product in products]
+        if len(set(brands) - {""}) >= 3:
+            yield {
+                "sku": sku,
+                "listings": len(products),
+                "suppliers": len(grouped(products, "supplier")),
+                "brands": len(set(brands) - {""}),
+                "brandless_listings": brands.count(""),
+            }
+
+
 def supplier_overlap(tables):
     catalogs = grouped(live(tables), "supplier")
-    ranges = {name: {each["sku"] for each in products} - {""} for name, products in catalogs.items()}
+    ranges = {
+        name: {each["sku"] for each in products} - {""} for name, products in catalogs.items()
+    }
     for a, b in combinations(sorted(ranges), 2):
         if shared := ranges[a] & ranges[b]:
             yield {

@@ -78,7 +78,10 @@ def review_worklist(tables):
                     "candidate_supplier": holder.get("supplier", ""),
                     "suppliers_with_id": len(holders),
                     **{name: subject.get(name) for name in ("name", "brand")},
-                    **{f"candidate_{name}": holder.get(name) for name in ("name", "brand", "missing")},
+                    **{
+                        f"candidate_{name}": holder.get(name)
+                        for name in ("name", "brand", "missing")
+                    },
                 }
 
 
@@ -92,7 +95,9 @@ def review_backlog(tables):
             "resolved": len(resolved),
             "pending_keys": len(grouped(pending, "source_key")),
             "pending_answered": sum(review["source_key"] in answered for review in pending),
-            "pending_stale": sum(not each["subject"] or each["subject"]["missing"] for each in pending),
+            "pending_stale": sum(
+                not each["subject"] or each["subject"]["missing"] for each in pending
+            ),
             "oldest_pending_id": min((review["review_id"] for review in pending), default=None),
         }
 
@@ -117,7 +122,9 @@ def _is_ambiguous(item):
 def import_erp_packets(tables):
     for packet, status, items in _imports(tables):
         doubtful = sum(map(_is_ambiguous, items))
-        yield packet | {"status": status, "review_rows": doubtful, "staged_rows": len(items) - doubtful}
+        yield packet | {
+            "status": status, "review_rows": doubtful, "staged_rows": len(items) - doubtful
+        }
 
 
 def stream_import_routing(tables):

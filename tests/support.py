@@ -56,8 +56,8 @@ def assert_same_rows(actual, expected):
     surplus, lacking = (sorted(rows, key=repr) for rows in (actual - expected, expected - actual))
     if surplus or lacking:
         raise AssertionError(
-            f"{len(surplus)} unexpected rows, such as {[dict(row) for row in surplus[:2]]}\n"
-            f"{len(lacking)} of {expected.total()} lacking, such as {[dict(row) for row in lacking[:2]]}"
+            f"{len(surplus)} unexpected rows, such as {surplus[:2]}\n"
+            f"{len(lacking)} of {expected.total()} lacking, such as {lacking[:2]}"
         )
 
 
