@@ -8,14 +8,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuloom.functions import http, product
+from skuloom.functions import http
 from skuloom.functions.product import KEY
 from skuloom.functions.sql import derive, rate, summarize, utc_date
 from skuloom.jobs import job
-from skuloom.layout import DELTAS, PRODUCTS, RUNS, STATES
+from skuloom.layout import DELTAS, RUNS, STATES
 from skuloom.operators import gate
 from skuloom.operators.chains import PAGE
 from skuloom.operators.changes import KINDS, with_kind_counts
+from skuloom.plans import views
 from skuloom.plans.commit import commit, stage
 from skuloom.scratch import materialize, scratch_scope
 from skuloom.sources import feeds
@@ -176,14 +177,8 @@ def crawl_html_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Ingest the product cards of crawled shop pages and return the committed products."""
-    products = product.unpack(_crawled(spark, data_dir, output_dir, ["html"]).read(PRODUCTS))
-    return products.selectExpr(
-        *KEY,
-        *product.typed_attributes(),
-        "missing",
-        "versions",
-        "last_run.serial AS last_request_id",
-    )
+    store = _crawled(spark, data_dir, output_dir, ["html"])
+    return views.products(store, "versions", "last_run.serial AS last_request_id")
 
 
 @job

@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuloom.functions import product
 from skuloom.functions.product import KEY
 from skuloom.functions.sql import derive, literal, summarize
 from skuloom.jobs import job
@@ -17,6 +16,7 @@ from skuloom.matching.decisions import DECISION_COLUMNS
 from skuloom.matching.rules import DECISION_COUNTS
 from skuloom.operators import gate
 from skuloom.operators.changes import KINDS, with_kind_counts
+from skuloom.plans import views
 from skuloom.plans.commit import commit, prepare_commit, seed_products, stage
 from skuloom.plans.reviews import queued_reviews
 from skuloom.scratch import materialize, scratch_scope
@@ -106,10 +106,8 @@ def ingest_batches(spark: SparkSession, data_dir: str, output_dir: str | None =
 @job
 def merge_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest all landed batches and return the products; those that left are flagged missing."""
-    products = product.unpack(_ingested(spark, data_dir, output_dir, match=False).read(PRODUCTS))
-    return products.selectExpr(
-        *KEY, *product.typed_attributes(), "missing", "last_run.batch_id AS last_batch_id"
-    )
+    store = _ingested(spark, data_dir, output_dir, match=False)
+    return views.products(store, "last_run.batch_id AS last_batch_id")
 
 
 @job

@@ -12,6 +12,7 @@ from skuloom.functions.sql import derive, rate, summarize
 from skuloom.jobs import job
 from skuloom.matching import decisions, names, pairs, rules
 from skuloom.matching.decisions import DECISION_COLUMNS
+from skuloom.operators.skew import lookup
 from skuloom.plans.reviews import NO_MATCH
 from skuloom.scratch import materialize
 from skuloom.sources.tables import read_table
@@ -106,14 +107,18 @@ def match_with_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = answered.where("answer.resolution IS NOT NULL").selectExpr(
         *KEY, "explode(tied_keys) AS match_key", "answer.resolution AS chosen_id"
     )
-    holders = decisions.filed_offers(listings).selectExpr(
-        "match_key", "external_id AS chosen_id", "supplier AS holder"
+    choice = ["match_key", "chosen_id"]
+    holders = summarize(
+        derive(decisions.filed_offers(listings), chosen_id="external_id"),
+        choice,
+        crowded="count(*) > 2",
+        outermost="array_distinct(array(min(supplier), max(supplier)))",
     )
-    fitting = summarize(
-        claims.join(holders, ["match_key", "chosen_id"]).where("holder <> supplier"),
-        KEY,
-        chosen_supplier="IF(count(*) = 1, min(holder), NULL)",
+    rivals = lookup(claims, holders, choice, "inner").selectExpr(
+        *KEY, "crowded", "explode(array_remove(outermost, supplier)) AS rival"
     )
+    only_rival = "IF(count(*) = 1 AND NOT bool_or(crowded), min(rival), NULL)"
+    fitting = summarize(rivals, KEY, chosen_supplier=only_rival)
     refused = f"answer.resolution = '{NO_MATCH}'"
     chosen = f"chosen_supplier IS NOT NULL AND NOT {refused}"
     return answered.join(fitting, list(KEY), "left").selectExpr(

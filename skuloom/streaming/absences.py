@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -82,13 +84,8 @@ def stream_missing_products(
     """Stream the snapshots in, and list every absence of a product and when it ended."""
     store = Store(spark, output_dir)
     snapshots, batches = read_tables(spark, data_dir, "stored_snapshots", "crawl_batches")
-    backfill(
-        store,
-        "absences",
-        snapshots.drop("payload").join(committed_runs(batches), _BATCH),
-        lambda arriving: follow_sightings(store, arriving, batches),
-        ["run", "snapshot_id"],
-        deliveries,
-    )
+    follow = partial(follow_sightings, store, batches=batches)
+    sightings = snapshots.drop("payload")
+    backfill(store, "absences", sightings, follow, ["snapshot_id"], deliveries, batches)
     finish_sightings(store, batches)
     return store.read(ABSENCES)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -64,13 +66,7 @@ def stream_commit_batches(
     """Stream the landed rows in, commit each batch when it is complete, and count its effects."""
     store = seeded_store(spark, data_dir, output_dir)
     rows, batches = read_tables(spark, data_dir, "feed_rows", "crawl_batches")
-    backfill(
-        store,
-        "commits",
-        rows.join(batches.select("batch_id", "created_at"), "batch_id"),
-        lambda arriving: follow_rows(store, arriving, batches, match=False),
-        ["created_at", "batch_id", "page", "ordinal"],
-        deliveries,
-    )
+    follow = partial(follow_rows, store, batches=batches, match=False)
+    backfill(store, "commits", rows, follow, ["page", "ordinal"], deliveries, batches)
     finish_rows(store, batches, match=False)
     return commit_counts(store)

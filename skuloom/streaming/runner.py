@@ -58,9 +58,12 @@ def backfill(
     follow: Callable[[DataFrame], DataStreamWriter],
     order: Sequence[str] = (),
     deliveries: int = DELIVERIES,
+    batches: DataFrame | None = None,
 ) -> None:
     """Feed all of ``table`` to a stream as files, in ``order`` if one is given.
 
+    With ``batches``, rows go in the order of their batch first.
+
     The table is cut into deliveries once. They enter the stream's inbox one by one, and for each
     the stream starts from its checkpoint, catches up and stops. A backfill that was interrupted
     goes on where it stopped.
@@ -69,8 +72,8 @@ def backfill(
     if not store.mark(cut):
         with store.transaction() as changes:
             folder = f"_streams/{name}/deliveries-{uuid4().hex}"
-            writer = _in_deliveries(table, order, deliveries).write.partitionBy("delivery")
-            writer.parquet(f"{store.location}/{folder}")
+            cut_up = _in_deliveries(table, order, deliveries, batches)
+            cut_up.write.partitionBy("delivery").parquet(f"{store.location}/{folder}")
             changes.set_mark(cut, [folder, deliveries])
 
     folder, deliveries = store.mark(cut)
@@ -86,9 +89,14 @@ def backfill(
         writer.start().awaitTermination()
 
 
-def _in_deliveries(table: DataFrame, order: Sequence[str], deliveries: int) -> DataFrame:
+def _in_deliveries(
+    table: DataFrame, order: Sequence[str], deliveries: int, batches: DataFrame | None
+) -> DataFrame:
     if not order:
         return derive(table, delivery=f"pmod(xxhash64(*), {deliveries})")
     files = 1 if is_small(table) else task_count(table)
-    ranges = table.repartitionByRange(deliveries * files, *order)
+    if batches is not None:
+        starts = batches.selectExpr("batch_id", "created_at AS _batch_start")
+        table, order = table.join(starts, "batch_id", "left"), ["_batch_start", "batch_id", *order]
+    ranges = table.repartitionByRange(deliveries * files, *order).drop("_batch_start")
     return derive(ranges, delivery=f"spark_partition_id() DIV {files}")

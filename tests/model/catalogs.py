@@ -7,7 +7,16 @@ from itertools import pairwise
 
 from tests.model.crawls import body_facts, succeeded
 from tests.model.ingest import Ledger, kind_counts
-from tests.model.items import ATTRIBUTES, distinct, grouped, load, pick, product_of, rate, text_or_empty
+from tests.model.items import (
+    ATTRIBUTES,
+    distinct,
+    grouped,
+    load,
+    pick,
+    product_of,
+    rate,
+    text_or_empty,
+)
 from tests.model.matching import decision_counts
 
 DESCRIPTION = ("sku", "name", "brand", "url", "source_updated_at")

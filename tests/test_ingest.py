@@ -4,8 +4,10 @@ import pytest
 
 from skuloom import Store
 from skuloom.layout import DELTAS, MATCHES, PRODUCTS, QUARANTINE, REVIEWS, RUNS, SNAPSHOTS, STAGED
+from skuloom.plans import history, views
 from skuloom.plans.ingest import ingest
 from skuloom.plans.reviews import answer_reviews, review_queue
+from skuloom.sources.tables import read_tables
 from tests.support import day, frame, item, landed, landed_batch, tuples
 
 pytestmark = pytest.mark.side_by_side
@@ -66,3 +68,23 @@ def test_ties_are_queued_with_their_commit_and_can_be_answered(spark, store):
         (2, "d:d-1", "pending", '["b-1","c-1"]', None),
     ]
     assert tuples(store.read(REVIEWS), "answered_by") == [(8,), (None,)]
+
+
+def test_an_exported_store_passes_the_audit_and_replays_to_its_own_log(
+    spark, awkward_dir, store, tmp_path
+):
+    ingest(store, *read_tables(spark, awkward_dir, "feed_rows", "crawl_batches"))
+    exported = str(tmp_path / "exported")
+    views.export_store(store, exported)
+    assert history.audit_store(spark, exported).isEmpty()
+    delta = ("batch_id", "supplier", "external_id", "kind")
+    log = views.change_log(store)
+    assert tuples(history.rebuild_delta_log(spark, exported), *delta) == tuples(log, *delta)
+
+    for listing in (log, views.runs(store)):
+        order = [(row.started_at, row.batch_id) for row in listing.collect()]
+        assert order == sorted(order, reverse=True)
+    current = views.products(store, "versions").orderBy("versions", ascending=False).first()
+    versions = views.product_history(store, current.supplier, current.external_id).collect()
+    assert [row.version_no for row in versions] == list(range(1, current.versions + 1))
+    assert (versions[-1].name, versions[-1].price) == (current.name, current.price)
