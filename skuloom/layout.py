@@ -27,12 +27,11 @@ RUNS = Table(
         "supplier STRING",
         "status STRING",
         "outcome STRING",
-        "error STRING",
         "pages_staged BIGINT",
         "rows_staged BIGINT",
         "position STRUCT<next_cursor: BIGINT, etag: STRING, last_modified: STRING>",
-        f"applied_in {RUN_TYPE}",
     ),
+    optional=("error STRING", f"applied_in {RUN_TYPE}"),
     key=("run",),
 )
 
@@ -55,15 +54,8 @@ STAGED = Table("staged", (RUN, "step BIGINT", "ordinal INT", *PRODUCT_KEY, "payl
 
 QUARANTINE = Table(
     "quarantine",
-    (
-        "batch_id STRING",
-        "page BIGINT",
-        "ordinal INT",
-        "fault STRING",
-        "supplier STRING",
-        "detail STRING",
-        "item STRING",
-    ),
+    ("batch_id STRING", "page BIGINT", "ordinal INT", "fault STRING", "supplier STRING"),
+    optional=("detail STRING", "item STRING"),
 )
 
 # The four matching fields are copied out of the payload, so matching never reads or parses it.
@@ -75,12 +67,12 @@ PRODUCTS = Table(
         "fingerprint STRING",
         "missing BOOLEAN",
         "versions BIGINT",
-        f"last_run {RUN_TYPE}",
         "sku STRING",
         "manufacturer_sku STRING",
         "brand STRING",
         "name STRING",
     ),
+    optional=(f"last_run {RUN_TYPE}",),
     key=KEY,
 )
 
@@ -106,10 +98,8 @@ MATCHES = Table("matches", (RUN, *PRODUCT_KEY, "occurrence INT", *DECISION))
 # n products that tie with each other then take n rows, not n lists of n ids.
 REVIEWS = Table(
     "reviews",
-    (
-        "review_id BIGINT",
-        "source_key STRING",
-        "decision STRING",
+    ("review_id BIGINT", "source_key STRING", "decision STRING"),
+    optional=(
         "candidates STRING",
         "resolution STRING",
         "raised_by BIGINT",

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skuloom.functions.sql import summarize
+from skuloom.functions.sql import fan_out, summarize
 from skuloom.operators.sequences import group_sum, latest, previous, running_sum, scan
 from skuloom.operators.skew import task_count, with_group
 
@@ -22,29 +22,23 @@ def tiles(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     counts = {f"_{side}_place": running_sum(present) for side, present in sides.items()}
     counts |= {f"_{side}_rows": group_sum(present) for side, present in sides.items()}
     placed = scan(rows, keys, list(sides), counts).where("_asking_rows > 0 AND _offered_rows > 0")
-
-    def seats(side: str, opposite: str) -> str:
-        across = f"sequence(0L, (_{opposite}_rows - 1) DIV {size})"
-        block = {side: f"(_{side}_place - 1) DIV {size}", opposite: "_block"}
-        seat = (
-            f"named_struct('_row', {block['asking']}, '_column', {block['offered']},"
-            f" '_asks', {side == 'asking'})"
-        )
-        return f"IF({side} IS NULL, array(), transform({across}, _block -> {seat}))"
-
-    seated = placed.selectExpr(
-        *keys, *sides, f"inline(concat({seats('asking', 'offered')}, {seats('offered', 'asking')}))"
+    # A row sits in one block of its own side, and visits every block of the opposite side.
+    roles = [
+        ("asking IS NOT NULL", "true", f"(_asking_place - 1) DIV {size}", "_offered_rows"),
+        ("offered IS NOT NULL", "false", f"(_offered_place - 1) DIV {size}", "_asking_rows"),
+    ]
+    visits = fan_out(placed, ["_asks", "_own", "_opposite_rows"], roles).selectExpr(
+        "*", f"explode(sequence(0L, (_opposite_rows - 1) DIV {size})) AS _visited"
     )
-    tile = [*keys, "_row", "_column"]
-    one_side = seated.selectExpr(
-        *tile, "IF(_asks, asking, NULL) AS asking", "IF(_asks, NULL, offered) AS offered"
+    seated = visits.selectExpr(
+        *keys,
+        "IF(_asks, array(_own, _visited), array(_visited, _own)) AS _tile",
+        "IF(_asks, asking, NULL) AS asking",
+        "IF(_asks, NULL, offered) AS offered",
     )
-    return summarize(
-        one_side.repartition(task_count(rows), *tile),
-        tile,
-        asking="collect_list(asking)",
-        offered="collect_list(offered)",
-    ).drop("_row", "_column")
+    tile = [*keys, "_tile"]
+    gathered = {side: f"collect_list({side})" for side in sides}
+    return summarize(seated.repartition(task_count(rows), *tile), tile, **gathered).drop("_tile")
 
 
 def cross_owner_pairs(

@@ -105,7 +105,7 @@ def _described(rows: DataFrame) -> DataFrame:
 def _record(changes: Transaction, runs: DataFrame) -> None:
     """Upsert runs, and the state of their suppliers as it follows from all of their runs."""
     changes.upsert(RUNS, runs)
-    earlier = among(changes.store.read(RUNS), runs, ["supplier"])
+    earlier = among(changes.store.read_log(RUNS), runs, ["supplier"])
     history = earlier.unionByName(RUNS.conform(runs)).where("supplier <> ''")
     committed = "status = 'committed'"
     states = summarize(
@@ -130,13 +130,13 @@ def _record(changes: Transaction, runs: DataFrame) -> None:
 def _match(changes: Transaction, versions: DataFrame, untouched: DataFrame) -> None:
     """Decide every applied row against what was live just before its commit."""
     probes = versions.where("run IS NOT NULL").select("run", *KEY, "occurrence", *MATCH_FIELDS)
-    spans = versions.where("ends_span").select(*KEY, *MATCH_FIELDS, "valid_from", "valid_to")
+    ever_visible = versions.where("ends_span AND coalesce(valid_from < valid_to, true)")
+    spans = ever_visible.select(*KEY, *MATCH_FIELDS, "valid_from", "valid_to")
     offers = spans.unionByName(untouched.select(*KEY, *MATCH_FIELDS), allowMissingColumns=True)
     decided = materialize(decide(probes, offers))
     changes.append(MATCHES, decided)
 
-    store = changes.store
-    queued_in = str(store.version + 1)
+    store, queued_in = changes.store, str(changes.version)
     doubtful = decided.where("decision = 'MANUAL_REVIEW'")
     first = "min_by(struct(confidence, tied_keys), occurrence)"
     reviews = summarize(doubtful, ["run", *KEY], first=first).selectExpr(

@@ -37,7 +37,7 @@ def stage_crawls(
     store = changes.store
     requests = feeds.of_kinds(requests, kinds)
     if store.has(RUNS):
-        recorded = store.read(RUNS)
+        recorded = store.read_log(RUNS)
         seen = recorded.selectExpr("run.serial AS request_id", "run.started_at AS requested_at")
         requests = materialize(requests.join(seen, seen.columns, "left_anti"))
         if requests.isEmpty():
@@ -134,7 +134,7 @@ def crawl(
 
 
 def _committed_ids(store: Store) -> DataFrame:
-    committing = store.read(RUNS).where("status IN ('ready', 'committed')")
+    committing = store.read_log(RUNS).where("status IN ('ready', 'committed')")
     return committing.select("run.batch_id").distinct()
 
 

@@ -31,11 +31,10 @@ RECEIPTS = Table(
 
 def import_packets(changes: Transaction, packets: DataFrame) -> None:
     """Route the items of every batch that the store has not accepted before."""
-    store = changes.store
     opened = materialize(open_packets(packets))
-    imported_ids = store.read(RECEIPTS).where("status = 'accepted'").select("batch_id")
+    imported_ids = changes.store.read(RECEIPTS).where("status = 'accepted'").select("batch_id")
     receipts = materialize(judge_packets(opened, imported_ids))
-    changes.append(RECEIPTS, derive(receipts, answered_in=str(store.version + 1)))
+    changes.append(RECEIPTS, derive(receipts, answered_in=str(changes.version)))
     accepted = opened.join(receipts.where("status = 'accepted'"), "packet_id", "left_semi")
     items = accepted.selectExpr("batch_id", "packet_id", "posexplode(items) AS (ordinal, sent)")
     for route, table in ROUTES.items():

@@ -33,7 +33,7 @@ def stage_batches(changes: Transaction, rows: DataFrame, batches: DataFrame) ->
     """
     store = changes.store
     if store.has(RUNS):
-        seen = store.read(RUNS).select("run.batch_id")
+        seen = store.read_log(RUNS).select("run.batch_id")
         batches = materialize(batches.join(seen, "batch_id", "left_anti"))
         if batches.isEmpty():
             return

@@ -38,7 +38,7 @@ def with_new_review_ids(store: Store, reviews: DataFrame, order: Sequence[str])
     """Number new reviews in ``order``, going on from the greatest id in the store."""
     greatest = None
     if store.has(REVIEWS):
-        greatest = store.read(REVIEWS).selectExpr("max(review_id)").first()[0]
+        greatest = store.read_log(REVIEWS).selectExpr("max(review_id)").first()[0]
     return number_rows(reviews, order, "review_id", first=(greatest or 0) + 1)
 
 
@@ -49,7 +49,7 @@ def add_reviews(changes: Transaction, actions: DataFrame) -> None:
     raised = actions.where(complete).selectExpr(
         "action_id AS raised_by", "submitted_at", "source_key", "candidates"
     )
-    fresh = raised.distinct().join(store.read(REVIEWS), "raised_by", "left_anti")
+    fresh = raised.distinct().join(store.read_log(REVIEWS), "raised_by", "left_anti")
     numbered = with_new_review_ids(store, fresh, ["submitted_at", "raised_by"])
     changes.upsert(REVIEWS, derive(numbered, decision="'pending'"))
 

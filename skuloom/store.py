@@ -3,7 +3,7 @@
 Every write goes to a new segment folder. A numbered manifest lists the segments of each table,
 and a transaction takes effect when its manifest is renamed into place. Segments that no manifest
 names are invisible, so a job that dies halfway leaves the store as it was. A store has one writer
-at a time.
+at a time: threads that share a ``Store`` take turns, and any other writer is turned away.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from threading import RLock
 from typing import Any
 from uuid import uuid4
 
@@ -31,27 +32,29 @@ Rows = DataFrame | Callable[[], DataFrame]
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. One with a ``key`` is upserted; one without is appended to."""
+    """A stored table. One with a ``key`` is upserted; one without is appended to.
+
+    Columns are given as ``name TYPE``. Writers may leave out the ``optional`` ones.
+    """
 
     name: str
     columns: tuple[str, ...]
+    optional: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
-        return ", ".join(self.columns)
+        return ", ".join(self.columns + self.optional)
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Select the table's columns in its types; those that ``rows`` lacks are null."""
-        present = set(rows.columns)
-        declared = (column.split(" ", 1) for column in self.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
-                for name, kind in declared
-            )
-        )
+        """Select exactly the table's columns, in its types."""
+        present, selected = rows.columns, []
+        for column in self.columns + self.optional:
+            name, kind = column.split(" ", 1)
+            value = "NULL" if column in self.optional and name not in present else name
+            selected.append(f"CAST({value} AS {kind}) AS {name}")
+        return rows.selectExpr(*selected)
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -66,6 +69,7 @@ class Store:
         self.spark = spark
         self.location = output_folder(spark, location).rstrip("/")
         self._files = Files(spark, self.location)
+        self._turn = RLock()
         self.version = self._latest_version()
         self._manifest: dict[str, dict] = {"tables": {}, "marks": {}}
         if self.version:
@@ -84,10 +88,14 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return self._read(table, self.segments(table))
 
+    def read_log(self, table: Table) -> DataFrame:
+        """Like ``read``, but cheaper, because rows that an upsert superseded may still show."""
+        return self.read(replace(table, key=()))
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes in the block; publish all of them at its end, or none if it raises."""
-        with scratch_scope(self.spark):
+        with self._turn, scratch_scope(self.spark):
             changes = Transaction(self)
             yield changes
             changes.publish()
@@ -107,17 +115,16 @@ class Store:
             return reader.parquet(*paths)
         return table.conform(_overlay([reader.parquet(path) for path in paths], table.key))
 
-    def _publish(self, tables: dict[str, list[str]], marks: dict[str, Any]) -> None:
+    def _publish(self, version: int, tables: dict[str, list[str]], marks: dict[str, Any]) -> None:
         manifest = {
             "tables": self._manifest["tables"] | tables,
             "marks": self._manifest["marks"] | marks,
         }
         draft = f"{self.location}/_manifests/draft-{uuid4().hex}"
         self._files.write_text(draft, json.dumps(manifest, indent=1))
-        if not self._files.move_if_free(draft, self._manifest_path(self.version + 1)):
-            raise ConcurrentWriteError(f"{self.location} moved past version {self.version}")
-        self.version += 1
-        self._manifest = manifest
+        if not self._files.move_if_free(draft, self._manifest_path(version)):
+            raise ConcurrentWriteError(f"{self.location} already has a version {version}")
+        self.version, self._manifest = version, manifest
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/_manifests/{version:012d}.json"
@@ -134,10 +141,11 @@ class Store:
 
 
 class Transaction:
-    """Changes to several tables of a store, at most one per table."""
+    """Changes to several tables of a store, at most one per table, that make its ``version``."""
 
     def __init__(self, store: Store) -> None:
         self.store = store
+        self.version = store.version + 1
         self._waiting: dict[Table, tuple[Rows, list[str]]] = {}
         self._written: dict[str, list[str]] = {}
         self._marks: dict[str, Any] = {}
@@ -174,7 +182,7 @@ class Transaction:
     def publish(self) -> None:
         self.write(*self._waiting)
         if self._written or self._marks:
-            self.store._publish(self._written, self._marks)
+            self.store._publish(self.version, self._written, self._marks)
 
     def _add(self, table: Table, rows: Rows, kept: list[str]) -> None:
         if table in self._waiting or table.name in self._written:
@@ -183,7 +191,7 @@ class Transaction:
 
     def _write(self, table: Table) -> None:
         rows, kept = self._waiting[table]
-        segment = f"{table.name}/{self.store.version + 1:012d}-{uuid4().hex}"
+        segment = f"{table.name}/{self.version:012d}-{uuid4().hex}"
         writer = table.conform(_built(rows)).write
         writer.parquet(f"{self.store.location}/{segment}", partitionBy=table.partition_by or None)
         self._written[table.name] = [*kept, segment]

@@ -7,10 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from skuloom.functions.sql import summarize
 from skuloom.jobs import job
 from skuloom.layout import PRODUCT_KEY
 from skuloom.operators import gate
 from skuloom.operators.chains import PAGE
+from skuloom.operators.skew import among, lookup
 from skuloom.scratch import materialize
 from skuloom.sources import feeds
 from skuloom.sources.tables import read_tables
@@ -41,8 +43,8 @@ def follow_responses(store: Store, responses: DataFrame, requests: DataFrame) ->
     """Stage each sound page of a stream of responses; a later attempt replaces an earlier one."""
 
     def apply(changes: Transaction, arrived: DataFrame) -> None:
-        answered = store.read(PAGE_ANSWERS).selectExpr(*PAGE, "response_id AS answer_id")
-        compared = arrived.join(answered, PAGE, "left")
+        known = among(store.read_log(PAGE_ANSWERS), arrived, PAGE)
+        compared = lookup(arrived, summarize(known, PAGE, answer_id="max(response_id)"), PAGE)
         newer = compared.where("answer_id IS NULL OR answer_id < response_id")
         checked = materialize(feeds.check_pages(feeds.read_pages(requests, newer)))
         changes.upsert(PAGE_ANSWERS, feeds.page_heads(checked))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skuloom.files import Files
 from skuloom.functions.sql import derive
@@ -15,6 +16,8 @@ from skuloom.store import Store, Transaction
 
 DELIVERIES = 3
 
+_STARTING = Lock()
+
 
 def into_store(
     rows: DataFrame,
@@ -82,11 +85,24 @@ def backfill(
     files.make_folder(inbox)
     arriving = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
     writer = follow(arriving).trigger(availableNow=True)
+    state_partitions = task_count(table)
     for number in range(deliveries):
         delivery = f"{store.location}/{folder}/delivery={number}"
         if files.exists(delivery):
             files.move_if_free(delivery, f"{inbox}/{number}")
-        writer.start().awaitTermination()
+        _start(writer, spark, state_partitions).awaitTermination()
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession, state_partitions: int) -> StreamingQuery:
+    """Size the stream's state to its input; adaptive execution cannot merge state partitions."""
+    setting = "spark.sql.shuffle.partitions"
+    with _STARTING:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, state_partitions)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(setting, usual)
 
 
 def _in_deliveries(

@@ -4,9 +4,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from skuloom import Store
-from skuloom.scratch import materialize, scratch_scope, shared_folder
+from skuloom.scratch import concurrently, materialize, scratch_scope, shared_folder
 from skuloom.store import MAX_OVERLAID_SEGMENTS, ConcurrentWriteError, Table, Transaction
 from tests.support import tuples
 
@@ -35,8 +36,23 @@ def test_a_failing_write_publishes_no_table(spark, store):
     assert Store(spark, store.location).read(LOG).isEmpty()
 
 
-def test_the_second_of_two_writers_is_turned_away(spark, store):
-    late = Transaction(Store(spark, store.location))
+def test_threads_that_share_a_store_take_turns(spark, store):
+    def append():
+        with store.transaction() as changes:
+            changes.append(LOG, spark.range(1))
+
+    concurrently(spark, append, append, append)
+    assert Store(spark, store.location).read(LOG).count() == 3
+
+
+def test_rows_must_bring_every_column_that_is_not_optional(spark):
+    with pytest.raises(AnalysisException, match="value"):
+        LATEST.conform(spark.range(1))
+
+
+@pytest.mark.parametrize("reopened", [True, False])
+def test_the_second_of_two_writers_is_turned_away(spark, store, reopened):
+    late = Transaction(Store(spark, store.location) if reopened else store)
     late.append(LOG, spark.range(9))
     with store.transaction() as changes:
         changes.append(LOG, spark.range(1))
