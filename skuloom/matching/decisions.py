@@ -13,7 +13,7 @@ columns that make it unique. An offer has its key, the matching fields, ``valid_
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +27,9 @@ from skuloom.operators.sequences import running_sum, running_xor, scan, windowed
 from skuloom.operators.skew import among, hot_groups, input_bytes, lookup
 from skuloom.scratch import materialize
 
+# What a commit calls with its probes and offers: ``decide``, ``decide_on_keys`` or the like.
+Matcher = Callable[[DataFrame, DataFrame], DataFrame]
+
 DECISION_COLUMNS = (
     "decision",
     "confidence",

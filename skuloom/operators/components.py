@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,20 +21,28 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     The smallest nodes themselves get no row. The number of passes grows with the logarithm of
     the longest path, the edges never multiply, and neighbours are only ever reduced to a minimum.
-    Edges that are counted to fit one task are joined up there instead.
+    Between passes each task joins up the edges it holds, which often leaves little to do.
     """
-    downward = edges.where("node <> root").selectExpr(
-        "greatest(node, root) AS node", "least(node, root) AS root"
-    )
-    links = materialize(downward.distinct())
-    if links.count() <= group_limit(links):
-        return materialize(links.coalesce(1).mapInArrow(_union_find, links.schema))
+    collapse = partial(_collapse, group_limit(edges))
+
+    def shortened(links: DataFrame) -> DataFrame:
+        return materialize(links.distinct().mapInArrow(collapse, links.schema))
+
+    links = shortened(edges.where("node <> root").select("node", "root"))
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = shortened(_small_star(_large_star(links)))
     return links
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, limit):
+            stars = _union_find(batch.slice(start, limit).to_pylist())
+            yield pa.RecordBatch.from_pylist(stars, batch.schema)
+
+
+def _union_find(edges: list[dict]) -> list[dict]:
+    """Edges from each node to the smallest one that ``edges`` connect it with."""
     parents: dict[tuple, tuple] = {}
 
     def root_of(node: tuple) -> tuple:
@@ -42,15 +51,10 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             node = parents[node]
         return node
 
-    schema = None
-    for batch in batches:
-        schema = batch.schema
-        for edge in batch.to_pylist():
-            smaller, larger = sorted(root_of(tuple(end.values())) for end in edge.values())
-            parents[larger] = smaller
-    rows = [{"node": node, "root": root} for node in parents if (root := root_of(node)) != node]
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, schema)
+    for edge in edges:
+        smaller, larger = sorted(root_of(tuple(end.values())) for end in edge.values())
+        parents[larger] = smaller
+    return [{"node": node, "root": root} for node in parents if (root := root_of(node)) != node]
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -62,7 +66,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     attached = lookup(links, summarize(links, ["node"], lowest="min(root)"), ["node"])
-    return attached.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
+    return attached.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
 
 
 def _forms_stars(links: DataFrame) -> bool:

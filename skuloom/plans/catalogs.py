@@ -70,6 +70,8 @@ MIRROR = Table(
     key=("source_slug", "external_id"),
 )
 
+_ACCEPTED = "verdict = 'accepted'"
+
 _ERROR_MESSAGE = """CASE verdict
     WHEN 'no_response' THEN 'the run holds no response of this source'
     WHEN 'http_error' THEN coalesce(concat('HTTP status ', status_code), 'the request timed out')
@@ -81,44 +83,23 @@ _ERROR_MESSAGE = """CASE verdict
 
 def stage_catalog_runs(changes: Transaction, responses: DataFrame, registry: Registry) -> None:
     """Stage each accepted response of the unseen runs as its source's whole catalog."""
-    store = changes.store
-    responses = responses.join(store.read(OBSERVATIONS), "run_id", "left_anti")
-    described = derive(
-        catalogs.check_responses(registry.known(responses)),
-        **provenance(),
-        **catalogs.record_counts(),
-    )
-    checked = materialize(described.drop("headers"))
-    turns = registry.for_each_source(summarize(responses, ["run_id"], start="min(retrieved_at)"))
-    slot = ["run_id", "source_slug"]
-    answered = turns.join(checked.drop("base_url", "body", "records"), slot, "left")
-    filled = answered.fillna("no_response", "verdict").fillna(0, list(catalogs.record_counts()))
-    skips = ", ".join(f"'{reason}', {reason}" for reason in SKIP_REASONS)
-    accepted = "verdict = 'accepted'"
-    observations = materialize(
-        derive(
-            filled,
-            run=run_of("start", "run_id", "printf('%d-%03d-%s', run_id, turn, source_slug)"),
-            error_message=_ERROR_MESSAGE,
-            response_sha256=f"IF({accepted}, response_sha256, NULL)",
-            response_bytes=f"IF({accepted}, response_bytes, NULL)",
-            records_skipped=" + ".join(SKIP_REASONS),
-            skipped_reasons=f"map_filter(map({skips}), (_reason, _records) -> _records > 0)",
-        )
-    )
+    unseen = responses.join(changes.store.read(OBSERVATIONS), "run_id", "left_anti")
+    gated = catalogs.check_responses(registry.known(unseen))
+    checked = materialize(derive(gated, **provenance(), **catalogs.record_counts()).drop("headers"))
+    observations = materialize(_observations(unseen, checked, registry))
     runs = derive(
         observations,
         supplier="source_slug",
         status="decode(verdict, 'accepted', 'ready', 'not_modified', 'skipped', 'failed')",
         outcome="verdict",
-        pages_staged=f"int({accepted})",
+        error="error_message",
+        pages_staged=f"int({_ACCEPTED})",
         rows_staged="records_accepted",
-        position=f"IF({accepted}, (0, etag, last_modified), NULL)",
-    )
-    bodies = checked.where(accepted)
-    records = catalogs.response_rows(
-        bodies.join(observations.select(*slot, "run"), slot), "run", "source_slug AS supplier"
+        position=f"IF({_ACCEPTED}, (0, etag, last_modified), NULL)",
     )
+    taken = observations.where(_ACCEPTED).select("response_id", "run")
+    bodies = checked.join(taken, "response_id")
+    records = catalogs.response_rows(bodies, "run", "source_slug AS supplier")
     products = product.normalize_text_fields(records.where("skip_reason IS NULL"))
     skipped = records.where("skip_reason IS NOT NULL")
     stage(
@@ -131,6 +112,25 @@ def stage_catalog_runs(changes: Transaction, responses: DataFrame, registry: Reg
     changes.append(RAW_RESPONSES, bodies)
 
 
+def _observations(responses: DataFrame, checked: DataFrame, registry: Registry) -> DataFrame:
+    """One row per run and registered source, from that source's last response if it gave any."""
+    slot = ["run_id", "source_slug"]
+    facts = ", ".join(checked.drop(*slot, "base_url", "body", "records").columns)
+    answers = summarize(checked, slot, answer=f"max_by(struct({facts}), response_id)")
+    turns = registry.for_each_source(summarize(responses, ["run_id"], start="min(retrieved_at)"))
+    answered = turns.join(answers.select(*slot, "answer.*"), slot, "left")
+    skips = ", ".join(f"'{reason}', {reason}" for reason in SKIP_REASONS)
+    return derive(
+        answered.fillna("no_response", "verdict").fillna(0, list(catalogs.record_counts())),
+        run=run_of("start", "run_id", "printf('%d-%03d-%s', run_id, turn, source_slug)"),
+        error_message=_ERROR_MESSAGE,
+        response_sha256=f"IF({_ACCEPTED}, response_sha256, NULL)",
+        response_bytes=f"IF({_ACCEPTED}, response_bytes, NULL)",
+        records_skipped=" + ".join(SKIP_REASONS),
+        skipped_reasons=f"map_filter(map({skips}), (_reason, _records) -> _records > 0)",
+    )
+
+
 def ingest_catalog_runs(store: Store, responses: DataFrame, registry: Registry) -> None:
     """Gate, map, match and commit the runs in ``responses``; a failing source stops no other."""
     with store.transaction() as changes:
@@ -193,7 +193,7 @@ def mirror_samples(store: Store, responses: DataFrame, registry: Registry) -> No
 
     Sightings that are not newer than a product's last recorded one are ignored.
     """
-    accepted = catalogs.check_responses(registry.known(responses)).where("verdict = 'accepted'")
+    accepted = catalogs.check_responses(registry.known(responses)).where(_ACCEPTED)
     records = catalogs.response_rows(accepted, "source_slug", "retrieved_at", "response_id")
     sightings = product.normalize_text_fields(records.where("skip_reason IS NULL"))
     key, described = list(MIRROR.key), f"struct({', '.join(DESCRIPTION)})"
@@ -252,7 +252,7 @@ def catalog_source_shares(spark: SparkSession, data_dir: str, widest_bar: int =
     """Compare the public catalogs by accepted and skipped records, with a bar width for charts."""
     responses, registry = _landed(spark, data_dir)
     counts = {name: f"sum({count})" for name, count in catalogs.record_counts().items()}
-    counts["responses"] = "count_if(verdict = 'accepted')"
+    counts["responses"] = f"count_if({_ACCEPTED})"
     totals = summarize(catalogs.check_responses(responses), ["source_slug"], **counts)
     sources = registry.sources.join(totals, "source_slug", "left").fillna(0, list(counts))
     # One row per source is left, and the registry has been checked to be small.

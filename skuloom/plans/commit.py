@@ -23,7 +23,7 @@ from skuloom.layout import (
     STAGED,
     STATES,
 )
-from skuloom.matching.decisions import decide, filed_offers
+from skuloom.matching.decisions import Matcher, decide, filed_offers
 from skuloom.matching.rules import MATCH_FIELDS
 from skuloom.operators.changes import assign_commits, deltas, facing_first_commit, replay
 from skuloom.operators.skew import among, not_among
@@ -49,13 +49,13 @@ def stage(changes: Transaction, runs: DataFrame, rows: DataFrame, faults: DataFr
     changes.set_mark(_AWAITS_COMMIT, True)
 
 
-def commit(store: Store, match: bool = True) -> None:
-    """Apply the ready runs, and with ``match`` also decide their rows and queue the doubtful."""
+def commit(store: Store, matcher: Matcher | None = decide) -> None:
+    """Apply the ready runs, and let ``matcher``, if any, decide their rows and queue reviews."""
     with store.transaction() as changes:
-        prepare_commit(changes, match)
+        prepare_commit(changes, matcher)
 
 
-def prepare_commit(changes: Transaction, match: bool) -> bool:
+def prepare_commit(changes: Transaction, matcher: Matcher | None) -> bool:
     """Add the commit of all ready runs to ``changes``; False if nothing was staged to commit."""
     store = changes.store
     if not store.mark(_AWAITS_COMMIT):
@@ -86,12 +86,12 @@ def prepare_commit(changes: Transaction, match: bool) -> bool:
     _record(changes, derive(taken, status="IF(status = 'ready', 'committed', status)"))
     changes.set_mark(_AWAITS_COMMIT, False)
 
-    if match:
+    if matcher:
         untouched = not_among(products.where("NOT missing"), commits, ["supplier"])
         concurrently(
             store.spark,
             lambda: changes.write(PRODUCTS, SNAPSHOTS, DELTAS, STAGED, RUNS, STATES),
-            lambda: _match(changes, versions, untouched),
+            lambda: _match(changes, matcher, versions, untouched),
         )
     return True
 
@@ -127,13 +127,15 @@ def _record(changes: Transaction, runs: DataFrame) -> None:
     )
 
 
-def _match(changes: Transaction, versions: DataFrame, untouched: DataFrame) -> None:
+def _match(
+    changes: Transaction, matcher: Matcher, versions: DataFrame, untouched: DataFrame
+) -> None:
     """Decide every applied row against what was live just before its commit."""
     probes = versions.where("run IS NOT NULL").select("run", *KEY, "occurrence", *MATCH_FIELDS)
     ever_visible = versions.where("ends_span AND coalesce(valid_from < valid_to, true)")
     spans = ever_visible.select(*KEY, *MATCH_FIELDS, "valid_from", "valid_to")
     offers = spans.unionByName(untouched.select(*KEY, *MATCH_FIELDS), allowMissingColumns=True)
-    decided = materialize(decide(probes, offers))
+    decided = materialize(matcher(probes, offers))
     changes.append(MATCHES, decided)
 
     store, queued_in = changes.store, str(changes.version)

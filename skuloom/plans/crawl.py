@@ -13,6 +13,7 @@ from skuloom.functions.product import KEY
 from skuloom.functions.sql import derive, rate, summarize, utc_date
 from skuloom.jobs import job
 from skuloom.layout import DELTAS, RUNS, STATES
+from skuloom.matching.decisions import Matcher, decide
 from skuloom.operators import gate
 from skuloom.operators.chains import PAGE
 from skuloom.operators.changes import KINDS, with_kind_counts
@@ -63,12 +64,12 @@ def ingest_crawls(
     responses: DataFrame,
     kinds: Sequence[str] = feeds.ALL_KINDS,
     allowlist: http.Allowlist | None = None,
-    match: bool = True,
+    matcher: Matcher | None = decide,
 ) -> None:
     """Bring ``store`` up to date with landed crawls. Running it again changes nothing."""
     with store.transaction() as changes:
         stage_crawls(changes, requests, responses, kinds, allowlist)
-    commit(store, match)
+    commit(store, matcher)
 
 
 def crawl_outcomes(store: Store) -> DataFrame:
@@ -143,11 +144,11 @@ def _crawled(
     data_dir: str,
     output_dir: str | None,
     kinds: Sequence[str],
-    match: bool = True,
+    matcher: Matcher | None = decide,
 ) -> Store:
     store = Store(spark, output_dir)
     landed = read_tables(spark, data_dir, "crawl_requests", "feed_responses")
-    ingest_crawls(store, *landed, kinds=kinds, match=match)
+    ingest_crawls(store, *landed, kinds=kinds, matcher=matcher)
     return store
 
 
@@ -193,7 +194,7 @@ def crawl_dynamic_feeds(
 @job
 def crawl_states(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest all crawls and return where each supplier's next one resumes, with its etag."""
-    return _crawled(spark, data_dir, output_dir, feeds.ALL_KINDS, match=False).read(STATES)
+    return _crawled(spark, data_dir, output_dir, feeds.ALL_KINDS, matcher=None).read(STATES)
 
 
 @job

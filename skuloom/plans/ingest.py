@@ -12,7 +12,7 @@ from skuloom.functions.product import KEY
 from skuloom.functions.sql import derive, literal, summarize
 from skuloom.jobs import job
 from skuloom.layout import DELTAS, MATCHES, PRODUCTS, RUNS, SNAPSHOTS, STATES
-from skuloom.matching.decisions import DECISION_COLUMNS
+from skuloom.matching.decisions import DECISION_COLUMNS, Matcher, decide
 from skuloom.matching.rules import DECISION_COUNTS
 from skuloom.operators import gate
 from skuloom.operators.changes import KINDS, with_kind_counts
@@ -55,18 +55,20 @@ def stage_batches(changes: Transaction, rows: DataFrame, batches: DataFrame) ->
     stage(changes, runs, staged, gate.violations(checked))
 
 
-def ingest(store: Store, rows: DataFrame, batches: DataFrame, match: bool = True) -> None:
+def ingest(
+    store: Store, rows: DataFrame, batches: DataFrame, matcher: Matcher | None = decide
+) -> None:
     """Bring ``store`` up to date with the landed batches. Running it again changes nothing."""
     with store.transaction() as changes:
         stage_batches(changes, rows, batches)
-    commit(store, match)
+    commit(store, matcher)
 
 
-def ingest_source(store: Store, source: Source, match: bool = True) -> None:
+def ingest_source(store: Store, source: Source, matcher: Matcher | None = decide) -> None:
     """Ingest what a source of your own delivers from each supplier's saved cursor and etag."""
     with store.transaction() as changes:
         stage_batches(changes, *source.pages(store.read(STATES)))
-    commit(store, match)
+    commit(store, matcher)
 
 
 def run_metrics(store: Store) -> DataFrame:
@@ -90,30 +92,32 @@ def seeded_store(spark: SparkSession, data_dir: str, output_dir: str | None) ->
     return store
 
 
-def _ingested(spark: SparkSession, data_dir: str, output_dir: str | None, match: bool) -> Store:
+def _ingested(
+    spark: SparkSession, data_dir: str, output_dir: str | None, matcher: Matcher | None
+) -> Store:
     store = seeded_store(spark, data_dir, output_dir)
-    ingest(store, *read_tables(spark, data_dir, "feed_rows", "crawl_batches"), match=match)
+    ingest(store, *read_tables(spark, data_dir, "feed_rows", "crawl_batches"), matcher=matcher)
     return store
 
 
 @job
 def ingest_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest all landed batches and return the change log."""
-    log = _ingested(spark, data_dir, output_dir, match=False).read(DELTAS)
+    log = _ingested(spark, data_dir, output_dir, matcher=None).read(DELTAS)
     return log.select("run.batch_id", *KEY, "occurrence", "kind")
 
 
 @job
 def merge_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest all landed batches and return the products; those that left are flagged missing."""
-    store = _ingested(spark, data_dir, output_dir, match=False)
+    store = _ingested(spark, data_dir, output_dir, matcher=None)
     return views.products(store, "last_run.batch_id AS last_batch_id")
 
 
 @job
 def ingest_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest, and match each row against the other suppliers as they stood at its commit."""
-    matches = _ingested(spark, data_dir, output_dir, match=True).read(MATCHES)
+    matches = _ingested(spark, data_dir, output_dir, matcher=decide).read(MATCHES)
     return matches.select("run.batch_id", *KEY, "occurrence", *DECISION_COLUMNS)
 
 
@@ -122,14 +126,14 @@ def ingest_review_queue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Ingest, and return the tied and weak matches that each commit queued for review."""
-    queue = queued_reviews(_ingested(spark, data_dir, output_dir, match=True))
+    queue = queued_reviews(_ingested(spark, data_dir, output_dir, matcher=decide))
     return queue.select("run.batch_id", "source_key", "decision", "candidates", "confidence")
 
 
 @job
 def ingest_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest, and count each supplier's completed and failed runs, pages and match decisions."""
-    return run_metrics(_ingested(spark, data_dir, output_dir, match=True))
+    return run_metrics(_ingested(spark, data_dir, output_dir, matcher=decide))
 
 
 @job
@@ -139,7 +143,7 @@ def custom_source_ingest(
     """Ingest the landed batches through the source plug-in interface, and report each batch."""
     store = Store(spark, output_dir)
     source = ArchiveSource(*read_tables(spark, data_dir, "feed_rows", "crawl_batches"))
-    ingest_source(store, source, match=False)
+    ingest_source(store, source, matcher=None)
     return with_kind_counts(store.read(RUNS), store.read(DELTAS)).selectExpr(
         f"{literal(source.name)} AS source",
         "run.batch_id",
@@ -167,17 +171,17 @@ def restart_ingest(
     """
     rows, batches = read_tables(spark, data_dir, "feed_rows", "crawl_batches")
     store = seeded_store(spark, data_dir, output_dir)
-    ingest(store, rows, batches.where(F.col("created_at") < stop_at), match=False)
+    ingest(store, rows, batches.where(F.col("created_at") < stop_at), matcher=None)
     with store.transaction() as changes:
         stage_batches(changes, rows, batches)
     with scratch_scope(spark):
         abandoned = Transaction(store)
-        if prepare_commit(abandoned, match=False):
+        if prepare_commit(abandoned, matcher=None):
             abandoned.write(PRODUCTS, SNAPSHOTS)
 
     contents = [_contents(Store(spark, store.location), batches, "stopped")]
     for phase in ("resumed", "repeated"):
-        ingest(Store(spark, store.location), rows, batches, match=False)
+        ingest(Store(spark, store.location), rows, batches, matcher=None)
         contents.append(_contents(Store(spark, store.location), batches, phase))
     counted = ("live_products", "missing_products", "commits", "snapshots", "deltas")
     return summarize(

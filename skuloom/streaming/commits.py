@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skuloom.functions.sql import derive, summarize
 from skuloom.jobs import job
 from skuloom.layout import DELTAS, RUNS, SNAPSHOTS
+from skuloom.matching.decisions import Matcher, decide
 from skuloom.operators.changes import KINDS, run_of, with_kind_counts
 from skuloom.plans.commit import commit
 from skuloom.plans.ingest import seeded_store, stage_batches
@@ -31,7 +32,7 @@ def _stage_finished(changes: Transaction, batches: DataFrame, arrived: DataFrame
 
 
 def follow_rows(
-    store: Store, rows: DataFrame, batches: DataFrame, match: bool = True
+    store: Store, rows: DataFrame, batches: DataFrame, matcher: Matcher | None = decide
 ) -> DataStreamWriter:
     """Ingest a stream of landed rows that come in the order of their ``batches``."""
     return into_store(
@@ -39,15 +40,15 @@ def follow_rows(
         store,
         "commits",
         lambda changes, arrived: _stage_finished(changes, batches, arrived),
-        then=lambda: commit(store, match),
+        then=lambda: commit(store, matcher),
     )
 
 
-def finish_rows(store: Store, batches: DataFrame, match: bool = True) -> None:
+def finish_rows(store: Store, batches: DataFrame, matcher: Matcher | None = decide) -> None:
     """Declare the input ended, which completes the open batch and all empty ones after it."""
     with store.transaction() as changes:
         _stage_finished(changes, batches, None)
-    commit(store, match)
+    commit(store, matcher)
 
 
 def commit_counts(store: Store) -> DataFrame:
@@ -66,7 +67,7 @@ def stream_commit_batches(
     """Stream the landed rows in, commit each batch when it is complete, and count its effects."""
     store = seeded_store(spark, data_dir, output_dir)
     rows, batches = read_tables(spark, data_dir, "feed_rows", "crawl_batches")
-    follow = partial(follow_rows, store, batches=batches, match=False)
+    follow = partial(follow_rows, store, batches=batches, matcher=None)
     backfill(store, "commits", rows, follow, ["page", "ordinal"], deliveries, batches)
-    finish_rows(store, batches, match=False)
+    finish_rows(store, batches, matcher=None)
     return commit_counts(store)

@@ -13,6 +13,7 @@ OPTIONAL = ["manufacturer_sku", "brand", "url", "source_updated_at"]
 ATTRIBUTES = (
     "sku manufacturer_sku name brand price currency stock unit url source_updated_at".split()
 )
+# Spellings of currencies and their ISO codes.
 CURRENCIES = {"RUR": "RUB", "РУБ": "RUB", "$": "USD", "€": "EUR"}
 BROKEN = object()
 

@@ -38,6 +38,10 @@ def rows_of(result):
     return result.toArrow().to_pylist()
 
 
+def plan_of(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def tuples(result, *columns):
     return sorted(map(tuple, result.selectExpr(*columns).collect()), key=repr)
 

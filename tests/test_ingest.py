@@ -4,6 +4,7 @@ import pytest
 
 from skuloom import Store
 from skuloom.layout import DELTAS, MATCHES, PRODUCTS, QUARANTINE, REVIEWS, RUNS, SNAPSHOTS, STAGED
+from skuloom.matching.decisions import decide_on_keys
 from skuloom.plans import history, views
 from skuloom.plans.ingest import ingest
 from skuloom.plans.reviews import answer_reviews, review_queue
@@ -16,7 +17,7 @@ pytestmark = pytest.mark.side_by_side
 def test_a_rejected_batch_shows_nothing_until_another_resumes_it(spark, store):
     pages = {1: [item("a")], 2: [item("b", price="on request")], 3: [item("c")]}
     broken = landed_batch("first", "ferro", day(0), pages)
-    ingest(store, *landed(spark, broken), match=False)
+    ingest(store, *landed(spark, broken), matcher=None)
     assert store.read(PRODUCTS).isEmpty()
     assert tuples(store.read(STAGED), "external_id") == [("a",)]
     faults = tuples(store.read(QUARANTINE), "page", "fault", "contains(item, 'on request')")
@@ -24,7 +25,7 @@ def test_a_rejected_batch_shows_nothing_until_another_resumes_it(spark, store):
 
     store = Store(spark, store.location)
     resumed = landed_batch("second", "ferro", day(1), {2: [item("b"), item("a", price="2.4")]})
-    ingest(store, *landed(spark, broken, resumed), match=False)
+    ingest(store, *landed(spark, broken, resumed), matcher=None)
     assert store.read(STAGED).isEmpty()
     assert tuples(store.read(DELTAS), "run.batch_id", "external_id", "occurrence", "kind") == [
         ("second", "a", 1, "created"),
@@ -88,3 +89,11 @@ def test_an_exported_store_passes_the_audit_and_replays_to_its_own_log(
     versions = views.product_history(store, current.supplier, current.external_id).collect()
     assert [row.version_no for row in versions] == list(range(1, current.versions + 1))
     assert (versions[-1].name, versions[-1].price) == (current.name, current.price)
+
+
+def test_matching_on_keys_alone_leaves_names_unsettled(spark, store):
+    first = landed_batch("first", "ferro", day(0), {0: [item("a")]})
+    second = landed_batch("second", "luma", day(1), {0: [item("b"), item("c", sku="other")]})
+    ingest(store, *landed(spark, first, second), matcher=decide_on_keys)
+    decided = tuples(store.read(MATCHES), "external_id", "decision")
+    assert decided == [("a", "UNSETTLED"), ("b", "MATCH"), ("c", "UNSETTLED")]

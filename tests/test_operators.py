@@ -11,7 +11,7 @@ from skuloom.operators.chains import visited_pages
 from skuloom.operators.components import component_roots
 from skuloom.operators.pairing import cross_owner_pairs, tiles
 from skuloom.operators.skew import hot_groups, lookup
-from tests.support import assert_same_rows, frame, rows_of, tuples
+from tests.support import assert_same_rows, frame, plan_of, rows_of, tuples
 
 
 @pytest.fixture(params=["spark", "strained"])
@@ -79,7 +79,7 @@ def test_lookup_lets_spark_split_a_skewed_join(spark):
     )
     joined = lookup(rows, summarize(rows, ["key"], members="count(*)"), ["key"])
     assert joined.toArrow().num_rows == 100_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(joined)
 
 
 def test_tiles_are_bounded_and_cover_each_pair_once(either_session):

@@ -60,7 +60,7 @@ def test_a_batch_that_spans_micro_batches_commits_once_when_it_is_over(spark, st
         deliver(
             rows.where(condition),
             tmp_path / "inbox",
-            lambda arriving: commits.follow_rows(store, arriving, batches, match=False),
+            lambda arriving: commits.follow_rows(store, arriving, batches, matcher=None),
         )
 
     arrive("page = 1")
@@ -68,7 +68,7 @@ def test_a_batch_that_spans_micro_batches_commits_once_when_it_is_over(spark, st
     assert store.read(PRODUCTS).isEmpty()
     arrive("page >= 3")
     assert tuples(store.read(DELTAS), "kind") == [("created",)] * 3
-    commits.finish_rows(store, batches, match=False)
+    commits.finish_rows(store, batches, matcher=None)
     counts = tuples(commits.commit_counts(store), "batch_id", "rows_applied", "missing")
     assert counts == [("empty", 0, 1), ("long", 3, 0), ("short", 1, 2)]
 
