@@ -15,7 +15,7 @@ from skuloom.matching import tile_search
 from skuloom.matching.rules import NAME_WEIGHT, TIE_MARGIN, with_folded_name
 from skuloom.operators.changes import sortable_run
 from skuloom.operators.pairing import tiles
-from skuloom.operators.skew import lookup, reusable
+from skuloom.operators.skew import group_limit, is_small, lookup, reusable
 
 TILE_ROWS = 2048
 
@@ -24,6 +24,8 @@ TILE_ROWS = 2048
 BANDS = 16
 HASHES_PER_BAND = 2
 
+_EPOCHS_PER_GROUP_LIMIT = 10
+
 
 def name_pairs(listings: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Every ordered pair of different suppliers with one brand and similar names."""
@@ -78,16 +80,18 @@ def closest_names(probes: DataFrame, offers: DataFrame, tile_rows: int = TILE_RO
     Also gives the ``names`` tied at that score and the number of ``listings`` that bear them.
     Names must be case-folded. Copies on either side are merged before anything is compared.
     """
+    probes, offers = with_epochs(probes, offers)
+    block = ["brand", "epoch"]
     moment = f"{sortable_run('run', '0')} AS moment"
     span = f"{sortable_run('valid_from', '')} AS since, {sortable_run('valid_to', '~')} AS until"
-    asking = probes.selectExpr("brand", f"struct(name, supplier, {moment}, run, brand) AS asking")
-    offered = offers.selectExpr("brand", f"struct(name, supplier, {span}) AS offered")
+    asking = probes.selectExpr(*block, f"struct(name, supplier, {moment}, run, brand) AS asking")
+    offered = offers.selectExpr(*block, f"struct(name, supplier, {span}) AS offered")
     rows = asking.unionByName(offered, allowMissingColumns=True)
     named = rows.where("coalesce(asking.name, offered.name) <> ''")
-    distinct = summarize(named, ["brand", "asking", "offered"], listings="count(*)").selectExpr(
-        "brand", "asking", "IF(offered IS NULL, NULL, struct(offered.*, listings)) AS offered"
+    distinct = summarize(named, [*block, "asking", "offered"], listings="count(*)").selectExpr(
+        *block, "asking", "IF(offered IS NULL, NULL, struct(offered.*, listings)) AS offered"
     )
-    tiled = tiles(reusable(distinct), ["brand"], tile_rows).drop("brand")
+    tiled = tiles(reusable(distinct), block, tile_rows).drop(*block)
     found = "similarity DOUBLE, listings BIGINT, names ARRAY<STRING>"
     per_tile = tiled.mapInArrow(tile_search.most_similar, _entries_of(tiled, "asking", then=found))
     ranked = derive(per_tile, top="max(similarity) OVER (PARTITION BY asking)")
@@ -101,6 +105,34 @@ def closest_names(probes: DataFrame, offers: DataFrame, tile_rows: int = TILE_RO
     return best.selectExpr("asking.* EXCEPT (moment)", "score", "listings", "names")
 
 
+def with_epochs(probes: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add an ``epoch`` to both sides, such that a probe shares its own with every live offer.
+
+    Without this, a long history of short-lived offers would be compared from end to end. An epoch
+    is at least twice the mean life of an offer, so offers are repeated 1.5 times on average.
+    """
+    undivided = derive(probes, epoch="0L"), derive(offers, epoch="0L")
+    if is_small(probes):
+        return undivided
+    time = "unix_seconds({}.started_at)".format
+    asked = probes.selectExpr(f"min({time('run')})", f"max({time('run')})", "count(run)")
+    first, last, timed = asked.first()
+    if not timed:
+        return undivided
+    spans = derive(
+        offers,
+        _since=f"greatest({time('valid_from')}, {first}L) - {first}L",
+        _until=f"least({time('valid_to')}, {last}L) - {first}L",
+    ).where("_since <= _until")
+    life = spans.selectExpr("avg(_until - _since)").first()[0] or 0
+    # Epochs with few probes would only make for many tiny tiles.
+    well_filled = (last - first) * group_limit(probes) / _EPOCHS_PER_GROUP_LIMIT / timed
+    length = int(max(2 * life, well_filled)) + 1
+    epochs = f"explode(sequence(_since DIV {length}, _until DIV {length})) AS epoch"
+    dated = derive(probes, epoch=f"({time('run')} - {first}L) DIV {length}")
+    return dated, spans.selectExpr("* EXCEPT (_since, _until)", epochs)
+
+
 def _entries_of(tiled: DataFrame, *sides: str, then: str) -> StructType:
     entries = [StructField(side, tiled.schema[side].dataType.elementType) for side in sides]
     return StructType([*entries, *StructType.fromDDL(then)])

@@ -6,11 +6,12 @@ import pytest
 
 from skuloom.matching import decisions, names
 from skuloom.matching.clusters import with_cluster
+from skuloom.operators.changes import RUN_TYPE
 from skuloom.scratch import materialize
 from tests.expectations import check_name_recall
 from tests.model import matching as model
 from tests.model.items import pick
-from tests.support import assert_same_rows, frame, rows_of, tuples
+from tests.support import assert_same_rows, day, frame, rows_of, tuples
 
 FIELDS = ("supplier", "external_id", "sku", "manufacturer_sku", "brand", "name")
 SCHEMA = ", ".join(f"{field} STRING" for field in FIELDS)
@@ -74,6 +75,33 @@ def test_decisions_and_ties_across_tiles(spark, catalog, probe_count):
     assert_same_rows(rows_of(listed.select(*shown)), expected)
 
 
+def test_a_long_history_is_searched_by_epoch_without_loss(strained, catalog):
+    def run(number):
+        return {"started_at": day(number), "serial": 0, "batch_id": "b"}
+
+    probes = [each | {"run": run(at % 60 + 0.5)} for at, each in enumerate(catalog)]
+    offers = [
+        each | {"valid_from": run(at % 71 - 5), "valid_to": run(at % 71) if at % 50 else None}
+        for at, each in enumerate(catalog)
+    ]
+
+    def live_at(moment):
+        begun = (offer for offer in offers if offer["valid_from"]["started_at"] < moment)
+        return [offer for offer in begun if moment < (offer["valid_to"] or run(99))["started_at"]]
+
+    asking = frame(strained, f"{SCHEMA}, run {RUN_TYPE}", probes)
+    offered = frame(strained, f"{SCHEMA}, valid_from {RUN_TYPE}, valid_to {RUN_TYPE}", offers)
+    assert len(set(tuples(names.with_epochs(asking, offered)[0], "epoch"))) > 3
+    shown = ("external_id", *model.DECISION)
+    expected = [
+        pick(
+            each | model.conclude(model.pairs_of(each, live_at(each["run"]["started_at"]))), *shown
+        )
+        for each in probes
+    ]
+    assert_same_rows(rows_of(decisions.decide(asking, offered).select(*shown)), expected)
+
+
 @pytest.fixture(scope="module")
 def crowded(spark):
     """A third share a SKU, a third share a name, and a third are one supplier's copies."""
