@@ -23,8 +23,8 @@ from skuloom.matching import keys, rules
 from skuloom.matching.names import TILE_ROWS, closest_names
 from skuloom.operators.changes import RUN_TYPE
 from skuloom.operators.pairing import tiles
-from skuloom.operators.sequences import running_sum, running_xor, scan, windowed
-from skuloom.operators.skew import among, hot_groups, input_bytes, lookup
+from skuloom.operators.sequences import Measure, Within, running_sum, running_xor, scan
+from skuloom.operators.skew import among, input_bytes, lookup
 from skuloom.scratch import materialize
 
 # What a commit calls with its probes and offers: ``decide``, ``decide_on_keys`` or the like.
@@ -141,12 +141,17 @@ def _occupied_keys(probes: DataFrame, offers: DataFrame, few_probes: bool) -> Da
     if few_probes:
         events = among(events, questions, key)
 
-    timeline = questions.unionByName(events, allowMissingColumns=True)
-    over = windowed if hot_groups(timeline, key) is None else scan
-    for scope, group in (("all", key), ("own", [*key, "supplier"])):
-        totals = {f"{scope}_{half}": running_xor(f"IF(change = 0, 0, {half})") for half in _HALVES}
-        totals[f"{scope}_offers"] = running_sum("change")
-        timeline = over(timeline, group, ["run", "score", "high"], totals)
+    def totals(scope: str) -> dict[str, Measure]:
+        tags = {f"{scope}_{half}": running_xor(f"IF(change = 0, 0, {half})") for half in _HALVES}
+        return {f"{scope}_offers": running_sum("change"), **tags}
+
+    timeline = scan(
+        questions.unionByName(events, allowMissingColumns=True),
+        key,
+        ["run", "score", "high"],
+        totals("all"),
+        Within(["supplier"], totals("own")),
+    )
     return timeline.where("change = 0 AND all_offers > own_offers").selectExpr(
         "struct(high, low) AS probe",
         "score",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -22,7 +23,13 @@ _PLACE_BITS = 33
 
 
 class Measure(NamedTuple):
-    """A window function, and how to piece it together from consecutive slices of a group."""
+    """A window function, and how to piece it together from consecutive slices of a group.
+
+    In one piece it is ``function(value) OVER (... frame)``. In slices, each is reduced to its
+    ``slice_summary``, the same function runs over those in ``summary_frame``, and ``merge``
+    combines a row's ``own`` result with that of the ``others``. There, ``_place`` is the row's
+    number within its slice and ``_rows`` the size of the slice.
+    """
 
     function: str
     value: str
@@ -63,23 +70,20 @@ def group_sum(value: str) -> Measure:
     return Measure("sum({})", value, _WHOLE_GROUP, f"sum({value})", _WHOLE_GROUP, "{others}")
 
 
+class Within(NamedTuple):
+    """Measures over the parts of a group that agree in further, non-null ``keys``."""
+
+    keys: Sequence[str]
+    measures: Mapping[str, Measure]
+
+
 # New columns by name, or a row-by-row transformation. A step sees the results of earlier ones.
-Step = Mapping[str, Measure] | Callable[[DataFrame], DataFrame]
+Step = Mapping[str, Measure] | Within | Callable[[DataFrame], DataFrame]
 
 
 def windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Step) -> DataFrame:
     """Apply ``steps`` as ordinary windows. Only for groups whose size has a known bound."""
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
-    for step in steps:
-        if callable(step):
-            rows = step(rows)
-            continue
-        columns = (
-            f"{measure.function.format(measure.value)} OVER ({window} {measure.frame}) AS {name}"
-            for name, measure in step.items()
-        )
-        rows = rows.selectExpr("*", *columns)
-    return rows
+    return _apply(rows, keys, order, steps, _measure)
 
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Step) -> DataFrame:
@@ -93,44 +97,80 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Ste
         return windowed(rows, keys, order, *steps)
     grouped = with_group(rows, keys)
     ordinary = windowed(grouped.join(hot, "_group", "left_anti"), keys, order, *steps)
-    oversized = _scan_in_ranges(grouped.join(hot, "_group", "left_semi"), order, steps)
+    oversized = _scan_in_slices(materialize(grouped.join(hot, "_group", "left_semi")), order, steps)
     return ordinary.unionByName(oversized).drop("_group")
 
 
 def scan_all(rows: DataFrame, order: Sequence[str], *steps: Step) -> DataFrame:
     """``scan`` with the whole table as its one group."""
-    return _scan_in_ranges(derive(rows, _group="0"), order, steps).drop("_group")
+    return _scan_in_slices(derive(rows, _group="0"), order, steps).drop("_group")
 
 
-def _scan_in_ranges(grouped: DataFrame, order: Sequence[str], steps: Sequence[Step]) -> DataFrame:
-    ranges = grouped.repartitionByRange(task_count(grouped), "_group", *map(_sort_column, order))
-    sliced = ranges.selectExpr("*", "spark_partition_id() AS _slice")
+def _apply(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    steps: Sequence[Step],
+    measure: Callable[..., DataFrame],
+) -> DataFrame:
     for step in steps:
-        sliced = step(sliced) if callable(step) else _scan_slices(materialize(sliced), order, step)
-    return sliced.drop("_slice")
+        if callable(step):
+            rows = step(rows)
+        elif isinstance(step, Within):
+            rows = measure(rows, [*keys, *step.keys], order, step.measures)
+        else:
+            rows = measure(rows, keys, order, step)
+    return rows
 
 
-def _sort_column(term: str) -> Column:
-    name = term.removesuffix(" DESC")
-    return F.asc(name) if name == term else F.desc(name)
+def _measure(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    columns = (
+        f"{measure.function.format(measure.value)} OVER ({window} {measure.frame}) AS {name}"
+        for name, measure in measures.items()
+    )
+    return rows.selectExpr("*", *columns)
+
+
+def _scan_in_slices(grouped: DataFrame, order: Sequence[str], steps: Sequence[Step]) -> DataFrame:
+    tasks = task_count(grouped)
+    ranges = grouped.repartitionByRange(tasks, "_group", *map(_sort_column, order))
+    sliced = ranges.selectExpr("*", "spark_partition_id() AS _slice")
+    return _apply(sliced, ["_group"], order, steps, partial(_measure_slices, tasks)).drop("_slice")
 
 
-def _scan_slices(sliced: DataFrame, order: Sequence[str], step: Mapping[str, Measure]) -> DataFrame:
-    in_slice = ["_group", "_slice"]
-    local = windowed(sliced, in_slice, order, {**step, "_place": running_sum("1")})
-    summaries = {f"_summary_{name}": measure.slice_summary for name, measure in step.items()}
+def _measure_slices(
+    tasks: int,
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: Mapping[str, Measure],
+) -> DataFrame:
+    in_slice = [*keys, "_slice"]
+    # Materializing fixes the slices for both passes. Rows of one key compress so well that
+    # adaptive execution would merge the slices again, unless the number of tasks is given.
+    apart = materialize(sliced).repartition(tasks, *in_slice)
+    local = _measure(apart, in_slice, order, {**measures, "_place": running_sum("1")})
+    summaries = {f"_summary_{name}": measure.slice_summary for name, measure in measures.items()}
     others = {
         f"_others_{name}": measure._replace(value=f"_summary_{name}", frame=measure.summary_frame)
-        for name, measure in step.items()
+        for name, measure in measures.items()
     }
     slices = summarize(local, in_slice, _rows="count(*)", **summaries)
-    corrections = windowed(slices, ["_group"], ["_slice"], others).drop(*summaries)
+    corrections = _measure(slices, keys, ["_slice"], others).drop(*summaries)
     merged = {
         name: measure.merge.format(own=name, others=f"_others_{name}")
-        for name, measure in step.items()
+        for name, measure in measures.items()
     }
-    corrected = derive(local.join(corrections.hint("merge"), in_slice), **merged)
-    return corrected.drop("_place", "_rows", *others)
+    joined = local.join(corrections.repartition(tasks, *in_slice).hint("merge"), in_slice)
+    return derive(joined, **merged).drop("_place", "_rows", *others)
+
+
+def _sort_column(term: str) -> Column:
+    name = term.removesuffix(" DESC")
+    return F.asc(name) if name == term else F.desc(name)
 
 
 def number_rows(

@@ -68,6 +68,8 @@ def load_exports(store: Store, folder: str, file_format: str, registry: Registry
                 "IF(skip_reason IS NULL, NULL, line) AS line",
             )
         )
+        if store.has(LOADED_FILES) and rows.isEmpty():
+            return
         fresh = CATALOG_PRODUCTS.conform(rows.where("skip_reason IS NULL"))
         stored = among(store.read(CATALOG_PRODUCTS), fresh, CATALOG_PRODUCTS.key)
         changes.upsert(CATALOG_PRODUCTS, newest_per_code(fresh.unionByName(stored)))

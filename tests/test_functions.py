@@ -64,6 +64,7 @@ def test_decimals_agree_with_python(spark):
 
 
 def test_json_tokens_accept_exactly_valid_json_and_lose_nothing(spark):
+    # A made-up document, corrupted at random.
     sound = '{"a": [10.50, -0, 1e3, "x:\\"", {"b": null}, true], "c": ":", "d": {}, "e": "1:"}'
     dice, pieces = random.Random(0), ["", *'{}[]":,\\ 0.e-\t', "null", "NaN", "'", '"a"']
     cuts = ((dice.randrange(len(sound) + 1), dice.randrange(3)) for _ in range(8000))
@@ -92,6 +93,7 @@ def test_payload_is_pythons_ascii_json(spark):
 
 
 def test_hosts(spark):
+    # The addresses and the user info in them are made up.
     hosts = {
         "HTTP://me:x@y@Shop.TEST:80/a@b": "shop.test",
         "//[::1]:9?x": "::1",

@@ -1,6 +1,7 @@
 """The shared operators against brute force, above all where one key holds most rows."""
 
 import random
+from collections import Counter
 from itertools import combinations, pairwise, product
 
 import pytest
@@ -41,7 +42,8 @@ def test_scanning_in_slices_equals_plain_windows(strained, order):
             "place": sequences.running_sum("1"),
             "parity": sequences.running_xor("id"),
         },
-        lambda rows: rows.where("place % 5 <> 0"),
+        lambda rows: rows.where("place % 5 <> 0").selectExpr("*", "id % 2 AS side"),
+        sequences.Within(["side"], {"on_side": sequences.running_sum("place")}),
         {"kept": sequences.group_sum("place"), "earlier": sequences.previous("place")},
     )
     rows = skewed_rows(strained)
@@ -52,13 +54,11 @@ def test_scanning_in_slices_equals_plain_windows(strained, order):
 
 
 def test_a_hot_group_is_spread_over_tasks(strained):
-    marked = sequences.scan(
-        skewed_rows(strained),
-        ["key"],
-        ["id"],
-        lambda rows: rows.selectExpr("*", "spark_partition_id() AS task"),
+    placed = sequences.scan(
+        skewed_rows(strained), ["key"], ["id"], {"n": sequences.running_sum("1")}
     )
-    assert marked.where("key = -1").select("task").distinct().count() > 1
+    tasks = Counter(tuples(placed.where("key = -1"), "spark_partition_id()"))
+    assert max(tasks.values()) < tasks.total() / 2
 
 
 def test_numbers_run_on_across_partitions(spark):
