@@ -127,7 +127,8 @@ def _occupied_keys(probes: DataFrame, offers: DataFrame, few_probes: bool) -> Da
     """``(probe, score, offers, high, low)`` for each lookup that finds another supplier's offer.
 
     Lookups and the comings and goings of offers are merged into one timeline per key. What stands
-    under the key at a lookup, less what its own supplier has there, is what it finds.
+    under the key at a lookup, less what its own supplier has there, is what it finds. On the
+    timeline, ``high`` and ``low`` hold the tag of an offer's product, or that of a lookup's probe.
     """
     shared = ("match_key.high AS key_high", "match_key.low AS key_low", "supplier")
     key = ["key_high", "key_low"]

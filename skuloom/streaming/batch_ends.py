@@ -9,7 +9,9 @@ from skuloom.operators.changes import sortable_run
 from skuloom.operators.skew import among
 from skuloom.store import Table, Transaction
 
+# A batch's place in the stream, as text that a manifest can hold.
 _PLACE = sortable_run("run", "")
+_JUST_AFTER = "\0"
 
 
 def release_finished(
@@ -27,7 +29,7 @@ def release_finished(
     if arrived is None:
         arrived = waiting.limit(0)
         last = batches.selectExpr(f"max({_PLACE})").first()[0]
-        newest = last and last + "\0"
+        newest = last and last + _JUST_AFTER
     else:
         arrived = held.conform(arrived)
         present = among(batches, arrived, ["batch_id"])
