@@ -88,10 +88,10 @@ class Fetcher:
     ) -> Iterator[dict]:
         # Only a fresh start is conditional: a 304 further on would leave the catalog half read.
         headers = {"If-None-Match": etag} if etag and start_page == 0 else {}
-        parts, page, fetched = urlsplit(url), start_page, set()
+        base, page, fetched = url.partition("#")[0], start_page, set()
         while page is not None and page not in fetched:
             fetched.add(page)
-            address = parts._replace(query=f"{parts.query}&page={page}".lstrip("&")).geturl()
+            address = f"{base}{'&' if '?' in base else '?'}page={page}"
             for number in range(self.attempts):
                 time.sleep(self.pause_seconds * random.uniform(1, 2) * 2**number)
                 try:

@@ -33,7 +33,8 @@ def _classify(changes: Transaction, arrived: DataFrame) -> None:
     remembered = among(changes.store.read(LAST_VERSIONS), arrived, KEY)
     rows = derive(arrived, is_new="true").unionByName(remembered, allowMissingColumns=True)
     neighbours = {
-        "before": previous("(snapshot_id, fingerprint)"), "after": following("snapshot_id")
+        "before": previous("(snapshot_id, fingerprint)"),
+        "after": following("snapshot_id"),
     }
     versions = materialize(scan(rows, KEY, ["snapshot_id"], neighbours).where("is_new"))
     classified = derive(
