@@ -38,8 +38,8 @@ def build_session(
     return spark
 
 
-def apply_job_settings(spark: SparkSession) -> None:
-    """Fill in ``JOB_SETTINGS`` wherever the session has not made a choice of its own."""
-    for name, value in JOB_SETTINGS.items():
+def apply_job_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> None:
+    """Fill in ``JOB_SETTINGS`` and ``more`` wherever the session has made no choice of its own."""
+    for name, value in {**JOB_SETTINGS, **(more or {})}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
