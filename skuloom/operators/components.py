@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -17,10 +17,10 @@ ship_with_tasks(__name__)
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """Map nodes to the smallest node of their component, given edges of structs ``(node, root)``.
+    """Map nodes to the smallest node of their component, given edges ``(node, root)``.
 
-    The smallest nodes themselves get no row. The number of passes grows with the logarithm of
-    the longest path, the edges never multiply, and neighbours are only ever reduced to a minimum.
+    Nodes are plain values or structs, and the smallest ones get no row. The number of passes grows
+    with the logarithm of the longest path, and the edges never multiply.
     Between passes each task joins up the edges it holds, which often leaves little to do.
     """
     collapse = partial(_collapse, group_limit(edges))
@@ -43,16 +43,17 @@ def _collapse(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _union_find(edges: list[dict]) -> list[dict]:
     """Edges from each node to the smallest one that ``edges`` connect it with."""
-    parents: dict[tuple, tuple] = {}
+    parents: dict[Hashable, Hashable] = {}
 
-    def root_of(node: tuple) -> tuple:
+    def root_of(node: Hashable) -> Hashable:
         while parents.setdefault(node, node) != node:
             parents[node] = parents[parents[node]]
             node = parents[node]
         return node
 
     for edge in edges:
-        smaller, larger = sorted(root_of(tuple(end.values())) for end in edge.values())
+        ends = (tuple(end.values()) if isinstance(end, dict) else end for end in edge.values())
+        smaller, larger = sorted(map(root_of, ends))
         parents[larger] = smaller
     return [{"node": node, "root": root} for node in parents if (root := root_of(node)) != node]
 
