@@ -21,21 +21,114 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skuloom.functions.sql import literals
+from skuloom.llm.boilerplate import strip_boilerplate
+from skuloom.llm.chats import format_chats
 from skuloom.llm.columns import in_batches, with_fields
+from skuloom.llm.decontamination import find_leaks
+from skuloom.llm.main_text import extract_main_text
+from skuloom.llm.near_duplicates import NearCopies, find_near_duplicates
+from skuloom.llm.pii import PATTERNS, find_personal_data, train_tagger
+from skuloom.llm.pii_examples import starter_examples
+from skuloom.llm.quality import quality_verdicts
 from skuloom.llm.token_files import read_token_files, write_token_files
 from skuloom.llm.tokens import decode, encode
+from skuloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from skuloom.scratch import scratch_path
 from skuloom.session import apply_job_settings
 
 # Texts can be long, so batches for Python are bounded by bytes well before they are by rows.
 _CORPUS_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
+# A quarter of the documents never lend their labels to training, and so can measure a model.
+_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     apply_job_settings(spark, _CORPUS_SETTINGS)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def personal_data(spark: SparkSession, data_dir: str, examples: str | None = None) -> DataFrame:
+    """List the personal data in every document, and count the exact matches of each kind.
+
+    The tagger learns from the Parquet table ``examples``, or else from the built-in one.
+    """
+    tagger = train_tagger(spark.read.parquet(examples) if examples else starter_examples(spark))
+    found = find_personal_data(read_corpus_table(spark, data_dir, "documents"), tagger)
+    matches = "filter(spans, span -> span.by_pattern)"
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter({matches}, x -> x.kind = '{k}'))) AS n_{k}" for k in PATTERNS),
+        f"sha2({_listing(matches)}, 256) AS base_sha256",
+        f"{_listing('spans')} AS spans",
+    )
+
+
+def _listing(spans: str) -> str:
+    """Spans as "kind:start:end,...", by kind and then by start; the patterns' kinds come first."""
+    rank = f"array_position(array({literals(PATTERNS)}, x.kind), x.kind)"
+    ordered = f"sort_array(transform({spans}, x -> struct({rank}, x.kind, x.start, x.end)))"
+    return f"array_join(transform({ordered}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')"
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and judge it by the limits of its language and source."""
+    verdicts = quality_verdicts(read_corpus_table(spark, data_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "outliers")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the logged conversations as ChatML, without those that a longer one contains."""
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strip every document of the lines that its source repeats on many pages."""
+    stripped = strip_boilerplate(read_corpus_table(spark, data_dir, "documents"))
+    return stripped.select("doc_id", "source", "n_lines", "n_removed", "text")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every document which of its words come from which benchmark items."""
+    docs, items = (read_corpus_table(spark, data_dir, x) for x in ("documents", "benchmark"))
+    return find_leaks(docs, items).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.85
+) -> DataFrame:
+    """Assign every document to its group of near copies, and tell which one of each to keep."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, NearCopies(shingle_words, threshold))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from three quarters of the labels, and score every document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(spark, data_dir))
+    return scored.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    docs, labels = (read_corpus_table(spark, data_dir, x) for x in ("documents", "labels"))
+    return train_toxicity(docs, labels.where(f"NOT ({_HELD_OUT})"))
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
