@@ -15,7 +15,6 @@ import os
 from collections.abc import Callable
 from hashlib import sha256
 from itertools import pairwise
-from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -159,8 +158,8 @@ def pack_tokens(
     tokenizer_file = tokenizer_file or _installed_tokenizer("byte_bpe_50k.json")
     docs = read_corpus_table(spark, data_dir, "documents")
     write_token_files(docs, folder, tokenizer_file, end_id)
-    stored = read_token_files(spark, folder)
-    return _with_checksum(stored, "ids_crc32 BIGINT", crc32).drop("token_ids")
+    stored = read_token_files(spark, folder, as_bytes=True)
+    return stored.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
 
 
 def _installed_tokenizer(name: str) -> str:

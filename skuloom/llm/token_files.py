@@ -19,19 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skuloom.files import Files
-from skuloom.llm.columns import text_of
+from skuloom.llm.columns import slices, text_of
 from skuloom.llm.shards import ShardReader, ShardWriter, bits_for
-from skuloom.llm.tokens import encode_with_library, vocabulary_size
-from skuloom.llm.words import as_lists
+from skuloom.llm.tokens import Codec, vocabulary_size
+from skuloom.llm.words import as_lists, as_texts
 
 _MANIFEST = pa.schema(
     [("file", pa.string()), ("task", pa.int32()), ("number", pa.int32())]
     + [(name, pa.int64()) for name in ("n_docs", "n_tokens", "first_id", "last_id")]
 )
-_DOCUMENTS = pa.schema(
-    [(name, pa.int64()) for name in ("doc_id", "start", "n_tokens")]
-    + [("token_ids", pa.list_(pa.int32()))]
-)
 _TOKENS_PER_BATCH = 1 << 20
 
 
@@ -52,25 +48,40 @@ def write_token_files(
     files.make_folder(f"{folder}/shards")
     # Sorting samples its input first, so it comes before the costly tokenizing.
     texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
-    ordered = texts.withColumn("tie", F.xxhash64("text")).orderBy("doc_id", "tie")
-    closed = encode_with_library(ordered, tokenizer_file).select(
-        "doc_id", F.array_append("token_ids", end_id)
-    )
-    write = partial(_write, files.qualified(f"{folder}/shards"), bits_for(size), shard_tokens)
-    closed.mapInArrow(write, from_arrow_schema(_MANIFEST)).write.parquet(f"{folder}/manifest")
+    ordered = texts.withColumn("tie", F.xxhash64("text")).orderBy("doc_id", "tie").drop("tie")
+    codec, shards = Codec(docs.sparkSession, tokenizer_file), files.qualified(f"{folder}/shards")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _write(shards, bits_for(size), shard_tokens, _tokenized(codec, end_id, batches))
+
+    ordered.mapInArrow(write, from_arrow_schema(_MANIFEST)).write.parquet(f"{folder}/manifest")
+
+
+def _tokenized(
+    codec: Codec, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    encode = None
+    for batch in batches:
+        encode, done = encode or codec.library_encoder(), 0
+        for texts in slices(batch["text"]):
+            (lists,) = encode(texts)
+            bounds = lists.offsets.to_numpy()
+            closed = np.insert(lists.values.to_numpy(), bounds[1:], end_id)
+            # Taking copies the ids; a slice of them would keep all the batch's texts in memory.
+            doc_ids = batch["doc_id"].take(done + np.arange(len(texts)))
+            yield doc_ids, as_lists(bounds + np.arange(len(bounds)), closed)
+            done += len(texts)
 
 
 def _write(
-    folder: str, bits: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
+    folder: str, bits: int, shard_tokens: int, documents: Iterator[tuple[pa.Array, pa.ListArray]]
 ) -> Iterator[pa.RecordBatch]:
-    batches = (batch for batch in batches if batch.num_rows)
-    for number, first in enumerate(batches):
-        task = TaskContext.get().partitionId()
+    task = TaskContext.get().partitionId()
+    for number, first in enumerate(documents):
         name = f"{task:06d}-{number:04d}-{uuid4().hex}.bin"
         shard = ShardWriter(f"{folder}/{name}", bits)
-        for batch in chain([first], batches):
-            # The ids are copied, or they would keep the whole batch's memory alive.
-            shard.add(pa.concat_arrays([batch[0]]), batch[1])
+        for doc_ids, token_ids in chain([first], documents):
+            shard.add(doc_ids, token_ids)
             if shard.n_tokens >= shard_tokens:
                 break
         entry = {"file": name, "task": task, "number": number} | shard.close()
@@ -84,22 +95,26 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_files(
-    spark: SparkSession, folder: str, between: tuple[int, int] | None = None
+    spark: SparkSession, folder: str, between: tuple[int, int] | None = None, as_bytes: bool = False
 ) -> DataFrame:
     """Read ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``token_ids`` of each document.
 
     With ``between``, a closed range of ids, only those documents' shards and bytes are touched.
+    With ``as_bytes``, the ids come as little-endian 32-bit integers in one value, not as a list.
     """
     shards = read_manifest(spark, folder)
     if between:
         shards = shards.where((F.col("last_id") >= between[0]) & (F.col("first_id") <= between[1]))
     one_per_task = shards.repartitionByRange(max(1, shards.count()), "task", "number")
-    read = partial(_read, Files(spark, folder).qualified(f"{folder}/shards"), between)
-    return one_per_task.select("file", "start").mapInArrow(read, from_arrow_schema(_DOCUMENTS))
+    read = partial(_read, Files(spark, folder).qualified(f"{folder}/shards"), between, as_bytes)
+    ids = "BINARY" if as_bytes else "ARRAY<INT>"
+    return one_per_task.select("file", "start").mapInArrow(
+        read, f"doc_id BIGINT, start BIGINT, n_tokens BIGINT, token_ids {ids}"
+    )
 
 
 def _read(
-    folder: str, between: tuple[int, int] | None, batches: Iterator[pa.RecordBatch]
+    folder: str, between: tuple[int, int] | None, as_bytes: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         with ShardReader(f"{folder}/{entry['file']}") as shard:
@@ -109,6 +124,15 @@ def _read(
             firsts = places.start + np.flatnonzero(np.diff(runs, prepend=-1))
             for first, end in pairwise([*firsts, places.stop]):
                 starts = shard.doc_starts[first : end + 1]
-                ids = as_lists(starts - starts[0], shard.tokens(starts[0], starts[-1]))
-                columns = [doc_ids[first:end], entry["start"] + starts[:-1], np.diff(starts), ids]
-                yield pa.record_batch(columns, _DOCUMENTS)
+                bounds, ids = starts - starts[0], shard.tokens(starts[0], starts[-1])
+                columns = {
+                    "doc_id": doc_ids[first:end],
+                    "start": entry["start"] + starts[:-1],
+                    "n_tokens": np.diff(starts),
+                    "token_ids": _as_bytes(bounds, ids) if as_bytes else as_lists(bounds, ids),
+                }
+                yield pa.record_batch(columns)
+
+
+def _as_bytes(bounds: np.ndarray, ids: np.ndarray) -> pa.Array:
+    return as_texts(ids.astype("<i4", copy=False), 4 * bounds).cast(pa.binary())

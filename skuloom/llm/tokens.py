@@ -7,31 +7,53 @@ into chunks, each distinct chunk is encoded once per task, and Arrow lays out th
 from __future__ import annotations
 
 import json
+import os
 import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import batched, chain, pairwise
+from itertools import batched, chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skuloom.llm.bpe import BacktrackingEncoder
-from skuloom.llm.columns import in_batches, text_of, with_fields
+from skuloom.llm.columns import BatchFunction, in_batches, text_of, with_fields
 from skuloom.llm.words import as_lists, as_texts, offsets_of, utf8_bytes
 
 # What one task may spend on remembering chunks, and what an entry costs besides its ids.
 _MEMO_BYTES = 96 << 20
-_ENTRY_BYTES = 160
+_ENTRY_BYTES = 120
 _REMEMBERED_WORD_LENGTH = 32
+_SPACE_LETTER = "Ġ"
 
-# Gives each chunk's ids as packed 32-bit integers.
-ChunkEncoder = Callable[[list[str]], Iterable[bytes]]
+# Gives each chunk with its ids as packed 32-bit integers.
+ChunkEncoder = Callable[[list[str]], Iterable[tuple[str, bytes]]]
+
+
+class Codec:
+    """A tokenizer file, sent to the executors. Its methods start Arrow batch functions there.
+
+    Steps that use them in one Python function spare the ids a trip through the JVM.
+    """
+
+    def __init__(self, spark: SparkSession, tokenizer_file: str) -> None:
+        self._definition = spark.sparkContext.broadcast(_read_definition(tokenizer_file))
+
+    def encoder(self) -> BatchFunction:
+        return _TextEncoder(_backtracking(self._definition.value))
+
+    def library_encoder(self) -> BatchFunction:
+        """Like ``encoder``, with the merging left to the tokenizers library."""
+        return _TextEncoder(_library(self._definition.value))
+
+    def decoder(self) -> BatchFunction:
+        return _Decoder(json.loads(self._definition.value))
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -41,12 +63,8 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFram
     becomes its id. Null and empty texts give no ids, repeated rows are each encoded, and an
     existing ``token_ids`` column is replaced. The file is read where the job is submitted.
     """
-    return _with_ids(docs, tokenizer_file, text, _backtracking)
-
-
-def encode_with_library(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
-    """Like ``encode``, with the merging left to the tokenizers library."""
-    return _with_ids(docs, tokenizer_file, text, _library)
+    codec = Codec(docs.sparkSession, tokenizer_file)
+    return with_fields(docs, in_batches(text_of(text), codec.encoder, "token_ids ARRAY<INT>"))
 
 
 def decode(rows: DataFrame, tokenizer_file: str, ids: str = "token_ids") -> DataFrame:
@@ -55,10 +73,8 @@ def decode(rows: DataFrame, tokenizer_file: str, ids: str = "token_ids") -> Data
     A file without a decoder gives the token names, parted by spaces. Null lists give the empty
     text, null and unknown ids are skipped, and an existing ``decoded`` column is replaced.
     """
-    definition = rows.sparkSession.sparkContext.broadcast(_read_definition(tokenizer_file))
-    decoded = in_batches(
-        F.col(ids), lambda: _Decoder(json.loads(definition.value)), "decoded STRING", size=1 << 20
-    )
+    codec = Codec(rows.sparkSession, tokenizer_file)
+    decoded = in_batches(F.col(ids), codec.decoder, "decoded STRING", size=1 << 20)
     return with_fields(rows, decoded)
 
 
@@ -127,18 +143,36 @@ def _backtracking(definition: str) -> ChunkEncoder:
                 ids.append(remembered(word) if short else encode_word(word))
         return b"".join(ids)
 
-    return lambda chunks: map(encode_chunk, chunks)
+    return lambda chunks: zip(chunks, map(encode_chunk, chunks), strict=True)
 
 
 def _library(definition: str) -> ChunkEncoder:
+    """Most chunks are a space and a word. Those are encoded fastest as one text, in which the
+    tokens that begin with the space show where each one starts."""
+    # Spark gives a task one core, so the library must not start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
-
-    def encode_chunks(chunks: list[str]) -> Iterable[bytes]:
-        for some in batched(chunks, 256):
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = _pack(encoding.ids)
-            bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            yield from (ids[start:end] for start, end in pairwise(bounds.tolist()))
+    names = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    opens = np.array([name.startswith(_SPACE_LETTER) for name in names])
+    keeps_spaces = opens[tokenizer.encode(" a", add_special_tokens=False).ids[0]]
+    joinable = re.compile(r" \S+" if keeps_spaces and tokenizer.normalizer is None else "(?!)")
+
+    def as_one_text(chunks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+        (encoding,) = tokenizer.encode_batch_fast(["".join(chunks)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        return ids, np.flatnonzero(opens[ids])
+
+    def one_by_one(chunks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        starts = np.searchsorted(encoding.word_ids, np.arange(len(chunks)))
+        return np.array(encoding.ids, np.int32), starts
+
+    def encode_chunks(chunks: list[str]) -> Iterable[tuple[str, bytes]]:
+        for choose, encode_some in ((filter, as_one_text), (filterfalse, one_by_one)):
+            for some in batched(choose(joinable.fullmatch, chunks), 256):
+                ids, starts = encode_some(some)
+                packed, bounds = ids.tobytes(), pairwise([*(4 * starts).tolist(), None])
+                yield from zip(some, [packed[start:end] for start, end in bounds], strict=True)
 
     return encode_chunks
 
@@ -147,16 +181,6 @@ def _pack(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
-def _with_ids(
-    docs: DataFrame, tokenizer_file: str, text: str, engine: Callable[[str], ChunkEncoder]
-) -> DataFrame:
-    definition = docs.sparkSession.sparkContext.broadcast(_read_definition(tokenizer_file))
-    ids = in_batches(
-        text_of(text), lambda: _TextEncoder(engine(definition.value)), "token_ids ARRAY<INT>"
-    )
-    return with_fields(docs, ids)
-
-
 class _TextEncoder:
     """Encodes batches of texts chunk by chunk, with a bounded memory of chunks it has seen."""
 
@@ -181,11 +205,11 @@ class _TextEncoder:
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
         memo = self._memo
-        new = [chunk for chunk in chunks if chunk not in memo]
-        ids = list(self._encode_chunks(new))
-        memo.update(zip(new, ids, strict=True))
-        self._memo_bytes += _ENTRY_BYTES * len(new) + sum(map(len, chain(new, ids)))
-        return [memo[chunk] for chunk in chunks]
+        new = list(filterfalse(memo.__contains__, chunks))
+        memo.update(self._encode_chunks(new))
+        # A character takes up to four bytes, and about as many again as ids.
+        self._memo_bytes += _ENTRY_BYTES * len(new) + 8 * sum(map(len, new))
+        return list(map(memo.__getitem__, chunks))
 
 
 def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
