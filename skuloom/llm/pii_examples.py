@@ -71,8 +71,10 @@ _CHARACTERS = {
 def starter_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
     """Lines as ``text`` with ``spans`` of kind, start and end; extend them with your own."""
     random = Random(seed)
-    rows = pa.Table.from_pylist([_example(random) for _ in range(count)])
-    return spark.createDataFrame(rows)
+    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+    schema = pa.schema([("text", pa.string()), ("spans", pa.list_(span))])
+    rows = [_example(random) for _ in range(count)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
 def _example(random: Random) -> dict:
@@ -80,6 +82,9 @@ def _example(random: Random) -> dict:
     text, spans = _prose(random, style), []
     if random.random() < 0.5:
         text += f"{_filled(random, random.choice(_DECOYS))} {_prose(random, style)}"
+    if random.random() < 0.1:
+        # A cue word gains no weight by being said again and again.
+        text += f"{random.choice(_SMALL_WORDS + ['at', 'At', 'dot'] * 5)} " * random.randint(2, 8)
     if random.random() < 0.75:
         kind = random.choice([*_FORMS, "person", "person"])
         before, after = random.choice(_SETTINGS[kind]).split("{}")
