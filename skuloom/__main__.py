@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
-from skuloom.jobs import all_jobs
+from skuloom.jobs import Job, all_jobs
 from skuloom.session import build_session
 
 
@@ -16,12 +16,12 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's optional parameters as its options."""
     parser = argparse.ArgumentParser(prog="skuloom")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     readers = {int: int, float: float, datetime: _moment}
-    for name, function in all_jobs().items():
+    for name, function in jobs.items():
         about = inspect.getdoc(function)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=function)
@@ -38,8 +38,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(jobs or all_jobs()).parse_args(arguments))
     job, master, save = (options.pop(name) for name in ("job", "master", "save"))
     result = job(build_session(master), **options)
     if save:
