@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,24 @@ class Files:
             return False
         return self._system.rename(self._path(source), self._path(target))
 
+    def claim(self, path: str, text: str) -> bool:
+        """Make a file appear whole unless it exists, and tell whether this call made it.
+
+        Of several processes just one succeeds on HDFS and ADLS Gen2, whose rename never replaces a
+        file, and on POSIX mounts, where a hard link does that. S3 has neither.
+        """
+        draft = f"{path}.draft-{uuid4().hex}"
+        self.write_text(draft, text)
+        if self._system.getUri().getScheme() != "file":
+            return self.move_if_free(draft, path)
+        try:
+            os.link(*(self.qualified(each).removeprefix("file:") for each in (draft, path)))
+        except FileExistsError:
+            return False
+        finally:
+            self._system.delete(self._path(draft), False)
+        return True
+
 
 class TemporaryFolder(Files):
     """A new, uniquely named folder under ``parent`` that goes away with the application."""

@@ -1,9 +1,9 @@
 """A folder of Parquet tables that change together.
 
 Every write goes to a new segment folder. A numbered manifest lists the segments of each table,
-and a transaction takes effect when its manifest is renamed into place. Segments that no manifest
-names are invisible, so a job that dies halfway leaves the store as it was. A store has one writer
-at a time: threads that share a ``Store`` take turns, and any other writer is turned away.
+and a transaction takes effect when its manifest claims the next number. Segments that no
+manifest names are invisible, so a job that dies halfway leaves the store as it was. A store has one
+writer at a time: threads that share a ``Store`` take turns, and any other writer is turned away.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ from skuloom.session import apply_job_settings
 
 # Upserts pile up as segments that readers overlay; at this many they are merged.
 MAX_OVERLAID_SEGMENTS = 8
+MAX_APPENDED_SEGMENTS = 24
+
+# Session setting: the number of folders into which a new store cuts its bucketed tables.
+BUCKETS_SETTING = "spark.skuloom.storeBuckets"
+DEFAULT_BUCKETS = 8
 
 # Rows to write, or a function that builds them, for rows whose planning runs jobs of its own.
 Rows = DataFrame | Callable[[], DataFrame]
@@ -34,7 +39,8 @@ Rows = DataFrame | Callable[[], DataFrame]
 class Table:
     """A stored table. One with a ``key`` is upserted; one without is appended to.
 
-    Columns are given as ``name TYPE``. Writers may leave out the ``optional`` ones.
+    Columns are given as ``name TYPE``. Writers may leave out the ``optional`` ones. With
+    ``bucket_by``, segments are partitioned by a hash of those key columns.
     """
 
     name: str
@@ -42,6 +48,7 @@ class Table:
     optional: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -71,9 +78,10 @@ class Store:
         self._files = Files(spark, self.location)
         self._turn = RLock()
         self.version = self._latest_version()
-        self._manifest: dict[str, dict] = {"tables": {}, "marks": {}}
+        buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self._manifest: dict[str, Any] = {"buckets": buckets, "tables": {}, "marks": {}}
         if self.version:
-            self._manifest = json.loads(self._files.read_text(self._manifest_path(self.version)))
+            self._manifest |= json.loads(self._files.read_text(self._manifest_path(self.version)))
 
     def has(self, table: Table) -> bool:
         return bool(self.segments(table))
@@ -88,6 +96,13 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return self._read(table, self.segments(table))
 
+    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Only the buckets of a table into which ``rows`` fall; they may hold other keys too."""
+        if not self.has(table):
+            return self.read(table)
+        touched = rows.selectExpr(self._bucket(table)).distinct().collect()
+        return self._read(table, self.segments(table), [bucket for (bucket,) in touched])
+
     def read_log(self, table: Table) -> DataFrame:
         """Like ``read``, but cheaper, because rows that an upsert superseded may still show."""
         return self.read(replace(table, key=()))
@@ -106,23 +121,38 @@ class Store:
             for table in tables:
                 changes.replace(table, self.read(table).hint("rebalance"))
 
-    def _read(self, table: Table, segments: list[str]) -> DataFrame:
-        paths = [f"{self.location}/{segment}" for segment in segments]
-        reader = self.spark.read.schema(table.schema)
-        if not paths:
-            return reader.parquet().limit(0)
+    def _read(
+        self, table: Table, segments: list[str], buckets: list[int] | None = None
+    ) -> DataFrame:
+        def files(*some: str) -> DataFrame:
+            paths = [f"{self.location}/{segment}" for segment in some]
+            if not table.bucket_by:
+                return self.spark.read.schema(table.schema).parquet(*paths)
+            rows = self.spark.read.schema(f"{table.schema}, _bucket INT").parquet(*paths)
+            if buckets is not None:
+                # Segments from before a table was bucketed are read whole.
+                rows = rows.where(rows["_bucket"].isin(buckets) | rows["_bucket"].isNull())
+            return rows.drop("_bucket")
+
+        if not segments:
+            return files().limit(0)
         if not table.key:
-            return reader.parquet(*paths)
-        return table.conform(_overlay([reader.parquet(path) for path in paths], table.key))
+            return files(*segments)
+        return table.conform(_overlay(list(map(files, segments)), table.key))
+
+    def _bucket(self, table: Table) -> str:
+        hashed = f"xxhash64({', '.join(table.bucket_by)})"
+        return f"int(pmod({hashed}, {self._manifest['buckets']})) AS _bucket"
+
+    def _sizes(self, segments: list[str]) -> list[int]:
+        return [self._files.size(f"{self.location}/{segment}") for segment in segments]
 
     def _publish(self, version: int, tables: dict[str, list[str]], marks: dict[str, Any]) -> None:
-        manifest = {
+        manifest = self._manifest | {
             "tables": self._manifest["tables"] | tables,
             "marks": self._manifest["marks"] | marks,
         }
-        draft = f"{self.location}/_manifests/draft-{uuid4().hex}"
-        self._files.write_text(draft, json.dumps(manifest, indent=1))
-        if not self._files.move_if_free(draft, self._manifest_path(version)):
+        if not self._files.claim(self._manifest_path(version), json.dumps(manifest, indent=1)):
             raise ConcurrentWriteError(f"{self.location} already has a version {version}")
         self.version, self._manifest = version, manifest
 
@@ -151,7 +181,15 @@ class Transaction:
         self._marks: dict[str, Any] = {}
 
     def append(self, table: Table, rows: Rows) -> None:
-        self._add(table, rows, self.store.segments(table))
+        """Add rows. Too many segments are merged, from the first that later ones outweigh."""
+        store, segments = self.store, self.store.segments(table)
+        if len(segments) < MAX_APPENDED_SEGMENTS:
+            self._add(table, rows, segments)
+            return
+        sizes = store._sizes(segments)
+        kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), -1)
+        merged = store._read(table, segments[kept:])
+        self._add(table, lambda: merged.unionByName(table.conform(_built(rows))), segments[:kept])
 
     def replace(self, table: Table, rows: Rows) -> None:
         self._add(table, rows, [])
@@ -163,7 +201,7 @@ class Transaction:
             self.append(table, rows)
             return
         # The first segment is rewritten only once the changes on top of it have outgrown it.
-        base, *later = (store._files.size(f"{store.location}/{segment}") for segment in segments)
+        base, *later = store._sizes(segments)
         kept = 1 if sum(later) < base else 0
         merged = store._read(table, segments[kept:])
         self._add(
@@ -192,8 +230,11 @@ class Transaction:
     def _write(self, table: Table) -> None:
         rows, kept = self._waiting[table]
         segment = f"{table.name}/{self.version:012d}-{uuid4().hex}"
-        writer = table.conform(_built(rows)).write
-        writer.parquet(f"{self.store.location}/{segment}", partitionBy=table.partition_by or None)
+        conformed, folders = table.conform(_built(rows)), table.partition_by
+        if table.bucket_by:
+            bucketed = conformed.selectExpr("*", self.store._bucket(table))
+            conformed, folders = bucketed.hint("rebalance", "_bucket"), (*folders, "_bucket")
+        conformed.write.parquet(f"{self.store.location}/{segment}", partitionBy=folders or None)
         self._written[table.name] = [*kept, segment]
         del self._waiting[table]
 

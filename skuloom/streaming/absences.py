@@ -22,7 +22,9 @@ from skuloom.streaming.runner import DELIVERIES, backfill, into_store
 UNFINISHED_SIGHTINGS = Table("unfinished_sightings", ("batch_id STRING", *PRODUCT_KEY))
 
 # Every product seen so far; `missing_in` is the commit that opened its notice, if one is open.
-PRESENCE = Table("presence", (*PRODUCT_KEY, f"missing_in {RUN_TYPE}"), key=KEY)
+PRESENCE = Table(
+    "presence", (*PRODUCT_KEY, f"missing_in {RUN_TYPE}"), key=KEY, bucket_by=("supplier",)
+)
 
 ABSENCES = Table(
     "absences",
@@ -45,7 +47,7 @@ def _end_batches(changes: Transaction, commits: DataFrame, arrived: DataFrame |
     rows, ended = released
     # `due` is the commit in which a product is next expected, or was when it went missing.
     sighted = rows.join(link_commits(ended), _BATCH).selectExpr(*KEY, "run", "next_run AS due")
-    known = facing_first_commit(changes.store.read(PRESENCE), ended).selectExpr(
+    known = facing_first_commit(changes.store.read_near(PRESENCE, ended), ended).selectExpr(
         *KEY, "missing_in", "coalesce(missing_in, next_run) AS due"
     )
     timeline = sighted.distinct().unionByName(known, allowMissingColumns=True)

@@ -20,7 +20,10 @@ from skuloom.store import Store, Table, Transaction
 from skuloom.streaming.runner import DELIVERIES, backfill, into_store
 
 LAST_VERSIONS = Table(
-    "last_versions", (*PRODUCT_KEY, "snapshot_id BIGINT", "fingerprint STRING"), key=KEY
+    "last_versions",
+    (*PRODUCT_KEY, "snapshot_id BIGINT", "fingerprint STRING"),
+    key=KEY,
+    bucket_by=("supplier",),
 )
 VERSION_DELTAS = Table(
     "version_deltas",
@@ -30,7 +33,7 @@ VERSION_DELTAS = Table(
 
 def _classify(changes: Transaction, arrived: DataFrame) -> None:
     """The memory is a table, not keyed state, so one product's burst can span many tasks."""
-    remembered = among(changes.store.read(LAST_VERSIONS), arrived, KEY)
+    remembered = among(changes.store.read_near(LAST_VERSIONS, arrived), arrived, KEY)
     rows = derive(arrived, is_new="true").unionByName(remembered, allowMissingColumns=True)
     neighbours = {
         "before": previous("(snapshot_id, fingerprint)"),

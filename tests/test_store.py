@@ -1,5 +1,8 @@
 """Atomic publication, upserts and scratch space."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,9 +10,16 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from skuloom import Store
+from skuloom.files import Files
 from skuloom.scratch import concurrently, materialize, scratch_scope, shared_folder
-from skuloom.store import MAX_OVERLAID_SEGMENTS, ConcurrentWriteError, Table, Transaction
-from tests.support import tuples
+from skuloom.store import (
+    MAX_APPENDED_SEGMENTS,
+    MAX_OVERLAID_SEGMENTS,
+    ConcurrentWriteError,
+    Table,
+    Transaction,
+)
+from tests.support import plan_of, tuples
 
 LOG = Table("log", ("id BIGINT",))
 LATEST = Table("latest", ("id BIGINT", "value INT"), key=("id",))
@@ -78,6 +88,35 @@ def test_upserts_keep_each_keys_last_row_and_spare_a_large_base(
     assert sorted(tuples(store.read(LATEST), "*")) == sorted(expected.items())
 
 
+def test_appended_segments_stay_few(spark, store):
+    for number in range(MAX_APPENDED_SEGMENTS + 2):
+        with store.transaction() as changes:
+            changes.append(LOG, spark.range(number, number + 1, 1, 1))
+    assert len(store.segments(LOG)) == 2
+    assert sorted(row.id for row in store.read(LOG).collect()) == list(range(number + 1))
+
+
+def test_a_few_keys_read_only_their_buckets(spark, store):
+    table = replace(LATEST, bucket_by=("id",))
+    for value, end in enumerate((1000, 100)):
+        with store.transaction() as changes:
+            changes.upsert(table, spark.range(end).selectExpr("id", f"{value} AS value"))
+    near = Store(spark, store.location).read_near(table, spark.range(7, 8))
+    found = dict(near.collect())
+    assert found[7] == 1 and len(found) < 200
+    assert re.search(r"PartitionFilters: \[\(*_bucket", plan_of(near))
+    assert store.read(table).count() == 1000
+
+
+def test_only_one_of_many_writers_claims_a_file(spark, tmp_path):
+    files, path = Files(spark, str(tmp_path)), tmp_path / "1.json"
+    # Every writer is made to see the name as free, as when all look at the same moment.
+    files.exists = lambda _: False
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(lambda writer: files.claim(str(path), str(writer)), range(8)))
+    assert sum(won) == 1 and path.read_text() == str(won.index(True))
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope(spark):
         path = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
