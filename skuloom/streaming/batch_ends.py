@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from skuloom.functions.sql import literal
 from skuloom.operators.changes import sortable_run
-from skuloom.operators.skew import among
+from skuloom.operators.skew import among, not_among
 from skuloom.store import Table, Transaction
 
 # A batch's place in the stream, as text that a manifest can hold.
@@ -14,14 +14,20 @@ _PLACE = sortable_run("run", "")
 _JUST_AFTER = "\0"
 
 
+def late_table(held: Table) -> Table:
+    """Where the rows go that come after their batch was closed, or belong to no known batch."""
+    return Table(f"late_{held.name.removeprefix('unfinished_')}", held.columns)
+
+
 def release_finished(
     changes: Transaction, held: Table, batches: DataFrame, arrived: DataFrame | None
 ) -> tuple[DataFrame, DataFrame] | None:
     """The rows and batches that ``arrived`` shows to be complete, or None if there are none.
 
     A batch is over once a row of a later one has come, or at the end of the input, which
-    ``arrived=None`` stands for. Rows of the batch that is still open wait in the table ``held``.
-    ``batches`` needs ``batch_id`` and ``run``. The returned rows may include some of other batches.
+    ``arrived=None`` stands for. Rows of the batch that is still open wait in the table ``held``,
+    and those that come too late are quarantined in its ``late_table``. ``batches`` needs
+    ``batch_id`` and ``run``. The returned rows may include some of other batches.
     """
     store, mark = changes.store, f"open_batch_of_{held.name}"
     opened = store.mark(mark) or ""
@@ -34,6 +40,9 @@ def release_finished(
         arrived = held.conform(arrived)
         present = among(batches, arrived, ["batch_id"])
         newest = present.selectExpr(f"max({_PLACE})").first()[0]
+        late = not_among(arrived, batches.where(f"{_PLACE} >= {literal(opened)}"), ["batch_id"])
+        if not late.isEmpty():
+            changes.append(late_table(held), late)
     if newest is None or newest < opened:
         return None
 

@@ -16,13 +16,14 @@ from skuloom.plans.commit import commit
 from skuloom.plans.ingest import seeded_store, stage_batches
 from skuloom.sources.tables import read_tables
 from skuloom.store import Store, Table, Transaction
-from skuloom.streaming.batch_ends import release_finished
+from skuloom.streaming.batch_ends import late_table, release_finished
 from skuloom.streaming.runner import DELIVERIES, backfill, into_store
 
 UNFINISHED_ROWS = Table(
     "unfinished_rows",
     ("batch_id STRING", "supplier STRING", "page BIGINT", "ordinal INT", "item STRING"),
 )
+LATE_ROWS = late_table(UNFINISHED_ROWS)
 
 
 def _stage_finished(changes: Transaction, batches: DataFrame, arrived: DataFrame | None) -> None:
@@ -34,7 +35,11 @@ def _stage_finished(changes: Transaction, batches: DataFrame, arrived: DataFrame
 def follow_rows(
     store: Store, rows: DataFrame, batches: DataFrame, matcher: Matcher | None = decide
 ) -> DataStreamWriter:
-    """Ingest a stream of landed rows that come in the order of their ``batches``."""
+    """Ingest a stream of landed rows that come in the order of their ``batches``.
+
+    A batch is closed by the first row of a later one, whoever sent it. Its own rows after that are
+    kept in ``LATE_ROWS``, and their products count as missing until the supplier's next batch.
+    """
     return into_store(
         rows,
         store,

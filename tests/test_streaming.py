@@ -1,5 +1,7 @@
 """Streams under crashes, repeated micro-batches and unlucky splits."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -73,6 +75,18 @@ def test_a_batch_that_spans_micro_batches_commits_once_when_it_is_over(spark, st
     assert counts == [("empty", 0, 1), ("long", 3, 0), ("short", 1, 2)]
 
 
+def test_rows_that_come_after_their_batch_was_closed_are_quarantined(spark, store, tmp_path):
+    rows, batches = landed(
+        spark,
+        landed_batch("slow", "ferro", day(0), {1: [item("a")], 3: [item("late")]}),
+        landed_batch("next", "luma", day(1), {2: [item("b")]}),
+    )
+    follow = partial(commits.follow_rows, store, batches=batches, matcher=None)
+    for condition in ("page < 3", "page = 3"):
+        deliver(rows.where(condition), tmp_path / "inbox", follow)
+    assert tuples(store.read(commits.LATE_ROWS), "batch_id", "page") == [("slow", 3)]
+
+
 def test_the_latest_attempt_at_a_page_wins_however_it_arrives(spark, store, tmp_path):
     requests = frame(
         spark, "crawl_requests", [{"request_id": 1, "supplier": "s", "source_kind": "rest"}]
