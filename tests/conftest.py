@@ -54,6 +54,8 @@ def store(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder with the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

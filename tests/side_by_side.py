@@ -5,6 +5,7 @@ They may use session-wide fixtures, ``tmp_path`` and ``store``.
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from inspect import signature
 
 import pytest
@@ -23,8 +24,10 @@ class SideBySide:
         if not self.started:
             for test in pyfuncitem.session.items:
                 if test.get_closest_marker("side_by_side"):
-                    arguments = _arguments(test, pyfuncitem._request.getfixturevalue)
-                    self.started[test] = self.pool.submit(test.function, **arguments)
+                    # A test with a skipped fixture is skipped when its own turn comes.
+                    with suppress(pytest.skip.Exception):
+                        arguments = _arguments(test, pyfuncitem._request.getfixturevalue)
+                        self.started[test] = self.pool.submit(test.function, **arguments)
         self.started[pyfuncitem].result()
         return True
 
