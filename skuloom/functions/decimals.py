@@ -12,7 +12,7 @@ from skuloom.functions.text import WHITE_SPACE
 _NUMBER = literal(
     rf"\A{WHITE_SPACE}*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){WHITE_SPACE}*+\z"
 )
-_BELOW_1E29 = literal(r"^-?(?:\d{1,29}(?:\.\d+)?(?:E-\d+|E\+(?:1?\d|2[0-8]))?|0E\+\d+)$")
+_ALREADY_PLAIN = literal(r"\A-?(?:0|[1-9]\d{0,28})(?:[.,]\d{1,6})?\z")
 _ZERO = r"[0.]+(?:[eE]|$)"
 
 
@@ -23,10 +23,21 @@ def canonical(text: str) -> str:
     anything that is not a number below 1e29 in size.
     """
     number = f"regexp_extract(replace(replace({text}, ' ', ''), ',', '.'), {_NUMBER}, 1)"
-    # BigDecimal prints exactly that form, except that it has no negative zero.
-    printed = "try_reflect('org.apache.commons.lang3.math.NumberUtils', 'createBigDecimal', _raw)"
-    signed = f"IF(_raw <> '', concat(IF(_raw RLIKE '^-{_ZERO}', '-', ''), {printed}), NULL)"
-    return let("_form", let("_raw", number, signed), f"IF(_form RLIKE {_BELOW_1E29}, _form, NULL)")
+    mantissa, places, power = (
+        f"regexp_extract(_raw, {literal(part)})" for part in (r"([\d.]+)", r"\.(\d*)", "[eE](.*)")
+    )
+    exponent = f"bigint(IF({power} = '', 0, try_cast({power} AS INT))) - length({places})"
+    # `_point` is the place of the decimal point, counted from the first significant digit.
+    form = """CASE WHEN _raw = '' OR (_point > 29 AND _digits <> '0') THEN NULL
+        WHEN _point > length(_digits) OR _point < -5
+            THEN concat(btrim(overlay(_digits, '.', 2, 0), '.'), printf('E%+d', _point - 1))
+        WHEN _point > 0 THEN btrim(overlay(_digits, '.', _point + 1, 0), '.')
+        ELSE concat('0.', repeat('0', -_point), _digits) END"""
+    signed = f"concat(IF(startswith(_raw, '-'), '-', ''), {form})"
+    digits = f"regexp_replace(replace({mantissa}, '.', ''), '^0+(?!$)', '')"
+    placed = let("_digits", digits, let("_point", f"length(_digits) + {exponent}", signed))
+    reworded = let("_raw", number, placed)
+    return f"IF({text} RLIKE {_ALREADY_PLAIN}, replace({text}, ',', '.'), {reworded})"
 
 
 def is_zero(text: str) -> str:

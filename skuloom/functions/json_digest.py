@@ -1,9 +1,10 @@
-"""A digest of what JSON text means. Spark has no canonical JSON, so this runs in Python workers."""
+"""Digests of what JSON text means. Spark has no canonical JSON, so they run in Python workers."""
 
 from __future__ import annotations
 
 import json
-from decimal import MAX_EMAX, MAX_PREC, MIN_EMIN, Context, Decimal
+import sys
+from collections.abc import Callable
 from hashlib import sha256
 
 from pyspark.sql.types import StringType
@@ -12,22 +13,26 @@ from skuloom.functions.workers import arrow_function, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_EXACT = Context(prec=MAX_PREC, Emin=MIN_EMIN, Emax=MAX_EMAX, traps=[])
 
+def _digest(body: str, read_float: Callable[[str], float]) -> str:
+    sys.set_int_max_str_digits(0)
+    value = json.loads(body, parse_float=read_float)
+    items = value["items"] if isinstance(value, dict) else value
+    return sha256(json.dumps(items, sort_keys=True).encode()).hexdigest()
 
-def _number(written: str) -> Decimal:
-    return _EXACT.normalize(_EXACT.create_decimal(written)) or Decimal(0)
 
+def written_digest(body: str) -> str:
+    """SHA-256 of a page's items as ASCII JSON with sorted keys; ``body`` may be a bare list."""
+    return _digest(body, float)
 
-def value_digest(text: str) -> str:
-    """SHA-256 that ignores key order, spacing, escapes and the notation of numbers."""
-    value = json.loads(
-        text,
-        parse_int=_number,
-        parse_float=_number,
-        object_hook=lambda members: dict(sorted(members.items())),
-    )
-    return sha256(ascii(value).encode()).hexdigest()
 
+def value_digest(body: str) -> str:
+    """Like ``written_digest``, and equal exactly for equal items: -0.0 counts as 0.0.
 
-json_digest = arrow_function(value_digest, StringType())
+    Key order, spacing and escapes do not matter. 7.0 equals 7.00, but not the integer 7.
+    """
+    return _digest(body, lambda written: float(written) + 0.0)
+
+
+source_fingerprint = arrow_function(written_digest, StringType())
+items_digest = arrow_function(value_digest, StringType())

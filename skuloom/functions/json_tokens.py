@@ -31,6 +31,7 @@ _SCALAR = literal(rf'(?s){_LEAD}(?:"({_STRING_BODY})"|({_BARE})|(.).*)')
 _TOKEN = literal(rf'{_LEAD}(?:("):({_STRING_BODY}")|"([^":]++):")')
 _FALSY = literal(r"^(?:null|false|-?[0.]+(?:[eE][+-]?\d+)?)?:\z")
 _INTEGER = literal(r"\A(?::\d+|-?\d+:)\z")
+_SCALED = literal(r"\A(-?\d+)(?:\.(\d+))?(?:[eE]([+-]?\d+))?:\z")
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -107,8 +108,13 @@ def as_identifier(token: str) -> str:
 
 
 def as_integer(token: str) -> str:
-    """An integer or a string of digits, as a number; null for any other value."""
-    return f"IF({token} RLIKE {_INTEGER}, try_cast(btrim({token}, ':') AS BIGINT), NULL)"
+    """A whole number, such as 2, 2.0 or 2e1, or a string of digits; null for any other value."""
+    whole, places, power = (f"regexp_extract({token}, {_SCALED}, {part})" for part in (1, 2, 3))
+    digits = f"trim(TRAILING '0' FROM concat({whole}, {places}))"
+    exponent = f"bigint(IF({power} = '', 0, try_cast({power} AS INT)))"
+    length = f"length({whole}) + {exponent}"
+    spelled = f"IF({length} - length({digits}) BETWEEN 0 AND 19, rpad({digits}, {length}, '0'), '')"
+    return f"try_cast(IF({token} RLIKE {_INTEGER}, btrim({token}, ':'), {spelled}) AS BIGINT)"
 
 
 def as_text(token: str) -> str:

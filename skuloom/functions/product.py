@@ -37,7 +37,7 @@ _ESCAPE = literal(r"\\u")
 def normalize_text_fields(rows: DataFrame) -> DataFrame:
     """Bring the descriptive text columns, none of them null, into their normal form."""
     return derive(
-        rows,
+        text.with_nfkc(rows, ["sku", "manufacturer_sku", "name", "brand", "currency", "unit"]),
         sku=text.clean_sku("sku"),
         manufacturer_sku=text.clean_sku("manufacturer_sku"),
         name=text.clean("name"),
@@ -57,7 +57,12 @@ def payload() -> str:
     member = f"""concat('"', _name, '": ', coalesce({_ascii_json("_value")}, 'null'))"""
     values = f"array({', '.join(names)})"
     members = f"zip_with(array({literals(names)}), {values}, (_name, _value) -> {member})"
-    return f"concat('{{', array_join({members}, ', '), '}}')"
+    plain = ", ".join(
+        f"""concat('"{name}": ', coalesce(concat('"', {name}, '"'), 'null'))""" for name in names
+    )
+    unusual = f"concat_ws('', {values}) RLIKE {_NEEDS_ESCAPE}"
+    body = f"IF({unusual}, array_join({members}, ', '), concat_ws(', ', {plain}))"
+    return f"concat('{{', {body}, '}}')"
 
 
 def _ascii_json(value: str) -> str:

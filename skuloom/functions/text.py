@@ -1,14 +1,21 @@
 """Text normalization. Arguments must not be null.
 
-Spark has no function for NFKC or for case folding, so both are called in the ICU library that
-ships with it, which keeps them in the JVM.
+Spark has no function for NFKC or for case folding. Most texts need neither. The others are sent to
+Python for NFKC, and folded by the ICU library that ships with Spark.
 """
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Sequence
 from itertools import chain
 
-from skuloom.functions.sql import let, literal, literals
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
+
+from skuloom.functions.sql import derive, literal, literals
+from skuloom.functions.workers import arrow_function
 
 # Unicode white space, plus the four ASCII separator controls.
 WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
@@ -16,6 +23,21 @@ WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 # Spellings of currencies that suppliers use in place of the ISO 4217 code.
 CURRENCY_ALIASES = {"RUR": "RUB", "РУБ": "RUB", "$": "USD", "€": "EUR"}
 
+# Anything but ASCII, accented Latin letters, basic Cyrillic and the euro sign, which NFKC keeps.
+_MAY_CHANGE = literal(r"[^\x00-\x7f\xc0-\u0131\u0400-\u045f\u20ac]")
+
+_composed = arrow_function(
+    lambda texts: [unicodedata.normalize("NFKC", text) for text in texts], ArrayType(StringType())
+)
+
+
+def with_nfkc(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Bring the named columns into NFKC. Only the texts of rows that may change leave the JVM."""
+    listed = ", ".join(names)
+    unusual = F.expr(f"IF(concat({listed}) RLIKE {_MAY_CHANGE}, array({listed}), NULL)")
+    results = {name: f"coalesce(_nfkc[{at}], {name})" for at, name in enumerate(names)}
+    return derive(rows.withColumn("_nfkc", _composed(unusual)), **results).drop("_nfkc")
+
 
 def strip(text: str) -> str:
     """Trim white space of any script from both ends."""
@@ -24,21 +46,22 @@ def strip(text: str) -> str:
 
 
 def clean(text: str) -> str:
-    """Apply NFKC, collapse each run of white space to one space, and trim."""
-    composed = f"reflect('com.ibm.icu.text.Normalizer', 'compose', {text}, true)"
-    return f"trim(regexp_replace({composed}, {literal(WHITE_SPACE + '+')}, ' '))"
+    """Collapse each run of white space to one space, and trim. Apply ``with_nfkc`` first."""
+    collapsed = f"regexp_replace({text}, {literal(WHITE_SPACE + '+')}, ' ')"
+    return f"trim(IF({text} RLIKE '[^ -~]' OR contains({text}, '  '), {collapsed}, {text}))"
 
 
 def fold_case(text: str) -> str:
     """Full Unicode case folding: 'Straße' and 'STRASSE' become equal."""
-    return f"reflect('com.ibm.icu.lang.UCharacter', 'foldCase', {text}, true)"
+    folded = f"reflect('com.ibm.icu.lang.UCharacter', 'foldCase', {text}, true)"
+    return f"IF(length({text}) = octet_length({text}), lower({text}), {folded})"
 
 
 def clean_sku(text: str) -> str:
-    return f"regexp_replace(upper({clean(text)}), '[^A-Z0-9]+', '')"
+    return f"regexp_replace(upper({text}), '[^A-Z0-9]+', '')"
 
 
 def clean_currency(text: str) -> str:
     aliases = f"map({literals(chain.from_iterable(CURRENCY_ALIASES.items()))})"
-    code = f"coalesce(try_element_at({aliases}, _code), _code)"
-    return let("_code", f"upper({clean(text)})", code)
+    code = f"upper({clean(text)})"
+    return f"coalesce(try_element_at({aliases}, {code}), {code})"

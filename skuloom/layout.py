@@ -19,7 +19,7 @@ DECISION = (
 
 # Every attempt to read a catalog. Its status is skipped, failed, ready (staged in full) or
 # committed. `position` is where its last staged page left the source, and `applied_in` the
-# commit that took its staged rows.
+# commit that took its staged rows. `matched` tells whether that commit decided their matches.
 RUNS = Table(
     "runs",
     (
@@ -31,7 +31,14 @@ RUNS = Table(
         "rows_staged BIGINT",
         "position STRUCT<next_cursor: BIGINT, etag: STRING, last_modified: STRING>",
     ),
-    optional=("error STRING", f"applied_in {RUN_TYPE}"),
+    optional=(
+        "error STRING",
+        f"applied_in {RUN_TYPE}",
+        "matched BOOLEAN",
+        "source_fingerprint STRING",
+        """failure STRUCT<page: BIGINT, cause: STRING, ordinal: INT, detail: STRING,
+                          status_code: INT, attempts: BIGINT>""",
+    ),
     key=("run",),
 )
 
@@ -45,10 +52,27 @@ STATES = Table(
         "etag STRING",
         "last_modified STRING",
         "last_outcome STRING",
+        "source_fingerprint STRING",
     ),
     key=("supplier",),
 )
 
+# Every page that a crawl staged, with the position that it left and a digest of its raw items.
+CHECKPOINTS = Table(
+    "checkpoints",
+    (
+        RUN,
+        "supplier STRING",
+        "step BIGINT",
+        "page BIGINT",
+        "item_count BIGINT",
+        "next_page BIGINT",
+        "etag STRING",
+        "last_modified STRING",
+        "source_fingerprint STRING",
+    ),
+)
+
 # Sound rows that wait for a commit. `step` orders the pages of a run.
 STAGED = Table("staged", (RUN, "step BIGINT", "ordinal INT", *PRODUCT_KEY, "payload STRING"))
 
@@ -74,6 +98,7 @@ PRODUCTS = Table(
     ),
     optional=(f"last_run {RUN_TYPE}",),
     key=KEY,
+    bucket_by=("supplier",),
 )
 
 # One row per applied row. `staged_in` differs from `run` for rows that were carried over.

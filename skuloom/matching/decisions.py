@@ -4,7 +4,8 @@ Exact evidence allows only a few scores, and each belongs to a match key. An off
 up to five keys, a probe looks up about as many, and its decision follows from how many offers of
 other suppliers stand under its best occupied key. The counts are running sums over offers that
 come and go, so one sorted pass serves probes at any number of moments, and a SKU shared by n
-listings costs n rows, not n * n. Only probes that no key settles go on to compare names.
+listings costs n rows, not n * n. Probes that a similar name could still help then look up the keys
+of the names that resemble theirs, in the same way.
 
 A probe has ``supplier``, the matching fields, the ``run`` at which it asks, and further non-null
 columns that make it unique. An offer has its key, the matching fields, ``valid_from`` and
@@ -18,17 +19,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from skuloom.functions.product import KEY
-from skuloom.functions.sql import derive, fan_out, summarize
+from skuloom.functions.sql import derive, fan_out, let, summarize
 from skuloom.matching import keys, rules
-from skuloom.matching.names import TILE_ROWS, closest_names
+from skuloom.matching.names import NAME, TILE_ROWS, name_links
+from skuloom.matching.rules import STANDARD, TIE_MARGIN, MatchSettings
 from skuloom.operators.changes import RUN_TYPE
 from skuloom.operators.pairing import tiles
 from skuloom.operators.sequences import Measure, Within, running_sum, running_xor, scan
-from skuloom.operators.skew import among, input_bytes, lookup
+from skuloom.operators.skew import among, lookup
 from skuloom.scratch import materialize
+from skuloom.store import Transaction
 
-# What a commit calls with its probes and offers: ``decide``, ``decide_on_keys`` or the like.
-Matcher = Callable[[DataFrame, DataFrame], DataFrame]
+# What a commit calls with its probes, its offers and its transaction: ``decide`` or the like.
+Matcher = Callable[[DataFrame, DataFrame, Transaction], DataFrame]
 
 DECISION_COLUMNS = (
     "decision",
@@ -42,41 +45,48 @@ DECISION_COLUMNS = (
 _TAG = keys.hash128(*KEY)
 _HALVES = ("high", "low")
 
-# Offers are thinned out before their shuffle when they outweigh the probes this many times.
+# Offers are thinned out before their shuffle when they outnumber the probes this many times.
 _PRUNING_RATIO = 20
 
 
-def decide(probes: DataFrame, offers: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Add ``DECISION_COLUMNS`` and the ``tied_keys`` of the top candidates; names come folded."""
-    probes, offers = _prepared(probes, "run"), _prepared(offers, "valid_from", "valid_to")
-    few_probes = input_bytes(probes) * _PRUNING_RATIO < input_bytes(offers)
-    keyed = materialize(_with_best_keys(probes, offers, few_probes))
-
-    # A similar name scores below an equal one and above a SKU with a brand conflict.
-    unsettled = keyed.where(f"coalesce(confidence, 0) < {rules.NAME_WEIGHT}D")
-    rivals = among(offers, unsettled, ["brand"]) if few_probes else offers
-    closest = closest_names(unsettled, rivals, tile_rows)
-    name_wins = "score > coalesce(confidence, 0)"
-    similar_keys = f"transform(names, _name -> {keys.name_key('_name')})"
-    scored = derive(
-        lookup(keyed, closest.hint("merge"), ["name", "brand", "supplier", "run"]),
-        confidence="greatest(score, confidence)",
-        candidate_count=f"IF({name_wins}, listings, candidate_count)",
-        tied_keys=f"IF({name_wins}, {similar_keys}, tied_keys)",
-    )
-    holders = _holders(offers)
-    if few_probes:
-        holders = among(holders, keyed, _HALVES)
-    return _concluded(scored.drop("score", "listings", "names"), holders)
-
+def decide(
+    probes: DataFrame,
+    offers: DataFrame,
+    memory: Transaction | None = None,
+    settings: MatchSettings = STANDARD,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """Add ``DECISION_COLUMNS``, and the ``tied_keys`` and ``tie_tag`` of the top candidates.
 
-def decide_on_keys(probes: DataFrame, offers: DataFrame) -> DataFrame:
+    Two ties have the same tag if they hold the same products. Names come back folded. With
+    ``memory``, names that its store has compared before are not compared again.
+    """
+    few_probes = probes is not offers and _are_few(probes, offers)
+    probes, offers = _prepared(probes, "run"), _prepared(offers, "valid_from", "valid_to")
+    keyed = materialize(_with_best_keys(probes, offers, settings, few_probes))
+    beatable = f"coalesce(confidence, 0) < {settings.name_weight - TIE_MARGIN}D"
+    unsettled = keyed.where(f"{keys.HAS_NAME} AND {beatable}")
+    links = name_links(unsettled, offers, settings.min_similarity, memory, tile_rows)
+    closest = materialize(_closest_names(unsettled, links, offers, settings, few_probes))
+    scored = _with_better(keyed, closest)
+    if _codes_can_tie_with_names(settings):
+        scored = _without_double_counts(scored, offers)
+    holders = among(_holders(offers), scored, _HALVES) if few_probes else _holders(offers)
+    return _concluded(scored, holders, settings)
+
+
+def decide_on_keys(
+    probes: DataFrame,
+    offers: DataFrame,
+    memory: Transaction | None = None,
+    settings: MatchSettings = STANDARD,
+) -> DataFrame:
     """Like ``decide`` without looking at names. What is left below the threshold is UNSETTLED."""
     probes = _prepared(derive(probes, name="''"), "run")
     offers = _prepared(derive(offers, name="''"), "valid_from", "valid_to")
-    decided = _concluded(_with_best_keys(probes, offers, few_probes=False), _holders(offers))
-    strong = f"confidence >= {rules.MATCH_THRESHOLD}D"
-    return derive(decided, decision=f"IF({strong}, decision, 'UNSETTLED')")
+    keyed = materialize(_with_best_keys(probes, offers, settings, few_probes=False))
+    decided = _concluded(keyed, _holders(offers), settings)
+    return derive(decided, decision=f"IF({settings.is_sure('confidence')}, decision, 'UNSETTLED')")
 
 
 def filed_offers(offers: DataFrame) -> DataFrame:
@@ -90,41 +100,122 @@ def _prepared(listings: DataFrame, *moments: str) -> DataFrame:
     return rules.with_folded_name(listings.selectExpr("*", *timeless))
 
 
-def _with_best_keys(probes: DataFrame, offers: DataFrame, few_probes: bool) -> DataFrame:
+def _are_few(probes: DataFrame, offers: DataFrame) -> bool:
+    weights = probes.selectExpr(f"{_PRUNING_RATIO} AS weight").union(offers.selectExpr("-1"))
+    return bool(weights.selectExpr("sum(weight) < 0").first()[0])
+
+
+def _with_best_keys(
+    probes: DataFrame, offers: DataFrame, settings: MatchSettings, few_probes: bool
+) -> DataFrame:
     """Add each probe's best score, the keys that give it, and their offers' count and tag."""
     identity = [column for column in probes.columns if column not in rules.MATCH_FIELDS]
-    tagged = derive(probes, probe=keys.hash128(*identity))
+    tagged, lookups = derive(probes, probe=keys.hash128(*identity)), keys.lookups(settings)
+    scores = sorted({score for *_, score in lookups}, reverse=True)
     measures = {"offers": "sum", "high": "bit_xor", "low": "bit_xor"}
     by_score = {
         f"_{name}_{tier}": f"{total}(IF(score = {score}D, {name}, NULL))"
         for name, total in measures.items()
-        for tier, score in enumerate(keys.SCORES)
+        for tier, score in enumerate(scores)
     }
-    hits = summarize(_occupied_keys(tagged, offers, few_probes), ["probe"], **by_score)
+    cases = [(holds, key, f"{score}D") for holds, key, score in lookups]
+    questions = fan_out(tagged, ["match_key", "score"], cases)
+    occupied = _occupied_keys(questions, offers, keys.FILINGS, few_probes)
 
     def at_best_score(value: str) -> str:
         tiers = (
             f"WHEN _offers_{tier} > 0 THEN {value.format(tier=tier, score=score)}"
-            for tier, score in enumerate(keys.SCORES)
+            for tier, score in enumerate(scores)
         )
         return f"CASE {' '.join(tiers)} END"
 
+    def best_keys(of_name: bool) -> str:
+        tied = (
+            f"IF({holds} AND confidence = {score}, array({key}), array())"
+            for holds, key, score in cases
+            if (key == keys.NAME) == of_name
+        )
+        return f"concat({', '.join(tied)})"
+
     best = derive(
-        tagged.join(hits, "probe", "left"),
+        tagged.join(summarize(occupied, ["probe"], **by_score), "probe", "left"),
         confidence=at_best_score("{score}D"),
         candidate_count=f"coalesce({at_best_score('_offers_{tier}')}, 0)",
         high=at_best_score("_high_{tier}"),
         low=at_best_score("_low_{tier}"),
     )
-    tied = ", ".join(
-        f"IF({holds} AND confidence = {score}D, array({key}), array())"
-        for holds, key, score in keys.LOOKUPS
+    return derive(best, code_keys=best_keys(False), name_keys=best_keys(True)).drop(*by_score)
+
+
+def _closest_names(
+    probes: DataFrame, links: DataFrame, offers: DataFrame, settings: MatchSettings, few: bool
+) -> DataFrame:
+    """Each probe's best score by a similar name on offer, and those offers' keys, count and tag."""
+    questions = derive(
+        probes.join(links, list(NAME)),
+        match_key=keys.name_key("candidate"),
+        score=f"similarity * {settings.name_weight}D",
+    )
+    occupied = _occupied_keys(questions.where("score > 0"), offers, [keys.NAME_FILING], few)
+    ranked = derive(occupied, top="max(score) OVER (PARTITION BY probe)")
+    return summarize(
+        ranked.where(f"top - score < {TIE_MARGIN}D"),
+        ["probe"],
+        similar="struct(max(score) AS score, sum(offers) AS offers, bit_xor(high) AS high,"
+        " bit_xor(low) AS low, sort_array(collect_list(match_key)) AS keys)",
     )
-    return derive(best, tied_keys=f"concat({tied})").drop("probe", *by_score)
 
 
-def _occupied_keys(probes: DataFrame, offers: DataFrame, few_probes: bool) -> DataFrame:
-    """``(probe, score, offers, high, low)`` for each lookup that finds another supplier's offer.
+def _with_better(keyed: DataFrame, closest: DataFrame) -> DataFrame:
+    """Let similar names replace the best keys where they score more, and join them in a tie."""
+    lead = "similar.score - coalesce(confidence, -1)"
+
+    def combined(own: str, by_name: str, operator: str) -> str:
+        return f"""CASE WHEN {lead} >= {TIE_MARGIN}D THEN similar.{by_name}
+                        WHEN {lead} > -{TIE_MARGIN}D THEN {own} {operator} similar.{by_name}
+                        ELSE {own} END"""
+
+    return derive(
+        keyed.join(closest, "probe", "left"),
+        confidence="greatest(confidence, similar.score)",
+        candidate_count=combined("candidate_count", "offers", "+"),
+        code_keys=f"IF({lead} >= {TIE_MARGIN}D, array(), code_keys)",
+        name_keys=combined("name_keys", "keys", "||"),
+        **{half: combined(half, half, "^") for half in _HALVES},
+    ).drop("similar")
+
+
+def _codes_can_tie_with_names(settings: MatchSettings) -> bool:
+    lowest, highest = settings.name_weight * settings.min_similarity, settings.name_weight
+    scores = (score for _, key, score in keys.lookups(settings) if key != keys.NAME)
+    return any(lowest - TIE_MARGIN < score < highest + TIE_MARGIN for score in scores)
+
+
+def _without_double_counts(scored: DataFrame, offers: DataFrame) -> DataFrame:
+    """Take off once more the offers that are in a tie both by a code and by their name."""
+    by_code = scored.selectExpr("*", "explode(code_keys) AS code_key")
+    questions = derive(
+        by_code.selectExpr("*", "explode(name_keys) AS name_key"),
+        match_key=keys.hash128("code_key", "name_key"),
+        score="confidence",
+    )
+    filings = [(holds, keys.hash128(key, keys.NAME)) for holds, key in keys.CODE_FILINGS]
+    doubles = summarize(
+        _occupied_keys(questions, offers, filings, few_questions=True),
+        ["probe"],
+        twice="struct(sum(offers) AS offers, bit_xor(high) AS high, bit_xor(low) AS low)",
+    )
+    return derive(
+        scored.join(materialize(doubles), "probe", "left"),
+        candidate_count="candidate_count - coalesce(twice.offers, 0)",
+        **{half: f"{half} ^ coalesce(twice.{half}, 0)" for half in _HALVES},
+    ).drop("twice")
+
+
+def _occupied_keys(
+    lookups: DataFrame, offers: DataFrame, filings: Sequence[Sequence[str]], few_questions: bool
+) -> DataFrame:
+    """The lookups of a ``match_key`` that find other suppliers' ``offers``, with their tag.
 
     Lookups and the comings and goings of offers are merged into one timeline per key. What stands
     under the key at a lookup, less what its own supplier has there, is what it finds. On the
@@ -132,14 +223,11 @@ def _occupied_keys(probes: DataFrame, offers: DataFrame, few_probes: bool) -> Da
     """
     shared = ("match_key.high AS key_high", "match_key.low AS key_low", "supplier")
     key = ["key_high", "key_low"]
-    lookups = [(holds, match_key, f"{score}D") for holds, match_key, score in keys.LOOKUPS]
-    questions = fan_out(probes, ["match_key", "score"], lookups).selectExpr(
-        *shared, "run", "0 AS change", "probe.*", "score"
-    )
-    filed = fan_out(derive(offers, tag=_TAG), ["match_key"], keys.FILINGS)
+    questions = lookups.selectExpr(*shared, "run", "0 AS change", "probe.*", "score")
+    filed = fan_out(derive(offers, tag=_TAG), ["match_key"], filings)
     moves = "stack(2, valid_from, 1, valid_to, -1) AS (run, change)"
     events = filed.selectExpr(*shared, moves, "tag.*").where("change = 1 OR run IS NOT NULL")
-    if few_probes:
+    if few_questions:
         events = among(events, questions, key)
 
     def totals(scope: str) -> dict[str, Measure]:
@@ -155,6 +243,7 @@ def _occupied_keys(probes: DataFrame, offers: DataFrame, few_probes: bool) -> Da
     )
     return timeline.where("change = 0 AND all_offers > own_offers").selectExpr(
         "struct(high, low) AS probe",
+        "struct(key_high AS high, key_low AS low) AS match_key",
         "score",
         "all_offers - own_offers AS offers",
         *(f"all_{half} ^ own_{half} AS {half}" for half in _HALVES),
@@ -167,14 +256,17 @@ def _holders(offers: DataFrame) -> DataFrame:
     )
 
 
-def _concluded(scored: DataFrame, holders: DataFrame) -> DataFrame:
-    """Add the decision, and name the one candidate of each MATCH by its tag."""
-    decided = derive(scored, decision=rules.decision())
-    return derive(
-        decided.join(holders.distinct(), list(_HALVES), "left"),
-        canonical_supplier="IF(decision = 'MATCH', canonical_supplier, NULL)",
-        canonical_id="IF(decision = 'MATCH', canonical_id, NULL)",
-    ).drop(*_HALVES)
+def _concluded(scored: DataFrame, holders: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Add the decision. Only a MATCH goes through the join that names its candidate by the tag."""
+    decided = derive(
+        scored,
+        decision=rules.decision(settings),
+        tied_keys="concat(code_keys, name_keys)",
+        tie_tag="struct(high, low)",
+    ).drop("probe", "code_keys", "name_keys")
+    named = lookup(decided.where("decision = 'MATCH'"), holders.distinct(), _HALVES)
+    others = decided.where("decision <> 'MATCH'")
+    return named.unionByName(others, allowMissingColumns=True).drop(*_HALVES)
 
 
 def with_candidates(
@@ -196,10 +288,13 @@ def with_candidates(
                                       AND coalesce(_offer.valid_from < _tie.run, true)
                                       AND coalesce(_tie.run < _offer.valid_to, true))"""
     parts = tiled.selectExpr(f"inline(transform(asking, _tie -> (_tie, {rivals}))) AS (tie, part)")
+    # An offer that is tied by a code and by its name comes twice, and is listed once.
+    found = "sort_array(flatten(collect_list(arrays_zip(part.external_id, part.supplier))))"
+    once = "filter(_found, (_offer, _at) -> NOT _offer <=> get(_found, _at - 1)).external_id"
     lists = summarize(
         parts,
         ["tie"],
-        candidates="sort_array(flatten(collect_list(part.external_id)))",
+        candidates=let("_found", found, once),
         leader="min(array_min(part))",
     )
     listed = lookup(tied, lists.hint("merge"), ["tie"]).drop("tie")

@@ -5,7 +5,7 @@ A key is carried as a 128-bit hash of its kind and its values, which keeps shuff
 
 from __future__ import annotations
 
-from skuloom.matching import rules
+from skuloom.matching.rules import TIE_MARGIN, MatchSettings
 
 MATCH_KEY_TYPE = "STRUCT<high: BIGINT, low: BIGINT>"
 
@@ -26,6 +26,7 @@ def name_key(name: str) -> str:
 SKU = hash128("'sku'", "sku")
 MAKER_SKU = hash128("'maker sku'", "brand", "manufacturer_sku")
 BOTH_SKUS = hash128("'both skus'", "sku", "brand", "manufacturer_sku")
+NAME = name_key("name")
 
 HAS_SKU = "sku <> ''"
 HAS_SKU_AND_BRAND = "sku <> '' AND brand <> ''"
@@ -34,24 +35,36 @@ HAS_BOTH_SKUS = f"{HAS_SKU} AND {HAS_MAKER_SKU}"
 HAS_NAME = "name <> ''"
 
 # When an offer is filed under which key.
-FILINGS = (
+CODE_FILINGS = (
     (HAS_BOTH_SKUS, BOTH_SKUS),
     (HAS_SKU, sku_key("brand")),
     (HAS_SKU, SKU),
     (HAS_MAKER_SKU, MAKER_SKU),
-    (HAS_NAME, name_key("name")),
 )
-
-# When a probe looks up which key, and what the offers there score provided that all better keys
-# are unoccupied. Keys with one score never hold the same offer.
-LOOKUPS = (
-    (HAS_BOTH_SKUS, BOTH_SKUS, rules.SKU_WEIGHT + rules.MAKER_SKU_WEIGHT),
-    (f"{HAS_SKU} AND brand = ''", SKU, rules.SKU_WEIGHT),
-    (HAS_SKU_AND_BRAND, sku_key("brand"), rules.SKU_WEIGHT),
-    (HAS_SKU_AND_BRAND, sku_key("''"), rules.SKU_WEIGHT),
-    (HAS_MAKER_SKU, MAKER_SKU, rules.MAKER_SKU_WEIGHT),
-    (HAS_NAME, name_key("name"), rules.NAME_WEIGHT),
-    (HAS_SKU_AND_BRAND, SKU, rules.SKU_WEIGHT - rules.BRAND_CONFLICT_PENALTY),
-)
-
-SCORES = sorted({score for _, _, score in LOOKUPS}, reverse=True)
+NAME_FILING = (HAS_NAME, NAME)
+FILINGS = (*CODE_FILINGS, NAME_FILING)
+
+
+def lookups(settings: MatchSettings) -> list[tuple[str, str, float]]:
+    """When a probe looks up which key, and what offers score there if no better key is occupied.
+
+    Keys of codes with one score never hold the same offer. So a key whose offers would score no
+    more than under a wider one is left out.
+    """
+    sku, maker = settings.sku_weight, settings.maker_sku_weight
+    clash = sku - settings.brand_conflict_penalty
+    listed = [
+        (f"{HAS_SKU} AND brand = ''", SKU, sku),
+        (HAS_MAKER_SKU, MAKER_SKU, maker),
+        (HAS_NAME, NAME, settings.name_weight),
+        (HAS_SKU_AND_BRAND, SKU, clash),
+    ]
+    if min(sku, maker) >= TIE_MARGIN:
+        listed.append((HAS_BOTH_SKUS, BOTH_SKUS, sku + maker))
+    if sku - clash >= TIE_MARGIN:
+        listed += [(HAS_SKU_AND_BRAND, sku_key(brand), sku) for brand in ("brand", "''")]
+    scores = [score for *_, score in listed]
+    return [
+        (holds if score > 0 else "false", key, max(x for x in scores if x - score < TIE_MARGIN))
+        for holds, key, score in listed
+    ]

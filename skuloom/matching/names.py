@@ -1,138 +1,211 @@
 """Similar names within a brand.
 
 At a threshold of 0.72 nearly any two names share a short piece, so no join on pieces is both
-lossless and selective. Instead a brand is cut into bounded tiles that spread over the cluster.
-In a tile, matrix bounds rule out almost every pair, and only true hits ever become rows.
+lossless and selective. Instead a brand's distinct names are cut into bounded tiles that spread over
+the cluster. In a tile, matrix bounds rule out almost every pair, and only true hits become rows.
+Listings are joined to those links afterwards, and a store remembers them for its next commit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
 
-from skuloom.functions.sql import derive, derive_once, summarize
+from skuloom.functions.product import KEY
+from skuloom.functions.sql import derive, derive_once, fan_out, summarize
 from skuloom.matching import tile_search
-from skuloom.matching.rules import NAME_WEIGHT, TIE_MARGIN, with_folded_name
-from skuloom.operators.changes import sortable_run
-from skuloom.operators.pairing import tiles
-from skuloom.operators.skew import group_limit, is_small, lookup, reusable
+from skuloom.matching.rules import STANDARD, with_folded_name
+from skuloom.operators.pairing import half_tiles, tiles
+from skuloom.operators.sequences import running_sum, scan
+from skuloom.operators.skew import among, group_limit, lookup, task_count
+from skuloom.scratch import materialize
+from skuloom.store import Table, Transaction
 
 TILE_ROWS = 2048
 
 # MinHash banding of character trigrams, for the approximate search. Two names that share half of
-# their trigrams meet in some band 99% of the time.
-BANDS = 16
-HASHES_PER_BAND = 2
-
+# their trigrams meet in some band 99% of the time, and two that share a tenth 3% of the time.
+BANDS = 32
+HASHES_PER_BAND = 3
+
+NAME = ("brand", "name")
+NAME_LINKS = Table(
+    "name_links",
+    ("brand STRING", "name STRING", "candidate STRING", "similarity DOUBLE"),
+    key=(*NAME, "candidate"),
+)
+# Both numbers are store versions. A name has met all that are on offer since it was last asked.
+KNOWN_NAMES = Table(
+    "known_names",
+    ("brand STRING", "name STRING", "offered_since BIGINT", "asked_in BIGINT"),
+    key=NAME,
+)
+
+_LINK_FLOOR = "name_link_floor"
+_LISTINGS_PER_CHUNK = 256
 _EPOCHS_PER_GROUP_LIMIT = 10
 
 
 def name_pairs(listings: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Every ordered pair of different suppliers with one brand and similar names."""
-    named = with_folded_name(listings.where("name <> ''"))
-    return _similar_in_cells(derive(named, cells="array(0)"), tile_rows)
+    chunks = _by_name(listings)
+    names = chunks.where("chunk = 0").selectExpr("brand", "struct(name) AS entry")
+    return _listing_pairs(chunks, half_tiles(names, ["brand"], tile_rows))
 
 
-def approximate_name_pairs(
-    listings: DataFrame, exact_up_to: int = 4 * TILE_ROWS, cell_rows: int = 256
-) -> DataFrame:
+def approximate_name_pairs(listings: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Most rows of ``name_pairs``, and all with equal names, at a fraction of the comparisons.
 
-    A brand with more than ``exact_up_to`` listings is hashed into cells of about ``cell_rows``,
-    once per MinHash band, and searched only within cells. A smaller one is cheaper to search whole.
+    Two names are compared if they agree in a MinHash band, which depends on no other product.
     """
-    named = listings.where("name <> ''")
-    sizes = summarize(named, ["brand"], brand_size="count(*)")
-    sized = with_folded_name(lookup(named, sizes.where(f"brand_size > {exact_up_to}"), ["brand"]))
+    chunks = _by_name(listings)
+    return _listing_pairs(chunks, band_tiles(chunks.where("chunk = 0"), tile_rows))
+
+
+def band_tiles(names: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Tiles of the distinct names that share a bucket; a large bucket is cut up, never dropped."""
     trigram = "xxhash64(substr(concat(' ', name, ' '), _at, 3))"
     trigrams = f"transform(sequence(1, length(name)), _at -> {trigram})"
     minima = ", ".join(
         f"array_min(transform(trigrams, _gram -> xxhash64(_gram, _band + {BANDS * row})))"
         for row in range(HASHES_PER_BAND)
     )
-    cell = f"int(pmod(xxhash64({minima}), ceil(brand_size / {cell_rows})))"
-    cells = f"transform(sequence(1, {BANDS}), _band -> {cell})"
-    hashed = derive_once(sized, trigrams=f"IF(brand_size IS NULL, NULL, {trigrams})")
-    placed = derive(hashed, cells=f"IF(brand_size IS NULL, array(0), {cells})")
-    return _similar_in_cells(reusable(placed.drop("trigrams")), TILE_ROWS)
-
-
-def _similar_in_cells(listings: DataFrame, tile_rows: int) -> DataFrame:
-    row = "struct(name, supplier, external_id, slice(cells, 1, band) AS earlier)"
-    placed = listings.selectExpr("*", "posexplode(cells) AS (band, cell)")
-    cell = ["brand", "band", "cell"]
-    both_sides = placed.selectExpr(*cell, f"{row} AS asking", f"{row} AS offered")
-    tiled = tiles(both_sides, cell, tile_rows).drop(*cell)
-    result = _entries_of(tiled, "asking", "offered", then="similarity DOUBLE")
-    return tiled.mapInArrow(tile_search.all_similar, result).selectExpr(
-        "asking.supplier",
-        "asking.external_id",
-        "offered.supplier AS candidate_supplier",
-        "offered.external_id AS candidate_id",
+    signed = derive_once(names.select(*NAME), trigrams=trigrams).selectExpr(
+        *NAME, f"transform(sequence(1, {BANDS}), _band -> hash({minima})) AS buckets"
+    )
+    placed = materialize(signed).selectExpr("*", "posexplode(buckets) AS (band, bucket)")
+    bucket = ["brand", "band", "bucket"]
+    entry = "struct(name, slice(buckets, 1, band) AS earlier) AS entry"
+    return half_tiles(placed.selectExpr(*bucket, entry), bucket, tile_rows)
+
+
+def _by_name(listings: DataFrame) -> DataFrame:
+    """The listings of each folded name, in numbered chunks of bounded size."""
+    named = with_folded_name(listings.where("name <> ''").select(*KEY, *NAME))
+    placed = scan(named, NAME, KEY, {"place": running_sum("1")})
+    chunks = summarize(
+        derive(placed, chunk=f"(place - 1) DIV {_LISTINGS_PER_CHUNK}"),
+        [*NAME, "chunk"],
+        members="collect_list(struct(supplier, external_id))",
+        sole="IF(min(supplier) = max(supplier), min(supplier), NULL)",
+    )
+    return materialize(chunks)
+
+
+def _listing_pairs(chunks: DataFrame, tiled: DataFrame) -> DataFrame:
+    equal = chunks.where("chunk = 0 AND size(members) > 1").selectExpr(*NAME, "name", "1D")
+    links = _search(tiled, STANDARD.min_similarity, both_ways=True).union(equal)
+    others = chunks.selectExpr("brand", "name AS candidate", "members AS rivals", "sole AS rival")
+    met = links.join(chunks, list(NAME)).join(others, ["brand", "candidate"])
+    # Pairs of chunks are dealt out before they multiply, so a common name fills many tasks.
+    dealt = met.where("coalesce(sole <> rival, true)").repartition(task_count(chunks))
+    pairs = dealt.selectExpr("*", "inline(members)").selectExpr(
+        *KEY,
+        "inline(rivals) AS (candidate_supplier, candidate_id)",
         "similarity",
-        "asking.name = offered.name AS same_name",
+        "name = candidate AS same_name",
     )
+    return pairs.where("supplier <> candidate_supplier")
 
 
-def closest_names(probes: DataFrame, offers: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The top name ``score`` of each distinct ``(supplier, run, brand, name)`` that has one.
+def _search(tiled: DataFrame, floor: float, both_ways: bool) -> DataFrame:
+    search = partial(tile_search.similar_names, floor, both_ways)
+    return tiled.select("brand", "asking", "offered").mapInArrow(search, NAME_LINKS.schema)
 
-    Also gives the ``names`` tied at that score and the number of ``listings`` that bear them.
-    Names must be case-folded. Copies on either side are merged before anything is compared.
+
+def name_links(
+    probes: DataFrame,
+    offers: DataFrame,
+    floor: float,
+    memory: Transaction | None = None,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """The distinct ``NAME_LINKS`` from each probe's name to every unequal one that may be on offer.
+
+    Names must be case-folded. With ``memory``, pairs that its store has compared are not compared
+    again, and the new ones are recorded in that transaction.
     """
-    probes, offers = with_epochs(probes, offers)
-    block = ["brand", "epoch"]
-    moment = f"{sortable_run('run', '0')} AS moment"
-    span = f"{sortable_run('valid_from', '')} AS since, {sortable_run('valid_to', '~')} AS until"
-    asking = probes.selectExpr(*block, f"struct(name, supplier, {moment}, run, brand) AS asking")
-    offered = offers.selectExpr(*block, f"struct(name, supplier, {span}) AS offered")
-    rows = asking.unionByName(offered, allowMissingColumns=True)
-    named = rows.where("coalesce(asking.name, offered.name) <> ''")
-    distinct = summarize(named, [*block, "asking", "offered"], listings="count(*)").selectExpr(
-        *block, "asking", "IF(offered IS NULL, NULL, struct(offered.*, listings)) AS offered"
-    )
-    tiled = tiles(reusable(distinct), block, tile_rows).drop(*block)
-    found = "similarity DOUBLE, listings BIGINT, names ARRAY<STRING>"
-    per_tile = tiled.mapInArrow(tile_search.most_similar, _entries_of(tiled, "asking", then=found))
-    ranked = derive(per_tile, top="max(similarity) OVER (PARTITION BY asking)")
-    best = summarize(
-        ranked.where(f"(top - similarity) * {NAME_WEIGHT}D < {TIE_MARGIN}D"),
-        ["asking"],
-        score=f"max(similarity) * {NAME_WEIGHT}D",
-        listings="sum(listings)",
-        names="sort_array(array_distinct(flatten(collect_list(names))))",
+    offers = offers.where("name <> ''")
+    if divided := with_epochs(probes, offers):
+        uses = _uses(*divided, keys=["brand", "epoch", "name"])
+        return _compared(materialize(uses), ["brand", "epoch"], floor, tile_rows).distinct()
+    if memory is None:
+        return _compared(materialize(_uses(probes, offers)), ["brand"], floor, tile_rows)
+    return _remembered(probes, offers, floor, memory, tile_rows)
+
+
+def _uses(probes: DataFrame, offers: DataFrame, keys: Sequence[str] = NAME) -> DataFrame:
+    """Each distinct name once, and whether it is ``asked`` for and ``offered``."""
+    both = probes.selectExpr(*keys, "true AS asks").union(offers.selectExpr(*keys, "false"))
+    return summarize(both, keys, asked="bool_or(asks)", offered="NOT bool_and(asks)")
+
+
+def _compared(uses: DataFrame, block: list[str], floor: float, tile_rows: int) -> DataFrame:
+    sides = uses.selectExpr(
+        *block,
+        "IF(asked, struct(name), NULL) AS asking",
+        "IF(offered, struct(name), NULL) AS offered",
     )
-    return best.selectExpr("asking.* EXCEPT (moment)", "score", "listings", "names")
+    return materialize(_search(tiles(sides, block, tile_rows), floor, both_ways=False))
 
 
-def with_epochs(probes: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _remembered(
+    probes: DataFrame, offers: DataFrame, floor: float, memory: Transaction, tile_rows: int
+) -> DataFrame:
+    store, now = memory.store, memory.version
+    if store.mark(_LINK_FLOOR) != floor:
+        uses = materialize(_uses(probes, offers))
+        links = _compared(uses, ["brand"], floor, tile_rows)
+        since, asked_in = (f"IF({use}, {now}, NULL)" for use in ("offered", "asked"))
+        memory.replace(KNOWN_NAMES, derive(uses, offered_since=since, asked_in=asked_in))
+        memory.replace(NAME_LINKS, links)
+        memory.set_mark(_LINK_FLOOR, floor)
+        return links
+
+    current = _uses(probes, among(offers, probes, ["brand"]))
+    known = among(store.read(KNOWN_NAMES), probes, ["brand"])
+    joined = current.join(known, list(NAME), "full").fillna(False, ["asked", "offered"])
+    uses = materialize(derive(joined, since=f"IF(offered, coalesce(offered_since, {now}), NULL)"))
+    # A name that is asked for the first time meets all offers; the others only the newer ones.
+    horizons = summarize(uses.where("asked"), ["brand"], horizon="min(asked_in)")
+    rounds = [
+        ("true", "true", "asked AND asked_in IS NULL", "offered"),
+        ("asked OR since > horizon", "false", "asked AND asked_in IS NOT NULL", "since > horizon"),
+    ]
+    due = fan_out(lookup(uses, horizons, ["brand"]), ["first_time", "asks", "answers"], rounds)
+    entered = derive(due, asked="asks", offered="answers")
+    links = _compared(entered, ["brand", "first_time"], floor, tile_rows)
+    moved = uses.where("asked OR NOT since <=> offered_since")
+    stamped = derive(moved, offered_since="since", asked_in=f"IF(asked, {now}, asked_in)")
+    memory.upsert(KNOWN_NAMES, stamped)
+    memory.upsert(NAME_LINKS, links)
+    return among(store.read_log(NAME_LINKS), probes, NAME).unionByName(links).distinct()
+
+
+def with_epochs(probes: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame] | None:
     """Add an ``epoch`` to both sides, such that a probe shares its own with every live offer.
 
     Without this, a long history of short-lived offers would be compared from end to end. An epoch
-    is at least twice the mean life of an offer, so offers are repeated 1.5 times on average.
+    is at least twice the mean life of an offer, so offers are repeated 1.5 times on average, and
+    holds enough probes to fill its tiles. The result is None if that makes just one epoch.
     """
-    undivided = derive(probes, epoch="0L"), derive(offers, epoch="0L")
-    if is_small(probes):
-        return undivided
     time = "unix_seconds({}.started_at)".format
     asked = probes.selectExpr(f"min({time('run')})", f"max({time('run')})", "count(run)")
     first, last, timed = asked.first()
-    if not timed:
-        return undivided
+    most_epochs = timed * _EPOCHS_PER_GROUP_LIMIT / group_limit(probes)
+    if most_epochs <= 1:
+        return None
     spans = derive(
         offers,
         _since=f"greatest({time('valid_from')}, {first}L) - {first}L",
         _until=f"least({time('valid_to')}, {last}L) - {first}L",
     ).where("_since <= _until")
     life = spans.selectExpr("avg(_until - _since)").first()[0] or 0
-    # Epochs with few probes would only make for many tiny tiles.
-    well_filled = (last - first) * group_limit(probes) / _EPOCHS_PER_GROUP_LIMIT / timed
-    length = int(max(2 * life, well_filled)) + 1
+    length = int(max(2 * life, (last - first) / most_epochs)) + 1
+    if length > last - first:
+        return None
     epochs = f"explode(sequence(_since DIV {length}, _until DIV {length})) AS epoch"
     dated = derive(probes, epoch=f"({time('run')} - {first}L) DIV {length}")
     return dated, spans.selectExpr("* EXCEPT (_since, _until)", epochs)
-
-
-def _entries_of(tiled: DataFrame, *sides: str, then: str) -> StructType:
-    entries = [StructField(side, tiled.schema[side].dataType.elementType) for side in sides]
-    return StructType([*entries, *StructType.fromDDL(then)])

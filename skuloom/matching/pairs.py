@@ -10,7 +10,7 @@ from skuloom.matching import keys, rules
 from skuloom.matching.names import name_pairs
 from skuloom.operators.pairing import cross_owner_pairs
 from skuloom.operators.sequences import running_sum, scan
-from skuloom.operators.skew import reusable
+from skuloom.scratch import materialize
 
 PAIR = (*KEY, "candidate_supplier", "candidate_id")
 KEY_EVIDENCE = tuple(rules.key_evidence("a", "b"))
@@ -39,9 +39,9 @@ def scored_pairs(listings: DataFrame) -> DataFrame:
         PAIR,
         **{flag: f"bool_or({flag})" for flag in KEY_EVIDENCE},
         similar_name="count(similarity) > 0",
-        score=f"greatest(max(score), max(similarity) * {rules.NAME_WEIGHT}D)",
+        score=f"greatest(max(score), max(similarity) * {rules.STANDARD.name_weight}D)",
     )
-    scored = reusable(merged.selectExpr(*PAIR, "score", f"{rules.reasons()} AS reasons"))
+    scored = materialize(merged.selectExpr(*PAIR, "score", f"{rules.reasons()} AS reasons"))
     order = ["score DESC", "candidate_id", "candidate_supplier"]
     ranked = scan(scored, KEY, order, {"candidate_rank": running_sum("1")})
     return derive(ranked, candidate_rank="int(candidate_rank)")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+from math import isfinite
 
 from pyspark.sql import DataFrame
 
@@ -11,15 +13,47 @@ from skuloom.functions.sql import derive
 
 MATCH_FIELDS = ("sku", "manufacturer_sku", "brand", "name")
 
-# Weights of the evidence, and the thresholds of a decision.
-SKU_WEIGHT = 1.0
-MAKER_SKU_WEIGHT = 0.8
-BRAND_CONFLICT_PENALTY = 0.7
-MIN_SIMILARITY = 0.72
-NAME_WEIGHT = 0.65
-MATCH_THRESHOLD = 0.8
+# Scores that differ by less than this are equal.
 TIE_MARGIN = 1e-9
 
+
+@dataclass(frozen=True)
+class MatchSettings:
+    """The weights of the evidence, and the thresholds of a similar name and of a sure match."""
+
+    sku_weight: float = 1.0
+    maker_sku_weight: float = 0.8
+    brand_conflict_penalty: float = 0.7
+    name_weight: float = 0.65
+    min_similarity: float = 0.72
+    match_threshold: float = 0.8
+
+    def __post_init__(self) -> None:
+        if not all(isfinite(value) and value >= 0 for value in astuple(self)):
+            raise ValueError(f"weights and thresholds must be finite and not negative: {self}")
+        if self.min_similarity > 1:
+            raise ValueError(f"no similarity exceeds 1: {self}")
+
+    @classmethod
+    def parse(cls, given: str) -> MatchSettings:
+        """One of the ``NAMED_SETTINGS``, or the six values parted by commas."""
+        if given in NAMED_SETTINGS:
+            return NAMED_SETTINGS[given]
+        if given.count(",") + 1 != len(astuple(STANDARD)):
+            raise ValueError(f"give six numbers or one of {list(NAMED_SETTINGS)}, not {given!r}")
+        return cls(*map(float, given.split(",")))
+
+    def is_sure(self, confidence: str) -> str:
+        return f"{confidence} > {self.match_threshold - TIE_MARGIN}D"
+
+
+STANDARD = MatchSettings()
+NAMED_SETTINGS = {
+    "standard": STANDARD,
+    "strict": MatchSettings(1.0, 0.8, 1.0, 0.65, 0.85, 1.5),
+    "lenient": MatchSettings(0.9, 1.0, 0.1, 0.95, 0.68, 0.75),
+}
+
 # The kinds of evidence by column name, with the reason that each gives, in reporting order.
 REASONS = {
     "same_sku": "normalized_sku",
@@ -58,10 +92,11 @@ def key_evidence(a: str, b: str) -> dict[str, str]:
 
 
 def key_score() -> str:
-    """The score of the ``key_evidence`` columns in the current row."""
+    """The standard score of the ``key_evidence`` columns in the current row."""
     return (
-        f"IF(same_sku, {SKU_WEIGHT}D, 0) + IF(same_maker_sku, {MAKER_SKU_WEIGHT}D, 0)"
-        f" - IF(brand_conflict, {BRAND_CONFLICT_PENALTY}D, 0)"
+        f"IF(same_sku, {STANDARD.sku_weight}D, 0)"
+        f" + IF(same_maker_sku, {STANDARD.maker_sku_weight}D, 0)"
+        f" - IF(brand_conflict, {STANDARD.brand_conflict_penalty}D, 0)"
     )
 
 
@@ -71,8 +106,8 @@ def reasons() -> str:
     return f"array_compact(array({given}))"
 
 
-def decision() -> str:
+def decision(settings: MatchSettings) -> str:
     """The decision for the ``confidence`` and ``candidate_count`` in the current row."""
     return f"""CASE WHEN confidence IS NULL THEN 'NO_MATCH'
-                    WHEN confidence >= {MATCH_THRESHOLD}D AND candidate_count = 1 THEN 'MATCH'
+                    WHEN {settings.is_sure("confidence")} AND candidate_count = 1 THEN 'MATCH'
                     ELSE 'MANUAL_REVIEW' END"""

@@ -3,120 +3,55 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from skuloom.functions.similarity import similarity, upper_bounds
 from skuloom.functions.workers import ship_with_tasks
-from skuloom.matching.rules import MIN_SIMILARITY, NAME_WEIGHT, TIE_MARGIN
 
 ship_with_tasks(__name__)
 
+_WORTH_BOUNDING = 6
+_LINKS_PER_BATCH = 10_000
 
-class _Tile:
-    """Two sides of rows with ``name`` and ``supplier``; each distinct name is handled once."""
 
-    def __init__(self, asking: pa.StructArray, offered: pa.StructArray) -> None:
-        self.asking, self.offered = asking, offered
-        names, self.name_of = _distinct(asking.field("name"))
-        candidates, self.candidate_of = _distinct(offered.field("name"))
-        self.candidates = candidates
-        self.bounds = upper_bounds(names, candidates, MIN_SIMILARITY)
-        self.measure = cache(lambda name, other: similarity(names[name], candidates[other]))
+def similar_names(
+    floor: float, both_ways: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """``(brand, name, candidate, similarity)`` for the unequal names that reach ``floor``.
 
-    def plausible_pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The places of rows of different suppliers whose names the bounds do not rule out."""
-        plausible = (self.bounds >= MIN_SIMILARITY).take(self.candidate_of, axis=1)[self.name_of]
-        rows, columns = np.nonzero(plausible)
-        own, others = _ranks(self.asking.field("supplier"), self.offered.field("supplier"))
-        foreign = own[rows] != others[columns]
-        return rows[foreign], columns[foreign]
-
-
-def _distinct(values: pa.Array) -> tuple[list[str], np.ndarray]:
-    encoded = values.dictionary_encode()
-    return encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
-
-
-def _ranks(*columns: pa.Array) -> list[np.ndarray]:
-    """Integers that compare like the texts, across all the columns."""
-    ranks = pc.rank(pa.concat_arrays(columns), tiebreaker="dense").to_numpy()
-    return np.split(ranks, np.cumsum([len(column) for column in columns[:-1]]))
-
-
-def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tile]:
-    for batch in batches:
-        for asking, offered in zip(batch["asking"], batch["offered"], strict=True):
-            yield _Tile(asking.values, offered.values)
-
-
-def all_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every pair of different suppliers that reaches the minimum similarity.
-
-    Rows list the ``earlier`` cells in which they were searched; two that met there are skipped.
-    """
-    for tile in _tiles(batches):
-        rows, columns = tile.plausible_pairs()
-        cells = (
-            side.field("earlier").flatten().to_numpy().reshape(len(side), -1).T
-            for side in (tile.asking, tile.offered)
-        )
-        for own, others in zip(*cells, strict=True):
-            apart = own[rows] != others[columns]
-            rows, columns = rows[apart], columns[apart]
-        names, candidates = tile.name_of[rows].tolist(), tile.candidate_of[columns].tolist()
-        values = np.fromiter(map(tile.measure, names, candidates), float)
-        similar = values >= MIN_SIMILARITY
-        if similar.any():
-            yield pa.record_batch(
-                {
-                    "asking": tile.asking.take(rows[similar]),
-                    "offered": tile.offered.take(columns[similar]),
-                    "similarity": values[similar],
-                }
-            )
-
-
-def most_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each asking row's most similar names among other suppliers' rows live at its ``moment``.
-
-    Offered rows are live between ``since`` and ``until``, and stand for a number of ``listings``.
+    A tile's ``asking`` names meet its ``offered`` ones, or each other if none are offered. The
+    bounds are symmetric, so ``both_ways`` costs only a second measurement of the few that are left.
     """
-    for tile in _tiles(batches):
-        moment, since, until = _ranks(
-            tile.asking.field("moment"), tile.offered.field("since"), tile.offered.field("until")
-        )
-        rows, columns = tile.plausible_pairs()
-        live = (since[columns] < moment[rows]) & (moment[rows] < until[columns])
-        rows, columns = rows[live], columns[live]
-        listings = np.zeros((len(tile.asking), len(tile.candidates)), np.int64)
-        weights = tile.offered.field("listings").to_numpy()
-        np.add.at(listings, (rows, tile.candidate_of[columns]), weights[columns])
-
-        found = []
-        for row in np.unique(rows):
-            top, tied = _best_of(tile, int(tile.name_of[row]), listings[row].nonzero()[0])
-            if tied:
-                names = [tile.candidates[candidate] for candidate in tied]
-                found.append((row, top, listings[row, tied].sum(), names))
-        if found:
-            rows, *results = map(pa.array, zip(*found, strict=True))
-            yield pa.record_batch(
-                [tile.asking.take(rows), *results], ["asking", "similarity", "listings", "names"]
-            )
-
-
-def _best_of(tile: _Tile, name: int, candidates: np.ndarray) -> tuple[float, list[int]]:
-    """Measure candidates by falling bound, until no further one can reach the best so far."""
-    margin = TIE_MARGIN / NAME_WEIGHT
-    bounds, top, measured = tile.bounds[name], MIN_SIMILARITY, {}
-    for candidate in candidates[np.argsort(-bounds[candidates])].tolist():
-        if bounds[candidate] < top - margin:
-            break
-        measured[candidate] = tile.measure(name, candidate)
-        top = max(top, measured[candidate])
-    floor = max(top - margin, MIN_SIMILARITY)
-    return top, [candidate for candidate, value in measured.items() if value >= floor]
+    links: list[dict] = []
+    for batch in batches:
+        for tile in zip(batch["brand"], batch["asking"], batch["offered"], strict=True):
+            brand, asking, offered = (value.as_py() for value in tile)
+            for pair in _plausible_pairs(asking, offered, floor):
+                for name, candidate in (pair, pair[::-1]) if both_ways else (pair,):
+                    if name != candidate and (alike := similarity(name, candidate)) >= floor:
+                        link = {"brand": brand, "name": name, "candidate": candidate}
+                        links.append(link | {"similarity": alike})
+                if len(links) >= _LINKS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(links)
+                    links = []
+    if links:
+        yield pa.RecordBatch.from_pylist(links)
+
+
+def _plausible_pairs(
+    asking: list[dict], offered: list[dict], floor: float
+) -> Iterator[tuple[str, str]]:
+    """Entries may list the ``earlier`` buckets that they were in; two that met there are skipped."""
+    sides = asking, offered or asking
+    names, candidates = ([entry["name"] for entry in side] for side in sides)
+    due = np.ones((len(names), len(candidates)), bool)
+    if not offered:
+        due = np.triu(due, 1)
+    earlier = (np.array([entry.get("earlier", ()) for entry in side]).T for side in sides)
+    for own, others in zip(*earlier, strict=True):
+        due &= own[:, None] != others
+    if np.count_nonzero(due) >= _WORTH_BOUNDING:
+        due &= upper_bounds(names, candidates, floor) >= floor
+    return ((names[row], candidates[column]) for row, column in zip(*due.nonzero(), strict=True))

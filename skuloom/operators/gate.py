@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from skuloom.functions import decimals, json_tokens, product
-from skuloom.functions.sql import derive
+from skuloom.functions.sql import derive, derive_once
 from skuloom.operators.sequences import group_sum, scan, windowed
 from skuloom.operators.skew import hot_groups
 from skuloom.scratch import materialize
@@ -20,17 +20,17 @@ _VERBATIM = ("external_id", "url", "source_updated_at")
 
 
 def inspect_items(rows: DataFrame, tokens: bool = False) -> DataFrame:
-    """Add the normalized product fields and a ``faults`` list for the JSON text in ``item``.
+    """Add the product fields, not yet normalized, and the ``faults`` of the JSON text in ``item``.
 
     Price and stock are decimal text. ``external_id`` is null if the item has none; the other
     fields mean something only where ``faults`` is empty. With ``tokens``, ``item`` holds a token
     from an already parsed page instead of JSON text.
     """
     read = json_tokens.fields if tokens else json_tokens.parse_fields
-    sent = derive(rows, _sent=read("item", product.FIELDS))
-    texts = derive(sent, **{name: _field_text(name) for name in product.FIELDS})
+    sent = derive_once(rows, _sent=read("item", product.FIELDS)).drop(*product.FIELDS)
+    texts = derive_once(sent, **{name: _field_text(name) for name in product.FIELDS})
     checked = derive(
-        product.normalize_text_fields(texts),
+        texts,
         faults=_faults(),
         stock=f"IF(stock IS NULL OR {decimals.is_zero('stock')}, '0', stock)",
     )
@@ -95,13 +95,14 @@ def check_landed_rows(rows: DataFrame) -> DataFrame:
 
 def usable_products(rows: DataFrame) -> DataFrame:
     """The distinct landed rows that make a product on their own, whatever else is on the page."""
-    return inspect_items(rows.dropDuplicates(list(LANDED_ROW))).where("size(faults) = 0")
+    inspected = inspect_items(rows.dropDuplicates(list(LANDED_ROW)))
+    return product.normalize_text_fields(inspected.where("size(faults) = 0"))
 
 
 def keep_payload_or_item(checked: DataFrame, item_json: str = "item") -> DataFrame:
     """Slim checked rows for storage: a payload for the sound ones, the raw item for the rest."""
     slim = derive(
-        checked,
+        product.normalize_text_fields(checked),
         payload=f"IF(size(faults) = 0, {product.payload()}, NULL)",
         item=f"IF(size(faults) = 0, NULL, {item_json})",
     )

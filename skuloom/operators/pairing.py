@@ -36,9 +36,33 @@ def tiles(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
         "IF(_asks, asking, NULL) AS asking",
         "IF(_asks, NULL, offered) AS offered",
     )
+    return _gathered(seated, keys)
+
+
+def half_tiles(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Like ``tiles`` for a group and itself: any two of its ``entry`` structs meet once, not twice.
+
+    A tile whose ``offered`` is empty stands for the pairs among its ``asking`` entries.
+    """
+    placed = scan(rows, keys, ["entry"], {"_seat": running_sum("1"), "_seats": group_sum("1")})
+    visits = placed.where("_seats > 1").selectExpr(
+        "*",
+        f"(_seat - 1) DIV {size} AS _own",
+        f"explode(sequence(0L, (_seats - 1) DIV {size})) AS _visited",
+    )
+    seated = visits.selectExpr(
+        *keys,
+        "sort_array(array(_own, _visited)) AS _tile",
+        "IF(_own <= _visited, entry, NULL) AS asking",
+        "IF(_own <= _visited, NULL, entry) AS offered",
+    )
+    return _gathered(seated, keys)
+
+
+def _gathered(seated: DataFrame, keys: Sequence[str]) -> DataFrame:
     tile = [*keys, "_tile"]
-    gathered = {side: f"collect_list({side})" for side in sides}
-    return summarize(seated.repartition(task_count(rows), *tile), tile, **gathered).drop("_tile")
+    lists = {side: f"collect_list({side})" for side in ("asking", "offered")}
+    return summarize(seated.repartition(task_count(seated), *tile), tile, **lists).drop("_tile")
 
 
 def cross_owner_pairs(

@@ -21,6 +21,9 @@ _WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _PLACE_BITS = 33
 
+# Slices are dealt out by hash, which evens out only over several of them.
+_SLICES_PER_TASK = 4
+
 
 class Measure(NamedTuple):
     """A window function, and how to piece it together from consecutive slices of a group.
@@ -70,6 +73,10 @@ def group_sum(value: str) -> Measure:
     return Measure("sum({})", value, _WHOLE_GROUP, f"sum({value})", _WHOLE_GROUP, "{others}")
 
 
+def group_min(value: str) -> Measure:
+    return Measure("min({})", value, _WHOLE_GROUP, f"min({value})", _WHOLE_GROUP, "{others}")
+
+
 class Within(NamedTuple):
     """Measures over the parts of a group that agree in further, non-null ``keys``."""
 
@@ -135,7 +142,7 @@ def _measure(
 
 
 def _scan_in_slices(grouped: DataFrame, order: Sequence[str], steps: Sequence[Step]) -> DataFrame:
-    tasks = task_count(grouped)
+    tasks = _SLICES_PER_TASK * task_count(grouped)
     ranges = grouped.repartitionByRange(tasks, "_group", *map(_sort_column, order))
     sliced = ranges.selectExpr("*", "spark_partition_id() AS _slice")
     return _apply(sliced, ["_group"], order, steps, partial(_measure_slices, tasks)).drop("_slice")

@@ -13,7 +13,6 @@ from skuloom.scratch import materialize
 GROUP_LIMIT_SETTING = "spark.skuloom.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 500_000
 
-_STORED_BYTES_PER_ROW = 64
 _SAMPLED_ROWS_AT_LIMIT = 200
 
 
@@ -21,34 +20,11 @@ def group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything the plan reads. A source of unknown size counts as enormous."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the plan's whole input is no more than one task may be handed anyway."""
-    return input_bytes(rows) <= group_limit(rows) * _STORED_BYTES_PER_ROW
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """Materialize rows that will be read again, unless recomputing them is cheaper."""
-    return rows if is_small(rows) else materialize(rows)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among all cores before heavy row-wise work; a large one already is."""
-    return rows.repartition(task_count(rows)) if is_small(rows) else rows
-
-
 def task_count(rows: DataFrame) -> int:
-    """Partitions for a step whose work is out of proportion to its bytes."""
+    """Partitions for a step that adaptive execution must not merge: at least one per core."""
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if is_small(rows):
-        return cores
-    return max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(chosen or 0))
 
 
 def with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,15 +35,14 @@ def with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The ``_group`` values that a sample of the keys puts over the limit, or None.
 
-    The answer only picks between plans that give the same result.
+    Rows are counted at every size, since neither file sizes nor inputs tell what a join makes of
+    them. The answer only picks between plans that give the same result.
     """
-    if is_small(rows):
-        return None
     limit = group_limit(rows)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = with_group(rows.select(*keys).sample(fraction, seed=0), keys).groupBy("_group").count()
-    hot = materialize(sizes.where(f"count > {limit * fraction}").select("_group"))
-    return None if hot.isEmpty() else hot
+    hot = sizes.where(f"count > {limit * fraction}").select("_group")
+    return None if hot.isEmpty() else materialize(hot)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -11,7 +11,7 @@ from skuloom.jobs import job
 from skuloom.matching.clusters import CLUSTER, with_cluster
 from skuloom.matching.rules import MATCH_FIELDS, live_listings
 from skuloom.operators.pairing import cross_owner_pairs
-from skuloom.operators.skew import lookup, reusable
+from skuloom.operators.skew import lookup
 from skuloom.scratch import materialize
 from skuloom.sources.tables import read_table
 from skuloom.store import Store, Table
@@ -102,7 +102,7 @@ def brand_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     scoped = branded.selectExpr("sku", "brand", "explode(array(NULL, supplier)) AS within")
     counts = summarize(scoped, ["sku", "within", "brand"], listings="count(*)")
     brands = ["brand_a", "brand_b"]
-    met = cross_owner_pairs(reusable(counts), ["sku", "within"], "brand")
+    met = cross_owner_pairs(materialize(counts), ["sku", "within"], "brand")
     per_sku = summarize(
         derive(met, brand_a="a.brand", brand_b="b.brand"),
         [*brands, "sku"],
@@ -120,13 +120,13 @@ def brand_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find SKUs that one supplier lists under several ids, a cause of ties in matching."""
-    listings = reusable(listings_with_sku(spark, data_dir))
+    listings = materialize(listings_with_sku(spark, data_dir))
     repeated = summarize(
         listings,
         ["supplier", "sku"],
         listings="count(*)",
         external_ids="sort_array(collect_list(external_id))",
-        brands="bigint(size(collect_set(nullif(brand, ''))))",
+        brands="count(DISTINCT nullif(brand, ''))",
     ).where("listings > 1")
     everywhere = summarize(listings, ["sku"], products="count(*)")
     return lookup(repeated, everywhere, ["sku"], "inner").selectExpr(
@@ -150,7 +150,7 @@ def filler_skus(spark: SparkSession, data_dir: str, min_brands: int = 3) -> Data
 @job
 def supplier_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far any two suppliers' ranges overlap, to find second sources and resellers."""
-    ranges = reusable(listings_with_sku(spark, data_dir).select("supplier", "sku").distinct())
+    ranges = materialize(listings_with_sku(spark, data_dir).select("supplier", "sku").distinct())
     sized = lookup(ranges, summarize(ranges, ["supplier"], skus="count(*)"), ["supplier"], "inner")
     shared = summarize(cross_owner_pairs(sized, ["sku"], "supplier"), ["a", "b"], skus="count(*)")
     return shared.selectExpr(

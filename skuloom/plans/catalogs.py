@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from time import perf_counter
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skuloom.functions import product
-from skuloom.functions.sql import derive, rate, summarize
+from skuloom.functions.sql import derive, literal, rate, summarize
 from skuloom.jobs import job
 from skuloom.layout import DELTAS, MATCHES, PRODUCTS, RUN
 from skuloom.matching.rules import DECISION_COUNTS
 from skuloom.operators.changes import KINDS, run_of, with_kind_counts
 from skuloom.operators.sequences import previous, running_sum, scan, scan_all
-from skuloom.operators.skew import among, reusable
+from skuloom.operators.skew import among, lookup, not_among
 from skuloom.plans.commit import commit, stage
 from skuloom.plans.pages import KEPT_HEADERS, provenance
 from skuloom.scratch import materialize
@@ -47,6 +48,7 @@ OBSERVATIONS = Table(
         "records_skipped BIGINT",
         "skipped_reasons MAP<STRING, BIGINT>",
     ),
+    key=("run_id", "source_slug"),
 )
 
 # Accepted bodies are other people's data, so they are kept apart from the reports.
@@ -55,6 +57,18 @@ RAW_RESPONSES = Table(
     ("run_id BIGINT", "source_slug STRING", "response_sha256 STRING", "body STRING"),
 )
 
+# Every sighting behind the mirror, so that one which comes late can be put in its place.
+SIGHTINGS = Table(
+    "catalog_sightings",
+    (
+        "source_slug STRING",
+        "external_id STRING",
+        "retrieved_at TIMESTAMP",
+        "response_id BIGINT",
+        *(f"{field} STRING" for field in DESCRIPTION),
+    ),
+)
+
 MIRROR = Table(
     "catalog_mirror",
     (
@@ -65,13 +79,23 @@ MIRROR = Table(
         "last_seen_at TIMESTAMP",
         "sightings BIGINT",
         "updates BIGINT",
-        "response_id BIGINT",
     ),
     key=("source_slug", "external_id"),
 )
 
 _ACCEPTED = "verdict = 'accepted'"
 
+_PAGE_SIZE = f"""array_max(CAST(regexp_extract_all(
+    regexp_extract(request_url, {literal(r"^[^?#]*[?]([^#]*)")}),
+    {literal(r"(?:^|&)page_size=([0-9]{1,9})(?=&|\z)")}) AS ARRAY<INT>))"""
+
+# What two runs must have in common for a source, by the name of the count of such sources.
+_LIKENESS = {
+    "same_request": "request_url",
+    "same_body": "response_sha256",
+    "same_fields": "field_names",
+}
+
 _ERROR_MESSAGE = """CASE verdict
     WHEN 'no_response' THEN 'the run holds no response of this source'
     WHEN 'http_error' THEN coalesce(concat('HTTP status ', status_code), 'the request timed out')
@@ -82,24 +106,33 @@ _ERROR_MESSAGE = """CASE verdict
 
 
 def stage_catalog_runs(changes: Transaction, responses: DataFrame, registry: Registry) -> None:
-    """Stage each accepted response of the unseen runs as its source's whole catalog."""
-    unseen = responses.join(changes.store.read(OBSERVATIONS), "run_id", "left_anti")
+    """Stage each accepted response that the store has not seen as its source's whole catalog.
+
+    A response that lands late joins its run. If its source has been through a later run by then,
+    it is recorded with its body, as superseded, and does not turn the catalog back.
+    """
+    slot, earlier = list(OBSERVATIONS.key), changes.store.read(OBSERVATIONS)
+    answered = earlier.where("verdict <> 'no_response'")
+    unseen = responses.join(answered, slot, "left_anti")
     gated = catalogs.check_responses(registry.known(unseen))
     checked = materialize(derive(gated, **provenance(), **catalogs.record_counts()).drop("headers"))
-    observations = materialize(_observations(unseen, checked, registry))
+    fresh = _observations(unseen, earlier, checked, registry).join(answered, slot, "left_anti")
+    newest = summarize(earlier.where(_ACCEPTED), ["source_slug"], newest="max(run)")
+    outcome = f"IF({_ACCEPTED} AND run < newest, 'superseded', verdict)"
+    observations = materialize(derive(lookup(fresh, newest, ["source_slug"]), outcome=outcome))
+    applies = "outcome = 'accepted'"
     runs = derive(
         observations,
         supplier="source_slug",
-        status="decode(verdict, 'accepted', 'ready', 'not_modified', 'skipped', 'failed')",
-        outcome="verdict",
+        status=f"IF({applies}, 'ready', IF(error_message IS NULL, 'skipped', 'failed'))",
         error="error_message",
-        pages_staged=f"int({_ACCEPTED})",
-        rows_staged="records_accepted",
-        position=f"IF({_ACCEPTED}, (0, etag, last_modified), NULL)",
+        pages_staged=f"int({applies})",
+        rows_staged=f"IF({applies}, records_accepted, 0)",
+        position=f"IF({applies}, (0, etag, last_modified), NULL)",
     )
-    taken = observations.where(_ACCEPTED).select("response_id", "run")
+    taken = observations.where(_ACCEPTED).select("response_id", "run", "outcome")
     bodies = checked.join(taken, "response_id")
-    records = catalogs.response_rows(bodies, "run", "source_slug AS supplier")
+    records = catalogs.response_rows(bodies.where(applies), "run", "source_slug AS supplier")
     products = product.normalize_text_fields(records.where("skip_reason IS NULL"))
     skipped = records.where("skip_reason IS NOT NULL")
     stage(
@@ -108,16 +141,21 @@ def stage_catalog_runs(changes: Transaction, responses: DataFrame, registry: Reg
         derive(products, step="1", payload=product.payload()),
         derive(skipped, batch_id="run.batch_id", page="1", fault="skip_reason"),
     )
-    changes.append(OBSERVATIONS, observations)
+    changes.upsert(OBSERVATIONS, observations)
     changes.append(RAW_RESPONSES, bodies)
 
 
-def _observations(responses: DataFrame, checked: DataFrame, registry: Registry) -> DataFrame:
+def _observations(
+    responses: DataFrame, earlier: DataFrame, checked: DataFrame, registry: Registry
+) -> DataFrame:
     """One row per run and registered source, from that source's last response if it gave any."""
     slot = ["run_id", "source_slug"]
     facts = ", ".join(checked.drop(*slot, "base_url", "body", "records").columns)
     answers = summarize(checked, slot, answer=f"max_by(struct({facts}), response_id)")
-    turns = registry.for_each_source(summarize(responses, ["run_id"], start="min(retrieved_at)"))
+    starts = summarize(responses, ["run_id"], start="min(retrieved_at)").join(
+        summarize(earlier, ["run_id"], recorded="min(run.started_at)"), "run_id", "left"
+    )
+    turns = registry.for_each_source(derive(starts, start="coalesce(recorded, start)"))
     answered = turns.join(answers.select(*slot, "answer.*"), slot, "left")
     skips = ", ".join(f"'{reason}', {reason}" for reason in SKIP_REASONS)
     return derive(
@@ -147,10 +185,14 @@ def source_records(store: Store) -> DataFrame:
 
 
 def run_results(store: Store, records: DataFrame) -> DataFrame:
-    """One row per run of ``source_records``: totals, store size, rates, errors and sources."""
+    """One row per run of ``source_records``: totals, store size, rates, errors and sources.
+
+    It also tells how far the run is like the one before, and so whether their figures compare.
+    """
     failed = "error_message IS NOT NULL"
     error = "struct(run, source_slug, verdict AS error_type, error_message AS message)"
     detail = ", ".join(column for column in records.columns if column not in ("run", "run_id"))
+    compared = ", ".join(_LIKENESS.values())
     runs = summarize(
         derive(records, source=f"struct({detail})"),
         ["run_id"],
@@ -162,6 +204,11 @@ def run_results(store: Store, records: DataFrame) -> DataFrame:
         records_accepted="sum(records_accepted)",
         exact_auto_matches="sum(exact_auto)",
         manual_review="sum(manual_review)",
+        page_size=f"max({_PAGE_SIZE})",
+        fetch_seconds="(unix_micros(max(retrieved_at)) - unix_micros(min(retrieved_at))) / 1E6",
+        pages_ingested=f"count_if({_ACCEPTED})",
+        no_match="sum(no_match)",
+        taken=f"collect_list(IF({_ACCEPTED}, struct(source_slug, {compared}), NULL))",
         new_keys="sum(created)",
         sources="collect_list(source)",
     )
@@ -173,13 +220,25 @@ def run_results(store: Store, records: DataFrame) -> DataFrame:
     sizes = {
         "unique_source_keys": running_sum("new_keys"),
         "unique_normalized_skus": running_sum("coalesce(new_skus, 0)"),
+        "before": previous("struct(run_id, taken)"),
     }
     grown = scan_all(runs.join(new_skus, "run_id", "left"), ["started_at", "run_id"], sizes)
+
+    def alike(*fields: str) -> str:
+        same = " AND ".join(f"_now.{name} <=> _then.{name}" for name in ("source_slug", *fields))
+        found = f"size(filter(taken, _now -> exists(before.taken, _then -> {same})))"
+        return f"IF(before IS NULL, NULL, bigint({found}))"
+
+    most = "greatest(size(taken), size(before.taken), 1)"
     return derive(
         grown,
         manual_review_rate=rate("manual_review", "records_accepted"),
         error_rate=rate("sources_failed", "sources_attempted"),
-    ).drop("new_keys", "new_skus")
+        previous_run_id="before.run_id",
+        sources_compared=alike(),
+        **{name: alike(field) for name, field in _LIKENESS.items()},
+        comparable=f"{alike('request_url', 'field_names')} = {most}",
+    ).drop("new_keys", "new_skus", "taken", "before")
 
 
 def write_report(store: Store, name: str, rows: DataFrame) -> None:
@@ -191,36 +250,28 @@ def write_report(store: Store, name: str, rows: DataFrame) -> None:
 def mirror_samples(store: Store, responses: DataFrame, registry: Registry) -> None:
     """Merge one-page samples into the mirror; a product that is off the page stays as it is.
 
-    Sightings that are not newer than a product's last recorded one are ignored.
+    Each response counts once, and the order in which responses are loaded does not matter.
     """
-    accepted = catalogs.check_responses(registry.known(responses)).where(_ACCEPTED)
-    records = catalogs.response_rows(accepted, "source_slug", "retrieved_at", "response_id")
-    sightings = product.normalize_text_fields(records.where("skip_reason IS NULL"))
-    key, described = list(MIRROR.key), f"struct({', '.join(DESCRIPTION)})"
+    key, order = list(MIRROR.key), ["retrieved_at", "response_id"]
+    described = f"struct({', '.join(DESCRIPTION)})"
     with store.transaction() as changes:
-        mirror = store.read(MIRROR)
-        known = mirror.selectExpr(*key, "(last_seen_at, response_id) AS recorded")
-        newer = sightings.join(known, key, "left").where(
-            "recorded IS NULL OR (retrieved_at AS last_seen_at, response_id) > recorded"
-        )
-        counted = derive(
-            newer,
-            first_seen_at="retrieved_at",
-            last_seen_at="retrieved_at",
-            sightings="1",
-            updates="0",
-        )
-        fresh = reusable(MIRROR.conform(counted))
-        history = fresh.unionByName(among(mirror, fresh, key))
-        order = ["last_seen_at", "response_id"]
+        recorded = store.read(SIGHTINGS)
+        unseen = not_among(responses, recorded, ["response_id"])
+        accepted = catalogs.check_responses(registry.known(unseen)).where(_ACCEPTED)
+        records = catalogs.response_rows(accepted, "source_slug", *order)
+        sightings = product.normalize_text_fields(records.where("skip_reason IS NULL"))
+        fresh = materialize(SIGHTINGS.conform(sightings))
+        history = fresh.unionByName(among(recorded, fresh, key))
         merged = summarize(
             scan(history, key, order, {"before": previous(described)}),
             key,
             last=f"max(struct({', '.join([*order, *DESCRIPTION])}))",
-            first_seen_at="min(first_seen_at)",
-            sightings="sum(sightings)",
-            updates=f"sum(updates) + count_if(before <> {described})",
+            first_seen_at="min(retrieved_at)",
+            last_seen_at="max(retrieved_at)",
+            sightings="count(*)",
+            updates=f"count_if(before <> {described})",
         )
+        changes.append(SIGHTINGS, fresh)
         changes.upsert(MIRROR, merged.select("*", "last.*"))
 
 
@@ -229,6 +280,16 @@ def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Registry]:
     return read_table(spark, data_dir, "catalog_responses"), registry
 
 
+def _reported_results(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    """Ingest the runs, and write their results together with the time that all of it took."""
+    started, store = perf_counter(), Store(spark, output_dir)
+    ingest_catalog_runs(store, *_landed(spark, data_dir))
+    results = materialize(run_results(store, source_records(store)))
+    seconds = f"{perf_counter() - started:.3f}D"
+    write_report(store, "results", derive(results, processing_seconds=seconds))
+    return results
+
+
 @job
 def catalog_response_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each public catalog response for transport errors and schema drift."""
@@ -275,7 +336,7 @@ def accumulate_catalog_samples(
     """Grow a mirror of each public catalog from its one-page samples."""
     store = Store(spark, output_dir)
     mirror_samples(store, *_landed(spark, data_dir))
-    return store.read(MIRROR).drop("response_id")
+    return store.read(MIRROR)
 
 
 @job
@@ -307,11 +368,7 @@ def public_catalog_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Ingest the public catalog runs and write each run's results: totals, rates and errors."""
-    store = Store(spark, output_dir)
-    ingest_catalog_runs(store, *_landed(spark, data_dir))
-    results = materialize(run_results(store, source_records(store)))
-    write_report(store, "results", results)
-    return results.selectExpr(
+    return _reported_results(spark, data_dir, output_dir).selectExpr(
         "run_id",
         "sources_attempted",
         "sources_succeeded",
@@ -325,3 +382,27 @@ def public_catalog_summary(
         "manual_review_rate",
         "error_rate",
     )
+
+
+@job
+def compare_catalog_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Report each catalog run's parameters and counters, and whether it compares with the last.
+
+    Two runs compare if they accepted the same sources, with equal requests and equal fields.
+    """
+    return _reported_results(spark, data_dir, output_dir).selectExpr(
+        "run_id",
+        "page_size",
+        "fetch_seconds",
+        "sources_succeeded AS runs_completed",
+        "pages_ingested",
+        "exact_auto_matches AS matches_match",
+        "manual_review AS matches_manual_review",
+        "no_match AS matches_no_match",
+        "previous_run_id",
+        "sources_compared",
+        *_LIKENESS,
+        "comparable",
+    )

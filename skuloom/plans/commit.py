@@ -60,14 +60,15 @@ def prepare_commit(changes: Transaction, matcher: Matcher | None) -> bool:
     store = changes.store
     if not store.mark(_AWAITS_COMMIT):
         return False
-    waiting = store.read(RUNS).where("applied_in IS NULL AND (status = 'ready' OR rows_staged > 0)")
+    unapplied = store.read(RUNS).where("applied_in IS NULL")
+    waiting = unapplied.where("status = 'ready' OR pages_staged > 0")
     runs = materialize(assign_commits(waiting.drop("applied_in"), "status = 'ready'"))
     commits = runs.where("status = 'ready'")
     staged = store.read(STAGED).join(runs.select("run", "applied_in", "next_run"), "run")
     applied = staged.where("applied_in IS NOT NULL").selectExpr(
         *KEY, "payload", "applied_in AS run", "next_run", "struct(run, step, ordinal) AS place"
     )
-    products = store.read(PRODUCTS)
+    products = store.read_near(PRODUCTS, commits)
     stored = products.select(*KEY, "payload", "missing", "versions", "last_run")
     replayed = replay(applied, "place", facing_first_commit(stored, commits))
     versions = materialize(_described(derive(replayed, staged_in="place.run").drop("place")))
@@ -83,11 +84,12 @@ def prepare_commit(changes: Transaction, matcher: Matcher | None) -> bool:
     changes.append(DELTAS, deltas(versions))
     changes.replace(STAGED, staged.where("applied_in IS NULL"))
     taken = runs.where("applied_in IS NOT NULL")
-    _record(changes, derive(taken, status="IF(status = 'ready', 'committed', status)"))
+    status = "IF(status = 'ready', 'committed', status)"
+    _record(changes, derive(taken, status=status, matched=str(matcher is not None)))
     changes.set_mark(_AWAITS_COMMIT, False)
 
     if matcher:
-        untouched = not_among(products.where("NOT missing"), commits, ["supplier"])
+        untouched = not_among(store.read(PRODUCTS).where("NOT missing"), commits, ["supplier"])
         concurrently(
             store.spark,
             lambda: changes.write(PRODUCTS, SNAPSHOTS, DELTAS, STAGED, RUNS, STATES),
@@ -96,6 +98,15 @@ def prepare_commit(changes: Transaction, matcher: Matcher | None) -> bool:
     return True
 
 
+def require_matches(store: Store) -> None:
+    """Refuse a store with a commit that skipped matching, whose reports would come out short."""
+    if store.has(RUNS) and not store.read_log(RUNS).where("NOT matched").isEmpty():
+        raise ValueError(
+            f"{store.location} has commits that were made without matching; "
+            "use a new store, or refresh_matches for its products as they are now"
+        )
+
+
 def _described(rows: DataFrame) -> DataFrame:
     fields = product.payload_fields("payload", MATCH_FIELDS)
     fingerprint = f"{product.fingerprint('payload')} AS fingerprint"
@@ -114,6 +125,7 @@ def _record(changes: Transaction, runs: DataFrame) -> None:
         position="max_by(position, IF(position IS NULL, NULL, run))",
         last_move=f"max(IF({committed} OR position IS NOT NULL, (run, {committed} AS done), NULL))",
         last_outcome="max_by(outcome, run)",
+        source_fingerprint="max_by(source_fingerprint, IF(position IS NULL, NULL, run))",
     )
     changes.upsert(
         STATES,
@@ -135,7 +147,7 @@ def _match(
     ever_visible = versions.where("ends_span AND coalesce(valid_from < valid_to, true)")
     spans = ever_visible.select(*KEY, *MATCH_FIELDS, "valid_from", "valid_to")
     offers = spans.unionByName(untouched.select(*KEY, *MATCH_FIELDS), allowMissingColumns=True)
-    decided = materialize(matcher(probes, offers))
+    decided = materialize(matcher(probes, offers, changes))
     changes.append(MATCHES, decided)
 
     store, queued_in = changes.store, str(changes.version)

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skuloom.functions import http
+from skuloom.functions.json_digest import source_fingerprint
 from skuloom.functions.product import KEY
 from skuloom.functions.sql import derive, rate, summarize, utc_date
 from skuloom.jobs import job
-from skuloom.layout import DELTAS, RUNS, STATES
+from skuloom.layout import CHECKPOINTS, DELTAS, RUNS, STATES
 from skuloom.matching.decisions import Matcher, decide
 from skuloom.operators import gate
 from skuloom.operators.chains import PAGE
 from skuloom.operators.changes import KINDS, with_kind_counts
+from skuloom.operators.sequences import group_sum, running_sum, scan
 from skuloom.plans import views
 from skuloom.plans.commit import commit, stage
 from skuloom.scratch import materialize, scratch_scope
@@ -44,18 +46,33 @@ def stage_crawls(
         if requests.isEmpty():
             return
 
-    checked = materialize(feeds.check_pages(feeds.read_pages(requests, responses, kinds)))
+    pages = feeds.read_pages(requests, responses, kinds, source_fingerprint)
+    checked = materialize(feeds.check_pages(pages))
     route = materialize(feeds.walk_until_fault(requests, checked))
     status = """CASE WHEN outcome = 'committed' THEN 'ready'
                      WHEN outcome IN ('schema_changed', 'source_unavailable') THEN 'failed'
                      ELSE 'skipped' END"""
     judged = feeds.judge_crawls(requests, route, _committed_ids(store), allowlist)
-    runs = materialize(derive(judged, status=status))
+    runs = materialize(derive(_with_error(judged, responses), status=status))
 
     crawled = runs.where("outcome NOT IN ('rejected', 'duplicate')").select("request_id", "run")
     reached = checked.join(route.select(*PAGE, "step"), PAGE).join(crawled, "request_id")
     staged = reached.where("faulty_items = 0 AND ordinal IS NOT NULL")
     stage(changes, runs, staged, derive(gate.violations(reached), batch_id="run.batch_id"))
+    changes.append(CHECKPOINTS, route.where("page_state = 'ok'").join(crawled, "request_id"))
+
+
+def _with_error(judged: DataFrame, responses: DataFrame) -> DataFrame:
+    """Complete each ``failure`` with the attempts at its page, and word it as an ``error``."""
+    attempts = summarize(responses, PAGE, attempts="count(DISTINCT response_id)")
+    return derive(
+        derive(judged, page="failure.page").join(attempts, PAGE, "left"),
+        failure="IF(failure IS NULL, NULL, struct(failure.*, coalesce(attempts, 0) AS attempts))",
+        error="""concat('page ', page, ', status ', coalesce(string(failure.status_code), 'none'),
+                        ': ', failure.cause,
+                        coalesce(concat(' in item ', failure.ordinal), ''),
+                        coalesce(concat(' (', nullif(failure.detail, ''), ')'), ''))""",
+    )
 
 
 def ingest_crawls(
@@ -72,9 +89,11 @@ def ingest_crawls(
     commit(store, matcher)
 
 
-def crawl_outcomes(store: Store) -> DataFrame:
-    """What each recorded crawl staged and changed."""
-    return with_kind_counts(store.read(RUNS), store.read(DELTAS)).selectExpr(
+def crawl_outcomes(store: Store, requested_at: datetime | None = None) -> DataFrame:
+    """What each recorded crawl, or each of one moment, staged and changed, or why it failed."""
+    wanted = F.lit(True) if requested_at is None else F.col("run.started_at") == requested_at
+    runs, log = (store.read(table).where(wanted) for table in (RUNS, DELTAS))
+    return with_kind_counts(runs, log).selectExpr(
         "run.serial AS request_id",
         "run.started_at AS requested_at",
         "run.batch_id",
@@ -83,6 +102,7 @@ def crawl_outcomes(store: Store) -> DataFrame:
         "pages_staged",
         "rows_staged",
         *KINDS,
+        "error",
     )
 
 
@@ -101,16 +121,17 @@ def crawl_all(
     ``targets`` has ``supplier``, ``source_kind``, ``url`` and a ``batch_id`` that may be null.
     Nothing is fetched for a host outside the allowlist or a batch id that is already committed.
     """
-    now = F.lit(datetime.now(UTC))
+    now = datetime.now(UTC)
     with scratch_scope(store.spark):
-        resumed = at_saved_position(targets, store.read(STATES)).withColumn("requested_at", now)
+        resumed = at_saved_position(targets, store.read(STATES))
+        resumed = resumed.withColumn("requested_at", F.lit(now))
         requests = materialize(
             derive(resumed, request_id="monotonically_increasing_id()", start_page="next_cursor")
         )
         admitted = feeds.admit(requests, allowlist).where("verdict = 'admitted'")
         due = admitted.join(_committed_ids(store), "batch_id", "left_anti")
         ingest_crawls(store, requests, (fetcher or Fetcher()).land(due), allowlist=allowlist)
-    return crawl_outcomes(store).where(F.col("requested_at") == now)
+    return crawl_outcomes(store, now)
 
 
 def crawl(
@@ -170,7 +191,7 @@ def crawl_json_feeds(
 ) -> DataFrame:
     """Ingest the crawls of paged JSON sources and report each request's outcome."""
     outcomes = crawl_outcomes(_crawled(spark, data_dir, output_dir, feeds.JSON_KINDS))
-    return outcomes.drop("requested_at", "batch_id")
+    return outcomes.drop("requested_at", "batch_id", "error")
 
 
 @job
@@ -194,7 +215,37 @@ def crawl_dynamic_feeds(
 @job
 def crawl_states(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest all crawls and return where each supplier's next one resumes, with its etag."""
-    return _crawled(spark, data_dir, output_dir, feeds.ALL_KINDS, matcher=None).read(STATES)
+    store = _crawled(spark, data_dir, output_dir, feeds.ALL_KINDS, matcher=None)
+    return store.read(STATES).drop("source_fingerprint")
+
+
+@job
+def crawl_failures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest all crawls and tell why each failed one failed: the page, its status and the cause."""
+    runs = _crawled(spark, data_dir, output_dir, feeds.ALL_KINDS, matcher=None).read(RUNS)
+    return runs.where("failure IS NOT NULL").selectExpr(
+        "run.serial AS request_id", "supplier", "upper(outcome) AS error_code", "failure.*"
+    )
+
+
+@job
+def crawl_checkpoint_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Ingest all crawls and list each staged page, its fingerprint and the commit that took it."""
+    store = _crawled(spark, data_dir, output_dir, feeds.ALL_KINDS, matcher=None)
+    places = {"checkpoint_no": running_sum("1"), "checkpoints": group_sum("1")}
+    numbered = scan(store.read(CHECKPOINTS), ["supplier"], ["run", "step"], places)
+    return numbered.join(store.read(RUNS).select("run", "applied_in"), "run").selectExpr(
+        "run.serial AS request_id",
+        "page",
+        "supplier",
+        "checkpoint_no",
+        "checkpoint_no = checkpoints AS is_current",
+        "item_count AS rows_staged",
+        "applied_in.serial AS commit_request_id",
+        "source_fingerprint",
+    )
 
 
 @job

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skuloom.functions import product
 from skuloom.functions.sql import derive, literal, summarize
 from skuloom.jobs import job
-from skuloom.operators.skew import among
+from skuloom.operators.skew import among, lookup
 from skuloom.scratch import materialize
 from skuloom.sources import exports
 from skuloom.sources.catalogs import DESCRIPTION, Registry, as_supplier_rows
@@ -18,6 +20,8 @@ from skuloom.store import Store, Table
 
 MAX_PAGE_SIZE = 100
 
+_ORIGIN = ("export_id BIGINT", "line_no BIGINT")
+
 CATALOG_PRODUCTS = Table(
     "catalog_products",
     (
@@ -32,16 +36,32 @@ CATALOG_PRODUCTS = Table(
 SKIPPED_LINES = Table(
     "skipped_export_lines",
     ("source_slug STRING", "file STRING", "skip_reason STRING", "line STRING"),
+    optional=_ORIGIN,
 )
 LOADED_FILES = Table("loaded_export_files", ("file STRING",))
 
+# Both formats together, each product and each unusable line with the archived line that it is from.
+_FILE = ("export_id", "source_slug", "file_format")
+TRACED_PRODUCTS = replace(
+    CATALOG_PRODUCTS, name="traced_products", optional=(*_ORIGIN, "file_format STRING")
+)
+TRACED_QUARANTINE = Table(
+    "traced_quarantine",
+    (*_ORIGIN, *(f"{name} STRING" for name in (*_FILE[1:], "fate", "skip_reason", "line"))),
+)
+FATES = ("unregistered", "header", "blank", "malformed", "skipped", "superseded", "loaded")
+
 _INTEGER = literal(r"\A[+-]?\d+\z")
 _MODIFIED = f"try_cast(regexp_substr(source_updated_at, {_INTEGER}) AS DECIMAL(38,0))"
 
 
 def exported_products(lines: DataFrame, file_format: str, registry: Registry) -> DataFrame:
     """Each line of a registered source with its ``skip_reason``, or its normalized product."""
-    rows = as_supplier_rows(exports.with_records(registry.known(lines), file_format))
+    return _as_products(registry.known(lines), file_format)
+
+
+def _as_products(located: DataFrame, file_format: str) -> DataFrame:
+    rows = as_supplier_rows(exports.with_records(located, file_format))
     filled = rows.fillna("", [field for field in product.ATTRIBUTES if field != "price"])
     return derive(product.normalize_text_fields(filled), records="1L")
 
@@ -53,8 +73,18 @@ def newest_per_code(products: DataFrame) -> DataFrame:
     return merged.select(*CATALOG_PRODUCTS.key, "newest.*", "records")
 
 
-def load_exports(store: Store, folder: str, file_format: str, registry: Registry) -> None:
-    """Merge the export files in ``folder`` into the store. No file is loaded twice."""
+def load_exports(
+    store: Store,
+    folder: str,
+    file_format: str,
+    registry: Registry,
+    archive: DataFrame | None = None,
+) -> None:
+    """Merge the export files in ``folder`` into the store. No file is loaded twice.
+
+    Every line becomes a record or is quarantined with its reason and its file. If the files were
+    restored from an ``archive``, it also gets the export and the line number that it has there.
+    """
     lines = exports.read_export_lines(store.spark, folder, file_format)
     with store.transaction() as changes:
         unseen = lines.join(store.read(LOADED_FILES), "file", "left_anti")
@@ -73,7 +103,13 @@ def load_exports(store: Store, folder: str, file_format: str, registry: Registry
         fresh = CATALOG_PRODUCTS.conform(rows.where("skip_reason IS NULL"))
         stored = among(store.read(CATALOG_PRODUCTS), fresh, CATALOG_PRODUCTS.key)
         changes.upsert(CATALOG_PRODUCTS, newest_per_code(fresh.unionByName(stored)))
-        changes.append(SKIPPED_LINES, rows.where("skip_reason IS NOT NULL"))
+        skipped = rows.where("skip_reason IS NOT NULL")
+        if archive is not None:
+            # Equal lines of a source fare alike, so their text is enough to find their places.
+            text = ["source_slug", "line"]
+            reasons = summarize(skipped, text, skip_reason="min(skip_reason)", file="min(file)")
+            skipped = lookup(exports.archived_records(archive, file_format), reasons, text, "inner")
+        changes.append(SKIPPED_LINES, skipped)
         changes.append(LOADED_FILES, rows.select("file").distinct())
 
 
@@ -83,14 +119,14 @@ def _loaded(
     """Restore the archived exports as files beside the store, once, and load those."""
     store = Store(spark, output_dir)
     restored = f"restored_{file_format}_exports"
+    lines = read_table(spark, data_dir, "catalog_export_lines")
     if not store.mark(restored):
         with store.transaction() as changes:
             folder = f"exports/{file_format}-{uuid4().hex}"
-            lines = read_table(spark, data_dir, "catalog_export_lines")
             exports.write_export_files(lines, file_format, f"{store.location}/{folder}")
             changes.set_mark(restored, folder)
     registry = Registry(read_table(spark, data_dir, "catalog_sources"))
-    load_exports(store, f"{store.location}/{store.mark(restored)}", file_format, registry)
+    load_exports(store, f"{store.location}/{store.mark(restored)}", file_format, registry, lines)
     return store.read(CATALOG_PRODUCTS)
 
 
@@ -110,6 +146,66 @@ def load_csv_exports(
     return _loaded(spark, data_dir, output_dir, "csv")
 
 
+@job
+def reconcile_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the exports of both formats into one table, and account for every line of every file.
+
+    Loaded and quarantined lines are counted in the written tables. The job fails if they do not
+    add up to the lines that were read.
+    """
+    store = Store(spark, output_dir)
+    registry = Registry(read_table(spark, data_dir, "catalog_sources"))
+    lines = materialize(_with_fates(read_table(spark, data_dir, "catalog_export_lines"), registry))
+    records, key = lines.where("fate IS NULL"), CATALOG_PRODUCTS.key
+    # Inverting the bits makes the smallest export and line win a tie of content.
+    rank = f"struct({_MODIFIED}, name, brand, url, source_updated_at, ~export_id, ~line_no)"
+    winner = f"max_by(struct({', '.join(DESCRIPTION)}, export_id, line_no, file_format), {rank})"
+    with store.transaction() as changes:
+        winners = summarize(records, key, winner=winner, records="count(*)")
+        changes.replace(TRACED_PRODUCTS, winners.select("*", "winner.*"))
+        changes.replace(TRACED_QUARANTINE, lines.where("fate <> 'header'"))
+
+    products = store.read(TRACED_PRODUCTS)
+    entries = (
+        lines.selectExpr(*_FILE, "decode(fate, NULL, 'record', 'header', fate) AS fate", "copies"),
+        store.read(TRACED_QUARANTINE).selectExpr(*_FILE, "fate", "NULL"),
+        products.selectExpr(*_FILE, "'loaded'", "NULL"),
+    )
+    counts = {fate: f"count_if(fate = '{fate}')" for fate in FATES}
+    counts["superseded"] = f"count_if(fate = 'record') - {counts['loaded']}"
+    totals = {"lines": "count(copies)", "copies": "sum(copies)", **counts}
+    accounts = materialize(summarize(reduce(DataFrame.union, entries), _FILE, **totals))
+    merged = products.selectExpr("records").union(accounts.selectExpr("-superseded - loaded"))
+    unmerged = merged.selectExpr("sum(records)").first()[0]
+    if unmerged or not accounts.where(f"lines <> {' + '.join(FATES)}").isEmpty():
+        raise RuntimeError(f"the tables in {store.location} do not account for every line")
+    return accounts
+
+
+def _with_fates(archive: DataFrame, registry: Registry) -> DataFrame:
+    """Each distinct line with its ``copies``, and its product or else the ``fate`` it meets."""
+    distinct = summarize(archive, archive.columns, copies="count(*) - 1")
+    located = derive(registry.located(distinct), line="coalesce(line_text, '')")
+    parsed = (_as_products(located.where(f"file_format = '{x}'"), x) for x in exports.FORMATS)
+    fate = f"""CASE WHEN base_url IS NULL THEN 'unregistered'
+                    WHEN {exports.IS_HEADER} THEN 'header'
+                    WHEN btrim(line, concat(' ', chr(9))) = '' THEN 'blank'
+                    WHEN skip_reason IN ('invalid_json', 'malformed_line') THEN 'malformed'
+                    WHEN skip_reason IS NOT NULL THEN 'skipped' END"""
+    return derive(reduce(DataFrame.unionByName, parsed), fate=fate).selectExpr(
+        *_FILE,
+        "line_no",
+        "copies",
+        "fate",
+        "IF(fate IN ('malformed', 'skipped'), skip_reason, fate) AS skip_reason",
+        "IF(fate IS NULL, NULL, line) AS line",
+        "external_id",
+        *DESCRIPTION,
+    )
+
+
 @job
 def latest_catalog_page(spark: SparkSession, data_dir: str, page_size: int = 12) -> DataFrame:
     """Take each catalog's most recently modified products from its JSONL exports."""

@@ -14,7 +14,7 @@ from skuloom.jobs import job
 from skuloom.operators import changes
 from skuloom.operators.changes import KINDS
 from skuloom.operators.sequences import following, latest, number_rows, previous, running_sum, scan
-from skuloom.operators.skew import reusable
+from skuloom.scratch import materialize
 from skuloom.sources.tables import read_table, read_tables
 from skuloom.store import Store, Table
 
@@ -73,7 +73,7 @@ def batch_churn(spark: SparkSession, data_dir: str, suspect_share: float = 0.5)
     snapshots, commits = _history(spark, data_dir)
     counts = changes.with_kind_counts(commits, replayed_deltas(snapshots, commits))
     growth = "created + restored - missing"
-    sized = scan(reusable(counts), ["supplier"], ["run"], {"live_after": running_sum(growth)})
+    sized = scan(materialize(counts), ["supplier"], ["run"], {"live_after": running_sum(growth)})
     return sized.selectExpr(
         *_BATCH,
         *KINDS,

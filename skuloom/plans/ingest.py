@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuloom.functions.product import KEY
+from skuloom.functions.product import KEY, source_key
 from skuloom.functions.sql import derive, literal, summarize
 from skuloom.jobs import job
-from skuloom.layout import DELTAS, MATCHES, PRODUCTS, RUNS, SNAPSHOTS, STATES
+from skuloom.layout import DELTAS, MATCHES, PRODUCTS, REVIEWS, RUNS, SNAPSHOTS, STATES
 from skuloom.matching.decisions import DECISION_COLUMNS, Matcher, decide
-from skuloom.matching.rules import DECISION_COUNTS
+from skuloom.matching.rules import DECISION_COUNTS, MatchSettings
 from skuloom.operators import gate
-from skuloom.operators.changes import KINDS, with_kind_counts
+from skuloom.operators.changes import KINDS, run_of, sortable_run, with_kind_counts
+from skuloom.operators.skew import lookup
 from skuloom.plans import views
-from skuloom.plans.commit import commit, prepare_commit, seed_products, stage
-from skuloom.plans.reviews import queued_reviews
+from skuloom.plans.commit import commit, prepare_commit, require_matches, seed_products, stage
+from skuloom.plans.reviews import add_reviews, answer_reviews, queued_reviews, seed_reviews
 from skuloom.scratch import materialize, scratch_scope
 from skuloom.sources.batches import judge_batches, staged_rows
 from skuloom.sources.plugins import ArchiveSource, Source
@@ -96,10 +97,16 @@ def _ingested(
     spark: SparkSession, data_dir: str, output_dir: str | None, matcher: Matcher | None
 ) -> Store:
     store = seeded_store(spark, data_dir, output_dir)
+    if matcher:
+        require_matches(store)
     ingest(store, *read_tables(spark, data_dir, "feed_rows", "crawl_batches"), matcher=matcher)
     return store
 
 
+def _matcher(settings: str) -> Matcher:
+    return partial(decide, settings=MatchSettings.parse(settings))
+
+
 @job
 def ingest_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest all landed batches and return the change log."""
@@ -115,21 +122,60 @@ def merge_products(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 @job
-def ingest_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_matches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: str = "standard"
+) -> DataFrame:
     """Ingest, and match each row against the other suppliers as they stood at its commit."""
-    matches = _ingested(spark, data_dir, output_dir, matcher=decide).read(MATCHES)
+    matches = _ingested(spark, data_dir, output_dir, _matcher(settings)).read(MATCHES)
     return matches.select("run.batch_id", *KEY, "occurrence", *DECISION_COLUMNS)
 
 
 @job
 def ingest_review_queue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: str = "standard"
 ) -> DataFrame:
     """Ingest, and return the tied and weak matches that each commit queued for review."""
-    queue = queued_reviews(_ingested(spark, data_dir, output_dir, matcher=decide))
+    queue = queued_reviews(_ingested(spark, data_dir, output_dir, _matcher(settings)))
     return queue.select("run.batch_id", "source_key", "decision", "candidates", "confidence")
 
 
+@job
+def run_review_cycle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: str = "standard"
+) -> DataFrame:
+    """Ingest and match, add the hand-raised cases, apply the answers, and return the whole queue.
+
+    The stored reviews are imported first and keep their ids, so every answer finds its review.
+    """
+    rows, batches, stored, actions = read_tables(
+        spark, data_dir, "feed_rows", "crawl_batches", "stored_reviews", "review_actions"
+    )
+    store = seeded_store(spark, data_dir, output_dir)
+    require_matches(store)
+    seed_reviews(store, stored)
+    ingest(store, rows, batches, _matcher(settings))
+    for step in (add_reviews, answer_reviews):
+        with store.transaction() as changes:
+            step(changes, actions)
+
+    listed = store.read(REVIEWS).where("queued_in IS NULL")
+    queue = derive(listed, candidates="from_json(candidates, 'ARRAY<STRING>')").unionByName(
+        queued_reviews(store).drop("leader")
+    )
+    named = derive(store.read(PRODUCTS), source_key=source_key())
+    states = summarize(named, ["source_key"], state="min(IF(missing, 'missing', 'live'))")
+    return lookup(queue, states, ["source_key"]).selectExpr(
+        "review_id",
+        "nvl2(queued_in, 'ingest', nvl2(raised_by, 'added', 'stored')) AS origin",
+        "run.batch_id",
+        "source_key",
+        "candidates",
+        "decision",
+        "resolution",
+        "coalesce(state, 'unknown') AS product_state",
+    )
+
+
 @job
 def ingest_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest, and count each supplier's completed and failed runs, pages and match decisions."""
@@ -173,7 +219,8 @@ def restart_ingest(
     store = seeded_store(spark, data_dir, output_dir)
     ingest(store, rows, batches.where(F.col("created_at") < stop_at), matcher=None)
     with store.transaction() as changes:
-        stage_batches(changes, rows, batches)
+        later = batches.where(F.col("created_at") >= stop_at)
+        stage_batches(changes, rows, _through_first_accepted(rows, later))
     with scratch_scope(spark):
         abandoned = Transaction(store)
         if prepare_commit(abandoned, matcher=None):
@@ -191,6 +238,16 @@ def restart_ingest(
     )
 
 
+def _through_first_accepted(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """The batches up to the first one that would commit; none if there is no such batch."""
+    fetched = batches.where("status = 'fetched'")
+    checked = gate.check_landed_rows(rows.join(fetched, "batch_id", "left_semi"))
+    sound = fetched.join(checked.where("size(faults) > 0"), "batch_id", "left_anti")
+    place = sortable_run(run_of(), "")
+    first = sound.selectExpr(f"min({place})").first()[0]
+    return batches.where(f"{place} <= {literal(first or '')}")
+
+
 def _contents(store: Store, batches: DataFrame, phase: str) -> DataFrame:
     """One row per visible entry of the store, and a blank one for each batch's supplier."""
     entries = (

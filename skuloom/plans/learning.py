@@ -24,7 +24,7 @@ SIGNALS = ("same_sku", "same_maker_sku", "brand_conflict", "name_similarity")
 # What the suggestion model sees of a product pair, by name.
 FEATURES = {
     **{signal: signal for signal in SIGNALS},
-    "close_name": f"greatest(name_similarity - {rules.MIN_SIMILARITY}D, 0) * 4",
+    "close_name": f"greatest(name_similarity - {rules.STANDARD.min_similarity}D, 0) * 4",
     "equal_name": "name_similarity = 1",
     "same_brand": "subject.brand = candidate.brand",
     "unknown_product": "subject IS NULL OR candidate IS NULL",

@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skuloom.functions import product
 from skuloom.functions.product import KEY
 from skuloom.functions.similarity import name_similarity
-from skuloom.functions.sql import derive, rate, summarize
+from skuloom.functions.sql import derive, literal, literals, rate, summarize
 from skuloom.jobs import job
-from skuloom.matching import decisions, names, pairs, rules
+from skuloom.layout import DECISION, PRODUCT_KEY, PRODUCTS
+from skuloom.matching import decisions, keys, names, pairs, rules
 from skuloom.matching.decisions import DECISION_COLUMNS
 from skuloom.operators.skew import lookup
-from skuloom.plans.reviews import NO_MATCH
-from skuloom.scratch import materialize
-from skuloom.sources.tables import read_table
+from skuloom.plans.ingest import ingest, seeded_store
+from skuloom.plans.reviews import CANDIDATE_IDS, NO_MATCH
+from skuloom.scratch import concurrently, materialize
+from skuloom.sources.tables import read_table, read_tables
+from skuloom.store import Store, Table
+
+# Every live product's decision, with digests of its top candidates and of its own matching fields.
+CATALOG_MATCHES = Table(
+    "catalog_matches",
+    (*PRODUCT_KEY, *DECISION, f"tie_tag {keys.MATCH_KEY_TYPE}", f"fields {keys.MATCH_KEY_TYPE}"),
+)
 
 
 def stored_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +47,7 @@ def match_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find most similar names by MinHash, for brands too large to search in full."""
+    """Find most similar names by MinHash bands, without comparing all pairs of a brand."""
     return names.approximate_name_pairs(stored_listings(spark, data_dir)).drop("same_name")
 
 
@@ -54,22 +65,107 @@ def match_exact_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def rematch_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def rematch_catalog(spark: SparkSession, data_dir: str, settings: str = "standard") -> DataFrame:
     """Match every live product against all other suppliers, with its candidates and reasons."""
+    chosen = rules.MatchSettings.parse(settings)
     listings = materialize(stored_listings(spark, data_dir))
-    decided = materialize(decisions.decide(listings, listings))
+    decided = materialize(decisions.decide(listings, listings, settings=chosen))
     listed = decisions.with_candidates(decided, decisions.filed_offers(listings))
-    comparable = F.expr("IF(brand = leader.brand, name, NULL)")
+    coded = derive(listed, **rules.key_evidence("struct(sku, manufacturer_sku, brand)", "leader"))
+    # Names are measured only for a leader that a code brought, and whose name differs.
+    comparable = "brand = leader.brand AND name <> '' AND leader.name <> ''"
+    evident = "(name = leader.name OR NOT (same_sku OR same_maker_sku))"
+    unclear = F.expr(f"{comparable} AND NOT {evident}")
+    unknown = [F.when(unclear, F.col(name)) for name in ("name", "leader.name")]
     evidence = derive(
-        listed.withColumn("similarity", name_similarity(comparable, "leader.name")),
-        **rules.key_evidence("struct(sku, manufacturer_sku, brand)", "leader"),
-        similar_name=f"similarity >= {rules.MIN_SIMILARITY}D",
+        coded.withColumn("similarity", name_similarity(*unknown)),
+        similar_name=f"{comparable} AND ({evident} OR similarity >= {chosen.min_similarity}D)",
     )
     return evidence.selectExpr(
         *KEY, *DECISION_COLUMNS, "candidates", f"{rules.reasons()} AS reasons"
     )
 
 
+def rematch_store(store: Store, settings: rules.MatchSettings = rules.STANDARD) -> None:
+    """Bring ``CATALOG_MATCHES`` up to date. Only names that are new to the store are compared."""
+    live = store.read(PRODUCTS).where("NOT missing").select(*KEY, *rules.MATCH_FIELDS)
+    with store.transaction() as changes:
+        listings = materialize(derive(live, fields=keys.hash128(*rules.MATCH_FIELDS)))
+        changes.replace(CATALOG_MATCHES, decisions.decide(listings, listings, changes, settings))
+
+
+@job
+def refresh_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest, decide the whole catalog anew, and list every product whose result changed.
+
+    A result is the decision and its top candidates, so other suppliers' changes can move it too.
+    """
+    store = seeded_store(spark, data_dir, output_dir)
+    if not store.has(CATALOG_MATCHES):
+        rematch_store(store)
+    before = store.read(CATALOG_MATCHES).selectExpr(*KEY, "struct(*) AS old")
+    ingest(store, *read_tables(spark, data_dir, "feed_rows", "crawl_batches"), matcher=None)
+    rematch_store(store)
+    after = store.read(CATALOG_MATCHES).selectExpr(*KEY, "struct(*) AS new")
+    shown = [column for column in DECISION_COLUMNS if column != "confidence"]
+    compared = before.join(after, list(KEY), "full").selectExpr(
+        *KEY,
+        """CASE WHEN old IS NULL THEN 'entered'
+                WHEN new IS NULL THEN 'left'
+                WHEN old.decision <> new.decision THEN 'redecided'
+                WHEN old.tie_tag <> new.tie_tag THEN 'retargeted' END AS change_kind""",
+        "NOT old.fields <=> new.fields AS own_change",
+        *(f"{state}.{name} AS {state}_{name}" for state in ("old", "new") for name in shown),
+    )
+    return compared.where("change_kind IS NOT NULL")
+
+
+@job
+def evaluate_match_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the named match settings by their review load and their agreement with reviewers.
+
+    A reviewer agrees with NO_MATCH by rejecting all candidates, and otherwise by naming a top one.
+    """
+    listings = materialize(stored_listings(spark, data_dir))
+    usable = f"resolution = '{NO_MATCH}' OR array_contains({CANDIDATE_IDS}, resolution)"
+    resolved = read_table(spark, data_dir, "stored_reviews").where("decision = 'resolved'")
+    answers = summarize(
+        resolved.where(usable), ["source_key"], answer="max_by(resolution, review_id)"
+    )
+
+    def decided_under(name: str) -> DataFrame:
+        decided = decisions.decide(listings, listings, settings=rules.NAMED_SETTINGS[name])
+        outcome = "struct(decision, canonical_supplier, canonical_id) AS outcome"
+        shown = decided.selectExpr(*KEY, f"{literal(name)} AS setting", outcome, "tied_keys")
+        return materialize(shown)
+
+    runs = concurrently(spark, *(partial(decided_under, name) for name in rules.NAMED_SETTINGS))
+    decided = derive(reduce(DataFrame.union, runs), source_key=product.source_key())
+    standard = decided.where("setting = 'standard'").selectExpr(*KEY, "outcome AS usual")
+    answered = decided.join(standard, list(KEY)).join(answers, "source_key", "left")
+
+    # An answer is looked up under the tied keys, so no list of candidates is ever built.
+    claims = decided.join(answers, "source_key").selectExpr("*", "explode(tied_keys) AS match_key")
+    filed = derive(decisions.filed_offers(listings), answer="external_id")
+    choice = ["match_key", "answer"]
+    holders = summarize(filed, choice, first="min(supplier)", last="max(supplier)")
+    backed = lookup(claims, holders, choice, "inner").where("supplier <> first OR supplier <> last")
+    fitting = backed.selectExpr(*KEY, "setting", "true AS fits").distinct()
+    counts = {
+        "products": "count(*)",
+        "changed": "count_if(outcome <> usual)",
+        "answered": "count(answer)",
+        "agreed": f"count_if(IF(decision = 'NO_MATCH', answer = '{NO_MATCH}', fits))",
+    }
+    judged = derive(answered.join(fitting, [*KEY, "setting"], "left"), decision="outcome.decision")
+    row = ["setting", "decision"]
+    every_row = spark.range(1).selectExpr(
+        f"explode(array({literals(rules.NAMED_SETTINGS)})) AS setting",
+        "explode(array('MATCH', 'MANUAL_REVIEW', 'NO_MATCH')) AS decision",
+    )
+    return every_row.join(summarize(judged, row, **counts), row, "left").fillna(0)
+
+
 @job
 def match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much of each supplier's catalog matches, needs review or stands alone."""

@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skuloom.functions import http, json_tokens, product
-from skuloom.functions.json_digest import json_digest
+from skuloom.functions.json_digest import items_digest
 from skuloom.functions.sql import derive, rate, summarize
 from skuloom.jobs import job
 from skuloom.operators.chains import PAGE
 from skuloom.operators.sequences import previous, scan
-from skuloom.operators.skew import reusable
 from skuloom.scratch import materialize
 from skuloom.sources import feeds
 from skuloom.sources.tables import read_table, read_tables
@@ -88,16 +86,14 @@ def html_product_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def unchanged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each JSON page with the previous crawl's, by etag and by its actual items."""
-    pages = _pages(spark, data_dir, feeds.JSON_KINDS)
-    listed = derive(
-        pages.where("page_state = 'ok' AND supplier IS NOT NULL"),
-        items=f"transform(items, _item -> {json_tokens.as_json('_item')})",
+    requests, responses = read_tables(spark, data_dir, "crawl_requests", "feed_responses")
+    pages = feeds.read_pages(requests, responses, feeds.JSON_KINDS, items_digest)
+    digests = pages.where("page_state = 'ok' AND supplier IS NOT NULL").selectExpr(
+        *PAGE, "supplier", "etag", "source_fingerprint AS page_fingerprint"
     )
-    digest = json_digest(F.expr("concat('[', array_join(items, ','), ']')"))
-    digests = listed.select(*PAGE, "supplier", "etag", digest.alias("page_fingerprint"))
-    times = read_table(spark, data_dir, "crawl_requests").select("request_id", "requested_at")
+    times = requests.select("request_id", "requested_at")
     compared = scan(
-        reusable(digests.join(times, "request_id")),
+        materialize(digests.join(times, "request_id")),
         ["supplier", "page"],
         ["requested_at", "request_id"],
         {"before": previous("struct(request_id, etag, page_fingerprint)")},

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skuloom.functions import json_tokens, product
@@ -13,12 +15,14 @@ from skuloom.operators import gate
 from skuloom.operators.changes import assign_commits
 from skuloom.operators.gate import LANDED_ROW
 from skuloom.operators.sequences import group_sum, previous, running_sum, scan
-from skuloom.operators.skew import reusable, spread
 from skuloom.scratch import materialize
 from skuloom.sources.batches import judge_batches, staged_rows
 from skuloom.sources.tables import read_table
 from skuloom.store import Store
 
+# The audit's own quarantine, so that repeating it leaves the faults that ingests recorded alone.
+ROW_VIOLATIONS = replace(QUARANTINE, name="row_violations")
+
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_rows").drop("fetched_at")
@@ -30,8 +34,8 @@ def row_violations(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = Store(spark, output_dir)
     with store.transaction() as changes:
         checked = gate.check_landed_rows(_landed(spark, data_dir))
-        changes.replace(QUARANTINE, gate.violations(checked))
-    return store.read(QUARANTINE).drop("item")
+        changes.replace(ROW_VIOLATIONS, gate.violations(checked))
+    return store.read(ROW_VIOLATIONS).drop("item")
 
 
 @job
@@ -57,7 +61,7 @@ def product_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every batch whether it may commit, and how much of it is staged."""
     checked = gate.check_landed_rows(_landed(spark, data_dir)).select(*gate.LANDED_PAGE, "faults")
-    return judge_batches(read_table(spark, data_dir, "crawl_batches"), reusable(checked)).select(
+    return judge_batches(read_table(spark, data_dir, "crawl_batches"), materialize(checked)).select(
         "batch_id",
         "supplier",
         "verdict",
@@ -74,7 +78,7 @@ def carry_over_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which commit takes each staged row, also those of failed batches, and in what place."""
     rows = gate.check_landed_rows(_landed(spark, data_dir))
     checked = materialize(rows.select(*LANDED_ROW, "external_id", "faults"))
-    judged = reusable(judge_batches(read_table(spark, data_dir, "crawl_batches"), checked))
+    judged = materialize(judge_batches(read_table(spark, data_dir, "crawl_batches"), checked))
     assigned = materialize(assign_commits(judged, "verdict = 'accepted'"))
     staged = derive(staged_rows(checked, assigned), taker="coalesce(applied_in.batch_id, batch_id)")
     placed = scan(staged, ["taker"], ["run", "page", "ordinal"], {"place": running_sum("1")})
@@ -110,7 +114,7 @@ def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         json_types="sort_array(collect_list(json_type))",
     )
     objects = {"objects": group_sum("IF(field_name IS NULL, rows_present, 0)")}
-    totalled = scan(reusable(fields), ["supplier"], ["field_name"], objects)
+    totalled = scan(materialize(fields), ["supplier"], ["field_name"], objects)
     return totalled.where("field_name IS NOT NULL").selectExpr(
         "supplier",
         "field_name",
@@ -128,12 +132,12 @@ def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find fields that appear in or vanish from a supplier's feed from one batch to the next."""
-    parsed = derive_once(spread(_landed(spark, data_dir)), sent=json_tokens.parse("item"))
+    parsed = derive_once(_landed(spark, data_dir), sent=json_tokens.parse("item"))
     objects = parsed.where(f"{json_tokens.type_name('sent')} = 'object'")
     layouts = objects.selectExpr("batch_id", f"{json_tokens.keys('sent')} AS keys").distinct()
     keys = layouts.selectExpr("batch_id", "explode_outer(keys) AS field")
     shapes = summarize(keys, ["batch_id"], fields="sort_array(collect_set(field))")
-    batches = reusable(read_table(spark, data_dir, "crawl_batches").join(shapes, "batch_id"))
+    batches = materialize(read_table(spark, data_dir, "crawl_batches").join(shapes, "batch_id"))
     before = {"before": previous("struct(batch_id, fields)")}
     compared = scan(batches, ["supplier"], ["created_at", "batch_id"], before)
     return compared.where("before.fields <> fields").selectExpr(

@@ -15,7 +15,8 @@ from skuloom.layout import CONTENDERS, REVIEWS
 from skuloom.matching.decisions import with_candidates
 from skuloom.matching.rules import MATCH_FIELDS
 from skuloom.operators.sequences import group_sum, number_rows, scan
-from skuloom.operators.skew import reusable
+from skuloom.operators.skew import lookup, task_count
+from skuloom.scratch import materialize
 from skuloom.sources.tables import read_table, read_tables
 from skuloom.store import Store, Transaction
 
@@ -24,16 +25,30 @@ NO_MATCH = "no_match"
 
 CANDIDATE_IDS = "array_distinct(from_json(candidates, 'ARRAY<STRING>'))"
 
+_SEEDED = "reviews_seeded"
+
 
 def seeded_queue(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
     """The store in ``output_dir``; a new queue starts as the data folder's stored reviews."""
     store = Store(spark, output_dir)
-    if not store.has(REVIEWS):
-        with store.transaction() as changes:
-            changes.replace(REVIEWS, read_table(spark, data_dir, "stored_reviews"))
+    seed_reviews(store, read_table(spark, data_dir, "stored_reviews"))
     return store
 
 
+def seed_reviews(store: Store, reviews: DataFrame) -> None:
+    """Start the queue from an exported reviews table, once, before the store hands out any id."""
+    if store.mark(_SEEDED):
+        return
+    if store.has(REVIEWS) and not store.read_log(REVIEWS).isEmpty():
+        raise ValueError(
+            f"{store.location} has numbered reviews of its own, so answers to the imported ones "
+            "would reach the wrong reviews; import those first, as run_review_cycle does"
+        )
+    with store.transaction() as changes:
+        changes.replace(REVIEWS, reviews)
+        changes.set_mark(_SEEDED, True)
+
+
 def with_new_review_ids(store: Store, reviews: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number new reviews in ``order``, going on from the greatest id in the store."""
     greatest = None
@@ -100,11 +115,12 @@ def with_product_key(reviews: DataFrame) -> DataFrame:
     )
 
 
-def side_by_side(reviews: DataFrame, products: DataFrame) -> DataFrame:
+def side_by_side(reviews: DataFrame, products: DataFrame, block_rows: int = 256) -> DataFrame:
     """One row per review, ``candidate_id`` and product of another supplier that has this id.
 
     ``subject`` and ``candidate`` hold the two products' matching fields, and are null for one
-    that is unknown. ``place`` is the id's place in the review's list, from 0.
+    that is unknown. ``place`` is the id's place in the review's list, from 0. The reviews that name
+    one id are cut into blocks, so that an id which many suppliers use spreads over many tasks.
     """
     fields = product.payload_fields("payload", MATCH_FIELDS)
     subjects = products.selectExpr(*KEY, f"{fields} AS subject")
@@ -118,8 +134,18 @@ def side_by_side(reviews: DataFrame, products: DataFrame) -> DataFrame:
     ids = listed.selectExpr(
         "* EXCEPT (candidates)", f"posexplode({CANDIDATE_IDS}) AS (place, candidate_id)"
     )
-    elsewhere = F.expr("candidate_id = held_id AND candidate_supplier <> supplier")
-    return ids.join(holders, elsewhere, "left").drop("held_id")
+    named = reviews.selectExpr(f"explode({CANDIDATE_IDS}) AS candidate_id")
+    sizes = summarize(named, ["candidate_id"], blocks=f"ceil(count(*) / {block_rows})")
+    asking = derive(lookup(ids, sizes, ["candidate_id"]), block="pmod(xxhash64(review_id), blocks)")
+    wanted = lookup(holders, sizes.toDF("held_id", "blocks"), ["held_id"], "inner")
+    offered = derive(wanted, held_block="explode(sequence(0L, blocks - 1))")
+    tasks = task_count(reviews)
+    pairs = asking.repartition(tasks, "candidate_id", "block").join(
+        offered.repartition(tasks, "held_id", "held_block").hint("merge"),
+        F.expr("candidate_id = held_id AND block = held_block AND candidate_supplier <> supplier"),
+        "left",
+    )
+    return pairs.drop("held_id", "held_block", "block", "blocks")
 
 
 @job
@@ -132,7 +158,10 @@ def resolve_reviews(spark: SparkSession, data_dir: str, output_dir: str | None =
     answers = actions.where("action_kind = 'resolve'").selectExpr(
         "action_id", "review_id", "review_id IS NULL OR resolution IS NULL AS incomplete"
     )
-    settled = answers.distinct().join(store.read(REVIEWS), "review_id", "left")
+    addressed = answers.where("review_id IS NOT NULL").distinct()
+    settled = addressed.join(store.read(REVIEWS), "review_id", "left").unionByName(
+        answers.where("review_id IS NULL").distinct(), allowMissingColumns=True
+    )
     return settled.selectExpr(
         "action_id",
         "review_id",
@@ -159,7 +188,7 @@ def append_reviews(spark: SparkSession, data_dir: str, output_dir: str | None =
 def review_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out pending reviews as product pairs, and show where a candidate id is ambiguous."""
     reviews, products = read_tables(spark, data_dir, "stored_reviews", "stored_products")
-    pairs = reusable(side_by_side(reviews.where("decision = 'pending'"), products))
+    pairs = materialize(side_by_side(reviews.where("decision = 'pending'"), products))
     holders = {"suppliers_with_id": group_sum("int(candidate_supplier IS NOT NULL)")}
     return scan(pairs, ["review_id", "candidate_id"], ["candidate_supplier"], holders).selectExpr(
         "review_id",

@@ -16,8 +16,9 @@ from skuloom.functions import product
 from skuloom.functions.sql import derive, summarize, utc_date
 from skuloom.jobs import job
 from skuloom.operators.pairing import cross_owner_pairs
-from skuloom.operators.skew import lookup, reusable, task_count
+from skuloom.operators.skew import lookup, task_count
 from skuloom.plans.assortment import listings_with_sku
+from skuloom.scratch import materialize
 from skuloom.sources.tables import read_table
 from skuloom.store import Store, Table
 
@@ -28,8 +29,10 @@ DAILY_SUMMARIES = Table(
 # 2**14 hashes per sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-# With two hashes per band, a pair with an overlap of 0.3 is missed about once in 3 million.
-_BANDS = 160
+# With two hashes per band, a pair with an overlap of 0.3 agrees in too few of them about once in a
+# million times, and a pair with an overlap of 0.05 agrees in enough about once in seventy.
+_BANDS = 200
+_AGREEING_BANDS = 3
 
 
 def daily_summaries(snapshots: DataFrame) -> DataFrame:
@@ -85,7 +88,7 @@ def approx_similar_suppliers(
     MinHash bands propose the pairs, and each supplier's sketch estimates their Jaccard overlap.
     """
     listings = listings_with_sku(spark, data_dir)
-    ranges = reusable(listings.selectExpr("supplier", "xxhash64(sku) AS sku"))
+    ranges = materialize(listings.selectExpr("supplier", "xxhash64(sku) AS sku"))
     # Ranges keep a supplier's rows together, so the bands collapse before they are shuffled.
     together = ranges.repartitionByRange(task_count(ranges), "supplier", "sku")
     signatures = summarize(
@@ -94,8 +97,9 @@ def approx_similar_suppliers(
         first="min(xxhash64(sku, band))",
         second="min(xxhash64(sku, -band))",
     )
-    met = cross_owner_pairs(reusable(signatures), ["band", "first", "second"], "supplier")
-    proposed = met.selectExpr("a.supplier AS supplier_a", "b.supplier AS supplier_b").distinct()
+    met = cross_owner_pairs(materialize(signatures), ["band", "first", "second"], "supplier")
+    pairs = met.selectExpr("a.supplier AS supplier_a", "b.supplier AS supplier_b")
+    proposed = pairs.groupBy(*pairs.columns).count().where(f"count >= {_AGREEING_BANDS}")
     sketches = summarize(ranges, ["supplier"], sketch="theta_sketch_agg(sku)")
     for side in "ab":
         own = sketches.toDF(f"supplier_{side}", f"sketch_{side}")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from skuloom.functions import http, json_tokens, text
 from skuloom.functions.sql import derive, derive_once, let, literal, literals
-from skuloom.operators.skew import spread
 
 MAX_REGISTERED_SOURCES = 1000
 
@@ -31,11 +30,14 @@ class Registry:
         listed = literal(f"[{', '.join(row.entry for row in sorted(rows))}]")
         self._entries = f"from_json({listed}, 'ARRAY<{sources.schema.simpleString()}>')"
 
+    def located(self, rows: DataFrame) -> DataFrame:
+        """Add the ``base_url`` of each row's ``source_slug``; null if that is not registered."""
+        urls = f"map_from_arrays({self._entries}.source_slug, {self._entries}.base_url)"
+        return derive(rows, base_url=f"try_element_at({urls}, source_slug)")
+
     def known(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``source_slug`` is registered, with that source's ``base_url``."""
-        urls = f"map_from_arrays({self._entries}.source_slug, {self._entries}.base_url)"
-        located = derive(rows, base_url=f"try_element_at({urls}, source_slug)")
-        return located.where("base_url IS NOT NULL")
+        return self.located(rows).where("base_url IS NOT NULL")
 
     def for_each_source(self, rows: DataFrame) -> DataFrame:
         """Each row once per source, with the registry's columns and its ``turn`` from 0."""
@@ -90,7 +92,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
     """
     succeeded = http.succeeded("status_code")
     envelope = json_tokens.parse_fields(f"IF({succeeded}, body, NULL)", ["products"])
-    parsed = derive_once(spread(responses), envelope=envelope)
+    parsed = derive_once(responses, envelope=envelope)
     listed = derive_once(parsed, products=json_tokens.elements("envelope.products"))
     keys = f"transform(products, _product -> coalesce({json_tokens.keys('_product')}, array()))"
     record = json_record(json_tokens.fields("_product", RECORD_FIELDS))

@@ -10,49 +10,67 @@ from skuloom.sources.catalogs import RECORD_FIELDS, json_record, text_record
 
 FORMATS = ("jsonl", "csv")
 CSV_COLUMNS = ("code", "product_name", "brands", "quantity", "last_modified_t", "url")
+IS_HEADER = "file_format = 'csv' AND line_no <= 1"
 
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _CSV_RECORD = literal(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(CSV_COLUMNS) - 1}}}\z")
 
-# Spark's CSV parser silently repairs cut and misquoted lines. These options make the file reader
-# drop each header and pass on the other lines whole, to be checked before they are split.
+_CSV_HEADER = ",".join(CSV_COLUMNS)
+
+# These options make the CSV writer put a header on each file, and leave the lines as they are.
 _WHOLE_LINES = {
     "header": "true",
     "sep": "\x1e\x1f\x1e",
     "quote": "",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
+def archived_records(lines: DataFrame, file_format: str) -> DataFrame:
+    """The distinct archived lines of one format, without headers, as they stand in restored files.
+
+    The CSV writer would drop an empty line, and a record equal to the header would pass for one. So
+    the first becomes a space and the second is quoted, which changes the meaning of neither.
+    """
+    wanted = lines.where(f"file_format = {literal(file_format)} AND NOT ({IS_HEADER})")
+    line = _without_line_end("coalesce(line_text, '')")
+    if file_format == "csv":
+        quoted = ",".join(f'"{column}"' for column in CSV_COLUMNS)
+        line = f"decode({line}, '', ' ', {literal(_CSV_HEADER)}, {literal(quoted)}, {line})"
+    distinct = wanted.dropDuplicates(["export_id", "line_no"])
+    return distinct.selectExpr("source_slug", "export_id", "line_no", f"{line} AS line")
+
+
+def _without_line_end(line: str) -> str:
+    return f"trim(TRAILING chr(13) FROM {line})"
+
+
 def write_export_files(lines: DataFrame, file_format: str, folder: str) -> None:
     """Restore the archived lines of one format as export files in a new ``folder``."""
-    distinct = lines.where(f"file_format = {literal(file_format)}").dropDuplicates(
-        ["export_id", "line_no"]
-    )
+    records = archived_records(lines, file_format)
+    writer = records.selectExpr("source_slug", f"line AS `{_CSV_HEADER}`").write
     if file_format == "csv":
-        header = ",".join(CSV_COLUMNS)
-        body = distinct.where("line_no > 1").selectExpr("source_slug", f"line_text AS `{header}`")
         # Without another comment character, the writer would quote lines that start with '#'.
-        body.write.partitionBy("source_slug").options(**_WHOLE_LINES, comment="\n").csv(folder)
+        writer.partitionBy("source_slug").options(**_WHOLE_LINES, comment="\n").csv(folder)
     else:
-        distinct.select("source_slug", "line_text").write.partitionBy("source_slug").text(folder)
+        writer.partitionBy("source_slug").text(folder)
 
 
 def read_export_lines(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    """``(source_slug, file, line)`` for the record lines of all export files in ``folder``."""
+    """``(source_slug, file, line)`` for the record lines of all export files in ``folder``.
+
+    Spark's CSV reader drops blank lines and repairs cut ones without a word. So the files are read
+    as text, less their headers, and ``with_records`` checks each line before it splits it.
+    """
     if file_format not in FORMATS:
         raise ValueError(f"exports come as one of {FORMATS}, not {file_format!r}")
-    line = f"`{','.join(CSV_COLUMNS)}`"
-    reader = spark.read.schema(f"{line} STRING, source_slug STRING")
-    if file_format == "csv":
-        files = reader.options(**_WHOLE_LINES).csv(folder)
-    else:
-        files = reader.text(folder, lineSep="\n")
+    files = spark.read.schema("value STRING, source_slug STRING").text(folder, lineSep="\n")
     if not files.inputFiles():
         files = files.limit(0)
-    return files.selectExpr("source_slug", "_metadata.file_path AS file", f"{line} AS line")
+    line = f"{_without_line_end('value')} AS line"
+    lines = files.selectExpr("source_slug", "_metadata.file_path AS file", line)
+    return lines.where(f"line <> {literal(_CSV_HEADER)}") if file_format == "csv" else lines
 
 
 def with_records(lines: DataFrame, file_format: str) -> DataFrame:

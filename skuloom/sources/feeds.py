@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skuloom.functions import http, json_tokens
@@ -13,7 +13,7 @@ from skuloom.functions.sql import derive, derive_once, literals, summarize
 from skuloom.operators import gate
 from skuloom.operators.chains import PAGE, visited_pages
 from skuloom.operators.changes import run_of
-from skuloom.operators.sequences import group_sum, running_sum, scan, windowed
+from skuloom.operators.sequences import group_min, group_sum, running_sum, scan, windowed
 
 JSON_KINDS = ("rest", "internal")
 ALL_KINDS = (*JSON_KINDS, "html", "dynamic")
@@ -44,12 +44,16 @@ def admit(requests: DataFrame, allowlist: http.Allowlist = http.LOCAL_HOSTS) ->
 
 
 def read_pages(
-    requests: DataFrame, responses: DataFrame, kinds: Sequence[str] = ALL_KINDS
+    requests: DataFrame,
+    responses: DataFrame,
+    kinds: Sequence[str] = ALL_KINDS,
+    digest: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """One row per landed page of the requests of ``kinds``, read from its last attempt.
 
     ``page_state`` is ok, end, not_modified, http_error or drift. An ok page has its ``items`` as
-    JSON tokens, their ``item_count`` and, if it links on, its ``next_page``.
+    JSON tokens, their ``item_count`` and, if it links on, its ``next_page``. A page that failed has
+    a ``cause``. With ``digest``, a function of the body, an ok page has a ``source_fingerprint``.
     """
     known = of_kinds(requests, kinds).select("request_id", "supplier", "source_kind")
     answer = "struct(response_id, supplier, source_kind, status_code, headers, body)"
@@ -85,12 +89,24 @@ def read_pages(
     etag, last_modified = (
         f"coalesce({http.header('headers', name)}, '')" for name in ("etag", "last-modified")
     )
-    return derive(opened, page_state=state).selectExpr(
+    cause = f"""CASE WHEN page_state = 'http_error' THEN nvl2(status_code, page_state, 'timeout')
+                     WHEN page_state <> 'drift' THEN NULL
+                     WHEN source_kind = 'html' THEN 'no_cards'
+                     WHEN items IS NOT NULL THEN 'bad_next_page'
+                     WHEN {json_tokens.parse("body")} IS NULL THEN 'invalid_json'
+                     ELSE 'no_items_list' END"""
+    sound_body = F.expr("IF(page_state = 'ok', body, NULL)")
+    fingerprint = digest(sound_body) if digest else F.expr("string(NULL)")
+    stated = derive(opened, page_state=state).withColumn("source_fingerprint", fingerprint)
+    return stated.selectExpr(
         *PAGE,
         "response_id",
         "supplier",
         "source_kind",
         "page_state",
+        "status_code",
+        f"{cause} AS cause",
+        "source_fingerprint",
         "IF(page_state = 'ok', items, NULL) AS items",
         "IF(page_state = 'ok', bigint(size(items)), NULL) AS item_count",
         "IF(page_state = 'ok', next_page, NULL) AS next_page",
@@ -105,17 +121,22 @@ def page_items(pages: DataFrame) -> DataFrame:
 
 
 def check_pages(pages: DataFrame) -> DataFrame:
-    """Put every item through the gate, and count the ``faulty_items`` of its page.
+    """Put every item through the gate, and add its page's ``faulty_items`` and ``first_fault``.
 
     A page without items keeps one row with a null ``ordinal``. A page arrives as one value and
     is already in one partition, so the windows here are bounded and need no shuffle.
     """
     items = pages.selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (ordinal, item)")
     inspected = gate.flag_repeated_ids(gate.inspect_items(items, tokens=True), PAGE)
-    checked = gate.keep_payload_or_item(inspected, json_tokens.as_json("item"))
-    present = derive(checked, faults="IF(ordinal IS NULL, array(), faults)")
-    faulty = {"faulty_items": group_sum("int(size(faults) > 0)")}
-    return windowed(present, PAGE, ["ordinal"], faulty)
+    present = derive(inspected, faults="IF(ordinal IS NULL, array(), faults)")
+    # An item's faults are listed in order, and a repeated id ranks after all faults of content.
+    fault = "struct(faults[0].fault = 'duplicate_id' AS repeated, ordinal, faults[0] AS found)"
+    faulty = {
+        "faulty_items": group_sum("int(size(faults) > 0)"),
+        "first_fault": group_min(f"IF(size(faults) > 0, {fault}, NULL)"),
+    }
+    counted = windowed(present, PAGE, ["ordinal"], faulty)
+    return gate.keep_payload_or_item(counted, json_tokens.as_json("item"))
 
 
 def page_heads(checked: DataFrame) -> DataFrame:
@@ -155,11 +176,14 @@ def judge_crawls(
 
     ``route`` is from ``walk_until_fault``. A batch id commits once: later requests under it, and
     those under one of the distinct ``committed_ids``, are duplicates. An ``allowlist`` binds all
-    requests; without one, only internal requests are bound, to the local hosts.
+    requests; without one, only internal requests are bound, to the local hosts. A crawl that failed
+    has a ``failure`` with the page at which it did, the cause and that page's status.
     """
     guarded = "true" if allowlist else "source_kind = 'internal'"
     staged = "page_state = 'ok'"
     position = "struct(coalesce(next_page, 0) AS next_cursor, etag, last_modified)"
+    last_page = """struct(page, coalesce(first_fault.found.fault, cause, ending) AS cause,
+                          first_fault.ordinal, first_fault.found.detail, status_code)"""
     walks = summarize(
         route,
         ["request_id"],
@@ -167,6 +191,8 @@ def judge_crawls(
         pages_staged=f"count_if({staged})",
         rows_staged=f"sum(IF({staged}, item_count, 0))",
         position=f"max_by({position}, IF({staged}, step, NULL))",
+        source_fingerprint=f"max_by(source_fingerprint, IF({staged}, step, NULL))",
+        last_page=f"max_by({last_page}, step)",
     )
     alone = derive(
         admit(requests, allowlist or http.LOCAL_HOSTS).join(walks, "request_id"),
@@ -197,4 +223,6 @@ def judge_crawls(
         f"IF({skipped}, 0, pages_staged) AS pages_staged",
         f"IF({skipped}, 0, rows_staged) AS rows_staged",
         f"IF({skipped}, NULL, position) AS position",
+        f"IF({skipped}, NULL, source_fingerprint) AS source_fingerprint",
+        "IF(outcome IN ('schema_changed', 'source_unavailable'), last_page, NULL) AS failure",
     )

@@ -114,6 +114,8 @@ def _linked_page(source_kind: str, page: int, reply: Reply) -> int | None:
                 return page + 1
             case {"next_page": int() | str() as token} if token and abs(int(token)) < 2**63:
                 return int(token)
+            case {"next_page": float() as token} if token.is_integer() and 0 < abs(token) < 2**63:
+                return int(token)
     except ValueError:
         pass
     return None

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skuloom.files import Files
 from skuloom.functions.sql import derive
-from skuloom.operators.skew import is_small, task_count
+from skuloom.operators.skew import task_count
 from skuloom.store import Store, Transaction
 
 DELIVERIES = 3
@@ -94,7 +94,7 @@ def backfill(
 
 
 def _start(writer: DataStreamWriter, spark: SparkSession, state_partitions: int) -> StreamingQuery:
-    """Size the stream's state to its input; adaptive execution cannot merge state partitions."""
+    """A stream's state keeps its first partitions for good, so none are made that nobody chose."""
     setting = "spark.sql.shuffle.partitions"
     with _STARTING:
         usual = spark.conf.get(setting)
@@ -110,7 +110,7 @@ def _in_deliveries(
 ) -> DataFrame:
     if not order:
         return derive(table, delivery=f"pmod(xxhash64(*), {deliveries})")
-    files = 1 if is_small(table) else task_count(table)
+    files = -(-task_count(table) // deliveries)
     if batches is not None:
         starts = batches.selectExpr("batch_id", "created_at AS _batch_start")
         table, order = table.join(starts, "batch_id", "left"), ["_batch_start", "batch_id", *order]

@@ -9,6 +9,7 @@ from tests.model.crawls import body_facts, succeeded
 from tests.model.ingest import Ledger, kind_counts
 from tests.model.items import (
     ATTRIBUTES,
+    BROKEN,
     distinct,
     grouped,
     load,
@@ -185,7 +186,41 @@ def public_catalog_summary(tables):
         }
 
 
+def _page_sizes(url):
+    parameters = (url or "").partition("#")[0].partition("?")[2].split("&")
+    return [int(each[10:]) for each in parameters if re.fullmatch("page_size=[0-9]{1,9}", each)]
+
+
+def compare_catalog_runs(tables):
+    responses, before = grouped(_registered(tables), "run_id"), None
+    aspects = {"same_request": "request_url", "same_body": "body", "same_fields": "field_names"}
+    for rows, _ in _runs(tables):
+        own = responses[rows[0]["run_id"]]
+        times = [each["retrieved_at"] for each in own]
+        taken = {each["source_slug"]: each for each in own if each["verdict"] == "accepted"}
+        compared = dict.fromkeys(["previous_run_id", "sources_compared", *aspects, "comparable"])
+        if before:
+            both = [(taken[slug], each) for slug, each in before[1].items() if slug in taken]
+            compared = {name: sum(a[x] == b[x] for a, b in both) for name, x in aspects.items()}
+            sizes = {len(taken), len(before[1]), compared["same_request"], compared["same_fields"]}
+            compared["comparable"] = bool(both) and len(sizes) == 1
+            compared |= {"previous_run_id": before[0], "sources_compared": len(both)}
+        before = rows[0]["run_id"], taken
+        yield compared | {
+            "run_id": rows[0]["run_id"],
+            "page_size": max((n for x in own for n in _page_sizes(x["request_url"])), default=None),
+            "fetch_seconds": (max(times) - min(times)).total_seconds() if own else None,
+            "runs_completed": sum(x["verdict"] in ("accepted", "not_modified") for x in own),
+            "pages_ingested": len(taken),
+            "matches_match": sum(row["exact_auto"] for row in rows),
+            "matches_manual_review": sum(row["manual_review"] for row in rows),
+            "matches_no_match": sum(row["no_match"] for row in rows),
+        }
+
+
 def _csv_record(line):
+    if '"' in re.sub(r'(?<![^,])"(?:[^"]|"")*"(?![^,])', "", line):
+        return None
     try:
         (fields,) = csv.reader([line], strict=True)
         return dict(zip(CSV_HEADER, fields, strict=True))
@@ -225,6 +260,32 @@ def load_csv_exports(tables):
     return _exported(tables, "csv", _csv_record, first_line=2)
 
 
+def reconcile_exports(tables):
+    registry, files, records = _registry(tables), {}, []
+    fates = ("unregistered", "header", "blank", "malformed", "skipped", "superseded", "loaded")
+    for copies in grouped(tables["catalog_export_lines"], "export_id", "line_no").values():
+        line, file = copies[0], pick(copies[0], "export_id", "source_slug", "file_format")
+        slug, text, is_csv = line["source_slug"], line["line_text"], line["file_format"] == "csv"
+        value = (_csv_record(text) or BROKEN) if is_csv else load(text)
+        mapped = _mapped(value, registry.get(slug, {}).get("base_url"))
+        tests = (slug not in registry, is_csv and line["line_no"] <= 1, not text.strip(" \t"))
+        fate = fates[[*tests, value is BROKEN, bool(mapped["skip_reason"]), True].index(True)]
+        blank = file | dict.fromkeys(("lines", "copies", *fates), 0)
+        account = files.setdefault(tuple(file.values()), blank)
+        for name, count in (("lines", 1), ("copies", len(copies) - 1), (fate, 1)):
+            account[name] += count
+        if fate == "superseded":
+            product = product_of(slug, mapped)
+            content = _age(product), *pick(product, *DESCRIPTION[1:]).values()
+            rank = (*content, -line["export_id"], -line["line_no"])
+            records.append(product | {"account": account, "rank": rank})
+    for versions in grouped(records, "supplier", "external_id").values():
+        account = max(versions, key=lambda each: each["rank"])["account"]
+        account["superseded"] -= 1
+        account["loaded"] += 1
+    return files.values()
+
+
 def latest_catalog_page(tables):
     shown = ("source_slug", "external_id", "name", "brand", "source_updated_at")
     for products in grouped(load_jsonl_exports(tables), "source_slug").values():

@@ -1,6 +1,7 @@
 """Crawls of web sources, followed page by page."""
 
 import html
+import json
 import re
 from collections import defaultdict
 from decimal import Decimal
@@ -10,6 +11,7 @@ from urllib.parse import urlsplit
 from tests.model.ingest import Ledger, kind_counts
 from tests.model.items import (
     ATTRIBUTES,
+    BROKEN,
     Number,
     distinct,
     dump,
@@ -70,9 +72,9 @@ def _content(kind, page, body):
         link = value.get("next_page")
         if text_or_empty(link) == "":
             return "ok", value["items"], None
-        form = "-?[0-9]+" if isinstance(link, Number) else "[0-9]+"
-        if isinstance(link, str) and re.fullmatch(form, link):
-            return "ok", value["items"], int(link)
+        if isinstance(link, Number) or (isinstance(link, str) and re.fullmatch("[0-9]+", link)):
+            if -(2**63) <= Decimal(link) < 2**63 and Decimal(link) == int(Decimal(link)):
+                return "ok", value["items"], int(Decimal(link))
     return "drift", None, None
 
 
@@ -89,7 +91,7 @@ def _pages(tables, kinds=ALL_KINDS):
         if succeeded(answer):
             state, items, link = _content(request["source_kind"], page, answer["body"])
         pages[request_id, page] = request | {
-            **pick(answer, "page", "response_id"),
+            **pick(answer, "page", "response_id", "status_code", "body"),
             "attempts": len(attempts[request_id, page]),
             "page_state": state,
             "items": items or [],
@@ -138,7 +140,7 @@ def _crawl(tables, kinds):
         supplier, kind = request["supplier"], request["source_kind"]
         if kind not in kinds:
             continue
-        run = request | {"pages_staged": 0, "rows_staged": 0, "deltas": []}
+        run = request | {"pages_staged": 0, "rows_staged": 0, "deltas": [], "staged": []}
         runs.append(run)
         if not supplier or (kind == "internal" and _admission(request) != "admitted"):
             run["outcome"] = "rejected"
@@ -147,13 +149,15 @@ def _crawl(tables, kinds):
             run["outcome"] = "duplicate"
             continue
         path, ending = _walk(request, pages)
+        run["ended"] = path[-1], ending
         outcomes = {"complete": "committed", "not_modified": "not_modified"}
         run["outcome"] = outcomes.get(ending, "source_unavailable")
         for page in (page for page in path if page["page_state"] == "ok"):
             if any(page_faults(page["items"])):
-                run["outcome"] = "schema_changed"
+                run["outcome"], run["ended"] = "schema_changed", (page, "fault")
                 break
             waiting[supplier] += [product_of(supplier, item) for item in page["items"]]
+            run["staged"].append(page)
             run["pages_staged"] += 1
             run["rows_staged"] += page["item_count"]
             states[supplier] = pick(page, "etag", "last_modified")
@@ -226,7 +230,8 @@ def _meaning(value):
         return frozenset((key, _meaning(part)) for key, part in value.items())
     if isinstance(value, list):
         return tuple(map(_meaning, value))
-    return type(value), Decimal(value) if isinstance(value, Number) else value
+    plain = json.loads(value) if isinstance(value, Number) else value
+    return type(plain), plain
 
 
 def unchanged_pages(tables):
@@ -314,6 +319,56 @@ def crawl_states(tables):
     ]
 
 
+def _cause(page, ending):
+    """The cause, ordinal and detail of a crawl that ended on this page."""
+    if ending == "fault":
+        order = ["not_object", "missing_fields", "invalid_price", "invalid_stock", "duplicate_id"]
+        found = enumerate(page_faults(page["items"]))
+        faults = [(name, at, own[name]) for at, own in found for name in order if name in own]
+        return min(faults, key=lambda fault: fault[0] == "duplicate_id")
+    if ending == "http_error" and page["status_code"] is None:
+        ending = "timeout"
+    elif ending == "drift":
+        value, kind = load(page["body"]), page["source_kind"]
+        enveloped = kind in JSON_KINDS and isinstance(value, dict)
+        causes = {
+            "no_cards": kind == "html",
+            "invalid_json": value is BROKEN,
+            "no_items_list": not (enveloped and isinstance(value.get("items"), list)),
+            "bad_next_page": True,
+        }
+        ending = next(filter(causes.get, causes))
+    return ending, None, None
+
+
+def crawl_failures(tables):
+    for run in _crawl(tables, ALL_KINDS)[0]:
+        if run["outcome"] in ("schema_changed", "source_unavailable"):
+            page = run["ended"][0]
+            yield pick(run, "request_id", "supplier") | {
+                "error_code": run["outcome"].upper(),
+                "page": page["page"],
+                **dict(zip(("cause", "ordinal", "detail"), _cause(*run["ended"]), strict=True)),
+                "status_code": page.get("status_code"),
+                "attempts": page.get("attempts", 0),
+            }
+
+
+def crawl_checkpoint_log(tables):
+    for runs in grouped(_crawl(tables, ALL_KINDS)[0], "supplier").values():
+        staged = [(at, page) for at, run in enumerate(runs) for page in run["staged"]]
+        for number, (at, page) in enumerate(staged, 1):
+            takers = (run["request_id"] for run in runs[at:] if run["outcome"] == "committed")
+            written = json.dumps(json.loads(dump(page["items"])), sort_keys=True)
+            yield pick(page, "request_id", "page", "supplier") | {
+                "checkpoint_no": number,
+                "is_current": number == len(staged),
+                "rows_staged": page["item_count"],
+                "commit_request_id": next(takers, None),
+                "source_fingerprint": sha256(written.encode()).hexdigest(),
+            }
+
+
 def crawl_counters(tables):
     dated = [run | {"run_date": run["requested_at"].date()} for run in _crawl(tables, ALL_KINDS)[0]]
     for runs in grouped(dated, "source_kind", "run_date").values():

@@ -4,6 +4,7 @@ import json
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
+from tests.model import matching, queues
 from tests.model.items import distinct, grouped, landed, pick, product_of, typed
 from tests.model.matching import DECISION, conclude, decision_counts, pairs_of
 
@@ -139,6 +140,56 @@ def ingest_review_queue(tables):
             }
 
 
+def run_review_cycle(tables):
+    queue = [row | {"origin": "stored"} for row in distinct(tables["stored_reviews"], "review_id")]
+    starts = {batch["batch_id"]: batch["created_at"] for batch in tables["crawl_batches"]}
+    raised = [row | {"at": starts[row["batch_id"]]} for row in ingest_review_queue(tables)]
+    for row in distinct(raised, "at", "batch_id", "source_key"):
+        number = queue[-1]["review_id"] + 1 if queue else 1
+        listed = {"review_id": number, "candidates": json.dumps(row["candidates"])}
+        queue.append(row | listed | {"origin": "ingest", "resolution": None})
+    queue = queues.append_reviews(tables | {"stored_reviews": queue})
+    named = [x | {"key": f"{x['supplier']}:{x['external_id']}"} for x in merge_products(tables)]
+    states = grouped(named, "key")
+    for review in queues.answered(tables | {"stored_reviews": queue})[0].values():
+        found = ["missing" if row["missing"] else "live" for row in states[review["source_key"]]]
+        yield pick(review, "review_id", "source_key", "decision", "resolution") | {
+            "origin": review.get("origin", "added"),
+            "batch_id": review.get("batch_id"),
+            "candidates": json.loads(review["candidates"]),
+            "product_state": min(found, default="unknown"),
+        }
+
+
+def refresh_matches(tables):
+    ledgers = Ledger(tables["stored_products"]), _ingest(tables)[0]
+    catalogs = [[x["product"] for x in each.entries() if not x["missing"]] for each in ledgers]
+    old, new = (matching.decisions_under(matching.SETTINGS["standard"], x) for x in catalogs)
+    fields = ("supplier", "external_id", "sku", "manufacturer_sku", "brand", "name")
+    unchanged = set.intersection(*(set(grouped(catalog, *fields)) for catalog in catalogs))
+    unchanged = {values[:2] for values in unchanged}
+    for key in old.keys() | new.keys():
+        states = {"old": old.get(key, {}), "new": new.get(key, {})}
+        ties = [set(grouped(each.get("tied", []), *matching.PAIR)) for each in states.values()]
+        kinds = {
+            "entered": key not in old,
+            "left": key not in new,
+            "redecided": states["old"].get("decision") != states["new"].get("decision"),
+            "retargeted": ties[0] != ties[1],
+        }
+        if any(kinds.values()):
+            yield dict(zip(fields[:2], key, strict=True)) | {
+                "change_kind": next(filter(kinds.get, kinds)),
+                "own_change": key not in unchanged,
+                **{
+                    f"{name}_{column}": state.get(column)
+                    for name, state in states.items()
+                    for column in DECISION
+                    if column != "confidence"
+                },
+            }
+
+
 def restart_ingest(tables):
     suppliers = {row["supplier"] for row in tables["stored_products"] + tables["crawl_batches"]}
     phases = {"stopped": datetime(2025, 3, 16, tzinfo=UTC), "resumed": None, "repeated": None}

@@ -14,6 +14,13 @@ PAIR = ("supplier", "external_id", "candidate_supplier", "candidate_id")
 EVIDENCE = ("same_sku", "same_maker_sku", "brand_conflict")
 REASONS = ("normalized_sku", "brand_manufacturer_sku", "brand_conflict", "fuzzy_name_candidate")
 
+# Weights of SKU, manufacturer SKU, brand conflict and name; the least similarity and confidence.
+SETTINGS = {
+    "standard": (1, 0.8, 0.7, 0.65, 0.72, 0.8),
+    "strict": (1, 0.8, 1, 0.65, 0.85, 1.5),
+    "lenient": (0.9, 1, 0.1, 0.95, 0.68, 0.75),
+}
+
 
 @cache
 def likeness(name, other):
@@ -29,8 +36,9 @@ def evidence(a, b):
     )
 
 
-def pairs_of(product, catalog):
+def pairs_of(product, catalog, settings=SETTINGS["standard"]):
     """All candidates of a product, best first."""
+    sku, maker, conflict, name, least, _ = settings
     found = []
     for other in catalog:
         related = other["brand"] == product["brand"] or other["sku"] == product["sku"]
@@ -39,18 +47,20 @@ def pairs_of(product, catalog):
         flags = evidence(product, other)
         comparable = other["brand"] == product["brand"]
         alike = likeness(product["name"], other["name"]) if comparable else 0
-        holding = [*flags, alike >= 0.72]
-        if flags[0] or flags[1] or holding[3]:
+        named = comparable and "" not in (product["name"], other["name"])
+        holding = [*flags, named and alike >= least]
+        key_score = sku * flags[0] + maker * flags[1] - conflict * flags[2]
+        if (score := float(max(key_score, name * alike * holding[3]))) > 0:
             found.append(
                 pick(product, "supplier", "external_id")
                 | dict(zip(EVIDENCE, flags, strict=True))
                 | {
                     "candidate_supplier": other["supplier"],
                     "candidate_id": other["external_id"],
-                    "key_score": (key_score := flags[0] + 0.8 * flags[1] - 0.7 * flags[2]),
+                    "key_score": key_score,
                     "similarity": alike,
                     "same_name": product["name"].casefold() == other["name"].casefold(),
-                    "score": max(key_score, 0.65 * alike * holding[3]),
+                    "score": score,
                     "reasons": [
                         word for word, holds in zip(REASONS, holding, strict=True) if holds
                     ],
@@ -59,9 +69,9 @@ def pairs_of(product, catalog):
     return sorted(found, key=lambda p: (-p["score"], p["candidate_id"], p["candidate_supplier"]))
 
 
-def conclude(pairs):
+def conclude(pairs, threshold=0.8):
     tied = [pair for pair in pairs if pairs[0]["score"] - pair["score"] < 1e-9]
-    sure = len(tied) == 1 and tied[0]["score"] >= 0.8
+    sure = len(tied) == 1 and tied[0]["score"] > threshold - 1e-9
     return {
         "decision": "MATCH" if sure else "MANUAL_REVIEW" if tied else "NO_MATCH",
         "confidence": tied[0]["score"] if tied else None,
@@ -122,6 +132,40 @@ def rematch_catalog(tables):
     return [key | pick(conclude(pairs), *shown) for key, pairs in _ranked(tables)]
 
 
+def decisions_under(settings, catalog):
+    return {
+        (each["supplier"], each["external_id"]): conclude(
+            pairs_of(each, catalog, settings), settings[-1]
+        )
+        for each in catalog
+    }
+
+
+def evaluate_match_settings(tables):
+    answers = {
+        review["source_key"]: review["resolution"]
+        for review in distinct(tables["stored_reviews"], "review_id")
+        if review["decision"] == "resolved"
+        and review["resolution"] in ["no_match", *json.loads(review["candidates"])]
+    }
+    decided = {name: decisions_under(values, live(tables)) for name, values in SETTINGS.items()}
+    shown = ("decision", "canonical_supplier", "canonical_id")
+    for name, outcomes in decided.items():
+        for decision in ("MATCH", "MANUAL_REVIEW", "NO_MATCH"):
+            own = {key: each for key, each in outcomes.items() if each["decision"] == decision}
+            given = [(answers.get(":".join(key)), each) for key, each in own.items()]
+            yield {
+                "setting": name,
+                "decision": decision,
+                "products": len(own),
+                "changed": sum(
+                    pick(own[key], *shown) != pick(decided["standard"][key], *shown) for key in own
+                ),
+                "answered": sum(answer is not None for answer, _ in given),
+                "agreed": sum(x in (each["candidates"] or ["no_match"]) for x, each in given),
+            }
+
+
 def match_exact_only(tables):
     for key, pairs in _ranked(tables):
         outcome = pick(conclude(_by_key(pairs)), *DECISION)

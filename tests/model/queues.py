@@ -11,7 +11,7 @@ def _actions(tables, kind):
     return [action for action in ordered if action["action_kind"] == kind]
 
 
-def _answered(tables):
+def answered(tables):
     reviews = {row["review_id"]: row | {"action_id": None} for row in tables["stored_reviews"]}
     outcomes = []
     for action in _actions(tables, "resolve"):
@@ -30,7 +30,7 @@ def _answered(tables):
 
 
 def resolve_reviews(tables):
-    reviews, outcomes = _answered(tables)
+    reviews, outcomes = answered(tables)
     return [
         row | {"final_resolution": reviews.get(row["review_id"], {}).get("resolution")}
         for row in outcomes
@@ -39,7 +39,7 @@ def resolve_reviews(tables):
 
 def stream_review_resolutions(tables):
     shown = ("review_id", "source_key", "decision", "resolution", "action_id")
-    return [pick(review, *shown) for review in _answered(tables)[0].values()]
+    return [pick(review, *shown) for review in answered(tables)[0].values()]
 
 
 def append_reviews(tables):

@@ -11,21 +11,27 @@ import pytest
 from skuloom.functions import decimals, http, json_tokens, product, text
 from skuloom.functions.html_cards import cards_as_envelope
 from skuloom.functions.json_digest import value_digest
-from skuloom.functions.sql import derive_once, literal, rate
+from skuloom.functions.sql import derive_once, let, literal, rate
 from tests.model import items
 from tests.support import frame, rows_of
 
 
-def evaluate(spark, expression, values):
+def evaluate(spark, expression, values, nfkc=False):
     """``expression`` over a text column ``x``, as a dict by input."""
-    rows = frame(spark, "x STRING", [{"x": value} for value in values])
-    return {row["x"]: row["y"] for row in rows_of(rows.selectExpr("x", f"{expression} AS y"))}
+    rows = frame(spark, "x STRING, given STRING", [{"x": each, "given": each} for each in values])
+    rows = text.with_nfkc(rows, ["x"]) if nfkc else rows
+    results = rows_of(rows.selectExpr("given", f"{expression} AS y"))
+    return {row["given"]: row["y"] for row in results}
 
 
 def assert_gives(spark, expression, expected):
     assert evaluate(spark, expression, expected) == expected
 
 
+def assert_cleans(spark, function, expected):
+    assert evaluate(spark, function("x"), expected, nfkc=True) == expected
+
+
 def jumbles(pieces, count, longest):
     dice = random.Random(0)
     return {"".join(dice.choices(pieces, k=dice.randint(0, longest))) for _ in range(count)}
@@ -37,9 +43,9 @@ def test_literals_survive_any_text(spark):
 
 
 def test_cleaning_examples(spark):
-    assert_gives(spark, text.clean("x"), {" ﬁne \x1fwire​ ": "fine wire​"})
-    assert_gives(spark, text.clean_sku("x"), {"№5-ß": "NO5SS", "арт": "", " ｈb 8": "HB8"})
-    assert_gives(spark, text.clean_currency("x"), {" руб": "RUB", "＄": "USD", "kzt": "KZT", "": ""})
+    assert_cleans(spark, text.clean, {" ﬁne \x1fwire​ ": "fine wire​"})
+    assert_cleans(spark, text.clean_sku, {"№5-ß": "NO5SS", "арт": "", " ｈb 8": "HB8"})
+    assert_cleans(spark, text.clean_currency, {" руб": "RUB", "＄": "USD", "kzt": "KZT", "": ""})
 
 
 def test_text_functions_agree_with_python_on_all_of_unicode(spark):
@@ -47,7 +53,7 @@ def test_text_functions_agree_with_python_on_all_of_unicode(spark):
     known = [char for char in known if unicodedata.category(char) not in ("Cn", "Cs", "Co")]
     texts = ["".join(known[at : at + 40]) for at in range(0, len(known), 40)]
     texts += [f"{char}a{char}" for char in known if char.isspace() or not char.isprintable()]
-    assert_gives(spark, text.clean("x"), {each: items.cleaned(each) for each in texts})
+    assert_cleans(spark, text.clean, {each: items.cleaned(each) for each in texts})
     assert_gives(spark, text.fold_case("x"), {each: each.casefold() for each in texts})
     assert_gives(spark, text.strip("x"), {each: each.strip() for each in texts})
 
@@ -129,14 +135,22 @@ def test_cards_ignore_decoys_and_decode_once():
 @pytest.mark.parametrize(
     ("one", "other", "equal"),
     [
-        ('[{"a":1,"b":"é"}]', '[ {"b":"\\u00e9", "a":1.0} ]', True),
-        ("[1e3, -0]", "[1000, 0]", True),
+        ('[{"a":1,"b":"é"}]', '[ {"b":"\\u00e9", "a":1} ]', True),
+        ("[1e3, -0, -0.0, 7.0]", '{"items": [1000.0, 0, 0.0, 7.00]}', True),
+        ("[1e3]", "[1000]", False),
         ("[7]", '["7"]', False),
         ("[1]", "[true]", False),
         ('[{"a":null}]', "[{}]", False),
         ("[1,2]", "[2,1]", False),
-        ("[0.1]", "[0.10000000000000000000000000000001]", False),
+        ("[0.1]", "[0.10000000000000000000000000000001]", True),
     ],
 )
 def test_digest_follows_the_meaning_of_json(one, other, equal):
     assert (value_digest(one) == value_digest(other)) == equal
+
+
+def test_page_tokens_are_whole_numbers_in_any_notation(spark):
+    whole = {"2": 2, "-20": -20, '"007"': 7, "2.0": 2, "-1.50e1": -15, "200e-2": 2, "0.02E+3": 20}
+    others = ["2.5", "2.00000000000000000000001", "1e19", "1e99999999999", "1e-9", '"2.0"', "true"]
+    token = let("_token", json_tokens.parse("x"), json_tokens.as_integer("_token"))
+    assert_gives(spark, token, whole | dict.fromkeys(others))

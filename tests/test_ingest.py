@@ -1,15 +1,26 @@
 """A lasting store over several ingests."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from skuloom import Store
 from skuloom.layout import DELTAS, MATCHES, PRODUCTS, QUARANTINE, REVIEWS, RUNS, SNAPSHOTS, STAGED
 from skuloom.matching.decisions import decide_on_keys
+from skuloom.matching.names import NAME_LINKS
 from skuloom.plans import history, views
-from skuloom.plans.ingest import ingest
-from skuloom.plans.reviews import answer_reviews, review_queue
+from skuloom.plans.ingest import (
+    ingest,
+    ingest_batches,
+    ingest_matches,
+    restart_ingest,
+    run_review_cycle,
+)
+from skuloom.plans.reviews import answer_reviews, resolve_reviews, review_queue
 from skuloom.sources.tables import read_tables
-from tests.support import day, frame, item, landed, landed_batch, tuples
+from tests.expectations import check
+from tests.support import day, frame, item, landed, landed_batch, rows_of, tuples, write_tables
 
 pytestmark = pytest.mark.side_by_side
 
@@ -97,3 +108,61 @@ def test_matching_on_keys_alone_leaves_names_unsettled(spark, store):
     ingest(store, *landed(spark, first, second), matcher=decide_on_keys)
     decided = tuples(store.read(MATCHES), "external_id", "decision")
     assert decided == [("a", "UNSETTLED"), ("b", "MATCH"), ("c", "UNSETTLED")]
+
+
+def test_an_unchanged_catalog_compares_no_names_again(spark, store):
+    offer = landed_batch("offer", "ferro", day(0), {0: [item("a", sku="", name="Hex bolts")]})
+    for number in (1, 2):
+        asking = landed_batch(str(number), "luma", day(number), {0: [item("b")]})
+        ingest(store, *landed(spark, offer, asking))
+    searches = [spark.read.parquet(f"{store.location}/{x}") for x in store.segments(NAME_LINKS)]
+    assert [links.count() for links in searches] == [2, 0]
+    decided = store.read(MATCHES).where("supplier = 'luma'")
+    assert tuples(decided, "confidence") == [(0.65 * (16 / 17),)] * 2
+
+
+def test_a_commit_reads_no_products_outside_its_suppliers_bucket(spark, store):
+    first = [landed_batch(name, name, day(0), {0: [item("a")]}) for name in "abcdefghijkl"]
+    ingest(store, *landed(spark, *first), matcher=None)
+    for file in Path(store.location, PRODUCTS.name).rglob("*.parquet"):
+        if "a" not in pq.read_table(file)["supplier"].to_pylist():
+            file.write_text("corrupted on purpose, so that reading it fails")
+    ingest(store, *landed(spark, landed_batch("2", "a", day(1), {0: [item("a")]})), matcher=None)
+    assert tuples(store.read(DELTAS).where("run.batch_id = '2'"), "kind") == [("unchanged",)]
+
+
+@pytest.mark.parametrize(
+    ("first", "second", "complaint"),
+    [
+        (ingest_batches, ingest_matches, "without matching"),
+        (ingest_matches, resolve_reviews, "numbered reviews of its own"),
+    ],
+)
+def test_jobs_that_cannot_share_a_store_say_so(
+    spark, awkward_dir, tmp_path, first, second, complaint
+):
+    first(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(ValueError, match=complaint):
+        second(spark, awkward_dir, str(tmp_path))
+
+
+def test_the_review_cycle_can_be_repeated_and_keeps_its_matches(
+    spark, awkward_dir, tables, tmp_path
+):
+    for job in (run_review_cycle, run_review_cycle, ingest_matches):
+        check(job.__name__, rows_of(job(spark, awkward_dir, str(tmp_path))), tables)
+
+
+def test_the_drill_stops_at_the_broken_commit_and_resuming_stages_the_rest(spark, tmp_path):
+    batches = [
+        landed_batch("early", "ferro", day(0), {0: [item("a")]}),
+        landed_batch("faulty", "ferro", day(20), {0: ["no object"]}),
+        landed_batch("broken", "ferro", day(21), {0: [item("b")]}),
+        landed_batch("later", "ferro", day(22), {0: [item("c")]}),
+    ]
+    rows = [row for _, rows in batches for row in rows]
+    folder = write_tables(tmp_path, feed_rows=rows, crawl_batches=[batch for batch, _ in batches])
+    restart_ingest(spark, folder, f"{folder}/store")
+    segments = Store(spark, f"{folder}/store").segments(RUNS)
+    written = [tuples(spark.read.parquet(f"{folder}/store/{x}"), "run.batch_id") for x in segments]
+    assert written[2:4] == [[("broken",), ("faulty",)], [("later",)]]

@@ -1,11 +1,14 @@
 """Matching where groups are large: many tiles, hot keys, few probes and the approximate search."""
 
 import random
+from itertools import combinations
+from math import comb
 
 import pytest
 
 from skuloom.matching import decisions, names
 from skuloom.matching.clusters import with_cluster
+from skuloom.matching.rules import MatchSettings
 from skuloom.operators.changes import RUN_TYPE
 from skuloom.scratch import materialize
 from tests.expectations import check_name_recall
@@ -55,12 +58,64 @@ def test_small_tiles_miss_no_name_pair(spark, catalog, true_name_pairs):
 def test_hashed_search_finds_most_name_pairs_and_only_true_ones(spark, catalog, true_name_pairs):
     def search(listings):
         rows = frame(spark, SCHEMA, listings)
-        return rows_of(names.approximate_name_pairs(rows, exact_up_to=0, cell_rows=1))
+        return rows_of(names.approximate_name_pairs(rows, tile_rows=16))
 
     found = search(catalog)
     assert 200 < len(found) < len(true_name_pairs)
     check_name_recall(found, true_name_pairs)
-    assert_same_rows(search(catalog[::-1]), found)
+    others = [catalog[0] | {"supplier": "new", "name": str(7**at)} for at in range(5, 60)]
+    assert_same_rows(search([*catalog[::-1], *others]), found)
+
+
+def test_hashed_search_compares_a_small_share_of_all_pairs(spark, catalog):
+    distinct = frame(spark, SCHEMA, catalog).where("brand = ''").select("brand", "name").distinct()
+    tiled = names.band_tiles(distinct).select("asking.name").collect()
+    met = {frozenset(pair) for tile in tiled for pair in combinations(tile.name, 2)}
+    assert len(met) < 0.2 * comb(distinct.count(), 2)
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        model.SETTINGS["lenient"],
+        (0.9, 0.9, 0, 0.9, 0.5, 0.5),
+        (0.8, 0, 0.05, 1, 0.7, 0.8),
+        (0, 0.75, 2, 1, 0, 0),
+        (0, 0, 0, 0, 1, 0),
+    ],
+)
+def test_other_settings_decide_as_the_model_does(spark, catalog, values):
+    # These can tie by a code and by their name at once, and must still count as one candidate.
+    twin = catalog[0] | {"sku": "T", "manufacturer_sku": "T", "brand": "T", "name": "abcde"}
+    twins = [twin | {"supplier": "t1"}, twin | {"supplier": "t2", "manufacturer_sku": ""}]
+    twins += [twin | {"supplier": "t3", "manufacturer_sku": "", "name": "abcdx"}]
+    listings, settings = frame(spark, SCHEMA, twins + catalog[:120]), MatchSettings(*values)
+    decided = materialize(decisions.decide(listings, listings, settings=settings))
+    listed = decisions.with_candidates(decided, decisions.filed_offers(listings))
+    shown = (*model.DECISION, "candidates")
+    expected = model.decisions_under(values, twins + catalog[:120])
+    assert_same_rows(
+        rows_of(listed.selectExpr("array(supplier, external_id) AS key", *shown)),
+        [pick(outcome, *shown) | {"key": list(key)} for key, outcome in expected.items()],
+    )
+
+
+@pytest.mark.parametrize("given", ["-1,1,1,1,1,1", "1,nan,1,1,1,1", "1,1,1,1,1.1,1", "1,1", "lax"])
+def test_senseless_settings_are_refused(given):
+    with pytest.raises(ValueError):
+        MatchSettings.parse(given)
+
+
+def test_remembered_names_give_the_same_decisions_as_offers_come_and_go(spark, catalog, store):
+    uncoded = [each | {"sku": "", "manufacturer_sku": ""} for each in catalog]
+    shown = ("external_id", *model.DECISION)
+    for asked, offered in ((40, slice(200)), (20, slice(100, 250)), (60, slice(50, 300))):
+        probes, offers = uncoded[:asked], uncoded[offered]
+        with store.transaction() as changes:
+            sides = (frame(spark, SCHEMA, side) for side in (probes, offers))
+            found = rows_of(decisions.decide(*sides, changes).select(*shown))
+        expected = [each | model.conclude(model.pairs_of(each, offers)) for each in probes]
+        assert_same_rows(found, [pick(each, *shown) for each in expected])
 
 
 @pytest.mark.parametrize("probe_count", [12, 300])

@@ -10,7 +10,7 @@ from skuloom.functions.sql import summarize
 from skuloom.operators import sequences
 from skuloom.operators.chains import visited_pages
 from skuloom.operators.components import component_roots
-from skuloom.operators.pairing import cross_owner_pairs, tiles
+from skuloom.operators.pairing import cross_owner_pairs, half_tiles, tiles
 from skuloom.operators.skew import hot_groups, lookup
 from tests.support import assert_same_rows, frame, plan_of, rows_of, tuples
 
@@ -32,6 +32,13 @@ def test_only_oversized_groups_are_hot(spark, strained):
     assert hot_groups(skewed_rows(spark), ["key"]) is None
 
 
+def test_a_hot_group_is_found_however_few_bytes_it_takes(spark, tmp_path):
+    spark.range(5_000_000).selectExpr("7 AS key").write.parquet(str(tmp_path / "rows"))
+    fanned_out = spark.range(2000).selectExpr("explode(array_repeat(7, 1000)) AS key")
+    for rows in (spark.read.parquet(str(tmp_path / "rows")), fanned_out):
+        assert tuples(hot_groups(rows, ["key"]), "_group.key") == [(7,)]
+
+
 @pytest.mark.parametrize("order", ["id", "id DESC"])
 def test_scanning_in_slices_equals_plain_windows(strained, order):
     steps = (
@@ -100,6 +107,17 @@ def test_tiles_are_bounded_and_cover_each_pair_once(either_session):
     )
 
 
+def test_half_tiles_cover_each_unordered_pair_once(either_session):
+    rows = skewed_rows(either_session, 90).selectExpr("key", "struct(id) AS entry")
+    met = [
+        sorted(pair)
+        for _, asking, offered in half_tiles(rows, ["key"], size=4).collect()
+        for pair in (product(asking, offered) if offered else combinations(asking, 2))
+    ]
+    plain = combinations(rows.collect(), 2)
+    assert_same_rows(met, [[a.entry, b.entry] for a, b in plain if a.key == b.key])
+
+
 def test_cross_owner_pairs_equal_brute_force(either_session):
     rows = skewed_rows(either_session, 120).selectExpr("key", "id", "greatest(id % 7, 3) AS owner")
     ordered = sorted(rows_of(rows), key=lambda row: row["owner"])
