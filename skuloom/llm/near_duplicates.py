@@ -2,10 +2,12 @@
 
 1. Documents with equal shingle sets are linked, and only the first of them goes on.
 2. Every band bucket is led by its smallest id. The buckets of one leader make up its circle.
-3. A circle is cut into blocks of bounded size, each with the leader. A task finds the components
-   of a block and returns one link per member. That settles small circles and tight large ones.
-4. In a large circle that is still in pieces, the members outside its main component meet the
-   others block by block, so that no link is lost.
+3. A circle is cut into blocks of bounded size, each with its most central member. A task finds the
+   components of a block, and returns one link per member. That settles small circles, and large
+   ones that are variants of one text.
+4. In a large circle that is still in pieces, members with too many shingles of their own are ruled
+   out. That settles the pages of one template.
+5. Those still outside the main component meet the rest block by block, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -23,9 +25,9 @@ from pyspark.sql import functions as F
 from skuloom.functions.sql import derive, summarize
 from skuloom.llm import hyperminhash
 from skuloom.llm.columns import in_batches, join_ids, slices, text_of, with_fields
-from skuloom.llm.words import as_lists
+from skuloom.llm.words import as_lists, offsets_of
 from skuloom.operators.components import component_roots
-from skuloom.operators.skew import lookup
+from skuloom.operators.skew import among, lookup
 from skuloom.scratch import materialize, materialize_alone
 
 # An estimate may fall this many standard errors short of the threshold and still be verified.
@@ -91,20 +93,28 @@ def _components(texts: DataFrame, rule: NearCopies) -> DataFrame:
     copies = linkable.join(originals.where("n > 1").select("fingerprint", "root"), "fingerprint")
 
     members = materialize(_circles(originals))
-    wanted = join_ids(texts, members.select("doc_id").distinct(), "left_semi").distinct()
+    ids = materialize(summarize(members, ["doc_id"], centrality="sum(company)"))
+    wanted = join_ids(texts, ids, "left_semi").distinct()
     weight = f"greatest(octet_length(text) / {rule.block_bytes}, 1 / {rule.block_docs})"
     candidates = materialize(
         derive(_sketched(wanted, rule).drop("bands"), weight=weight, salt="xxhash64(fingerprint)")
     )
-    seats = members.join(candidates.select("doc_id", "weight"), "doc_id")
-    large = materialize(
-        summarize(seats, ["leader"], blocks="ceil(sum(weight))").where("blocks > 1")
+    seats = members.join(candidates.drop("text", "registers"), "doc_id")
+    circles = summarize(
+        seats.join(ids, "doc_id"),
+        ["leader"],
+        blocks="ceil(sum(weight))",
+        hub="max(struct(centrality, doc_id)).doc_id",
     )
+    large = materialize(circles.where("blocks > 1"))
 
     links = _solve(_blocks(members, large, candidates), rule)
     roots = component_roots(links.union(copies.select("doc_id", "root")))
-    if not large.isEmpty():
-        tiles = _crossings(seats.join(large, "leader", "left_semi"), roots, candidates)
+    crowded = _with_component(seats.join(large, "leader", "left_semi"), roots)
+    ends = summarize(crowded, ["leader"], first="min(component_id)", last="max(component_id)")
+    unsettled = materialize(lookup(crowded, ends.where("first < last"), ["leader"], "left_semi"))
+    if not unsettled.isEmpty():
+        tiles = _crossings(materialize(_within_reach(unsettled, candidates, rule)), candidates)
         further = materialize(_solve(tiles, rule))
         if not further.isEmpty():
             roots = component_roots(roots.union(further))
@@ -131,11 +141,11 @@ def _sketched(texts: DataFrame, rule: NearCopies) -> DataFrame:
 
 
 def _circles(originals: DataFrame) -> DataFrame:
-    """Rows ``(leader, doc_id)`` for the documents that share a bucket with any other."""
+    """Each ``leader`` with the documents in its shared buckets, and their ``company`` there."""
     entries = originals.selectExpr("explode(bands) AS bucket", "root AS doc_id")
-    buckets = summarize(entries, ["bucket"], leader="min(doc_id)", last="max(doc_id)")
-    shared = materialize(buckets.where("leader < last").drop("last"))
-    return entries.join(shared, "bucket").select("leader", "doc_id").distinct()
+    buckets = summarize(entries, ["bucket"], leader="min(doc_id)", size="count(*)")
+    shared = entries.join(materialize(buckets.where("size > 1")), "bucket")
+    return summarize(shared, ["leader", "doc_id"], company="sum(size)")
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -144,15 +154,35 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _blocks(members: DataFrame, large: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Seat every member in one block of its circle, and the leader in all of them."""
+    """Seat every member in one block of its circle, and the hub in all of them."""
     seated = members.join(large, "leader", "left").fillna({"blocks": 1}).join(candidates, "doc_id")
-    own = "IF(doc_id = leader, sequence(0L, blocks - 1), array(pmod(salt, blocks)))"
+    own = "IF(doc_id = hub, sequence(0L, blocks - 1), array(pmod(salt, blocks)))"
     return derive(seated, tile=f"explode({own})", component_id="doc_id", asks="true")
 
 
-def _crossings(seats: DataFrame, roots: DataFrame, candidates: DataFrame) -> DataFrame:
+def _within_reach(seats: DataFrame, candidates: DataFrame, rule: NearCopies) -> DataFrame:
+    """The members that could have a link even though their private shingles are common to none.
+
+    What is left of a text bounds the size of any partner: its reach. The smaller of two linked
+    texts reaches its own size, so a member must reach the smallest such text of its circle.
+    """
+
+    def listed(batch: pa.Array) -> list[pa.Array]:
+        sets = hyperminhash.shingle_sets(batch, rule.shingle_words)
+        return [as_lists(offsets_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))]
+
+    shingles = in_batches(F.col("text"), lambda: listed, "shingles ARRAY<BIGINT>")["shingles"]
+    held = among(candidates, seats, ["doc_id"]).select("salt", F.explode(shingles).alias("shingle"))
+    holders = summarize(held, ["shingle"], salt="min(salt)", last="max(salt)")
+    private = summarize(holders.where("salt = last"), ["salt"], private="count(*)")
+    reach = f"(n_shingles - coalesce(private, 0)) * {1 + 1 / rule.threshold}D - n_shingles + 0.001"
+    sized = derive(seats.join(materialize(private), "salt", "left"), reach=reach)
+    smallest = summarize(sized.where("reach >= n_shingles"), ["leader"], least="min(n_shingles)")
+    return lookup(sized, smallest, ["leader"], "inner").where("reach >= least")
+
+
+def _crossings(placed: DataFrame, candidates: DataFrame) -> DataFrame:
     """Tiles in which each block of outsiders meets the main component and the other outsiders."""
-    placed = materialize(_with_component(seats, roots))
     pieces = summarize(placed, ["leader", "component_id"], weight="sum(weight)")
     circles = summarize(
         pieces,
@@ -162,7 +192,7 @@ def _crossings(seats: DataFrame, roots: DataFrame, candidates: DataFrame) -> Dat
         inner_blocks="ceil(max(weight))",
         outer_blocks="ceil(sum(weight) - max(weight))",
     )
-    members = placed.drop("weight").distinct()
+    members = placed.select("leader", "doc_id", "component_id").distinct()
     seated = members.join(materialize(circles.where("pieces > 1")), "leader").join(
         candidates, "doc_id"
     )

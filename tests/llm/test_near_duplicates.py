@@ -11,13 +11,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from skuloom.llm import hyperminhash, jobs
+from skuloom.llm import hyperminhash, jobs, near_duplicates
 from skuloom.llm.near_duplicates import NearCopies, drop_near_duplicates, find_near_duplicates
 from tests.llm.corpus import ASCII_LOWER, ODD_TEXTS, by_id, document, documents, prose, with_extra
 from tests.support import tuples
 
-pytestmark = pytest.mark.side_by_side
-
 RESULT = ("n_shingles", "component_id", "kept")
 
 
@@ -57,8 +55,8 @@ def test_registers_hold_leading_zeros_and_mantissa():
 def test_estimates_are_close_and_unbiased(size):
     pools = [random_set(seed, size) for seed in range(60)]
     sets = [np.sort(part) for x in pools for part in (x[size // 10 :], x[: -size // 10])]
-    sizes = np.array(list(map(len, sets)))
-    estimates = hyperminhash.estimate_jaccard(hyperminhash.registers_of(sets), sizes, np.arange(120))
+    sizes, registers = np.array(list(map(len, sets))), hyperminhash.registers_of(sets)
+    estimates = hyperminhash.estimate_jaccard(registers, sizes, np.arange(120))
     related = np.diagonal(estimates, 1)[::2]
     assert related.mean() == pytest.approx(0.8, abs=0.015) and related.min() > 0.7
     unrelated = estimates[np.triu_indices(120, 2)]
@@ -72,18 +70,21 @@ def test_short_texts_share_no_band_for_their_empty_buckets():
     assert max(Counter(keys.ravel().tolist()).values()) == 1
 
 
+@pytest.mark.side_by_side
 def test_groups_equal_brute_force_on_chains_ties_and_odd_texts(spark):
     line, long_text = prose(0, 400).split(), prose(1, 50_000)
     chain = [" ".join(line[step : step + 100]) for step in random.Random(0).sample(range(90), 40)]
     numbers = [f"w{number}" for number in range(104)]
     ties = [" ".join(numbers), " ".join(numbers[:84]), " ".join(numbers[21:])]
-    texts = [*ODD_TEXTS, *chain, *ties, *ODD_TEXTS, "TWO\nWORDS", long_text, edited(long_text, 0, 99)]
+    texts = [*ODD_TEXTS, *chain, *ties, *ODD_TEXTS, "TWO\nWORDS"]
+    texts += [long_text, edited(long_text, 0, 99)]
     expected = brute_force(texts, 5, Fraction("0.8"))
     assert [kept for *_, kept in expected[47:50]] == [True, False, True]
     docs = with_extra(documents(spark, texts), "kept", "bands", "root")
     assert by_id(find_near_duplicates(docs), *RESULT) == expected
 
 
+@pytest.mark.side_by_side
 def test_a_large_loose_group_is_split_into_blocks_and_loses_no_link(spark):
     base = prose(2, 150)
     variants = [edited(base, seed, 1 + seed % 7) for seed in range(70)]
@@ -96,6 +97,20 @@ def test_a_large_loose_group_is_split_into_blocks_and_loses_no_link(spark):
     assert by_id(found, *RESULT) == expected
 
 
+def test_variants_of_one_text_and_pages_of_one_template_take_linear_work(spark, monkeypatch):
+    solve, seated = near_duplicates._solve, []
+    monkeypatch.setattr(
+        near_duplicates, "_solve", lambda *args: seated.append(args[0].count()) or solve(*args)
+    )
+    base, template = prose(5, 200), prose(6, 170)
+    texts = [*(edited(base, seed, 5) for seed in range(300)), base]
+    texts += [f"{template} {prose(seed, 24)}" for seed in range(1000, 1300)]
+    found = find_near_duplicates(documents(spark, texts), NearCopies(3, 0.85, block_docs=16))
+    assert by_id(found, "component_id") == [0] * 301 + list(range(301, 601))
+    assert seated[0] < 20 * len(texts) and sum(seated[1:]) == 0
+
+
+@pytest.mark.side_by_side
 def test_dropping_keeps_one_row_of_each_group_and_all_columns(spark):
     one, other = prose(3, 80), prose(4, 80)
     pairs = [(5, one), (5, one), (9, one + " more"), (None, one), (7, other), (8, None), (6, None)]
@@ -105,6 +120,7 @@ def test_dropping_keeps_one_row_of_each_group_and_all_columns(spark):
     assert tuples(kept, "doc_id", "kept") == [(each, "extra") for each in (5, 6, 7, 8, None)]
 
 
+@pytest.mark.side_by_side
 def test_no_documents_give_no_groups(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
@@ -115,6 +131,7 @@ def test_a_senseless_rule_is_refused(wrong):
         NearCopies(**wrong)
 
 
+@pytest.mark.side_by_side
 def test_the_job_on_the_sample_documents(spark, test_data):
     folder = str(test_data / "sf0.001")
     texts = pq.read_table(f"{folder}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
