@@ -87,7 +87,7 @@ def with_lookup(
 
 
 def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on ``doc_id``; texts are shuffled only if the ids are too many to send."""
+    """A semi or anti join on ``doc_id``; texts are shuffled only for too many ids to send."""
     name = unused_name(docs)
     listed = ids.select(F.col("doc_id").alias(name))
     if listed.count() <= BROADCAST_IDS:

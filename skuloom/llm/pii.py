@@ -76,7 +76,7 @@ def find_personal_data(docs: DataFrame, tagger: SimpleNamespace) -> DataFrame:
 
 
 def _labels(tokens: Tokens, spans: list[list[dict] | None]) -> tuple[list[str], np.ndarray]:
-    """The kinds, and per token 0 outside a span, or for kind k: 2k + 1 at its start, then 2k + 2."""
+    """The kinds, and per token 0 outside a span, or for kind k first 2k + 1, then 2k + 2."""
     listed = [
         (row, span)
         for row, some in enumerate(spans)

@@ -56,7 +56,8 @@ _DECOYS = (
     *("{on|since|until} 99/99/1999", "{on|since} 1999-99-99", "{am} 99.99.1999", "99 %", "999 w"),
     *("{ISBN} 999-9-99-999999-9", "{order|invoice} 99999999", "{https://}w.{com|org}/w", "(999)"),
     *("{commit|checksum|sha1:} " + "h" * 40, "w " + "h" * 32, "W W", "W W W", "AA AA-AA 9.9"),
-    *("{the name is|Dear|call|the token|a secret|born in|at|the Street} w", "99 W w", "www", "wwww"),
+    *("{the name is|Dear|call|the token|a secret|born in|at|the Street} w", "99 W w"),
+    *("www", "wwww"),
 )
 _SYLLABLES = "a an be ch de en er es é in ka la mo ne on ou re sch st th tion ü ver ñ".split()
 _SMALL_WORDS = "the of and to in is at on my me from by for a am de la und".split()

@@ -18,13 +18,12 @@ pytestmark = pytest.mark.side_by_side
 def brute_force(rows, max_ratio, min_pages):
     pages = {(row["source"], row["text"] or "") for row in rows}
     totals = Counter(site for site, _ in pages)
-    counts = Counter(
-        (site, line) for site, text in pages for line in {x.strip(" \t\r") for x in text.split("\n")}
-    )
+    held = {(site, text, x.strip(" \t\r")) for site, text in pages for x in text.split("\n")}
+    counts = Counter((site, line) for site, _, line in held if line)
     common = {key for key, n in counts.items() if n >= min_pages and n / totals[key[0]] > max_ratio}
     for row in rows:
         lines = [] if row["text"] is None else row["text"].split("\n")
-        kept = [x for x in lines if not x.strip() or (row["source"], x.strip(" \t\r")) not in common]
+        kept = [x for x in lines if (row["source"], x.strip(" \t\r")) not in common]
         yield row["text"] and "\n".join(kept), len(lines), len(lines) - len(kept)
 
 

@@ -89,8 +89,9 @@ def test_odd_pages(spark):
         (f"<p>{OTHER}" * 5000, "\n".join([OTHER] * 5000)),
     ]
     rows = [{"page_id": at, "html": page} for at, (page, _) in enumerate(cases)]
-    pages = with_extra(frame(spark, "page_id INT, url STRING, html STRING", rows), "text", "n_chars")
-    found = tuples(extract_main_text(pages), "page_id", "text", "n_chars")
+    pages = frame(spark, "page_id INT, url STRING, html STRING", rows)
+    extracted = extract_main_text(with_extra(pages, "text", "n_chars"))
+    found = tuples(extracted, "page_id", "text", "n_chars")
     assert found == [(at, text, len(text)) for at, (_, text) in enumerate(cases)]
     assert extract_main_text(pages.limit(0)).collect() == []
 

@@ -138,8 +138,8 @@ def test_token_jobs_on_the_sample_documents(spark, test_data):
     folder = str(test_data / "sf0.001")
     texts = pq.read_table(f"{folder}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k"))
-    checksums = by_id(jobs.bpe_round_trip(spark, folder), "n_tokens", "ids_sha256", "decoded_sha256")
-    assert checksums == [
+    found = by_id(jobs.bpe_round_trip(spark, folder), "n_tokens", "ids_sha256", "decoded_sha256")
+    assert found == [
         (
             len(ids),
             sha256(np.array(ids, "<u4")).hexdigest(),
