@@ -20,7 +20,7 @@ from skuloom.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted on the folder's labels finds toxic; repeated rows fare alike."""
+    """Drop what a classifier fitted on the folder's labels finds toxic. Equal rows fare alike."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
