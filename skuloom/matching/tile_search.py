@@ -43,7 +43,7 @@ def similar_names(
 def _plausible_pairs(
     asking: list[dict], offered: list[dict], floor: float
 ) -> Iterator[tuple[str, str]]:
-    """Entries may list the ``earlier`` buckets that they were in; two that met there are skipped."""
+    """Entries may list the ``earlier`` buckets they were in; two that met there are skipped."""
     sides = asking, offered or asking
     names, candidates = ([entry["name"] for entry in side] for side in sides)
     due = np.ones((len(names), len(candidates)), bool)
