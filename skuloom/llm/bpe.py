@@ -8,13 +8,13 @@ none does. The encoding of a prefix is unique, so each position is given up at m
 from __future__ import annotations
 
 from collections.abc import Mapping
-from math import inf
 
 import ahocorasick
 
 # A symbol that ends a word is a letter of its own, moved up by this many code points.
 _WORD_END_SHIFT = 0x10000
 _NONE = -1
+_NEVER = 1 << 29
 
 
 class BacktrackingEncoder:
@@ -30,13 +30,15 @@ class BacktrackingEncoder:
         spellings = [self._closed(name[0]) if name[1:] else name for name in names]
         numbers = {name: number for number, name in enumerate(names)}
         self._parts: list[tuple[int, int] | None] = [None] * len(names)
-        self._merged: dict[tuple[int, int], int] = {}
+        # The table of pairs: by left token and right token, the token that they merge into.
+        self._merged: list[dict[int, int]] = [{} for _ in names]
         for merge in model["merges"]:
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             pair = numbers.get(left), numbers.get(right)
             # A merge whose parts can never be left side by side makes no token.
             if None not in pair and self._compatible(*pair):
-                numbers[left + right] = self._merged[pair] = len(names)
+                numbers[left + right] = self._merged[pair[0]][pair[1]] = len(names)
+                self._merged.append({})
                 names.append(left + right)
                 spellings.append(spellings[pair[0]] + spellings[pair[1]])
                 self._parts.append(pair)
@@ -79,15 +81,15 @@ class BacktrackingEncoder:
 
         Their merges are undone from the latest on, looking up each pair that meets at the seam.
         """
-        merged, parts, deadline = self._merged, self._parts, inf
-        while merged.get((left, right), inf) >= deadline:
-            if parts[max(left, right)] is None:
-                return True
-            if left > right:
+        merged, parts, deadline = self._merged, self._parts, _NEVER
+        while merged[left].get(right, _NEVER) >= deadline:
+            if left > right and parts[left]:
                 deadline, left = left, parts[left][1]
-            else:
+            elif parts[right]:
                 # Equal merges go from left to right, so a tie is won by the one at the seam.
                 deadline, right = right + 1, parts[right][0]
+            else:
+                return True
         return False
 
     def _closed(self, word: str) -> str:

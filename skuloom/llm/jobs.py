@@ -12,7 +12,7 @@ The tables are Parquet files or folders named ``<table>.parquet``:
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from functools import partial
 from hashlib import sha256
 from itertools import pairwise
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from skuloom.functions.sql import literals
 from skuloom.llm.boilerplate import strip_boilerplate
 from skuloom.llm.chats import format_chats
-from skuloom.llm.columns import in_batches, with_fields
+from skuloom.llm.columns import BatchFunction, in_batches, text_of, with_fields
 from skuloom.llm.decontamination import find_leaks
 from skuloom.llm.main_text import extract_main_text
 from skuloom.llm.near_duplicates import NearCopies, find_near_duplicates
@@ -31,7 +31,7 @@ from skuloom.llm.pii import PATTERNS, find_personal_data, train_tagger
 from skuloom.llm.pii_examples import starter_examples
 from skuloom.llm.quality import quality_verdicts
 from skuloom.llm.token_files import read_token_files, write_token_files
-from skuloom.llm.tokens import decode, encode
+from skuloom.llm.tokens import Codec
 from skuloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from skuloom.scratch import scratch_path
 from skuloom.session import apply_job_settings
@@ -138,12 +138,25 @@ def bpe_round_trip(
 
 def encoded_with_checksums(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Replace ``text`` by ``token_ids``, their number, and checksums before and after decoding."""
-    tokenizer_file = tokenizer_file or _installed_tokenizer("word_bpe_49k.json")
-    encoded = encode(docs, tokenizer_file).drop("text", "n_tokens", "decoded_sha256")
-    counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
-    summed = _with_checksum(counted, "ids_sha256 STRING", lambda ids: sha256(ids).hexdigest())
-    decoded = decode(summed, tokenizer_file)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    codec = Codec(docs.sparkSession, tokenizer_file or _installed_tokenizer("word_bpe_49k.json"))
+
+    def start() -> BatchFunction:
+        return partial(_round_trip, codec.encoder(), codec.decoder())
+
+    fields = "token_ids ARRAY<INT>, n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING"
+    return with_fields(docs, in_batches(text_of("text"), start, fields, size=2 << 20)).drop("text")
+
+
+def _round_trip(encode: BatchFunction, decode: BatchFunction, texts: pa.Array) -> list:
+    (lists,) = encode(texts)
+    (decoded,) = decode(lists)
+    ids, bounds = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_pylist()
+    return [
+        lists,
+        lists.value_lengths(),
+        [sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds)],
+        [sha256(text.encode()).hexdigest() for text in decoded],
+    ]
 
 
 def pack_tokens(
@@ -166,13 +179,3 @@ def _installed_tokenizer(name: str) -> str:
     if "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"give a tokenizer file, or set TOKENIZER_DIR to a folder with {name}")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
-def _with_checksum(rows: DataFrame, field: str, checksum: Callable) -> DataFrame:
-    """Add a checksum of each row's ``token_ids`` as little-endian 32-bit integers."""
-
-    def checksums(lists: pa.Array) -> list[list]:
-        ids, bounds = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_numpy()
-        return [[checksum(ids[start:end]) for start, end in pairwise(bounds.tolist())]]
-
-    return with_fields(rows, in_batches(F.col("token_ids"), lambda: checksums, field))

@@ -1,7 +1,7 @@
 """Encoding texts as token ids and decoding them, with a byte-level BPE tokenizer file.
 
 Such tokenizers never join a word with the white space or punctuation after it. Texts are cut there
-into chunks, each distinct chunk is encoded once per task, and Arrow lays out the ids.
+into chunks, each distinct chunk is encoded once per worker, and Arrow lays out the ids.
 """
 
 from __future__ import annotations
@@ -9,9 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterable
-from functools import lru_cache
 from itertools import batched, chain, filterfalse, pairwise
 from pathlib import Path
 
@@ -26,14 +24,15 @@ from skuloom.llm.bpe import BacktrackingEncoder
 from skuloom.llm.columns import BatchFunction, in_batches, text_of, with_fields
 from skuloom.llm.words import as_lists, as_texts, offsets_of, utf8_bytes
 
-# What one task may spend on remembering chunks, and what an entry costs besides its ids.
-_MEMO_BYTES = 96 << 20
-_ENTRY_BYTES = 120
-_REMEMBERED_WORD_LENGTH = 32
+# What one worker may spend on remembering chunks and their ids.
+_MEMO_BYTES = 48 << 20
+_MEMO = pa.schema([("chunk", pa.large_string()), ("ids", pa.list_(pa.int32()))])
+_CHUNKS_AT_ONCE = 512
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
 _SPACE_LETTER = "Ġ"
 
-# Gives each chunk with its ids as packed 32-bit integers.
-ChunkEncoder = Callable[[list[str]], Iterable[tuple[str, bytes]]]
+# Gives the chunks, in any order, as the columns `chunk` and `ids`.
+ChunkEncoder = Callable[[list[str]], Iterable[pa.RecordBatch]]
 
 
 class Codec:
@@ -43,17 +42,24 @@ class Codec:
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str) -> None:
-        self._definition = spark.sparkContext.broadcast(_read_definition(tokenizer_file))
+        self._shared = spark.sparkContext.broadcast((_read_definition(tokenizer_file), {}))
 
     def encoder(self) -> BatchFunction:
-        return _TextEncoder(_backtracking(self._definition.value))
+        return self._started("encoder", lambda file: _TextEncoder(_backtracking(file)))
 
     def library_encoder(self) -> BatchFunction:
         """Like ``encoder``, with the merging left to the tokenizers library."""
-        return _TextEncoder(_library(self._definition.value))
+        return self._started("library", lambda file: _TextEncoder(_library(file)))
 
     def decoder(self) -> BatchFunction:
-        return _Decoder(json.loads(self._definition.value))
+        return self._started("decoder", lambda file: _Decoder(json.loads(file)))
+
+    def _started(self, name: str, start: Callable[[str], BatchFunction]) -> BatchFunction:
+        """A worker keeps a broadcast from task to task, and with it what was started from it."""
+        definition, running = self._shared.value
+        if name not in running:
+            running[name] = start(definition)
+        return running[name]
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -118,32 +124,47 @@ def _allows_chunks(tokenizer: Tokenizer) -> bool:
 def _backtracking(definition: str) -> ChunkEncoder:
     parsed = json.loads(definition)
     encoder = BacktrackingEncoder(parsed["model"])
-    special = {token["content"]: _pack([token["id"]]) for token in parsed["added_tokens"]}
+    special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
     spelled = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
     around_special = re.compile(f"({spelled or '(?!)'})").split
-    # The library only normalizes and finds the words here, so it is given no vocabulary.
-    no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-    splitter = Tokenizer.from_str(json.dumps(parsed | no_model))
-    normalize = str if splitter.normalizer is None else splitter.normalizer.normalize_str
-    find_words = splitter.pre_tokenizer.pre_tokenize_str
-
-    def encode_word(word: str) -> bytes:
-        return _pack(encoder.encode(word))
-
-    remembered = lru_cache(1 << 16)(encode_word)
+    words_of = _word_finder(parsed)
 
-    def encode_chunk(chunk: str) -> bytes:
+    def encode_chunk(chunk: str) -> list[int]:
         ids = []
         for part in around_special(chunk):
             if part in special:
                 ids.append(special[part])
-                continue
-            for word, _ in find_words(normalize(part)):
-                short = len(word) <= _REMEMBERED_WORD_LENGTH
-                ids.append(remembered(word) if short else encode_word(word))
-        return b"".join(ids)
+            else:
+                for word in words_of(part):
+                    ids += encoder.encode(word)
+        return ids
+
+    def encode_chunks(chunks: list[str]) -> Iterable[pa.RecordBatch]:
+        for some in batched(chunks, _CHUNKS_AT_ONCE):
+            yield pa.record_batch([list(some), list(map(encode_chunk, some))], _MEMO)
+
+    return encode_chunks
+
 
-    return lambda chunks: zip(chunks, map(encode_chunk, chunks), strict=True)
+def _word_finder(definition: dict) -> Callable[[str], list[str]]:
+    """The library's normalizer and pre-tokenizer, which turn a text into words to be merged.
+
+    If they keep a run of Latin letters whole and spell it letter by letter, a table does that.
+    """
+    no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+    steps = Tokenizer.from_str(json.dumps(definition | no_model))
+    normalize = str if steps.normalizer is None else steps.normalizer.normalize_str
+    pre_tokenize = steps.pre_tokenizer.pre_tokenize_str
+
+    def by_library(text: str) -> list[str]:
+        return [word for word, _ in pre_tokenize(normalize(text))]
+
+    table = {ord(letter): "".join(by_library(letter)) for letter in " " + _LATIN_LETTERS}
+    probes = _LATIN_LETTERS, " " + _LATIN_LETTERS[::-1]
+    if any(by_library(probe) != [probe.translate(table)] for probe in probes):
+        return by_library
+    is_plain = re.compile(f" ?[{_LATIN_LETTERS}]{{1,{len(_LATIN_LETTERS)}}}").fullmatch
+    return lambda text: [text.translate(table)] if is_plain(text) else by_library(text)
 
 
 def _library(definition: str) -> ChunkEncoder:
@@ -167,49 +188,42 @@ def _library(definition: str) -> ChunkEncoder:
         starts = np.searchsorted(encoding.word_ids, np.arange(len(chunks)))
         return np.array(encoding.ids, np.int32), starts
 
-    def encode_chunks(chunks: list[str]) -> Iterable[tuple[str, bytes]]:
+    def encode_chunks(chunks: list[str]) -> Iterable[pa.RecordBatch]:
         for choose, encode_some in ((filter, as_one_text), (filterfalse, one_by_one)):
-            for some in batched(choose(joinable.fullmatch, chunks), 256):
+            for some in batched(choose(joinable.fullmatch, chunks), _CHUNKS_AT_ONCE):
                 ids, starts = encode_some(some)
-                packed, bounds = ids.tobytes(), pairwise([*(4 * starts).tolist(), None])
-                yield from zip(some, [packed[start:end] for start, end in bounds], strict=True)
+                lists = as_lists(np.append(starts, len(ids)), ids)
+                yield pa.record_batch([list(some), lists], _MEMO)
 
     return encode_chunks
 
 
-def _pack(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
-
-
 class _TextEncoder:
     """Encodes batches of texts chunk by chunk, with a bounded memory of chunks it has seen."""
 
     def __init__(self, encode_chunks: ChunkEncoder) -> None:
         self._encode_chunks = encode_chunks
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = _MEMO.empty_table()
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         data, offsets = utf8_bytes(texts)
         cuts = _chunk_offsets(data, offsets)
         chunks = as_texts(data, cuts).dictionary_encode()
-        packed = self._packed_ids(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        table = as_lists(
-            offsets_of(list(map(len, packed))) // 4, np.frombuffer(b"".join(packed), np.int32)
-        )
-        laid_out = table.take(chunks.indices)
+        laid_out = self._ids_of(chunks.dictionary).take(chunks.indices)
         bounds = laid_out.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         return [as_lists(bounds, laid_out.values)]
 
-    def _packed_ids(self, chunks: list[str]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        memo = self._memo
-        new = list(filterfalse(memo.__contains__, chunks))
-        memo.update(self._encode_chunks(new))
-        # A character takes up to four bytes, and about as many again as ids.
-        self._memo_bytes += _ENTRY_BYTES * len(new) + 8 * sum(map(len, new))
-        return list(map(memo.__getitem__, chunks))
+    def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
+        known = self._memo.filter(pc.is_in(self._memo["chunk"], chunks))
+        new = chunks.filter(pc.invert(pc.is_in(chunks, known["chunk"].combine_chunks())))
+        encoded = self._encode_chunks(new.to_numpy(zero_copy_only=False).tolist())
+        learned = pa.Table.from_batches(encoded, _MEMO).combine_chunks()
+        # A full memory keeps only the chunks that have just been met again.
+        kept = self._memo if self._memo.nbytes < _MEMO_BYTES else known
+        self._memo = pa.concat_tables([kept, learned]).combine_chunks()
+        found = pa.concat_tables([known, learned])
+        places = pc.index_in(chunks, found["chunk"].combine_chunks())
+        return found["ids"].combine_chunks().take(places)
 
 
 def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
