@@ -26,8 +26,8 @@ from skuloom.store import Table, Transaction
 TILE_ROWS = 2048
 
 # MinHash banding of character trigrams, for the approximate search. Two names that share half of
-# their trigrams meet in some band 99% of the time, and two that share a tenth 3% of the time.
-BANDS = 32
+# their trigrams meet in some band 93% of the time, and two that share a tenth 2% of the time.
+BANDS = 20
 HASHES_PER_BAND = 3
 
 NAME = ("brand", "name")

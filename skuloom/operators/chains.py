@@ -49,9 +49,15 @@ def _walk_in_tasks(starts: DataFrame, links: DataFrame) -> DataFrame:
         ["request_id"],
         start_page="max(start_page)",
         links="collect_list(IF(page IS NULL, NULL, struct(page, next_page)))",
+        consecutive="""count(page) = 0 OR (
+            count(page) = count_if(next_page = try_add(page, 1)) AND min(page) = max(start_page)
+            AND max(next_page) = try_add(min(page), count(page)))""",
     )
+    # Most chains just count up from their start. Only the others are followed in Python.
+    counted = F.expr("IF(consecutive, sequence(start_page, start_page + size(links)), NULL)")
+    pages = (F.expr(f"IF(consecutive, NULL, links.{end})") for end in ("page", "next_page"))
     follow = arrow_function(_follow, ArrayType(LongType()))
-    path = follow("start_page", "links.page", "links.next_page")
+    path = F.coalesce(counted, follow("start_page", *pages))
     paths = derive(requests.select("request_id", path.alias("path")), steps="size(path)")
     steps = paths.selectExpr("request_id", "steps", "posexplode(path) AS (at, page)")
     return steps.selectExpr("request_id", "at + 1 AS step", "page", "at + 1 = steps AS is_last")

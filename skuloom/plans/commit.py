@@ -26,7 +26,7 @@ from skuloom.layout import (
 from skuloom.matching.decisions import Matcher, decide, filed_offers
 from skuloom.matching.rules import MATCH_FIELDS
 from skuloom.operators.changes import assign_commits, deltas, facing_first_commit, replay
-from skuloom.operators.skew import among, not_among
+from skuloom.operators.skew import among
 from skuloom.plans.reviews import with_new_review_ids
 from skuloom.scratch import concurrently, materialize
 from skuloom.store import Store, Transaction
@@ -89,7 +89,9 @@ def prepare_commit(changes: Transaction, matcher: Matcher | None) -> bool:
     changes.set_mark(_AWAITS_COMMIT, False)
 
     if matcher:
-        untouched = not_among(store.read(PRODUCTS).where("NOT missing"), commits, ["supplier"])
+        last_commits = commits.where("next_run IS NULL")
+        live = store.read(PRODUCTS).where("NOT missing")
+        untouched = live.join(last_commits, "supplier", "left_anti")
         concurrently(
             store.spark,
             lambda: changes.write(PRODUCTS, SNAPSHOTS, DELTAS, STAGED, RUNS, STATES),
