@@ -31,8 +31,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """Where a job keeps what it writes: the caller's choice, or else a new shared folder."""
-    return chosen or f"{shared_folder(spark)}/skuloom-output-{uuid4().hex}"
+    """Where a job keeps what it writes: the caller's choice, or else only until Spark stops."""
+    return chosen or f"{TemporaryFolder(spark, shared_folder(spark)).location}/output"
 
 
 def scratch_path(spark: SparkSession) -> str:
