@@ -33,12 +33,16 @@ _composed = arrow_function(
 
 def with_nfkc(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Bring the named columns into NFKC. Only the texts of rows that may change leave the JVM."""
-    listed = ", ".join(names)
-    unusual = F.expr(f"IF(concat({listed}) RLIKE {_MAY_CHANGE}, array({listed}), NULL)")
+    tests = (f"NOT {_is_ascii(name)} AND {name} RLIKE {_MAY_CHANGE}" for name in names)
+    unusual = F.expr(f"IF({' OR '.join(tests)}, array({', '.join(names)}), NULL)")
     results = {name: f"coalesce(_nfkc[{at}], {name})" for at, name in enumerate(names)}
     return derive(rows.withColumn("_nfkc", _composed(unusual)), **results).drop("_nfkc")
 
 
+def _is_ascii(text: str) -> str:
+    return f"(length({text}) = octet_length({text}))"
+
+
 def strip(text: str) -> str:
     """Trim white space of any script from both ends."""
     edges = rf"\A{WHITE_SPACE}+|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
@@ -54,7 +58,7 @@ def clean(text: str) -> str:
 def fold_case(text: str) -> str:
     """Full Unicode case folding: 'Straße' and 'STRASSE' become equal."""
     folded = f"reflect('com.ibm.icu.lang.UCharacter', 'foldCase', {text}, true)"
-    return f"IF(length({text}) = octet_length({text}), lower({text}), {folded})"
+    return f"IF({_is_ascii(text)}, lower({text}), {folded})"
 
 
 def clean_sku(text: str) -> str:
