@@ -122,8 +122,8 @@ def _regions(lines: list[Line], dense_chars: np.ndarray, usable: np.ndarray) ->
     def title_of(block: Block) -> slice:
         return slice(max(block.first - 2, 0), block.first + 2)
 
-    best = max(mass, key=lambda x: mass[x] * _WEIGHT_UNDER_TITLE ** titles[title_of(x)].any())
-    enough = _COMPANION_SHARE * mass[best]
+    core = max(mass, key=lambda x: mass[x] * _WEIGHT_UNDER_TITLE ** titles[title_of(x)].any())
+    best, enough = core, _COMPANION_SHARE * mass[core]
     while best.parent and prose[best.parent] >= enough:
         best = best.parent
     best = _article_around(best) or best
@@ -134,8 +134,9 @@ def _regions(lines: list[Line], dense_chars: np.ndarray, usable: np.ndarray) ->
         and (prose[block] >= enough or prose[block] and (block.classes or block.tag == "section"))
     ]
     chosen = np.zeros(len(lines), bool)
-    for block in (best, *alike):
-        chosen[block.lines] = True
+    for block in {best, *alike}:
+        loose = block.tag != "article" and prose[block] > mass[block] / 2
+        chosen[_prose_stretch(block, core, lines) if loose else block.lines] = True
         chosen[title_of(block)] |= titles[title_of(block)]
     first, last = np.flatnonzero(chosen)[[0, -1]]
     for at in first + np.flatnonzero(~chosen[first:last]):
@@ -145,6 +146,23 @@ def _regions(lines: list[Line], dense_chars: np.ndarray, usable: np.ndarray) ->
     return chosen
 
 
+def _prose_stretch(container: Block, core: Block, lines: list[Line]) -> slice:
+    """A container's lines without the boxes that stand before or after all its own paragraphs."""
+    boxed = {container: False, core: False}
+
+    def is_own(at: int) -> bool:
+        block, path = lines[at].block, []
+        while block not in boxed and block.tag != "div":
+            path.append(block)
+            block = block.parent
+        boxed.update(dict.fromkeys(path, boxed.get(block, True)))
+        return not boxed.get(block, True)
+
+    places = range(container.first, container.end)
+    first, last = (next(filter(is_own, order), order[0]) for order in (places, places[::-1]))
+    return slice(first, last + 1)
+
+
 def _container(block: Block, known: dict[Block, Block]) -> Block:
     """The nearest element, from ``block`` up, that is more than a paragraph, a list or a cell."""
     path = []

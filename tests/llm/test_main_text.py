@@ -30,6 +30,8 @@ LAYOUTS = {
     "no hints": f"""<div>{LINKS}</div><div>{OTHER}</div><div><div><h1>Title</h1>{BODY}</div>
         <div><h3>More</h3>{LINKS}<p>{OTHER}</div></div>
         <div>{f"<div><div>Someone wrote</div><p>{OTHER}</p></div>" * 9}</div><div>(c) Site</div>""",
+    "no container": f"""<body><div>{OTHER}</div>{LINKS}<h1>Title</h1>{BODY}
+        <div><div><p>{OTHER}</div><div><p>{OTHER}</div></div><div>(c) Site</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<td>{OTHER}
         <tr><td>(c) Site</table>""",
     "title apart": f"<div>{OTHER}</div>{LINKS}<div><h1>Title</h1><div>{BODY}</div></div>",
