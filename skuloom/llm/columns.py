@@ -54,6 +54,8 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
     run = np.cumsum(lengths.to_numpy(), dtype=np.int64) // size
     for first, end in pairwise([*np.flatnonzero(np.diff(run, prepend=-1)), len(values)]):
         yield values[first:end]
+    # Workers outlive their tasks, and Arrow would hold on to the most memory that one ever took.
+    pa.default_memory_pool().release_unused()
 
 
 def unused_name(rows: DataFrame) -> str:

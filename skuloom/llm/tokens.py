@@ -25,7 +25,8 @@ from skuloom.llm.columns import BatchFunction, in_batches, text_of, with_fields
 from skuloom.llm.words import as_lists, as_texts, offsets_of, utf8_bytes
 
 # What one worker may spend on remembering chunks and their ids.
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 40 << 20
+_MEMO_PIECES = 1_000
 _MEMO = pa.schema([("chunk", pa.large_string()), ("ids", pa.list_(pa.int32()))])
 _CHUNKS_AT_ONCE = 512
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
@@ -218,10 +219,10 @@ class _TextEncoder:
         new = chunks.filter(pc.invert(pc.is_in(chunks, known["chunk"].combine_chunks())))
         encoded = self._encode_chunks(new.to_numpy(zero_copy_only=False).tolist())
         learned = pa.Table.from_batches(encoded, _MEMO).combine_chunks()
-        # A full memory keeps only the chunks that have just been met again.
-        kept = self._memo if self._memo.nbytes < _MEMO_BYTES else known
-        self._memo = pa.concat_tables([kept, learned]).combine_chunks()
-        found = pa.concat_tables([known, learned])
+        found = pa.concat_tables([known, learned]).combine_chunks()
+        # A full memory keeps only the chunks that have just been met.
+        full = self._memo.nbytes > _MEMO_BYTES or self._memo["ids"].num_chunks > _MEMO_PIECES
+        self._memo = found if full else pa.concat_tables([self._memo, learned])
         places = pc.index_in(chunks, found["chunk"].combine_chunks())
         return found["ids"].combine_chunks().take(places)
 
