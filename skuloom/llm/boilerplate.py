@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from skuloom.functions.sql import summarize
 from skuloom.llm.columns import text_of, with_lookup
+from skuloom.llm.near_duplicates import find_near_duplicates
 from skuloom.operators.skew import lookup
-from skuloom.scratch import materialize
+from skuloom.scratch import materialize, materialize_alone
 
 MAX_RATIO = 0.01
 MIN_PAGES = 3
@@ -24,14 +25,11 @@ def host_of(column: str) -> Column:
 def line_frequencies(docs: DataFrame, site: str = "source", min_pages: int = 1) -> DataFrame:
     """Per ``host`` and ``line`` hash: ``pages`` with the line, ``host_pages``, and their ``ratio``.
 
-    Identical pages of a host count as one, so a page that was stored many times is not taken for
-    boilerplate. Lines are compared without the blanks around them, and blank lines are left out.
+    A host's exact and near copies of a page count as one, so an article that was stored or revised
+    many times is not taken for boilerplate. The groups are those of ``find_near_duplicates``.
+    Lines are compared without the blanks around them, and blank lines are left out.
     """
-    pages = docs.select(
-        host_of(site).alias("host"),
-        F.xxhash64(text_of("text")).alias("page"),
-        F.array_distinct(F.transform(_lines(), _line_key)).alias("lines"),
-    )
+    pages = materialize_alone(docs.sparkSession, lambda: _pages(docs, site))
     totals = summarize(pages, ["host"], host_pages="count(DISTINCT page)")
     sightings = pages.selectExpr("host", "page", "explode_outer(lines) AS line").dropna(
         subset="line"
@@ -48,10 +46,12 @@ def strip_boilerplate(
 
     The column ``site`` holds a URL or a site's name. A line must also be on ``min_pages`` pages,
     which protects small sites. Adds ``n_lines`` and ``n_removed``, in place of any such columns.
+    Exact and near copies count as one page, and so keep the lines that only they share.
 
     Every row is returned, repeated ones too. A null text stays null and has no lines, and a page of
     nothing but boilerplate becomes empty. Rows without a site form one site. A line right at the
-    ratio stays. A host's list of boilerplate cannot outgrow its mean page over ``max_ratio``.
+    ratio stays. A host's list of boilerplate cannot outgrow the lines of its mean group of copies
+    over ``max_ratio``.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must lie above 0 and up to 1")
@@ -66,6 +66,19 @@ def strip_boilerplate(
     return with_lookup(docs, key, materialize(table), _without_listed_lines)
 
 
+def _pages(docs: DataFrame, site: str) -> DataFrame:
+    """Each row's ``host``, its hashed ``lines``, and a ``page`` number shared with its copies."""
+    text = text_of("text")
+    texts = docs.select(
+        host_of(site).alias("host"), F.xxhash64(text).alias("doc_id"), text.alias("text")
+    )
+    variants = find_near_duplicates(texts).where("NOT kept").select("doc_id", "component_id")
+    lines = F.array_distinct(F.transform(_lines(), _line_key))
+    hashed = texts.select("host", "doc_id", lines.alias("lines"))
+    grouped = hashed.join(materialize(variants.distinct()), "doc_id", "left")
+    return grouped.selectExpr("host", "coalesce(component_id, doc_id) AS page", "lines")
+
+
 def _lines() -> Column:
     return F.split(text_of("text"), "\n")
 

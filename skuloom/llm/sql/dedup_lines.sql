@@ -1,17 +1,53 @@
-WITH pages AS (
-    SELECT DISTINCT source, coalesce(text, '') AS page FROM documents
+WITH RECURSIVE texts AS MATERIALIZED (
+    SELECT page, row_number() OVER (ORDER BY page) AS id
+    FROM (SELECT DISTINCT coalesce(text, '') AS page FROM documents)
+), words AS (
+    SELECT id, len(parts) AS n_words, unnest(parts) AS word, generate_subscripts(parts, 1) AS place
+    FROM (
+        SELECT id, regexp_extract_all(
+            translate(page, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+'
+        ) AS parts
+        FROM texts
+    )
+), shingles AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY id) AS n_shingles
+    FROM (
+        SELECT DISTINCT id, string_agg(word, ' ') OVER (
+            PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+        ) AS shingle
+        FROM words
+        QUALIFY place <= greatest(n_words - 4, 1)
+    )
+), links AS MATERIALIZED (
+    SELECT a.id, b.id AS other
+    FROM shingles a
+    JOIN shingles b ON a.shingle = b.shingle AND a.id <> b.id
+    GROUP BY a.id, b.id, a.n_shingles, b.n_shingles
+    HAVING 5 * count(*) >= 4 * (a.n_shingles + b.n_shingles - count(*))
+), reached AS (
+    SELECT id, id AS root FROM texts
+    UNION
+    SELECT other, root FROM reached JOIN links USING (id) WHERE root < other
+), pages AS (
+    SELECT source, page, min(root) AS original
+    FROM (SELECT DISTINCT source, coalesce(text, '') AS page FROM documents)
+    JOIN texts USING (page)
+    JOIN reached USING (id)
+    GROUP BY source, page
 ), lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
     FROM (
-        SELECT source, page, host_pages, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+        SELECT source, page, original, host_pages,
+               unnest(parts) AS line, generate_subscripts(parts, 1) AS place
         FROM (
             SELECT *, string_split(page, chr(10)) AS parts,
-                   count(*) OVER (PARTITION BY source) AS host_pages
+                   count(DISTINCT original) OVER (PARTITION BY source) AS host_pages
             FROM pages
         )
     )
 ), judged AS (
-    SELECT *, count(DISTINCT md5(page)) OVER (PARTITION BY source, content) AS n_pages,
+    SELECT *, count(DISTINCT original) OVER (PARTITION BY source, content) AS n_pages,
            content <> '' AND n_pages >= 3 AND n_pages / host_pages > 0.01 AS common
     FROM lines
 ), stripped AS (

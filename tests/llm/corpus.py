@@ -29,6 +29,15 @@ def prose(seed, n_words):
     return " ".join("".join(dice.choices(syllables, k=dice.randint(2, 4))) for _ in range(n_words))
 
 
+def revisions(seed, count, n_lines=8):
+    """A made-up article of several lines, then versions of it with one more word in one line."""
+    lines = [prose(f"{seed} {at}", 40) for at in range(n_lines)]
+    return [
+        "\n".join(f"v{n} {x}" if n and at == n % n_lines else x for at, x in enumerate(lines))
+        for n in range(count)
+    ]
+
+
 def document(doc_id, text, lang="en", source="site"):
     n_chars = None if text is None else len(text)
     return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": n_chars}

@@ -9,7 +9,7 @@ import pytest
 from skuloom.jobs import equivalent_sql
 from skuloom.llm import jobs
 from skuloom.llm.boilerplate import host_of, strip_boilerplate
-from tests.llm.corpus import ODD_TEXTS, by_id, document, documents, with_extra
+from tests.llm.corpus import ODD_TEXTS, by_id, document, documents, prose, revisions, with_extra
 from tests.support import assert_same_rows, plan_of, rows_of
 
 pytestmark = pytest.mark.side_by_side
@@ -56,6 +56,19 @@ def test_a_line_is_boilerplate_only_where_it_exceeds_the_ratio(spark):
     assert dict(removed.collect()) == {"shop.example": 4, "blog.example": 0}
 
 
+def test_near_copies_keep_their_body_and_short_pages_lose_their_template(spark, tmp_path):
+    template = "\n".join(prose(seed, 8) for seed in range(100, 105))
+    bodies = [*revisions(0, 20), *revisions(1, 6, n_lines=2), *(prose(n, 20) for n in range(10))]
+    docs = documents(spark, [f"{template}\n{body}" for body in bodies])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    stripped = jobs.dedup_lines(spark, str(tmp_path))
+    assert by_id(stripped, "text") == bodies
+    with duckdb.connect() as database:
+        database.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
+        expected = database.sql(equivalent_sql(jobs.dedup_lines)).to_arrow_table().to_pylist()
+    assert_same_rows(rows_of(stripped), expected)
+
+
 def test_hosts(spark):
     urls = ["HTTP://me:pw@A.example:80/x?y", "http://[::1]:8/", "News", "http:///x", None]
     hosts = documents(spark, urls).withColumn("host", host_of("text"))

@@ -12,6 +12,7 @@ from tests.llm.corpus import (
     document,
     documents,
     prose,
+    revisions,
     tokenizer_file,
     with_extra,
 )
@@ -23,12 +24,13 @@ STAGES = dict(corpus_pipeline.STAGES)
 CLEAN = {doc_id: prose(doc_id, 90) for doc_id in range(60)}
 
 
-def planted_folder(folder):
+def planted_folder(folder, more=()):
     """Clean texts under a shared footer, invented insults, copies, and a benchmark passage."""
     texts = {doc_id: f"{text}\nAll rights reserved" for doc_id, text in CLEAN.items()}
     texts |= {doc_id: f"zorgle {prose(doc_id, 90)} wexling" for doc_id in range(100, 130)}
     texts |= {200: CLEAN[0], 201: f"{CLEAN[1]} more", 202: "All rights reserved"}
     texts |= {300: f"{prose(300, 80)} {prose(301, 14).upper()}"}
+    texts |= dict(more)
     labels = [{"doc_id": at, "toxic": int(at >= 100)} for at in texts if at < 120]
     tables = {
         "documents": as_arrow(DOCUMENTS, [document(*pair) for pair in texts.items()]),
@@ -47,6 +49,15 @@ def test_only_clean_documents_reach_the_tokens(spark, tmp_path):
     assert dict(tuples(result, "doc_id", "token_ids")) == expected
 
 
+def test_one_whole_article_is_left_of_near_copies_that_fill_a_third_of_a_source(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k"))
+    versions = revisions(400, 32)
+    copies = {400 + at: f"{text}\nAll rights reserved" for at, text in enumerate(versions)}
+    result = corpus_pipeline.run(spark, planted_folder(tmp_path, copies))
+    expected = {at: tokenizer.encode(text).ids for at, text in (CLEAN | {400: versions[0]}).items()}
+    assert dict(tuples(result, "doc_id", "token_ids")) == expected
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_and_none(spark, tmp_path, name):
     tokenizer_file("word_bpe_49k")
