@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skuloom.functions.sql import let, literal, summarize
 from skuloom.llm.columns import with_fields, with_lookup
-from skuloom.llm.quantiles import quantiles, sketch
+from skuloom.llm.quantiles import RELATIVE_ERROR, quantiles, sketch
 from skuloom.operators.skew import lookup
 from skuloom.scratch import materialize
 
@@ -40,9 +40,12 @@ SIGNALS = {
 
 _WORD = r"[^\x20\x09-\x0D]"
 
+# In a normal distribution, the outer deciles are this much further from the median than a quartile.
+_QUARTILE_TO_DECILE = 1.9
+
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Add the counts that the rules use, and ``base_failed``, in place of any such columns.
+    """Add the rules' counts, ``text_hash`` and ``base_failed``, in place of any such columns.
 
     Words are parted by ASCII white space, and a null text has none. ``n_lines`` counts lines with a
     word, ``n_dup_lines`` those equal to an earlier one, and ``n_repeat_words`` the words in runs of
@@ -56,6 +59,7 @@ def measure(docs: DataFrame) -> DataFrame:
         'n_repeat_words', bigint(repeated),
         'n_lines', bigint(size(lines)),
         'n_capitals', bigint(regexp_count(body, {literal(r"\p{Lu}")})),
+        'text_hash', xxhash64(body),
         'base_failed',
             size(words) < {MIN_WORDS} OR 100L * repeated > {MAX_REPEAT_PERCENT}L * size(words))"""
     for name, value in (
@@ -92,10 +96,16 @@ def _beside_equal(values: str, part: str) -> str:
 
 
 def sketch_signals(measured: DataFrame) -> DataFrame:
-    """A quantile sketch per language, source and signal. Those of several runs can be united."""
-    pairs = ", ".join(f"'{name}', double({signal.formula})" for name, signal in SIGNALS.items())
-    values = measured.where("NOT base_failed").selectExpr(
-        "string(lang)", "string(source)", f"stack({len(SIGNALS)}, {pairs}) AS (signal, value)"
+    """A quantile sketch per language, source and signal. Those of several runs can be united.
+
+    Copies of a text count once in their language and source, so repeating it cannot make it usual.
+    """
+    ratios = (f"double({signal.formula}) AS {name}" for name, signal in SIGNALS.items())
+    passed = measured.where("NOT base_failed")
+    texts = passed.selectExpr("string(lang)", "string(source)", "text_hash", *ratios).distinct()
+    pairs = ", ".join(f"'{name}', {name}" for name in SIGNALS)
+    values = texts.selectExpr(
+        "lang", "source", f"stack({len(SIGNALS)}, {pairs}) AS (signal, value)"
     )
     return sketch(values, ["lang", "source", "signal"], "value")
 
@@ -106,14 +116,21 @@ def fit_limits(
     """Per language and source, ``limits`` that map each signal to its ``low`` and ``high``.
 
     They lie ``reach`` times the width of the middle 80% beyond its ends. So outliers fail, and a
-    clean source loses nothing. A source with fewer than ``min_docs`` texts takes the merged sketch
-    of its language, and so small a language takes that of the corpus.
+    clean source loses nothing. That range is estimated from the median and the quartile nearer to
+    it, which stay among the clean texts even if a third is junk, on one side or on both.
+
+    A source with fewer than ``min_docs`` distinct texts takes the merged sketch of its language,
+    and so small a language takes that of the corpus.
     """
     stored, levels = materialize(sketches), None
+    # The sketch rounds both ends of a gap, which must not make a narrow one look narrower still.
+    gap = f"least(median - q1, q3 - median) + {2 * RELATIVE_ERROR}D * median"
+    radius = f"{_QUARTILE_TO_DECILE}D * ({gap})"
+    usual = f"struct(n, median - {radius} AS low, median + {radius} AS high)"
     for level, keys in (("own", ["lang", "source"]), ("language", ["lang"]), ("corpus", [])):
         keys = [*keys, "signal"]
-        ranges = quantiles(stored, keys, low=0.1, high=0.9)
-        ranges = ranges.selectExpr(*keys, f"struct(n, low, high) AS {level}")
+        ranges = quantiles(stored, keys, q1=0.25, median=0.5, q3=0.75)
+        ranges = ranges.selectExpr(*keys, f"{usual} AS {level}")
         levels = ranges if levels is None else lookup(levels, ranges, keys)
     floors = ", ".join(f"'{name}', {signal.resolution}D" for name, signal in SIGNALS.items())
     chosen = levels.selectExpr(
@@ -152,7 +169,7 @@ def quality_verdicts(docs: DataFrame, **options: float) -> DataFrame:
     """For each row: doc_id, lang, source, the counts of ``measure``, ``kept`` and ``outliers``.
 
     Whole texts are read once and never shuffled. Null and empty ones fail the base rules. A null
-    language or source is a group of its own. Repeated rows each count and each get a verdict. Other
+    language or source is a group of its own. Repeated rows count once and each get a verdict. Other
     columns are ignored, and no rows give no rows. ``options`` are those of ``fit_limits``.
     """
     measured = materialize(measure(docs.select("doc_id", "lang", "source", "text")).drop("text"))

@@ -79,6 +79,27 @@ def test_limits_follow_the_source_and_small_ones_borrow_from_their_language(spar
     assert not re.search("Python|Arrow|Pandas", plan_of(verdicts))
 
 
+def test_junk_does_not_widen_the_limits_of_its_source(spark):
+    # Made-up junk: prose that is corrupted with symbols, run together or chopped up.
+    tagged = [prose(seed, 80).replace(" ", " #") for seed in range(60)]
+    glued = [re.sub(r" (\S+) (\S+)", r"\1\2", prose(seed, 240)) for seed in range(30)]
+    chopped = [" ".join(re.findall(r"\w\w", prose(seed, 30))) for seed in range(30)]
+    junk = {
+        "a third copies": tagged[:1] * 60,
+        "mostly copies": tagged[:1] * 300,
+        "a third of one kind": tagged,
+        "both sides": glued + chopped,
+    }
+    clean = [prose(seed, 80) for seed in range(120)]
+    rows = [
+        document(at, text, source=source)
+        for source, texts in junk.items()
+        for at, text in enumerate(clean + texts)
+    ]
+    kept = quality.quality_verdicts(documents(spark, rows)).where("kept").collect()
+    assert Counter(row.doc_id for row in kept) == dict.fromkeys(range(len(clean)), len(junk))
+
+
 def test_filtering_keeps_the_callers_columns(spark):
     texts = [*(prose(seed, 60) for seed in range(20)), prose(0, 60).upper(), None]
     kept = quality.drop_low_quality(with_extra(documents(spark, texts), "kept", "row", "limits"))
