@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from skuloom.functions.sql import summarize
 from skuloom.llm.columns import in_batches, slices, text_of, with_fields
-from skuloom.llm.words import as_lists, blank_wide_symbols, byte_roles, split_words
+from skuloom.llm.words import as_lists, blank_wide_symbols, byte_roles, expand_ranges, split_words
 from skuloom.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.3
+PASSAGE_WORDS = 100
 
 # Terms that can stand in for each other in a sentence. The first of each group names nobody.
 IDENTITY_TERMS = (
@@ -87,6 +88,15 @@ class _Rows(NamedTuple):
         return _Rows(self.columns, self.rows, self.values, self.shape[::-1])
 
 
+class _Spans(NamedTuple):
+    """Runs of ``words``, and for each the number of the text that it lies in."""
+
+    words: pa.Array
+    starts: np.ndarray
+    ends: np.ndarray
+    owners: np.ndarray
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
@@ -112,10 +122,17 @@ def train_toxicity(
 
 
 def toxicity_of(model: ToxicityModel, text: str = "text") -> Column:
-    """The probability that a whole text is toxic. A null text is scored as the empty one."""
+    """The highest probability of being toxic among a whole text and all its passages.
+
+    The model expects more abuse of a longer text, so a toxic passage needs a score of its own to
+    stand out in a clean one. A null text is scored as the empty one.
+    """
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        return [_sigmoid(_features(model.terms, texts).times(model.weights))]
+        spans = _with_passages(_whole(texts))
+        logits = np.full(len(texts), -np.inf)
+        np.maximum.at(logits, spans.owners, _features(model.terms, spans).times(model.weights))
+        return [_sigmoid(logits)]
 
     return in_batches(text_of(text), lambda: score, "score DOUBLE")["score"]
 
@@ -176,6 +193,25 @@ def _normalized(texts: pa.Array) -> pa.Array:
     return pc.utf8_lower(blank_wide_symbols(texts))
 
 
+def _whole(texts: pa.Array) -> _Spans:
+    words = split_words(_normalized(texts), _WORDS)
+    return _Spans(words.values, words.bounds[:-1], words.bounds[1:], np.arange(len(texts)))
+
+
+def _with_passages(texts: _Spans) -> _Spans:
+    """Add passages that cover each longer text. They overlap by half, so no cut hides a phrase."""
+    stride, lengths = PASSAGE_WORDS // 2, texts.ends - texts.starts
+    counts = np.where(lengths > PASSAGE_WORDS, (lengths - 1) // stride, 0)
+    owners, numbers = expand_ranges(np.zeros_like(counts), counts)
+    starts = np.minimum(texts.starts[owners] + stride * numbers, texts.ends[owners] - PASSAGE_WORDS)
+    return _Spans(
+        texts.words,
+        np.concatenate([texts.starts, starts]),
+        np.concatenate([texts.ends, starts + PASSAGE_WORDS]),
+        np.concatenate([texts.owners, owners]),
+    )
+
+
 def _terms_of(words: pa.Array) -> pa.Array:
     """The words, then their stems of each length, marked by a dash; null where one is too short."""
     lengths = pc.utf8_length(words)
@@ -188,29 +224,30 @@ def _terms_of(words: pa.Array) -> pa.Array:
     return pa.concat_arrays([words, *stems])
 
 
-def _count_terms(texts: pa.Array, terms: pa.Array | None) -> tuple[pa.Array, _Rows, np.ndarray]:
-    """The terms (all that occur, if none are given), their counts per text, and the word counts."""
-    words = split_words(_normalized(texts), _WORDS)
-    coded = words.values.dictionary_encode()
+def _count_terms(spans: _Spans, terms: pa.Array | None) -> tuple[pa.Array, _Rows]:
+    """The terms (all that occur, if none are given), and their counts per span."""
+    coded = spans.words.dictionary_encode()
     derived = _terms_of(coded.dictionary)
     terms = derived.drop_null().unique() if terms is None else terms
     numbers = pc.index_in(derived, terms).fill_null(-1).to_numpy()
     columns = numbers.reshape(1 + len(_STEM_LENGTHS), -1).take(coded.indices.to_numpy(), axis=1)
-    kinds, places = np.nonzero(columns >= 0)
-    cells = words.owners()[places] * len(terms) + columns[kinds, places]
+    places, kinds = np.nonzero(columns.T >= 0)
+    rows, hits = expand_ranges(*np.searchsorted(places, [spans.starts, spans.ends]))
+    cells = rows * len(terms) + columns[kinds, places][hits]
     cells, counts = np.unique(cells, return_counts=True)
-    matrix = _Rows(*np.divmod(cells, max(len(terms), 1)), counts, (len(texts), len(terms)))
-    return terms, matrix, np.diff(words.bounds)
+    shape = (len(spans.starts), len(terms))
+    return terms, _Rows(*np.divmod(cells, max(len(terms), 1)), counts, shape)
 
 
-def _features(terms: list[str], texts: pa.Array) -> _Rows:
-    _, counts, lengths = _count_terms(texts, pa.array(terms, pa.large_string()))
-    every = np.arange(len(texts))
+def _features(terms: list[str], spans: _Spans) -> _Rows:
+    _, counts = _count_terms(spans, pa.array(terms, pa.large_string()))
+    lengths = spans.ends - spans.starts
+    every = np.arange(len(lengths))
     return _Rows(
         np.concatenate([counts.rows, every, every]),
-        np.concatenate([counts.columns, np.repeat([len(terms), len(terms) + 1], len(texts))]),
-        np.concatenate([np.log1p(counts.values), np.log1p(lengths / 300), np.ones(len(texts))]),
-        (len(texts), len(terms) + 2),
+        np.concatenate([counts.columns, np.repeat([len(terms), len(terms) + 1], len(every))]),
+        np.concatenate([np.log1p(counts.values), np.log1p(lengths / 300), np.ones(len(every))]),
+        (len(every), len(terms) + 2),
     )
 
 
@@ -221,7 +258,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
         for batch in batches:
             toxic, done = batch["toxic"].to_numpy(zero_copy_only=False), 0
             for texts in slices(batch["text"], 2 << 20):
-                terms, seen, _ = _count_terms(texts, None)
+                terms, seen = _count_terms(_whole(texts), None)
                 toxic_docs = np.bincount(seen.columns[toxic[done + seen.rows]], None, len(terms))
                 columns = [terms.cast(pa.string()), np.bincount(seen.columns), toxic_docs]
                 yield pa.record_batch(columns, ["term", "docs", "toxic_docs"])
@@ -240,7 +277,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
 
 def _vector(terms: list[str], text: str) -> Column:
     def entries(texts: pa.Array) -> list[pa.Array]:
-        matrix = _features(terms, texts)
+        matrix = _features(terms, _whole(texts))
         order = np.argsort(matrix.rows, kind="stable")
         bounds = np.searchsorted(matrix.rows[order], np.arange(len(texts) + 1))
         return [as_lists(bounds, each[order]) for each in (matrix.columns, matrix.values)]

@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from skuloom.llm import jobs
 from skuloom.llm.toxicity import (
+    ToxicityModel,
     Training,
     counterfactuals,
     drop_toxic,
@@ -70,6 +72,18 @@ def test_odd_rows_are_learned_from_and_scored(spark):
     assert by_id(drop_toxic(texts, model), "score") == ["extra"] * (len(scores) - 1)
 
 
+def test_clean_text_does_not_hide_a_toxic_passage(spark):
+    model = ToxicityModel(INSULTS[:2], np.array([3, 3, -2.65, -3]))
+    clean = prose(0, 3020).split()
+    places = [0, 49, 99, 1499, 2999, len(clean)]
+    texts = [" ".join([*clean[:at], *model.terms, *clean[at:]]) for at in places]
+    # One term is too little, and a passage must not reach for the other into the next text.
+    texts += [" ".join([*clean, INSULTS[0]]), " ".join([INSULTS[1], *clean])]
+    docs = documents(spark, texts).coalesce(1)
+    assert by_id(score_toxicity(docs, model), "predicted") == [1] * len(places) + [0, 0]
+    assert by_id(drop_toxic(docs, model), "text") == texts[-2:]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity(documents(spark, []), labels(spark, []))
     assert by_id(score_toxicity(documents(spark, ["zorgle", ""]), model), "predicted") == [0, 0]
