@@ -14,6 +14,10 @@ JOBS = (
     jobs.chat_texts,
     jobs.bpe_round_trip,
     jobs.pack_tokens,
+    jobs.repeated_passages,
+    jobs.source_mix,
+    jobs.dataset_manifest,
+    jobs.verify_dataset,
 )
 
 if __name__ == "__main__":

@@ -26,7 +26,10 @@ from skuloom.llm.chats import format_chats
 from skuloom.llm.columns import BatchFunction, in_batches, text_of, with_fields
 from skuloom.llm.decontamination import find_leaks
 from skuloom.llm.main_text import extract_main_text
+from skuloom.llm.merkle import Manifest, build_manifest
+from skuloom.llm.mixing import Mix, plan_mix, weights_in_turn
 from skuloom.llm.near_duplicates import NearCopies, find_near_duplicates
+from skuloom.llm.periodic_runs import find_runs
 from skuloom.llm.pii import PATTERNS, find_personal_data, train_tagger
 from skuloom.llm.pii_examples import starter_examples
 from skuloom.llm.quality import quality_verdicts
@@ -175,6 +178,45 @@ def pack_tokens(
     return stored.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
 
 
+def source_mix(
+    spark: SparkSession,
+    data_dir: str,
+    weights: str = "3,1,2",
+    share: float = 1.5,
+    max_copies: int = 2,
+    seed: int = 0,
+) -> DataFrame:
+    """Weigh the sources in turn, and tell how many words the mix takes of every document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    by_source = weights_in_turn(docs, [float(weight) for weight in weights.split(",")])
+    planned = plan_mix(docs, by_source, Mix(share, max_copies, seed))
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the periodic runs of every document, and give its text with each run collapsed."""
+    found = find_runs(read_corpus_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "runs", "collapsed")
+
+
+def dataset_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the Merkle manifest of the documents, and list every document's inclusion proof."""
+    folder = output_dir or scratch_path(spark)
+    build_manifest(read_corpus_table(spark, data_dir, "documents")).save(folder)
+    return Manifest.load(spark, folder).proofs()
+
+
+def verify_dataset(spark: SparkSession, data_dir: str, manifest_dir: str | None = None) -> DataFrame:
+    """Tell which documents are intact, altered, added or gone since a manifest was written."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    manifest = Manifest.load(spark, manifest_dir or f"{data_dir}/manifest")
+    state = "CASE WHEN verified THEN 'intact' WHEN leaf IS NULL THEN 'added' ELSE 'altered' END"
+    present = manifest.verify(docs).selectExpr("doc_id", f"{state} AS state")
+    return present.union(manifest.absent_from(docs).selectExpr("doc_id", "'gone'"))
+
+
 def _installed_tokenizer(name: str) -> str:
     if "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"give a tokenizer file, or set TOKENIZER_DIR to a folder with {name}")
