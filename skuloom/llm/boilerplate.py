@@ -1,18 +1,30 @@
-"""Removing the lines that a site repeats on too large a share of its pages."""
+"""Removing the lines that a site repeats on too large a share of its pages.
+
+Everything follows from counts of line hashes. What needs care is an article that a site holds in
+many versions: its lines are as frequent as a menu's. The difference is that a page under a menu has
+text of its own, while a version has only shared lines and edits of them. Versions share a vote.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skuloom.functions.sql import summarize
+from skuloom.functions.sql import derive, summarize
 from skuloom.llm.columns import text_of, with_lookup
-from skuloom.llm.near_duplicates import find_near_duplicates
 from skuloom.operators.skew import lookup
 from skuloom.scratch import materialize, materialize_alone
 
 MAX_RATIO = 0.01
-MIN_PAGES = 3
+SPARE_PAGES = 2
+
+# A page has a whole vote if a tenth of its text is its own. Votes are counted in millionths, since
+# a sum of whole numbers does not depend on its order.
+_OWN_TEXT_PARTS = 10
+_VOTE = 1_000_000
+
+# A line is taken for an edit of a shared one if it starts or ends with as many of the same words.
+_END_WORDS = 3
 
 
 def host_of(column: str) -> Column:
@@ -22,75 +34,110 @@ def host_of(column: str) -> Column:
     return F.coalesce(F.lower(F.nullif(host, F.lit(""))), value)
 
 
-def line_frequencies(docs: DataFrame, site: str = "source", min_pages: int = 1) -> DataFrame:
-    """Per ``host`` and ``line`` hash: ``pages`` with the line, ``host_pages``, and their ``ratio``.
+def line_frequencies(
+    docs: DataFrame,
+    site: str = "source",
+    max_ratio: float = MAX_RATIO,
+    spare_pages: int = SPARE_PAGES,
+) -> DataFrame:
+    """The shared lines: those on over ``max_ratio`` of a host's pages, besides ``spare_pages``.
 
-    A host's exact and near copies of a page count as one, so an article that was stored or revised
-    many times is not taken for boilerplate. The groups are those of ``find_near_duplicates``.
-    Lines are compared without the blanks around them, and blank lines are left out.
+    Each has its ``host``, its hash as ``line``, the distinct ``pages`` with it, ``host_pages``,
+    and the ``ratio`` that is left if those pages count by their votes. A page's vote is ten times
+    the share of its own text, up to 1, and at least one over the pages of its rarest shared line.
     """
-    pages = materialize_alone(docs.sparkSession, lambda: _pages(docs, site))
-    totals = summarize(pages, ["host"], host_pages="count(DISTINCT page)")
-    sightings = pages.selectExpr("host", "page", "explode_outer(lines) AS line").dropna(
-        subset="line"
+    if not (0 < max_ratio <= 1 and spare_pages >= 0):
+        raise ValueError("max_ratio must lie above 0 and up to 1, and spare_pages not below 0")
+    pages = materialize(_pages(docs, site).dropDuplicates(["host", "page"]))
+    sightings = pages.selectExpr("host", "page", "inline(lines)")
+    edges = {end: f"min({end})" for end in ("head", "tail")}
+    counts = summarize(sightings, ["host", "line"], pages="count(*)", **edges)
+    totals = summarize(pages, ["host"], host_pages="count(*)")
+    shares = lookup(counts.where(f"pages > {spare_pages}"), totals, ["host"], "inner")
+    shared = materialize(shares.where(f"(pages - {spare_pages}) / host_pages > {max_ratio}D"))
+    votes = summarize(_votes(sightings, shared), ["line"], votes=f"sum(vote) / {_VOTE}")
+    return shared.join(votes, "line").selectExpr(
+        "host", "line", "pages", "host_pages", f"(votes - {spare_pages}) / host_pages AS ratio"
     )
-    counts = summarize(sightings, ["host", "line"], pages="count(DISTINCT page)")
-    shares = lookup(counts.where(F.col("pages") >= min_pages), totals, ["host"], "inner")
-    return shares.selectExpr("*", "pages / host_pages AS ratio")
 
 
 def strip_boilerplate(
-    docs: DataFrame, site: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame,
+    site: str = "source",
+    max_ratio: float = MAX_RATIO,
+    spare_pages: int = SPARE_PAGES,
 ) -> DataFrame:
-    """Drop from ``text`` the lines that are on over ``max_ratio`` of their host's pages.
+    """Drop from ``text`` the lines whose ratio in ``line_frequencies`` exceeds ``max_ratio``.
+
+    The column ``site`` holds a URL or a site's name. ``spare_pages`` are taken off every count, on
+    hosts of all sizes, so that two pages of a small site may share a line. Lines are compared
+    without the blanks around them, and blank ones stay. Adds ``n_lines`` and ``n_removed``, in
+    place of any such columns.
+
+    Every row is returned, so none for an empty table; repeated texts count once and fare alike. A
+    null text stays null and has no lines, a very long one is treated whole, and a page of nothing
+    but boilerplate becomes empty. Rows without a site form one site. A line right at the ratio
+    stays. However many pages a host has, it lists no more hashes than ``1 / max_ratio`` of its
+    average pages have lines.
+    """
 
-    The column ``site`` holds a URL or a site's name. A line must also be on ``min_pages`` pages,
-    which protects small sites. Adds ``n_lines`` and ``n_removed``, in place of any such columns.
-    Exact and near copies count as one page, and so keep the lines that only they share.
+    def lists() -> DataFrame:
+        frequencies = line_frequencies(docs, site, max_ratio, spare_pages)
+        common = frequencies.where(F.col("ratio") > max_ratio)
+        strides = "transform(sequence(int(log2(size(lines))) + 1, 0), bit -> shiftleft(1, bit))"
+        listed = summarize(common, ["host"], lines="sort_array(collect_list(line))")
+        return listed.selectExpr("struct(host) AS key", "lines", f"{strides} AS strides")
 
-    Every row is returned, repeated ones too. A null text stays null and has no lines, and a page of
-    nothing but boilerplate becomes empty. Rows without a site form one site. A line right at the
-    ratio stays. A host's list of boilerplate cannot outgrow the lines of its mean group of copies
-    over ``max_ratio``.
-    """
-    if not 0 < max_ratio <= 1:
-        raise ValueError("max_ratio must lie above 0 and up to 1")
-    common = line_frequencies(docs, site, min_pages).where(F.col("ratio") > max_ratio)
-    lists = summarize(common, ["host"], lines="sort_array(collect_list(line))")
-    table = lists.selectExpr(
-        "struct(host) AS key",
-        "lines",
-        "transform(sequence(int(log2(size(lines))) + 1, 0), bit -> shiftleft(1, bit)) AS strides",
-    )
     key = F.struct(host_of(site).alias("host"))
-    return with_lookup(docs, key, materialize(table), _without_listed_lines)
+    table = materialize_alone(docs.sparkSession, lists)
+    return with_lookup(docs, key, table, _without_listed_lines)
 
 
 def _pages(docs: DataFrame, site: str) -> DataFrame:
-    """Each row's ``host``, its hashed ``lines``, and a ``page`` number shared with its copies."""
-    text = text_of("text")
-    texts = docs.select(
-        host_of(site).alias("host"), F.xxhash64(text).alias("doc_id"), text.alias("text")
+    """Each row's ``host``, the hash of its text as ``page``, and its distinct ``lines``."""
+
+    def described(line: Column) -> Column:
+        head, tail = (F.substring_index(line, " ", words) for words in (_END_WORDS, -_END_WORDS))
+        return F.struct(
+            F.xxhash64("host", line).alias("line"),
+            F.xxhash64("host", head).alias("head"),
+            F.xxhash64("host", tail).alias("tail"),
+            F.octet_length(line).alias("size"),
+        )
+
+    texts = docs.select(host_of(site).alias("host"), "text")
+    contents = F.array_remove(F.transform(_lines(), _content), "")
+    lines = F.transform(F.array_distinct(contents), described)
+    return texts.select("host", F.xxhash64(text_of("text")).alias("page"), lines.alias("lines"))
+
+
+def _votes(sightings: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each page's ``vote``, once for every shared ``line`` that it has."""
+    known = sightings.join(shared.select("line", "pages"), "line", "left")
+    for end in ("head", "tail"):
+        known = lookup(known, derive(shared.select(end).distinct(), **{f"{end}s": "true"}), [end])
+    judged = summarize(
+        known,
+        ["host", "page"],
+        own=f"{_OWN_TEXT_PARTS * _VOTE} * sum(IF(heads OR tails, 0, size)) DIV sum(size)",
+        least=f"{_VOTE} DIV min(pages)",
+        lines="collect_list(IF(pages IS NULL, NULL, line))",
     )
-    variants = find_near_duplicates(texts).where("NOT kept").select("doc_id", "component_id")
-    lines = F.array_distinct(F.transform(_lines(), _line_key))
-    hashed = texts.select("host", "doc_id", lines.alias("lines"))
-    grouped = hashed.join(materialize(variants.distinct()), "doc_id", "left")
-    return grouped.selectExpr("host", "coalesce(component_id, doc_id) AS page", "lines")
+    return judged.selectExpr(f"greatest(least(own, {_VOTE}), least) AS vote", "explode(lines) line")
 
 
 def _lines() -> Column:
     return F.split(text_of("text"), "\n")
 
 
-def _line_key(line: Column) -> Column:
-    content = F.trim(line, F.lit(" \t\r\f\v"))
-    return F.when(content != "", F.xxhash64(content))
+def _content(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\r\f\v"))
 
 
 def _without_listed_lines(host: Column) -> Column:
     def unlisted(line: Column) -> Column:
-        return ~F.exists(F.array(_line_key(line)), lambda key: _is_listed(key, host))
+        hashed = F.xxhash64(host["key"]["host"], _content(line))
+        return ~F.exists(F.array(hashed), lambda key: _is_listed(key, host))
 
     def outcome(kept: Column) -> Column:
         present = F.col("text").isNotNull()

@@ -1,59 +1,39 @@
-WITH RECURSIVE texts AS MATERIALIZED (
-    SELECT page, row_number() OVER (ORDER BY page) AS id
-    FROM (SELECT DISTINCT coalesce(text, '') AS page FROM documents)
-), words AS (
-    SELECT id, len(parts) AS n_words, unnest(parts) AS word, generate_subscripts(parts, 1) AS place
-    FROM (
-        SELECT id, regexp_extract_all(
-            translate(page, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-            '[^\x20\x09-\x0D]+'
-        ) AS parts
-        FROM texts
-    )
-), shingles AS MATERIALIZED (
-    SELECT *, count(*) OVER (PARTITION BY id) AS n_shingles
-    FROM (
-        SELECT DISTINCT id, string_agg(word, ' ') OVER (
-            PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
-        ) AS shingle
-        FROM words
-        QUALIFY place <= greatest(n_words - 4, 1)
-    )
-), links AS MATERIALIZED (
-    SELECT a.id, b.id AS other
-    FROM shingles a
-    JOIN shingles b ON a.shingle = b.shingle AND a.id <> b.id
-    GROUP BY a.id, b.id, a.n_shingles, b.n_shingles
-    HAVING 5 * count(*) >= 4 * (a.n_shingles + b.n_shingles - count(*))
-), reached AS (
-    SELECT id, id AS root FROM texts
-    UNION
-    SELECT other, root FROM reached JOIN links USING (id) WHERE root < other
-), pages AS (
-    SELECT source, page, min(root) AS original
+WITH pages AS (
+    SELECT *, count(*) OVER (PARTITION BY source) AS host_pages
     FROM (SELECT DISTINCT source, coalesce(text, '') AS page FROM documents)
-    JOIN texts USING (page)
-    JOIN reached USING (id)
-    GROUP BY source, page
 ), lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
     FROM (
-        SELECT source, page, original, host_pages,
-               unnest(parts) AS line, generate_subscripts(parts, 1) AS place
-        FROM (
-            SELECT *, string_split(page, chr(10)) AS parts,
-                   count(DISTINCT original) OVER (PARTITION BY source) AS host_pages
-            FROM pages
-        )
+        SELECT source, page, host_pages, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+        FROM (SELECT *, string_split(page, chr(10)) AS parts FROM pages)
     )
-), judged AS (
-    SELECT *, count(DISTINCT original) OVER (PARTITION BY source, content) AS n_pages,
-           content <> '' AND n_pages >= 3 AND n_pages / host_pages > 0.01 AS common
-    FROM lines
+), sightings AS (
+    SELECT *, count(*) OVER (PARTITION BY source, content) AS n_pages,
+           (n_pages - 2) / host_pages > 0.01 AS shared, string_split(content, ' ') AS words
+    FROM (SELECT DISTINCT source, page, host_pages, content FROM lines WHERE content <> '')
+), edits AS (
+    SELECT *, bool_or(shared) OVER (PARTITION BY source, words[:3])
+              OR bool_or(shared) OVER (PARTITION BY source, words[-3:]) AS borrowed
+    FROM sightings
+), votes AS (
+    SELECT *, greatest(
+        least(1000000, 10000000 * sum(if(borrowed, 0, strlen(content))) OVER whole_page
+                       // sum(strlen(content)) OVER whole_page),
+        1000000 // min(if(shared, n_pages, NULL)) OVER whole_page
+    ) AS vote
+    FROM edits
+    WINDOW whole_page AS (PARTITION BY source, page)
+), boilerplate AS (
+    SELECT source AS host, content AS common
+    FROM votes
+    WHERE shared
+    GROUP BY source, content, host_pages
+    HAVING (sum(vote) / 1000000 - 2) / host_pages > 0.01
 ), stripped AS (
-    SELECT source, page, count(*) AS n_lines, count(*) FILTER (common) AS n_removed,
-           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT common), '') AS kept
-    FROM judged
+    SELECT source, page, count(*) AS n_lines, count(common) AS n_removed,
+           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (common IS NULL), '') AS kept
+    FROM lines
+    LEFT JOIN boilerplate ON host IS NOT DISTINCT FROM source AND common = content
     GROUP BY source, page
 )
 SELECT d.doc_id, d.source, coalesce(n_lines, 0) AS n_lines, coalesce(n_removed, 0) AS n_removed,

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 
 import duckdb
 import pytest
@@ -15,12 +16,29 @@ from tests.support import assert_same_rows, plan_of, rows_of
 pytestmark = pytest.mark.side_by_side
 
 
-def brute_force(rows, max_ratio, min_pages):
+def brute_force(rows, max_ratio, spare_pages):
+    def ends(site, line):
+        words = line.split(" ")
+        return {(site, "head", *words[:3]), (site, "tail", *words[-3:])}
+
+    def frequent(counts):
+        return {x: n for x, n in counts.items() if (n - spare_pages) / totals[x[0]] > max_ratio}
+
     pages = {(row["source"], row["text"] or "") for row in rows}
     totals = Counter(site for site, _ in pages)
-    held = {(site, text, x.strip(" \t\r")) for site, text in pages for x in text.split("\n")}
-    counts = Counter((site, line) for site, _, line in held if line)
-    common = {key for key, n in counts.items() if n >= min_pages and n / totals[key[0]] > max_ratio}
+    held = [
+        {(site, line.strip(" \t\r")) for line in text.split("\n")} - {(site, "")}
+        for site, text in pages
+    ]
+    shared = frequent(Counter(line for lines in held for line in lines))
+    known, votes = {end for line in shared for end in ends(*line)}, Counter()
+    for lines in (lines for lines in held if lines & shared.keys()):
+        sizes = {line: len(line[1].encode()) for line in lines}
+        own = sum(size for line, size in sizes.items() if not ends(*line) & known)
+        rarest = min(shared[line] for line in lines & shared.keys())
+        vote = max(min(1, Fraction(10 * own, sum(sizes.values()))), Fraction(1, rarest))
+        votes.update(dict.fromkeys(lines & shared.keys(), vote))
+    common = frequent({line: float(count) for line, count in votes.items()})
     for row in rows:
         lines = [] if row["text"] is None else row["text"].split("\n")
         kept = [x for x in lines if (row["source"], x.strip(" \t\r")) not in common]
@@ -35,11 +53,12 @@ def test_removal_equals_brute_force(spark, broadcast_limit):
     weights = [1 / (1 + at) for at in range(len(lines))]
     texts = ["\n".join(dice.choices(lines, weights, k=12)) for _ in range(300)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "\n".join(f"line {n}" for n in range(50_000))]
+    texts += [*revisions(0, 150), *(f"{prose(0, 150)}\n{prose(n, n % 9)}" for n in range(150))]
     sites = ["hot", "hot", "hot", "a", "b", None, ""]
     rows = [document(at, text, source=dice.choice(sites)) for at, text in enumerate(texts)]
     docs = with_extra(documents(session, rows), "host", "N_LINES", "key", "lines")
-    stripped = strip_boilerplate(docs, max_ratio=0.2, min_pages=3)
-    assert by_id(stripped, "text", "n_lines", "n_removed") == list(brute_force(rows, 0.2, 3))
+    stripped = strip_boilerplate(docs, max_ratio=0.1)
+    assert by_id(stripped, "text", "n_lines", "n_removed") == list(brute_force(rows, 0.1, 2))
     assert ("Exchange hashpartitioning" in plan_of(stripped)) == (broadcast_limit == "-1")
 
 
@@ -51,7 +70,7 @@ def test_a_line_is_boilerplate_only_where_it_exceeds_the_ratio(spark):
     rows = [*pages("Shop.example", 4), *pages("blog.example", 3)]
     rows += [document(None, "stored often", source="//blog.example/0")] * 30
     rows.remove(document(0, "page 9", source="https://blog.example/9"))
-    stripped = strip_boilerplate(documents(spark, rows), max_ratio=0.3)
+    stripped = strip_boilerplate(documents(spark, rows), max_ratio=0.3, spare_pages=0)
     removed = stripped.groupBy(host_of("source")).sum("n_removed")
     assert dict(removed.collect()) == {"shop.example": 4, "blog.example": 0}
 
@@ -69,6 +88,27 @@ def test_near_copies_keep_their_body_and_short_pages_lose_their_template(spark,
     assert_same_rows(rows_of(stripped), expected)
 
 
+def test_a_large_template_goes_and_the_versions_of_an_article_stay_whole(spark):
+    dice, template = random.Random(0), "\n".join(prose(seed, 50) for seed in range(900, 910))
+    bodies, words = [prose(seed, 55) for seed in range(200)], revisions(7, 1)[0].split(" ")
+    places = dice.choices([at for at, word in enumerate(words) if word.isalpha()], k=200)
+    sites = {
+        "all under one template": (bodies, []),
+        "one section under it": (bodies, [prose(seed, 80) for seed in range(200, 700)]),
+        "a small site": (bodies[:4], []),
+        "only versions": ([], revisions(3, 60)),
+        "only edits": ([], [" ".join([*words[:at], f"x{at}", *words[at + 1 :]]) for at in places]),
+    }
+    pages = [
+        (site, f"{top}{text}", text)
+        for site, groups in sites.items()
+        for top, texts in zip((f"{template}\n", ""), groups)
+        for text in texts
+    ]
+    rows = [document(at, page, source=site) for at, (site, page, _) in enumerate(pages)]
+    assert by_id(strip_boilerplate(documents(spark, rows)), "text") == [x[-1] for x in pages]
+
+
 def test_hosts(spark):
     urls = ["HTTP://me:pw@A.example:80/x?y", "http://[::1]:8/", "News", "http:///x", None]
     hosts = documents(spark, urls).withColumn("host", host_of("text"))
