@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skuloom.files import TemporaryFolder
 from skuloom.llm.boilerplate import strip_boilerplate
 from skuloom.llm.decontamination import drop_leaked_documents
 from skuloom.llm.jobs import encoded_with_checksums, read_corpus_table, toxicity_model
 from skuloom.llm.near_duplicates import drop_near_duplicates
 from skuloom.llm.toxicity import drop_toxic
-from skuloom.scratch import materialize
+from skuloom.scratch import scratch_scope, shared_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,11 +28,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut each source's boilerplate lines, and drop the documents that had nothing else.
 
-    ``n_chars`` follows a text that was cut. All other rows stay as they are, repeated ones too.
+    ``n_chars``, if there is such a column, follows a text that was cut. All other rows stay as they
+    are, repeated ones too.
     """
     stripped = strip_boilerplate(docs.select(F.struct("*").alias("row"), "source", "text"))
     cut = F.col("row").withField("text", F.col("text"))
-    cut = cut.withField("n_chars", F.length("text").cast("long"))
+    if "n_chars" in docs.columns:
+        cut = cut.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     untouched = F.col("n_removed") == 0
     kept = stripped.where(untouched | F.col("text").rlike(r"\S"))
     return kept.select(F.when(untouched, F.col("row")).otherwise(cut).alias("row")).select("row.*")
@@ -67,9 +70,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each result written to the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, each result written to the shared folder.
+
+    A stage's result is removed as soon as the next one is written. The last goes to the new folder
+    ``output_dir``; without one, it lasts until Spark stops.
+    """
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        path = (number == len(STAGES) and output_dir) or f"{folder.location}/{name}"
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(path), folder
     return docs
