@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from importlib.util import module_from_spec
 from itertools import combinations
 
 import numpy as np
@@ -97,15 +98,18 @@ def test_a_large_loose_group_is_split_into_blocks_and_loses_no_link(spark):
     assert by_id(found, *RESULT) == expected
 
 
-def test_variants_of_one_text_and_pages_of_one_template_take_linear_work(spark, monkeypatch):
-    solve, seated = near_duplicates._solve, []
-    monkeypatch.setattr(
-        near_duplicates, "_solve", lambda *args: seated.append(args[0].count()) or solve(*args)
-    )
+@pytest.mark.side_by_side
+def test_variants_of_one_text_and_pages_of_one_template_take_linear_work(spark):
+    # The work is counted in a private copy of the module, which no other test can reach.
+    watched = module_from_spec(near_duplicates.__spec__)
+    watched.__loader__.exec_module(watched)
+    seated = []
+    watched._solve = lambda *args: seated.append(args[0].count()) or near_duplicates._solve(*args)
     base, template = prose(5, 200), prose(6, 170)
     texts = [*(edited(base, seed, 5) for seed in range(300)), base]
     texts += [f"{template} {prose(seed, 24)}" for seed in range(1000, 1300)]
-    found = find_near_duplicates(documents(spark, texts), NearCopies(3, 0.85, block_docs=16))
+    rule = NearCopies(3, 0.85, block_docs=16)
+    found = watched.find_near_duplicates(documents(spark, texts), rule)
     assert by_id(found, "component_id") == [0] * 301 + list(range(301, 601))
     assert seated[0] < 20 * len(texts) and sum(seated[1:]) == 0
 

@@ -58,6 +58,21 @@ def test_one_whole_article_is_left_of_near_copies_that_fill_a_third_of_a_source(
     assert dict(tuples(result, "doc_id", "token_ids")) == expected
 
 
+def test_every_body_under_one_large_template_reaches_the_output_folder(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k"))
+    template = "\n".join(prose(seed, 50) for seed in range(900, 910))
+    bodies = {doc_id: prose(doc_id, 55) for doc_id in range(400, 600)}
+    folder = planted_folder(tmp_path, {at: f"{template}\n{text}" for at, text in bodies.items()})
+    corpus_pipeline.run(spark, folder, f"{folder}/tokens")
+    expected = {at: tokenizer.encode(text).ids for at, text in (CLEAN | bodies).items()}
+    assert dict(tuples(spark.read.parquet(f"{folder}/tokens"), "doc_id", "token_ids")) == expected
+
+
+def test_lines_are_cut_from_documents_without_a_length(spark):
+    docs = documents(spark, [f"Menu\n{text}" for text in CLEAN.values()]).drop("n_chars")
+    assert dict(tuples(STAGES["line_dedup"](spark, docs, ""), "doc_id", "text")) == CLEAN
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_and_none(spark, tmp_path, name):
     tokenizer_file("word_bpe_49k")
