@@ -208,7 +208,9 @@ def dataset_manifest(
     return Manifest.load(spark, folder).proofs()
 
 
-def verify_dataset(spark: SparkSession, data_dir: str, manifest_dir: str | None = None) -> DataFrame:
+def verify_dataset(
+    spark: SparkSession, data_dir: str, manifest_dir: str | None = None
+) -> DataFrame:
     """Tell which documents are intact, altered, added or gone since a manifest was written."""
     docs = read_corpus_table(spark, data_dir, "documents")
     manifest = Manifest.load(spark, manifest_dir or f"{data_dir}/manifest")

@@ -58,7 +58,8 @@ def with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
         ).first()
         fair = F.col("weight") * words / weight if weight else F.lit(0.0)
         if count <= seen or not weight:
-            return sources.withColumn("target", F.when(capped, limit).otherwise(F.least(fair, limit)))
+            target = F.when(capped, limit).otherwise(F.least(fair, limit))
+            return sources.withColumn("target", target)
         capped, seen = fair >= limit, count
 
 

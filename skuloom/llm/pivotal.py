@@ -43,9 +43,11 @@ def round_dependently(units: DataFrame, largest: int, node_units: int = NODE_UNI
         nodes = derive(residuals, draw=draw).groupBy("pool", "node")
         traded = materialize(nodes.applyInArrow(_reduce_node, schema))
         full.append(traded.where("settled AND mass > 0").select("pool", "unit"))
-        parent = f"node DIV {node_units}"
-        residuals, level = derive(traded.where("NOT settled").drop("settled"), node=parent), level + 1
-    return reduce(DataFrame.union, full, residuals.where("2 * mass >= weight").select("pool", "unit"))
+        still_open = traded.where("NOT settled").drop("settled")
+        residuals = derive(still_open, node=f"node DIV {node_units}")
+        level += 1
+    roots = residuals.where("2 * mass >= weight").select("pool", "unit")
+    return reduce(DataFrame.union, full, roots)
 
 
 def trade(weights: list[int], masses: list[float], draws: list[float]) -> int:

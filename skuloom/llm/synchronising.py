@@ -2,8 +2,8 @@
 
 At a scale t, each window of t symbols has a hash as its label. A position is an *anchor* if the
 least label of the t + 1 windows from there on is the first or the last. That depends only on the
-next 2t symbols, its *context*, so the anchors of a run repeat with its period. Windows with a period
-of up to t / 3 have no label, or every position of a repetitive region would be an anchor.
+next 2t symbols, its *context*, so the anchors of a run repeat with its period. Windows with a
+period of up to t / 3 have no label, or a repetitive region would be all anchors.
 
 Only such regions lack an anchor over t positions. Hence a run whose period lies in [1.5t, 3t) has
 two anchors with equal contexts one period apart, and doubling t covers all periods from 6 on. The
@@ -60,7 +60,7 @@ def cubic_runs(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def anchors(labels: np.ndarray, scale: int, runs: np.ndarray) -> np.ndarray:
-    """The synchronising set, given the windows' labels and all runs of up to a third of a window."""
+    """The synchronising set, given the windows' labels and the runs of all smaller scales."""
     labels = labels >> np.uint64(1)
     starts, ends, _ = runs[(3 * runs[:, 2] <= scale) & (runs[:, 1] - runs[:, 0] >= scale)].T
     labels[expand_ranges(starts, ends - scale + 1)[1]] = _UNLABELLED
@@ -102,7 +102,7 @@ def _short_period_runs(symbols: np.ndarray) -> np.ndarray:
 
 
 def _extended(symbols: np.ndarray, proposers: np.ndarray, period: int, scale: int) -> np.ndarray:
-    """A run has a proposer in every period, so one period around each reaches past both its ends."""
+    """A run has a proposer in every period, so a period around each reaches past both ends."""
     ends = np.minimum(proposers + period + 2 * scale, len(symbols) - period)
     starts = np.maximum(proposers - period, np.append(0, ends[:-1]))
     _, compared = expand_ranges(starts, ends)

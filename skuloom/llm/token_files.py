@@ -38,7 +38,9 @@ def write_token_files(
 
     A null or empty text is the end id alone. Rows without a doc_id come first. Rows with equal
     ids, repeated ones too, are all written, ordered by a hash of the text. Other columns are
-    ignored, and no rows give an empty manifest. A shard is closed once it has ``shard_tokens``.
+    ignored, and no rows give an empty manifest. A shard is closed once it has ``shard_tokens``, and
+    a very long text is written whole into one.
+
     The folder must hold no manifest yet, and lie where both Spark and PyArrow can write.
     """
     size = vocabulary_size(tokenizer_file)

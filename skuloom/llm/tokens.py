@@ -68,7 +68,8 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFram
 
     No token is added and nothing is truncated or padded. A special token spelled out in a text
     becomes its id. Null and empty texts give no ids, repeated rows are each encoded, and an
-    existing ``token_ids`` column is replaced. The file is read where the job is submitted.
+    existing ``token_ids`` column is replaced. A very long text is encoded whole, and an empty table
+    stays empty. The file is read where the job is submitted.
     """
     codec = Codec(docs.sparkSession, tokenizer_file)
     return with_fields(docs, in_batches(text_of(text), codec.encoder, "token_ids ARRAY<INT>"))

@@ -44,8 +44,9 @@ def tree(nodes, fan_out):
 def brute_force(rows, fan_out=8):
     parts = []
     for lang in sorted({row["lang"] for row in rows}, key=lambda x: (x is not None, x)):
-        own = [(x["doc_id"] is not None, x["doc_id"], leaf_of(x)) for x in rows if x["lang"] == lang]
-        parts.append((sorted(own), *tree([leaf for *_, leaf in sorted(own)], fan_out)))
+        own = (row for row in rows if row["lang"] == lang)
+        leaves = sorted((row["doc_id"] is not None, row["doc_id"], leaf_of(row)) for row in own)
+        parts.append((leaves, *tree([leaf for *_, leaf in leaves], fan_out)))
     root, upper = tree([subroot for _, subroot, _ in parts], fan_out)
     return [
         {"doc_id": doc_id, "leaf": leaf, "subroot": subroot, "root": root, "proof": proof + rest}

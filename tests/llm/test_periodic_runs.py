@@ -33,7 +33,7 @@ def brute_force(words, min_words=24, min_repeats=3):
             if same and matched >= 2 * period:
                 stretches[start, matched + period] = period
             start += matched
-    runs = [(*span, p) for span, p in stretches.items() if span[1] >= max(min_words, min_repeats * p)]
+    runs = [(at, n, p) for (at, n), p in stretches.items() if n >= max(min_words, min_repeats * p)]
     return sorted(runs, key=lambda run: (run[0], run[2]))
 
 
