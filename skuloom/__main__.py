@@ -28,7 +28,8 @@ def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder with the landed Parquet tables")
         command.add_argument("--master", help="Spark master; leave out under spark-submit")
         command.add_argument("--save", help="new folder for the result, instead of a preview")
-        for parameter in list(inspect.signature(function).parameters.values())[2:]:
+        parameters = list(inspect.signature(function).parameters.values())[2:]
+        for parameter in (each for each in parameters if each.kind != each.KEYWORD_ONLY):
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
                 default=parameter.default,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -18,6 +18,7 @@ _WORD_BITS = 64
 _COUNTED_REPEATS = 8
 _WORTH_VECTORIZING = 24
 _ROUNDING_SLACK = 0.9999
+_LETTER_CLASSES = 61
 
 
 def similarity(name: str, candidate: str) -> float:
@@ -79,6 +80,34 @@ def upper_bounds(names: Sequence[str], candidates: Sequence[str], floor: float)
     return bounds
 
 
+def pair_filter(texts: Sequence[str], floor: float) -> Callable[..., np.ndarray]:
+    """The bounds of ``upper_bounds`` for chosen pairs only.
+
+    The returned function takes two arrays of places in ``texts``, and gives the positions of the
+    unequal pairs that may reach ``floor``. Letters are folded into a few classes, which can only
+    raise a bound.
+    """
+    lengths = np.array([len(text) for text in texts], np.int64)
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    letters = points.astype(int) % _LETTER_CLASSES
+    owners = np.repeat(np.arange(len(texts)), lengths)
+    cells = np.bincount(owners * _LETTER_CLASSES + letters, minlength=len(texts) * _LETTER_CLASSES)
+    bags = cells.reshape(-1, _LETTER_CLASSES).astype(np.min_scalar_type(lengths.max(initial=0)))
+
+    def plausible(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        needed = (lengths[left] + lengths[right]) * (floor / 2 * _ROUNDING_SLACK)
+        shared = np.minimum(bags.take(left, axis=0), bags.take(right, axis=0))
+        matched = shared.sum(axis=1, dtype=bags.dtype)
+        fits = (left != right) & (matched >= needed)
+        short = np.flatnonzero(fits & (np.maximum(lengths[left], lengths[right]) <= _WORD_BITS))
+        if len(short):
+            common = _common_subsequences(owners, letters, lengths, left[short], right[short])
+            fits[short] = common >= needed[short]
+        return np.flatnonzero(fits)
+
+    return plausible
+
+
 def _shared_characters(owners: np.ndarray, letters: np.ndarray, split: int) -> np.ndarray:
     """At least the size of each pair's intersection as bags of characters."""
     counts = np.zeros((owners[-1] + 1, letters.max() + 1), np.int32)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from skuloom.functions.product import KEY
 from skuloom.matching.keys import MATCH_KEY_TYPE
-from skuloom.operators.changes import RUN_TYPE
-from skuloom.store import Table
+from skuloom.operators.changes import KINDS, RUN_TYPE
+from skuloom.segments import Table
 
 RUN = f"run {RUN_TYPE}"
 PRODUCT_KEY = ("supplier STRING", "external_id STRING")
@@ -17,6 +17,9 @@ DECISION = (
     "candidate_count BIGINT",
 )
 
+# The layout of a table with one row per product. A supplier's rows lie in one folder.
+BY_PRODUCT = {"key": KEY, "cluster_by": KEY, "bucketed": True, "shards": 4}
+
 # Every attempt to read a catalog. Its status is skipped, failed, ready (staged in full) or
 # committed. `position` is where its last staged page left the source, and `applied_in` the
 # commit that took its staged rows. `matched` tells whether that commit decided their matches.
@@ -40,6 +43,11 @@ RUNS = Table(
                           status_code: INT, attempts: BIGINT>""",
     ),
     key=("run",),
+    counters=(
+        ("pages_ingested", "sum(IF(applied_in IS NULL, pages_staged, 0))"),
+        ("runs_failed", "count_if(applied_in IS NULL AND status = 'failed')"),
+        ("runs_completed", "count_if(status = 'committed' OR outcome = 'not_modified')"),
+    ),
 )
 
 # Where each supplier's next crawl starts, and the validators that it sends.
@@ -73,8 +81,14 @@ CHECKPOINTS = Table(
     ),
 )
 
-# Sound rows that wait for a commit. `step` orders the pages of a run.
-STAGED = Table("staged", (RUN, "step BIGINT", "ordinal INT", *PRODUCT_KEY, "payload STRING"))
+# The sound rows of ready runs; the next commit takes them all. `step` orders the pages of a run.
+READY_ROWS = Table(
+    "ready_rows", (RUN, "step BIGINT", "ordinal INT", *PRODUCT_KEY, "payload STRING")
+)
+
+# The sound rows of other runs, in folders by run, until a later run of their supplier takes them.
+# No commit rewrites them: those that were taken go when segments are merged or none are left.
+STAGED = Table("staged", READY_ROWS.columns, cluster_by=("run",), shards=32)
 
 QUARANTINE = Table(
     "quarantine",
@@ -97,26 +111,43 @@ PRODUCTS = Table(
         "name STRING",
     ),
     optional=(f"last_run {RUN_TYPE}",),
-    key=KEY,
-    bucket_by=("supplier",),
+    **BY_PRODUCT,
 )
 
-# One row per applied row. `staged_in` differs from `run` for rows that were carried over.
+# One row per applied row. `staged_in` differs from `run` for rows that were carried over. A row
+# that was taken over from another store has only its `snapshot_id` of the optional columns.
 SNAPSHOTS = Table(
     "snapshots",
-    (
-        RUN,
+    (RUN, *PRODUCT_KEY, "payload STRING", "fingerprint STRING"),
+    optional=(
         f"staged_in {RUN_TYPE}",
-        *PRODUCT_KEY,
+        "step BIGINT",
+        "ordinal INT",
+        "occurrence INT",
         "version_no BIGINT",
-        "payload STRING",
-        "fingerprint STRING",
+        "snapshot_id BIGINT",
     ),
+    cluster_by=KEY,
+    bucketed=True,
+    holds="run IS NOT NULL",
 )
 
-DELTAS = Table("deltas", (RUN, *PRODUCT_KEY, "occurrence INT", "kind STRING"))
+DELTAS = Table(
+    "deltas",
+    (RUN, *PRODUCT_KEY, "occurrence INT", "kind STRING"),
+    cluster_by=KEY,
+    bucketed=True,
+    counters=tuple((f"deltas_{kind}", f"count_if(kind = '{kind}')") for kind in KINDS),
+)
 
-MATCHES = Table("matches", (RUN, *PRODUCT_KEY, "occurrence INT", *DECISION))
+MATCHES = Table(
+    "matches",
+    (RUN, *PRODUCT_KEY, "occurrence INT", *DECISION),
+    counters=tuple(
+        (f"matches_{decision.lower()}", f"count_if(decision = '{decision}')")
+        for decision in ("MATCH", "MANUAL_REVIEW", "NO_MATCH")
+    ),
+)
 
 # An imported or hand-raised review lists its `candidates` as JSON text. One that a commit queued
 # names its `tied_keys` instead, whose holders stand once in CONTENDERS under the same `queued_in`:

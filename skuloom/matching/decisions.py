@@ -21,17 +21,18 @@ from pyspark.sql import DataFrame
 from skuloom.functions.product import KEY
 from skuloom.functions.sql import derive, fan_out, let, summarize
 from skuloom.matching import keys, rules
-from skuloom.matching.names import NAME, TILE_ROWS, name_links
+from skuloom.matching.names import NAME, TILE_ROWS, NameSearch, name_links
+from skuloom.matching.offers import BRAND_TERM, KEY_TERMS, Offers
 from skuloom.matching.rules import STANDARD, TIE_MARGIN, MatchSettings
 from skuloom.operators.changes import RUN_TYPE
 from skuloom.operators.pairing import tiles
 from skuloom.operators.sequences import Measure, Within, running_sum, running_xor, scan
-from skuloom.operators.skew import among, lookup
-from skuloom.scratch import materialize
+from skuloom.operators.skew import among, groups_within, lookup
+from skuloom.scratch import materialize, tally
 from skuloom.store import Transaction
 
 # What a commit calls with its probes, its offers and its transaction: ``decide`` or the like.
-Matcher = Callable[[DataFrame, DataFrame, Transaction], DataFrame]
+Matcher = Callable[[DataFrame, Offers, Transaction], DataFrame]
 
 DECISION_COLUMNS = (
     "decision",
@@ -44,54 +45,89 @@ DECISION_COLUMNS = (
 # The XOR of the tags of the products under a key names the holder when there is just one.
 _TAG = keys.hash128(*KEY)
 _HALVES = ("high", "low")
-
-# Offers are thinned out before their shuffle when they outnumber the probes this many times.
-_PRUNING_RATIO = 20
+_SPAN = ("valid_from", "valid_to")
 
 
 def decide(
     probes: DataFrame,
-    offers: DataFrame,
+    offers: DataFrame | Offers,
     memory: Transaction | None = None,
     settings: MatchSettings = STANDARD,
     tile_rows: int = TILE_ROWS,
+    approximate: bool = False,
 ) -> DataFrame:
     """Add ``DECISION_COLUMNS``, and the ``tied_keys`` and ``tie_tag`` of the top candidates.
 
     Two ties have the same tag if they hold the same products. Names come back folded. With
-    ``memory``, names that its store has compared before are not compared again.
+    ``memory``, names that its store has compared before are not compared again. With
+    ``approximate``, similar names are found by hashing, which misses a few of the weaker ones.
     """
-    few_probes = probes is not offers and _are_few(probes, offers)
-    probes, offers = _prepared(probes, "run"), _prepared(offers, "valid_from", "valid_to")
-    keyed = materialize(_with_best_keys(probes, offers, settings, few_probes))
-    beatable = f"coalesce(confidence, 0) < {settings.name_weight - TIE_MARGIN}D"
-    unsettled = keyed.where(f"{keys.HAS_NAME} AND {beatable}")
-    links = name_links(unsettled, offers, settings.min_similarity, memory, tile_rows)
-    closest = materialize(_closest_names(unsettled, links, offers, settings, few_probes))
-    scored = _with_better(keyed, closest)
-    if _codes_can_tie_with_names(settings):
-        scored = _without_double_counts(scored, offers)
-    holders = among(_holders(offers), scored, _HALVES) if few_probes else _holders(offers)
+    offers = Offers.facing(probes, offers)
+    search = NameSearch(settings.min_similarity, approximate, tile_rows)
+    probes, few_probes = _prepared(probes, "run"), offers.plentiful
+    # On a key's timeline, a probe has one row and an offer two.
+    with groups_within(2 * offers.listings):
+        by_key = _prepared(offers.near(probes, KEY_TERMS), *_SPAN)
+        scored, counts = tally(
+            _with_best_keys(probes, by_key, settings, few_probes),
+            unsettled=f"count_if({open_to_names(settings)})",
+            dated=f"count_if({open_to_names(settings)} AND run IS NOT NULL)",
+        )
+        if counts["unsettled"]:
+            unsettled = scored.where(open_to_names(settings))
+            by_brand = _prepared(offers.near(unsettled, [BRAND_TERM]), *_SPAN)
+            links = name_links(unsettled, by_brand, search, memory, counts["dated"])
+            asked = name_questions(unsettled, links, settings)
+            scored = _with_better(scored, materialize(_closest_names(asked, by_brand, few_probes)))
+        consulted = _prepared(offers.consulted(), *_SPAN)
+        if _codes_can_tie_with_names(settings):
+            scored = _without_double_counts(scored, consulted)
+    holders = among(_holders(consulted), scored, _HALVES) if few_probes else _holders(consulted)
     return _concluded(scored, holders, settings)
 
 
 def decide_on_keys(
     probes: DataFrame,
-    offers: DataFrame,
+    offers: DataFrame | Offers,
     memory: Transaction | None = None,
     settings: MatchSettings = STANDARD,
 ) -> DataFrame:
     """Like ``decide`` without looking at names. What is left below the threshold is UNSETTLED."""
+    offers = Offers.facing(probes, offers)
     probes = _prepared(derive(probes, name="''"), "run")
-    offers = _prepared(derive(offers, name="''"), "valid_from", "valid_to")
-    keyed = materialize(_with_best_keys(probes, offers, settings, few_probes=False))
-    decided = _concluded(keyed, _holders(offers), settings)
+    by_key = _prepared(derive(offers.near(probes, KEY_TERMS), name="''"), *_SPAN)
+    with groups_within(2 * offers.listings):
+        keyed = materialize(_with_best_keys(probes, by_key, settings, offers.plentiful))
+    decided = _concluded(keyed, _holders(by_key), settings)
     return derive(decided, decision=f"IF({settings.is_sure('confidence')}, decision, 'UNSETTLED')")
 
 
 def filed_offers(offers: DataFrame) -> DataFrame:
     """Each offer once per ``match_key`` under which it can be found."""
-    return fan_out(_prepared(offers, "valid_from", "valid_to"), ["match_key"], keys.FILINGS)
+    return fan_out(_prepared(offers, *_SPAN), ["match_key"], keys.FILINGS)
+
+
+def open_to_names(settings: MatchSettings) -> str:
+    """Whether a name that is only similar could reach the ``confidence`` in the current row."""
+    return f"{keys.HAS_NAME} AND coalesce(confidence, 0) < {settings.name_weight - TIE_MARGIN}D"
+
+
+def key_questions(probes: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Each probe once per ``match_key`` that it looks up, with the ``score`` of an offer there."""
+    return fan_out(probes, ["match_key", "score"], _key_cases(settings))
+
+
+def name_questions(probes: DataFrame, links: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Like ``key_questions``, for the keys of the names to which a probe's name has ``links``."""
+    return derive(
+        probes.join(links, list(NAME)),
+        match_key=keys.name_key("candidate"),
+        score=f"similarity * {settings.name_weight}D",
+    ).where("score > 0")
+
+
+def _key_cases(settings: MatchSettings) -> list[tuple[str, str, str]]:
+    return [(holds, key, f"{score}D") for holds, key, score in keys.lookups(settings)]
 
 
 def _prepared(listings: DataFrame, *moments: str) -> DataFrame:
@@ -100,11 +136,6 @@ def _prepared(listings: DataFrame, *moments: str) -> DataFrame:
     return rules.with_folded_name(listings.selectExpr("*", *timeless))
 
 
-def _are_few(probes: DataFrame, offers: DataFrame) -> bool:
-    weights = probes.selectExpr(f"{_PRUNING_RATIO} AS weight").union(offers.selectExpr("-1"))
-    return bool(weights.selectExpr("sum(weight) < 0").first()[0])
-
-
 def _with_best_keys(
     probes: DataFrame, offers: DataFrame, settings: MatchSettings, few_probes: bool
 ) -> DataFrame:
@@ -118,9 +149,7 @@ def _with_best_keys(
         for name, total in measures.items()
         for tier, score in enumerate(scores)
     }
-    cases = [(holds, key, f"{score}D") for holds, key, score in lookups]
-    questions = fan_out(tagged, ["match_key", "score"], cases)
-    occupied = _occupied_keys(questions, offers, keys.FILINGS, few_probes)
+    occupied = _occupied_keys(key_questions(tagged, settings), offers, keys.FILINGS, few_probes)
 
     def at_best_score(value: str) -> str:
         tiers = (
@@ -132,7 +161,7 @@ def _with_best_keys(
     def best_keys(of_name: bool) -> str:
         tied = (
             f"IF({holds} AND confidence = {score}, array({key}), array())"
-            for holds, key, score in cases
+            for holds, key, score in _key_cases(settings)
             if (key == keys.NAME) == of_name
         )
         return f"concat({', '.join(tied)})"
@@ -147,16 +176,9 @@ def _with_best_keys(
     return derive(best, code_keys=best_keys(False), name_keys=best_keys(True)).drop(*by_score)
 
 
-def _closest_names(
-    probes: DataFrame, links: DataFrame, offers: DataFrame, settings: MatchSettings, few: bool
-) -> DataFrame:
+def _closest_names(questions: DataFrame, offers: DataFrame, few: bool) -> DataFrame:
     """Each probe's best score by a similar name on offer, and those offers' keys, count and tag."""
-    questions = derive(
-        probes.join(links, list(NAME)),
-        match_key=keys.name_key("candidate"),
-        score=f"similarity * {settings.name_weight}D",
-    )
-    occupied = _occupied_keys(questions.where("score > 0"), offers, [keys.NAME_FILING], few)
+    occupied = _occupied_keys(questions, offers, [keys.NAME_FILING], few)
     ranked = derive(occupied, top="max(score) OVER (PARTITION BY probe)")
     return summarize(
         ranked.where(f"top - score < {TIE_MARGIN}D"),

@@ -4,99 +4,134 @@ At a threshold of 0.72 nearly any two names share a short piece, so no join on p
 lossless and selective. Instead a brand's distinct names are cut into bounded tiles that spread over
 the cluster. In a tile, matrix bounds rule out almost every pair, and only true hits become rows.
 Listings are joined to those links afterwards, and a store remembers them for its next commit.
+
+That work grows with the square of a brand's names. The approximate search forms its tiles from the
+names that share a hashed band key instead, and misses a few of the weaker links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skuloom.functions.product import KEY
-from skuloom.functions.sql import derive, derive_once, fan_out, summarize
-from skuloom.matching import tile_search
+from skuloom.functions.similarity import name_similarity
+from skuloom.functions.sql import derive, fan_out, summarize
+from skuloom.matching import name_hashing, tile_search
 from skuloom.matching.rules import STANDARD, with_folded_name
 from skuloom.operators.pairing import half_tiles, tiles
 from skuloom.operators.sequences import running_sum, scan
-from skuloom.operators.skew import among, group_limit, lookup, task_count
-from skuloom.scratch import materialize
-from skuloom.store import Table, Transaction
+from skuloom.operators.skew import among, group_limit, groups_within, lookup, task_count
+from skuloom.scratch import materialize, tally
+from skuloom.segments import Table, few_keys
+from skuloom.store import Transaction
 
 TILE_ROWS = 2048
 
-# MinHash banding of character trigrams, for the approximate search. Two names that share half of
-# their trigrams meet in some band 93% of the time, and two that share a tenth 2% of the time.
-BANDS = 20
-HASHES_PER_BAND = 3
-
 NAME = ("brand", "name")
 NAME_LINKS = Table(
     "name_links",
     ("brand STRING", "name STRING", "candidate STRING", "similarity DOUBLE"),
     key=(*NAME, "candidate"),
+    cluster_by=("brand",),
 )
 # Both numbers are store versions. A name has met all that are on offer since it was last asked.
 KNOWN_NAMES = Table(
     "known_names",
     ("brand STRING", "name STRING", "offered_since BIGINT", "asked_in BIGINT"),
     key=NAME,
+    cluster_by=("brand",),
 )
 
-_LINK_FLOOR = "name_link_floor"
+_LINKED_BY = "name_link_search"
 _LISTINGS_PER_CHUNK = 256
 _EPOCHS_PER_GROUP_LIMIT = 10
 
 
+class NameSearch(NamedTuple):
+    """Which names count as similar, and how they are found."""
+
+    floor: float = STANDARD.min_similarity
+    approximate: bool = False
+    tile_rows: int = TILE_ROWS
+
+
 def name_pairs(listings: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Every ordered pair of different suppliers with one brand and similar names."""
-    chunks = _by_name(listings)
+    chunks, counts = tally(_by_name(listings))
     names = chunks.where("chunk = 0").selectExpr("brand", "struct(name) AS entry")
-    return _listing_pairs(chunks, half_tiles(names, ["brand"], tile_rows))
+    with groups_within(counts["rows"]):
+        tiled = half_tiles(names, ["brand"], tile_rows)
+    return _listing_pairs(chunks, _search(tiled, STANDARD.min_similarity, both_ways=True))
 
 
 def approximate_name_pairs(listings: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Most rows of ``name_pairs``, and all with equal names, at a fraction of the comparisons.
 
-    Two names are compared if they agree in a MinHash band, which depends on no other product.
+    Two names are compared if one probes a band key of the other, which no third product changes.
     """
-    chunks = _by_name(listings)
-    return _listing_pairs(chunks, band_tiles(chunks.where("chunk = 0"), tile_rows))
+    chunks, counts = tally(_by_name(listings))
+    uses = chunks.where("chunk = 0").selectExpr(*NAME, "true AS asked", "true AS offered")
+    search = NameSearch(tile_rows=tile_rows)
+    with groups_within(counts["rows"]):
+        met = _screened(band_tiles(uses, ["brand"], tile_rows), search.floor)
+    pairs = met.selectExpr("brand", "least(name, candidate) a", "greatest(name, candidate) b")
+    both_ways = _once_each(pairs).selectExpr("brand", "stack(2, a, b, b, a) AS (name, candidate)")
+    return _listing_pairs(chunks, _measured(both_ways, search.floor))
 
 
-def band_tiles(names: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Tiles of the distinct names that share a bucket; a large bucket is cut up, never dropped."""
-    trigram = "xxhash64(substr(concat(' ', name, ' '), _at, 3))"
-    trigrams = f"transform(sequence(1, length(name)), _at -> {trigram})"
-    minima = ", ".join(
-        f"array_min(transform(trigrams, _gram -> xxhash64(_gram, _band + {BANDS * row})))"
-        for row in range(HASHES_PER_BAND)
-    )
-    signed = derive_once(names.select(*NAME), trigrams=trigrams).selectExpr(
-        *NAME, f"transform(sequence(1, {BANDS}), _band -> hash({minima})) AS buckets"
+def band_tiles(uses: DataFrame, block: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Tiles of the ``asked`` names that probe a band key, and the ``offered`` ones that have it.
+
+    Names meet only within their ``block``. A crowded key is cut into tiles, and never dropped.
+    """
+    names = uses.where("asked OR offered").repartition(task_count(uses))
+    keyed = names.withColumn("keys", name_hashing.band_keys("name"))
+    probes = f"IF(asked, keys, slice(keys, 1, {name_hashing.BANDS}))"
+    sides = keyed.selectExpr("* EXCEPT (keys)", f"posexplode({probes}) AS (probe, key)").selectExpr(
+        f"xxhash64(key, {', '.join(block)}) AS bucket",
+        "brand",
+        "IF(asked, name, NULL) AS asking",
+        f"IF(offered AND probe < {name_hashing.BANDS}, name, NULL) AS offered",
     )
-    placed = materialize(signed).selectExpr("*", "posexplode(buckets) AS (band, bucket)")
-    bucket = ["brand", "band", "bucket"]
-    entry = "struct(name, slice(buckets, 1, band) AS earlier) AS entry"
-    return half_tiles(placed.selectExpr(*bucket, entry), bucket, tile_rows)
+    tiled = tiles(sides, ["bucket", "brand"], tile_rows)
+    return tiled.where("size(asking) > 1 OR asking <> offered")
+
+
+def _screened(tiled: DataFrame, floor: float) -> DataFrame:
+    screen = partial(name_hashing.plausible_pairs, floor)
+    return tiled.drop("bucket").mapInArrow(screen, "brand STRING, name STRING, candidate STRING")
+
+
+def _once_each(pairs: DataFrame) -> DataFrame:
+    """Pairs are small and costly to measure, so their partitions must not be merged by size."""
+    return pairs.repartition(task_count(pairs), *pairs.columns).distinct()
+
+
+def _measured(pairs: DataFrame, floor: float) -> DataFrame:
+    once = F.explode(F.array(name_similarity("name", "candidate")))
+    return pairs.withColumn("similarity", once).where(F.col("similarity") >= floor)
 
 
 def _by_name(listings: DataFrame) -> DataFrame:
     """The listings of each folded name, in numbered chunks of bounded size."""
     named = with_folded_name(listings.where("name <> ''").select(*KEY, *NAME))
     placed = scan(named, NAME, KEY, {"place": running_sum("1")})
-    chunks = summarize(
+    return summarize(
         derive(placed, chunk=f"(place - 1) DIV {_LISTINGS_PER_CHUNK}"),
         [*NAME, "chunk"],
         members="collect_list(struct(supplier, external_id))",
         sole="IF(min(supplier) = max(supplier), min(supplier), NULL)",
     )
-    return materialize(chunks)
 
 
-def _listing_pairs(chunks: DataFrame, tiled: DataFrame) -> DataFrame:
+def _listing_pairs(chunks: DataFrame, similar: DataFrame) -> DataFrame:
     equal = chunks.where("chunk = 0 AND size(members) > 1").selectExpr(*NAME, "name", "1D")
-    links = _search(tiled, STANDARD.min_similarity, both_ways=True).union(equal)
+    links = similar.union(equal)
     others = chunks.selectExpr("brand", "name AS candidate", "members AS rivals", "sole AS rival")
     met = links.join(chunks, list(NAME)).join(others, ["brand", "candidate"])
     # Pairs of chunks are dealt out before they multiply, so a common name fills many tasks.
@@ -118,31 +153,47 @@ def _search(tiled: DataFrame, floor: float, both_ways: bool) -> DataFrame:
 def name_links(
     probes: DataFrame,
     offers: DataFrame,
-    floor: float,
+    search: NameSearch,
     memory: Transaction | None = None,
-    tile_rows: int = TILE_ROWS,
+    dated: int = 0,
 ) -> DataFrame:
     """The distinct ``NAME_LINKS`` from each probe's name to every unequal one that may be on offer.
 
-    Names must be case-folded. With ``memory``, pairs that its store has compared are not compared
-    again, and the new ones are recorded in that transaction.
+    Names must be case-folded, and ``dated`` counts the probes that ask at a certain run. With
+    ``memory``, pairs that its store has compared are not compared again, and the new ones are
+    recorded in that transaction.
     """
-    offers = offers.where("name <> ''")
-    if divided := with_epochs(probes, offers):
-        uses = _uses(*divided, keys=["brand", "epoch", "name"])
-        return _compared(materialize(uses), ["brand", "epoch"], floor, tile_rows).distinct()
-    if memory is None:
-        return _compared(materialize(_uses(probes, offers)), ["brand"], floor, tile_rows)
-    return _remembered(probes, offers, floor, memory, tile_rows)
+    sides = probes, offers.where("name <> ''")
+    divided = with_epochs(*sides, dated)
+    probes, offers = divided or (derive(side, epoch="0L") for side in sides)
+    method = [search.floor, search.approximate]
+    if memory and memory.store.mark(_LINKED_BY) == method:
+        return _with_remembered(probes, offers, search, memory)
+
+    uses = materialize(_uses(probes, offers))
+    links = _compared(uses, ["brand", "epoch"], search)
+    links = materialize(links.distinct()) if divided else links
+    if memory:
+        since, asked_in = (f"IF({use}, {memory.version}, NULL)" for use in ("offered", "asked"))
+        latest = derive(uses.where("epoch = 0"), offered_since=since, asked_in=asked_in)
+        memory.replace(KNOWN_NAMES, latest)
+        memory.replace(NAME_LINKS, links)
+        memory.set_mark(_LINKED_BY, method)
+    return links
 
 
-def _uses(probes: DataFrame, offers: DataFrame, keys: Sequence[str] = NAME) -> DataFrame:
-    """Each distinct name once, and whether it is ``asked`` for and ``offered``."""
+def _uses(probes: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each distinct name once per epoch, and whether it is ``asked`` for and ``offered`` then."""
+    keys = (*NAME, "epoch")
     both = probes.selectExpr(*keys, "true AS asks").union(offers.selectExpr(*keys, "false"))
     return summarize(both, keys, asked="bool_or(asks)", offered="NOT bool_and(asks)")
 
 
-def _compared(uses: DataFrame, block: list[str], floor: float, tile_rows: int) -> DataFrame:
+def _compared(uses: DataFrame, block: list[str], search: NameSearch) -> DataFrame:
+    floor, approximate, tile_rows = search
+    if approximate:
+        met = _screened(band_tiles(uses, block, tile_rows), floor)
+        return materialize(_measured(_once_each(met), floor))
     sides = uses.selectExpr(
         *block,
         "IF(asked, struct(name), NULL) AS asking",
@@ -151,21 +202,12 @@ def _compared(uses: DataFrame, block: list[str], floor: float, tile_rows: int) -
     return materialize(_search(tiles(sides, block, tile_rows), floor, both_ways=False))
 
 
-def _remembered(
-    probes: DataFrame, offers: DataFrame, floor: float, memory: Transaction, tile_rows: int
+def _with_remembered(
+    probes: DataFrame, offers: DataFrame, search: NameSearch, memory: Transaction
 ) -> DataFrame:
-    store, now = memory.store, memory.version
-    if store.mark(_LINK_FLOOR) != floor:
-        uses = materialize(_uses(probes, offers))
-        links = _compared(uses, ["brand"], floor, tile_rows)
-        since, asked_in = (f"IF({use}, {now}, NULL)" for use in ("offered", "asked"))
-        memory.replace(KNOWN_NAMES, derive(uses, offered_since=since, asked_in=asked_in))
-        memory.replace(NAME_LINKS, links)
-        memory.set_mark(_LINK_FLOOR, floor)
-        return links
-
+    store, now, brands = memory.store, memory.version, few_keys(probes, ["brand"])
     current = _uses(probes, among(offers, probes, ["brand"]))
-    known = among(store.read(KNOWN_NAMES), probes, ["brand"])
+    known = among(store.read(KNOWN_NAMES, brands), probes, ["brand"])
     joined = current.join(known, list(NAME), "full").fillna(False, ["asked", "offered"])
     uses = materialize(derive(joined, since=f"IF(offered, coalesce(offered_since, {now}), NULL)"))
     # A name that is asked for the first time meets all offers; the others only the newer ones.
@@ -176,36 +218,44 @@ def _remembered(
     ]
     due = fan_out(lookup(uses, horizons, ["brand"]), ["first_time", "asks", "answers"], rounds)
     entered = derive(due, asked="asks", offered="answers")
-    links = _compared(entered, ["brand", "first_time"], floor, tile_rows)
-    moved = uses.where("asked OR NOT since <=> offered_since")
-    stamped = derive(moved, offered_since="since", asked_in=f"IF(asked, {now}, asked_in)")
-    memory.upsert(KNOWN_NAMES, stamped)
-    memory.upsert(NAME_LINKS, links)
-    return among(store.read_log(NAME_LINKS), probes, NAME).unionByName(links).distinct()
+    links = _compared(entered, ["brand", "epoch", "first_time"], search)
+    # Only the names of the last epoch have all met, so they alone are remembered as having done so.
+    stamped = summarize(
+        uses,
+        NAME,
+        before="max(struct(offered_since, asked_in))",
+        after=f"""struct(max(IF(epoch = 0, since, NULL)) AS offered_since,
+                         max(IF(epoch = 0 AND asked, {now}, asked_in)) AS asked_in)""",
+    )
+    memory.upsert(KNOWN_NAMES, stamped.where("before <> after").select(*NAME, "after.*"))
+    memory.upsert(NAME_LINKS, links.distinct())
+    return among(store.read_log(NAME_LINKS, brands), probes, NAME).unionByName(links).distinct()
 
 
-def with_epochs(probes: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+def with_epochs(
+    probes: DataFrame, offers: DataFrame, dated: int
+) -> tuple[DataFrame, DataFrame] | None:
     """Add an ``epoch`` to both sides, such that a probe shares its own with every live offer.
 
     Without this, a long history of short-lived offers would be compared from end to end. An epoch
     is at least twice the mean life of an offer, so offers are repeated 1.5 times on average, and
-    holds enough probes to fill its tiles. The result is None if that makes just one epoch.
+    holds enough probes to fill its tiles. Epochs count back from 0, the last. The result is None
+    if there is just that one.
     """
-    time = "unix_seconds({}.started_at)".format
-    asked = probes.selectExpr(f"min({time('run')})", f"max({time('run')})", "count(run)")
-    first, last, timed = asked.first()
-    most_epochs = timed * _EPOCHS_PER_GROUP_LIMIT / group_limit(probes)
+    most_epochs = dated * _EPOCHS_PER_GROUP_LIMIT / group_limit(probes)
     if most_epochs <= 1:
         return None
+    time = "unix_seconds({}.started_at)".format
+    first, last = probes.selectExpr(f"min({time('run')})", f"max({time('run')})").first()
     spans = derive(
         offers,
-        _since=f"greatest({time('valid_from')}, {first}L) - {first}L",
-        _until=f"least({time('valid_to')}, {last}L) - {first}L",
-    ).where("_since <= _until")
-    life = spans.selectExpr("avg(_until - _since)").first()[0] or 0
+        _begun=f"{last}L - greatest({time('valid_from')}, {first}L)",
+        _ended=f"{last}L - least({time('valid_to')}, {last}L)",
+    ).where("_ended <= _begun")
+    life = spans.selectExpr("avg(_begun - _ended)").first()[0] or 0
     length = int(max(2 * life, (last - first) / most_epochs)) + 1
     if length > last - first:
         return None
-    epochs = f"explode(sequence(_since DIV {length}, _until DIV {length})) AS epoch"
-    dated = derive(probes, epoch=f"({time('run')} - {first}L) DIV {length}")
-    return dated, spans.selectExpr("* EXCEPT (_since, _until)", epochs)
+    epochs = f"explode(sequence(_ended DIV {length}, _begun DIV {length})) AS epoch"
+    dated = derive(probes, epoch=f"({last}L - {time('run')}) DIV {length}")
+    return dated, spans.selectExpr("* EXCEPT (_begun, _ended)", epochs)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skuloom.functions.product import KEY
+from skuloom.functions.similarity import name_similarity
 from skuloom.functions.sql import derive, fan_out, summarize
 from skuloom.matching import keys, rules
 from skuloom.matching.names import name_pairs
@@ -45,3 +47,21 @@ def scored_pairs(listings: DataFrame) -> DataFrame:
     order = ["score DESC", "candidate_id", "candidate_supplier"]
     ranked = scan(scored, KEY, order, {"candidate_rank": running_sum("1")})
     return derive(ranked, candidate_rank="int(candidate_rank)")
+
+
+def with_reasons(decided: DataFrame, settings: rules.MatchSettings = rules.STANDARD) -> DataFrame:
+    """Add the ``reasons`` that speak for the ``leader``, a struct of matching fields or null.
+
+    The names of both sides must be case-folded.
+    """
+    coded = derive(decided, **rules.key_evidence("struct(sku, manufacturer_sku, brand)", "leader"))
+    # Names are measured only for a leader that a code brought, and whose name differs.
+    comparable = "brand = leader.brand AND name <> '' AND leader.name <> ''"
+    evident = "(name = leader.name OR NOT (same_sku OR same_maker_sku))"
+    unclear = F.expr(f"{comparable} AND NOT {evident}")
+    unknown = [F.when(unclear, F.col(name)) for name in ("name", "leader.name")]
+    evidence = derive(
+        coded.withColumn("similarity", name_similarity(*unknown)),
+        similar_name=f"{comparable} AND ({evident} OR similarity >= {settings.min_similarity}D)",
+    )
+    return derive(evidence, reasons=rules.reasons())

@@ -13,8 +13,15 @@ from pyspark.sql import DataFrame
 
 from skuloom.functions.product import KEY
 from skuloom.functions.sql import derive, summarize
-from skuloom.operators.sequences import following, latest, previous, running_sum, scan
-from skuloom.operators.skew import lookup
+from skuloom.operators.sequences import (
+    following,
+    latest,
+    previous,
+    running_sum,
+    scan,
+    scan_with_state,
+)
+from skuloom.operators.skew import lookup, task_count
 
 RUN_TYPE = "STRUCT<started_at: TIMESTAMP, serial: BIGINT, batch_id: STRING>"
 KINDS = ("created", "updated", "unchanged", "restored", "missing")
@@ -66,12 +73,15 @@ def facing_first_commit(stored: DataFrame, commits: DataFrame) -> DataFrame:
     return lookup(stored, first, ["supplier"], "inner")
 
 
-def replay(applied: DataFrame, place: str, stored: DataFrame | None = None) -> DataFrame:
+def replay(
+    applied: DataFrame, place: str, stored: DataFrame | None = None, buckets: int | None = None
+) -> DataFrame:
     """Apply rows to the stored products, and describe each resulting version.
 
     ``applied`` has the key, ``payload``, its commit's ``run`` and ``next_run``, and the column
     ``place`` that orders it within the commit. ``stored`` has the key, ``payload``, ``missing``,
-    ``versions`` and ``next_run``; its rows come out with a null ``run``. Added columns:
+    ``versions`` and ``next_run``; its rows come out with a null ``run``. If it lies in Spark
+    ``buckets``, it is not shuffled. Added columns:
 
     * ``kind``, ``occurrence``: the delta of an applied row, and its count within the commit
     * ``version_no``: how often the product was applied up to this row
@@ -81,8 +91,6 @@ def replay(applied: DataFrame, place: str, stored: DataFrame | None = None) -> D
       from ``valid_from`` to ``valid_to``; a null there means that the span is open at that end
     """
     rows = derive(applied, missing="false", versions="1L")
-    if stored is not None:
-        rows = rows.unionByName(stored, allowMissingColumns=True)
     neighbours = {
         "_before": previous("struct(run, next_run, payload, missing)"),
         "_after": following("struct(run, payload)"),
@@ -92,8 +100,13 @@ def replay(applied: DataFrame, place: str, stored: DataFrame | None = None) -> D
         "_commit_start": latest("IF(_before.run <=> run, NULL, version_no)"),
         "valid_from": latest("IF(kind = 'unchanged', NULL, run)"),
     }
+    by_product = KEY, ["run", place], neighbours, _classify, starts
+    if stored is None:
+        scanned = scan(rows, *by_product)
+    else:
+        scanned = scan_with_state(rows, stored, buckets or task_count(rows), *by_product)
     versions = derive(
-        scan(rows, KEY, ["run", place], neighbours, _classify, starts),
+        scanned,
         occurrence="int(version_no - _commit_start + 1)",
         is_last="_after IS NULL",
         ends_span="NOT missing AND (missing_in IS NOT NULL OR NOT _after.payload <=> payload)",

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import accumulate
+from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skuloom.functions.sql import derive, summarize
-from skuloom.operators.skew import hot_groups, task_count, with_group
+from skuloom.operators.skew import group_limit, hot_groups, task_count, with_group
 from skuloom.scratch import checkpoint, materialize
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -64,6 +65,11 @@ def running_sum(value: str) -> Measure:
     return Measure("sum({})", value, _UP_TO_HERE, f"sum({value})", _BEFORE_HERE, merge)
 
 
+def running_max(value: str) -> Measure:
+    merge = "greatest({own}, {others})"
+    return Measure("max({})", value, _UP_TO_HERE, f"max({value})", _BEFORE_HERE, merge)
+
+
 def running_xor(value: str) -> Measure:
     merge = "{own} ^ coalesce({others}, 0)"
     return Measure("bit_xor({})", value, _UP_TO_HERE, f"bit_xor({value})", _BEFORE_HERE, merge)
@@ -108,6 +114,34 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Ste
     return ordinary.unionByName(oversized).drop("_group")
 
 
+def scan_with_state(
+    rows: DataFrame,
+    state: DataFrame,
+    buckets: int,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *steps: Step,
+) -> DataFrame:
+    """``scan`` over new rows and a ``state`` of one row per key that lies in Spark ``buckets``.
+
+    The new rows are dealt to the same buckets, so the state is read in place and never shuffled.
+    A column that only one side has is null on the other.
+    """
+
+    def in_place(new: DataFrame, old: DataFrame) -> DataFrame:
+        both = new.repartition(buckets, *keys).unionByName(old, allowMissingColumns=True)
+        return windowed(both, keys, order, *steps)
+
+    hot = hot_groups(rows, keys)
+    if hot is None:
+        return in_place(rows, state)
+    sides = [with_group(side, keys) for side in (rows, state)]
+    ordinary = in_place(*(side.join(hot, "_group", "left_anti") for side in sides))
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    oversized = _scan_in_slices(materialize(both.join(hot, "_group", "left_semi")), order, steps)
+    return ordinary.unionByName(oversized).drop("_group")
+
+
 def scan_all(rows: DataFrame, order: Sequence[str], *steps: Step) -> DataFrame:
     """``scan`` with the whole table as its one group."""
     return _scan_in_slices(derive(rows, _group="0"), order, steps).drop("_group")
@@ -181,12 +215,21 @@ def _sort_column(term: str) -> Column:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str = "row_no", first: int = 1
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str = "row_no",
+    first: int = 1,
+    most_rows: float = inf,
 ) -> DataFrame:
     """Sort all rows by a total ``order`` and number them without gaps.
 
     Only one count per partition is gathered; the sorted partitions number their rows in parallel.
+    If an exact count shows ``most_rows`` that one task may be handed, one task does it all.
     """
+    if most_rows <= group_limit(rows):
+        number = f"row_number() OVER (PARTITION BY _task ORDER BY {', '.join(order)})"
+        together = derive(rows.repartition(1), _task="spark_partition_id()")
+        return derive(together, **{name: f"{number} + {first - 1}L"}).drop("_task")
     ordered = checkpoint(rows.orderBy(*map(_sort_column, order)))
     placed = ordered.selectExpr("*", "monotonically_increasing_id() AS _id")
     partition = f"int(shiftright(_id, {_PLACE_BITS}))"

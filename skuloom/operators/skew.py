@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from math import inf
 
 from pyspark.sql import DataFrame
 
 from skuloom.functions.sql import derive
-from skuloom.scratch import materialize
+from skuloom.scratch import tally
 
 # Session setting: how many rows of one group a single task may be handed.
 GROUP_LIMIT_SETTING = "spark.skuloom.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 500_000
 
 _SAMPLED_ROWS_AT_LIMIT = 200
+_BROADCAST_ROWS = 200_000
+
+_largest_group: ContextVar[float] = ContextVar("largest_group", default=inf)
 
 
 def group_limit(rows: DataFrame) -> int:
@@ -32,6 +38,24 @@ def with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"struct({', '.join(keys)}) AS _group")
 
 
+@contextmanager
+def groups_within(rows: int) -> Iterator[None]:
+    """Vouch, from exact counts, that no group in the block has more rows than this.
+
+    If a task may be handed that many, ``hot_groups`` need not look.
+    """
+    token = _largest_group.set(rows)
+    try:
+        yield
+    finally:
+        _largest_group.reset(token)
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Have narrow rows broadcast in their joins if their known ``count`` allows it."""
+    return rows.hint("broadcast") if count <= _BROADCAST_ROWS else rows
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The ``_group`` values that a sample of the keys puts over the limit, or None.
 
@@ -39,10 +63,12 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     them. The answer only picks between plans that give the same result.
     """
     limit = group_limit(rows)
+    if _largest_group.get() <= limit:
+        return None
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = with_group(rows.select(*keys).sample(fraction, seed=0), keys).groupBy("_group").count()
-    hot = sizes.where(f"count > {limit * fraction}").select("_group")
-    return None if hot.isEmpty() else materialize(hot)
+    hot, counts = tally(sizes.where(f"count > {limit * fraction}").select("_group"))
+    return hot if counts["rows"] else None
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -13,8 +13,9 @@ from skuloom.matching.rules import MATCH_FIELDS, live_listings
 from skuloom.operators.pairing import cross_owner_pairs
 from skuloom.operators.skew import lookup
 from skuloom.scratch import materialize
+from skuloom.segments import Table
 from skuloom.sources.tables import read_table
-from skuloom.store import Store, Table
+from skuloom.store import Store
 
 _VOTED_FIELDS = ("name", "brand", "sku", "manufacturer_sku")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from time import perf_counter
+from time import perf_counter, time
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +11,22 @@ from skuloom.functions import product
 from skuloom.functions.sql import derive, literal, rate, summarize
 from skuloom.jobs import job
 from skuloom.layout import DELTAS, MATCHES, PRODUCTS, RUN
+from skuloom.matching.decisions import decide
 from skuloom.matching.rules import DECISION_COUNTS
 from skuloom.operators.changes import KINDS, run_of, with_kind_counts
 from skuloom.operators.sequences import previous, running_sum, scan, scan_all
 from skuloom.operators.skew import among, lookup, not_among
-from skuloom.plans.commit import commit, stage
+from skuloom.plans.commit import prepare_commit, stage
 from skuloom.plans.pages import KEPT_HEADERS, provenance
 from skuloom.scratch import materialize
+from skuloom.segments import Table
 from skuloom.sources import catalogs
 from skuloom.sources.catalogs import DESCRIPTION, SKIP_REASONS, Registry
 from skuloom.sources.tables import read_table
-from skuloom.store import Store, Table, Transaction
+from skuloom.store import Store, Transaction
 
-# What each run saw of each registered source: everything but the body.
+# What each run saw of each registered source: everything but the body. The `outcome` is the
+# verdict, or superseded for an accepted response that came too late to be applied.
 OBSERVATIONS = Table(
     "catalog_observations",
     (
@@ -39,6 +42,8 @@ OBSERVATIONS = Table(
         "retrieved_at TIMESTAMP",
         "status_code INT",
         "verdict STRING",
+        "outcome STRING",
+        "staged_in BIGINT",
         "error_message STRING",
         "response_sha256 STRING",
         "response_bytes BIGINT",
@@ -57,6 +62,14 @@ RAW_RESPONSES = Table(
     ("run_id BIGINT", "source_slug STRING", "response_sha256 STRING", "body STRING"),
 )
 
+# The folder of a raw body, below the store's location.
+RAW_PLACE = f"regexp_extract(input_file_name(), '/({RAW_RESPONSES.name}/[^/]+)/[^/]+$')"
+
+# From the start of the work on the responses of one staging, by its store version, to their commit.
+DURATIONS = Table("catalog_durations", ("staged_in BIGINT", "duration_ms DOUBLE"))
+
+MANIFEST = "manifest"
+
 # Every sighting behind the mirror, so that one which comes late can be put in its place.
 SIGHTINGS = Table(
     "catalog_sightings",
@@ -84,6 +97,8 @@ MIRROR = Table(
 )
 
 _ACCEPTED = "verdict = 'accepted'"
+_APPLIED = "outcome = 'accepted'"
+_WORK_STARTS = "catalog_work_starts"
 
 _PAGE_SIZE = f"""array_max(CAST(regexp_extract_all(
     regexp_extract(request_url, {literal(r"^[^?#]*[?]([^#]*)")}),
@@ -111,6 +126,8 @@ def stage_catalog_runs(changes: Transaction, responses: DataFrame, registry: Reg
     A response that lands late joins its run. If its source has been through a later run by then,
     it is recorded with its body, as superseded, and does not turn the catalog back.
     """
+    starts = changes.store.mark(_WORK_STARTS) or []
+    changes.set_mark(_WORK_STARTS, [*starts, [changes.version, time()]])
     slot, earlier = list(OBSERVATIONS.key), changes.store.read(OBSERVATIONS)
     answered = earlier.where("verdict <> 'no_response'")
     unseen = responses.join(answered, slot, "left_anti")
@@ -120,19 +137,18 @@ def stage_catalog_runs(changes: Transaction, responses: DataFrame, registry: Reg
     newest = summarize(earlier.where(_ACCEPTED), ["source_slug"], newest="max(run)")
     outcome = f"IF({_ACCEPTED} AND run < newest, 'superseded', verdict)"
     observations = materialize(derive(lookup(fresh, newest, ["source_slug"]), outcome=outcome))
-    applies = "outcome = 'accepted'"
     runs = derive(
         observations,
         supplier="source_slug",
-        status=f"IF({applies}, 'ready', IF(error_message IS NULL, 'skipped', 'failed'))",
+        status=f"IF({_APPLIED}, 'ready', IF(error_message IS NULL, 'skipped', 'failed'))",
         error="error_message",
-        pages_staged=f"int({applies})",
-        rows_staged=f"IF({applies}, records_accepted, 0)",
-        position=f"IF({applies}, (0, etag, last_modified), NULL)",
+        pages_staged=f"int({_APPLIED})",
+        rows_staged=f"IF({_APPLIED}, records_accepted, 0)",
+        position=f"IF({_APPLIED}, (0, etag, last_modified), NULL)",
     )
     taken = observations.where(_ACCEPTED).select("response_id", "run", "outcome")
     bodies = checked.join(taken, "response_id")
-    records = catalogs.response_rows(bodies.where(applies), "run", "source_slug AS supplier")
+    records = catalogs.response_rows(bodies.where(_APPLIED), "run", "source_slug AS supplier")
     products = product.normalize_text_fields(records.where("skip_reason IS NULL"))
     skipped = records.where("skip_reason IS NOT NULL")
     stage(
@@ -141,7 +157,7 @@ def stage_catalog_runs(changes: Transaction, responses: DataFrame, registry: Reg
         derive(products, step="1", payload=product.payload()),
         derive(skipped, batch_id="run.batch_id", page="1", fault="skip_reason"),
     )
-    changes.upsert(OBSERVATIONS, observations)
+    changes.upsert(OBSERVATIONS, derive(observations, staged_in=str(changes.version)))
     changes.append(RAW_RESPONSES, bodies)
 
 
@@ -173,7 +189,13 @@ def ingest_catalog_runs(store: Store, responses: DataFrame, registry: Registry)
     """Gate, map, match and commit the runs in ``responses``; a failing source stops no other."""
     with store.transaction() as changes:
         stage_catalog_runs(changes, responses, registry)
-    commit(store)
+    with store.transaction() as changes:
+        prepare_commit(changes, decide)
+        changes.write()
+        spans = ((version, max(time() - start, 0)) for version, start in store.mark(_WORK_STARTS))
+        listed = ", ".join(f"({version}, {1000 * seconds:.2f})" for version, seconds in spans)
+        changes.append(DURATIONS, store.spark.sql(f"VALUES {listed} AS t(staged_in, duration_ms)"))
+        changes.set_mark(_WORK_STARTS, [])
 
 
 def source_records(store: Store) -> DataFrame:
@@ -199,14 +221,15 @@ def run_results(store: Store, records: DataFrame) -> DataFrame:
         started_at="min(run.started_at)",
         sources_attempted="count(*)",
         sources_succeeded=f"count_if(NOT {failed})",
+        sources_superseded="count_if(outcome = 'superseded')",
         sources_failed=f"count_if({failed})",
         errors=f"sort_array(collect_list(IF({failed}, {error}, NULL)))",
-        records_accepted="sum(records_accepted)",
+        records_accepted=f"sum(IF({_APPLIED}, records_accepted, 0))",
         exact_auto_matches="sum(exact_auto)",
         manual_review="sum(manual_review)",
         page_size=f"max({_PAGE_SIZE})",
         fetch_seconds="(unix_micros(max(retrieved_at)) - unix_micros(min(retrieved_at))) / 1E6",
-        pages_ingested=f"count_if({_ACCEPTED})",
+        pages_ingested=f"count_if({_APPLIED})",
         no_match="sum(no_match)",
         taken=f"collect_list(IF({_ACCEPTED}, struct(source_slug, {compared}), NULL))",
         new_keys="sum(created)",
@@ -247,6 +270,16 @@ def write_report(store: Store, name: str, rows: DataFrame) -> None:
     rows.write.json(folder, ignoreNullFields=False)
 
 
+def write_manifest(store: Store) -> DataFrame:
+    """Write and return ``source_records``, each with its duration and the place of its raw body."""
+    slot = list(OBSERVATIONS.key)
+    places = store.read(RAW_RESPONSES).selectExpr(*slot, f"{RAW_PLACE} AS raw_place")
+    timed = source_records(store).join(store.read(DURATIONS), "staged_in", "left")
+    records = materialize(timed.join(places, slot, "left").drop("run", "staged_in"))
+    write_report(store, MANIFEST, records)
+    return records
+
+
 def mirror_samples(store: Store, responses: DataFrame, registry: Registry) -> None:
     """Merge one-page samples into the mirror; a product that is off the page stays as it is.
 
@@ -343,16 +376,17 @@ def accumulate_catalog_samples(
 def public_catalog_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Ingest the public catalog runs and write the manifest, one record per run and source."""
+    """Ingest the public catalog runs and write the manifest, one record per run and source.
+
+    On a store that has gone on since, a response that lands late shows as superseded.
+    """
     store = Store(spark, output_dir)
     ingest_catalog_runs(store, *_landed(spark, data_dir))
-    records = materialize(source_records(store))
-    write_report(store, "manifest", records.drop("run"))
-    return records.select(
+    return write_manifest(store).selectExpr(
         "run_id",
         "source_slug",
         "source_label",
-        "verdict",
+        "outcome AS verdict",
         "response_sha256",
         "response_bytes",
         "records_returned",

@@ -17,6 +17,7 @@ from skuloom.layout import (
     MATCHES,
     PRODUCTS,
     QUARANTINE,
+    READY_ROWS,
     REVIEWS,
     RUNS,
     SNAPSHOTS,
@@ -24,31 +25,95 @@ from skuloom.layout import (
     STATES,
 )
 from skuloom.matching.decisions import Matcher, decide, filed_offers
+from skuloom.matching.offers import (
+    LISTING,
+    MOVED_LISTINGS,
+    OFFER_INDEX,
+    TERMS,
+    IndexedOffers,
+    Offers,
+    postings,
+)
 from skuloom.matching.rules import MATCH_FIELDS
 from skuloom.operators.changes import assign_commits, deltas, facing_first_commit, replay
-from skuloom.operators.skew import among
+from skuloom.operators.skew import among, broadcast_if_few, groups_within
 from skuloom.plans.reviews import with_new_review_ids
-from skuloom.scratch import concurrently, materialize
+from skuloom.scratch import concurrently, materialize, tally
+from skuloom.segments import netted
 from skuloom.store import Store, Transaction
 
+# The mark under which a store that keeps its whole catalog's decisions has their settings.
+CATALOG_SETTINGS = "catalog_match_settings"
+
 _AWAITS_COMMIT = "awaits_commit"
+_SEEDED = "products_seeded"
+_HISTORY_SEEDED = "history_seeded"
+_INDEXED = "offers_indexed"
+_UNMATCHED = "has_unmatched_commits"
 
 
-def seed_products(store: Store, products: DataFrame) -> None:
-    """Start an empty store from an exported products table. A filled store is left alone."""
-    if not store.has(PRODUCTS):
+def seed_products(store: Store, products: DataFrame, indexed: bool = True) -> None:
+    """Start an empty store from an exported products table. A filled store is left alone.
+
+    Unless it is ``indexed`` now, its offers are when they are first matched.
+    """
+    if not (store.has(PRODUCTS) or store.mark(_SEEDED)):
         with store.transaction() as changes:
             changes.replace(PRODUCTS, derive(_described(products), versions="0"))
+            changes.set_mark(_SEEDED, True)
+    if indexed:
+        index_offers(store)
+
+
+def seed_history(store: Store, snapshots: DataFrame) -> None:
+    """Put an exported snapshots table before the store's own history, once."""
+    if not store.mark(_HISTORY_SEEDED):
+        imported = derive(
+            snapshots,
+            run="(created_at, 0, batch_id)",
+            fingerprint=product.fingerprint("payload"),
+        )
+        with store.transaction() as changes:
+            changes.append(SNAPSHOTS, imported)
+            changes.set_mark(_HISTORY_SEEDED, True)
+
 
+def live_offers(store: Store) -> DataFrame:
+    return store.read(PRODUCTS).where("NOT missing").select(*LISTING)
 
-def stage(changes: Transaction, runs: DataFrame, rows: DataFrame, faults: DataFrame) -> None:
-    """Add runs, their sound rows, their faults and the positions they reached to ``changes``."""
-    changes.append(STAGED, rows)
+
+def index_offers(store: Store) -> None:
+    """Build the store's index of offers if it has none. Every later commit keeps it up."""
+    if not store.mark(_INDEXED):
+        with store.transaction() as changes:
+            _post(changes, derive(live_offers(store), change="1"), store.size(PRODUCTS))
+
+
+def stage(
+    changes: Transaction, runs: DataFrame, rows: DataFrame, faults: DataFrame, waiting: int = 0
+) -> None:
+    """Add runs, their sound rows, their faults and the positions they reached to ``changes``.
+
+    ``waiting`` counts the rows of runs that are not ready. With any, rows need their run's status.
+    """
+    changes.append(READY_ROWS, rows.where("status = 'ready'") if waiting else rows)
+    if waiting:
+        changes.append(
+            STAGED,
+            rows.where("status <> 'ready'"),
+            expected_rows=waiting,
+            still_needed=lambda staged: _not_applied(changes.store, staged),
+        )
     changes.append(QUARANTINE, faults)
     _record(changes, runs)
     changes.set_mark(_AWAITS_COMMIT, True)
 
 
+def waiting_rows(store: Store) -> DataFrame:
+    """The staged rows that no commit has taken yet."""
+    return _not_applied(store, store.read(STAGED)).unionByName(store.read(READY_ROWS))
+
+
 def commit(store: Store, matcher: Matcher | None = decide) -> None:
     """Apply the ready runs, and let ``matcher``, if any, decide their rows and queue reviews."""
     with store.transaction() as changes:
@@ -56,65 +121,133 @@ def commit(store: Store, matcher: Matcher | None = decide) -> None:
 
 
 def prepare_commit(changes: Transaction, matcher: Matcher | None) -> bool:
-    """Add the commit of all ready runs to ``changes``; False if nothing was staged to commit."""
+    """Add the commit of all ready runs to ``changes``; False if there is none."""
     store = changes.store
     if not store.mark(_AWAITS_COMMIT):
         return False
+    changes.set_mark(_AWAITS_COMMIT, False)
     unapplied = store.read(RUNS).where("applied_in IS NULL")
-    waiting = unapplied.where("status = 'ready' OR pages_staged > 0")
-    runs = materialize(assign_commits(waiting.drop("applied_in"), "status = 'ready'"))
-    commits = runs.where("status = 'ready'")
-    staged = store.read(STAGED).join(runs.select("run", "applied_in", "next_run"), "run")
-    applied = staged.where("applied_in IS NOT NULL").selectExpr(
-        *KEY, "payload", "applied_in AS run", "next_run", "struct(run, step, ordinal) AS place"
-    )
-    products = store.read_near(PRODUCTS, commits)
-    stored = products.select(*KEY, "payload", "missing", "versions", "last_run")
-    replayed = replay(applied, "place", facing_first_commit(stored, commits))
-    versions = materialize(_described(derive(replayed, staged_in="place.run").drop("place")))
+    waiting = unapplied.where("status = 'ready' OR pages_staged > 0").drop("applied_in")
+    with groups_within(store.size(RUNS)):
+        runs, counts = tally(
+            assign_commits(waiting, "status = 'ready'"),
+            commits="count_if(status = 'ready')",
+            applied="sum(IF(applied_in IS NULL, 0, rows_staged))",
+            left="sum(IF(applied_in IS NULL, rows_staged, 0))",
+        )
+    if not counts["commits"]:
+        return False
 
-    changed = derive(
-        versions.where("is_last AND (run IS NOT NULL OR missing_in IS NOT NULL)"),
-        missing="missing_in IS NOT NULL",
-        versions="version_no",
-        last_run="coalesce(run, last_run)",
-    )
-    changes.upsert(PRODUCTS, changed)
-    changes.append(SNAPSHOTS, versions.where("run IS NOT NULL"))
-    changes.append(DELTAS, deltas(versions))
-    changes.replace(STAGED, staged.where("applied_in IS NULL"))
     taken = runs.where("applied_in IS NOT NULL")
     status = "IF(status = 'ready', 'committed', status)"
     _record(changes, derive(taken, status=status, matched=str(matcher is not None)))
-    changes.set_mark(_AWAITS_COMMIT, False)
+    changes.clear(READY_ROWS)
+    if not counts["left"]:
+        changes.clear(STAGED)
 
-    if matcher:
-        last_commits = commits.where("next_run IS NULL")
-        live = store.read(PRODUCTS).where("NOT missing")
-        untouched = live.join(last_commits, "supplier", "left_anti")
-        concurrently(
-            store.spark,
-            lambda: changes.write(PRODUCTS, SNAPSHOTS, DELTAS, STAGED, RUNS, STATES),
-            lambda: _match(changes, matcher, versions, untouched),
-        )
+    # A commit with more rows than the store has reads it whole; looking keys up would cost more.
+    size, applied = store.size(PRODUCTS), counts["applied"]
+    taken = broadcast_if_few(taken, counts["rows"])
+    committing = taken.where("status = 'ready' AND next_run IS NULL").select("supplier")
+    products = store.read_near(PRODUCTS, committing) if applied < size else store.read(PRODUCTS)
+    versions = _apply(changes, taken, products, applied)
+    if matcher or store.mark(_INDEXED):
+        _keep_index(changes, versions, applied)
+    if not matcher:
+        changes.set_mark(_UNMATCHED, True)
+        return True
+
+    ever_visible = versions.where("ends_span AND coalesce(valid_from < valid_to, true)")
+    spans = ever_visible.select(*LISTING, "valid_from", "valid_to")
+    if applied < size and store.mark(_INDEXED):
+        offers = IndexedOffers(store, applied, spans, committing)
+    else:
+        untouched = live_offers(store).join(committing, "supplier", "left_anti")
+        offers = Offers(spans.unionByName(untouched, allowMissingColumns=True), 2 * applied + size)
+    concurrently(
+        store.spark,
+        lambda: changes.write(PRODUCTS, DELTAS, RUNS, STATES, OFFER_INDEX, MOVED_LISTINGS),
+        lambda: _match(changes, matcher, versions, offers),
+    )
     return True
 
 
 def require_matches(store: Store) -> None:
     """Refuse a store with a commit that skipped matching, whose reports would come out short."""
-    if store.has(RUNS) and not store.read_log(RUNS).where("NOT matched").isEmpty():
+    if store.mark(_UNMATCHED):
         raise ValueError(
             f"{store.location} has commits that were made without matching; "
             "use a new store, or refresh_matches for its products as they are now"
         )
 
 
+def replay_staged(store: Store, taken: DataFrame, products: DataFrame) -> DataFrame:
+    """The versions that the staged rows of the ``taken`` runs make of the stored ``products``."""
+    handed_on = taken.select("run", "applied_in", "next_run", "status")
+    ready = store.read(READY_ROWS).join(handed_on, "run")
+    carried = store.join_near(STAGED, handed_on.where("status <> 'ready'"))
+    applied = ready.unionByName(carried).selectExpr(
+        *KEY, "payload", "applied_in AS run", "next_run", "struct(run, step, ordinal) AS place"
+    )
+    stored = products.select(*KEY, "payload", "missing", "versions", "last_run")
+    facing = facing_first_commit(stored, taken.where("status = 'ready'"))
+    replayed = replay(applied, "place", facing, store.buckets)
+    # A stored product that the commits leave alone or replace needs no further copy.
+    return derive(
+        _described(replayed),
+        payload="IF(run IS NULL AND missing_in IS NULL, NULL, payload)",
+        staged_in="place.run",
+        step="place.step",
+        ordinal="place.ordinal",
+    ).drop("place", "next_run")
+
+
+def _apply(changes: Transaction, taken: DataFrame, products: DataFrame, applied: int) -> DataFrame:
+    """Write the versions as the snapshots, and derive the products and the deltas from them."""
+    with groups_within(applied + 1):
+        replayed = replay_staged(changes.store, taken, products)
+    versions = changes.append_and_reread(SNAPSHOTS, replayed, in_buckets=True)
+    changed = derive(
+        versions.where("is_last AND (run IS NOT NULL OR missing_in IS NOT NULL)"),
+        missing="missing_in IS NOT NULL",
+        versions="version_no",
+        last_run="coalesce(run, last_run)",
+    )
+    changes.upsert(PRODUCTS, changed, expected_rows=applied, in_buckets=True)
+    changes.append(DELTAS, deltas(versions), in_buckets=True)
+    return versions
+
+
 def _described(rows: DataFrame) -> DataFrame:
     fields = product.payload_fields("payload", MATCH_FIELDS)
     fingerprint = f"{product.fingerprint('payload')} AS fingerprint"
     return rows.selectExpr("*", fingerprint, f"inline(array({fields}))")
 
 
+def _not_applied(store: Store, staged: DataFrame) -> DataFrame:
+    return staged.join(store.read_log(RUNS).where("applied_in IS NOT NULL"), "run", "left_anti")
+
+
+def _keep_index(changes: Transaction, versions: DataFrame, applied: int) -> None:
+    """Post the listings that were live before the commits or are after them, but not both."""
+    store = changes.store
+    change = "IF(missing, 0, int(is_last AND missing_in IS NULL) - int(run IS NULL)) AS change"
+    moved = netted(versions.selectExpr(*LISTING, change).where("change <> 0"), "change")
+    if store.mark(CATALOG_SETTINGS):
+        moved = materialize(moved)
+        changes.append(MOVED_LISTINGS, moved)
+    if store.mark(_INDEXED):
+        _post(changes, moved, applied)
+    else:
+        before = derive(live_offers(store), change="1")
+        _post(changes, moved.unionByName(before), applied + store.size(PRODUCTS))
+
+
+def _post(changes: Transaction, moved: DataFrame, most_listings: int) -> None:
+    changes.append(OFFER_INDEX, postings(moved), expected_rows=len(TERMS) * most_listings)
+    changes.set_mark(_INDEXED, True)
+
+
 def _record(changes: Transaction, runs: DataFrame) -> None:
     """Upsert runs, and the state of their suppliers as it follows from all of their runs."""
     changes.upsert(RUNS, runs)
@@ -141,19 +274,17 @@ def _record(changes: Transaction, runs: DataFrame) -> None:
     )
 
 
-def _match(
-    changes: Transaction, matcher: Matcher, versions: DataFrame, untouched: DataFrame
-) -> None:
+def _match(changes: Transaction, matcher: Matcher, versions: DataFrame, offers: Offers) -> None:
     """Decide every applied row against what was live just before its commit."""
-    probes = versions.where("run IS NOT NULL").select("run", *KEY, "occurrence", *MATCH_FIELDS)
-    ever_visible = versions.where("ends_span AND coalesce(valid_from < valid_to, true)")
-    spans = ever_visible.select(*KEY, *MATCH_FIELDS, "valid_from", "valid_to")
-    offers = spans.unionByName(untouched.select(*KEY, *MATCH_FIELDS), allowMissingColumns=True)
-    decided = materialize(matcher(probes, offers, changes))
-    changes.append(MATCHES, decided)
+    probes = versions.where("run IS NOT NULL").select("run", "occurrence", *LISTING)
+    outcomes = matcher(probes, offers, changes).drop(*MATCH_FIELDS, "tie_tag")
+    decided = changes.append_and_reread(MATCHES, outcomes)
+    if count := changes.counters()["matches_manual_review"]:
+        _queue_reviews(changes, decided.where("decision = 'MANUAL_REVIEW'"), count, offers)
+
 
-    store, queued_in = changes.store, str(changes.version)
-    doubtful = decided.where("decision = 'MANUAL_REVIEW'")
+def _queue_reviews(changes: Transaction, doubtful: DataFrame, count: int, offers: Offers) -> None:
+    store, queued_in, order = changes.store, str(changes.version), ["run", "source_key"]
     first = "min_by(struct(confidence, tied_keys), occurrence)"
     reviews = summarize(doubtful, ["run", *KEY], first=first).selectExpr(
         "run",
@@ -163,7 +294,7 @@ def _match(
         "first.*",
         f"{queued_in} AS queued_in",
     )
-    changes.upsert(REVIEWS, lambda: with_new_review_ids(store, reviews, ["run", "source_key"]))
+    changes.upsert(REVIEWS, lambda: with_new_review_ids(store, reviews, order, count))
     contested = doubtful.selectExpr("explode(tied_keys) AS match_key")
-    contenders = among(filed_offers(offers), contested, ["match_key"])
+    contenders = among(filed_offers(offers.consulted()), contested, ["match_key"])
     changes.append(CONTENDERS, derive(contenders, queued_in=queued_in))

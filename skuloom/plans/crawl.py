@@ -19,9 +19,10 @@ from skuloom.operators import gate
 from skuloom.operators.chains import PAGE
 from skuloom.operators.changes import KINDS, with_kind_counts
 from skuloom.operators.sequences import group_sum, running_sum, scan
+from skuloom.operators.skew import groups_within
 from skuloom.plans import views
 from skuloom.plans.commit import commit, stage
-from skuloom.scratch import materialize, scratch_scope
+from skuloom.scratch import materialize, scratch_scope, tally
 from skuloom.sources import feeds
 from skuloom.sources.fetch import Fetcher
 from skuloom.sources.plugins import at_saved_position
@@ -39,26 +40,29 @@ def stage_crawls(
     """Walk, check and stage those requests of ``kinds`` that the store has not seen yet."""
     store = changes.store
     requests = feeds.of_kinds(requests, kinds)
-    if store.has(RUNS):
-        recorded = store.read_log(RUNS)
-        seen = recorded.selectExpr("run.serial AS request_id", "run.started_at AS requested_at")
-        requests = materialize(requests.join(seen, seen.columns, "left_anti"))
-        if requests.isEmpty():
-            return
+    recorded = store.read_log(RUNS).select("run.started_at", "run.serial")
+    seen = recorded.toDF(*feeds.turn_columns(requests))
+    requests, unseen = tally(requests.join(seen, seen.columns, "left_anti"))
+    if not unseen["rows"]:
+        return
 
     pages = feeds.read_pages(requests, responses, kinds, source_fingerprint)
-    checked = materialize(feeds.check_pages(pages))
-    route = materialize(feeds.walk_until_fault(requests, checked))
+    checked, counts = tally(feeds.check_pages(pages))
+    with groups_within(unseen["rows"] + counts["rows"]):
+        route = materialize(feeds.walk_until_fault(requests, checked))
+        judged = feeds.judge_crawls(requests, route, _committed_ids(store), allowlist)
     status = """CASE WHEN outcome = 'committed' THEN 'ready'
                      WHEN outcome IN ('schema_changed', 'source_unavailable') THEN 'failed'
                      ELSE 'skipped' END"""
-    judged = feeds.judge_crawls(requests, route, _committed_ids(store), allowlist)
-    runs = materialize(derive(_with_error(judged, responses), status=status))
+    waiting = "sum(IF(status = 'ready', 0, rows_staged))"
+    runs, counts = tally(derive(_with_error(judged, responses), status=status), waiting=waiting)
 
-    crawled = runs.where("outcome NOT IN ('rejected', 'duplicate')").select("request_id", "run")
+    admitted = runs.where("outcome NOT IN ('rejected', 'duplicate')")
+    crawled = admitted.select("request_id", "run", "status")
     reached = checked.join(route.select(*PAGE, "step"), PAGE).join(crawled, "request_id")
     staged = reached.where("faulty_items = 0 AND ordinal IS NOT NULL")
-    stage(changes, runs, staged, derive(gate.violations(reached), batch_id="run.batch_id"))
+    faults = derive(gate.violations(reached), batch_id="run.batch_id")
+    stage(changes, runs, staged, faults, counts["waiting"])
     changes.append(CHECKPOINTS, route.where("page_state = 'ok'").join(crawled, "request_id"))
 
 

@@ -9,14 +9,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from skuloom.functions import product
-from skuloom.functions.sql import derive, literal, summarize
+from skuloom.functions.sql import derive, literal, literals, summarize
 from skuloom.jobs import job
 from skuloom.operators.skew import among, lookup
-from skuloom.scratch import materialize
+from skuloom.scratch import materialize, tally
+from skuloom.segments import Table
 from skuloom.sources import exports
 from skuloom.sources.catalogs import DESCRIPTION, Registry, as_supplier_rows
 from skuloom.sources.tables import read_table
-from skuloom.store import Store, Table
+from skuloom.store import Store
 
 MAX_PAGE_SIZE = 100
 
@@ -56,8 +57,9 @@ _MODIFIED = f"try_cast(regexp_substr(source_updated_at, {_INTEGER}) AS DECIMAL(3
 
 
 def exported_products(lines: DataFrame, file_format: str, registry: Registry) -> DataFrame:
-    """Each line of a registered source with its ``skip_reason``, or its normalized product."""
-    return _as_products(registry.known(lines), file_format)
+    """Each line with its ``skip_reason``, or its normalized product."""
+    rows = _as_products(registry.located(lines), file_format)
+    return derive(rows, skip_reason="IF(base_url IS NULL, 'unregistered', skip_reason)")
 
 
 def _as_products(located: DataFrame, file_format: str) -> DataFrame:
@@ -88,7 +90,7 @@ def load_exports(
     lines = exports.read_export_lines(store.spark, folder, file_format)
     with store.transaction() as changes:
         unseen = lines.join(store.read(LOADED_FILES), "file", "left_anti")
-        rows = materialize(
+        rows, counts = tally(
             exported_products(unseen, file_format, registry).selectExpr(
                 *CATALOG_PRODUCTS.key,
                 *DESCRIPTION,
@@ -98,7 +100,7 @@ def load_exports(
                 "IF(skip_reason IS NULL, NULL, line) AS line",
             )
         )
-        if store.has(LOADED_FILES) and rows.isEmpty():
+        if not counts["rows"]:
             return
         fresh = CATALOG_PRODUCTS.conform(rows.where("skip_reason IS NULL"))
         stored = among(store.read(CATALOG_PRODUCTS), fresh, CATALOG_PRODUCTS.key)
@@ -146,6 +148,20 @@ def load_csv_exports(
     return _loaded(spark, data_dir, output_dir, "csv")
 
 
+def load_archive(store: Store, archive: DataFrame, registry: Registry) -> DataFrame:
+    """Load archived lines of all formats, quarantine the unusable ones, and give their fates."""
+    lines = materialize(_with_fates(archive, registry))
+    records, key = lines.where("fate IS NULL"), CATALOG_PRODUCTS.key
+    # Inverting the bits makes the smallest export and line win a tie of content.
+    rank = f"struct({_MODIFIED}, name, brand, url, source_updated_at, ~export_id, ~line_no)"
+    winner = f"max_by(struct({', '.join(DESCRIPTION)}, export_id, line_no, file_format), {rank})"
+    with store.transaction() as changes:
+        winners = summarize(records, key, winner=winner, records="count(*)")
+        changes.replace(TRACED_PRODUCTS, winners.select("*", "winner.*"))
+        changes.replace(TRACED_QUARANTINE, lines.where("fate <> 'header'"))
+    return lines
+
+
 @job
 def reconcile_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -157,16 +173,7 @@ def reconcile_exports(
     """
     store = Store(spark, output_dir)
     registry = Registry(read_table(spark, data_dir, "catalog_sources"))
-    lines = materialize(_with_fates(read_table(spark, data_dir, "catalog_export_lines"), registry))
-    records, key = lines.where("fate IS NULL"), CATALOG_PRODUCTS.key
-    # Inverting the bits makes the smallest export and line win a tie of content.
-    rank = f"struct({_MODIFIED}, name, brand, url, source_updated_at, ~export_id, ~line_no)"
-    winner = f"max_by(struct({', '.join(DESCRIPTION)}, export_id, line_no, file_format), {rank})"
-    with store.transaction() as changes:
-        winners = summarize(records, key, winner=winner, records="count(*)")
-        changes.replace(TRACED_PRODUCTS, winners.select("*", "winner.*"))
-        changes.replace(TRACED_QUARANTINE, lines.where("fate <> 'header'"))
-
+    lines = load_archive(store, read_table(spark, data_dir, "catalog_export_lines"), registry)
     products = store.read(TRACED_PRODUCTS)
     entries = (
         lines.selectExpr(*_FILE, "decode(fate, NULL, 'record', 'header', fate) AS fate", "copies"),
@@ -176,10 +183,13 @@ def reconcile_exports(
     counts = {fate: f"count_if(fate = '{fate}')" for fate in FATES}
     counts["superseded"] = f"count_if(fate = 'record') - {counts['loaded']}"
     totals = {"lines": "count(copies)", "copies": "sum(copies)", **counts}
-    accounts = materialize(summarize(reduce(DataFrame.union, entries), _FILE, **totals))
-    merged = products.selectExpr("records").union(accounts.selectExpr("-superseded - loaded"))
-    unmerged = merged.selectExpr("sum(records)").first()[0]
-    if unmerged or not accounts.where(f"lines <> {' + '.join(FATES)}").isEmpty():
+    accounts, checks = tally(
+        summarize(reduce(DataFrame.union, entries), _FILE, **totals),
+        records="sum(superseded + loaded)",
+        unbalanced=f"count_if(lines <> {' + '.join(FATES)})",
+    )
+    merged = products.selectExpr("coalesce(sum(records), 0)").first()[0]
+    if merged != checks["records"] or checks["unbalanced"]:
         raise RuntimeError(f"the tables in {store.location} do not account for every line")
     return accounts
 
@@ -189,12 +199,17 @@ def _with_fates(archive: DataFrame, registry: Registry) -> DataFrame:
     distinct = summarize(archive, archive.columns, copies="count(*) - 1")
     located = derive(registry.located(distinct), line="coalesce(line_text, '')")
     parsed = (_as_products(located.where(f"file_format = '{x}'"), x) for x in exports.FORMATS)
+    foreign = located.where(f"(file_format IN ({literals(exports.FORMATS)})) IS NOT TRUE")
+    every_line = reduce(DataFrame.unionByName, parsed).unionByName(
+        derive(foreign, skip_reason="'unknown_format'"), allowMissingColumns=True
+    )
     fate = f"""CASE WHEN base_url IS NULL THEN 'unregistered'
                     WHEN {exports.IS_HEADER} THEN 'header'
                     WHEN btrim(line, concat(' ', chr(9))) = '' THEN 'blank'
-                    WHEN skip_reason IN ('invalid_json', 'malformed_line') THEN 'malformed'
+                    WHEN skip_reason IN ('invalid_json', 'malformed_line', 'unknown_format')
+                    THEN 'malformed'
                     WHEN skip_reason IS NOT NULL THEN 'skipped' END"""
-    return derive(reduce(DataFrame.unionByName, parsed), fate=fate).selectExpr(
+    return derive(every_line, fate=fate).selectExpr(
         *_FILE,
         "line_no",
         "copies",

@@ -15,8 +15,9 @@ from skuloom.operators import changes
 from skuloom.operators.changes import KINDS
 from skuloom.operators.sequences import following, latest, number_rows, previous, running_sum, scan
 from skuloom.scratch import materialize
+from skuloom.segments import Table
 from skuloom.sources.tables import read_table, read_tables
-from skuloom.store import Store, Table
+from skuloom.store import Store
 
 VALIDITY_PERIODS = Table(
     "validity_periods",

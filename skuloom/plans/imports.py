@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from skuloom.functions.sql import derive
 from skuloom.jobs import job
 from skuloom.scratch import materialize
+from skuloom.segments import Table
 from skuloom.sources.packets import judge_packets, open_packets
 from skuloom.sources.tables import read_table
-from skuloom.store import Store, Table, Transaction
+from skuloom.store import Store, Transaction
 
 _ITEM = ("batch_id STRING", "ordinal INT", "packet_id BIGINT", "external_id STRING", "item STRING")
 
@@ -32,24 +33,28 @@ RECEIPTS = Table(
 def import_packets(changes: Transaction, packets: DataFrame) -> None:
     """Route the items of every batch that the store has not accepted before."""
     opened = materialize(open_packets(packets))
-    imported_ids = changes.store.read(RECEIPTS).where("status = 'accepted'").select("batch_id")
-    receipts = materialize(judge_packets(opened, imported_ids))
+    receipts = materialize(judge_packets(opened, accepted_batches(changes.store)))
     changes.append(RECEIPTS, derive(receipts, answered_in=str(changes.version)))
     accepted = opened.join(receipts.where("status = 'accepted'"), "packet_id", "left_semi")
-    items = accepted.selectExpr("batch_id", "packet_id", "posexplode(items) AS (ordinal, sent)")
+    listed = accepted.selectExpr("* EXCEPT (items)", "posexplode(items) AS (place, sent)")
+    items = listed.selectExpr("*", "sent.*", "first_ordinal + place AS ordinal")
     for route, table in ROUTES.items():
-        changes.append(table, items.select("*", "sent.*").where(f"route = '{route}'"))
+        changes.append(table, items.where(f"route = '{route}'"))
+
+
+def accepted_batches(store: Store) -> DataFrame:
+    return store.read(RECEIPTS).where("status = 'accepted'").select("batch_id")
+
+
+def imported_items(store: Store) -> DataFrame:
+    """Every imported item with its JSON text, and the ``route`` that it took."""
+    staging, review = (derive(store.read(ROUTES[route]), route=f"'{route}'") for route in ROUTES)
+    return staging.union(review)
 
 
 def routed_items(store: Store) -> DataFrame:
     """Where each imported item went."""
-    staging, review = (
-        store.read(table).selectExpr(
-            "batch_id", "ordinal", "packet_id", f"'{route}' AS route", "external_id"
-        )
-        for route, table in ROUTES.items()
-    )
-    return staging.unionByName(review)
+    return imported_items(store).select("batch_id", "ordinal", "packet_id", "route", "external_id")
 
 
 @job

@@ -16,11 +16,11 @@ from skuloom.matching.decisions import DECISION_COLUMNS, Matcher, decide
 from skuloom.matching.rules import DECISION_COUNTS, MatchSettings
 from skuloom.operators import gate
 from skuloom.operators.changes import KINDS, run_of, sortable_run, with_kind_counts
-from skuloom.operators.skew import lookup
+from skuloom.operators.skew import groups_within, lookup
 from skuloom.plans import views
 from skuloom.plans.commit import commit, prepare_commit, require_matches, seed_products, stage
 from skuloom.plans.reviews import add_reviews, answer_reviews, queued_reviews, seed_reviews
-from skuloom.scratch import materialize, scratch_scope
+from skuloom.scratch import scratch_scope, tally
 from skuloom.sources.batches import judge_batches, staged_rows
 from skuloom.sources.plugins import ArchiveSource, Source
 from skuloom.sources.tables import read_table, read_tables
@@ -35,13 +35,15 @@ def stage_batches(changes: Transaction, rows: DataFrame, batches: DataFrame) ->
     store = changes.store
     if store.has(RUNS):
         seen = store.read_log(RUNS).select("run.batch_id")
-        batches = materialize(batches.join(seen, "batch_id", "left_anti"))
-        if batches.isEmpty():
+        batches, unseen = tally(batches.join(seen, "batch_id", "left_anti"))
+        if not unseen["rows"]:
             return
     wanted = rows.join(batches.where("status <> 'committed'"), "batch_id", "left_semi")
     landed = wanted.select(*gate.LANDED_ROW, "supplier", "item")
-    checked = materialize(gate.keep_payload_or_item(gate.check_landed_rows(landed)))
-    judged = materialize(judge_batches(batches, checked))
+    checked, counts = tally(gate.keep_payload_or_item(gate.check_landed_rows(landed)))
+    waiting = "sum(IF(verdict = 'accepted', 0, rows_staged))"
+    with groups_within(counts["rows"]):
+        judged, counts = tally(judge_batches(batches, checked), waiting=waiting)
 
     validators = ", ".join(
         name if name in batches.columns else "''" for name in ("etag", "last_modified")
@@ -52,8 +54,8 @@ def stage_batches(changes: Transaction, rows: DataFrame, batches: DataFrame) ->
         outcome="verdict",
         position=f"IF(pages_staged > 0, (try_add(last_staged_page, 1), {validators}), NULL)",
     )
-    staged = derive(staged_rows(checked, judged), step="page")
-    stage(changes, runs, staged, gate.violations(checked))
+    staged = derive(staged_rows(checked, runs), step="page")
+    stage(changes, runs, staged, gate.violations(checked), counts["waiting"])
 
 
 def ingest(
@@ -89,13 +91,14 @@ def run_metrics(store: Store) -> DataFrame:
 def seeded_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
     """The store in ``output_dir``; a new one starts as the data folder's stored products."""
     store = Store(spark, output_dir)
-    seed_products(store, read_table(spark, data_dir, "stored_products"))
+    seed_products(store, read_table(spark, data_dir, "stored_products"), indexed=False)
     return store
 
 
-def _ingested(
+def ingested_store(
     spark: SparkSession, data_dir: str, output_dir: str | None, matcher: Matcher | None
 ) -> Store:
+    """``seeded_store``, brought up to date with the data folder's landed batches."""
     store = seeded_store(spark, data_dir, output_dir)
     if matcher:
         require_matches(store)
@@ -103,30 +106,39 @@ def _ingested(
     return store
 
 
-def _matcher(settings: str) -> Matcher:
-    return partial(decide, settings=MatchSettings.parse(settings))
+def _matcher(settings: str, names: str = "exact") -> Matcher:
+    if names not in ("exact", "approximate"):
+        raise ValueError(f"the name search is 'exact' or 'approximate', not {names!r}")
+    return partial(decide, settings=MatchSettings.parse(settings), approximate=names != "exact")
 
 
 @job
 def ingest_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest all landed batches and return the change log."""
-    log = _ingested(spark, data_dir, output_dir, matcher=None).read(DELTAS)
+    log = ingested_store(spark, data_dir, output_dir, matcher=None).read(DELTAS)
     return log.select("run.batch_id", *KEY, "occurrence", "kind")
 
 
 @job
 def merge_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest all landed batches and return the products; those that left are flagged missing."""
-    store = _ingested(spark, data_dir, output_dir, matcher=None)
+    store = ingested_store(spark, data_dir, output_dir, matcher=None)
     return views.products(store, "last_run.batch_id AS last_batch_id")
 
 
 @job
 def ingest_matches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: str = "standard"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: str = "standard",
+    names: str = "exact",
 ) -> DataFrame:
-    """Ingest, and match each row against the other suppliers as they stood at its commit."""
-    matches = _ingested(spark, data_dir, output_dir, _matcher(settings)).read(MATCHES)
+    """Ingest, and match each row against the other suppliers as they stood at its commit.
+
+    For very large brands, ``names`` may be approximate.
+    """
+    matches = ingested_store(spark, data_dir, output_dir, _matcher(settings, names)).read(MATCHES)
     return matches.select("run.batch_id", *KEY, "occurrence", *DECISION_COLUMNS)
 
 
@@ -135,7 +147,7 @@ def ingest_review_queue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: str = "standard"
 ) -> DataFrame:
     """Ingest, and return the tied and weak matches that each commit queued for review."""
-    queue = queued_reviews(_ingested(spark, data_dir, output_dir, _matcher(settings)))
+    queue = queued_reviews(ingested_store(spark, data_dir, output_dir, _matcher(settings)))
     return queue.select("run.batch_id", "source_key", "decision", "candidates", "confidence")
 
 
@@ -179,7 +191,7 @@ def run_review_cycle(
 @job
 def ingest_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest, and count each supplier's completed and failed runs, pages and match decisions."""
-    return run_metrics(_ingested(spark, data_dir, output_dir, matcher=decide))
+    return run_metrics(ingested_store(spark, data_dir, output_dir, matcher=decide))
 
 
 @job
@@ -224,7 +236,7 @@ def restart_ingest(
     with scratch_scope(spark):
         abandoned = Transaction(store)
         if prepare_commit(abandoned, matcher=None):
-            abandoned.write(PRODUCTS, SNAPSHOTS)
+            abandoned.write(PRODUCTS)
 
     contents = [_contents(Store(spark, store.location), batches, "stopped")]
     for phase in ("resumed", "repeated"):

@@ -5,34 +5,30 @@ from __future__ import annotations
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skuloom.functions import product
 from skuloom.functions.product import KEY
-from skuloom.functions.similarity import name_similarity
 from skuloom.functions.sql import derive, literal, literals, rate, summarize
 from skuloom.jobs import job
-from skuloom.layout import DECISION, PRODUCT_KEY, PRODUCTS
-from skuloom.matching import decisions, keys, names, pairs, rules
+from skuloom.matching import decisions, names, pairs, rules
 from skuloom.matching.decisions import DECISION_COLUMNS
-from skuloom.operators.skew import lookup
-from skuloom.plans.ingest import ingest, seeded_store
+from skuloom.matching.offers import Offers
+from skuloom.operators.skew import groups_within, lookup
 from skuloom.plans.reviews import CANDIDATE_IDS, NO_MATCH
-from skuloom.scratch import concurrently, materialize
-from skuloom.sources.tables import read_table, read_tables
-from skuloom.store import Store, Table
-
-# Every live product's decision, with digests of its top candidates and of its own matching fields.
-CATALOG_MATCHES = Table(
-    "catalog_matches",
-    (*PRODUCT_KEY, *DECISION, f"tie_tag {keys.MATCH_KEY_TYPE}", f"fields {keys.MATCH_KEY_TYPE}"),
-)
+from skuloom.scratch import concurrently, materialize, tally
+from skuloom.sources.tables import read_table
 
 
 def stored_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.live_listings(read_table(spark, data_dir, "stored_products"))
 
 
+def _stored_offers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Offers]:
+    """The live listings, as probes and as the offers for those."""
+    listings, counts = tally(stored_listings(spark, data_dir))
+    return listings, Offers(listings, 2 * counts["rows"])
+
+
 @job
 def match_key_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and score products of different suppliers that share a SKU or a manufacturer's SKU."""
@@ -60,64 +56,20 @@ def match_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def match_exact_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle what exact keys can settle, and mark the rest for name matching."""
-    listings = materialize(stored_listings(spark, data_dir))
-    return decisions.decide_on_keys(listings, listings).select(*KEY, *DECISION_COLUMNS)
+    listings, offers = _stored_offers(spark, data_dir)
+    return decisions.decide_on_keys(listings, offers).select(*KEY, *DECISION_COLUMNS)
 
 
 @job
 def rematch_catalog(spark: SparkSession, data_dir: str, settings: str = "standard") -> DataFrame:
     """Match every live product against all other suppliers, with its candidates and reasons."""
     chosen = rules.MatchSettings.parse(settings)
-    listings = materialize(stored_listings(spark, data_dir))
-    decided = materialize(decisions.decide(listings, listings, settings=chosen))
-    listed = decisions.with_candidates(decided, decisions.filed_offers(listings))
-    coded = derive(listed, **rules.key_evidence("struct(sku, manufacturer_sku, brand)", "leader"))
-    # Names are measured only for a leader that a code brought, and whose name differs.
-    comparable = "brand = leader.brand AND name <> '' AND leader.name <> ''"
-    evident = "(name = leader.name OR NOT (same_sku OR same_maker_sku))"
-    unclear = F.expr(f"{comparable} AND NOT {evident}")
-    unknown = [F.when(unclear, F.col(name)) for name in ("name", "leader.name")]
-    evidence = derive(
-        coded.withColumn("similarity", name_similarity(*unknown)),
-        similar_name=f"{comparable} AND ({evident} OR similarity >= {chosen.min_similarity}D)",
-    )
-    return evidence.selectExpr(
-        *KEY, *DECISION_COLUMNS, "candidates", f"{rules.reasons()} AS reasons"
-    )
-
-
-def rematch_store(store: Store, settings: rules.MatchSettings = rules.STANDARD) -> None:
-    """Bring ``CATALOG_MATCHES`` up to date. Only names that are new to the store are compared."""
-    live = store.read(PRODUCTS).where("NOT missing").select(*KEY, *rules.MATCH_FIELDS)
-    with store.transaction() as changes:
-        listings = materialize(derive(live, fields=keys.hash128(*rules.MATCH_FIELDS)))
-        changes.replace(CATALOG_MATCHES, decisions.decide(listings, listings, changes, settings))
-
-
-@job
-def refresh_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest, decide the whole catalog anew, and list every product whose result changed.
-
-    A result is the decision and its top candidates, so other suppliers' changes can move it too.
-    """
-    store = seeded_store(spark, data_dir, output_dir)
-    if not store.has(CATALOG_MATCHES):
-        rematch_store(store)
-    before = store.read(CATALOG_MATCHES).selectExpr(*KEY, "struct(*) AS old")
-    ingest(store, *read_tables(spark, data_dir, "feed_rows", "crawl_batches"), matcher=None)
-    rematch_store(store)
-    after = store.read(CATALOG_MATCHES).selectExpr(*KEY, "struct(*) AS new")
-    shown = [column for column in DECISION_COLUMNS if column != "confidence"]
-    compared = before.join(after, list(KEY), "full").selectExpr(
-        *KEY,
-        """CASE WHEN old IS NULL THEN 'entered'
-                WHEN new IS NULL THEN 'left'
-                WHEN old.decision <> new.decision THEN 'redecided'
-                WHEN old.tie_tag <> new.tie_tag THEN 'retargeted' END AS change_kind""",
-        "NOT old.fields <=> new.fields AS own_change",
-        *(f"{state}.{name} AS {state}_{name}" for state in ("old", "new") for name in shown),
-    )
-    return compared.where("change_kind IS NOT NULL")
+    listings, offers = _stored_offers(spark, data_dir)
+    decided = materialize(decisions.decide(listings, offers, settings=chosen))
+    with groups_within(offers.listings):
+        listed = decisions.with_candidates(decided, decisions.filed_offers(listings))
+    explained = pairs.with_reasons(listed, chosen)
+    return explained.select(*KEY, *DECISION_COLUMNS, "candidates", "reasons")
 
 
 @job
@@ -126,7 +78,7 @@ def evaluate_match_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A reviewer agrees with NO_MATCH by rejecting all candidates, and otherwise by naming a top one.
     """
-    listings = materialize(stored_listings(spark, data_dir))
+    listings, offers = _stored_offers(spark, data_dir)
     usable = f"resolution = '{NO_MATCH}' OR array_contains({CANDIDATE_IDS}, resolution)"
     resolved = read_table(spark, data_dir, "stored_reviews").where("decision = 'resolved'")
     answers = summarize(
@@ -134,7 +86,7 @@ def evaluate_match_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def decided_under(name: str) -> DataFrame:
-        decided = decisions.decide(listings, listings, settings=rules.NAMED_SETTINGS[name])
+        decided = decisions.decide(listings, offers, settings=rules.NAMED_SETTINGS[name])
         outcome = "struct(decision, canonical_supplier, canonical_id) AS outcome"
         shown = decided.selectExpr(*KEY, f"{literal(name)} AS setting", outcome, "tied_keys")
         return materialize(shown)
@@ -176,8 +128,8 @@ def match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         unique_normalized_skus="count(DISTINCT sku)",
         live_products="count_if(NOT missing)",
     )
-    listings = materialize(stored_listings(spark, data_dir))
-    decided = decisions.decide(listings, listings)
+    listings, offers = _stored_offers(spark, data_dir)
+    decided = decisions.decide(listings, offers)
     outcomes = summarize(decided, ["supplier"], **rules.DECISION_COUNTS)
     rates = sizes.join(outcomes, "supplier", "left").fillna(0, list(rules.DECISION_COUNTS))
     return derive(rates, manual_review_rate=rate("manual_review", "live_products"))
@@ -186,13 +138,13 @@ def match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def match_with_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle doubtful matches with their latest review's answer, where that still fits."""
-    listings = materialize(stored_listings(spark, data_dir))
+    listings, offers = _stored_offers(spark, data_dir)
     answers = summarize(
         read_table(spark, data_dir, "stored_reviews").where("decision = 'resolved'"),
         ["source_key"],
         answer="max(struct(review_id, resolution))",
     )
-    decided = derive(decisions.decide(listings, listings), source_key=product.source_key())
+    decided = derive(decisions.decide(listings, offers), source_key=product.source_key())
     answered = materialize(
         derive(
             decided.join(answers, "source_key", "left"),

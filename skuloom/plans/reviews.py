@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def seed_reviews(store: Store, reviews: DataFrame) -> None:
     """Start the queue from an exported reviews table, once, before the store hands out any id."""
     if store.mark(_SEEDED):
         return
-    if store.has(REVIEWS) and not store.read_log(REVIEWS).isEmpty():
+    if store.has(REVIEWS):
         raise ValueError(
             f"{store.location} has numbered reviews of its own, so answers to the imported ones "
             "would reach the wrong reviews; import those first, as run_review_cycle does"
@@ -49,12 +50,14 @@ def seed_reviews(store: Store, reviews: DataFrame) -> None:
         changes.set_mark(_SEEDED, True)
 
 
-def with_new_review_ids(store: Store, reviews: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_new_review_ids(
+    store: Store, reviews: DataFrame, order: Sequence[str], most_rows: float = inf
+) -> DataFrame:
     """Number new reviews in ``order``, going on from the greatest id in the store."""
     greatest = None
     if store.has(REVIEWS):
         greatest = store.read_log(REVIEWS).selectExpr("max(review_id)").first()[0]
-    return number_rows(reviews, order, "review_id", first=(greatest or 0) + 1)
+    return number_rows(reviews, order, "review_id", (greatest or 0) + 1, most_rows)
 
 
 def add_reviews(changes: Transaction, actions: DataFrame) -> None:

@@ -19,8 +19,9 @@ from skuloom.operators.pairing import cross_owner_pairs
 from skuloom.operators.skew import lookup, task_count
 from skuloom.plans.assortment import listings_with_sku
 from skuloom.scratch import materialize
+from skuloom.segments import Table
 from skuloom.sources.tables import read_table
-from skuloom.store import Store, Table
+from skuloom.store import Store
 
 DAILY_SUMMARIES = Table(
     "daily_summaries", ("day DATE", "snapshots BIGINT", "source_keys BINARY", "skus BINARY")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from skuloom.functions import product
 from skuloom.functions.product import KEY
-from skuloom.functions.sql import summarize
+from skuloom.functions.sql import derive, summarize
 from skuloom.layout import DELTAS, PRODUCTS, RUNS, SNAPSHOTS
-from skuloom.operators.sequences import number_rows
+from skuloom.operators.sequences import number_rows, running_sum, scan
 from skuloom.plans.reviews import review_queue
 from skuloom.scratch import concurrently
+from skuloom.segments import Table
 from skuloom.store import Store
 
 
@@ -34,17 +35,36 @@ def change_log(store: Store) -> DataFrame:
     return ordered.selectExpr("run.*", "* EXCEPT (run)")
 
 
+def numbered_versions(snapshots: DataFrame) -> DataFrame:
+    """Count each product's versions from 1, those that were taken over from another store first."""
+    counted = scan(snapshots, KEY, ["version_no", "snapshot_id"], {"so_far": running_sum("1")})
+    return derive(counted, version_no="so_far").drop("so_far")
+
+
 def product_history(store: Store, supplier: str, external_id: str) -> DataFrame:
     """The versions of one product, oldest first."""
-    wanted = (F.col("supplier") == supplier) & (F.col("external_id") == external_id)
-    versions = product.unpack(store.read(SNAPSHOTS).where(wanted)).orderBy("version_no")
-    return versions.selectExpr("version_no", "run.*", *product.typed_attributes())
+    versions = numbered_versions(_of_product(store, SNAPSHOTS, supplier, external_id))
+    described = product.unpack(versions).orderBy("version_no")
+    return described.selectExpr("version_no", "run.*", *product.typed_attributes())
+
+
+def product_changes(store: Store, supplier: str, external_id: str) -> DataFrame:
+    """The deltas of one product, oldest first."""
+    ordered = _of_product(store, DELTAS, supplier, external_id).orderBy("run", "occurrence")
+    return ordered.select("run.*", "occurrence", "kind")
+
+
+def _of_product(store: Store, table: Table, supplier: str, external_id: str) -> DataFrame:
+    """Reads one bucket of each segment, and in it the row groups that may hold the key."""
+    key = store.spark.sql("SELECT ? AS supplier, ? AS external_id", args=[supplier, external_id])
+    return store.read_near(table, key)
 
 
 def export_store(store: Store, data_dir: str) -> None:
     """Write the store's tables into a new data folder, for the history and matching jobs."""
     started_at = "run.started_at AS created_at"
-    numbered = number_rows(store.read(SNAPSHOTS), ["run", "external_id", "version_no"])
+    history = derive(store.read(SNAPSHOTS), is_own="snapshot_id IS NULL")
+    numbered = number_rows(history, ["is_own", "snapshot_id", "run", "external_id", "version_no"])
     batches = store.read(RUNS).where("status IN ('committed', 'failed')")
     # A batch id may fail several times before it commits; its last attempt speaks for it.
     last = f"max_by(struct(run.batch_id, supplier, status, {started_at}), run)"

@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from skuloom.files import TemporaryFolder
+from skuloom.metrics import Counts, observed
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -65,6 +66,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def tally(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Counts]:
+    """``materialize``, with the number of ``rows`` and further aggregates from the same write."""
+    watched, counts = observed(rows, rows="count(*)", **measures)
+    return materialize(watched), counts()
+
+
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``build`` returns, and remove the tables that it materialized on the way."""
     path = scratch_path(spark)

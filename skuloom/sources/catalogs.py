@@ -16,6 +16,13 @@ SKIP_REASONS = ("not_object", "missing_code", "missing_product_name")
 
 # What a catalog says about a product; it knows no price, stock or manufacturer SKU.
 DESCRIPTION = ("sku", "name", "brand", "url", "source_updated_at")
+UNDESCRIBED = {
+    "manufacturer_sku": "''",
+    "price": "string(NULL)",
+    "currency": "''",
+    "stock": "'0'",
+    "unit": "'catalog_item'",
+}
 
 
 class Registry:
@@ -71,15 +78,11 @@ def as_supplier_rows(records: DataFrame) -> DataFrame:
     row = {
         "external_id": "record.code",
         "sku": "record.code",
-        "manufacturer_sku": "''",
         "name": "record.product_name",
         "brand": "record.brands",
-        "price": "string(NULL)",
-        "currency": "''",
-        "stock": "'0'",
-        "unit": "'catalog_item'",
         "url": "IF(record.url = '', concat(base_url, '/product/', record.code), record.url)",
         "source_updated_at": "record.last_modified_t",
+        **UNDESCRIBED,
     }
     kept = (f"IF(record.skip_reason IS NULL, {row[name]}, NULL) AS {name}" for name in row)
     return records.selectExpr("* EXCEPT (record)", "record.skip_reason", *kept)

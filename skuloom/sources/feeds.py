@@ -23,6 +23,13 @@ def of_kinds(requests: DataFrame, kinds: Sequence[str]) -> DataFrame:
     return requests.where(f"source_kind IN ({literals(kinds)})")
 
 
+def turn_columns(requests: DataFrame) -> tuple[str, str]:
+    """The moment and the number by which crawls take effect: their end's, if they bring one."""
+    if "end_no" in requests.columns:
+        return "ended_at", "end_no"
+    return "requested_at", "request_id"
+
+
 def admission(host: str, allowlist: http.Allowlist) -> str:
     """The verdict on the ``supplier`` and ``url`` in the current row."""
     return f"""CASE WHEN coalesce(supplier, '') = '' OR url IS NULL THEN 'invalid'
@@ -197,7 +204,7 @@ def judge_crawls(
     alone = derive(
         admit(requests, allowlist or http.LOCAL_HOSTS).join(walks, "request_id"),
         batch_id="effective_batch_id",
-        run=run_of("requested_at", "request_id", "effective_batch_id"),
+        run=run_of(*turn_columns(requests), "effective_batch_id"),
         outcome=f"""CASE WHEN coalesce(supplier, '') = '' THEN 'rejected'
                          WHEN {guarded} AND verdict <> 'admitted' THEN 'rejected'
                          WHEN ending = 'complete' THEN 'committed'

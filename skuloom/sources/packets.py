@@ -12,7 +12,9 @@ from skuloom.operators.skew import lookup
 def open_packets(packets: DataFrame) -> DataFrame:
     """Each packet's ``batch_id`` and ``items``, null where it has no usable one.
 
-    An item has its ``route`` (review or staging), its ``external_id`` and its whole JSON text.
+    An item has its ``route`` (review or staging), its ``external_id`` and its whole JSON text. A
+    long packet may come in several rows with one ``packet_id``, which then tell the
+    ``first_ordinal`` of their items.
     """
     parsed = derive_once(packets, sent=json_tokens.parse_fields("body", ["batch_id", "items"]))
     item = let(
@@ -25,6 +27,7 @@ def open_packets(packets: DataFrame) -> DataFrame:
     return parsed.selectExpr(
         "packet_id",
         "received_at",
+        "first_ordinal" if "first_ordinal" in packets.columns else "0 AS first_ordinal",
         f"nullif({json_tokens.as_string('sent.batch_id')}, '') AS batch_id",
         f"transform({json_tokens.elements('sent.items')}, _item -> {item}) AS items",
     )
@@ -36,12 +39,11 @@ def judge_packets(opened: DataFrame, imported_ids: DataFrame) -> DataFrame:
     The first packet of a batch that has a list is accepted, unless the batch is among the distinct
     ``imported_ids``. Whatever follows an accepted packet is a duplicate; the rest is invalid.
     """
-    heads = opened.selectExpr(
-        "packet_id",
-        "batch_id",
-        "struct(received_at, packet_id) AS arrival",
-        "bigint(array_size(items.route)) AS item_count",
-        "bigint(array_size(array_remove(items.route, 'staging'))) AS ambiguous",
+    heads = summarize(
+        derive(opened, arrival="struct(received_at, packet_id)"),
+        ["packet_id", "batch_id", "arrival"],
+        item_count="sum(array_size(items.route))",
+        ambiguous="sum(array_size(array_remove(items.route, 'staging')))",
     )
     complete = heads.where("batch_id IS NOT NULL AND item_count IS NOT NULL")
     firsts = summarize(complete, ["batch_id"], first_arrival="min(arrival)")

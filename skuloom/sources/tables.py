@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skuloom.session import apply_job_settings
 
-_HEADERS = "headers ARRAY<STRUCT<header_name: STRING, header_value: STRING>>"
+HEADERS = "headers ARRAY<STRUCT<header_name: STRING, header_value: STRING>>"
 
 SCHEMAS = {
     # Raw product rows as source plug-ins landed them.
@@ -27,12 +27,12 @@ SCHEMAS = {
     "crawl_requests": """request_id BIGINT, supplier STRING, source_kind STRING, url STRING,
         batch_id STRING, start_page BIGINT, requested_at TIMESTAMP""",
     "feed_responses": f"""response_id BIGINT, request_id BIGINT, page BIGINT, status_code INT,
-        {_HEADERS}, body STRING, fetched_at TIMESTAMP""",
+        {HEADERS}, body STRING, fetched_at TIMESTAMP""",
     # The registry of public catalogs, their search pages and the lines of their bulk exports.
     "catalog_sources": """source_slug STRING, source_label STRING, base_url STRING,
         product_type STRING, documentation_url STRING, license STRING, run_order INT""",
     "catalog_responses": f"""response_id BIGINT, run_id BIGINT, source_slug STRING,
-        request_url STRING, status_code INT, {_HEADERS}, body STRING, retrieved_at TIMESTAMP""",
+        request_url STRING, status_code INT, {HEADERS}, body STRING, retrieved_at TIMESTAMP""",
     "catalog_export_lines": """export_id BIGINT, line_no BIGINT, source_slug STRING,
         file_format STRING, line_text STRING, exported_at TIMESTAMP""",
     # Calls to the accounting system's import endpoint.

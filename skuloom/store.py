@@ -9,103 +9,97 @@ writer at a time: threads that share a ``Store`` take turns, and any other write
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
 from functools import partial, reduce
 from threading import RLock
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skuloom.files import Files
+from skuloom.metrics import Counts, MetricsSink
 from skuloom.scratch import concurrently, output_folder, scratch_scope
+from skuloom.segments import Segment, SegmentFiles, Table, Wanted, few_keys
 from skuloom.session import apply_job_settings
 
-# Upserts pile up as segments that readers overlay; at this many they are merged.
+# Upserts pile up as segments that readers overlay; beyond this many they are merged.
 MAX_OVERLAID_SEGMENTS = 8
 MAX_APPENDED_SEGMENTS = 24
 
-# Session setting: the number of folders into which a new store cuts its bucketed tables.
+# Session setting: the Spark buckets of new segments. Without it a store keeps its own number.
 BUCKETS_SETTING = "spark.skuloom.storeBuckets"
 DEFAULT_BUCKETS = 8
 
+_FORMAT = 2
+
 # Rows to write, or a function that builds them, for rows whose planning runs jobs of its own.
 Rows = DataFrame | Callable[[], DataFrame]
 
 
-@dataclass(frozen=True)
-class Table:
-    """A stored table. One with a ``key`` is upserted; one without is appended to.
-
-    Columns are given as ``name TYPE``. Writers may leave out the ``optional`` ones. With
-    ``bucket_by``, segments are partitioned by a hash of those key columns.
-    """
-
-    name: str
-    columns: tuple[str, ...]
-    optional: tuple[str, ...] = ()
-    key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
-    bucket_by: tuple[str, ...] = ()
-
-    @property
-    def schema(self) -> str:
-        return ", ".join(self.columns + self.optional)
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Select exactly the table's columns, in its types."""
-        present, selected = rows.columns, []
-        for column in self.columns + self.optional:
-            name, kind = column.split(" ", 1)
-            value = "NULL" if column in self.optional and name not in present else name
-            selected.append(f"CAST({value} AS {kind}) AS {name}")
-        return rows.selectExpr(*selected)
-
-
 class ConcurrentWriteError(RuntimeError):
     """Another writer published first; reopen the store and run the job again."""
 
 
 class Store:
-    """The tables at ``location``, as of the last transaction published when it was opened."""
+    """The tables at ``location``, as of the last transaction published when it was opened.
 
-    def __init__(self, spark: SparkSession, location: str | None = None) -> None:
+    ``metrics`` is given the counters of each transaction as soon as that has been published.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str | None = None, metrics: MetricsSink | None = None
+    ) -> None:
         apply_job_settings(spark)
-        self.spark = spark
+        self.spark, self.metrics = spark, metrics
         self.location = output_folder(spark, location).rstrip("/")
         self._files = Files(spark, self.location)
         self._turn = RLock()
         self.version = self._latest_version()
-        buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        self._manifest: dict[str, Any] = {"buckets": buckets, "tables": {}, "marks": {}}
-        if self.version:
-            self._manifest |= json.loads(self._files.read_text(self._manifest_path(self.version)))
+        self._manifest = self._opened()
+        self.buckets = int(spark.conf.get(BUCKETS_SETTING, None) or self._manifest["buckets"])
+        self._segments = SegmentFiles(spark, self._files.qualified(self.location), self.buckets)
 
     def has(self, table: Table) -> bool:
+        """Whether any row was written to the table; a write without rows leaves no segment."""
         return bool(self.segments(table))
 
-    def segments(self, table: Table) -> list[str]:
-        return self._manifest["tables"].get(table.name, [])
+    def segments(self, table: Table) -> list[Segment]:
+        return [Segment(**segment) for segment in self._manifest["tables"].get(table.name, [])]
+
+    def size(self, table: Table) -> int:
+        """The rows in the table's segments, superseded ones included, without running a job."""
+        return sum(segment.rows for segment in self.segments(table))
+
+    def counters(self) -> Counts:
+        """The totals of all counters. They are published with the rows, so they agree with them."""
+        return dict(self._manifest["counters"])
 
     def mark(self, name: str) -> Any:
         """A small value saved with a transaction, such as a stream's position."""
         return self._manifest["marks"].get(name)
 
-    def read(self, table: Table) -> DataFrame:
-        return self._read(table, self.segments(table))
+    def read(self, table: Table, wanted: Wanted | None = None) -> DataFrame:
+        return self._segments.read(table, self.segments(table), wanted)
+
+    def read_log(self, table: Table, wanted: Wanted | None = None) -> DataFrame:
+        """Like ``read``, but cheaper, because rows that later ones undid may still show."""
+        return self._segments.read_all(table, self.segments(table), wanted)
 
     def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Only the buckets of a table into which ``rows`` fall; they may hold other keys too."""
-        if not self.has(table):
-            return self.read(table)
-        touched = rows.selectExpr(self._bucket(table)).distinct().collect()
-        return self._read(table, self.segments(table), [bucket for (bucket,) in touched])
+        """The part of a table that holds the values which ``rows`` have in its cluster columns.
+
+        Other rows may come along, and all do if the values are many.
+        """
+        columns = [column for column in table.cluster_by if column in rows.columns]
+        return self.read(table, few_keys(rows, columns) if self.has(table) else None)
 
-    def read_log(self, table: Table) -> DataFrame:
-        """Like ``read``, but cheaper, because rows that an upsert superseded may still show."""
-        return self.read(replace(table, key=()))
+    def join_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Join a sharded, appended table to ``rows``, with dynamic pruning of its folders."""
+        parts = [self._segments.join_by_shard(table, x, rows) for x in self.segments(table)]
+        return reduce(DataFrame.union, parts or [self.read(table).join(rows, table.cluster_by[0])])
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -116,45 +110,40 @@ class Store:
             changes.publish()
 
     def compact(self, *tables: Table) -> None:
-        """Rewrite tables as one segment each, which speeds up reading them after many commits."""
+        """Rewrite tables as one segment each, laid out for their size and the present buckets."""
         with self.transaction() as changes:
             for table in tables:
-                changes.replace(table, self.read(table).hint("rebalance"))
-
-    def _read(
-        self, table: Table, segments: list[str], buckets: list[int] | None = None
-    ) -> DataFrame:
-        def files(*some: str) -> DataFrame:
-            paths = [f"{self.location}/{segment}" for segment in some]
-            if not table.bucket_by:
-                return self.spark.read.schema(table.schema).parquet(*paths)
-            rows = self.spark.read.schema(f"{table.schema}, _bucket INT").parquet(*paths)
-            if buckets is not None:
-                # Segments from before a table was bucketed are read whole.
-                rows = rows.where(rows["_bucket"].isin(buckets) | rows["_bucket"].isNull())
-            return rows.drop("_bucket")
-
-        if not segments:
-            return files().limit(0)
-        if not table.key:
-            return files(*segments)
-        return table.conform(_overlay(list(map(files, segments)), table.key))
-
-    def _bucket(self, table: Table) -> str:
-        hashed = f"xxhash64({', '.join(table.bucket_by)})"
-        return f"int(pmod({hashed}, {self._manifest['buckets']})) AS _bucket"
-
-    def _sizes(self, segments: list[str]) -> list[int]:
-        return [self._files.size(f"{self.location}/{segment}") for segment in segments]
-
-    def _publish(self, version: int, tables: dict[str, list[str]], marks: dict[str, Any]) -> None:
+                rows = self.read(table)
+                rows = rows if table.shards or table.bucketed else rows.hint("rebalance")
+                changes._add(table, _Change(rows, [], self.size(table), is_new=False))
+
+    def _opened(self) -> dict[str, Any]:
+        if not self.version:
+            empty = {"tables": {}, "marks": {}, "counters": {}}
+            return {"format": _FORMAT, "buckets": DEFAULT_BUCKETS, **empty}
+        manifest = json.loads(self._files.read_text(self._manifest_path(self.version)))
+        if manifest.get("format") != _FORMAT:
+            raise ValueError(
+                f"{self.location} has another layout; export it with the release that wrote it, "
+                "and seed a new store from that"
+            )
+        return manifest
+
+    def _publish(
+        self, version: int, tables: dict[str, list[Segment]], marks: dict[str, Any], counts: Counter
+    ) -> None:
+        listed = {name: [segment._asdict() for segment in tables[name]] for name in tables}
         manifest = self._manifest | {
-            "tables": self._manifest["tables"] | tables,
+            "buckets": self.buckets,
+            "tables": self._manifest["tables"] | listed,
             "marks": self._manifest["marks"] | marks,
+            "counters": counts + Counter(self.counters()),
         }
         if not self._files.claim(self._manifest_path(version), json.dumps(manifest, indent=1)):
             raise ConcurrentWriteError(f"{self.location} already has a version {version}")
         self.version, self._manifest = version, manifest
+        if self.metrics and counts:
+            self.metrics(counts)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/_manifests/{version:012d}.json"
@@ -170,90 +159,104 @@ class Store:
         return version
 
 
+class _Change(NamedTuple):
+    rows: Rows
+    kept: list[Segment]
+    expected_rows: int = 0
+    in_buckets: bool = False
+    still_needed: Callable[[DataFrame], DataFrame] | None = None
+    is_new: bool = True
+
+
 class Transaction:
-    """Changes to several tables of a store, at most one per table, that make its ``version``."""
+    """Changes to several tables of a store, at most one per table, that make its ``version``.
+
+    A change may tell its ``expected_rows``, which size its shards, and that its rows are
+    ``in_buckets`` already, which saves their shuffle. ``still_needed`` thins out old rows whenever
+    segments are merged. In a stream, ``arrived_rows`` is the size of the micro-batch at hand.
+    """
 
     def __init__(self, store: Store) -> None:
         self.store = store
         self.version = store.version + 1
-        self._waiting: dict[Table, tuple[Rows, list[str]]] = {}
-        self._written: dict[str, list[str]] = {}
+        self.arrived_rows = 0
+        self._waiting: dict[Table, _Change] = {}
+        self._written: dict[str, list[Segment]] = {}
+        self._counts: list[Counts] = []
         self._marks: dict[str, Any] = {}
 
-    def append(self, table: Table, rows: Rows) -> None:
-        """Add rows. Too many segments are merged, from the first that later ones outweigh."""
-        store, segments = self.store, self.store.segments(table)
-        if len(segments) < MAX_APPENDED_SEGMENTS:
-            self._add(table, rows, segments)
-            return
-        sizes = store._sizes(segments)
-        kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), -1)
-        merged = store._read(table, segments[kept:])
-        self._add(table, lambda: merged.unionByName(table.conform(_built(rows))), segments[:kept])
-
-    def replace(self, table: Table, rows: Rows) -> None:
-        self._add(table, rows, [])
-
-    def upsert(self, table: Table, rows: Rows) -> None:
+    def append(self, table: Table, rows: Rows, **options: Any) -> None:
+        self._add(table, _Change(rows, self.store.segments(table), **options))
+
+    def upsert(self, table: Table, rows: Rows, **options: Any) -> None:
         """Write one row per key; keys that ``rows`` lacks keep their stored row."""
-        store, segments = self.store, self.store.segments(table)
-        if len(segments) < MAX_OVERLAID_SEGMENTS:
-            self.append(table, rows)
-            return
-        # The first segment is rewritten only once the changes on top of it have outgrown it.
-        base, *later = store._sizes(segments)
-        kept = 1 if sum(later) < base else 0
-        merged = store._read(table, segments[kept:])
-        self._add(
-            table,
-            lambda: _overlay([merged, table.conform(_built(rows))], table.key),
-            segments[:kept],
-        )
+        self.append(table, rows, **options)
+
+    def replace(self, table: Table, rows: Rows, **options: Any) -> None:
+        self._add(table, _Change(rows, [], **options))
+
+    def clear(self, table: Table) -> None:
+        self._require_unchanged(table)
+        self._written[table.name] = []
+
+    def append_and_reread(self, table: Table, rows: DataFrame, **options: Any) -> DataFrame:
+        """Append at once, with all columns, so that the segment also serves as a scratch table."""
+        self._require_unchanged(table)
+        path = self._save(table, rows, _Change(rows, self.store.segments(table), **options))
+        return self.store.spark.read.schema(rows.schema).parquet(f"{self.store.location}/{path}")
+
+    def counters(self) -> Counter:
+        """What the writes so far have counted."""
+        return sum(map(Counter, self._counts), Counter())
 
     def set_mark(self, name: str, value: Any) -> None:
         self._marks[name] = value
 
     def write(self, *tables: Table) -> None:
-        """Write the data of ``tables`` now. It stays invisible until ``publish``."""
-        concurrently(self.store.spark, *(partial(self._write, table) for table in tables))
+        """Write the data of ``tables``, or of all, now. It stays invisible until ``publish``."""
+        due = [table for table in tables or list(self._waiting) if table in self._waiting]
+        concurrently(self.store.spark, *(partial(self._write, table) for table in due))
 
     def publish(self) -> None:
-        self.write(*self._waiting)
+        self.write()
         if self._written or self._marks:
-            self.store._publish(self.version, self._written, self._marks)
+            self.store._publish(self.version, self._written, self._marks, self.counters())
 
-    def _add(self, table: Table, rows: Rows, kept: list[str]) -> None:
+    def _require_unchanged(self, table: Table) -> None:
         if table in self._waiting or table.name in self._written:
             raise ValueError(f"this transaction already changes {table.name}")
-        self._waiting[table] = rows, kept
+
+    def _add(self, table: Table, change: _Change) -> None:
+        self._require_unchanged(table)
+        self._waiting[table] = change
 
     def _write(self, table: Table) -> None:
-        rows, kept = self._waiting[table]
-        segment = f"{table.name}/{self.version:012d}-{uuid4().hex}"
-        conformed, folders = table.conform(_built(rows)), table.partition_by
-        if table.bucket_by:
-            bucketed = conformed.selectExpr("*", self.store._bucket(table))
-            conformed, folders = bucketed.hint("rebalance", "_bucket"), (*folders, "_bucket")
-        conformed.write.parquet(f"{self.store.location}/{segment}", partitionBy=folders or None)
-        self._written[table.name] = [*kept, segment]
+        change = self._waiting[table]
+        rows = change.rows if isinstance(change.rows, DataFrame) else change.rows()
+        self._save(table, table.conform(rows), change)
         del self._waiting[table]
 
-
-def _built(rows: Rows) -> DataFrame:
-    return rows if isinstance(rows, DataFrame) else rows()
-
-
-def _overlay(segments: list[DataFrame], key: tuple[str, ...]) -> DataFrame:
-    """Each key's row from the last segment that has it.
-
-    The first segment is usually far larger than the rest, so it only passes an anti join.
-    """
-    base, *later = segments
-    if not later:
-        return base
-    ranked = (rows.selectExpr("*", f"{rank} AS _segment") for rank, rows in enumerate(later))
-    changed = newest = reduce(DataFrame.unionByName, ranked)
-    if len(later) > 1:
-        last = f"max(_segment) OVER (PARTITION BY {', '.join(key)}) AS _last"
-        newest = changed.selectExpr("*", last).where("_segment = _last")
-    return base.join(changed, list(key), "left_anti").unionByName(newest.drop("_segment", "_last"))
+    def _save(self, table: Table, rows: DataFrame, change: _Change) -> str:
+        segment, counts = self.store._segments.write(
+            table, rows, self._new_path(table), change.expected_rows, change.in_buckets
+        )
+        if change.is_new:
+            self._counts.append(counts)
+        segments = [each for each in (*change.kept, segment) if each.rows]
+        if len(segments) > (MAX_OVERLAID_SEGMENTS if table.key else MAX_APPENDED_SEGMENTS):
+            segments = self._merged(table, segments, change)
+        self._written[table.name] = segments
+        return segment.path
+
+    def _merged(self, table: Table, segments: list[Segment], change: _Change) -> list[Segment]:
+        """Merge from the first segment that later ones outweigh; an overlay keeps its base only."""
+        sizes, files = [segment.rows for segment in segments], self.store._segments
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        kept = min(next(outweighed, len(sizes)), 1 if table.key else len(sizes) - 2)
+        rows = files.read(table, segments[kept:])
+        rows = table.conform(change.still_needed(rows)) if change.still_needed else rows
+        merged, _ = files.write(table, rows, self._new_path(table), sum(sizes[kept:]), False)
+        return [each for each in (*segments[:kept], merged) if each.rows]
+
+    def _new_path(self, table: Table) -> str:
+        return f"{table.name}/{self.version:012d}-{uuid4().hex}"

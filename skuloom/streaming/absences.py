@@ -10,21 +10,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from skuloom.functions.product import KEY
 from skuloom.functions.sql import derive
 from skuloom.jobs import job
-from skuloom.layout import PRODUCT_KEY
+from skuloom.layout import BY_PRODUCT, PRODUCT_KEY
 from skuloom.operators.changes import RUN_TYPE, committed_runs, facing_first_commit, link_commits
-from skuloom.operators.sequences import following, scan
+from skuloom.operators.sequences import following, scan_with_state
 from skuloom.scratch import materialize
+from skuloom.segments import Table
 from skuloom.sources.tables import read_tables
-from skuloom.store import Store, Table, Transaction
-from skuloom.streaming.batch_ends import release_finished
+from skuloom.store import Store, Transaction
+from skuloom.streaming.batch_ends import END_MARK, Finished, OpenBatches
 from skuloom.streaming.runner import DELIVERIES, backfill, into_store
 
-UNFINISHED_SIGHTINGS = Table("unfinished_sightings", ("batch_id STRING", *PRODUCT_KEY))
+OPEN_SNAPSHOTS = OpenBatches("sightings", ("batch_id STRING", *PRODUCT_KEY))
 
 # Every product seen so far; `missing_in` is the commit that opened its notice, if one is open.
-PRESENCE = Table(
-    "presence", (*PRODUCT_KEY, f"missing_in {RUN_TYPE}"), key=KEY, bucket_by=("supplier",)
-)
+PRESENCE = Table("presence", (*PRODUCT_KEY, f"missing_in {RUN_TYPE}"), **BY_PRODUCT)
 
 ABSENCES = Table(
     "absences",
@@ -40,18 +39,17 @@ ABSENCES = Table(
 _BATCH = ["batch_id", "supplier"]
 
 
-def _end_batches(changes: Transaction, commits: DataFrame, arrived: DataFrame | None) -> None:
-    released = release_finished(changes, UNFINISHED_SIGHTINGS, commits, arrived)
-    if not released:
+def _end_batches(changes: Transaction, finished: Finished | None) -> None:
+    if not finished:
         return
-    rows, ended = released
+    store, (rows, ended) = changes.store, finished
     # `due` is the commit in which a product is next expected, or was when it went missing.
     sighted = rows.join(link_commits(ended), _BATCH).selectExpr(*KEY, "run", "next_run AS due")
-    known = facing_first_commit(changes.store.read_near(PRESENCE, ended), ended).selectExpr(
+    known = facing_first_commit(store.read_near(PRESENCE, ended), ended).selectExpr(
         *KEY, "missing_in", "coalesce(missing_in, next_run) AS due"
     )
-    timeline = sighted.distinct().unionByName(known, allowMissingColumns=True)
-    followed = scan(timeline, KEY, ["run"], {"seen_next": following("run")})
+    onward = {"seen_next": following("run")}
+    followed = scan_with_state(sighted.distinct(), known, store.buckets, KEY, ["run"], onward)
     moved = materialize(followed.where("missing_in IS NULL OR seen_next IS NOT NULL"))
     notices = derive(
         moved.where("due IS NOT NULL AND NOT seen_next <=> due"),
@@ -64,19 +62,25 @@ def _end_batches(changes: Transaction, commits: DataFrame, arrived: DataFrame |
 
 
 def follow_sightings(store: Store, snapshots: DataFrame, batches: DataFrame) -> DataStreamWriter:
-    """Keep ``ABSENCES`` current from snapshots that come in the order of their batches."""
+    """Keep ``ABSENCES`` current from snapshots in which each supplier's batches come in order.
+
+    Suppliers may interleave freely. A batch ends at its end mark, a row with ``ends_batch`` true,
+    or else at the first row of its supplier's next batch.
+    """
     commits = committed_runs(batches)
 
     def apply(changes: Transaction, arrived: DataFrame) -> None:
-        _end_batches(changes, commits, arrived.join(commits, _BATCH, "left_semi"))
+        committed = arrived.join(commits, _BATCH, "left_semi")
+        _end_batches(changes, OPEN_SNAPSHOTS.take_in(changes, commits, committed))
 
-    return into_store(snapshots.select("batch_id", *KEY), store, "absences", apply)
+    needed = [name for name in snapshots.columns if name in ("batch_id", *KEY, END_MARK)]
+    return into_store(snapshots.select(needed), store, "absences", apply)
 
 
 def finish_sightings(store: Store, batches: DataFrame) -> None:
-    """Declare the input ended, which ends the open batch and all empty ones after it."""
+    """Declare the input ended, which ends all open batches and the empty ones after them."""
     with store.transaction() as changes:
-        _end_batches(changes, committed_runs(batches), None)
+        _end_batches(changes, OPEN_SNAPSHOTS.end_all(changes, committed_runs(batches)))
 
 
 @job

@@ -1,57 +1,125 @@
-"""Telling when a batch is over, in a stream whose rows come in the order of their batches."""
+"""Telling when a batch is over, in a stream in which many senders' batches interleave.
+
+Each *lane*, such as a supplier, sends its batches one after the other, and a table remembers how
+far it has got. A batch ends at its own end mark, at anything from a later batch of its lane, or
+when the input is declared ended. What other lanes send neither ends it nor holds it up.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from skuloom.functions.sql import literal
-from skuloom.operators.changes import sortable_run
-from skuloom.operators.skew import among, not_among
-from skuloom.store import Table, Transaction
+from skuloom.functions.sql import derive, summarize
+from skuloom.operators.changes import RUN_TYPE
+from skuloom.operators.skew import broadcast_if_few, lookup
+from skuloom.scratch import tally
+from skuloom.segments import Table
+from skuloom.store import Store, Transaction
+
+# A row for which this optional column is true is no data, but follows the last row of its batch.
+END_MARK = "ends_batch"
 
-# A batch's place in the stream, as text that a manifest can hold.
-_PLACE = sortable_run("run", "")
-_JUST_AFTER = "\0"
+# A lane's position is its latest batch, and whether that has ended.
+_AT_ITS_END = "named_struct('run', run, 'ended', true)"
 
 
-def late_table(held: Table) -> Table:
-    """Where the rows go that come after their batch was closed, or belong to no known batch."""
-    return Table(f"late_{held.name.removeprefix('unfinished_')}", held.columns)
+class Finished(NamedTuple):
+    """Batches that have just ended, and rows among which all of theirs are."""
 
+    rows: DataFrame
+    batches: DataFrame
 
-def release_finished(
-    changes: Transaction, held: Table, batches: DataFrame, arrived: DataFrame | None
-) -> tuple[DataFrame, DataFrame] | None:
-    """The rows and batches that ``arrived`` shows to be complete, or None if there are none.
 
-    A batch is over once a row of a later one has come, or at the end of the input, which
-    ``arrived=None`` stands for. Rows of the batch that is still open wait in the table ``held``,
-    and those that come too late are quarantined in its ``late_table``. ``batches`` needs
-    ``batch_id`` and ``run``. The returned rows may include some of other batches.
+class OpenBatches:
+    """The tables in which one stream keeps its unfinished batches.
+
+    ``columns`` are those of its rows, the batch's id first. Rows wait in ``held`` and are never
+    rewritten by the end of another batch. Those that come after their batch has ended, or belong to
+    no known batch, are quarantined in ``late``.
     """
-    store, mark = changes.store, f"open_batch_of_{held.name}"
-    opened = store.mark(mark) or ""
-    waiting = store.read(held)
-    if arrived is None:
-        arrived = waiting.limit(0)
-        last = batches.selectExpr(f"max({_PLACE})").first()[0]
-        newest = last and last + _JUST_AFTER
-    else:
-        arrived = held.conform(arrived)
-        present = among(batches, arrived, ["batch_id"])
-        newest = present.selectExpr(f"max({_PLACE})").first()[0]
-        late = not_among(arrived, batches.where(f"{_PLACE} >= {literal(opened)}"), ["batch_id"])
-        if not late.isEmpty():
-            changes.append(late_table(held), late)
-    if newest is None or newest < opened:
-        return None
-
-    still_open = batches.where(f"{_PLACE} = {literal(newest)}")
-    unfinished = arrived.join(still_open, "batch_id", "left_semi")
-    if newest == opened:
-        changes.append(held, unfinished)
-        return None
-    changes.replace(held, unfinished)
-    changes.set_mark(mark, newest)
-    finished = batches.where(f"{_PLACE} >= {literal(opened)} AND {_PLACE} < {literal(newest)}")
-    return waiting.unionByName(arrived), finished
+
+    def __init__(self, name: str, columns: tuple[str, ...], lane: str = "supplier STRING") -> None:
+        self._id, self._lane = columns[0].split()[0], lane.split()[0]
+        self.held = Table(f"unfinished_{name}", columns, cluster_by=(self._id,), shards=8)
+        self.late = Table(f"late_{name}", columns, counters=((f"late_{name}", "count(*)"),))
+        position = f"reached STRUCT<run: {RUN_TYPE}, ended: BOOLEAN>"
+        self.progress = Table(
+            f"progress_of_{name}", (lane, position, "rows_seen BIGINT"), key=(self._lane,)
+        )
+
+    def take_in(
+        self, changes: Transaction, batches: DataFrame, arrived: DataFrame
+    ) -> Finished | None:
+        """Record a micro-batch, and return what it finishes. ``batches`` have a lane and a run."""
+        is_mark = f"{END_MARK} <=> true" if END_MARK in arrived.columns else "false"
+        rows = self.held.conform(arrived.where(f"NOT ({is_mark})"))
+        seen = summarize(
+            arrived, [self._id], ended=f"bool_or({is_mark})", arrived=f"count_if(NOT ({is_mark}))"
+        )
+        return self._advance(changes, batches, seen, rows)
+
+    def end_all(self, changes: Transaction, batches: DataFrame) -> Finished | None:
+        """Finish every batch that is still open, empty ones too."""
+        seen = batches.selectExpr(self._id, "true AS ended", "0L AS arrived")
+        changes.clear(self.held)
+        return self._advance(changes, batches, seen, self.held.empty(changes.store.spark))
+
+    def _advance(
+        self, changes: Transaction, batches: DataFrame, seen: DataFrame, rows: DataFrame
+    ) -> Finished | None:
+        store = changes.store
+        states, counts = tally(
+            self._states(store, batches, seen),
+            finished="count_if(state = 'finished')",
+            held="sum(IF(state = 'open', arrived, 0))",
+            late="sum(IF(state = 'closed', arrived, 0))",
+        )
+        states = broadcast_if_few(states, counts["rows"])
+
+        def rows_of(state: str) -> DataFrame:
+            return rows.join(states.where(f"state = '{state}'"), self._id, "left_semi")
+
+        changes.upsert(self.progress, states.where("run = reached.run"))
+        if counts["late"]:
+            changes.append(self.late, rows_of("closed"))
+        if counts["held"]:
+            changes.append(
+                self.held,
+                rows_of("open"),
+                expected_rows=counts["held"],
+                still_needed=lambda held: self._not_closed(store, batches, held),
+            )
+        if not counts["finished"]:
+            return None
+        finished = states.where("state = 'finished'")
+        waited = store.join_near(self.held, finished.select(self._id))
+        return Finished(rows.unionByName(waited), finished.select(batches.columns))
+
+    def _states(self, store: Store, batches: DataFrame, seen: DataFrame) -> DataFrame:
+        """The batches that were ``seen`` or end now, and those at which their lanes stand."""
+        lane = [self._lane]
+        moves = summarize(
+            seen.join(batches, self._id),
+            lane,
+            newest="max(struct(run, ended))",
+            new_rows="sum(arrived)",
+        )
+        lanes = moves.join(store.read(self.progress), lane, "left").selectExpr(
+            *lane,
+            "reached AS before",
+            "greatest(reached, newest) AS reached",
+            "coalesce(rows_seen, 0) + new_rows AS rows_seen",
+        )
+        states = derive(
+            lookup(batches, lanes, lane, "inner").join(seen, self._id, "full"),
+            state=f"""CASE WHEN run IS NULL OR {_AT_ITS_END} <= before THEN 'closed'
+                           WHEN {_AT_ITS_END} <= reached THEN 'finished'
+                           ELSE 'open' END""",
+        )
+        return states.where("state = 'finished' OR arrived > 0 OR run = reached.run")
+
+    def _not_closed(self, store: Store, batches: DataFrame, held: DataFrame) -> DataFrame:
+        positioned = batches.join(store.read(self.progress), self._lane)
+        return held.join(positioned.where(f"{_AT_ITS_END} <= reached"), self._id, "left_anti")

@@ -12,47 +12,48 @@ from skuloom.jobs import job
 from skuloom.layout import DELTAS, RUNS, SNAPSHOTS
 from skuloom.matching.decisions import Matcher, decide
 from skuloom.operators.changes import KINDS, run_of, with_kind_counts
+from skuloom.operators.skew import groups_within
 from skuloom.plans.commit import commit
 from skuloom.plans.ingest import seeded_store, stage_batches
 from skuloom.sources.tables import read_tables
-from skuloom.store import Store, Table, Transaction
-from skuloom.streaming.batch_ends import late_table, release_finished
+from skuloom.store import Store, Transaction
+from skuloom.streaming.batch_ends import Finished, OpenBatches
 from skuloom.streaming.runner import DELIVERIES, backfill, into_store
 
-UNFINISHED_ROWS = Table(
-    "unfinished_rows",
-    ("batch_id STRING", "supplier STRING", "page BIGINT", "ordinal INT", "item STRING"),
+OPEN_BATCHES = OpenBatches(
+    "rows", ("batch_id STRING", "supplier STRING", "page BIGINT", "ordinal INT", "item STRING")
 )
-LATE_ROWS = late_table(UNFINISHED_ROWS)
 
 
-def _stage_finished(changes: Transaction, batches: DataFrame, arrived: DataFrame | None) -> None:
-    released = release_finished(changes, UNFINISHED_ROWS, derive(batches, run=run_of()), arrived)
-    if released:
-        stage_batches(changes, *released)
+def _stage(changes: Transaction, finished: Finished | None) -> None:
+    if finished:
+        with groups_within(changes.arrived_rows + changes.store.size(OPEN_BATCHES.held)):
+            stage_batches(changes, *finished)
 
 
 def follow_rows(
     store: Store, rows: DataFrame, batches: DataFrame, matcher: Matcher | None = decide
 ) -> DataStreamWriter:
-    """Ingest a stream of landed rows that come in the order of their ``batches``.
+    """Ingest a stream of landed rows in which each supplier's ``batches`` come in their order.
 
-    A batch is closed by the first row of a later one, whoever sent it. Its own rows after that are
-    kept in ``LATE_ROWS``, and their products count as missing until the supplier's next batch.
+    Suppliers may interleave freely. A batch is judged and committed at its end mark, a row with
+    ``ends_batch`` true, or else at the first row of its supplier's next batch. Rows that come after
+    that are kept in ``OPEN_BATCHES.late``.
     """
+    runs = derive(batches, run=run_of())
     return into_store(
         rows,
         store,
         "commits",
-        lambda changes, arrived: _stage_finished(changes, batches, arrived),
+        lambda changes, arrived: _stage(changes, OPEN_BATCHES.take_in(changes, runs, arrived)),
         then=lambda: commit(store, matcher),
     )
 
 
 def finish_rows(store: Store, batches: DataFrame, matcher: Matcher | None = decide) -> None:
-    """Declare the input ended, which completes the open batch and all empty ones after it."""
+    """Declare the input ended, which completes all open batches and the empty ones after them."""
     with store.transaction() as changes:
-        _stage_finished(changes, batches, None)
+        _stage(changes, OPEN_BATCHES.end_all(changes, derive(batches, run=run_of())))
     commit(store, matcher)
 
 

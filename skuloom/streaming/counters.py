@@ -7,58 +7,54 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from skuloom.functions.sql import derive, summarize, utc_hour
+from skuloom.functions.sql import summarize, utc_hour
 from skuloom.jobs import job
 from skuloom.operators import gate
-from skuloom.scratch import materialize
+from skuloom.operators.skew import among
+from skuloom.segments import Table
 from skuloom.sources.tables import read_table
-from skuloom.store import Store, Table, Transaction
+from skuloom.store import Store, Transaction
+from skuloom.streaming.repeats import mark_as_seen, page_memory
 from skuloom.streaming.runner import DELIVERIES, backfill, into_store
 
+_HOUR = ("supplier STRING", "hour_start TIMESTAMP")
+_COUNTED = ("rows_delivered", "rows_distinct", "pages_landed", "rows_unusable")
+
 FEED_COUNTERS = Table(
     "feed_counters",
-    (
-        "supplier STRING",
-        "hour_start TIMESTAMP",
-        "rows_delivered BIGINT",
-        "rows_distinct BIGINT",
-        "pages_landed BIGINT",
-        "rows_unusable BIGINT",
-    ),
+    (*_HOUR, *(f"{name} BIGINT" for name in _COUNTED)),
     key=("supplier", "hour_start"),
+    cluster_by=("supplier",),
 )
+COUNTED_PAGES = page_memory("counted_pages", *_HOUR, "usable BOOLEAN")
 
 
-def hourly_counters(rows: DataFrame) -> DataFrame:
-    """Count landed rows per supplier and hour. On a stream nothing expires, so none is too late."""
-    hour = list(FEED_COUNTERS.key)
-    delivered = derive(rows, hour_start=utc_hour("fetched_at"))
-    # A row also stands for its page, under a null ordinal, so one state recognizes both.
-    marks = delivered.selectExpr(
-        *hour, *gate.LANDED_PAGE, "stack(2, ordinal, item, NULL, NULL) AS (ordinal, item)"
-    )
-    firsts = gate.inspect_items(marks.dropDuplicates([*hour, *gate.LANDED_ROW])).selectExpr(
-        *hour,
-        "CASE WHEN ordinal IS NULL THEN 'page' WHEN size(faults) > 0 THEN 'unusable'"
-        " ELSE 'usable' END AS event",
-    )
-    return summarize(
-        firsts.unionByName(delivered.selectExpr(*hour, "'delivery' AS event")),
-        hour,
-        rows_delivered="count_if(event = 'delivery')",
-        rows_distinct="count_if(event IN ('usable', 'unusable'))",
-        pages_landed="count_if(event = 'page')",
-        rows_unusable="count_if(event = 'unusable')",
+def _count(changes: Transaction, arrived: DataFrame) -> None:
+    """Raise each hour's counters by what the bitmaps of its pages have gained."""
+    hour, gained = FEED_COUNTERS.key, "bitmap_count(seen) - coalesce(bitmap_count(before), 0)"
+    bitmaps = mark_as_seen(changes, COUNTED_PAGES, arrived)
+    pages = summarize(
+        bitmaps,
+        [*hour, *gate.LANDED_PAGE],
+        rows_delivered="sum(delivered)",
+        rows_distinct=f"sum({gained})",
+        pages_landed="int(count(before) = 0)",
+        rows_unusable=f"sum(IF(usable, 0, {gained}))",
     )
+    so_far = among(changes.store.read_near(FEED_COUNTERS, bitmaps), bitmaps, hour)
+    terms, totals = FEED_COUNTERS.conform(pages).union(so_far), {x: f"sum({x})" for x in _COUNTED}
+    changes.upsert(FEED_COUNTERS, summarize(terms, hour, **totals))
 
 
 def follow_counters(store: Store, rows: DataFrame) -> DataStreamWriter:
-    """Upsert the counters that each micro-batch moves into ``FEED_COUNTERS``."""
-
-    def apply(changes: Transaction, moved: DataFrame) -> None:
-        changes.upsert(FEED_COUNTERS, materialize(moved))
-
-    return into_store(hourly_counters(rows), store, "counters", apply).outputMode("update")
+    """Keep ``FEED_COUNTERS`` current from landed rows. Nothing expires, so no row is too late."""
+    judged = gate.inspect_items(rows).selectExpr(
+        *gate.LANDED_ROW,
+        "supplier",
+        f"{utc_hour('fetched_at')} AS hour_start",
+        "size(faults) = 0 AS usable",
+    )
+    return into_store(judged, store, "counters", _count)
 
 
 @job

@@ -7,33 +7,42 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from skuloom.functions.product import KEY
+from skuloom.functions.product import normalize_text_fields
 from skuloom.jobs import job
 from skuloom.layout import DECISION, PRODUCT_KEY
-from skuloom.matching.decisions import decide
-from skuloom.matching.rules import MATCH_FIELDS, live_listings
+from skuloom.matching.decisions import Matcher, decide
+from skuloom.matching.offers import LISTING, IndexedOffers
 from skuloom.operators import gate
-from skuloom.scratch import materialize
-from skuloom.sources.tables import read_tables
-from skuloom.store import Store, Table, Transaction
+from skuloom.plans.commit import index_offers
+from skuloom.plans.ingest import seeded_store
+from skuloom.scratch import tally
+from skuloom.segments import Table
+from skuloom.sources.tables import read_table
+from skuloom.store import Store, Transaction
+from skuloom.streaming.repeats import first_deliveries, page_memory
 from skuloom.streaming.runner import DELIVERIES, backfill, into_store
 
 ROW_MATCHES = Table(
     "row_matches", ("batch_id STRING", "page BIGINT", "ordinal INT", *PRODUCT_KEY, *DECISION)
 )
+MATCHED_PAGES = page_memory("matched_pages")
 
 
-def follow_matches(store: Store, rows: DataFrame, products: DataFrame) -> DataStreamWriter:
-    """Append one decision per distinct usable row of a stream of landed rows.
+def follow_matches(store: Store, rows: DataFrame, matcher: Matcher = decide) -> DataStreamWriter:
+    """Append one decision per distinct usable row of a stream, against the store's live products.
 
-    Repeats are dropped by the stream's own state, without a watermark, however late they come.
+    Candidates are read from the index by key. Repeats are dropped however late they come.
     """
-    offers = materialize(live_listings(products))
+    index_offers(store)
 
-    def apply(changes: Transaction, probes: DataFrame) -> None:
-        changes.append(ROW_MATCHES, decide(materialize(probes), offers))
+    def apply(changes: Transaction, arrived: DataFrame) -> None:
+        probes, counts = tally(first_deliveries(changes, MATCHED_PAGES, arrived))
+        if counts["rows"]:
+            offers = IndexedOffers(store, counts["rows"])
+            changes.append(ROW_MATCHES, matcher(probes, offers, changes))
 
-    usable = gate.usable_products(rows).select(*gate.LANDED_ROW, *KEY, *MATCH_FIELDS)
+    sound = gate.inspect_items(rows).where("size(faults) = 0")
+    usable = normalize_text_fields(sound).select(*gate.LANDED_ROW, *LISTING)
     return into_store(usable, store, "matches", apply)
 
 
@@ -42,8 +51,7 @@ def stream_match_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the landed rows in, and match each against the stored products as it arrives."""
-    store = Store(spark, output_dir)
-    rows, products = read_tables(spark, data_dir, "feed_rows", "stored_products")
-    follow = partial(follow_matches, store, products=products)
-    backfill(store, "matches", rows, follow, deliveries=deliveries)
+    store = seeded_store(spark, data_dir, output_dir)
+    rows = read_table(spark, data_dir, "feed_rows")
+    backfill(store, "matches", rows, partial(follow_matches, store), deliveries=deliveries)
     return store.read(ROW_MATCHES)

@@ -14,9 +14,10 @@ from skuloom.operators import gate
 from skuloom.operators.chains import PAGE
 from skuloom.operators.skew import among, lookup
 from skuloom.scratch import materialize
+from skuloom.segments import Table
 from skuloom.sources import feeds
 from skuloom.sources.tables import read_tables
-from skuloom.store import Store, Table, Transaction
+from skuloom.store import Store, Transaction
 from skuloom.streaming.runner import DELIVERIES, backfill, into_store
 
 _RESPONSE = ("request_id BIGINT", "page BIGINT", "response_id BIGINT")

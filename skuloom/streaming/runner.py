@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from threading import Lock
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from skuloom.files import Files
 from skuloom.functions.sql import derive
+from skuloom.metrics import StreamReporter
 from skuloom.operators.skew import task_count
+from skuloom.scratch import tally
 from skuloom.store import Store, Transaction
 
 DELIVERIES = 3
 
-_STARTING = Lock()
+_REPORT_SECONDS = 30
 
 
 def into_store(
@@ -28,9 +30,11 @@ def into_store(
 ) -> DataStreamWriter:
     """A writer that runs ``apply`` on each micro-batch in one transaction, followed by ``then``.
 
-    The micro-batch's number is published with its changes, so one that is delivered again after a
-    crash is recognized and only ``then`` is repeated. The stream's checkpoint lives in the store,
-    because the two only make sense together. Choose a trigger and call ``start`` on the result.
+    The source is read once per micro-batch, into a scratch table whose size ``apply`` finds in the
+    transaction's ``arrived_rows``. The micro-batch's number is published with its changes, so one
+    that is delivered again after a crash is recognized and only ``then`` is repeated. The stream's
+    checkpoint lives in the store, because the two only make sense together. Choose a trigger and
+    call ``start`` on the result.
     """
     position = f"stream_{name}"
 
@@ -41,12 +45,31 @@ def into_store(
             batch.write.format("noop").mode("append").save()
         else:
             with store.transaction() as changes:
-                apply(changes, _in_session(batch, store.spark))
+                arrived, counts = tally(_in_session(batch, store.spark))
+                changes.arrived_rows = counts["rows"]
+                if changes.arrived_rows:
+                    apply(changes, arrived)
                 changes.set_mark(position, number)
         then()
 
     checkpoint = f"{store.location}/_streams/{name}/checkpoint"
-    return rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.queryName(f"{name} into {store.location}")
+    return writer.foreachBatch(handle).option("checkpointLocation", checkpoint)
+
+
+@contextmanager
+def reporting(store: Store) -> Iterator[None]:
+    """Also tell the store's metrics sink about the micro-batches of streams run in the block."""
+    if store.metrics is None:
+        yield
+        return
+    reporter = StreamReporter(store.metrics, f" into {store.location}")
+    store.spark.streams.addListener(reporter)
+    try:
+        yield
+    finally:
+        reporter.await_last_report(_REPORT_SECONDS)
+        store.spark.streams.removeListener(reporter)
 
 
 def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
@@ -85,24 +108,12 @@ def backfill(
     files.make_folder(inbox)
     arriving = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
     writer = follow(arriving).trigger(availableNow=True)
-    state_partitions = task_count(table)
-    for number in range(deliveries):
-        delivery = f"{store.location}/{folder}/delivery={number}"
-        if files.exists(delivery):
-            files.move_if_free(delivery, f"{inbox}/{number}")
-        _start(writer, spark, state_partitions).awaitTermination()
-
-
-def _start(writer: DataStreamWriter, spark: SparkSession, state_partitions: int) -> StreamingQuery:
-    """A stream's state keeps its first partitions for good, so none are made that nobody chose."""
-    setting = "spark.sql.shuffle.partitions"
-    with _STARTING:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, state_partitions)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(setting, usual)
+    with reporting(store):
+        for number in range(deliveries):
+            delivery = f"{store.location}/{folder}/delivery={number}"
+            if files.exists(delivery):
+                files.move_if_free(delivery, f"{inbox}/{number}")
+            writer.start().awaitTermination()
 
 
 def _in_deliveries(

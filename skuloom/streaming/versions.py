@@ -11,19 +11,17 @@ from skuloom.functions import product
 from skuloom.functions.product import KEY
 from skuloom.functions.sql import derive
 from skuloom.jobs import job
-from skuloom.layout import PRODUCT_KEY
-from skuloom.operators.sequences import following, previous, scan
-from skuloom.operators.skew import among
+from skuloom.layout import BY_PRODUCT, PRODUCT_KEY
+from skuloom.operators.sequences import following, previous, scan_with_state
+from skuloom.operators.skew import groups_within
 from skuloom.scratch import materialize
+from skuloom.segments import Table
 from skuloom.sources.tables import read_table
-from skuloom.store import Store, Table, Transaction
+from skuloom.store import Store, Transaction
 from skuloom.streaming.runner import DELIVERIES, backfill, into_store
 
 LAST_VERSIONS = Table(
-    "last_versions",
-    (*PRODUCT_KEY, "snapshot_id BIGINT", "fingerprint STRING"),
-    key=KEY,
-    bucket_by=("supplier",),
+    "last_versions", (*PRODUCT_KEY, "snapshot_id BIGINT", "fingerprint STRING"), **BY_PRODUCT
 )
 VERSION_DELTAS = Table(
     "version_deltas",
@@ -31,15 +29,24 @@ VERSION_DELTAS = Table(
 )
 
 
-def _classify(changes: Transaction, arrived: DataFrame) -> None:
-    """The memory is a table, not keyed state, so one product's burst can span many tasks."""
-    remembered = among(changes.store.read_near(LAST_VERSIONS, arrived), arrived, KEY)
-    rows = derive(arrived, is_new="true").unionByName(remembered, allowMissingColumns=True)
+def with_neighbours(store: Store, arrived: DataFrame, remembered: DataFrame) -> DataFrame:
+    """Add the version ``before`` each arrived one, and the id of the one ``after`` it."""
     neighbours = {
         "before": previous("(snapshot_id, fingerprint)"),
         "after": following("snapshot_id"),
     }
-    versions = materialize(scan(rows, KEY, ["snapshot_id"], neighbours).where("is_new"))
+    rows = derive(arrived, is_new="true")
+    scanned = scan_with_state(rows, remembered, store.buckets, KEY, ["snapshot_id"], neighbours)
+    return scanned.where("is_new")
+
+
+def _classify(changes: Transaction, arrived: DataFrame) -> None:
+    """The memory is a table, not keyed state, so one product's burst can span many tasks."""
+    store = changes.store
+    few = changes.arrived_rows < store.size(LAST_VERSIONS)
+    remembered = store.read_near(LAST_VERSIONS, arrived) if few else store.read(LAST_VERSIONS)
+    with groups_within(changes.arrived_rows + 1):
+        versions = materialize(with_neighbours(store, arrived, remembered))
     classified = derive(
         versions,
         kind="""CASE WHEN before IS NULL THEN 'created'
@@ -48,7 +55,7 @@ def _classify(changes: Transaction, arrived: DataFrame) -> None:
         previous_snapshot_id="before.snapshot_id",
     )
     changes.append(VERSION_DELTAS, classified)
-    changes.upsert(LAST_VERSIONS, versions.where("after IS NULL"))
+    changes.upsert(LAST_VERSIONS, versions.where("after IS NULL"), in_buckets=True)
 
 
 def follow_versions(store: Store, snapshots: DataFrame) -> DataStreamWriter:

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skuloom.sources.tables import SCHEMAS
+from tests.model.items import product_of
 
 
 def as_arrow(schema, rows):
@@ -42,6 +43,25 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def steps_above(result, text):
+    """The names of the plan's operators that stand above any whose line has ``text``."""
+    names, path = set(), []
+    for line in plan_of(result).splitlines():
+        described = line.lstrip(" :+-")
+        depth = len(line) - len(described)
+        path = [*(step for step in path if step[0] < depth), (depth, described.partition(" ")[0])]
+        if text in line:
+            names.update(name for _, name in path)
+    return names
+
+
+def scanned(result):
+    """Run a plan with a single file scan, and return that scan's metrics."""
+    result.collect()
+    metrics = result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    return {name: metrics.apply(name).value() for name in ("numFiles", "numOutputRows")}
+
+
 def tuples(result, *columns):
     return sorted(map(tuple, result.selectExpr(*columns).collect()), key=repr)
 
@@ -75,6 +95,12 @@ def item(external_id, **changes):
     return {"external_id": external_id, "currency": "€", "unit": "Box", **sound, **changes}
 
 
+def stored_rows(listings):
+    """Listings as rows of the exported products table."""
+    products = (product_of(each["supplier"], item(**each)) for each in listings)
+    return [each | {"payload": dumps(each, sort_keys=True), "missing": False} for each in products]
+
+
 def landed_batch(batch_id, supplier, created_at, pages, status="fetched"):
     """The batch row and the landed rows of ``pages``, a dict of item lists by page."""
     batch = {"batch_id": batch_id, "supplier": supplier}

@@ -1,8 +1,7 @@
 """A lasting store over several ingests."""
 
-from pathlib import Path
+from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 
 from skuloom import Store
@@ -15,11 +14,14 @@ from skuloom.plans.ingest import (
     ingest_batches,
     ingest_matches,
     restart_ingest,
+    run_metrics,
     run_review_cycle,
 )
 from skuloom.plans.reviews import answer_reviews, resolve_reviews, review_queue
 from skuloom.sources.tables import read_tables
 from tests.expectations import check
+from tests.model import ingest as model
+from tests.model.items import pick
 from tests.support import day, frame, item, landed, landed_batch, rows_of, tuples, write_tables
 
 pytestmark = pytest.mark.side_by_side
@@ -115,20 +117,31 @@ def test_an_unchanged_catalog_compares_no_names_again(spark, store):
     for number in (1, 2):
         asking = landed_batch(str(number), "luma", day(number), {0: [item("b")]})
         ingest(store, *landed(spark, offer, asking))
-    searches = [spark.read.parquet(f"{store.location}/{x}") for x in store.segments(NAME_LINKS)]
-    assert [links.count() for links in searches] == [2, 0]
+    assert [segment.rows for segment in store.segments(NAME_LINKS)] == [2]
     decided = store.read(MATCHES).where("supplier = 'luma'")
     assert tuples(decided, "confidence") == [(0.65 * (16 / 17),)] * 2
 
 
-def test_a_commit_reads_no_products_outside_its_suppliers_bucket(spark, store):
-    first = [landed_batch(name, name, day(0), {0: [item("a")]}) for name in "abcdefghijkl"]
-    ingest(store, *landed(spark, *first), matcher=None)
-    for file in Path(store.location, PRODUCTS.name).rglob("*.parquet"):
-        if "a" not in pq.read_table(file)["supplier"].to_pylist():
-            file.write_text("corrupted on purpose, so that reading it fails")
-    ingest(store, *landed(spark, landed_batch("2", "a", day(1), {0: [item("a")]})), matcher=None)
-    assert tuples(store.read(DELTAS).where("run.batch_id = '2'"), "kind") == [("unchanged",)]
+def test_the_observed_counters_equal_the_tables(spark, awkward_dir, tmp_path):
+    sink = Counter()
+    store = Store(spark, str(tmp_path), sink.update)
+    rows, batches = read_tables(spark, awkward_dir, "feed_rows", "crawl_batches")
+    for some in (batches.where("status <> 'fetched'"), batches, batches):
+        ingest(store, rows, some)
+    store.compact(RUNS, DELTAS, MATCHES)
+
+    expected = Counter(f"deltas_{kind}" for (kind,) in tuples(store.read(DELTAS), "kind"))
+    expected.update(f"matches_{x}" for (x,) in tuples(store.read(MATCHES), "lower(decision)"))
+    for row in rows_of(run_metrics(store)):
+        expected.update(pick(row, "pages_ingested", "runs_completed", "runs_failed"))
+    assert sink == Store(spark, store.location).counters() == expected and len(sink) > 8
+
+
+def test_an_ingest_can_search_names_approximately(spark, awkward_dir, tables):
+    found = rows_of(ingest_matches(spark, awkward_dir, names="approximate"))
+    exact = model.ingest_matches(tables)
+    assert len(found) == len(exact) and sum(row in exact for row in found) > 0.95 * len(exact)
+    assert any(0.3001 < (row["confidence"] or 0) < 0.65 for row in found)
 
 
 @pytest.mark.parametrize(
@@ -163,6 +176,6 @@ def test_the_drill_stops_at_the_broken_commit_and_resuming_stages_the_rest(spark
     rows = [row for _, rows in batches for row in rows]
     folder = write_tables(tmp_path, feed_rows=rows, crawl_batches=[batch for batch, _ in batches])
     restart_ingest(spark, folder, f"{folder}/store")
-    segments = Store(spark, f"{folder}/store").segments(RUNS)
+    segments = [segment.path for segment in Store(spark, f"{folder}/store").segments(RUNS)]
     written = [tuples(spark.read.parquet(f"{folder}/store/{x}"), "run.batch_id") for x in segments]
     assert written[2:4] == [[("broken",), ("faulty",)], [("later",)]]

@@ -1,10 +1,10 @@
 """Matching where groups are large: many tiles, hot keys, few probes and the approximate search."""
 
-from itertools import combinations
 from math import comb
 
 import pytest
 
+from skuloom import Store
 from skuloom.matching import decisions, names
 from skuloom.matching.clusters import with_cluster
 from skuloom.matching.rules import MatchSettings
@@ -46,8 +46,9 @@ def test_hashed_search_finds_most_name_pairs_and_only_true_ones(spark, catalog,
 @pytest.mark.side_by_side
 def test_hashed_search_compares_a_small_share_of_all_pairs(spark, catalog):
     distinct = frame(spark, SCHEMA, catalog).where("brand = ''").select("brand", "name").distinct()
-    tiled = names.band_tiles(distinct).select("asking.name").collect()
-    met = {frozenset(pair) for tile in tiled for pair in combinations(tile.name, 2)}
+    uses = distinct.selectExpr("*", "true AS asked", "true AS offered")
+    tiled = names.band_tiles(uses, ["brand"]).collect()
+    met = {frozenset((a, b)) for tile in tiled for a in tile.asking for b in tile.offered if a != b}
     assert len(met) < 0.2 * comb(distinct.count(), 2)
 
 
@@ -111,7 +112,7 @@ def test_decisions_and_ties_across_tiles(spark, catalog, probe_count):
 
 
 @pytest.mark.side_by_side
-def test_a_long_history_is_searched_by_epoch_without_loss(strained, catalog):
+def test_a_long_history_is_searched_by_epoch_and_remembered_without_loss(strained, catalog):
     def run(number):
         return {"started_at": day(number), "serial": 0, "batch_id": "b"}
 
@@ -127,7 +128,7 @@ def test_a_long_history_is_searched_by_epoch_without_loss(strained, catalog):
 
     asking = frame(strained, f"{SCHEMA}, run {RUN_TYPE}", probes)
     offered = frame(strained, f"{SCHEMA}, valid_from {RUN_TYPE}, valid_to {RUN_TYPE}", offers)
-    assert len(set(tuples(names.with_epochs(asking, offered)[0], "epoch"))) > 3
+    assert len(set(tuples(names.with_epochs(asking, offered, len(probes))[0], "epoch"))) > 3
     shown = ("external_id", *model.DECISION)
     expected = [
         pick(
@@ -135,7 +136,22 @@ def test_a_long_history_is_searched_by_epoch_without_loss(strained, catalog):
         )
         for each in probes
     ]
-    assert_same_rows(rows_of(decisions.decide(asking, offered).select(*shown)), expected)
+    store = Store(strained)
+    for _ in range(2):
+        with store.transaction() as changes:
+            decided = decisions.decide(asking, offered, changes)
+            assert_same_rows(rows_of(decided.select(*shown)), expected)
+    first, second = (segment.rows for segment in store.segments(names.NAME_LINKS))
+    assert second < first
+
+    # Names that never shared an epoch must not pass for compared.
+    with store.transaction() as changes:
+        listings = frame(strained, SCHEMA, catalog)
+        remembered, anew = (
+            tuples(names.name_links(listings, listings, names.NameSearch(), memory), "*")
+            for memory in (changes, None)
+        )
+    assert remembered == anew
 
 
 @pytest.fixture(scope="module")

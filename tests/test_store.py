@@ -1,6 +1,5 @@
 """Atomic publication, upserts and scratch space."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
@@ -12,14 +11,15 @@ from pyspark.errors import AnalysisException
 from skuloom import Store
 from skuloom.files import Files
 from skuloom.scratch import concurrently, materialize, scratch_scope, shared_folder
+from skuloom.segments import MAX_WANTED_KEYS, Table, few_keys
 from skuloom.store import (
+    BUCKETS_SETTING,
     MAX_APPENDED_SEGMENTS,
     MAX_OVERLAID_SEGMENTS,
     ConcurrentWriteError,
-    Table,
     Transaction,
 )
-from tests.support import plan_of, tuples
+from tests.support import scanned, tuples
 
 LOG = Table("log", ("id BIGINT",))
 LATEST = Table("latest", ("id BIGINT", "value INT"), key=("id",))
@@ -97,15 +97,39 @@ def test_appended_segments_stay_few(spark, store):
 
 
 def test_a_few_keys_read_only_their_buckets(spark, store):
-    table = replace(LATEST, bucket_by=("id",))
+    table = replace(LATEST, cluster_by=("id",), bucketed=True, shards=2)
     for value, end in enumerate((1000, 100)):
         with store.transaction() as changes:
             changes.upsert(table, spark.range(end).selectExpr("id", f"{value} AS value"))
-    near = Store(spark, store.location).read_near(table, spark.range(7, 8))
-    found = dict(near.collect())
-    assert found[7] == 1 and len(found) < 200
-    assert re.search(r"PartitionFilters: \[\(*_bucket", plan_of(near))
-    assert store.read(table).count() == 1000
+    reopened = Store(spark, store.location)
+    assert tuples(reopened.read_near(table, spark.range(99, 101)), "*") == [(100, 0), (99, 1)]
+    assert scanned(reopened.read_log(table, few_keys(spark.range(7, 8), ["id"])))["numFiles"] == 2
+    assert reopened.read_near(table, spark.range(0)).count() == 0
+    assert reopened.read_near(table, spark.range(MAX_WANTED_KEYS + 1)).count() == 1000
+
+
+@pytest.mark.side_by_side
+def test_a_store_can_change_its_number_of_buckets(spark, store):
+    table, wider = replace(LATEST, cluster_by=("id",), bucketed=True), spark.newSession()
+    wider.conf.set(BUCKETS_SETTING, "11")
+    for value, (session, end) in enumerate(((spark, 300), (wider, 200), (spark, 100))):
+        store = Store(session, store.location)
+        with store.transaction() as changes:
+            changes.upsert(table, session.range(end).selectExpr("id", f"{value} AS value"))
+    for buckets in ([8, 11, 11], [11]):
+        assert [segment.buckets for segment in store.segments(table)] == buckets
+        assert tuples(store.read(table), "value + id DIV 100") == [(2,)] * 300
+        store.compact(table)
+
+
+@pytest.mark.side_by_side
+def test_merging_drops_rows_that_cancel_out_or_are_no_longer_needed(spark, store):
+    table = Table("balances", ("id BIGINT", "change INT"), netted_by="change")
+    for number in range(MAX_APPENDED_SEGMENTS + 1):
+        moves = spark.sql(f"VALUES ({number}, -1), ({number + 1}, 1) AS t(id, change)").coalesce(1)
+        with store.transaction() as changes:
+            changes.append(table, moves, still_needed=lambda rows: rows.where("id > 0"))
+    assert tuples(store.read_log(table), "*") == [(number + 1, 1)] and store.size(table) == 1
 
 
 def test_only_one_of_many_writers_claims_a_file(spark, tmp_path):
