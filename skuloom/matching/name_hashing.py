@@ -1,6 +1,6 @@
 """Multi-probe MinHash for names (after Lv et al. 2007). Runs in Python workers.
 
-A band's key is made of the least trigram under each of several hash functions. The longer the key,
+A band's key is made of the least bigram under each of several hash functions. The longer the key,
 the fewer strangers share it, but the more often two similar names differ in one of its parts. So a
 name is filed under its own key, and also asks under those with one part replaced by its runner-up.
 """
@@ -19,9 +19,9 @@ from skuloom.functions.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Asking one way finds 88% of the pairs that share half of their trigrams, 98% of those that share
-# 60%, and 0.4% of those that share a tenth.
-BANDS = 16
+# Asking one way finds 93% of the pairs that share half of their bigrams, 99.5% of those that share
+# 60%, and 0.6% of those that share a tenth.
+BANDS = 20
 HASHES_PER_BAND = 4
 
 _PAIRS_PER_STEP = 200_000
@@ -39,15 +39,15 @@ def keys_of(names: pa.Array) -> pa.Array:
     """For each name, none of them empty: its own key in every band, then its further probes."""
     padded = [f" {name} " for name in names.to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    sizes = np.array([len(name) - 2 for name in padded], np.int64)
+    sizes = np.array([len(name) - 1 for name in padded], np.int64)
     owners, firsts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
-    at = np.arange(len(owners)) + 2 * owners
-    trigrams = _mixed(sum(points[at + step] << step * _CODE_POINT_BITS for step in range(3)))
+    at = np.arange(len(owners)) + owners
+    bigrams = _mixed(points[at] << _CODE_POINT_BITS | points[at + 1])
 
     # The least and second least hash of each name under each function.
     lowest = np.empty((2, BANDS * HASHES_PER_BAND, len(sizes)), np.uint64)
     for row, factor in enumerate(_mixed(np.arange(1, 1 + lowest.shape[1], dtype=np.uint64)) | 1):
-        hashes = trigrams * factor
+        hashes = bigrams * factor
         lowest[0, row] = least = np.minimum.reduceat(hashes, firsts)
         lowest[1, row] = np.minimum.reduceat(hashes - least[owners] - 1, firsts) + least + 1
 

@@ -43,15 +43,11 @@ def similar_names(
 def _plausible_pairs(
     asking: list[dict], offered: list[dict], floor: float
 ) -> Iterator[tuple[str, str]]:
-    """Entries may list the ``earlier`` buckets they were in; two that met there are skipped."""
     sides = asking, offered or asking
     names, candidates = ([entry["name"] for entry in side] for side in sides)
     due = np.ones((len(names), len(candidates)), bool)
     if not offered:
         due = np.triu(due, 1)
-    earlier = (np.array([entry.get("earlier", ()) for entry in side]).T for side in sides)
-    for own, others in zip(*earlier, strict=True):
-        due &= own[:, None] != others
     if np.count_nonzero(due) >= _WORTH_BOUNDING:
         due &= upper_bounds(names, candidates, floor) >= floor
     return ((names[row], candidates[column]) for row, column in zip(*due.nonzero(), strict=True))

@@ -6,15 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# What the jobs count on: skewed join partitions are split even when that costs another
-# shuffle, and streaming state, which never expires here, lives on disk instead of the heap.
-JOB_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# What the jobs count on: skewed join partitions are split even when that costs another shuffle.
+JOB_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",

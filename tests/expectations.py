@@ -49,11 +49,17 @@ def _page_comparisons(rows, tables):
     assert_same_rows(by_first_twin(rows), by_first_twin(crawls.unchanged_pages(tables)))
 
 
+def _archive(rows, tables):
+    untimed = [dict(row) for row in rows]
+    assert all(0 < row.pop("duration_ms") < 3_600_000 for row in untimed)
+    assert_same_rows(untimed, catalogs.verify_catalog_archive(tables))
+
+
 def check_name_recall(rows, true_pairs):
     found = {tuple(row[name] for name in matching.PAIR): row["similarity"] for row in rows}
     true = {tuple(row[name] for name in matching.PAIR): row["similarity"] for row in true_pairs}
     assert len(found) == len(rows) and found.items() <= true.items()
-    for floor, share in ((0.72, 0.8), (0.9, 0.95), (1, 1)):
+    for floor, share in ((0.72, 0.9), (0.9, 0.95), (1, 1)):
         wanted = [pair for pair, similarity in true.items() if similarity >= floor]
         assert sum(pair in found for pair in wanted) >= share * len(wanted)
 
@@ -142,4 +148,5 @@ _OPEN_RESULTS = {
     "approx_similar_suppliers": _similar_suppliers,
     "learn_match_weights": _weights,
     "suggest_resolutions": _suggestions,
+    "verify_catalog_archive": _archive,
 }

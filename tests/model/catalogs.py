@@ -5,7 +5,7 @@ import re
 from collections import Counter
 from itertools import pairwise
 
-from tests.model.crawls import body_facts, succeeded
+from tests.model.crawls import body_facts, header, succeeded
 from tests.model.ingest import Ledger, kind_counts
 from tests.model.items import (
     ATTRIBUTES,
@@ -18,7 +18,7 @@ from tests.model.items import (
     rate,
     text_or_empty,
 )
-from tests.model.matching import decision_counts
+from tests.model.matching import DECISION, decision_counts
 
 DESCRIPTION = ("sku", "name", "brand", "url", "source_updated_at")
 SKIPS = ("not_object", "missing_code", "missing_product_name")
@@ -260,8 +260,9 @@ def load_csv_exports(tables):
     return _exported(tables, "csv", _csv_record, first_line=2)
 
 
-def reconcile_exports(tables):
-    registry, files, records = _registry(tables), {}, []
+def _reconciled(tables):
+    """The account of each file, and the products that are loaded."""
+    registry, files, records, loaded = _registry(tables), {}, [], []
     fates = ("unregistered", "header", "blank", "malformed", "skipped", "superseded", "loaded")
     for copies in grouped(tables["catalog_export_lines"], "export_id", "line_no").values():
         line, file = copies[0], pick(copies[0], "export_id", "source_slug", "file_format")
@@ -280,10 +281,37 @@ def reconcile_exports(tables):
             rank = (*content, -line["export_id"], -line["line_no"])
             records.append(product | {"account": account, "rank": rank})
     for versions in grouped(records, "supplier", "external_id").values():
-        account = max(versions, key=lambda each: each["rank"])["account"]
+        loaded.append(max(versions, key=lambda each: each["rank"]))
+        account = loaded[-1]["account"]
         account["superseded"] -= 1
         account["loaded"] += 1
-    return files.values()
+    return files.values(), loaded
+
+
+def reconcile_exports(tables):
+    return _reconciled(tables)[0]
+
+
+def match_catalog_exports(tables):
+    ledger, loaded = Ledger(), grouped(_reconciled(tables)[1], "supplier")
+    for slug in _registry(tables):
+        for product, outcome in zip(loaded[slug], ledger.decide(loaded[slug]), strict=True):
+            own = pick(product, "external_id", "sku") | {"source_slug": slug}
+            yield own | pick(outcome, *DECISION, "reasons")
+        ledger.commit(slug, slug, loaded[slug])
+
+
+def verify_catalog_archive(tables):
+    """All columns but the duration."""
+    for response in (each for each in _registered(tables) if each["verdict"] == "accepted"):
+        kept = {x: header(response, x) for x in ("etag", "last-modified", "content-type")}
+        yield pick(response, "run_id", "source_slug", "request_url", "field_names") | {
+            "http_status": response["status_code"],
+            "license": _registry(tables)[response["source_slug"]]["license"],
+            **{name.replace("-", "_"): value for name, value in kept.items()},
+            **dict(zip(("raw_sha256", "raw_bytes"), body_facts(response["body"]).values())),
+            "raw_state": "intact",
+        }
 
 
 def latest_catalog_page(tables):

@@ -132,11 +132,11 @@ def _admission(request):
     return "admitted" if allowed else "forbidden_host"
 
 
-def _crawl(tables, kinds):
+def _crawl(tables, kinds, first_by=(), match=False):
     pages, ledger, taken, runs = _pages(tables), Ledger(), set(), []
     waiting = defaultdict(list)
     states = defaultdict(lambda: dict(next_cursor=0, completed=False, etag="", last_modified=""))
-    for request in distinct(tables["crawl_requests"], "requested_at", "request_id"):
+    for request in distinct(tables["crawl_requests"], *first_by, "requested_at", "request_id"):
         supplier, kind = request["supplier"], request["source_kind"]
         if kind not in kinds:
             continue
@@ -165,9 +165,9 @@ def _crawl(tables, kinds):
                 states[supplier] = {"etag": f"local-dynamic-{page['page']}", "last_modified": ""}
             states[supplier] |= {"next_cursor": page["next_page"], "completed": False}
         if run["outcome"] == "committed":
-            run["deltas"] = ledger.commit(
-                request["request_id"], supplier, waiting.pop(supplier, [])
-            )
+            products = waiting.pop(supplier, [])
+            run["decisions"] = [x["decision"] for x in ledger.decide(products)] if match else []
+            run["deltas"] = ledger.commit(request["request_id"], supplier, products)
             states[supplier] |= {"next_cursor": 0, "completed": True}
             taken.add(request["batch_id"])
     return runs, ledger, states
@@ -386,6 +386,20 @@ def crawl_counters(tables):
         }
 
 
+def stream_concurrent_crawls(tables):
+    answers, moments, ended = grouped(tables["feed_responses"], "request_id"), defaultdict(list), []
+    for request in distinct(tables["crawl_requests"], "requested_at", "request_id"):
+        so_far = [] if request["supplier"] is None else moments[request["supplier"]]
+        so_far.append(request["requested_at"])
+        so_far += [answer["fetched_at"] for answer in answers[request["request_id"]]]
+        ended.append(request | {"ended_at": max(so_far)})
+    for run in _crawl(tables | {"crawl_requests": ended}, ALL_KINDS, ["ended_at"], match=True)[0]:
+        row = pick(run, "request_id", "supplier", "ended_at", "outcome")
+        for decision in ("MATCH", "MANUAL_REVIEW", "NO_MATCH"):
+            row[f"matches_{decision.lower()}"] = run.get("decisions", []).count(decision)
+        yield row | kind_counts(run["deltas"]) | {"pages_ingested": run["pages_staged"]}
+
+
 def stream_stage_pages(tables):
     for page in _pages(tables).values():
         if page["page_state"] == "ok":

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 from tests.model import matching, queues
-from tests.model.items import distinct, grouped, landed, pick, product_of, typed
+from tests.model.items import distinct, fingerprint_of, grouped, landed, pick, product_of, typed
 from tests.model.matching import DECISION, conclude, decision_counts, pairs_of
 
 KINDS = ("created", "updated", "unchanged", "restored", "missing")
@@ -140,6 +140,41 @@ def ingest_review_queue(tables):
             }
 
 
+def deliver_erp_packets(tables):
+    for each in _ingest(tables, match=True)[1]:
+        for ordinal, row in enumerate(each["matches"]):
+            yield pick(row["product"], "supplier", "external_id", "price", "stock") | {
+                "batch_id": each["batch_id"],
+                "ordinal": ordinal,
+                "route": "review" if row["decision"] == "MANUAL_REVIEW" else "staging",
+                "fingerprint": fingerprint_of(row["product"]),
+            }
+
+
+def lookup_products(tables):
+    (ledger, commits), history = _ingest(tables), defaultdict(list)
+    current = {(x["supplier"], x["external_id"]): x["payload"] for x in tables["stored_products"]}
+    for row in distinct(tables["stored_snapshots"], "snapshot_id"):
+        history[row["supplier"], row["external_id"]].append((row["batch_id"], row["payload"]))
+    for row in (row for each in commits for row in each["deltas"] if row["kind"] != "missing"):
+        key = row["supplier"], row["external_id"]
+        current[key] = json.dumps(row["product"], sort_keys=True)
+        history[key].append((row["batch_id"], current[key]))
+    raised = {x["source_key"] for x in tables["review_actions"] if x["action_kind"] == "add"}
+    for source_key in raised - {None}:
+        supplier, external_id = key = (*source_key.split(":", 1), None)[:2]
+        missing = ledger.shelves[supplier].get(external_id, {}).get("missing")
+        for number, (batch_id, payload) in list(enumerate(history[key], 1)) or [(0, (None, None))]:
+            yield {
+                "source_key": source_key,
+                "version_no": number,
+                "batch_id": batch_id,
+                "payload": payload,
+                "product_state": {True: "missing", False: "live", None: "unknown"}[missing],
+                "equals_current": payload is not None and payload == current.get(key),
+            }
+
+
 def run_review_cycle(tables):
     queue = [row | {"origin": "stored"} for row in distinct(tables["stored_reviews"], "review_id")]
     starts = {batch["batch_id"]: batch["created_at"] for batch in tables["crawl_batches"]}

@@ -178,13 +178,17 @@ def normalize_products(tables):
     return [place | typed(product) for place, product in usable(tables)]
 
 
+def fingerprint_of(product):
+    hashed = json.dumps(product | {"price": product["price"] or "None"}, sort_keys=True)
+    return sha256(hashed.encode()).hexdigest()
+
+
 def product_fingerprints(tables):
     for place, product in usable(tables):
-        hashed = json.dumps(product | {"price": product["price"] or "None"}, sort_keys=True)
         yield place | {
             "source_key": f"{product['supplier']}:{product['external_id']}",
             "payload": json.dumps(product, sort_keys=True),
-            "fingerprint": sha256(hashed.encode()).hexdigest(),
+            "fingerprint": fingerprint_of(product),
         }
 
 

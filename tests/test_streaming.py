@@ -1,5 +1,6 @@
 """Streams under crashes, repeated micro-batches and unlucky splits."""
 
+from collections import Counter
 from functools import partial
 
 import pytest
@@ -7,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from skuloom import Store
 from skuloom.layout import DELTAS, PRODUCTS
-from skuloom.store import Table
-from skuloom.streaming import commits, counters, pages
-from skuloom.streaming.runner import backfill, into_store
+from skuloom.segments import Table
+from skuloom.streaming import absences, commits, counters, crawls, pages
+from skuloom.streaming.repeats import first_deliveries, page_memory
+from skuloom.streaming.runner import backfill, into_store, reporting
 from tests.model.items import dump
 from tests.support import day, frame, item, landed, landed_batch, tuples
 
@@ -75,16 +77,97 @@ def test_a_batch_that_spans_micro_batches_commits_once_when_it_is_over(spark, st
     assert counts == [("empty", 0, 1), ("long", 3, 0), ("short", 1, 2)]
 
 
-def test_rows_that_come_after_their_batch_was_closed_are_quarantined(spark, store, tmp_path):
+def end_marks(rows, *batch_ids):
+    ended = rows.where(rows["batch_id"].isin(*batch_ids)).select("batch_id", "supplier")
+    return ended.distinct().selectExpr("*", "true AS ends_batch")
+
+
+def test_interleaved_suppliers_end_their_batches_on_their_own(spark, store, tmp_path):
     rows, batches = landed(
         spark,
-        landed_batch("slow", "ferro", day(0), {1: [item("a")], 3: [item("late")]}),
-        landed_batch("next", "luma", day(1), {2: [item("b")]}),
+        landed_batch("before", "ferro", day(0), {0: [item("a"), item("b")]}),
+        landed_batch("slow", "ferro", day(1), {1: [item("a")], 3: [item("b")], 4: [item("late")]}),
+        landed_batch("quick", "luma", day(2), {2: [item("c")]}),
     )
     follow = partial(commits.follow_rows, store, batches=batches, matcher=None)
-    for condition in ("page < 3", "page = 3"):
-        deliver(rows.where(condition), tmp_path / "inbox", follow)
-    assert tuples(store.read(commits.LATE_ROWS), "batch_id", "page") == [("slow", 3)]
+
+    def arrive(condition, *ended):
+        marks = end_marks(rows, *ended)
+        arriving = rows.where(condition).unionByName(marks, allowMissingColumns=True)
+        deliver(arriving, tmp_path / "inbox", follow)
+        return tuples(commits.commit_counts(store), "batch_id", "rows_applied", "missing")
+
+    assert arrive("page < 3", "quick") == [("before", 2, 0), ("quick", 1, 0)]
+    progress = store.read(commits.OPEN_BATCHES.progress)
+    positions = tuples(progress, "reached.run.batch_id", "reached.ended", "rows_seen")
+    assert positions == [("quick", True, 1), ("slow", False, 3)]
+    committed = arrive("page = 3", "slow", "quick")
+    assert committed[-1] == ("slow", 2, 0) and not store.has(commits.OPEN_BATCHES.late)
+    assert arrive("page = 4") == committed
+    assert tuples(store.read(commits.OPEN_BATCHES.late), "batch_id", "page") == [("slow", 4)]
+
+
+def test_another_suppliers_snapshot_opens_no_notice(spark, store, tmp_path):
+    rows, batches = landed(
+        spark,
+        landed_batch("first", "ferro", day(0), {0: ["a", "b", "gone"]}, "committed"),
+        landed_batch("slow", "ferro", day(1), {1: ["a"], 3: ["b"]}, "committed"),
+        landed_batch("quick", "luma", day(2), {2: ["c"]}, "committed"),
+    )
+    sightings = rows.selectExpr("*", """btrim(item, '"') AS external_id""")
+    follow = partial(absences.follow_sightings, store, batches=batches)
+    for condition, ended, notices in (("page < 3", "quick", []), ("page = 3", "slow", [("gone",)])):
+        marks = end_marks(rows, ended)
+        arriving = sightings.where(condition).unionByName(marks, allowMissingColumns=True)
+        deliver(arriving, tmp_path / "inbox", follow)
+        assert tuples(store.read(absences.ABSENCES), "external_id") == notices
+
+
+def test_the_memory_of_repeats_grows_with_pages_and_a_million_copies_are_combined(spark, store):
+    memory = page_memory("pages")
+    rows = spark.range(60_000).selectExpr("'b' batch_id", "id % 3 page", "int(id DIV 3) ordinal")
+    edges = spark.sql("SELECT 'c', 0L, explode(array(-2147483648, -1, 32767, 32768, 2147483647))")
+    copies = spark.range(0, 1_000_000, 1, 4).selectExpr("'b'", "0L", "int(id DIV 1000000)")
+
+    def arrive(arrived):
+        with store.transaction() as changes:
+            return first_deliveries(changes, memory, arrived).count()
+
+    assert arrive(rows.where("ordinal % 3 = 1").union(edges.limit(2))) == 20_003
+    assert arrive(rows.union(edges).union(copies)) == 40_002
+    assert arrive(rows.union(edges)) == 0
+    sizes = tuples(store.read(memory).where("batch_id = 'b'"), "page", "length(seen)")
+    assert sizes == [(page, 2500) for page in range(3)]
+
+
+def test_a_crawl_commits_and_reports_while_an_earlier_one_is_open(spark, tmp_path):
+    def response(request_id, page, hour, items, next_page=None):
+        body = dump({"items": items, "next_page": next_page})
+        named = {"response_id": hour, "request_id": request_id, "page": page, "status_code": 200}
+        return named | {"body": body, "fetched_at": day(hour / 24)}
+
+    asked = {"source_kind": "rest", "start_page": 0, "requested_at": day(0)}
+    suppliers = enumerate(["slow", "quick", "faulty"])
+    requests = [asked | {"request_id": number, "supplier": name} for number, name in suppliers]
+    responses = [response(0, 0, 1, [item("a")], 1), response(0, 1, 9, [item("b")])]
+    responses += [response(1, 0, 2, [item("c")]), response(2, 0, 3, ["no object"])]
+    requests = frame(spark, "crawl_requests", requests)
+    marked = crawls.with_end_marks(frame(spark, "feed_responses", responses), requests)
+    sink = Counter()
+
+    def arrive(rows):
+        store = Store(spark, str(tmp_path / "store"), sink.update)
+        with reporting(store):
+            deliver(rows, tmp_path / "in", partial(crawls.follow_crawls, store, requests=requests))
+        assert sink.pop("micro_batch_ms") > 0
+        return tuples(crawls.ended_crawls(store), "supplier", "outcome", "matches_match")
+
+    early = [("faulty", "schema_changed", 0), ("quick", "committed", 0)]
+    assert arrive(marked.where(marked["fetched_at"] < day(0.2))) == early
+    once = ("micro_batches", "pages_ingested", "runs_completed", "runs_failed", "deltas_created")
+    assert sink == dict.fromkeys([*once, "matches_no_match"], 1) | {"rows_arrived": 5}
+    assert arrive(marked) == [*early, ("slow", "committed", 2)]
+    assert [sink[name] for name in (*once, "matches_match")] == [2, 3, 2, 1, 3, 2]
 
 
 def test_the_latest_attempt_at_a_page_wins_however_it_arrives(spark, store, tmp_path):
