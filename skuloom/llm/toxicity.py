@@ -1,6 +1,6 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al. 2019).
 
-A sparse logistic regression over words and their stems. Abuse often names its target, so a plain
+A sparse logistic regression over hashed words and stems. Abuse often names its target, so a plain
 classifier learns that naming a group is toxic. Here each labelled sentence with an identity term is
 also scored with the term swapped, and the difference between the two logits is penalized.
 """
@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 
 from skuloom.functions.sql import summarize
 from skuloom.llm.columns import in_batches, slices, text_of, with_fields
-from skuloom.llm.words import as_lists, blank_wide_symbols, byte_roles, expand_ranges, split_words
+from skuloom.llm.words import (
+    as_lists,
+    blank_wide_symbols,
+    byte_roles,
+    expand_ranges,
+    scramble,
+    split_words,
+    utf8_bytes,
+)
 from skuloom.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.3
@@ -47,6 +55,12 @@ _WORDS = byte_roles(rb"[0-9a-z\x80-\xFF]")
 _STEM_LENGTHS = (3, 4, 5)
 _SENTENCE_END = r"[.!?\n]+"
 _STEPS = 400
+_FEATURE_BITS = 24
+
+# A term gets a weight if it doubles the odds of being toxic, and chance would do as much less than
+# one time in twenty; the second value is half of that chi-square.
+_TELLING_ODDS = 2
+_SIGNIFICANT = 1.92
 
 
 @dataclass(frozen=True)
@@ -54,22 +68,24 @@ class Training:
     """How a model is fitted, and the bounds on what is gathered in one place for that.
 
     At most ``max_examples`` labelled documents and ``max_pairs`` sentence pairs are used, chosen by
-    a hash, each as counts of at most ``max_features`` terms. ``pairing`` weighs the mean squared
-    change of the logit under a swap against the mean loss; ``sparsity`` is the L1 penalty.
+    a hash. ``pairing`` weighs the mean squared change of the logit under a swap against the mean
+    loss; ``sparsity`` is the L1 penalty.
     """
 
     max_examples: int = 20_000
     max_pairs: int = 20_000
-    max_features: int = 1_000
     pairing: float = 1.0
     sparsity: float = 0.5
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
 class ToxicityModel(NamedTuple):
-    """A weight for the log count of each term, then one for the log length, and the bias."""
+    """A weight for the log count of each of the ``terms``, one for the log length, and the bias.
+
+    Terms are given by their ``term_hashes``, whose fixed width bounds the size of a model.
+    """
 
-    terms: list[str]
+    terms: np.ndarray
     weights: np.ndarray
 
 
@@ -111,7 +127,7 @@ def train_toxicity(
     texts = docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     with scratch_scope(docs.sparkSession):
         examples = materialize(summarize(texts, ["doc_id", "toxic"], text="max(text)"))
-        terms = _telling_terms(examples, training.max_features)
+        terms = _telling_terms(examples)
         vector = partial(_vector, terms)
         labelled = examples.select("doc_id", "toxic", vector("text")).toArrow().sort_by("doc_id")
         swaps = counterfactuals(examples, training.identity_terms).distinct()
@@ -142,7 +158,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score`` and ``predicted`` (1 from the threshold up), in place of any such columns.
 
-    Every row is scored by its text alone: null, empty, very long and repeated ones too.
+    Every row is scored by its text alone: null, empty, very long and repeated ones too. An empty
+    table stays empty.
     """
     scored = with_fields(docs, F.struct(toxicity_of(model).alias("score"))).drop("predicted")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -189,6 +206,14 @@ def counterfactuals(
     return texts.mapInArrow(swap, "sentence STRING, swapped STRING")
 
 
+def term_hashes(terms: pa.Array) -> np.ndarray:
+    """The feature that each word or stem falls into."""
+    data, offsets = utf8_bytes(terms)
+    places = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    sums = np.cumsum(np.append(np.uint64(0), scramble((256 * places + data).astype(np.uint64))))
+    return (np.diff(sums[offsets]) >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
+
+
 def _normalized(texts: pa.Array) -> pa.Array:
     return pc.utf8_lower(blank_wide_symbols(texts))
 
@@ -213,15 +238,14 @@ def _with_passages(texts: _Spans) -> _Spans:
 
 
 def _terms_of(words: pa.Array) -> pa.Array:
-    """The words, then their stems of each length, marked by a dash; null where one is too short."""
-    lengths = pc.utf8_length(words)
-    stems = (
-        pc.if_else(
-            pc.greater_equal(lengths, size), pc.utf8_replace_slice(words, size, 1 << 40, "-"), None
-        )
-        for size in _STEM_LENGTHS
-    )
-    return pa.concat_arrays([words, *stems])
+    """The hashes of the words, then of their stems of each length; null where one is too short."""
+    lengths = pc.utf8_length(words).to_numpy()
+    hashes = [pa.array(term_hashes(words))]
+    for size in _STEM_LENGTHS:
+        stems = pc.utf8_replace_slice(words, size, 1 << 40, "-").dictionary_encode()
+        hashed = term_hashes(stems.dictionary)[stems.indices.to_numpy()]
+        hashes.append(pa.array(hashed, mask=lengths < size))
+    return pa.concat_arrays(hashes)
 
 
 def _count_terms(spans: _Spans, terms: pa.Array | None) -> tuple[pa.Array, _Rows]:
@@ -239,8 +263,8 @@ def _count_terms(spans: _Spans, terms: pa.Array | None) -> tuple[pa.Array, _Rows
     return terms, _Rows(*np.divmod(cells, max(len(terms), 1)), counts, shape)
 
 
-def _features(terms: list[str], spans: _Spans) -> _Rows:
-    _, counts = _count_terms(spans, pa.array(terms, pa.large_string()))
+def _features(terms: np.ndarray, spans: _Spans) -> _Rows:
+    _, counts = _count_terms(spans, pa.array(terms, pa.int32()))
     lengths = spans.ends - spans.starts
     every = np.arange(len(lengths))
     return _Rows(
@@ -251,8 +275,8 @@ def _features(terms: list[str], spans: _Spans) -> _Rows:
     )
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The terms that toxic documents have more often than others, by a likelihood ratio test."""
+def _telling_terms(examples: DataFrame) -> np.ndarray:
+    """All terms that toxic documents have more often than others, by a likelihood ratio test."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,22 +284,23 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
             for texts in slices(batch["text"], 2 << 20):
                 terms, seen = _count_terms(_whole(texts), None)
                 toxic_docs = np.bincount(seen.columns[toxic[done + seen.rows]], None, len(terms))
-                columns = [terms.cast(pa.string()), np.bincount(seen.columns), toxic_docs]
+                columns = [terms, np.bincount(seen.columns), toxic_docs]
                 yield pa.record_batch(columns, ["term", "docs", "toxic_docs"])
                 done += len(texts)
 
     total, toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
     if not 0 < toxic < total:
-        return []
-    partial_counts = examples.mapInArrow(count, "term STRING, docs BIGINT, toxic_docs BIGINT")
+        return np.empty(0, np.int32)
+    partial_counts = examples.mapInArrow(count, "term INT, docs BIGINT, toxic_docs BIGINT")
     counts = summarize(partial_counts, ["term"], n="sum(docs)", k="sum(toxic_docs)")
     prior = f"double({toxic}) / {total}"
     surprise = f"k * ln(k / n / ({prior})) + (n - k) * nvl(ln((n - k) / n / (1 - {prior})), 0)"
-    ranked = counts.where(f"k > 1 AND k / n > {prior}").orderBy(F.expr(surprise).desc(), "term")
-    return [row.term for row in ranked.limit(limit).collect()]
+    raises_odds = f"k * {total - toxic} > {_TELLING_ODDS * toxic} * (n - k)"
+    telling = counts.where(f"k > 1 AND {raises_odds} AND {surprise} > {_SIGNIFICANT}")
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
-def _vector(terms: list[str], text: str) -> Column:
+def _vector(terms: np.ndarray, text: str) -> Column:
     def entries(texts: pa.Array) -> list[pa.Array]:
         matrix = _features(terms, _whole(texts))
         order = np.argsort(matrix.rows, kind="stable")
@@ -301,13 +326,8 @@ def _fit(
     """
     weights, momentum, spread = np.zeros((3, docs.shape[1]))
     weights[-1] = np.log((toxic.sum() + 0.01) / (len(toxic) - toxic.sum() + 1))
-    pairing = 2 * training.pairing * docs.shape[0] / max(sentences.shape[0], 1)
     for step in range(1, _STEPS + 1):
-        gradient = docs.transposed().times(_sigmoid(docs.times(weights)) - toxic).astype(float)
-        gaps = pairing * (sentences.times(weights) - swapped.times(weights))
-        gradient += sentences.transposed().times(gaps) - swapped.transposed().times(gaps)
-        gradient[:-1] += 0.1 * weights[:-1]
-        gradient[:-2] += training.sparsity
+        gradient = _gradient(weights, docs, sentences, swapped, toxic, training)
         momentum += 0.1 * (gradient - momentum)
         spread += 0.05 * (gradient**2 - spread)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-8)
@@ -316,5 +336,22 @@ def _fit(
     return weights
 
 
+def _gradient(
+    weights: np.ndarray,
+    docs: _Rows,
+    sentences: _Rows,
+    swapped: _Rows,
+    toxic: np.ndarray,
+    training: Training,
+) -> np.ndarray:
+    gradient = docs.transposed().times(_sigmoid(docs.times(weights)) - toxic).astype(float)
+    pairing = 2 * training.pairing * docs.shape[0] / max(sentences.shape[0], 1)
+    gaps = pairing * (sentences.times(weights) - swapped.times(weights))
+    gradient += sentences.transposed().times(gaps) - swapped.transposed().times(gaps)
+    gradient[:-1] += 0.1 * weights[:-1]
+    gradient[:-2] += training.sparsity
+    return gradient
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))

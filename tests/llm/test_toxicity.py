@@ -1,17 +1,21 @@
 """The toxicity classifier: held-out accuracy, and what pairing does for neutral mentions."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from skuloom.llm import jobs
+from skuloom.llm import jobs, toxicity
 from skuloom.llm.toxicity import (
     ToxicityModel,
     Training,
     counterfactuals,
     drop_toxic,
     score_toxicity,
+    term_hashes,
     train_toxicity,
 )
 from tests.llm.corpus import ODD_TEXTS, by_id, document, documents, prose, with_extra
@@ -73,10 +77,10 @@ def test_odd_rows_are_learned_from_and_scored(spark):
 
 
 def test_clean_text_does_not_hide_a_toxic_passage(spark):
-    model = ToxicityModel(INSULTS[:2], np.array([3, 3, -2.65, -3]))
+    model = ToxicityModel(term_hashes(pa.array(INSULTS[:2])), np.array([3, 3, -2.65, -3]))
     clean = prose(0, 3020).split()
     places = [0, 49, 99, 1499, 2999, len(clean)]
-    texts = [" ".join([*clean[:at], *model.terms, *clean[at:]]) for at in places]
+    texts = [" ".join([*clean[:at], *INSULTS[:2], *clean[at:]]) for at in places]
     # One term is too little, and a passage must not reach for the other into the next text.
     texts += [" ".join([*clean, INSULTS[0]]), " ".join([INSULTS[1], *clean])]
     docs = documents(spark, texts).coalesce(1)
@@ -84,6 +88,57 @@ def test_clean_text_does_not_hide_a_toxic_passage(spark):
     assert by_id(drop_toxic(docs, model), "text") == texts[-2:]
 
 
+TERMS = ["bade", "bade-", "fig-", "gohuk-", "école", "éco-", "zorgle"]
+
+
+def dense_features(words):
+    stems = [f"{word[:size]}-" for word in words for size in (3, 4, 5) if len(word) >= size]
+    counts = Counter(words + stems)
+    return np.array([*(np.log1p(counts[term]) for term in TERMS), np.log1p(len(words) / 300), 1])
+
+
+def test_scores_equal_a_dense_version(spark):
+    weights = np.array([0.9, 0.3, 0.5, 1.2, 2, 0.4, 3, -1.5, -2])
+    texts = [prose(size, size) for size in (1, 99, 100, 101, 150, 151, 777)]
+    texts += [None, "ÉCOLE, “Zorgle”! bade-bade"]
+
+    def score(text):
+        words = re.findall(r"[^\W_]+", (text or "").lower())
+        starts = {min(at, len(words) - 100) for at in range(0, len(words), 50) if len(words) > 100}
+        spans = [words, *(words[at : at + 100] for at in starts)]
+        return 1 / (1 + np.exp(-max(dense_features(span) @ weights for span in spans)))
+
+    model = ToxicityModel(term_hashes(pa.array(TERMS)), weights)
+    scored = score_toxicity(documents(spark, texts), model)
+    assert by_id(scored, "score") == pytest.approx(list(map(score, texts)))
+
+
+def test_the_gradient_is_that_of_the_dense_loss_with_its_penalties():
+    dice, training = np.random.default_rng(0), Training(pairing=0.7, sparsity=0.3)
+    groups = [[prose(100 * n + at, 90) for at in range(size)] for n, size in enumerate((30, 9, 9))]
+    toxic, weights = dice.integers(0, 2, 30), dice.random(len(TERMS) + 2)
+    docs, sentences, swapped = (np.array([dense_features(x.split()) for x in g]) for g in groups)
+
+    def loss(w):
+        fit = np.sum(np.logaddexp(0, docs @ w) - toxic * (docs @ w))
+        pairing = training.pairing * len(docs) * np.mean(((sentences - swapped) @ w) ** 2)
+        return fit + pairing + 0.05 * np.sum(w[:-1] ** 2) + training.sparsity * np.sum(w[:-2])
+
+    steps = 1e-6 * np.eye(len(weights))
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in steps]
+    hashes = term_hashes(pa.array(TERMS))
+    sparse = (toxicity._features(hashes, toxicity._whole(pa.array(texts))) for texts in groups)
+    assert toxicity._gradient(weights, *sparse, toxic, training) == pytest.approx(slopes, abs=1e-5)
+
+
+def test_every_one_of_very_many_insults_gets_a_weight(spark):
+    insults = [f"{number}zorgle" for number in range(1500)]
+    texts = [" ".join(insults[at % 100 :: 100]) for at in range(400)] + [prose(0, 15)] * 1200
+    known = labels(spark, [(at, int(at < 400)) for at in range(len(texts))])
+    model = train_toxicity(documents(spark, texts), known, Training(sparsity=0))
+    assert np.isin(term_hashes(pa.array(insults)), model.terms[model.weights[:-2] > 0]).all()
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity(documents(spark, []), labels(spark, []))
     assert by_id(score_toxicity(documents(spark, ["zorgle", ""]), model), "predicted") == [0, 0]
