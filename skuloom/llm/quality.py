@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 from skuloom.functions.sql import let, literal, summarize
 from skuloom.llm.columns import with_fields, with_lookup
-from skuloom.llm.quantiles import RELATIVE_ERROR, quantiles, sketch
+from skuloom.llm.quantiles import RELATIVE_ERROR, condense, quantiles, sketch
 from skuloom.operators.skew import lookup
 from skuloom.scratch import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 FENCE_REACH = 3.0
-MIN_GROUP_DOCS = 100
+PRIOR_DOCS = 20
 
 
 class Signal(NamedTuple):
-    """A ratio of the counts. Its spread is taken as ``resolution`` where nearly all texts agree."""
+    """A ratio of the counts. ``resolution`` stands in for its spread where a sketch shows none."""
 
     formula: str
     resolution: float
@@ -111,7 +111,7 @@ def sketch_signals(measured: DataFrame) -> DataFrame:
 
 
 def fit_limits(
-    sketches: DataFrame, reach: float = FENCE_REACH, min_docs: int = MIN_GROUP_DOCS
+    sketches: DataFrame, reach: float = FENCE_REACH, prior_docs: int = PRIOR_DOCS
 ) -> DataFrame:
     """Per language and source, ``limits`` that map each signal to its ``low`` and ``high``.
 
@@ -119,29 +119,27 @@ def fit_limits(
     clean source loses nothing. That range is estimated from the median and the quartile nearer to
     it, which stay among the clean texts even if a third is junk, on one side or on both.
 
-    A source with fewer than ``min_docs`` distinct texts takes the merged sketch of its language,
-    and so small a language takes that of the corpus.
+    Every source's sketch is merged with ``prior_docs`` values that are spread like its language's,
+    and every language's with as many of the corpus. So a small source leans on its language.
     """
-    stored, levels = materialize(sketches), None
+    stored = materialize(sketches)
+    blended, wider = stored, ["signal"]
+    for level in ("lang", "source"):
+        keys = [*wider, level]
+        groups = stored.select(keys).distinct()
+        prior = lookup(groups, condense(blended, wider, prior_docs), wider, "inner")
+        blended, wider = stored.select(*keys, "bucket", "n").unionByName(prior), keys
     # The sketch rounds both ends of a gap, which must not make a narrow one look narrower still.
-    gap = f"least(median - q1, q3 - median) + {2 * RELATIVE_ERROR}D * median"
-    radius = f"{_QUARTILE_TO_DECILE}D * ({gap})"
-    usual = f"struct(n, median - {radius} AS low, median + {radius} AS high)"
-    for level, keys in (("own", ["lang", "source"]), ("language", ["lang"]), ("corpus", [])):
-        keys = [*keys, "signal"]
-        ranges = quantiles(stored, keys, q1=0.25, median=0.5, q3=0.75)
-        ranges = ranges.selectExpr(*keys, f"{usual} AS {level}")
-        levels = ranges if levels is None else lookup(levels, ranges, keys)
+    radius = f"{_QUARTILE_TO_DECILE}D * (gap + {2 * RELATIVE_ERROR}D * median)"
     floors = ", ".join(f"'{name}', {signal.resolution}D" for name, signal in SIGNALS.items())
-    chosen = levels.selectExpr(
-        "lang",
-        "source",
-        "signal",
-        f"IF(own.n >= {min_docs}, own, IF(language.n >= {min_docs}, language, corpus)) AS usual",
-        f"{reach}D * greatest(usual.high - usual.low, map({floors})[signal]) AS margin",
+    fences = quantiles(blended, keys, q1=0.25, median=0.5, q3=0.75).selectExpr(
+        "*",
+        "least(median - q1, q3 - median) AS gap",
+        f"{radius} AS radius",
+        f"radius + {reach}D * (2 * radius + IF(gap > 0, 0, map({floors})[signal])) AS margin",
     )
-    entry = "struct(signal, struct(usual.low - margin AS low, usual.high + margin AS high))"
-    return summarize(chosen, ["lang", "source"], limits=f"map_from_entries(collect_list({entry}))")
+    entry = "struct(signal, struct(median - margin AS low, median + margin AS high))"
+    return summarize(fences, ["lang", "source"], limits=f"map_from_entries(collect_list({entry}))")
 
 
 def apply_limits(measured: DataFrame, limits: DataFrame) -> DataFrame:

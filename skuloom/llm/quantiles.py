@@ -30,14 +30,22 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarize(sketches, [*keys, "bucket"], n="sum(n)")
 
 
+def condense(sketches: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Per key, a sketch of just ``size`` values, which stand at evenly spaced quantiles."""
+    share = "floor(({}) * {} / total + 0.5D)".format
+    picked = f"{share('reached', size)} - {share('reached - n', size)} AS n"
+    return _ranked(sketches, keys).selectExpr(*keys, "bucket", picked).where("n > 0")
+
+
 def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
     """Per key: the number of values ``n``, and each named quantile within ``RELATIVE_ERROR``."""
+    middle = f"2 * pow({_GROWTH}, bucket) / (1 + {_GROWTH})"
+    picks = {x: f"min(IF(reached >= {q}D * total, {middle}, NULL))" for x, q in shares.items()}
+    return summarize(_ranked(sketches, keys), keys, n="max(total)", **picks)
+
+
+def _ranked(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     group = f"PARTITION BY {', '.join(keys)}"
-    ranked = merge(sketches, keys).selectExpr(
-        *keys,
-        f"2 * pow({_GROWTH}, bucket) / (1 + {_GROWTH}) AS middle",
-        f"sum(n) OVER ({group} ORDER BY bucket) AS reached",
-        f"sum(n) OVER ({group}) AS n",
+    return merge(sketches, keys).selectExpr(
+        "*", f"sum(n) OVER ({group} ORDER BY bucket) AS reached", f"sum(n) OVER ({group}) AS total"
     )
-    picks = {name: f"min(IF(reached >= {q}D * n, middle, NULL))" for name, q in shares.items()}
-    return summarize(ranked, keys, n="max(n)", **picks)

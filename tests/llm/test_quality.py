@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from math import ceil, log
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -68,7 +69,7 @@ def test_limits_follow_the_source_and_small_ones_borrow_from_their_language(spar
         for at in range(size)
     ]
     rows += [*[document(-1, None)] * 2, document(-2, "too short")]
-    verdicts = quality.quality_verdicts(with_extra(documents(spark, rows), "kept"), min_docs=10)
+    verdicts = quality.quality_verdicts(with_extra(documents(spark, rows), "kept"), prior_docs=10)
     assert tuples(verdicts.where("NOT kept"), "doc_id", "outliers") == [
         (-1, []),
         (-1, []),
@@ -79,6 +80,68 @@ def test_limits_follow_the_source_and_small_ones_borrow_from_their_language(spar
     assert not re.search("Python|Arrow|Pandas", plan_of(verdicts))
 
 
+def test_like_sources_fare_alike_at_any_size(spark):
+    sizes = {"news": 500, "fewer": 99, "more": 100, "small": 30}
+    rows = [
+        document(at, prose(at, 60).replace(" ", " " if source == "news" else " #"), source=source)
+        for source, size in sizes.items()
+        for at in range(size)
+    ]
+    kept = quality.quality_verdicts(documents(spark, rows)).where("kept")
+    assert dict(kept.groupBy("source").count().collect()) == sizes
+
+
+def brute_force_verdicts(rows, reach, prior=quality.PRIOR_DOCS):
+    """Each row's ``kept``, from sorted lists of values that are rounded as the sketch does."""
+    growth = (1 + quantiles.RELATIVE_ERROR) / (1 - quantiles.RELATIVE_ERROR)
+
+    def signals(text):
+        words, chars, symbols, doubled, repeated, _ = counts_of(text)
+        lines = sum(bool(line.strip()) for line in text.split("\n"))
+        capitals = sum(map(str.isupper, text))
+        return chars / words, symbols / words, capitals / chars, doubled / lines, repeated / words
+
+    def quantile(values, share):
+        return sorted(values)[ceil(share * len(values) - 1e-9) - 1]
+
+    def condensed(values):
+        return [quantile(values, (at + 0.5) / prior) for at in range(prior)]
+
+    texts = {(x["lang"], x["source"], x["text"]) for x in rows if not counts_of(x["text"])[-1]}
+    measured, kept = {text: signals(text[2]) for text in texts}, set(texts)
+    for at, signal in enumerate(quality.SIGNALS.values()):
+        rounded = {
+            text: 2 * growth ** ceil(log(max(values[at], 1e-9), growth)) / (1 + growth)
+            for text, values in measured.items()
+        }
+        for group in {text[:2] for text in texts}:
+            values = list(rounded.values())
+            for depth in (1, 2):
+                own = [value for text, value in rounded.items() if text[:depth] == group[:depth]]
+                values = own + condensed(values)
+            q1, median, q3 = (quantile(values, share) for share in (0.25, 0.5, 0.75))
+            gap = min(median - q1, q3 - median)
+            radius = 1.9 * (gap + 0.01 * median)
+            margin = radius + reach * (2 * radius + signal.resolution * (gap == 0))
+            for text in (text for text in texts if text[:2] == group):
+                excess = measured[text][at] - median
+                if excess > margin or signal.bad_when_low and -excess > margin:
+                    kept.discard(text)
+    return [(x["lang"], x["source"], x["text"]) in kept for x in rows]
+
+
+def test_verdicts_equal_brute_force(spark):
+    dice, rows = random.Random(0), []
+    for at in range(400):
+        lines = [prose(f"{at} {dice.randrange(40)}", 12) for _ in range(dice.randint(4, 9))]
+        text = "\n".join(lines).replace("ba", "Ba").replace(" ", " $", dice.randrange(9))
+        source = dice.choices(["hot", "a", None, "rare"], [20, 8, 4, 1])[0]
+        rows.append(document(at, text, dice.choice(["en", "en", None]), source))
+    expected = brute_force_verdicts(rows, reach=0.2)
+    assert 100 < sum(expected) < 300
+    assert by_id(quality.quality_verdicts(documents(spark, rows), reach=0.2), "kept") == expected
+
+
 def test_junk_does_not_widen_the_limits_of_its_source(spark):
     # Made-up junk: prose that is corrupted with symbols, run together or chopped up.
     tagged = [prose(seed, 80).replace(" ", " #") for seed in range(60)]
