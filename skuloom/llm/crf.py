@@ -6,13 +6,15 @@ token has one feature per template, given as a row of the emission weights.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 
 from skuloom.llm.words import expand_ranges, offsets_of
 
-_SEQUENCES_PER_SWEEP = 512
+_BLOCK_TOKENS = 256
+_BLOCKS_PER_SWEEP = 512
 _SEQUENCES_PER_UPDATE = 48
 
 
@@ -25,26 +27,59 @@ def emission_scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return scores
 
 
-def viterbi(scores: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The best label of each token. Sequences of like length advance together, a token per step."""
-    labels = np.zeros(len(scores), np.int64)
-    longest_first = np.argsort(-np.diff(bounds), kind="stable")
-    for first in range(0, len(longest_first), _SEQUENCES_PER_SWEEP):
-        steps = _steps(bounds, longest_first[first : first + _SEQUENCES_PER_SWEEP])
-        best: list[np.ndarray] = []
-        for tokens in steps:
-            here = np.ascontiguousarray(scores.take(tokens, axis=0).T)
-            if best:
-                here += (best[-1][:, None, : len(tokens)] + transitions[:, :, None]).max(axis=0)
-            best.append(here)
-        following = np.empty(0, np.int64)
-        for tokens in reversed(steps):
-            here = best.pop()
-            here[:, : len(following)] += transitions.take(following, axis=1)
-            labels[tokens] = following = here.argmax(axis=0)
+def viterbi(
+    scores: np.ndarray, transitions: np.ndarray, bounds: np.ndarray, block: int = _BLOCK_TOKENS
+) -> np.ndarray:
+    """The best label of each token. Blocks of like length advance together, a token per step.
+
+    A long sequence is cut into blocks that first start from a guess. A block is redone whenever
+    its neighbour's edge has moved, until none does. Paths soon forget where they began (Maleki,
+    Musuvathi and Mytkowicz 2014), so the second pass nearly always confirms all edges.
+    """
+    owners, numbers = expand_ranges(np.zeros_like(bounds[1:]), -(-np.diff(bounds) // block))
+    cuts = np.append(bounds[owners] + block * numbers, len(scores))
+    continues = np.append(numbers > 0, False)
+    best, labels = np.zeros_like(scores), np.zeros(len(scores), np.int64)
+
+    def relative(tokens: np.ndarray) -> np.ndarray:
+        return best[tokens] - best[tokens].max(axis=1, keepdims=True)
+
+    stale = np.arange(len(owners))
+    while len(stale):
+        edges = relative(cuts[stale + 1] - 1)
+        for blocks, steps in _sweeps(cuts, stale):
+            before = relative(steps[0] - 1).T
+            for tokens in steps:
+                entry = (before[:, None, : len(tokens)] + transitions[:, :, None]).max(axis=0)
+                if tokens is steps[0]:
+                    entry[:, ~continues[blocks]] = 0
+                before = np.add(entry, scores.take(tokens, axis=0).T, order="C")
+                best[tokens] = before.T
+        moved = stale[~np.isclose(relative(cuts[stale + 1] - 1), edges, 0, 1e-3).all(axis=1)]
+        stale = moved[continues[moved + 1]] + 1
+
+    stale = np.arange(len(owners))
+    while len(stale):
+        edges = labels[cuts[stale]]
+        for blocks, steps in _sweeps(cuts, stale):
+            after = labels.take(cuts[blocks + 1], mode="clip")
+            onward = np.where(continues[blocks + 1], transitions.take(after, axis=1), 0)
+            for tokens in reversed(steps):
+                here = best.take(tokens, axis=0).T + onward[:, : len(tokens)]
+                labels[tokens] = chosen = here.argmax(axis=0)
+                onward[:, : len(tokens)] = transitions.take(chosen, axis=1)
+        moved = stale[labels[cuts[stale]] != edges]
+        stale = moved[continues[moved]] - 1
     return labels
 
 
+def _sweeps(cuts: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    longest_first = blocks[np.argsort(-np.diff(cuts)[blocks], kind="stable")]
+    for first in range(0, len(blocks), _BLOCKS_PER_SWEEP):
+        together = longest_first[first : first + _BLOCKS_PER_SWEEP]
+        yield together, _steps(cuts, together)
+
+
 def marginals(
     scores: np.ndarray, transitions: np.ndarray, bounds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

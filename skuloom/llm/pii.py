@@ -27,26 +27,25 @@ PATTERNS = {
     "card": re.compile(r"([0-9](?:[ -]?[0-9])+)"),
     "phone": re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"),
 }
-_MIN_CUE_COUNT = 8
-_MAX_CUES = 2_000
 
 Span = tuple[str, int, int]
 
 
 def train_tagger(
-    examples: DataFrame, max_examples: int = 10_000, max_chars: int = 2_000
+    examples: DataFrame, max_examples: int = 10_000, max_chars: int = 2_000, min_cue_count: int = 8
 ) -> SimpleNamespace:
     """Fit the CRF on rows of ``text`` and ``spans`` (kind, start, end; in code points).
 
     It is fitted in one place on at most ``max_examples`` rows of up to ``max_chars``, chosen by a
-    hash. Null texts are empty, null spans are none, and without examples it tags nothing.
+    hash. Null texts are empty, null spans are none, and without examples it tags nothing. Every
+    word that stands ``min_cue_count`` times in or just before a span is known by name.
     """
     lines = examples.select(text_of("text").alias("text"), "spans")
     chosen = lines.where(F.length("text") <= max_chars).orderBy(F.xxhash64("text", "spans"))
     table = chosen.limit(max_examples).toArrow()
     tokens = tokenize(table["text"].combine_chunks())
     kinds, labels = _labels(tokens, table["spans"].to_pylist())
-    cues = _cues(tokens, labels)
+    cues = _cues(tokens, labels, min_cue_count)
     rows, features, n_features = [], [], 1
     for codes, size in feature_codes(tokens, cues):
         # Codes that no example has share row 0, whose weights stay zero.
@@ -67,7 +66,8 @@ def find_personal_data(docs: DataFrame, tagger: SimpleNamespace) -> DataFrame:
 
     All pattern matches are kept. The tagger reads every line whole, and adds the spans that overlap
     no match; those of a pattern's kind must pass its test too, such as the Luhn check. Null and
-    empty texts have no spans, every row is returned, and an existing ``spans`` column is replaced.
+    empty texts have no spans, and very long ones are read whole. Every row is returned, repeated
+    ones too, so none for an empty table. An existing ``spans`` column is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     fields = "spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, by_pattern: BOOLEAN>>"
@@ -93,13 +93,13 @@ def _labels(tokens: Tokens, spans: list[list[dict] | None]) -> tuple[list[str],
     return kinds, labels
 
 
-def _cues(tokens: Tokens, labels: np.ndarray) -> pa.Array:
-    """The words that most often stand in a span or just before one."""
+def _cues(tokens: Tokens, labels: np.ndarray, min_count: int) -> pa.Array:
+    """The words that often stand in a span or just before one, the most frequent first."""
     near = np.logical_or.reduce([np.roll(labels > 0, -ahead) for ahead in range(4)])
     words = pc.utf8_lower(tokens.words.dictionary_decode().filter(near))
     counted = words.filter(pc.utf8_is_alpha(words)).value_counts()
-    frequent = counted.filter(pc.greater_equal(counted.field("counts"), _MIN_CUE_COUNT))
-    return frequent.sort("descending", by="counts").field("values")[:_MAX_CUES]
+    frequent = counted.filter(pc.greater_equal(counted.field("counts"), min_count))
+    return frequent.sort("descending", by="counts").field("values")
 
 
 def _spans(tagger: SimpleNamespace, texts: pa.Array) -> list[list]:

@@ -21,6 +21,9 @@ _SPACED_SHAPES = 128 + 6 * 6
 _SHAPES = 2 * _SPACED_SHAPES
 _REACH = 3
 
+# Cue words are folded into this many codes, so that any number of them gives a model of one size.
+_CUE_CODES = 4096
+
 
 class Tokens(NamedTuple):
     """Runs of letters and digits, and single symbols, with their places in code points."""
@@ -53,8 +56,9 @@ def feature_codes(tokens: Tokens, cues: pa.Array) -> Iterator[tuple[np.ndarray,
     distinct, numbers = tokens.words.dictionary, tokens.words.indices.to_numpy()
     glued = tokens.starts == np.roll(tokens.ends, 1)
     shape = _around(_shapes(distinct)[numbers] + _SPACED_SHAPES * glued, tokens.line_bounds)
-    known = pc.index_in(pc.utf8_lower(distinct), cues).fill_null(-1).to_numpy() + 1
-    cue, n_cues = _around(known[numbers], tokens.line_bounds), len(cues) + 1
+    listed = pc.index_in(pc.utf8_lower(distinct), cues).fill_null(-1).to_numpy()
+    known = np.where(listed < 0, 0, 1 + listed % _CUE_CODES)
+    cue, n_cues = _around(known[numbers], tokens.line_bounds), min(len(cues), _CUE_CODES) + 1
     for offset in range(-2, 3):
         yield shape[offset], _SHAPES
     for left, right in ((-1, 0), (0, 1), (-2, 0), (0, 2)):
