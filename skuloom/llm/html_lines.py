@@ -42,6 +42,10 @@ _FURNITURE_WORD = re.compile(
     r"|tags|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|signup|login"
     r"|comments?|commentlist|reply|replies|respond|discussion|disqus)\b"
 )
+# After a first class that names content and nothing else, the others are mere modifiers.
+_CONTENT_CLASS = re.compile(
+    r"(?:(?:article|content|entry|main|post|story)(?:[-_]+(?:body|text))?[-_]*)+\s", re.IGNORECASE
+)
 _LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -49,12 +53,16 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Block:
-    """A block element, which holds the lines ``first:end``, and what marks it as furniture."""
+    """A block element, which holds the lines ``first:end``.
+
+    It is ``furniture`` if its tag or role says so, and ``suspect`` if only its name suggests that.
+    """
 
     tag: str
     classes: str
     parent: Block | None
-    furniture: str
+    furniture: bool
+    suspect: bool
     first: int
     end: int = 0
 
@@ -69,6 +77,7 @@ class Line(NamedTuple):
     text: str
     n_tags: int
     link_share: float
+    suspect_share: float
     block: Block
 
 
@@ -77,6 +86,7 @@ class _Open(NamedTuple):
     block: Block
     silent: bool
     link: bool
+    suspect: bool
 
 
 def parse_lines(html: str) -> tuple[list[Line], list[Block]]:
@@ -91,11 +101,11 @@ class _LineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[Line] = []
-        self.blocks = [Block("", "", None, "", 0)]
-        self._stack = [_Open("", self.blocks[0], False, False)]
+        self.blocks = [Block("", "", None, False, False, 0)]
+        self._stack = [_Open("", self.blocks[0], False, False, False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._n_tags = self._link_chars = 0
+        self._n_tags = self._link_chars = self._suspect_chars = 0
 
     def feed(self, data: str) -> None:
         # Python refuses to convert a number of thousands of digits, and no character has one.
@@ -111,15 +121,15 @@ class _LineParser(HTMLParser):
         while is_block and self._stack[-1].block.tag in ("p", *_ENDS_OPEN.get(tag, ())):
             self._pop()
         outer, named = self._stack[-1], {name: value or "" for name, value in attrs}
-        furniture = _furniture(tag, named)
+        furniture = tag in _FURNITURE_TAGS or named.get("role", "").lower() in _FURNITURE_ROLES
         silent = outer.silent or tag in _SILENT_TAGS or _is_hidden(tag, named)
-        block = outer.block
+        block, suspect = outer.block, _has_furniture_name(tag, named)
         if is_block:
-            block = Block(tag, named.get("class", ""), block, furniture, len(self.lines))
+            block = Block(tag, named.get("class", ""), block, furniture, suspect, len(self.lines))
             self.blocks.append(block)
-        elif furniture and block.tag != "pre" and not self._open_tags["code"]:
-            silent = True
-        self._stack.append(_Open(tag, block, silent, outer.link or "href" in named))
+        in_code = block.tag == "pre" or self._open_tags["code"]
+        inline = outer.suspect or (furniture or suspect) and not (is_block or in_code)
+        self._stack.append(_Open(tag, block, silent, outer.link or "href" in named, inline))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -131,10 +141,13 @@ class _LineParser(HTMLParser):
             self._end_line()
 
     def handle_data(self, data: str) -> None:
-        if not self._stack[-1].silent:
+        inner = self._stack[-1]
+        if not inner.silent:
             self._pieces.append(data)
-            if self._stack[-1].link:
-                self._link_chars += len("".join(data.split()))
+            if inner.link or inner.suspect:
+                chars = len("".join(data.split()))
+                self._link_chars += chars * inner.link
+                self._suspect_chars += chars * inner.suspect
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` like a browser; the base class raises on keywords it does not know."""
@@ -158,25 +171,20 @@ class _LineParser(HTMLParser):
     def _end_line(self) -> None:
         if words := "".join(self._pieces).split():
             text = " ".join(words)
-            link_share = self._link_chars / (len(text) - len(words) + 1)
-            self.lines.append(Line(text, self._n_tags, link_share, self._stack[-1].block))
+            chars = len(text) - len(words) + 1
+            shares = self._link_chars / chars, self._suspect_chars / chars
+            self.lines.append(Line(text, self._n_tags, *shares, self._stack[-1].block))
             self._n_tags = 0
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._suspect_chars = [], 0, 0
 
 
-def _furniture(tag: str, attributes: dict[str, str]) -> str:
-    """The tag, role or word that marks an element as not belonging to the article, if any."""
-    if tag in _FURNITURE_TAGS:
-        return tag
-    if (role := attributes.get("role", "").lower()) in _FURNITURE_ROLES:
-        return role
+def _has_furniture_name(tag: str, attributes: dict[str, str]) -> bool:
     # The id of a heading is made from its words, so it says nothing about its purpose.
     names = attributes.get("class", "") + " " + attributes.get("id", "") * (tag not in PROSE_TAGS)
-    if names == " " or tag in ("html", "body", "main"):
-        return ""
+    if names == " " or tag in ("html", "body", "main") or _CONTENT_CLASS.match(names):
+        return False
     parts = _NAME_PART.findall(_LAYOUT_CLASS.sub("", names))
-    word = _FURNITURE_WORD.search(" ".join(parts).lower())
-    return word[0] if word else ""
+    return bool(_FURNITURE_WORD.search(" ".join(parts).lower()))
 
 
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:

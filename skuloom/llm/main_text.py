@@ -1,13 +1,15 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han 2010).
 
 Each line's ratio of text to tags is smoothed along the page, and the lines are clustered into a
-dense and a sparse kind. The content is the element in which the dense text lies, so that the
-headings and short paragraphs among it are kept too.
+dense and a sparse kind. This is done twice. A narrow blur shows where the dense text lies. A blur
+as wide as that region then lifts the headings, lists and short paragraphs in it, and the dense
+cluster is the result. Markup only weighs the ratios.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +17,15 @@ from pyspark.sql import DataFrame
 
 from skuloom.llm.columns import in_batches, text_of, with_fields
 from skuloom.llm.html_lines import LIST_TAGS, PROSE_TAGS, Block, Line, parse_lines
+from skuloom.llm.words import offsets_of
 
 SMOOTHING_LINES = 1.5
 
-_MENU_LINK_SHARE = 0.7
-_WEIGHT_OUTSIDE_ARTICLE = 0.05
+_MOSTLY = 0.7
+_SENTENCE_CHARS = 80
+_WEIGHT_OF_SUSPECTS = 0.05
+_WEIGHT_OUTSIDE_ARTICLE = 0.02
+_WEIGHT_OUTSIDE_REGION = 0.2
 _WEIGHT_UNDER_TITLE = 4
 _COMPANION_SHARE = 0.25
 
@@ -30,7 +36,8 @@ def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_LINES) -> DataF
     Character references are decoded, and white space within a block becomes one space. A null or
     empty page, or one with nothing but furniture, gives the empty text. Broken markup is read as
     far as it goes, and pages of any length are read whole. Of equally dense regions the first
-    wins. Every row is returned, repeated ones too, and columns with those two names are replaced.
+    wins. Every row is returned, repeated ones too, so none for an empty table. Columns with those
+    two names are replaced.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")
@@ -45,25 +52,40 @@ def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_LINES) -> DataF
 
 def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     lines, blocks = parse_lines(html)
-    if not lines:
-        return ""
     chars = np.array([len(line.text) * (1.01 - line.link_share) for line in lines])
-    weights = _weights(lines, blocks, chars)
-    ratios = weights * chars / np.maximum([line.n_tags for line in lines], 1)
-    density = np.log1p(smooth(ratios, sigma))
-    usable = weights > 0
-    if not usable.any():
+    weights = _weights_by_tags(lines, blocks, chars)
+    if not weights.any():
         return ""
-    dense = usable & (density >= min(two_means_threshold(density), density[usable].max()))
-    content = usable & _regions(lines, np.where(dense, weights * chars, 0), usable)
+    ratios = chars / np.maximum([line.n_tags for line in lines], 1)
+    weights *= _weights_by_names(lines, blocks, weights * chars)
+    dense = dense_lines(ratios, weights, sigma)
+    region = _regions(lines, np.where(dense, weights * chars, 0), weights > 0)
+    first, last = np.flatnonzero(region)[[0, -1]]
+    weights[~region] *= _WEIGHT_OUTSIDE_REGION
+    content = dense_lines(ratios, weights, sigma + last - first, bare_lines=len(lines))
     return "\n".join(lines[at].text for at in np.flatnonzero(content))
 
 
+def dense_lines(
+    ratios: np.ndarray, weights: np.ndarray, sigma: float, bare_lines: int = 0
+) -> np.ndarray:
+    """Which lines fall into the upper cluster of the smoothed ratios, on a logarithmic scale.
+
+    ``bare_lines`` of markup without text join the lower cluster, so that a page which is all
+    content is not split in two.
+    """
+    density = weights * np.log1p(smooth(weights * ratios, sigma))
+    threshold = two_means_threshold(np.append(density, np.zeros(bare_lines)))
+    return (density >= threshold) & (weights > 0)
+
+
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
-    """A Gaussian blur, with zeros beyond both ends."""
+    """A Gaussian blur, with zeros beyond both ends. The Fourier transform keeps a wide one fast."""
     radius = int(np.ceil(3 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
-    return np.convolve(values, kernel / kernel.sum())[radius:-radius]
+    size = 1 << (len(values) + 2 * radius).bit_length()
+    blurred = np.fft.irfft(np.fft.rfft(values, size) * np.fft.rfft(kernel / kernel.sum(), size))
+    return blurred[radius : radius + len(values)]
 
 
 def two_means_threshold(values: np.ndarray) -> float:
@@ -74,11 +96,12 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[1 + separation.argmax()] if len(lower) else ordered[0]
 
 
-def _weights(lines: list[Line], blocks: list[Block], chars: np.ndarray) -> np.ndarray:
+def _weights_by_tags(lines: list[Line], blocks: list[Block], chars: np.ndarray) -> np.ndarray:
     """How far each line's text counts: not at all in furniture, little outside a marked article."""
-    weights = np.array([float(not _is_menu_item(line)) for line in lines])
-    titles = np.array([line.block.tag == "h1" for line in lines])
-    articles = [x for x in blocks if x.tag in ("article", "main") and not x.furniture]
+    weights = np.ones(len(lines))
+    titles = np.array([line.block.tag == "h1" for line in lines], bool)
+    unmarked = (block for block in blocks if not (block.furniture or block.suspect))
+    articles = [block for block in unmarked if block.tag in ("article", "main")]
     in_article, around_articles = np.zeros(len(lines), bool), set()
     for article in articles:
         in_article[article.lines] = True
@@ -100,12 +123,53 @@ def _weights(lines: list[Line], blocks: list[Block], chars: np.ndarray) -> np.nd
         if not wraps_article:
             weights[own] = 0
     if weights[in_article].any():
-        weights[~in_article] *= _WEIGHT_OUTSIDE_ARTICLE
+        own_titles = titles & ~titles[in_article].any()
+        weights[~in_article & ~own_titles] *= _WEIGHT_OUTSIDE_ARTICLE
     return weights
 
 
-def _is_menu_item(line: Line) -> bool:
-    return line.link_share >= _MENU_LINK_SHARE and line.block.tag not in PROSE_TAGS
+def _weights_by_names(lines: list[Line], blocks: list[Block], chars: np.ndarray) -> np.ndarray:
+    """Menus and suspect elements count little, unless one holds the page's only text."""
+    doubted = _menu_items(lines) | [line.suspect_share >= _MOSTLY for line in lines]
+    titles = np.array([line.block.tag == "h1" for line in lines])
+    body = np.where(doubted | titles, 0, chars)
+    before, titles_before = offsets_of(np.ceil(body)), offsets_of(titles)
+    held = {block: before[block.end] - before[block.first] for block in blocks if block.suspect}
+
+    def under(suspects: Iterable[Block]) -> np.ndarray:
+        depth = np.zeros(len(lines) + 1, int)
+        for block in suspects:
+            depth[[block.first, block.end]] += 1, -1
+        return np.cumsum(depth)[:-1] > 0
+
+    def wraps_article(block: Block) -> bool:
+        titled = titles_before[block.end] > titles_before[block.first]
+        return titled and bool(2 * held[block] > before[-1] or _article_around(block))
+
+    suspects = [block for block in held if not wraps_article(block)]
+    most = max((held[block] for block in suspects), default=0)
+    if body[~under(suspects)].sum() < min(_SENTENCE_CHARS, _WEIGHT_OF_SUSPECTS * most):
+        weighty = [block for block in suspects if held[block] >= _COMPANION_SHARE * most]
+        first_end = min(block.end for block in weighty)
+        suspects = set(suspects) - {block for block in weighty if block.first < first_end}
+    return np.where(doubted | under(suspects), _WEIGHT_OF_SUSPECTS, 1)
+
+
+def _menu_items(lines: list[Line]) -> np.ndarray:
+    """Lines that are mostly a link, except list items among plain ones or between paragraphs."""
+    containers: dict[Block, Block] = {}
+    linked = np.array([x.link_share >= _MOSTLY and x.block.tag not in PROSE_TAGS for x in lines])
+    plain_lists = {line.block.parent for line, link in zip(lines, linked, strict=True) if not link}
+    paragraphs: dict[Block, list[int]] = defaultdict(list)
+    for at, line in enumerate(lines):
+        if line.block.tag in PROSE_TAGS:
+            paragraphs[_container(line.block, containers)].append(at)
+    for at in np.flatnonzero(linked):
+        block = lines[at].block
+        if block.tag in LIST_TAGS or block.tag == "td":
+            around = paragraphs[_container(block, containers)] or [at]
+            linked[at] = not (around[0] < at < around[-1] or block.parent in plain_lists)
+    return linked
 
 
 def _regions(lines: list[Line], dense_chars: np.ndarray, usable: np.ndarray) -> np.ndarray:

@@ -1,7 +1,9 @@
 """Article extraction from made-up pages in several layouts, and from broken markup."""
 
 import html
+import math
 import re
+from statistics import pvariance
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,7 +11,14 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from skuloom.llm import jobs
-from skuloom.llm.main_text import extract_main_text, main_text, smooth, two_means_threshold
+from skuloom.llm.html_lines import parse_lines
+from skuloom.llm.main_text import (
+    dense_lines,
+    extract_main_text,
+    main_text,
+    smooth,
+    two_means_threshold,
+)
 from tests.llm.corpus import prose, with_extra
 from tests.support import frame, tuples
 
@@ -36,6 +45,11 @@ LAYOUTS = {
         <tr><td>(c) Site</table>""",
     "title apart": f"<div>{OTHER}</div>{LINKS}<div><h1>Title</h1><div>{BODY}</div></div>",
     "inside a form": f"<form><nav>{LINKS}</nav><div><h1>Title</h1>{BODY}</div></form>",
+    "modifier after the title": f'{LINKS}<h1>Title</h1><article class="post comments-open">{BODY}',
+    "modifier inside": f'<article><h1>Title</h1><div class="entry-content share-enabled">{BODY}',
+    "misleading name": f"""<div class="cookies">{OTHER}</div>{LINKS}
+        <div class="wide sidebar-right"><h2>Title</h2><div class="ad">{OTHER}</div>{BODY}</div>
+        <div class="comments"><p>{prose(3, 200)}</div>""",
     "unclosed menu": f"<nav>{LINKS}<article><h1>Title</h1>{BODY}{LINKS}",
 }
 
@@ -56,6 +70,53 @@ def test_much_text_under_many_tags_loses_to_dense_text():
     assert main_text(f"<div>{tagged}</div><div><p>{FIRST}</p></div>") == FIRST
 
 
+def test_links_inside_the_article_keep_their_words():
+    items = '<ul><li><a href="/a">A source</a><li><a href="/b">Another</a></ul>'
+    page = f"""{LINKS}<article><p>{FIRST} <a class="related-link" href="/">in passing</a> too</p>
+        {items}<p><span class="advert">Buy now</span></p><p>{SECOND}</p></article>"""
+    assert main_text(page) == f"{FIRST} in passing too\nA source\nAnother\n{SECOND}"
+
+
+def plain_selection(ratios, weights, sigma, bare_lines=0):
+    """Smoothing and clustering, one line at a time."""
+    reach = range(-math.ceil(3 * sigma), math.ceil(3 * sigma) + 1)
+    bell = {step: math.exp(-0.5 * (step / sigma) ** 2) for step in reach}
+    weighted = list(enumerate(weight * ratio for weight, ratio in zip(weights, ratios)))
+    density = [
+        weight * math.log1p(sum(bell.get(i - at, 0) * x for i, x in weighted) / sum(bell.values()))
+        for at, weight in enumerate(weights)
+    ]
+    values = sorted(density + [0.0] * bare_lines)
+    cut = min(
+        range(1, len(values)),
+        key=lambda cut: sum(len(part) * pvariance(part) for part in (values[:cut], values[cut:])),
+    )
+    return [value >= values[cut] for value in density]
+
+
+@pytest.mark.parametrize(("sigma", "bare_lines"), [(1.5, 0), (9, 40)])
+def test_the_dense_cluster_equals_a_plain_version(sigma, bare_lines):
+    dice = np.random.default_rng(0)
+    for _ in range(10):
+        ratios, weights = dice.lognormal(2, 2, 40), dice.choice([1, 1, 0.2, 0.05], 40)
+        found = dense_lines(ratios, weights, sigma, bare_lines)
+        assert found.tolist() == plain_selection(ratios, weights, sigma, bare_lines)
+
+
+def test_a_page_needs_its_smoothing_and_its_clustering():
+    page = f'<div><h1>Title</h1><div class="ad">{OTHER}</div>{BODY}</div>'
+    lines, _ = parse_lines(page)
+    ratios = [len(line.text) * (1 - line.link_share) / line.n_tags for line in lines]
+    weights = [0.05 if line.text == OTHER else 1 for line in lines]
+
+    def text(sigma):
+        chosen = plain_selection(ratios, weights, sigma, len(lines))
+        return "\n".join(line.text for line, kept in zip(lines, chosen) if kept)
+
+    assert main_text(page) == text(sigma=len(lines)) == ARTICLE
+    assert text(sigma=0.01).count("\n") == 1 and OTHER in [line.text for line in lines]
+
+
 def test_smoothing_and_clustering():
     blurred = smooth(np.eye(21)[10], sigma=2)
     assert blurred.sum() == pytest.approx(1)
