@@ -1,14 +1,14 @@
 """Finding and removing passages of a benchmark in training documents.
 
 The benchmark's word windows are hashed and broadcast. Every window of every document is looked up
-there, and each hit is compared word by word. The documents are never shuffled.
+there, and each hit is compared word by word. No copy of the documents is written.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from skuloom.functions.sql import summarize
 from skuloom.functions.workers import arrow_function
-from skuloom.llm.columns import in_batches, text_of, unused_name, with_fields
+from skuloom.llm.columns import in_batches, text_of, unused_name, with_fields, with_lookup
 from skuloom.llm.words import as_lists, byte_roles, expand_ranges, scramble, split_words
 from skuloom.operators.sequences import running_sum, scan_all
 from skuloom.scratch import materialize
@@ -33,6 +34,7 @@ BROADCAST_BYTES = 16 << 20
 _WORD_BYTES = byte_roles(rb"[0-9a-z\x80-\xFF]")
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _FILTER_BITS = 22
+_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def find_leaks(
@@ -48,23 +50,30 @@ def find_leaks(
     ASCII punctuation are ignored. An item with fewer words must occur whole.
 
     Null and empty texts have no words, on either side. Every document row is returned, repeated
-    ones too, and texts of any length are scanned whole. Items with one id count as one. An item
-    without an id hits words but is not listed. A benchmark with more than ``broadcast_bytes`` of
-    text is taken in pieces of that size, with one pass over the documents for each.
+    ones too, so none for an empty table. Texts of any length are scanned whole. Items with one id
+    count as one. An item without an id hits words but is not listed. A benchmark with more than
+    ``broadcast_bytes`` of text is taken in pieces of that size, with one pass over the documents
+    for each. Only the hits are kept between passes, and joined to the documents in the last.
     """
     if window < 1:
         raise ValueError("window must be positive")
-    name = unused_name(docs)
-    found, index = docs, None
+    earlier, index = [], None
+    key = F.struct(*(F.xxhash64(F.lit(half), text_of("text")).alias(half) for half in "ab"))
     for items in _pieces(benchmark, broadcast_bytes):
-        earlier, index = index, docs.sparkSession.sparkContext.broadcast(_index(items, window))
-        if earlier is not None:
-            found = materialize(found)
-            earlier.destroy()
-        new = F.array(_hits(index))
-        merged = new if earlier is None else F.transform(new, lambda x: _merge(F.col(name), x))
-        found = found.withColumn(name, F.explode(merged))
-    return with_fields(found, _outcome(F.col(name))).drop(name)
+        if index is not None:
+            scanned = with_fields(docs.select(key.alias("key"), "text"), _hits(index))
+            leaking = scanned.where("size(hit_words) > 0").drop("text")
+            earlier.append(materialize(leaking.distinct()))
+            index.destroy()
+        index = docs.sparkSession.sparkContext.broadcast(_index(items, window))
+    name = unused_name(docs)
+    found = docs.withColumn(name, F.explode(F.array(_hits(index))))
+    if not earlier:
+        return with_fields(found, _outcome(F.col(name))).drop(name)
+    lists = {x: f"flatten(collect_list({x}))" for x in ("hit_words", "item_ids")}
+    table = materialize(summarize(reduce(DataFrame.union, earlier), ["key"], **lists))
+    merged = with_lookup(found, key, table, lambda hits: _outcome(_merge(hits, found[name])))
+    return merged.drop(name)
 
 
 def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -100,7 +109,7 @@ def _pieces(benchmark: DataFrame, limit: int) -> Iterator[pa.Table]:
         yield placed.where(f"reach > {start} AND reach <= {start + limit}").toArrow()
 
 
-def _index(items: pa.Table, window: int) -> SimpleNamespace:
+def _index(items: pa.Table, window: int, multiplier: int = _MULTIPLIER) -> SimpleNamespace:
     """The distinct windows, sorted by hash, with the place of their words and with their items."""
     words = split_words(pc.ascii_lower(items["text"].combine_chunks()), _WORD_BYTES)
     coded = words.values.dictionary_encode()
@@ -109,7 +118,7 @@ def _index(items: pa.Table, window: int) -> SimpleNamespace:
     owners, starts = expand_ranges(words.bounds[:-1], words.bounds[1:] - widths + (widths > 0))
     widths = widths[owners]
     hashes = np.zeros(len(starts), np.uint64)
-    for width, running in _window_hashes(ids, window):
+    for width, running in _window_hashes(ids, window, multiplier):
         hashes[widths == width] = running[starts[widths == width]]
     order = np.argsort(hashes)
     hashes, owners, starts, widths = (each[order] for each in (hashes, owners, starts, widths))
@@ -120,6 +129,7 @@ def _index(items: pa.Table, window: int) -> SimpleNamespace:
     return SimpleNamespace(
         vocabulary=coded.dictionary,
         ids=ids,
+        multiplier=multiplier,
         present=np.packbits(present),
         hashes=hashes[fresh],
         starts=starts[fresh].astype(np.int32),
@@ -131,13 +141,15 @@ def _index(items: pa.Table, window: int) -> SimpleNamespace:
     )
 
 
-def _window_hashes(ids: np.ndarray, widest: int) -> Iterator[tuple[int, np.ndarray]]:
+def _window_hashes(
+    ids: np.ndarray, widest: int, multiplier: int
+) -> Iterator[tuple[int, np.ndarray]]:
     """For each width in turn, the hash of the window at every place. ``ids`` ends in padding."""
     mixed = scramble(ids.astype(np.uint64))
     running = np.zeros(len(ids) - widest, np.uint64)
     for step in range(widest):
         running += mixed[step : step + len(running)]
-        running *= np.uint64(0x9E3779B97F4A7C15)
+        running *= np.uint64(multiplier)
         yield step + 1, running
 
 
@@ -162,7 +174,7 @@ def _scan(index: SimpleNamespace, texts: pa.Array) -> list:
     ids, present = np.pad(known + 1, (0, widest)), np.unpackbits(index.present).view(bool)
     hit = np.zeros(len(known), bool)
     found = [np.empty((2, 0), np.int64)]
-    for width, hashes in _window_hashes(ids, widest):
+    for width, hashes in _window_hashes(ids, widest, index.multiplier):
         if width not in index.widths_in_use:
             continue
         starts = np.flatnonzero(present[(hashes >> (64 - _FILTER_BITS)).view(np.int64)])
@@ -188,7 +200,10 @@ def _scan(index: SimpleNamespace, texts: pa.Array) -> list:
 
 
 def _merge(earlier: Column, new: Column) -> Column:
-    lists = (F.array_union(earlier[x], new[x]).alias(x) for x in ("hit_words", "item_ids"))
+    lists = (
+        F.coalesce(F.array_union(earlier[x], new[x]), new[x]).alias(x)
+        for x in ("hit_words", "item_ids")
+    )
     return F.struct(new["n_words"].alias("n_words"), *lists)
 
 

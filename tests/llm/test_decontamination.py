@@ -5,7 +5,6 @@ import re
 from collections import defaultdict
 from hashlib import sha256
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -58,12 +57,15 @@ def test_leaks_equal_brute_force(spark, broadcast_bytes):
     for row, (n_words, hit, item_ids) in zip(found, brute_force(texts, items, 6), strict=True):
         assert (row[0], *row[2:]) == (n_words, item_ids, len(hit), bool(hit))
         assert [at for span in row[1] for at in range(*span)] == sorted(hit)
-    assert "Exchange" not in plan_of(leaks)
+    assert "Exchange hashpartitioning" not in plan_of(leaks)
+    written = (pq.read_schema(file.removeprefix("file://")) for file in leaks.inputFiles())
+    assert not any("text" in schema.names for schema in written)
 
 
-def test_hits_are_verified_even_if_all_hashes_collide(monkeypatch):
-    monkeypatch.setattr(decontamination, "scramble", np.zeros_like)
-    index = decontamination._index(pa.table({"item_id": ["1", "2"], "text": ["a b c", "c d"]}), 3)
+def test_hits_are_verified_even_if_all_hashes_collide():
+    table = pa.table({"item_id": ["1", "2"], "text": ["a b c", "c d"]})
+    index = decontamination._index(table, 3, multiplier=0)
+    assert not index.hashes.any()
     _, hits, items = decontamination._scan(index, pa.array(["c b a", "x a b c", "d c d"]))
     assert hits.to_pylist() == [[], [1, 2, 3], [1, 2]]
     assert items.to_pylist() == [[], ["1"], ["2"]]
