@@ -18,6 +18,7 @@ from skuloom.scratch import materialize
 
 TURNS_PER_PART = 1_000
 
+_ZERO_WIDTH = "\N{ZERO WIDTH SPACE}"
 _TURN = "struct(conv_id, turn, role, said) AS turn_key"
 
 
@@ -51,6 +52,8 @@ def format_chats(
     A null text is empty, a null role is "unknown", and rows without a conv_id form one
     conversation. A repeated row counts once. Turns without a number come first, and turns with one
     number go by role, then by a hash of the text. Other columns are ignored; no rows give no rows.
+    A mark of the template inside a role or text gets a zero-width space after its first character,
+    so that no turn can forge another.
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")
@@ -112,10 +115,16 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return not_among(distinct, prefixes.where("place < n_turns"), ["prefix"]).drop("prefix")
 
 
+def _defused(value: str, template: Template) -> str:
+    for mark in filter(None, (template.before_role.strip(), template.after_text.strip())):
+        value = f"replace({value}, {literal(mark)}, {literal(mark[0] + _ZERO_WIDTH + mark[1:])})"
+    return value
+
+
 def _rendering(template: Template) -> list[str]:
     before_role, after_role, after_text, learned_role = map(literal, template)
-    opening = f"concat({before_role}, m.role, {after_role})"
-    whole = f"concat({opening}, m.text, {after_text})"
+    opening = f"concat({before_role}, {_defused('m.role', template)}, {after_role})"
+    whole = f"concat({opening}, {_defused('m.text', template)}, {after_text})"
     span = f"struct(done.chars + length({opening}) AS start, done.chars + length({whole}) AS end)"
     spans = f"""aggregate(
         messages,

@@ -1,7 +1,9 @@
 WITH turns AS (
-    SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS speaker,
-           coalesce(text, '') || '<|im_end|>' || chr(10) AS body
-    FROM conversations
+    SELECT DISTINCT conv_id, turn,
+           regexp_replace(coalesce(role, 'unknown'), mark, defused, 'g') AS speaker,
+           regexp_replace(coalesce(text, ''), mark, defused, 'g') || '<|im_end|>' || chr(10) AS body
+    FROM (SELECT *, '<([|]im_(start|end)[|]>)' AS mark, '<' || chr(8203) || '\1' AS defused
+          FROM conversations)
 ), placed AS (
     SELECT *, sum(length(rendered)) OVER (PARTITION BY conv_id ORDER BY turn)::BIGINT AS reach
     FROM (SELECT *, '<|im_start|>' || speaker || chr(10) || body AS rendered FROM turns)
