@@ -10,7 +10,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable
-from itertools import batched, chain, filterfalse, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,21 +19,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from skuloom.llm.bpe import BacktrackingEncoder
 from skuloom.llm.columns import BatchFunction, in_batches, text_of, with_fields
-from skuloom.llm.words import as_lists, as_texts, offsets_of, utf8_bytes
+from skuloom.llm.words import as_lists, as_texts, offsets_of, text_hashes, utf8_bytes
 
 # What one worker may spend on remembering chunks and their ids.
-_MEMO_BYTES = 40 << 20
-_MEMO_PIECES = 1_000
+_MEMO_BYTES = 32 << 20
 _MEMO = pa.schema([("chunk", pa.large_string()), ("ids", pa.list_(pa.int32()))])
-_CHUNKS_AT_ONCE = 512
+_CHUNKS_AT_ONCE = 2048
+_WORDS_PER_ROW = 64
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
 _SPACE_LETTER = "Ġ"
 
 # Gives the chunks, in any order, as the columns `chunk` and `ids`.
-ChunkEncoder = Callable[[list[str]], Iterable[pa.RecordBatch]]
+ChunkEncoder = Callable[[pa.Array], Iterable[pa.RecordBatch]]
 
 
 class Codec:
@@ -141,8 +142,8 @@ def _backtracking(definition: str) -> ChunkEncoder:
                     ids += encoder.encode(word)
         return ids
 
-    def encode_chunks(chunks: list[str]) -> Iterable[pa.RecordBatch]:
-        for some in batched(chunks, _CHUNKS_AT_ONCE):
+    def encode_chunks(chunks: pa.Array) -> Iterable[pa.RecordBatch]:
+        for some in batched(chunks.to_numpy(zero_copy_only=False), _CHUNKS_AT_ONCE):
             yield pa.record_batch([list(some), list(map(encode_chunk, some))], _MEMO)
 
     return encode_chunks
@@ -170,42 +171,56 @@ def _word_finder(definition: dict) -> Callable[[str], list[str]]:
 
 
 def _library(definition: str) -> ChunkEncoder:
-    """Most chunks are a space and a word. Those are encoded fastest as one text, in which the
-    tokens that begin with the space show where each one starts."""
+    """Most chunks are a space and a word, which the byte-level pattern leaves whole.
+
+    Those are merged fastest in long rows without that pattern. The tokens that begin with the space
+    then show where each one starts, unless a merge has joined two, which sends them the slow way.
+    """
     # Spark gives a task one core, so the library must not start a thread for each of the machine's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     names = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
     opens = np.array([name.startswith(_SPACE_LETTER) for name in names])
-    keeps_spaces = opens[tokenizer.encode(" a", add_special_tokens=False).ids[0]]
-    joinable = re.compile(r" \S+" if keeps_spaces and tokenizer.normalizer is None else "(?!)")
-
-    def as_one_text(chunks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
-        (encoding,) = tokenizer.encode_batch_fast(["".join(chunks)], add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        return ids, np.flatnonzero(opens[ids])
-
-    def one_by_one(chunks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
-        encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        starts = np.searchsorted(encoding.word_ids, np.arange(len(chunks)))
-        return np.array(encoding.ids, np.int32), starts
-
-    def encode_chunks(chunks: list[str]) -> Iterable[pa.RecordBatch]:
-        for choose, encode_some in ((filter, as_one_text), (filterfalse, one_by_one)):
-            for some in batched(choose(joinable.fullmatch, chunks), _CHUNKS_AT_ONCE):
-                ids, starts = encode_some(some)
-                lists = as_lists(np.append(starts, len(ids)), ids)
-                yield pa.record_batch([list(some), lists], _MEMO)
+    splitting, unsplit = tokenizer.pre_tokenizer, ByteLevel(add_prefix_space=False, use_regex=False)
+    is_standard = isinstance(splitting, ByteLevel) and tokenizer.normalizer is None
+
+    def in_rows(words: pa.Array) -> pa.ListArray:
+        data, offsets = utf8_bytes(words)
+        rows = as_texts(data, np.append(offsets[:-1:_WORDS_PER_ROW], offsets[-1])).to_pylist()
+        tokenizer.pre_tokenizer = unsplit
+        encodings = tokenizer.encode_batch_fast(rows, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), np.int32)
+        starts = np.flatnonzero(opens[ids])
+        if len(starts) != len(words):
+            return one_by_one(words)
+        return as_lists(np.append(starts, len(ids)), ids)
+
+    def one_by_one(chunks: pa.Array) -> pa.ListArray:
+        tokenizer.pre_tokenizer = splitting
+        encodings = tokenizer.encode_batch_fast(chunks.to_pylist(), add_special_tokens=False)
+        return pa.array([each.ids for each in encodings], _MEMO.field("ids").type)
+
+    def encode_chunks(chunks: pa.Array) -> Iterable[pa.RecordBatch]:
+        plain = pc.and_(pc.match_substring_regex(chunks, f"^ [{_LATIN_LETTERS}]+$"), is_standard)
+        for chosen, encode_some in ((plain, in_rows), (pc.invert(plain), one_by_one)):
+            of_a_kind = chunks.filter(chosen)
+            for first in range(0, len(of_a_kind), _CHUNKS_AT_ONCE):
+                some = of_a_kind[first : first + _CHUNKS_AT_ONCE]
+                yield pa.record_batch([some, encode_some(some)], _MEMO)
 
     return encode_chunks
 
 
 class _TextEncoder:
-    """Encodes batches of texts chunk by chunk, with a bounded memory of chunks it has seen."""
+    """Encodes batches of texts chunk by chunk, with a bounded memory of chunks it has seen.
+
+    A slot per hash points to the latest chunk with that hash, which is then compared in full.
+    """
 
-    def __init__(self, encode_chunks: ChunkEncoder) -> None:
-        self._encode_chunks = encode_chunks
-        self._memo = _MEMO.empty_table()
+    def __init__(self, encode_chunks: ChunkEncoder, memo_bytes: int = _MEMO_BYTES) -> None:
+        self._encode_chunks, self._memo_bytes = encode_chunks, memo_bytes
+        self._memo = pa.record_batch([[], []], _MEMO)
+        self._slots, self._uses = np.zeros(memo_bytes // 12, np.int32), np.zeros(0, np.uint16)
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         data, offsets = utf8_bytes(texts)
@@ -216,16 +231,26 @@ class _TextEncoder:
         return [as_lists(bounds, laid_out.values)]
 
     def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
-        known = self._memo.filter(pc.is_in(self._memo["chunk"], chunks))
-        new = chunks.filter(pc.invert(pc.is_in(chunks, known["chunk"].combine_chunks())))
-        encoded = self._encode_chunks(new.to_numpy(zero_copy_only=False).tolist())
-        learned = pa.Table.from_batches(encoded, _MEMO).combine_chunks()
-        found = pa.concat_tables([known, learned]).combine_chunks()
-        # A full memory keeps only the chunks that have just been met.
-        full = self._memo.nbytes > _MEMO_BYTES or self._memo["ids"].num_chunks > _MEMO_PIECES
-        self._memo = found if full else pa.concat_tables([self._memo, learned])
-        places = pc.index_in(chunks, found["chunk"].combine_chunks())
-        return found["ids"].combine_chunks().take(places)
+        slots = text_hashes(chunks) % len(self._slots)
+        rows = self._slots[slots]
+        suspects = self._memo["chunk"].take(pa.array(rows, mask=rows >= len(self._memo)))
+        new = np.flatnonzero(pc.not_equal(suspects, chunks).fill_null(True))
+        unknown, known = chunks.take(new), len(self._memo)
+        self._memo = pa.concat_batches([self._memo, *self._encode_chunks(unknown)])
+        rows[new] = known + pc.index_in(unknown, self._memo["chunk"][known:]).to_numpy()
+        self._slots[slots] = rows
+        self._uses = np.append(self._uses, np.zeros(len(new), np.uint16))
+        self._uses[rows] += 1
+        ids = self._memo["ids"].take(rows)
+        while len(self._memo) and self._memo.nbytes > self._memo_bytes:
+            self._forget_rare()
+        return ids
+
+    def _forget_rare(self) -> None:
+        """Halve the counts of use, and drop the chunks that this leaves with none."""
+        kept = self._uses > 1
+        self._memo, self._uses = self._memo.filter(kept), self._uses[kept] // 2
+        self._slots = offsets_of(kept).astype(np.int32)[self._slots]
 
 
 def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -237,6 +262,8 @@ def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cut[2:] &= (data != 0xC2)[:-1]
     cut[3:] &= ((data < 0xE1) | (data > 0xE3))[:-2]
     letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    # The two bytes of an accented Latin letter are led by C3, as are only the signs × and ÷.
+    letter[1:] |= (data == 0xC3)[:-1] & (data | 0x20 != 0xB7)[1:]
     stop = np.logical_or.reduce([data == mark for mark in b".,:;!?"])
     cut[1:-1] |= letter[:-1] & stop[1:]
     cut[offsets] = True

@@ -27,9 +27,8 @@ from skuloom.llm.words import (
     blank_wide_symbols,
     byte_roles,
     expand_ranges,
-    scramble,
     split_words,
-    utf8_bytes,
+    text_hashes,
 )
 from skuloom.scratch import materialize, scratch_scope
 
@@ -208,10 +207,7 @@ def counterfactuals(
 
 def term_hashes(terms: pa.Array) -> np.ndarray:
     """The feature that each word or stem falls into."""
-    data, offsets = utf8_bytes(terms)
-    places = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    sums = np.cumsum(np.append(np.uint64(0), scramble((256 * places + data).astype(np.uint64))))
-    return (np.diff(sums[offsets]) >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
+    return (text_hashes(terms) >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
 
 
 def _normalized(texts: pa.Array) -> pa.Array:

@@ -86,3 +86,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each short text, as a sum over its bytes and their places."""
+    data, offsets = utf8_bytes(texts)
+    places = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    sums = np.cumsum(np.append(np.uint64(0), scramble((256 * places + data).astype(np.uint64))))
+    return np.diff(sums[offsets])

@@ -8,11 +8,12 @@ from pathlib import Path
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from skuloom.llm import jobs, shards
+from skuloom.llm import jobs, shards, tokens
 from skuloom.llm.bpe import BacktrackingEncoder
 from skuloom.llm.token_files import read_manifest, read_token_files, write_token_files
 from skuloom.llm.tokens import decode, encode
@@ -33,7 +34,7 @@ TOKENIZERS = ["word_bpe_49k", "byte_bpe_50k"]
 
 
 def jumbles(count):
-    pieces = [*"aAb1 !.-\n\t\x1c\x85\xa0 　́é😀Σ", "'s", "</w>", "<|endoftext|>"]
+    pieces = [*"aAb1 !.-\n\t\x1c\x85\xa0 　́é×÷😀Σ", "'s", "</w>", "<|endoftext|>"]
     dice = random.Random(0)
     return ["".join(dice.choices(pieces, k=dice.randint(1, 40))) for _ in range(count)]
 
@@ -73,6 +74,24 @@ def test_encoding_and_decoding_equal_the_library(spark, name):
     assert "Exchange" not in plan_of(result)
 
 
+@pytest.mark.parametrize("memo_bytes", [12, 20_000])
+def test_a_small_memory_of_chunks_changes_no_id(memo_bytes):
+    definition = Path(tokenizer_file("byte_bpe_50k")).read_text()
+    encoder = tokens._TextEncoder(tokens._library(definition), memo_bytes)
+    for turn in range(8):
+        texts = [*jumbles(40 * turn), prose(turn % 3, 200 * turn)]
+        assert encoder(pa.array(texts))[0].to_pylist() == library_ids("byte_bpe_50k", texts)
+
+
+def test_no_merge_joins_two_words():
+    definition = json.loads(Path(tokenizer_file("byte_bpe_50k")).read_bytes())
+    vocabulary = {name: number for number, name in enumerate(["a", "b", "Ġ", "aĠ"])}
+    model = definition["model"] | {"vocab": vocabulary, "merges": ["a Ġ"]}
+    changed = json.dumps(definition | {"model": model, "added_tokens": []})
+    (ids,) = tokens._TextEncoder(tokens._library(changed))(pa.array([" a b"]))
+    assert ids.to_pylist() == [[2, 0, 2, 1]]
+
+
 def test_null_and_unknown_ids_are_skipped_in_decoding(spark):
     lists = spark.sql("VALUES (0, NULL), (1, array(64, NULL, -5, 999999, 65)), (2, array(127))")
     decoded = decode(lists.toDF("doc_id", "token_ids"), tokenizer_file("byte_bpe_50k"))
