@@ -44,6 +44,13 @@ def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(text) for name, text in columns.items()})
 
 
+def with_nulls(rows: DataFrame, /, **types: str) -> DataFrame:
+    """Add those of these columns that the rows lack, as nulls of the given types."""
+    present = rows.columns
+    absent = (f"CAST(NULL AS {types[name]}) AS {name}" for name in types if name not in present)
+    return rows.selectExpr("*", *absent)
+
+
 def derive_once(rows: DataFrame, **columns: str) -> DataFrame:
     """Add costly columns through a generator, so that later filters do not each repeat them."""
     named = ", ".join(f"'{name}', {text}" for name, text in columns.items())

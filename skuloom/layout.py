@@ -97,6 +97,7 @@ QUARANTINE = Table(
 )
 
 # The four matching fields are copied out of the payload, so matching never reads or parses it.
+# `listed_in` is the store version since which the product has been live with those fields.
 PRODUCTS = Table(
     "products",
     (
@@ -109,6 +110,7 @@ PRODUCTS = Table(
         "manufacturer_sku STRING",
         "brand STRING",
         "name STRING",
+        "listed_in BIGINT",
     ),
     optional=(f"last_run {RUN_TYPE}",),
     **BY_PRODUCT,

@@ -19,11 +19,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from skuloom.functions.product import KEY
-from skuloom.functions.sql import derive, fan_out, let, summarize
+from skuloom.functions.sql import derive, fan_out, let, summarize, with_nulls
 from skuloom.matching import keys, rules
 from skuloom.matching.names import NAME, TILE_ROWS, NameSearch, name_links
-from skuloom.matching.offers import BRAND_TERM, KEY_TERMS, Offers
-from skuloom.matching.rules import STANDARD, TIE_MARGIN, MatchSettings
+from skuloom.matching.offers import KEY_TERMS, NAME_TERM, Offers, as_offers
+from skuloom.matching.rules import STANDARD, TIE_MARGIN, MatchSettings, with_folded_name
 from skuloom.operators.changes import RUN_TYPE
 from skuloom.operators.pairing import tiles
 from skuloom.operators.sequences import Measure, Within, running_sum, running_xor, scan
@@ -45,7 +45,6 @@ DECISION_COLUMNS = (
 # The XOR of the tags of the products under a key names the holder when there is just one.
 _TAG = keys.hash128(*KEY)
 _HALVES = ("high", "low")
-_SPAN = ("valid_from", "valid_to")
 
 
 def decide(
@@ -64,10 +63,10 @@ def decide(
     """
     offers = Offers.facing(probes, offers)
     search = NameSearch(settings.min_similarity, approximate, tile_rows)
-    probes, few_probes = _prepared(probes, "run"), offers.plentiful
+    probes, few_probes = _as_probes(probes), offers.plentiful
     # On a key's timeline, a probe has one row and an offer two.
     with groups_within(2 * offers.listings):
-        by_key = _prepared(offers.near(probes, KEY_TERMS), *_SPAN)
+        by_key = with_folded_name(offers.near(probes, KEY_TERMS))
         scored, counts = tally(
             _with_best_keys(probes, by_key, settings, few_probes),
             unsettled=f"count_if({open_to_names(settings)})",
@@ -75,11 +74,12 @@ def decide(
         )
         if counts["unsettled"]:
             unsettled = scored.where(open_to_names(settings))
-            by_brand = _prepared(offers.near(unsettled, [BRAND_TERM]), *_SPAN)
-            links = name_links(unsettled, by_brand, search, memory, counts["dated"])
+            links = name_links(unsettled, offers, search, memory, counts["dated"])
+            linked = links.selectExpr("brand", "candidate AS name")
+            by_name = with_folded_name(offers.near(linked, [NAME_TERM]))
             asked = name_questions(unsettled, links, settings)
-            scored = _with_better(scored, materialize(_closest_names(asked, by_brand, few_probes)))
-        consulted = _prepared(offers.consulted(), *_SPAN)
+            scored = _with_better(scored, materialize(_closest_names(asked, by_name, few_probes)))
+        consulted = with_folded_name(offers.consulted())
         if _codes_can_tie_with_names(settings):
             scored = _without_double_counts(scored, consulted)
     holders = among(_holders(consulted), scored, _HALVES) if few_probes else _holders(consulted)
@@ -94,8 +94,8 @@ def decide_on_keys(
 ) -> DataFrame:
     """Like ``decide`` without looking at names. What is left below the threshold is UNSETTLED."""
     offers = Offers.facing(probes, offers)
-    probes = _prepared(derive(probes, name="''"), "run")
-    by_key = _prepared(derive(offers.near(probes, KEY_TERMS), name="''"), *_SPAN)
+    probes = _as_probes(derive(probes, name="''"))
+    by_key = derive(offers.near(probes, KEY_TERMS), name="''")
     with groups_within(2 * offers.listings):
         keyed = materialize(_with_best_keys(probes, by_key, settings, offers.plentiful))
     decided = _concluded(keyed, _holders(by_key), settings)
@@ -104,7 +104,7 @@ def decide_on_keys(
 
 def filed_offers(offers: DataFrame) -> DataFrame:
     """Each offer once per ``match_key`` under which it can be found."""
-    return fan_out(_prepared(offers, *_SPAN), ["match_key"], keys.FILINGS)
+    return fan_out(with_folded_name(as_offers(offers)), ["match_key"], keys.FILINGS)
 
 
 def open_to_names(settings: MatchSettings) -> str:
@@ -130,10 +130,8 @@ def _key_cases(settings: MatchSettings) -> list[tuple[str, str, str]]:
     return [(holds, key, f"{score}D") for holds, key, score in keys.lookups(settings)]
 
 
-def _prepared(listings: DataFrame, *moments: str) -> DataFrame:
-    present = listings.columns
-    timeless = (f"CAST(NULL AS {RUN_TYPE}) AS {name}" for name in moments if name not in present)
-    return rules.with_folded_name(listings.selectExpr("*", *timeless))
+def _as_probes(listings: DataFrame) -> DataFrame:
+    return with_folded_name(with_nulls(listings, run=RUN_TYPE))
 
 
 def _with_best_keys(

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from skuloom.functions.product import KEY
 from skuloom.functions.similarity import name_similarity
-from skuloom.functions.sql import derive, fan_out, summarize
+from skuloom.functions.sql import derive, summarize
 from skuloom.matching import name_hashing, tile_search
+from skuloom.matching.offers import Offers
 from skuloom.matching.rules import STANDARD, with_folded_name
 from skuloom.operators.pairing import half_tiles, tiles
 from skuloom.operators.sequences import running_sum, scan
@@ -37,14 +38,11 @@ NAME_LINKS = Table(
     "name_links",
     ("brand STRING", "name STRING", "candidate STRING", "similarity DOUBLE"),
     key=(*NAME, "candidate"),
-    cluster_by=("brand",),
+    cluster_by=NAME,
 )
-# Both numbers are store versions. A name has met all that are on offer since it was last asked.
-KNOWN_NAMES = Table(
-    "known_names",
-    ("brand STRING", "name STRING", "offered_since BIGINT", "asked_in BIGINT"),
-    key=NAME,
-    cluster_by=("brand",),
+# A name has met every live offer that was listed up to this version of the store.
+ASKED_NAMES = Table(
+    "asked_names", ("brand STRING", "name STRING", "asked_in BIGINT"), key=NAME, cluster_by=NAME
 )
 
 _LINKED_BY = "name_link_search"
@@ -152,39 +150,58 @@ def _search(tiled: DataFrame, floor: float, both_ways: bool) -> DataFrame:
 
 def name_links(
     probes: DataFrame,
-    offers: DataFrame,
+    offers: Offers,
     search: NameSearch,
     memory: Transaction | None = None,
     dated: int = 0,
 ) -> DataFrame:
     """The distinct ``NAME_LINKS`` from each probe's name to every unequal one that may be on offer.
 
-    Names must be case-folded, and ``dated`` counts the probes that ask at a certain run. With
-    ``memory``, pairs that its store has compared are not compared again, and the new ones are
-    recorded in that transaction.
+    The probes' names must be case-folded, and ``dated`` counts those that ask at a certain run.
+    With ``memory``, a name that its store has been asked for before meets only the offers that were
+    listed since, and the new links are recorded in that transaction.
     """
-    sides = probes, offers.where("name <> ''")
-    divided = with_epochs(*sides, dated)
-    probes, offers = divided or (derive(side, epoch="0L") for side in sides)
     method = [search.floor, search.approximate]
-    if memory and memory.store.mark(_LINKED_BY) == method:
-        return _with_remembered(probes, offers, search, memory)
-
-    uses = materialize(_uses(probes, offers))
-    links = _compared(uses, ["brand", "epoch"], search)
+    recalls = memory and memory.store.mark(_LINKED_BY) == method
+    if recalls:
+        wanted = few_keys(probes, NAME)
+        asking, offered = _due(probes, offers, memory.store.read(ASKED_NAMES, wanted))
+    else:
+        asking, offered = (derive(x, is_new="true") for x in (probes, offers.of_brands(probes)))
+    sides = asking, with_folded_name(offered.where("name <> ''"))
+    divided = with_epochs(*sides, dated)
+    uses = materialize(_uses(*divided or (derive(side, epoch="0L") for side in sides)))
+    links = _compared(uses, ["brand", "epoch", "is_new"], search)
     links = materialize(links.distinct()) if divided else links
     if memory:
-        since, asked_in = (f"IF({use}, {memory.version}, NULL)" for use in ("offered", "asked"))
-        latest = derive(uses.where("epoch = 0"), offered_since=since, asked_in=asked_in)
-        memory.replace(KNOWN_NAMES, latest)
-        memory.replace(NAME_LINKS, links)
+        # In epochs, a name has not met all that this very version lists.
+        met = memory.version - 1 if divided else memory.version
+        asked = uses.where("asked").selectExpr(*NAME, f"{met} AS asked_in")
+        record = memory.upsert if recalls else memory.replace
+        record(ASKED_NAMES, asked.distinct() if divided else asked)
+        record(NAME_LINKS, links)
         memory.set_mark(_LINKED_BY, method)
-    return links
+    if not recalls:
+        return links
+    earlier = among(memory.store.read_log(NAME_LINKS, wanted), probes, NAME)
+    return materialize(earlier.unionByName(links).distinct())
+
+
+def _due(probes: DataFrame, offers: Offers, asked_names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides, parted by ``is_new``: new names meet their whole brand, others what it gained."""
+    recalled = derive(probes.join(asked_names, list(NAME), "left"), is_new="asked_in IS NULL")
+    asking, counts = tally(recalled, horizon="min(asked_in)")
+    again = asking.where("NOT is_new")
+    horizons = summarize(again, ["brand"], horizon="min(asked_in)")
+    recent = lookup(offers.of_brands(again, counts["horizon"]), horizons, ["brand"], "inner")
+    gained = recent.where("coalesce(listed_in > horizon, true)").drop("horizon")
+    whole = offers.of_brands(asking.where("is_new"))
+    return asking, derive(whole, is_new="true").unionByName(derive(gained, is_new="false"))
 
 
 def _uses(probes: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each distinct name once per epoch, and whether it is ``asked`` for and ``offered`` then."""
-    keys = (*NAME, "epoch")
+    """Each distinct name once per block, and whether it is ``asked`` for and ``offered`` there."""
+    keys = (*NAME, "epoch", "is_new")
     both = probes.selectExpr(*keys, "true AS asks").union(offers.selectExpr(*keys, "false"))
     return summarize(both, keys, asked="bool_or(asks)", offered="NOT bool_and(asks)")
 
@@ -202,36 +219,6 @@ def _compared(uses: DataFrame, block: list[str], search: NameSearch) -> DataFram
     return materialize(_search(tiles(sides, block, tile_rows), floor, both_ways=False))
 
 
-def _with_remembered(
-    probes: DataFrame, offers: DataFrame, search: NameSearch, memory: Transaction
-) -> DataFrame:
-    store, now, brands = memory.store, memory.version, few_keys(probes, ["brand"])
-    current = _uses(probes, among(offers, probes, ["brand"]))
-    known = among(store.read(KNOWN_NAMES, brands), probes, ["brand"])
-    joined = current.join(known, list(NAME), "full").fillna(False, ["asked", "offered"])
-    uses = materialize(derive(joined, since=f"IF(offered, coalesce(offered_since, {now}), NULL)"))
-    # A name that is asked for the first time meets all offers; the others only the newer ones.
-    horizons = summarize(uses.where("asked"), ["brand"], horizon="min(asked_in)")
-    rounds = [
-        ("true", "true", "asked AND asked_in IS NULL", "offered"),
-        ("asked OR since > horizon", "false", "asked AND asked_in IS NOT NULL", "since > horizon"),
-    ]
-    due = fan_out(lookup(uses, horizons, ["brand"]), ["first_time", "asks", "answers"], rounds)
-    entered = derive(due, asked="asks", offered="answers")
-    links = _compared(entered, ["brand", "epoch", "first_time"], search)
-    # Only the names of the last epoch have all met, so they alone are remembered as having done so.
-    stamped = summarize(
-        uses,
-        NAME,
-        before="max(struct(offered_since, asked_in))",
-        after=f"""struct(max(IF(epoch = 0, since, NULL)) AS offered_since,
-                         max(IF(epoch = 0 AND asked, {now}, asked_in)) AS asked_in)""",
-    )
-    memory.upsert(KNOWN_NAMES, stamped.where("before <> after").select(*NAME, "after.*"))
-    memory.upsert(NAME_LINKS, links.distinct())
-    return among(store.read_log(NAME_LINKS, brands), probes, NAME).unionByName(links).distinct()
-
-
 def with_epochs(
     probes: DataFrame, offers: DataFrame, dated: int
 ) -> tuple[DataFrame, DataFrame] | None:

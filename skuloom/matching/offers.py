@@ -3,7 +3,7 @@
 The index files every live listing under the *terms* that another one could share with it. It is a
 log: a commit appends -1 for each posting that ends and +1 for each that begins, so a change of
 price or stock costs it nothing. A posting carries the listing's matching fields, so that no product
-has to be read.
+has to be read, and the store version in which it was listed, so that older ones can be skipped.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from skuloom.functions.product import KEY
-from skuloom.functions.sql import fan_out
+from skuloom.functions.sql import fan_out, with_nulls
 from skuloom.functions.text import fold_case
 from skuloom.matching import keys
 from skuloom.matching.rules import MATCH_FIELDS
+from skuloom.operators.changes import RUN_TYPE
 from skuloom.operators.skew import among
 from skuloom.scratch import materialize
 from skuloom.segments import Table, few_keys, netted
@@ -28,9 +29,9 @@ _MOVE = (*(f"{name} STRING" for name in LISTING), "change INT")
 
 OFFER_INDEX = Table(
     "offer_index",
-    ("term BIGINT", *_MOVE),
+    ("term BIGINT", "listed_in BIGINT", *_MOVE),
     cluster_by=("term",),
-    group_rows=2_000,
+    group_rows=500,
     shards=16,
     netted_by="change",
 )
@@ -40,10 +41,11 @@ MOVED_LISTINGS = Table("moved_listings", _MOVE, netted_by="change")
 
 # When a listing has which term. Two terms with one hash only bring offers that score nothing.
 Term = tuple[str, str]
+NAME_TERM = (keys.HAS_NAME, f"xxhash64('name', brand, {fold_case('name')})")
 KEY_TERMS = (
     (keys.HAS_SKU, "xxhash64('sku', sku)"),
     (keys.HAS_MAKER_SKU, "xxhash64('maker sku', brand, manufacturer_sku)"),
-    (keys.HAS_NAME, f"xxhash64('name', brand, {fold_case('name')})"),
+    NAME_TERM,
 )
 BRAND_TERM = (keys.HAS_NAME, "xxhash64('brand', brand)")
 TERMS = (*KEY_TERMS, BRAND_TERM)
@@ -57,18 +59,28 @@ def postings(listings: DataFrame, terms: Sequence[Term] = TERMS) -> DataFrame:
     return fan_out(listings, ["term"], terms)
 
 
-def sharing_terms(store: Store, listings: DataFrame, terms: Sequence[Term] = TERMS) -> DataFrame:
-    """The store's live listings that have one of these terms in common with any of ``listings``."""
+def sharing_terms(
+    store: Store, listings: DataFrame, terms: Sequence[Term] = TERMS, after: int = 0
+) -> DataFrame:
+    """The store's live listings that have one of these terms in common with any of ``listings``.
+
+    Only those are read that were listed ``after`` that version of the store.
+    """
     wanted = postings(listings, terms).select("term")
-    posted = among(store.read_log(OFFER_INDEX, few_keys(wanted, ["term"])), wanted, ["term"])
-    return netted(posted.drop("term"), "change").drop("change")
+    posted = store.read_log(OFFER_INDEX, few_keys(wanted, ["term"])).where(f"listed_in > {after}")
+    return netted(among(posted, wanted, ["term"]).drop("term"), "change").drop("change")
+
+
+def as_offers(listings: DataFrame) -> DataFrame:
+    """Without a span, a listing is always live. Without a version, it always counts as new."""
+    return with_nulls(listings, valid_from=RUN_TYPE, valid_to=RUN_TYPE, listed_in="BIGINT")
 
 
 class Offers:
     """A table of offers. ``listings`` is at least their number and that of the probes together."""
 
     def __init__(self, rows: DataFrame, listings: int, plentiful: bool = False) -> None:
-        self.rows, self.listings, self.plentiful = rows, listings, plentiful
+        self.rows, self.listings, self.plentiful = as_offers(rows), listings, plentiful
 
     @classmethod
     def facing(cls, probes: DataFrame, offers: DataFrame | Offers) -> Offers:
@@ -87,6 +99,10 @@ class Offers:
         """Every offer that ``near`` has returned, once."""
         return self.rows
 
+    def of_brands(self, probes: DataFrame, after: int = 0) -> DataFrame:
+        """At least the named offers of the probes' brands that were listed ``after`` a version."""
+        return self.rows
+
 
 class IndexedOffers(Offers):
     """A store's live listings, of which only those are read that ``probe_count`` probes ask for.
@@ -107,12 +123,20 @@ class IndexedOffers(Offers):
         self._found: list[DataFrame] = []
 
     def near(self, probes: DataFrame, terms: Sequence[Term]) -> DataFrame:
-        found = sharing_terms(self._store, probes, terms)
-        if self._committing is not None:
-            found = found.join(self._committing, "supplier", "left_anti")
-        self._found.append(materialize(found))
-        return self.rows.unionByName(self._found[-1], allowMissingColumns=True)
+        self._found.append(materialize(self._of_others(probes, terms)))
+        return self._with_own(self._found[-1])
 
     def consulted(self) -> DataFrame:
-        found = reduce(DataFrame.union, self._found).distinct()
+        return self._with_own(reduce(DataFrame.union, self._found).distinct())
+
+    def of_brands(self, probes: DataFrame, after: int = 0) -> DataFrame:
+        return self._with_own(self._of_others(probes, [BRAND_TERM], after))
+
+    def _of_others(self, probes: DataFrame, terms: Sequence[Term], after: int = 0) -> DataFrame:
+        found = sharing_terms(self._store, probes, terms, after)
+        if self._committing is None:
+            return found
+        return found.join(self._committing, "supplier", "left_anti")
+
+    def _with_own(self, found: DataFrame) -> DataFrame:
         return self.rows.unionByName(found, allowMissingColumns=True)

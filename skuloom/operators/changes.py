@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from skuloom.functions.product import KEY
 from skuloom.functions.sql import derive, summarize
 from skuloom.operators.sequences import (
+    Step,
     following,
     latest,
     previous,
@@ -74,14 +75,18 @@ def facing_first_commit(stored: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def replay(
-    applied: DataFrame, place: str, stored: DataFrame | None = None, buckets: int | None = None
+    applied: DataFrame,
+    place: str,
+    stored: DataFrame | None = None,
+    buckets: int | None = None,
+    further: Sequence[Step] = (),
 ) -> DataFrame:
     """Apply rows to the stored products, and describe each resulting version.
 
     ``applied`` has the key, ``payload``, its commit's ``run`` and ``next_run``, and the column
     ``place`` that orders it within the commit. ``stored`` has the key, ``payload``, ``missing``,
     ``versions`` and ``next_run``; its rows come out with a null ``run``. If it lies in Spark
-    ``buckets``, it is not shuffled. Added columns:
+    ``buckets``, it is not shuffled. ``further`` steps join the same pass. Added columns:
 
     * ``kind``, ``occurrence``: the delta of an applied row, and its count within the commit
     * ``version_no``: how often the product was applied up to this row
@@ -100,7 +105,7 @@ def replay(
         "_commit_start": latest("IF(_before.run <=> run, NULL, version_no)"),
         "valid_from": latest("IF(kind = 'unchanged', NULL, run)"),
     }
-    by_product = KEY, ["run", place], neighbours, _classify, starts
+    by_product = KEY, ["run", place], neighbours, _classify, starts, *further
     if stored is None:
         scanned = scan(rows, *by_product)
     else:

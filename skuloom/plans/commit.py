@@ -36,6 +36,7 @@ from skuloom.matching.offers import (
 )
 from skuloom.matching.rules import MATCH_FIELDS
 from skuloom.operators.changes import assign_commits, deltas, facing_first_commit, replay
+from skuloom.operators.sequences import latest, previous
 from skuloom.operators.skew import among, broadcast_if_few, groups_within
 from skuloom.plans.reviews import with_new_review_ids
 from skuloom.scratch import concurrently, materialize, tally
@@ -59,7 +60,8 @@ def seed_products(store: Store, products: DataFrame, indexed: bool = True) -> No
     """
     if not (store.has(PRODUCTS) or store.mark(_SEEDED)):
         with store.transaction() as changes:
-            changes.replace(PRODUCTS, derive(_described(products), versions="0"))
+            seeded = derive(_described(products), versions="0", listed_in=str(changes.version))
+            changes.replace(PRODUCTS, seeded)
             changes.set_mark(_SEEDED, True)
     if indexed:
         index_offers(store)
@@ -79,7 +81,7 @@ def seed_history(store: Store, snapshots: DataFrame) -> None:
 
 
 def live_offers(store: Store) -> DataFrame:
-    return store.read(PRODUCTS).where("NOT missing").select(*LISTING)
+    return store.read(PRODUCTS).where("NOT missing").select(*LISTING, "listed_in")
 
 
 def index_offers(store: Store) -> None:
@@ -158,7 +160,7 @@ def prepare_commit(changes: Transaction, matcher: Matcher | None) -> bool:
         return True
 
     ever_visible = versions.where("ends_span AND coalesce(valid_from < valid_to, true)")
-    spans = ever_visible.select(*LISTING, "valid_from", "valid_to")
+    spans = ever_visible.select(*LISTING, "listed_in", "valid_from", "valid_to")
     if applied < size and store.mark(_INDEXED):
         offers = IndexedOffers(store, applied, spans, committing)
     else:
@@ -189,17 +191,24 @@ def replay_staged(store: Store, taken: DataFrame, products: DataFrame) -> DataFr
     applied = ready.unionByName(carried).selectExpr(
         *KEY, "payload", "applied_in AS run", "next_run", "struct(run, step, ordinal) AS place"
     )
-    stored = products.select(*KEY, "payload", "missing", "versions", "last_run")
+    stored = products.select(*KEY, "payload", "missing", "versions", "last_run", "listed_in")
     facing = facing_first_commit(stored, taken.where("status = 'ready'"))
-    replayed = replay(applied, "place", facing, store.buckets)
+    fields = f"struct({', '.join(MATCH_FIELDS)})"
+    relisted = f"kind IN ('created', 'restored') OR {fields} <> fields_before"
+    listing_age = (
+        _described,
+        {"fields_before": previous(fields)},
+        {"listed_since": latest(f"IF({relisted}, {store.version + 1}, listed_in)")},
+    )
     # A stored product that the commits leave alone or replace needs no further copy.
     return derive(
-        _described(replayed),
+        replay(applied, "place", facing, store.buckets, listing_age),
+        listed_in="listed_since",
         payload="IF(run IS NULL AND missing_in IS NULL, NULL, payload)",
         staged_in="place.run",
         step="place.step",
         ordinal="place.ordinal",
-    ).drop("place", "next_run")
+    ).drop("place", "next_run", "fields_before", "listed_since")
 
 
 def _apply(changes: Transaction, taken: DataFrame, products: DataFrame, applied: int) -> DataFrame:
@@ -232,7 +241,8 @@ def _keep_index(changes: Transaction, versions: DataFrame, applied: int) -> None
     """Post the listings that were live before the commits or are after them, but not both."""
     store = changes.store
     change = "IF(missing, 0, int(is_last AND missing_in IS NULL) - int(run IS NULL)) AS change"
-    moved = netted(versions.selectExpr(*LISTING, change).where("change <> 0"), "change")
+    moves = versions.selectExpr(*LISTING, "listed_in", change).where("change <> 0")
+    moved = netted(moves, "change")
     if store.mark(CATALOG_SETTINGS):
         moved = materialize(moved)
         changes.append(MOVED_LISTINGS, moved)

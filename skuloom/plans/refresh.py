@@ -67,7 +67,8 @@ def affected_listings(store: Store, moved: DataFrame, settings: MatchSettings) -
     neighbours = materialize(with_folded_name(listed))
 
     unsettled = neighbours.where(decisions.open_to_names(settings))
-    links = name_links(unsettled, with_folded_name(moved), NameSearch(settings.min_similarity))
+    changed = Offers(moved, store.size(MOVED_LISTINGS))
+    links = name_links(unsettled, changed, NameSearch(settings.min_similarity))
     questions = decisions.key_questions(neighbours, settings).unionByName(
         decisions.name_questions(unsettled, links, settings), allowMissingColumns=True
     )
@@ -82,7 +83,7 @@ def affected_listings(store: Store, moved: DataFrame, settings: MatchSettings) -
 def _decide_all(changes: Transaction, settings: MatchSettings) -> None:
     listings, size = live_offers(changes.store), changes.store.size(PRODUCTS)
     offers = Offers(listings, 2 * size)
-    decided = decisions.decide(_with_digest(listings), offers, changes, settings)
+    decided = decisions.decide(_with_digest(listings.select(*LISTING)), offers, changes, settings)
     changes.replace(CATALOG_MATCHES, decided, expected_rows=size)
     changes.clear(MOVED_LISTINGS)
     changes.set_mark(CATALOG_SETTINGS, list(astuple(settings)))

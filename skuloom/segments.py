@@ -59,14 +59,15 @@ class Table:
     def empty(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet().limit(0)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Select exactly the table's columns, in its types."""
-        present, selected = rows.columns, []
+    def conform(self, rows: DataFrame, keep_others: bool = False) -> DataFrame:
+        """Select the table's columns, in its types."""
+        present, selected = rows.columns, {}
         for column in self.columns + self.optional:
             name, kind = column.split(" ", 1)
             value = "NULL" if column in self.optional and name not in present else name
-            selected.append(f"CAST({value} AS {kind}) AS {name}")
-        return rows.selectExpr(*selected)
+            selected[name] = f"CAST({value} AS {kind}) AS {name}"
+        others = [name for name in present if keep_others and name not in selected]
+        return rows.selectExpr(*selected.values(), *others)
 
 
 class Segment(NamedTuple):

@@ -202,6 +202,7 @@ class Transaction:
     def append_and_reread(self, table: Table, rows: DataFrame, **options: Any) -> DataFrame:
         """Append at once, with all columns, so that the segment also serves as a scratch table."""
         self._require_unchanged(table)
+        rows = table.conform(rows, keep_others=True)
         path = self._save(table, rows, _Change(rows, self.store.segments(table), **options))
         return self.store.spark.read.schema(rows.schema).parquet(f"{self.store.location}/{path}")
 

@@ -94,7 +94,7 @@ class OpenBatches:
         if not counts["finished"]:
             return None
         finished = states.where("state = 'finished'")
-        waited = store.join_near(self.held, finished.select(self._id))
+        waited = store.read_near(self.held, finished)
         return Finished(rows.unionByName(waited), finished.select(batches.columns))
 
     def _states(self, store: Store, batches: DataFrame, seen: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skuloom.layout import DELTAS, MATCHES, PRODUCTS, RUNS, SNAPSHOTS, STAGED
-from skuloom.matching.offers import LISTING, OFFER_INDEX, postings
+from skuloom.matching.offers import LISTING, OFFER_INDEX, IndexedOffers, postings
 from skuloom.operators.changes import assign_commits
 from skuloom.plans import views
 from skuloom.plans.commit import (
@@ -137,20 +137,22 @@ def test_a_commit_neither_reads_nor_rewrites_the_waiting_rows_of_other_runs(spar
 
 
 def test_one_supplier_is_matched_from_its_own_parts_of_the_index(spark, store, catalog):
-    stored = stored_rows(catalog)
+    similar = {"sku": "", "manufacturer_sku": "", "brand": "", "name": "Quince jellies"}
+    stored = stored_rows([*catalog, similar | {"supplier": "s0", "external_id": "jellies"}])
     seed_products(store, frame(spark, "stored_products", stored))
     coded = next(each for each in catalog if each["sku"] and not each["brand"])
     items = [item("1", sku=coded["sku"], name="", brand="")]
-    items += [item("2", sku="", name=f"{coded['name']}s", brand="")]
+    items += [item("2", sku="", name="Quince jelly", brand="")]
     products = [product_of("new", each) for each in items]
-    own = postings(frame(spark, ", ".join(f"{name} STRING" for name in LISTING), products))
+    # Its keys are those of its products, and that of the one name which resembles theirs.
+    own = postings(frame(spark, ", ".join(f"{x} STRING" for x in LISTING), [*products, similar]))
     shards = own.selectExpr(f"pmod(xxhash64(term), {OFFER_INDEX.shards}) AS shard")
     needed = {f"_shard={shard}" for (shard,) in shards.collect()}
     files = Path(store.location, OFFER_INDEX.name).rglob("*.parquet")
     others = [file for file in files if file.parent.name not in needed]
     for file in others:
         file.write_text("corrupted on purpose")
-    assert len(needed) <= 3 < len(others)
+    assert len(needed) <= 4 and len(others) >= 12
     # The new supplier has no products, and no other's are read.
     shard = spark.sql(f"SELECT pmod(xxhash64('new'), {PRODUCTS.shards})").first()[0]
     for file in Path(store.location, PRODUCTS.name).glob(f"*/_shard=[!{shard}]/*.parquet"):
@@ -186,8 +188,29 @@ def test_the_index_follows_the_commits_and_decides_as_the_model_does(spark, stor
     assert_same_rows(found, [pick(outcome, "batch_id", *shown) for outcome in expected])
     doubtful = [pick(x, "candidates") for x in expected if x["decision"] == "MANUAL_REVIEW"]
     assert_same_rows(rows_of(queued_reviews(store).select("candidates")), doubtful)
-    indexed = tuples(store.read(OFFER_INDEX), "term", *LISTING, "change")
-    assert indexed == tuples(postings(live_offers(store)), "term", *LISTING, "1")
+    indexed = tuples(store.read(OFFER_INDEX), "term", *LISTING, "listed_in", "change")
+    assert indexed == tuples(postings(live_offers(store)), "term", *LISTING, "listed_in", "1")
+
+
+def test_a_name_that_asks_again_meets_only_what_its_brand_has_gained(spark, store, catalog):
+    seed_products(store, frame(spark, "stored_products", stored_rows(catalog)))
+    asking = item("1", sku="", brand="", name="Quince jelly")
+    offer = asking | {"name": "Quince jellies"}
+
+    def send(*batches):
+        numbered = (landed_batch(str(at), who, day(at), {0: items}) for at, who, items in batches)
+        ingest(store, *landed(spark, *numbered))
+
+    # The offer is away while the name first asks, and then returns unchanged.
+    send((0, "b", [offer]), (1, "b", []))
+    send((2, "a", [asking]))
+    asked_in = store.version
+    send((3, "b", [offer]))
+    send((4, "a", [asking]))
+    decided = store.read(MATCHES).where("supplier = 'a'")
+    assert tuples(decided, "run.batch_id", "candidate_count") == [("2", 0), ("4", 1)]
+    gained = IndexedOffers(store, 1).of_brands(spark.sql("SELECT '' brand, 'x' name"), asked_in)
+    assert tuples(gained, "name") == [("Quince jellies",)]
 
 
 def test_a_change_of_price_adds_nothing_to_the_index(spark, store):

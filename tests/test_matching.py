@@ -7,6 +7,7 @@ import pytest
 from skuloom import Store
 from skuloom.matching import decisions, names
 from skuloom.matching.clusters import with_cluster
+from skuloom.matching.offers import Offers
 from skuloom.matching.rules import MatchSettings
 from skuloom.operators.changes import RUN_TYPE
 from skuloom.scratch import materialize
@@ -136,19 +137,16 @@ def test_a_long_history_is_searched_by_epoch_and_remembered_without_loss(straine
         )
         for each in probes
     ]
-    store = Store(strained)
-    for _ in range(2):
-        with store.transaction() as changes:
-            decided = decisions.decide(asking, offered, changes)
-            assert_same_rows(rows_of(decided.select(*shown)), expected)
-    first, second = (segment.rows for segment in store.segments(names.NAME_LINKS))
-    assert second < first
+    store, listed = Store(strained), offered.selectExpr("*", "1L AS listed_in")
+    with store.transaction() as changes:
+        decided = decisions.decide(asking, listed, changes)
+        assert_same_rows(rows_of(decided.select(*shown)), expected)
 
     # Names that never shared an epoch must not pass for compared.
     with store.transaction() as changes:
-        listings = frame(strained, SCHEMA, catalog)
+        all_live = Offers(listed.drop("valid_from", "valid_to"), 2 * len(catalog))
         remembered, anew = (
-            tuples(names.name_links(listings, listings, names.NameSearch(), memory), "*")
+            tuples(names.name_links(asking, all_live, names.NameSearch(), memory), "*")
             for memory in (changes, None)
         )
     assert remembered == anew
