@@ -33,6 +33,7 @@ OFFER_INDEX = Table(
     cluster_by=("term",),
     group_rows=500,
     shards=16,
+    prehashed=True,
     netted_by="change",
 )
 

@@ -1,9 +1,9 @@
 """Stored tables, and how their segments lie in Parquet files so that a few keys read little.
 
-A clustered table is sorted, and cut into small row groups with a Bloom filter each. It may also be
+A clustered table is sorted, and cut into small row groups with their ranges. It may also be
 *sharded* into folders by a hash of its first cluster column, and *bucketed* by Spark on all of
 them. Given keys then skip the other folders, buckets and row groups, and Spark joins bucketed rows
-where they lie.
+where they lie. The range of a second cluster column says little, so that one has a Bloom filter.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache, reduce
+from itertools import batched
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -23,7 +24,11 @@ from skuloom.metrics import Counts, observed
 # More keys than this are not gathered on the driver; they reach into most files anyway.
 MAX_WANTED_KEYS = 5_000
 
-_ROWS_PER_FILE = 250_000
+# The longest list that Spark hands to Parquet value by value, and the most that its code can hold.
+_VALUES_PER_LIST = 10
+_VALUES_PER_SCAN = 1_000
+
+_ROWS_PER_FILE = 100_000
 _MAX_SHARDS = 4_096
 
 
@@ -34,6 +39,7 @@ class Table:
     * ``columns``, ``optional``: each as ``name TYPE``. Writers may leave out the optional ones.
     * ``cluster_by``, ``group_rows``: the order within files, and the rows of a row group.
     * ``shards``: the least number of folders per segment; larger segments get more.
+    * ``prehashed``: the first cluster column is a 64-bit hash already, so a shard is a range of it.
     * ``netted_by``: a column that is summed over otherwise equal rows, which vanish at zero.
     * ``holds``: which rows of its files belong to the table, if they serve another purpose too.
     * ``counters``: named aggregates that every write of new rows reports.
@@ -47,6 +53,7 @@ class Table:
     cluster_by: tuple[str, ...] = ()
     group_rows: int = 10_000
     shards: int = 0
+    prehashed: bool = False
     bucketed: bool = False
     netted_by: str | None = None
     holds: str = "true"
@@ -83,26 +90,38 @@ class Wanted(NamedTuple):
     """A few values of a table's first cluster ``columns``, each with its shard and bucket hash."""
 
     columns: Sequence[str]
-    keys: list[Row]
+    keys: Sequence[Row]
 
     def condition(self) -> str:
+        """Parquet prunes by a long list only as by one range, so it is given many short ones."""
+        values = {column: {key[column] for key in self.keys} for column in self.columns}
+        exact = sum(map(len, values.values())) <= _VALUES_PER_SCAN
+
         def among(column: str) -> str:
-            values = {key[column] for key in self.keys}
-            listed = (literal(x) if isinstance(x, str) else f"{x}L" for x in values - {None})
-            tests = [f"{column} IN ({', '.join(listed)})"] if values - {None} else []
-            return " OR ".join([*tests, f"{column} IS NULL" if None in values else "false"])
+            given = sorted(values[column] - {None})
+            listed = (literal(value) if isinstance(value, str) else f"{value}L" for value in given)
+            lists = batched(listed, _VALUES_PER_LIST if exact else MAX_WANTED_KEYS)
+            tests = [f"{column} IN ({', '.join(some)})" for some in lists]
+            return " OR ".join([*tests, f"{column} IS NULL" if None in values[column] else "false"])
 
         return " AND ".join(f"({among(column)})" for column in self.columns)
 
+    def in_parts(self) -> list[Wanted]:
+        """Keys that are few enough for one exact scan each, if no row can then fit two parts."""
+        if len(self.columns) > 1 or not self.keys:
+            return [self]
+        return [self._replace(keys=some) for some in batched(self.keys, _VALUES_PER_SCAN)]
+
     def file_pattern(self, table: Table, segment: Segment) -> str:
         """A regular expression for the paths of the segment's files that may hold the keys."""
-
-        def choice(hashed: str, count: int) -> str:
-            return f"(?:{'|'.join(map(str, {key[hashed] % count for key in self.keys}))})"
-
-        shard = f"_shard={choice('_shard', segment.shards)}/" if segment.shards else ""
-        whole_keys = segment.buckets and len(self.columns) == len(table.cluster_by)
-        bucket = f"[^/]*_0*{choice('_bucket', segment.buckets)}[.]" if whole_keys else ""
+        shard = bucket = ""
+        if segment.shards:
+            hashes = (key[self.columns[0] if table.prehashed else "_shard"] for key in self.keys)
+            folders = {(hashed % 2**64 >> 32) * segment.shards >> 32 for hashed in hashes}
+            shard = f"_shard=(?:{'|'.join(map(str, folders))})/"
+        if segment.buckets and len(self.columns) == len(table.cluster_by):
+            numbers = {key["_bucket"] % segment.buckets for key in self.keys}
+            bucket = f"[^/]*_0*(?:{'|'.join(map(str, numbers))})[.]"
         return f"/{segment.path}/{shard}{bucket}[^/]*$"
 
 
@@ -138,7 +157,7 @@ class SegmentFiles:
         needed = min(expected_rows // (_ROWS_PER_FILE * max(buckets, 1)), _MAX_SHARDS)
         shards, folders = table.shards and max(table.shards, needed), list(table.partition_by)
         if shards:
-            rows, folders = derive(rows, _shard=_shard(table, shards)), [*folders, "_shard"]
+            rows, folders = derive(rows, _shard=shard_of(table, shards)), [*folders, "_shard"]
         if not in_buckets:
             rows = _dealt(table, rows, buckets)
         rows, counts = observed(rows, rows=f"count_if({table.holds})", **dict(table.counters))
@@ -177,12 +196,13 @@ class SegmentFiles:
         reader = self.spark.read.schema(table.schema)
         paths = (f"{self.location}/{segment.path}" for segment in segments)
         rows = reader.parquet(*paths, recursiveFileLookup=not table.partition_by)
-        return _pruned(table, rows, segments, wanted)
+        parts = wanted.in_parts() if wanted else [None]
+        return reduce(DataFrame.union, (_pruned(table, rows, segments, part) for part in parts))
 
     def join_by_shard(self, table: Table, segment: Segment, rows: DataFrame) -> DataFrame:
         """Join on the first cluster column. Filtered, broadcast ``rows`` prune the folders."""
         reader = self.spark.read.schema(f"{table.schema}, _shard INT")
-        placed = derive(rows, _shard=_shard(table, segment.shards))
+        placed = derive(rows, _shard=shard_of(table, segment.shards))
         stored = reader.parquet(f"{self.location}/{segment.path}")
         return stored.join(placed, ["_shard", table.cluster_by[0]]).drop("_shard")
 
@@ -207,8 +227,10 @@ class SegmentFiles:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _shard(table: Table, shards: int) -> str:
-    return f"int(pmod(xxhash64({table.cluster_by[0]}), {shards}))"
+def shard_of(table: Table, shards: int) -> str:
+    """The folder of the current row: its hash's place among equal ranges."""
+    hashed = table.cluster_by[0] if table.prehashed else f"xxhash64({table.cluster_by[0]})"
+    return f"int(shiftright(shiftrightunsigned({hashed}, 32) * {shards}, 32))"
 
 
 def _dealt(table: Table, rows: DataFrame, buckets: int) -> DataFrame:
@@ -222,14 +244,12 @@ def _dealt(table: Table, rows: DataFrame, buckets: int) -> DataFrame:
 
 
 def _parquet_options(table: Table) -> dict[str, int | bool]:
-    if not table.cluster_by:
-        return {}
-    finest = table.cluster_by[-1]
-    return {
-        "parquet.block.row.count.limit": table.group_rows,
-        f"parquet.bloom.filter.enabled#{finest}": True,
-        f"parquet.bloom.filter.expected.ndv#{finest}": table.group_rows,
-    }
+    options = {"parquet.block.row.count.limit": table.group_rows} if table.cluster_by else {}
+    for column in table.cluster_by[1:]:
+        options[f"parquet.bloom.filter.enabled#{column}"] = True
+        options[f"parquet.bloom.filter.expected.ndv#{column}"] = table.group_rows
+        options[f"parquet.enable.dictionary#{column}"] = False
+    return options
 
 
 def _pruned(

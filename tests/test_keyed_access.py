@@ -5,6 +5,7 @@ Where a test claims that files are not read, it corrupts them on purpose, so tha
 
 import json
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -25,6 +26,7 @@ from skuloom.plans.ingest import ingest, stage_batches
 from skuloom.plans.lookups import look_up
 from skuloom.plans.reviews import queued_reviews
 from skuloom.scratch import materialize
+from skuloom.segments import shard_of
 from skuloom.streaming.versions import LAST_VERSIONS, with_neighbours
 from tests.model.ingest import Ledger
 from tests.model.items import pick, product_of
@@ -122,6 +124,8 @@ def test_the_history_of_one_product_reads_one_row_group_of_many(spark, store):
     assert tuples(views.product_changes(store, "9", "45678"), "kind") == [("created",)]
     found = look_up(store, spark.createDataFrame([("9:45678",), ("9",)], ["source_key"]))
     assert tuples(found, "version_no", "batch_id") == [(0, None), *versions]
+    many = spark.range(950).selectExpr("concat(id % 40, ':', id % 40 * 5000 + id) AS source_key")
+    assert look_up(store, many).where("version_no > 0").count() == 4 * 950
 
 
 def test_a_commit_neither_reads_nor_rewrites_the_waiting_rows_of_other_runs(spark, store):
@@ -146,7 +150,7 @@ def test_one_supplier_is_matched_from_its_own_parts_of_the_index(spark, store, c
     products = [product_of("new", each) for each in items]
     # Its keys are those of its products, and that of the one name which resembles theirs.
     own = postings(frame(spark, ", ".join(f"{x} STRING" for x in LISTING), [*products, similar]))
-    shards = own.selectExpr(f"pmod(xxhash64(term), {OFFER_INDEX.shards}) AS shard")
+    shards = own.selectExpr(shard_of(OFFER_INDEX, OFFER_INDEX.shards))
     needed = {f"_shard={shard}" for (shard,) in shards.collect()}
     files = Path(store.location, OFFER_INDEX.name).rglob("*.parquet")
     others = [file for file in files if file.parent.name not in needed]
@@ -154,7 +158,7 @@ def test_one_supplier_is_matched_from_its_own_parts_of_the_index(spark, store, c
         file.write_text("corrupted on purpose")
     assert len(needed) <= 4 and len(others) >= 12
     # The new supplier has no products, and no other's are read.
-    shard = spark.sql(f"SELECT pmod(xxhash64('new'), {PRODUCTS.shards})").first()[0]
+    shard = own.where("supplier = 'new'").selectExpr(shard_of(PRODUCTS, PRODUCTS.shards)).first()[0]
     for file in Path(store.location, PRODUCTS.name).glob(f"*/_shard=[!{shard}]/*.parquet"):
         file.write_text("corrupted on purpose")
 
@@ -166,6 +170,19 @@ def test_one_supplier_is_matched_from_its_own_parts_of_the_index(spark, store, c
     assert_same_rows(found, [pick(outcome, *DECISION) for outcome in expected])
 
 
+def test_many_scattered_terms_read_only_their_own_row_groups(spark, store):
+    table = replace(OFFER_INDEX, columns=("term BIGINT",), netted_by=None, group_rows=100)
+    with store.transaction() as changes:
+        changes.append(table, spark.range(200_000).selectExpr("xxhash64(id) AS term"))
+
+    def read(count):
+        terms = spark.range(count).selectExpr("xxhash64(id) AS term")
+        return store.read_near(table, terms)
+
+    assert scanned(read(100))["numOutputRows"] <= 100 * table.group_rows
+    assert read(2_500).count() == 2_500
+
+
 def test_the_index_follows_the_commits_and_decides_as_the_model_does(spark, store, catalog):
     stored = stored_rows(catalog)
     ledger, expected = Ledger(stored), []
