@@ -52,6 +52,9 @@ _HISTORY_SEEDED = "history_seeded"
 _INDEXED = "offers_indexed"
 _UNMATCHED = "has_unmatched_commits"
 
+# A guess that sizes the first buckets. From then on the store knows its rows.
+_ROWS_PER_EXPORTED_FILE = 250_000
+
 
 def seed_products(store: Store, products: DataFrame, indexed: bool = True) -> None:
     """Start an empty store from an exported products table. A filled store is left alone.
@@ -60,6 +63,7 @@ def seed_products(store: Store, products: DataFrame, indexed: bool = True) -> No
     """
     if not (store.has(PRODUCTS) or store.mark(_SEEDED)):
         with store.transaction() as changes:
+            store.make_room(PRODUCTS, len(products.inputFiles()) * _ROWS_PER_EXPORTED_FILE)
             seeded = derive(_described(products), versions="0", listed_in=str(changes.version))
             changes.replace(PRODUCTS, seeded)
             changes.set_mark(_SEEDED, True)
@@ -201,10 +205,12 @@ def replay_staged(store: Store, taken: DataFrame, products: DataFrame) -> DataFr
         {"listed_since": latest(f"IF({relisted}, {store.version + 1}, listed_in)")},
     )
     # A stored product that the commits leave alone or replace needs no further copy.
+    needed = "IF(run IS NULL AND missing_in IS NULL, NULL, payload)"
     return derive(
         replay(applied, "place", facing, store.buckets, listing_age),
         listed_in="listed_since",
-        payload="IF(run IS NULL AND missing_in IS NULL, NULL, payload)",
+        payload=needed,
+        fingerprint=product.fingerprint(needed),
         staged_in="place.run",
         step="place.step",
         ordinal="place.ordinal",
@@ -213,17 +219,18 @@ def replay_staged(store: Store, taken: DataFrame, products: DataFrame) -> DataFr
 
 def _apply(changes: Transaction, taken: DataFrame, products: DataFrame, applied: int) -> DataFrame:
     """Write the versions as the snapshots, and derive the products and the deltas from them."""
+    in_buckets = changes.store.make_room(PRODUCTS, applied)
     with groups_within(applied + 1):
         replayed = replay_staged(changes.store, taken, products)
-    versions = changes.append_and_reread(SNAPSHOTS, replayed, in_buckets=True)
+    versions = changes.append_and_reread(SNAPSHOTS, replayed, in_buckets=in_buckets)
     changed = derive(
         versions.where("is_last AND (run IS NOT NULL OR missing_in IS NOT NULL)"),
         missing="missing_in IS NOT NULL",
         versions="version_no",
         last_run="coalesce(run, last_run)",
     )
-    changes.upsert(PRODUCTS, changed, expected_rows=applied, in_buckets=True)
-    changes.append(DELTAS, deltas(versions), in_buckets=True)
+    changes.upsert(PRODUCTS, changed, expected_rows=applied, in_buckets=in_buckets)
+    changes.append(DELTAS, deltas(versions), in_buckets=in_buckets)
     return versions
 
 

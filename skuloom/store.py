@@ -29,9 +29,10 @@ from skuloom.session import apply_job_settings
 MAX_OVERLAID_SEGMENTS = 8
 MAX_APPENDED_SEGMENTS = 24
 
-# Session setting: the Spark buckets of new segments. Without it a store keeps its own number.
+# Session setting: the least number of Spark buckets. A store doubles them as it grows.
 BUCKETS_SETTING = "spark.skuloom.storeBuckets"
 DEFAULT_BUCKETS = 8
+ROWS_PER_BUCKET = 1_000_000
 
 _FORMAT = 2
 
@@ -59,8 +60,22 @@ class Store:
         self._turn = RLock()
         self.version = self._latest_version()
         self._manifest = self._opened()
-        self.buckets = int(spark.conf.get(BUCKETS_SETTING, None) or self._manifest["buckets"])
-        self._segments = SegmentFiles(spark, self._files.qualified(self.location), self.buckets)
+        least = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        buckets = max(least, self._manifest["buckets"])
+        self._segments = SegmentFiles(spark, self._files.qualified(self.location), buckets)
+
+    @property
+    def buckets(self) -> int:
+        return self._segments.buckets
+
+    def make_room(self, table: Table, rows: int) -> bool:
+        """Have enough buckets for a table and more ``rows``, and tell whether it lies in those.
+
+        One that does not is moved to them with its next upsert.
+        """
+        while self.buckets * ROWS_PER_BUCKET < self.size(table) + rows:
+            self._segments.buckets *= 2
+        return all(segment.buckets == self.buckets for segment in self.segments(table))
 
     def has(self, table: Table) -> bool:
         """Whether any row was written to the table; a write without rows leaves no segment."""
@@ -120,7 +135,7 @@ class Store:
     def _opened(self) -> dict[str, Any]:
         if not self.version:
             empty = {"tables": {}, "marks": {}, "counters": {}}
-            return {"format": _FORMAT, "buckets": DEFAULT_BUCKETS, **empty}
+            return {"format": _FORMAT, "buckets": 1, **empty}
         manifest = json.loads(self._files.read_text(self._manifest_path(self.version)))
         if manifest.get("format") != _FORMAT:
             raise ValueError(
@@ -244,20 +259,27 @@ class Transaction:
         if change.is_new:
             self._counts.append(counts)
         segments = [each for each in (*change.kept, segment) if each.rows]
-        if len(segments) > (MAX_OVERLAID_SEGMENTS if table.key else MAX_APPENDED_SEGMENTS):
-            segments = self._merged(table, segments, change)
-        self._written[table.name] = segments
+        kept = _segments_to_keep(table, segments)
+        if kept < len(segments):
+            segments[kept:] = [self._merged(table, segments[kept:], change)]
+        self._written[table.name] = [each for each in segments if each.rows]
         return segment.path
 
-    def _merged(self, table: Table, segments: list[Segment], change: _Change) -> list[Segment]:
-        """Merge from the first segment that later ones outweigh; an overlay keeps its base only."""
-        sizes, files = [segment.rows for segment in segments], self.store._segments
-        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
-        kept = min(next(outweighed, len(sizes)), 1 if table.key else len(sizes) - 2)
-        rows = files.read(table, segments[kept:])
+    def _merged(self, table: Table, segments: list[Segment], change: _Change) -> Segment:
+        files, size = self.store._segments, sum(segment.rows for segment in segments)
+        rows = files.read(table, segments)
         rows = table.conform(change.still_needed(rows)) if change.still_needed else rows
-        merged, _ = files.write(table, rows, self._new_path(table), sum(sizes[kept:]), False)
-        return [each for each in (*segments[:kept], merged) if each.rows]
+        return files.write(table, rows, self._new_path(table), size, in_buckets=False)[0]
 
     def _new_path(self, table: Table) -> str:
         return f"{table.name}/{self.version:012d}-{uuid4().hex}"
+
+
+def _segments_to_keep(table: Table, segments: list[Segment]) -> int:
+    """Too many merge from the first that later ones outweigh; an overlay keeps one at most."""
+    if table.key and len({segment.buckets for segment in segments}) > 1:
+        return 0
+    if len(segments) <= (MAX_OVERLAID_SEGMENTS if table.key else MAX_APPENDED_SEGMENTS):
+        return len(segments)
+    sizes, most = [segment.rows for segment in segments], 1 if table.key else len(segments) - 2
+    return next((at for at in range(most) if sizes[at] <= sum(sizes[at + 1 :])), most)

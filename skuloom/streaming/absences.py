@@ -43,6 +43,7 @@ def _end_batches(changes: Transaction, finished: Finished | None) -> None:
     if not finished:
         return
     store, (rows, ended) = changes.store, finished
+    store.make_room(PRESENCE, changes.arrived_rows + store.size(OPEN_SNAPSHOTS.held))
     # `due` is the commit in which a product is next expected, or was when it went missing.
     sighted = rows.join(link_commits(ended), _BATCH).selectExpr(*KEY, "run", "next_run AS due")
     known = facing_first_commit(store.read_near(PRESENCE, ended), ended).selectExpr(

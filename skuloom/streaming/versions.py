@@ -43,6 +43,7 @@ def with_neighbours(store: Store, arrived: DataFrame, remembered: DataFrame) ->
 def _classify(changes: Transaction, arrived: DataFrame) -> None:
     """The memory is a table, not keyed state, so one product's burst can span many tasks."""
     store = changes.store
+    in_buckets = store.make_room(LAST_VERSIONS, changes.arrived_rows)
     few = changes.arrived_rows < store.size(LAST_VERSIONS)
     remembered = store.read_near(LAST_VERSIONS, arrived) if few else store.read(LAST_VERSIONS)
     with groups_within(changes.arrived_rows + 1):
@@ -55,7 +56,7 @@ def _classify(changes: Transaction, arrived: DataFrame) -> None:
         previous_snapshot_id="before.snapshot_id",
     )
     changes.append(VERSION_DELTAS, classified)
-    changes.upsert(LAST_VERSIONS, versions.where("after IS NULL"), in_buckets=True)
+    changes.upsert(LAST_VERSIONS, versions.where("after IS NULL"), in_buckets=in_buckets)
 
 
 def follow_versions(store: Store, snapshots: DataFrame) -> DataStreamWriter:

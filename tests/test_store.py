@@ -16,6 +16,7 @@ from skuloom.store import (
     BUCKETS_SETTING,
     MAX_APPENDED_SEGMENTS,
     MAX_OVERLAID_SEGMENTS,
+    ROWS_PER_BUCKET,
     ConcurrentWriteError,
     Transaction,
 )
@@ -109,17 +110,17 @@ def test_a_few_keys_read_only_their_buckets(spark, store):
 
 
 @pytest.mark.side_by_side
-def test_a_store_can_change_its_number_of_buckets(spark, store):
+def test_a_store_gains_buckets_as_it_grows_or_is_told_to(spark, store):
     table, wider = replace(LATEST, cluster_by=("id",), bucketed=True), spark.newSession()
     wider.conf.set(BUCKETS_SETTING, "11")
-    for value, (session, end) in enumerate(((spark, 300), (wider, 200), (spark, 100))):
+    steps = ((spark, 0, [8]), (wider, 0, [11]), (spark, 0, [11, 11]), (spark, 20, [22]))
+    for value, (session, incoming, buckets) in enumerate(steps):
         store = Store(session, store.location)
+        assert store.make_room(table, incoming * ROWS_PER_BUCKET) == (value % 2 == 0)
         with store.transaction() as changes:
-            changes.upsert(table, session.range(end).selectExpr("id", f"{value} AS value"))
-    for buckets in ([8, 11, 11], [11]):
+            changes.upsert(table, session.range(40 - 10 * value).selectExpr("id", f"{value} value"))
         assert [segment.buckets for segment in store.segments(table)] == buckets
-        assert tuples(store.read(table), "value + id DIV 100") == [(2,)] * 300
-        store.compact(table)
+    assert tuples(store.read(table), "value + id DIV 10") == [(3,)] * 40
 
 
 @pytest.mark.side_by_side
