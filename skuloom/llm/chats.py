@@ -17,6 +17,7 @@ from skuloom.operators.skew import not_among
 from skuloom.scratch import materialize
 
 TURNS_PER_PART = 1_000
+BYTES_PER_TURN = 16_384
 
 _ZERO_WIDTH = "\N{ZERO WIDTH SPACE}"
 _TURN = "struct(conv_id, turn, role, said) AS turn_key"
@@ -37,7 +38,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     The input has one row per turn: conv_id, turn, role and text. Turn numbers only give the order.
     Of equal conversations, the one with the least id stays. See ``format_chats`` for odd rows.
     """
-    return _maximal(_prefixes(_cleaned(turns)))
+    return _maximal(_prefixes(_cleaned(turns))).drop("last_part")
 
 
 def format_chats(
@@ -47,7 +48,9 @@ def format_chats(
 
     ``loss_spans`` are the code points of the learned role's answers, with their closing marks. A
     conversation of over ``turns_per_part`` turns comes as several rows, whose texts join up in the
-    order of ``part``; ``n_turns`` is that of the whole conversation. No text is ever cut.
+    order of ``part``; ``n_turns`` is that of the whole conversation. No text is ever cut, but a
+    long one takes the room of a turn for every ``BYTES_PER_TURN`` begun. So a part is bounded in
+    bytes as well, apart from its last turn.
 
     A null text is empty, a null role is "unknown", and rows without a conv_id form one
     conversation. A repeated row counts once. Turns without a number come first, and turns with one
@@ -58,13 +61,9 @@ def format_chats(
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")
     cleaned = _cleaned(turns)
-    prefixes = _prefixes(cleaned)
-    parts = _maximal(prefixes).selectExpr(
-        "*", f"explode(sequence(0L, (n_turns - 1) DIV {turns_per_part})) AS part"
-    )
-    later = prefixes.where(f"place > {turns_per_part}").selectExpr(
-        _TURN, f"(place - 1) DIV {turns_per_part} AS part"
-    )
+    prefixes = _prefixes(cleaned, turns_per_part)
+    parts = _maximal(prefixes).selectExpr("*", "explode(sequence(0L, last_part)) AS part")
+    later = prefixes.where("part > 0").selectExpr(_TURN, "part")
     placed = cleaned.selectExpr("*", _TURN).join(materialize(later), "turn_key", "left")
     part_key = "struct(conv_id, coalesce(part, 0L) AS part) AS part_key"
     messages = placed.selectExpr(part_key, "struct(turn, role, said, text) AS message")
@@ -89,19 +88,22 @@ def _cleaned(turns: DataFrame) -> DataFrame:
     return derive(filled, said="struct(xxhash64(text) AS a, xxhash64(1, text) AS b)")
 
 
-def _prefixes(cleaned: DataFrame) -> DataFrame:
-    """Each turn's ``place``, its conversation's ``n_turns``, and the 128-bit ``prefix`` up to it.
+def _prefixes(cleaned: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Each turn's ``place`` of ``n_turns``, its ``part``, and the 128-bit ``prefix`` up to it.
 
     A turn is hashed with its place, so the hashes roll by exclusive or and still tell the order.
     """
+    room = f"least(greatest(ceil(octet_length(text) / {BYTES_PER_TURN}), 1), {turns_per_part})"
     rolled = scan(
-        materialize(cleaned.drop("text").distinct()),
+        materialize(derive(cleaned, room=room).drop("text").distinct()),
         ["conv_id"],
         ["turn", "role", "said"],
-        {"place": running_sum("1"), "n_turns": group_sum("1")},
+        {"place": running_sum("1"), "n_turns": group_sum("1"), "filled": running_sum("room")},
         {half: running_xor(f"xxhash64('{half}', place, role, said.{half})") for half in "ab"},
     )
-    return materialize(derive(rolled, prefix="struct(place, a, b)").drop("a", "b"))
+    part = f"(filled - room) DIV {turns_per_part}"
+    placed = derive(rolled, prefix="struct(place, a, b)", part=part)
+    return materialize(placed.drop("a", "b", "room", "filled"))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
@@ -111,6 +113,7 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
         conv_id="min(conv_id)",
         n_turns="first(n_turns)",
         n_copies="count(*)",
+        last_part="first(part)",
     )
     return not_among(distinct, prefixes.where("place < n_turns"), ["prefix"]).drop("prefix")
 

@@ -9,7 +9,7 @@ import pytest
 
 from skuloom.jobs import equivalent_sql
 from skuloom.llm import jobs
-from skuloom.llm.chats import Template, format_chats, maximal_conversations
+from skuloom.llm.chats import BYTES_PER_TURN, Template, format_chats, maximal_conversations
 from tests.llm.corpus import with_extra
 from tests.support import assert_same_rows, frame, plan_of, rows_of, tuples
 
@@ -88,3 +88,13 @@ def test_a_text_cannot_forge_a_turn(spark):
     assert row["text"].count("<|im_start|>") == row["text"].count("<|im_end|>") == 2
     assert forged in row["text"].replace("\N{ZERO WIDTH SPACE}", "")
     assert [row["text"][x["start"] : x["end"]] for x in row["loss_spans"]] == ["yes<|im_end|>\n"]
+
+
+def test_long_turns_fill_parts_sooner_and_are_never_cut(spark):
+    rooms = [3, 2, 0, 9, 1, 1, 1]
+    texts = [str(at) * (room * BYTES_PER_TURN) for at, room in enumerate(rooms)]
+    turns = log(spark, [(1, at, "u", text) for at, text in enumerate(texts)])
+    parts = format_chats(turns, Template("[", ":", "]"), turns_per_part=4)
+    rendered = [f"[u:{text}]" for text in texts]
+    expected = map("".join, (rendered[:2], rendered[2:4], rendered[4:6], rendered[6:]))
+    assert tuples(parts, "part", "text") == list(enumerate(expected))
