@@ -16,8 +16,11 @@ JOBS = (
     jobs.pack_tokens,
     jobs.repeated_passages,
     jobs.source_mix,
+    jobs.mix_summary,
+    jobs.mixed_documents,
     jobs.dataset_manifest,
     jobs.verify_dataset,
+    jobs.release_changes,
 )
 
 if __name__ == "__main__":

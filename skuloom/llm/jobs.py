@@ -5,6 +5,7 @@ The tables are Parquet files or folders named ``<table>.parquet``:
 * documents: doc_id, text, lang, source, n_chars
 * labels: doc_id, toxic (0 or 1), for some of the documents
 * benchmark: item_id, text
+* weights: source, weight
 * pages: page_id, url, html
 * conversations: conv_id, turn, role, text
 """
@@ -27,7 +28,7 @@ from skuloom.llm.columns import BatchFunction, in_batches, text_of, with_fields
 from skuloom.llm.decontamination import find_leaks
 from skuloom.llm.main_text import extract_main_text
 from skuloom.llm.merkle import Manifest, build_manifest
-from skuloom.llm.mixing import Mix, plan_mix, weights_in_turn
+from skuloom.llm.mixing import Mix, mix_sources, plan_mix, summarize_mix, weights_in_turn
 from skuloom.llm.near_duplicates import NearCopies, find_near_duplicates
 from skuloom.llm.periodic_runs import find_runs
 from skuloom.llm.pii import PATTERNS, find_personal_data, train_tagger
@@ -193,6 +194,22 @@ def source_mix(
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def mix_summary(
+    spark: SparkSession, data_dir: str, share: float = 1.0, max_copies: int = 2, seed: int = 0
+) -> DataFrame:
+    """Tell what each source would give to a mix by the table of weights, before it is written."""
+    docs, weights = (read_corpus_table(spark, data_dir, name) for name in ("documents", "weights"))
+    return summarize_mix(plan_mix(docs, weights, Mix(share, max_copies, seed)))
+
+
+def mixed_documents(
+    spark: SparkSession, data_dir: str, share: float = 1.0, max_copies: int = 2, seed: int = 0
+) -> DataFrame:
+    """Give each document as often as a mix by the table of weights takes it."""
+    docs, weights = (read_corpus_table(spark, data_dir, name) for name in ("documents", "weights"))
+    return mix_sources(docs, weights, Mix(share, max_copies, seed))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the periodic runs of every document, and give its text with each run collapsed."""
     found = find_runs(read_corpus_table(spark, data_dir, "documents"))
@@ -209,16 +226,27 @@ def dataset_manifest(
 
 
 def verify_dataset(
-    spark: SparkSession, data_dir: str, manifest_dir: str | None = None
+    spark: SparkSession, data_dir: str, manifest_dir: str | None = None, root: str | None = None
 ) -> DataFrame:
-    """Tell which documents are intact, altered, added or gone since a manifest was written."""
+    """Tell which documents are intact, altered, added or gone since a manifest was written.
+
+    With the published ``root``, no document passes for intact by way of a forged manifest.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     manifest = Manifest.load(spark, manifest_dir or f"{data_dir}/manifest")
     state = "CASE WHEN verified THEN 'intact' WHEN leaf IS NULL THEN 'added' ELSE 'altered' END"
-    present = manifest.verify(docs).selectExpr("doc_id", f"{state} AS state")
+    present = manifest.verify(docs, root).selectExpr("doc_id", f"{state} AS state")
     return present.union(manifest.absent_from(docs).selectExpr("doc_id", "'gone'"))
 
 
+def release_changes(spark: SparkSession, data_dir: str, since: str | None = None) -> DataFrame:
+    """List what was added, altered or removed ``since`` an older release, by their manifests."""
+    if since is None:
+        raise ValueError("give the data folder of the older release")
+    newer, older = (Manifest.load(spark, f"{folder}/manifest") for folder in (data_dir, since))
+    return newer.changes_since(older)
+
+
 def _installed_tokenizer(name: str) -> str:
     if "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"give a tokenizer file, or set TOKENIZER_DIR to a folder with {name}")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from skuloom.files import Files
 from skuloom.functions.sql import derive, summarize
 from skuloom.operators.sequences import number_rows
-from skuloom.operators.skew import lookup, not_among
+from skuloom.operators.skew import among, lookup, not_among
 from skuloom.scratch import materialize, materialize_alone
 
 FAN_OUT = 8
@@ -72,13 +72,16 @@ class Manifest:
         """Per row of the dataset: ``doc_id``, ``leaf``, ``subroot``, ``root`` and ``proof``."""
         return self._at_root(self.leaves)
 
-    def verify(self, docs: DataFrame) -> DataFrame:
+    def verify(self, docs: DataFrame, root: str | None = None) -> DataFrame:
         """Hold each row of ``docs`` against the proof that was recorded for its ``doc_id``.
 
         Returns the columns of ``proofs``, the row's own digest as ``found_leaf``, the
         ``folded_root`` to which the proof takes that, and whether that is the root: ``verified``.
         An id with several leaves offers the one that equals the row, or else its least. An unknown
         id has nulls and is not verified. Null ids equal each other.
+
+        Whoever can alter the rows may be able to rewrite the manifest too. Given the ``root`` that
+        was published, rows are held against that one, and the manifest need not be trusted.
         """
         found = docs.select("doc_id", leaf_digest(self.columns).alias("found_leaf"))
         first = "min(struct(leaf, node, seat))"
@@ -88,12 +91,28 @@ class Manifest:
         entries = derive(entered, entry="coalesce(same, named)")
         proven = self._at_root(entries.select("doc_id", "found_leaf", "entry.*"))
         folded = proven.withColumn("folded_root", fold_proof(F.col("found_leaf"), F.col("proof")))
-        return derive(folded, verified="coalesce(folded_root = root, false)")
+        leads_there = F.col("folded_root") == (F.col("root") if root is None else root.lower())
+        return folded.withColumn("verified", F.coalesce(leads_there, F.lit(False)))
 
     def absent_from(self, docs: DataFrame) -> DataFrame:
         """The ``doc_id`` and ``leaf`` of the recorded rows whose id ``docs`` no longer has."""
         return not_among(self.leaves, docs, ["doc_id"]).select("doc_id", "leaf")
 
+    def changes_since(self, older: Manifest) -> DataFrame:
+        """The ``doc_id`` and ``state`` of what differs between two releases, without their texts.
+
+        An id is ``added`` if it only gained rows, ``gone`` if it only lost some, and else
+        ``altered``. Repeated rows count, and null ids equal each other. The leaves of a part whose
+        subroot is unchanged are not compared.
+        """
+        if list(self.columns) != list(older.columns):
+            raise ValueError("the two manifests hash different columns")
+        now = derive(self._leaves_apart_from(older), change="1")
+        then = derive(older._leaves_apart_from(self), change="-1")
+        moved = summarize(now.union(then), ["doc_id", "leaf"], change="sum(change)")
+        state = "IF(min(change) > 0, 'added', IF(max(change) < 0, 'gone', 'altered'))"
+        return summarize(moved.where("change <> 0"), ["doc_id"], state=state)
+
     def save(self, folder: str) -> None:
         """Write the manifest to a new folder. It counts once its ``manifest.json`` is there."""
         self.leaves.write.parquet(f"{folder}/leaves")
@@ -107,6 +126,17 @@ class Manifest:
         tables = (spark.read.parquet(f"{folder}/{name}") for name in ("leaves", "parents"))
         return cls(*tables, summary["columns"])
 
+    def _leaves_apart_from(self, other: Manifest) -> DataFrame:
+        """The leaves of the parts that ``other`` does not have, or not as often."""
+        own, theirs = (
+            summarize(each.parents, ["subroot"], n_rows="sum(size(digests))")
+            for each in (self, other)
+        )
+        trees = self.parents.select("node.tree", "subroot").distinct()
+        differing = among(trees, not_among(own, theirs, ["subroot", "n_rows"]), ["subroot"])
+        leaves = self.leaves.select("doc_id", "leaf", "node.tree")
+        return among(leaves, materialize(differing), ["tree"]).drop("tree")
+
     def _at_root(self, leaves: DataFrame) -> DataFrame:
         # Paths take many times their size on disk, so they are not broadcast by that size.
         joined = leaves.join(self.parents.hint("merge"), "node", "left")

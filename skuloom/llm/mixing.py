@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from skuloom.llm.pivotal import NODE_UNITS, round_dependently
 from skuloom.llm.words import byte_roles, utf8_bytes
 from skuloom.operators.sequences import number_rows
 from skuloom.operators.skew import lookup
-from skuloom.scratch import materialize, materialize_alone
+from skuloom.scratch import materialize, materialize_alone, tally
 
 _IN_WORD = byte_roles(rb"[^ \t-\r]")
 
@@ -56,6 +57,8 @@ def with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
             F.sum("source_size") * mix.share - F.sum(F.when(capped, limit).otherwise(0)),
             F.sum(F.when(~capped, F.col("weight"))),
         ).first()
+        if weight == inf:
+            raise ValueError("the weights of the sources must be finite")
         fair = F.col("weight") * words / weight if weight else F.lit(0.0)
         if count <= seen or not weight:
             target = F.when(capped, limit).otherwise(F.least(fair, limit))
@@ -75,7 +78,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     Null and blank texts have size 0 and no copies. Rows without a source form one source. A source
     without a positive weight gets nothing, and one that is listed twice gets the sum. Rows with the
     same id, source and text fare alike, as one document of their joint size. Other columns are
-    ignored. The same rows and seed give the same result in any order or partitioning.
+    ignored. The same rows and seed give the same result in any order or partitioning. A weight
+    that is not a number counts as none, and an infinite one is refused.
     """
     rows = _measured(docs)
     planned = rows.join(_copies(rows, weights, mix), "key")
@@ -97,6 +101,26 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFr
     return counted.withColumn("copy_no", F.explode("copy_no"))
 
 
+def summarize_mix(planned: DataFrame) -> DataFrame:
+    """Per source of a result of ``plan_mix``: what it has, what it was due, and what it gives.
+
+    Besides ``source_size``, ``target`` and ``taken``, there are its ``n_docs``, those that the mix
+    leaves out or repeats, and its ``share`` of the mix's words, which is null if that has none.
+    """
+    sources = summarize(
+        planned,
+        ["source"],
+        source_size="max(source_size)",
+        target="max(target)",
+        taken="sum(taken)",
+        n_docs="count(*)",
+        n_left_out="count_if(copies = 0)",
+        n_repeated="count_if(copies > 1)",
+    )
+    sources, counts = tally(sources, words="sum(taken)")
+    return sources.withColumn("share", F.try_divide("taken", F.lit(counts["words"])))
+
+
 def _key() -> Column:
     return F.struct("source", F.xxhash64("doc_id", "text").alias("digest"))
 
@@ -123,7 +147,8 @@ def _copies(rows: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
         )
         units = materialize(units)
         sizes = summarize(units, ["pool"], source_size="sum(weight)", pool_units="count(*)")
-        asked = weights.selectExpr("source AS pool", "greatest(double(weight), 0D) AS weight")
+        positive = "greatest(nanvl(double(weight), 0D), 0D)"
+        asked = weights.selectExpr("source AS pool", f"{positive} AS weight")
         weighted = lookup(sizes, summarize(asked, ["pool"], weight="sum(weight)"), ["pool"])
         sources = with_targets(materialize(weighted.fillna(0, ["weight"])), mix).drop("weight")
         rated = derive(

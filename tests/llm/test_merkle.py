@@ -101,3 +101,30 @@ def test_a_saved_manifest_finds_what_was_altered_added_or_removed(spark, tmp_pat
     states = dict(tuples(jobs.verify_dataset(spark, f"{tmp_path}/now", folder), "*"))
     changed = {0: "altered", 1: "altered", 2: "altered", 3: "gone", 99: "added"}
     assert states == dict.fromkeys(range(30), "intact") | changed
+
+
+def test_a_rewritten_manifest_does_not_lead_to_the_published_root(spark):
+    rows = [document(at, prose(at, 5)) for at in range(5)]
+    published = brute_force(rows)[0]["root"]
+    # Made up for the test: one text is swapped, and the manifest is built anew to match.
+    forged = documents(spark, [rows[0] | {"text": "swapped"}, *rows[1:]])
+    manifest = build_manifest(forged)
+    assert tuples(manifest.verify(forged, manifest.root().upper()), "verified") == [(True,)] * 5
+    assert tuples(manifest.verify(forged, published), "verified") == [(False,)] * 5
+
+
+def test_two_releases_are_compared_by_their_manifests_alone(spark, tmp_path):
+    rows = [document(at, prose(at, 5), ("de", "en", None)[at // 8]) for at in range(24)]
+    # The English part is untouched, but the changes before it move its place in the manifest.
+    later = [rows[0] | {"text": None}, rows[1] | {"lang": "af"}, *rows[3:], rows[5]]
+    later += [document(99, "", "af"), document(None, "no id", "af")]
+    for name, content in (("then", rows), ("now", later)):
+        build_manifest(documents(spark, content)).save(f"{tmp_path}/{name}/manifest")
+    changes = jobs.release_changes(spark, f"{tmp_path}/now", since=f"{tmp_path}/then")
+    added = dict.fromkeys([5, 99, None], "added")
+    assert dict(tuples(changes, "*")) == {0: "altered", 1: "altered", 2: "gone"} | added
+    older = Manifest.load(spark, f"{tmp_path}/then/manifest")
+    empty = Manifest(older.leaves.limit(0), older.parents.limit(0))
+    assert tuples(empty.changes_since(older), "state") == [("gone",)] * len(rows)
+    with pytest.raises(ValueError, match="different columns"):
+        older.changes_since(Manifest(older.leaves, older.parents, ["text"]))
