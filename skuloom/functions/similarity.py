@@ -74,7 +74,7 @@ def upper_bounds(names: Sequence[str], candidates: Sequence[str], floor: float)
     matched, others = shared[rows, columns].astype(int), split + columns
     short = np.maximum(lengths[rows], lengths[others]) <= _WORD_BITS
     if short.sum() >= _WORTH_VECTORIZING:
-        matched[short] = _common_subsequences(owners, letters, lengths, rows[short], others[short])
+        matched[short] = _common_subsequences(owners, letters, lengths)(rows[short], others[short])
     bounds = np.zeros(shared.shape)
     bounds[rows, columns] = 2.0 * matched / (lengths[rows] + lengths[others])
     return bounds
@@ -89,10 +89,11 @@ def pair_filter(texts: Sequence[str], floor: float) -> Callable[..., np.ndarray]
     """
     lengths = np.array([len(text) for text in texts], np.int64)
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-    letters = points.astype(int) % _LETTER_CLASSES
+    letters = (points % _LETTER_CLASSES).astype(np.uint8)
     owners = np.repeat(np.arange(len(texts)), lengths)
     cells = np.bincount(owners * _LETTER_CLASSES + letters, minlength=len(texts) * _LETTER_CLASSES)
     bags = cells.reshape(-1, _LETTER_CLASSES).astype(np.min_scalar_type(lengths.max(initial=0)))
+    common = _common_subsequences(owners, letters, lengths)
 
     def plausible(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         needed = (lengths[left] + lengths[right]) * (floor / 2 * _ROUNDING_SLACK)
@@ -101,8 +102,7 @@ def pair_filter(texts: Sequence[str], floor: float) -> Callable[..., np.ndarray]
         fits = (left != right) & (matched >= needed)
         short = np.flatnonzero(fits & (np.maximum(lengths[left], lengths[right]) <= _WORD_BITS))
         if len(short):
-            common = _common_subsequences(owners, letters, lengths, left[short], right[short])
-            fits[short] = common >= needed[short]
+            fits[short] = common(left[short], right[short]) >= needed[short]
         return np.flatnonzero(fits)
 
     return plausible
@@ -120,25 +120,27 @@ def _shared_characters(owners: np.ndarray, letters: np.ndarray, split: int) -> n
 
 
 def _common_subsequences(
-    owners: np.ndarray,
-    letters: np.ndarray,
-    lengths: np.ndarray,
-    left: np.ndarray,
-    right: np.ndarray,
-) -> np.ndarray:
-    """Bit-parallel subsequence lengths (Hyyrö 2004) for pairs of texts that fit a machine word."""
+    owners: np.ndarray, letters: np.ndarray, lengths: np.ndarray
+) -> Callable[..., np.ndarray]:
+    """Bit-parallel subsequence lengths (Hyyrö 2004) for pairs of texts that fit a machine word.
+
+    The returned function takes two arrays of texts' numbers. All its calls share the bit masks.
+    """
     places = np.arange(len(owners)) - (np.cumsum(lengths) - lengths)[owners]
     fits = lengths[owners] <= _WORD_BITS
-    padding = letters.max() + 1
+    padding = int(letters.max()) + 1
     owners, letters, places = owners[fits], letters[fits], places[fits]
-    masks = np.zeros((len(lengths), padding + 1), np.uint64)
-    np.bitwise_or.at(masks, (owners, letters), np.uint64(1) << places.astype(np.uint64))
-    spelled = np.full((places.max() + 1, len(lengths)), padding)
+    masks = np.zeros(len(lengths) * (padding + 1), np.uint64)
+    np.add.at(masks, owners * (padding + 1) + letters, np.uint64(1) << places.astype(np.uint64))
+    spelled = np.full((_WORD_BITS, len(lengths)), padding, np.min_scalar_type(padding))
     spelled[places, owners] = letters
 
-    first_mask, masks = left * (padding + 1), masks.ravel()
-    unmatched = np.full(len(left), np.iinfo(np.uint64).max, np.uint64)
-    for letter in spelled:
-        hits = unmatched & masks[first_mask + letter[right]]
-        unmatched = (unmatched + hits) | (unmatched - hits)
-    return np.bitwise_count(~unmatched)
+    def common(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        first_mask = left * (padding + 1)
+        unmatched = np.full(len(left), np.iinfo(np.uint64).max, np.uint64)
+        for letter in spelled[: lengths[right].max()]:
+            hits = unmatched & masks.take(first_mask + letter.take(right))
+            unmatched = (unmatched + hits) | (unmatched - hits)
+        return np.bitwise_count(~unmatched)
+
+    return common

@@ -7,7 +7,8 @@ name is filed under its own key, and also asks under those with one part replace
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,10 @@ ship_with_tasks(__name__)
 BANDS = 20
 HASHES_PER_BAND = 4
 
-_PAIRS_PER_STEP = 200_000
+# Steps are small enough for their arrays to stay in the processor's cache.
+_NAMES_PER_STEP = 400
+_PAIRS_PER_STEP = 16_000
+_BYTES_PER_STEP = 8 << 20
 _CODE_POINT_BITS = 21
 _ODD_CONSTANT = np.uint64(0x9E3779B97F4A7C15)
 
@@ -37,7 +41,13 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 def keys_of(names: pa.Array) -> pa.Array:
     """For each name, none of them empty: its own key in every band, then its further probes."""
-    padded = [f" {name} " for name in names.to_pylist()]
+    steps = map(_flat_keys, batched(names.to_pylist(), _NAMES_PER_STEP))
+    bounds = np.arange(len(names) + 1, dtype=np.int32) * BANDS * (1 + HASHES_PER_BAND)
+    return pa.ListArray.from_arrays(bounds, np.concatenate([np.empty(0, np.int64), *steps]))
+
+
+def _flat_keys(names: Sequence[str]) -> np.ndarray:
+    padded = [f" {name} " for name in names]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
     sizes = np.array([len(name) - 1 for name in padded], np.int64)
     owners, firsts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
@@ -53,9 +63,7 @@ def keys_of(names: pa.Array) -> pa.Array:
 
     parts, spares = _mixed(lowest).reshape(2, BANDS, HASHES_PER_BAND, len(sizes))
     own = parts.sum(axis=1)
-    keys = np.concatenate([own, *(own[:, None] - parts + spares)]).T.ravel().view(np.int64)
-    bounds = np.arange(len(sizes) + 1, dtype=np.int32) * BANDS * (1 + HASHES_PER_BAND)
-    return pa.ListArray.from_arrays(bounds, keys)
+    return np.concatenate([own, *(own[:, None] - parts + spares)]).T.ravel().view(np.int64)
 
 
 band_keys = F.arrow_udf(keys_of, ArrayType(LongType()))
@@ -64,22 +72,51 @@ band_keys = F.arrow_udf(keys_of, ArrayType(LongType()))
 def plausible_pairs(floor: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(brand, name, candidate)`` for the unequal names of a tile that may reach ``floor``.
 
-    Tiles are mostly tiny, so all of a batch are screened together.
+    Rows come sorted by ``tile``. Tiles are mostly tiny, so many of them are screened together.
     """
-    for batch in batches:
-        asking, offered = batch["asking"], batch["offered"]
-        coded = pa.concat_arrays([asking.flatten(), offered.flatten()]).dictionary_encode()
-        names, numbers = coded.dictionary, coded.indices.to_numpy()
-        screen = pair_filter(names.to_pylist(), floor)
-        tiles, sizes = asking.value_parent_indices().to_numpy(), offered.value_lengths().to_numpy()
-        partners, last_partners = sizes[tiles], (len(tiles) + np.cumsum(sizes))[tiles]
-        steps = np.flatnonzero(np.diff(np.cumsum(partners) // _PAIRS_PER_STEP)) + 1
-        for askers in np.split(np.arange(len(tiles)), steps):
-            counts = partners[askers]
-            left = np.repeat(askers, counts)
-            right = np.repeat(last_partners[askers] - np.cumsum(counts), counts)
-            right += np.arange(len(right))
-            kept = screen(numbers[left], numbers[right])
-            pair = (names.take(numbers[side[kept]]) for side in (left, right))
-            brands = batch["brand"].take(tiles[left[kept]])
-            yield pa.record_batch([brands, *pair], ["brand", "name", "candidate"])
+    for seats in whole_tiles(batches):
+        tiles, asks, offers, sizes = _seating(seats)
+        meetings = np.bincount(tiles, asks & (sizes[tiles] > offers))
+        if meetings.any():
+            yield from _screened(floor, seats.filter(meetings[tiles] > 0))
+
+
+def whole_tiles(
+    batches: Iterator[pa.RecordBatch], step_bytes: int = _BYTES_PER_STEP
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``step_bytes`` that end where a tile does."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(each.nbytes for each in held) >= step_bytes:
+            seats = pa.concat_batches(held)
+            tiles = seats["tile"].to_numpy()
+            last_start = int(np.searchsorted(tiles, tiles[-1]))
+            held = [seats.slice(last_start)]
+            if last_start:
+                yield seats.slice(0, last_start)
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _seating(seats: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Each row's tile counted from 0, its two flags, and the number of offers in each tile."""
+    hashes, asks, offers = (np.asarray(seats[column]) for column in ("tile", "asks", "offers"))
+    tiles = np.cumsum(np.append(False, hashes[1:] != hashes[:-1]))
+    return tiles, asks, offers, np.bincount(tiles[offers], minlength=tiles[-1] + 1)
+
+
+def _screened(floor: float, seats: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    tiles, asks, offers, sizes = _seating(seats)
+    coded = seats["name"].dictionary_encode()
+    numbers, screen = coded.indices.to_numpy(), pair_filter(coded.dictionary.to_pylist(), floor)
+    asking, offered, last_offers = np.flatnonzero(asks), np.flatnonzero(offers), np.cumsum(sizes)
+    steps = np.flatnonzero(np.diff(np.cumsum(sizes[tiles[asking]]) // _PAIRS_PER_STEP)) + 1
+    for askers in np.split(asking, steps):
+        counts = sizes[tiles[askers]]
+        left = np.repeat(askers, counts)
+        shifts = np.repeat(last_offers[tiles[askers]] - np.cumsum(counts), counts)
+        right = offered[shifts + np.arange(len(left))]
+        kept = screen(numbers[left], numbers[right])
+        named = seats.select(["brand", "name"]).take(left[kept])
+        yield named.append_column("candidate", seats["name"].take(right[kept]))

@@ -24,7 +24,7 @@ from skuloom.functions.sql import derive, summarize
 from skuloom.matching import name_hashing, tile_search
 from skuloom.matching.offers import Offers
 from skuloom.matching.rules import STANDARD, with_folded_name
-from skuloom.operators.pairing import half_tiles, tiles
+from skuloom.operators.pairing import half_tiles, salted_tiles, tiles
 from skuloom.operators.sequences import running_sum, scan
 from skuloom.operators.skew import among, group_limit, groups_within, lookup, task_count
 from skuloom.scratch import materialize, tally
@@ -47,6 +47,7 @@ ASKED_NAMES = Table(
 
 _LINKED_BY = "name_link_search"
 _LISTINGS_PER_CHUNK = 256
+_SAMPLED_PER_TILE = 64
 _EPOCHS_PER_GROUP_LIMIT = 10
 
 
@@ -83,26 +84,33 @@ def approximate_name_pairs(listings: DataFrame, tile_rows: int = TILE_ROWS) -> D
 
 
 def band_tiles(uses: DataFrame, block: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Tiles of the ``asked`` names that probe a band key, and the ``offered`` ones that have it.
+    """Seat the ``asked`` names that probe a band key with the ``offered`` ones that have it.
 
-    Names meet only within their ``block``. A crowded key is cut into tiles, and never dropped.
+    Each row tells whether a ``name`` ``asks`` and ``offers`` in a ``tile``. Names meet only within
+    their ``block``. A crowded key is cut into tiles of about ``tile_rows``, and never dropped.
     """
-    names = uses.where("asked OR offered").repartition(task_count(uses))
+    names = uses.where("asked OR offered").repartition(task_count(uses), "name")
+    stride = max(1, tile_rows // _SAMPLED_PER_TILE)
+    sample = _band_rows(names.where(f"crc32(name) % {stride} = 0"), block)
+    return salted_tiles(_band_rows(names, block), "name", sample, tile_rows / stride)
+
+
+def _band_rows(names: DataFrame, block: Sequence[str]) -> DataFrame:
     keyed = names.withColumn("keys", name_hashing.band_keys("name"))
     probes = f"IF(asked, keys, slice(keys, 1, {name_hashing.BANDS}))"
-    sides = keyed.selectExpr("* EXCEPT (keys)", f"posexplode({probes}) AS (probe, key)").selectExpr(
+    # Before an inner explode, Spark would work out all keys once more to see that there are some.
+    listed = keyed.selectExpr("* EXCEPT (keys)", f"posexplode_outer({probes}) AS (probe, key)")
+    return listed.selectExpr(
         f"xxhash64(key, {', '.join(block)}) AS bucket",
-        "brand",
-        "IF(asked, name, NULL) AS asking",
-        f"IF(offered AND probe < {name_hashing.BANDS}, name, NULL) AS offered",
+        *NAME,
+        "asked AS asks",
+        f"offered AND probe < {name_hashing.BANDS} AS offers",
     )
-    tiled = tiles(sides, ["bucket", "brand"], tile_rows)
-    return tiled.where("size(asking) > 1 OR asking <> offered")
 
 
 def _screened(tiled: DataFrame, floor: float) -> DataFrame:
     screen = partial(name_hashing.plausible_pairs, floor)
-    return tiled.drop("bucket").mapInArrow(screen, "brand STRING, name STRING, candidate STRING")
+    return tiled.mapInArrow(screen, "brand STRING, name STRING, candidate STRING")
 
 
 def _once_each(pairs: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skuloom.functions.sql import fan_out, summarize
+from skuloom.functions.sql import derive, fan_out, summarize
 from skuloom.operators.sequences import group_sum, latest, previous, running_sum, scan
-from skuloom.operators.skew import task_count, with_group
+from skuloom.operators.skew import broadcast_if_few, task_count, with_group
+from skuloom.scratch import tally
 
 
 def tiles(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
@@ -65,6 +66,38 @@ def _gathered(seated: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarize(seated.repartition(task_count(seated), *tile), tile, **lists).drop("_tile")
 
 
+def salted_tiles(rows: DataFrame, member: str, sample: DataFrame, sampled_size: float) -> DataFrame:
+    """Like ``tiles`` for very many, mostly tiny groups: one shuffle, and neither window nor lists.
+
+    A row has the hash of its group as ``bucket``, a ``member`` value that is unique there, and the
+    flags ``asks`` and ``offers``. It comes back with a ``tile`` in place of the bucket, next to the
+    other rows of that tile. A side that has over ``sampled_size`` rows in the ``sample`` is salted
+    into blocks of that size. The sample only spreads the work: every pair still meets exactly once.
+    """
+    blocks = f"greatest(ceil(count_if({{}}) / {sampled_size}D), 1)".format
+    sizes = summarize(sample, ["bucket"], _down=blocks("asks"), _across=blocks("offers"))
+    crowded, counts = tally(sizes.where("_down * _across > 1"))
+    if counts["rows"]:
+        grids = rows.join(broadcast_if_few(crowded, counts["rows"]), "bucket", "left")
+        rows = _in_cells(grids, f"xxhash64({member})").select(*rows.columns)
+    seated = rows.withColumnRenamed("bucket", "tile")
+    return seated.repartition(task_count(rows), "tile").sortWithinPartitions("tile")
+
+
+def _in_cells(grids: DataFrame, salt: str) -> DataFrame:
+    """In its bucket's grid, if any, a row asks along one line and is offered along one column."""
+    # Visits from 0 up ask, and those below 0 offer. A row without a grid has one visit of null.
+    visits = "sequence(IF(offers, -_down, 0), IF(asks, _across - 1, -1), 1)"
+    asking = f"xxhash64(bucket, pmod({salt}, _down), _visit)"
+    offering = f"xxhash64(bucket, _down + _visit, pmod({salt}, _across))"
+    return derive(
+        grids.where("asks OR offers").selectExpr("*", f"explode_outer({visits}) AS _visit"),
+        bucket=f"IF(_visit IS NULL, bucket, IF(_visit >= 0, {asking}, {offering}))",
+        asks="coalesce(_visit >= 0, asks)",
+        offers="coalesce(_visit < 0, offers)",
+    )
+
+
 def cross_owner_pairs(
     rows: DataFrame, keys: Sequence[str], owner: str, block_rows: int = 256
 ) -> DataFrame:

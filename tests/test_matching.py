@@ -2,19 +2,22 @@
 
 from math import comb
 
+import pyarrow as pa
 import pytest
 
 from skuloom import Store
-from skuloom.matching import decisions, names
+from skuloom.functions.sql import summarize
+from skuloom.matching import decisions, name_hashing, names
 from skuloom.matching.clusters import with_cluster
 from skuloom.matching.offers import Offers
 from skuloom.matching.rules import MatchSettings
 from skuloom.operators.changes import RUN_TYPE
+from skuloom.operators.pairing import salted_tiles
 from skuloom.scratch import materialize
 from tests.expectations import check_name_recall
 from tests.model import matching as model
 from tests.model.items import pick
-from tests.support import assert_same_rows, day, frame, rows_of, tuples
+from tests.support import assert_same_rows, day, frame, plan_of, rows_of, tuples
 
 FIELDS = ("supplier", "external_id", "sku", "manufacturer_sku", "brand", "name")
 SCHEMA = ", ".join(f"{field} STRING" for field in FIELDS)
@@ -48,11 +51,60 @@ def test_hashed_search_finds_most_name_pairs_and_only_true_ones(spark, catalog,
 def test_hashed_search_compares_a_small_share_of_all_pairs(spark, catalog):
     distinct = frame(spark, SCHEMA, catalog).where("brand = ''").select("brand", "name").distinct()
     uses = distinct.selectExpr("*", "true AS asked", "true AS offered")
-    tiled = names.band_tiles(uses, ["brand"]).collect()
+    tiled = summarize(
+        names.band_tiles(uses, ["brand"]),
+        ["tile"],
+        asking="collect_list(IF(asks, name, NULL))",
+        offered="collect_list(IF(offers, name, NULL))",
+    ).collect()
     met = {frozenset((a, b)) for tile in tiled for a in tile.asking for b in tile.offered if a != b}
     assert len(met) < 0.2 * comb(distinct.count(), 2)
 
 
+@pytest.mark.side_by_side
+def test_band_keys_are_worked_out_once(spark, catalog):
+    distinct = materialize(frame(spark, SCHEMA, catalog).select("brand", "name").distinct())
+    tiled = names.band_tiles(distinct.selectExpr("*", "true asked", "true offered"), ["brand"])
+    assert plan_of(tiled).count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize(("sampled", "most_rows"), [("id % 7 = 0", 140), ("false", 600)])
+@pytest.mark.side_by_side
+def test_a_crowded_key_is_spread_and_each_pair_meets_once(spark, sampled, most_rows):
+    rows = spark.range(1800).selectExpr(
+        "IF(id % 3 = 0, -1L, id DIV 6) bucket", "id", "id % 4 > 0 asks", "id % 5 > 1 offers"
+    )
+    tiled = summarize(
+        salted_tiles(rows, "id", rows.where(sampled), 7),
+        ["tile"],
+        asking="collect_list(IF(asks, id, NULL))",
+        offered="collect_list(IF(offers, id, NULL))",
+        seats="count(*)",
+    ).collect()
+    asking, offered = (tuples(rows.where(side), "bucket", "id") for side in ("asks", "offers"))
+    due = [(a, b) for here, a in asking for there, b in offered if here == there]
+    assert sorted((a, b) for x in tiled for a in x.asking for b in x.offered) == sorted(due)
+    assert max(tile.seats for tile in tiled) <= most_rows
+
+
+@pytest.mark.parametrize("step_bytes", [1, 50, 10_000])
+def test_no_tile_is_torn_between_batches(step_bytes):
+    tiles = [-5, -5, *[0] * 9, 3, 4, 4, 4, 8]
+    seats = pa.record_batch({"tile": tiles})
+    batches = [seats.slice(0, 0), *(seats.slice(at, 2) for at in range(0, len(tiles), 2))]
+    steps = [step["tile"].to_pylist() for step in name_hashing.whole_tiles(batches, step_bytes)]
+    assert sum(steps, []) == tiles and all(steps)
+    assert sum(len(set(step)) for step in steps) == len(set(tiles))
+
+
+def test_hashed_search_takes_long_names_and_none_at_all(spark, catalog):
+    long_name = " ".join(each["name"] for each in catalog[:5])
+    listings = [catalog[0] | {"supplier": end, "name": long_name + end} for end in "ab"]
+    found = names.approximate_name_pairs(frame(spark, SCHEMA, listings))
+    assert tuples(found, "supplier", "candidate_supplier") == [("a", "b"), ("b", "a")]
+    assert names.approximate_name_pairs(frame(spark, SCHEMA, [])).isEmpty()
+
+
 @pytest.mark.parametrize(
     "values",
     [
