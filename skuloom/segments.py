@@ -28,6 +28,10 @@ MAX_WANTED_KEYS = 5_000
 _VALUES_PER_LIST = 10
 _VALUES_PER_SCAN = 1_000
 
+# A row group of so few rows takes one read, and so would any further look to rule it out.
+_ROWS_PER_READ = 1_000
+_RANGES_ONLY = {f"parquet.filter.{aid}.enabled": False for aid in ("dictionary", "columnindex")}
+
 _ROWS_PER_FILE = 100_000
 _MAX_SHARDS = 4_096
 
@@ -194,6 +198,8 @@ class SegmentFiles:
         if not segments:
             return table.empty(self.spark)
         reader = self.spark.read.schema(table.schema)
+        if table.group_rows <= _ROWS_PER_READ:
+            reader.options(**_RANGES_ONLY)
         paths = (f"{self.location}/{segment.path}" for segment in segments)
         rows = reader.parquet(*paths, recursiveFileLookup=not table.partition_by)
         parts = wanted.in_parts() if wanted else [None]
