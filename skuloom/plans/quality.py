@@ -16,6 +16,7 @@ from skuloom.operators.changes import assign_commits
 from skuloom.operators.gate import LANDED_ROW
 from skuloom.operators.sequences import group_sum, previous, running_sum, scan
 from skuloom.scratch import materialize
+from skuloom.segments import netted
 from skuloom.sources.batches import judge_batches, staged_rows
 from skuloom.sources.tables import read_table
 from skuloom.store import Store
@@ -131,20 +132,28 @@ def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find fields that appear in or vanish from a supplier's feed from one batch to the next."""
+    """Find fields that appear in or vanish from a supplier's feed from one batch to the next.
+
+    Batches are compared field by field, so only the differences are ever gathered in a list.
+    """
     parsed = derive_once(_landed(spark, data_dir), sent=json_tokens.parse("item"))
     objects = parsed.where(f"{json_tokens.type_name('sent')} = 'object'")
     layouts = objects.selectExpr("batch_id", f"{json_tokens.keys('sent')} AS keys").distinct()
-    keys = layouts.selectExpr("batch_id", "explode_outer(keys) AS field")
-    shapes = summarize(keys, ["batch_id"], fields="sort_array(collect_set(field))")
-    batches = materialize(read_table(spark, data_dir, "crawl_batches").join(shapes, "batch_id"))
-    before = {"before": previous("struct(batch_id, fields)")}
-    compared = scan(batches, ["supplier"], ["created_at", "batch_id"], before)
-    return compared.where("before.fields <> fields").selectExpr(
-        "batch_id",
-        "supplier",
-        "before.batch_id AS previous_batch_id",
-        "array_except(fields, before.fields) AS added_fields",
-        "array_except(before.fields, fields) AS removed_fields",
-        f"arrays_overlap(removed_fields, array({literals(product.REQUIRED_FIELDS)})) AS breaking",
+    fields = layouts.selectExpr("batch_id", "explode_outer(keys) AS field")
+    fields = materialize(fields.distinct())
+    batches = read_table(spark, data_dir, "crawl_batches").join(fields, "batch_id", "left_semi")
+    before = {"previous_batch_id": previous("batch_id")}
+    linked = scan(materialize(batches), ["supplier"], ["created_at", "batch_id"], before)
+    step = ["batch_id", "supplier", "previous_batch_id"]
+    sides = linked.where("previous_batch_id IS NOT NULL").selectExpr(
+        *step, "stack(2, batch_id, 1, previous_batch_id, -1) AS (side, change)"
+    )
+    sent = fields.where("field IS NOT NULL").withColumnRenamed("batch_id", "side")
+    drift = summarize(
+        netted(sent.join(sides, "side").drop("side"), "change"),
+        step,
+        added_fields="sort_array(collect_list(IF(change > 0, field, NULL)))",
+        removed_fields="sort_array(collect_list(IF(change < 0, field, NULL)))",
     )
+    required = literals(product.REQUIRED_FIELDS)
+    return derive(drift, breaking=f"arrays_overlap(removed_fields, array({required}))")
