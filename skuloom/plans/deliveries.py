@@ -73,7 +73,8 @@ def pack_commits(store: Store, items_per_part: int = ITEMS_PER_PART) -> None:
 
 def deliver_packets(store: Store, accounting: Store) -> None:
     """Import the packets of the ``OUTBOX`` that the ``accounting`` store has not accepted yet."""
-    due = store.read(OUTBOX).join(accepted_batches(accounting), "batch_id", "left_anti")
+    packed = store.read(OUTBOX)
+    due = packed.join(accepted_batches(accounting, packed), "batch_id", "left_anti")
     with accounting.transaction() as changes:
         import_packets(changes, due)
 

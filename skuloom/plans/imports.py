@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skuloom.functions.sql import derive
 from skuloom.jobs import job
-from skuloom.scratch import materialize
+from skuloom.scratch import materialize, tally
 from skuloom.segments import Table
 from skuloom.sources.packets import judge_packets, open_packets
 from skuloom.sources.tables import read_table
@@ -27,14 +27,17 @@ RECEIPTS = Table(
         "review_rows BIGINT",
         "answered_in BIGINT",
     ),
+    cluster_by=("batch_id",),
+    shards=1,
 )
 
 
 def import_packets(changes: Transaction, packets: DataFrame) -> None:
     """Route the items of every batch that the store has not accepted before."""
     opened = materialize(open_packets(packets))
-    receipts = materialize(judge_packets(opened, accepted_batches(changes.store)))
-    changes.append(RECEIPTS, derive(receipts, answered_in=str(changes.version)))
+    receipts, counts = tally(judge_packets(opened, accepted_batches(changes.store, opened)))
+    answers = derive(receipts, answered_in=str(changes.version))
+    changes.append(RECEIPTS, answers, expected_rows=counts["rows"])
     accepted = opened.join(receipts.where("status = 'accepted'"), "packet_id", "left_semi")
     listed = accepted.selectExpr("* EXCEPT (items)", "posexplode(items) AS (place, sent)")
     items = listed.selectExpr("*", "sent.*", "first_ordinal + place AS ordinal")
@@ -42,8 +45,9 @@ def import_packets(changes: Transaction, packets: DataFrame) -> None:
         changes.append(table, items.where(f"route = '{route}'"))
 
 
-def accepted_batches(store: Store) -> DataFrame:
-    return store.read(RECEIPTS).where("status = 'accepted'").select("batch_id")
+def accepted_batches(store: Store, rows: DataFrame) -> DataFrame:
+    """Accepted batch ids: all that ``rows`` have, and any others from that part of the receipts."""
+    return store.read_near(RECEIPTS, rows).where("status = 'accepted'").select("batch_id")
 
 
 def imported_items(store: Store) -> DataFrame:

@@ -23,6 +23,7 @@ from skuloom.metrics import Counts, observed
 
 # More keys than this are not gathered on the driver; they reach into most files anyway.
 MAX_WANTED_KEYS = 5_000
+MAX_WANTED_KEY_BYTES = 4_096
 
 # The longest list that Spark hands to Parquet value by value, and the most that its code can hold.
 _VALUES_PER_LIST = 10
@@ -130,12 +131,18 @@ class Wanted(NamedTuple):
 
 
 def few_keys(rows: DataFrame, columns: Sequence[str]) -> Wanted | None:
-    """The distinct values of ``columns``, or else of their first few, unless there are too many."""
+    """The distinct values of ``columns``, or else of their first few, unless there are too many.
+
+    A single overlong value counts as too many, so that what the driver gathers is bounded in bytes.
+    """
     for width in range(len(columns), 0, -1):
         kept = columns[:width]
         hashes = f"xxhash64({kept[0]}) AS _shard", f"hash({', '.join(kept)}) AS _bucket"
-        keys = rows.select(*kept).distinct().selectExpr("*", *hashes).take(MAX_WANTED_KEYS + 1)
-        if len(keys) <= MAX_WANTED_KEYS:
+        fits = f"octet_length(concat_ws('', {', '.join(kept)})) <= {MAX_WANTED_KEY_BYTES}"
+        values = (f"IF({fits}, {column}, NULL) AS {column}" for column in kept)
+        listed = rows.selectExpr(*values, f"{fits} AS _fits").distinct()
+        keys = listed.selectExpr("*", *hashes).take(MAX_WANTED_KEYS + 1)
+        if len(keys) <= MAX_WANTED_KEYS and all(key["_fits"] for key in keys):
             return Wanted(kept, keys)
     return None
 

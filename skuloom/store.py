@@ -108,8 +108,11 @@ class Store:
 
         Other rows may come along, and all do if the values are many.
         """
-        columns = [column for column in table.cluster_by if column in rows.columns]
-        return self.read(table, few_keys(rows, columns) if self.has(table) else None)
+        return self.read(table, self._keys_of(table, rows))
+
+    def read_log_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The same part of the table as ``read_near`` gives, in the manner of ``read_log``."""
+        return self.read_log(table, self._keys_of(table, rows))
 
     def join_near(self, table: Table, rows: DataFrame) -> DataFrame:
         """Join a sharded, appended table to ``rows``, with dynamic pruning of its folders."""
@@ -132,6 +135,10 @@ class Store:
                 rows = rows if table.shards or table.bucketed else rows.hint("rebalance")
                 changes._add(table, _Change(rows, [], self.size(table), is_new=False))
 
+    def _keys_of(self, table: Table, rows: DataFrame) -> Wanted | None:
+        columns = [column for column in table.cluster_by if column in rows.columns]
+        return few_keys(rows, columns) if self.has(table) else None
+
     def _opened(self) -> dict[str, Any]:
         if not self.version:
             empty = {"tables": {}, "marks": {}, "counters": {}}

@@ -33,6 +33,8 @@ PAGE_ANSWERS = Table(
         "faulty_items BIGINT",
     ),
     key=tuple(PAGE),
+    cluster_by=("request_id",),
+    shards=1,
 )
 PAGE_ROWS = Table("page_rows", (*_RESPONSE, "ordinal INT", *PRODUCT_KEY, "payload STRING"))
 PAGE_FAULTS = Table(
@@ -41,14 +43,17 @@ PAGE_FAULTS = Table(
 
 
 def follow_responses(store: Store, responses: DataFrame, requests: DataFrame) -> DataStreamWriter:
-    """Stage each sound page of a stream of responses; a later attempt replaces an earlier one."""
+    """Stage each sound page of a stream of responses; a later attempt replaces an earlier one.
+
+    Earlier attempts are looked up by their request, so a micro-batch does not read them all.
+    """
 
     def apply(changes: Transaction, arrived: DataFrame) -> None:
-        known = among(store.read_log(PAGE_ANSWERS), arrived, PAGE)
+        known = among(store.read_log_near(PAGE_ANSWERS, arrived), arrived, PAGE)
         compared = lookup(arrived, summarize(known, PAGE, answer_id="max(response_id)"), PAGE)
         newer = compared.where("answer_id IS NULL OR answer_id < response_id")
         checked = materialize(feeds.check_pages(feeds.read_pages(requests, newer)))
-        changes.upsert(PAGE_ANSWERS, feeds.page_heads(checked))
+        changes.upsert(PAGE_ANSWERS, feeds.page_heads(checked), expected_rows=changes.arrived_rows)
         changes.append(PAGE_ROWS, checked.where("faulty_items = 0 AND ordinal IS NOT NULL"))
         changes.append(PAGE_FAULTS, gate.violations(checked))
 

@@ -6,6 +6,7 @@ Where a test claims that files are not read, it corrupts them on purpose, so tha
 import json
 import re
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -22,11 +23,14 @@ from skuloom.plans.commit import (
     seed_products,
     waiting_rows,
 )
+from skuloom.plans.imports import RECEIPTS, import_packets, routed_items
 from skuloom.plans.ingest import ingest, stage_batches
 from skuloom.plans.lookups import look_up
 from skuloom.plans.reviews import queued_reviews
 from skuloom.scratch import materialize
-from skuloom.segments import shard_of
+from skuloom.segments import few_keys, shard_of
+from skuloom.streaming.pages import PAGE_ANSWERS, PAGE_ROWS, follow_responses
+from skuloom.streaming.runner import backfill
 from skuloom.streaming.versions import LAST_VERSIONS, with_neighbours
 from tests.model.ingest import Ledger
 from tests.model.items import pick, product_of
@@ -236,3 +240,44 @@ def test_a_change_of_price_adds_nothing_to_the_index(spark, store):
         ingest(store, *landed(spark, batch))
     assert json.loads(store.read(PRODUCTS).first().payload)["price"] == "2"
     assert [segment.rows for segment in store.segments(OFFER_INDEX)] == [3]
+
+
+def test_a_packet_is_told_from_a_repeat_by_its_own_part_of_the_receipts(spark, store):
+    receipts = [{"batch_id": f"b{number}", "status": "accepted"} for number in range(200)]
+    with store.transaction() as changes:
+        changes.append(RECEIPTS, frame(spark, RECEIPTS.schema, receipts), expected_rows=2_000_000)
+    with store.transaction() as changes:
+        refused = frame(spark, RECEIPTS.schema, [{"batch_id": "it's new", "status": "invalid"}])
+        changes.append(RECEIPTS, refused, expected_rows=2_000_000)
+    sent = ["b7", "it's new"]
+    assert corrupt_other_folders(store, RECEIPTS, "batch_id", sent) > 0.8
+    bodies = (json.dumps({"batch_id": batch_id, "items": [item("x")]}) for batch_id in sent)
+    packets = [{"packet_id": at, "received_at": day(0), "body": x} for at, x in enumerate(bodies)]
+    with store.transaction() as changes:
+        import_packets(changes, frame(spark, "import_packets", packets))
+    assert tuples(routed_items(store), "batch_id") == [("it's new",)]
+
+
+def test_a_response_meets_only_the_earlier_attempts_of_its_own_request(spark, store):
+    answers = [{"request_id": number, "page": 0, "response_id": 5} for number in range(200)]
+    with store.transaction() as changes:
+        known = frame(spark, PAGE_ANSWERS.schema, answers)
+        changes.upsert(PAGE_ANSWERS, known, expected_rows=2_000_000)
+    assert corrupt_other_folders(store, PAGE_ANSWERS, "request_id", [7]) > 0.9
+    request = {"request_id": 7, "supplier": "ferro", "source_kind": "rest", "start_page": 0}
+    body = json.dumps({"items": [item("x")], "next_page": None})
+    attempt = {"request_id": 7, "status_code": 200, "body": body, "fetched_at": day(0)}
+    stale, fresh = attempt | {"page": 0, "response_id": 4}, attempt | {"page": 1, "response_id": 6}
+    follow = partial(follow_responses, store, requests=frame(spark, "crawl_requests", [request]))
+    backfill(store, "pages", frame(spark, "feed_responses", [stale, fresh]), follow, deliveries=1)
+    assert tuples(store.read(PAGE_ROWS), "page", "response_id") == [(1, 6)]
+
+
+def test_an_overlong_key_stays_on_the_executors_and_is_still_found(spark, store):
+    ids = "explode(array(repeat('x', 50000), 'short'))"
+    rows = spark.sql(f"SELECT 'a' supplier, {ids} external_id, 1 snapshot_id, '' fingerprint")
+    with store.transaction() as changes:
+        changes.upsert(LAST_VERSIONS, rows)
+    assert few_keys(rows, ["supplier", "external_id"]).columns == ["supplier"]
+    assert few_keys(rows, ["external_id"]) is None
+    assert store.read_near(LAST_VERSIONS, rows).count() == 2
