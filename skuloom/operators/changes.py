@@ -62,10 +62,10 @@ def assign_commits(runs: DataFrame, commits: str) -> DataFrame:
     return assigned.selectExpr("* EXCEPT (_later, _next)", "_next._later AS next_run")
 
 
-def committed_runs(batches: DataFrame) -> DataFrame:
-    """``(batch_id, supplier, run)`` of the committed rows of a batches table."""
+def committed_runs(batches: DataFrame, *more: str) -> DataFrame:
+    """``(batch_id, supplier, run, *more)`` of the committed rows of a batches table."""
     committed = batches.where("status = 'committed'")
-    return committed.selectExpr("batch_id", "supplier", f"{run_of()} AS run")
+    return committed.selectExpr("batch_id", "supplier", f"{run_of()} AS run", *more)
 
 
 def facing_first_commit(stored: DataFrame, commits: DataFrame) -> DataFrame:

@@ -17,10 +17,10 @@ from skuloom.scratch import materialize
 from skuloom.segments import Table
 from skuloom.sources.tables import read_tables
 from skuloom.store import Store, Transaction
-from skuloom.streaming.batch_ends import END_MARK, Finished, OpenBatches
+from skuloom.streaming.batch_ends import END_MARK, ROW_COUNT, Finished, OpenBatches
 from skuloom.streaming.runner import DELIVERIES, backfill, into_store
 
-OPEN_SNAPSHOTS = OpenBatches("sightings", ("batch_id STRING", *PRODUCT_KEY))
+OPEN_SNAPSHOTS = OpenBatches("sightings", ("batch_id STRING", *PRODUCT_KEY), identity=KEY)
 
 # Every product seen so far; `missing_in` is the commit that opened its notice, if one is open.
 PRESENCE = Table("presence", (*PRODUCT_KEY, f"missing_in {RUN_TYPE}"), **BY_PRODUCT)
@@ -39,6 +39,10 @@ ABSENCES = Table(
 _BATCH = ["batch_id", "supplier"]
 
 
+def _commits(batches: DataFrame) -> DataFrame:
+    return committed_runs(batches, *(name for name in batches.columns if name == ROW_COUNT))
+
+
 def _end_batches(changes: Transaction, finished: Finished | None) -> None:
     if not finished:
         return
@@ -66,9 +70,10 @@ def follow_sightings(store: Store, snapshots: DataFrame, batches: DataFrame) ->
     """Keep ``ABSENCES`` current from snapshots in which each supplier's batches come in order.
 
     Suppliers may interleave freely. A batch ends at its end mark, a row with ``ends_batch`` true,
-    or else at the first row of its supplier's next batch.
+    or else at the first row of its supplier's next batch. Batches that have a ``row_count``, the
+    number of their distinct products, may come in any order: each ends when it has them all.
     """
-    commits = committed_runs(batches)
+    commits = _commits(batches)
 
     def apply(changes: Transaction, arrived: DataFrame) -> None:
         committed = arrived.join(commits, _BATCH, "left_semi")
@@ -79,9 +84,12 @@ def follow_sightings(store: Store, snapshots: DataFrame, batches: DataFrame) ->
 
 
 def finish_sightings(store: Store, batches: DataFrame) -> None:
-    """Declare the input ended, which ends all open batches and the empty ones after them."""
+    """Declare the input ended, which ends all open batches and the empty ones after them.
+
+    A batch that is short of its ``row_count`` stays open, as do its supplier's later ones.
+    """
     with store.transaction() as changes:
-        _end_batches(changes, OPEN_SNAPSHOTS.end_all(changes, committed_runs(batches)))
+        _end_batches(changes, OPEN_SNAPSHOTS.end_all(changes, _commits(batches)))
 
 
 @job

@@ -3,6 +3,9 @@
 Each *lane*, such as a supplier, sends its batches one after the other, and a table remembers how
 far it has got. A batch ends at its own end mark, at anything from a later batch of its lane, or
 when the input is declared ended. What other lanes send neither ends it nor holds it up.
+
+Where rows can overtake each other, a batch states how many it has. It then ends when they have all
+come, and no sooner. The later batches of its lane wait for it, so they take effect in their order.
 """
 
 from __future__ import annotations
@@ -14,14 +17,20 @@ from pyspark.sql import DataFrame
 from skuloom.functions.sql import derive, summarize
 from skuloom.operators.changes import RUN_TYPE
 from skuloom.operators.skew import broadcast_if_few, lookup
-from skuloom.scratch import tally
+from skuloom.scratch import materialize, tally
 from skuloom.segments import Table
 from skuloom.store import Store, Transaction
 
 # A row for which this optional column is true is no data, but follows the last row of its batch.
 END_MARK = "ends_batch"
 
-# A lane's position is its latest batch, and whether that has ended.
+# An optional column of the batches: how many distinct rows each has, or null where nobody knows.
+ROW_COUNT = "row_count"
+
+# A lane's position is a batch, and whether that has ended. All before the position that it has
+# `reached` is over. That of the latest thing `heard` lies further on while it waits for rows.
+_POSITION_TYPE = f"STRUCT<run: {RUN_TYPE}, ended: BOOLEAN>"
+_WITHIN_IT = "named_struct('run', run, 'ended', false)"
 _AT_ITS_END = "named_struct('run', run, 'ended', true)"
 
 
@@ -37,16 +46,24 @@ class OpenBatches:
 
     ``columns`` are those of its rows, the batch's id first. Rows wait in ``held`` and are never
     rewritten by the end of another batch. Those that come after their batch has ended, or belong to
-    no known batch, are quarantined in ``late``.
+    no known batch, are quarantined in ``late``. Batches can be counted if ``identity`` names the
+    columns that tell the rows of one apart.
     """
 
-    def __init__(self, name: str, columns: tuple[str, ...], lane: str = "supplier STRING") -> None:
-        self._id, self._lane = columns[0].split()[0], lane.split()[0]
+    def __init__(
+        self,
+        name: str,
+        columns: tuple[str, ...],
+        lane: str = "supplier STRING",
+        identity: tuple[str, ...] = (),
+    ) -> None:
+        self._id, self._lane, self._identity = columns[0].split()[0], lane.split()[0], identity
         self.held = Table(f"unfinished_{name}", columns, cluster_by=(self._id,), shards=8)
         self.late = Table(f"late_{name}", columns, counters=((f"late_{name}", "count(*)"),))
-        position = f"reached STRUCT<run: {RUN_TYPE}, ended: BOOLEAN>"
         self.progress = Table(
-            f"progress_of_{name}", (lane, position, "rows_seen BIGINT"), key=(self._lane,)
+            f"progress_of_{name}",
+            (lane, f"reached {_POSITION_TYPE}", f"heard {_POSITION_TYPE}", "rows_seen BIGINT"),
+            key=(self._lane,),
         )
 
     def take_in(
@@ -61,18 +78,31 @@ class OpenBatches:
         return self._advance(changes, batches, seen, rows)
 
     def end_all(self, changes: Transaction, batches: DataFrame) -> Finished | None:
-        """Finish every batch that is still open, empty ones too."""
+        """Finish the open batches, empty ones too, up to each lane's first that lacks rows."""
         seen = batches.selectExpr(self._id, "true AS ended", "0L AS arrived")
-        changes.clear(self.held)
-        return self._advance(changes, batches, seen, self.held.empty(changes.store.spark))
+        nothing = self.held.empty(changes.store.spark)
+        return self._advance(changes, batches, seen, nothing, all_lanes=True)
+
+    def shortfalls(self, store: Store, batches: DataFrame) -> DataFrame:
+        """The batches at which lanes wait, with their ``row_count`` and the ``rows_received``."""
+        standing = batches.join(store.read(self.progress), self._lane)
+        awaited = standing.where(f"reached = {_WITHIN_IT}").select(self._id, self._lane, ROW_COUNT)
+        measured = self._with_received(store, awaited, self.held.empty(store.spark))
+        return measured.where(f"rows_received < {ROW_COUNT}")
 
     def _advance(
-        self, changes: Transaction, batches: DataFrame, seen: DataFrame, rows: DataFrame
+        self,
+        changes: Transaction,
+        batches: DataFrame,
+        seen: DataFrame,
+        rows: DataFrame,
+        all_lanes: bool = False,
     ) -> Finished | None:
         store = changes.store
         states, counts = tally(
-            self._states(store, batches, seen),
+            self._states(store, batches, seen, rows),
             finished="count_if(state = 'finished')",
+            unfinished="count_if(state = 'open')",
             held="sum(IF(state = 'open', arrived, 0))",
             late="sum(IF(state = 'closed', arrived, 0))",
         )
@@ -91,13 +121,17 @@ class OpenBatches:
                 expected_rows=counts["held"],
                 still_needed=lambda held: self._not_closed(store, batches, held),
             )
+        elif all_lanes and not counts["unfinished"]:
+            changes.clear(self.held)
         if not counts["finished"]:
             return None
         finished = states.where("state = 'finished'")
         waited = store.read_near(self.held, finished)
         return Finished(rows.unionByName(waited), finished.select(batches.columns))
 
-    def _states(self, store: Store, batches: DataFrame, seen: DataFrame) -> DataFrame:
+    def _states(
+        self, store: Store, batches: DataFrame, seen: DataFrame, rows: DataFrame
+    ) -> DataFrame:
         """The batches that were ``seen`` or end now, and those at which their lanes stand."""
         lane = [self._lane]
         moves = summarize(
@@ -109,17 +143,40 @@ class OpenBatches:
         lanes = moves.join(store.read(self.progress), lane, "left").selectExpr(
             *lane,
             "reached AS before",
-            "greatest(reached, newest) AS reached",
+            "greatest(reached, heard, newest) AS heard",
             "coalesce(rows_seen, 0) + new_rows AS rows_seen",
         )
+        moving = lookup(batches, lanes, lane, "inner")
+        if self._identity and ROW_COUNT in batches.columns:
+            moved = self._up_to_first_gap(store, materialize(moving), rows)
+        else:
+            moved = derive(moving, reached="heard")
         states = derive(
-            lookup(batches, lanes, lane, "inner").join(seen, self._id, "full"),
+            moved.join(seen, self._id, "full"),
             state=f"""CASE WHEN run IS NULL OR {_AT_ITS_END} <= before THEN 'closed'
                            WHEN {_AT_ITS_END} <= reached THEN 'finished'
                            ELSE 'open' END""",
         )
         return states.where("state = 'finished' OR arrived > 0 OR run = reached.run")
 
+    def _up_to_first_gap(self, store: Store, moving: DataFrame, rows: DataFrame) -> DataFrame:
+        """Add the position ``reached``: each lane's first batch that is not over, or its end."""
+        unended = moving.where(f"before IS NULL OR {_AT_ITS_END} > before")
+        is_over = f"coalesce(rows_received >= {ROW_COUNT}, {_AT_ITS_END} <= heard)"
+        stops = summarize(
+            self._with_received(store, unended, rows),
+            [self._lane],
+            reached=f"coalesce(min(IF({is_over}, NULL, {_WITHIN_IT})), max({_AT_ITS_END}))",
+        )
+        return derive(lookup(moving, stops, [self._lane]), reached="coalesce(reached, before)")
+
+    def _with_received(self, store: Store, batches: DataFrame, rows: DataFrame) -> DataFrame:
+        """Tell the counted batches their ``rows_received``, held or new. Repeats count once."""
+        waited = store.read_near(self.held, batches.where(f"{ROW_COUNT} > 0"))
+        distinct = rows.unionByName(waited).select(self._id, *self._identity).distinct()
+        received = summarize(distinct, [self._id], rows_received="count(*)")
+        return batches.join(received, self._id, "left").fillna(0, ["rows_received"])
+
     def _not_closed(self, store: Store, batches: DataFrame, held: DataFrame) -> DataFrame:
         positioned = batches.join(store.read(self.progress), self._lane)
         return held.join(positioned.where(f"{_AT_ITS_END} <= reached"), self._id, "left_anti")

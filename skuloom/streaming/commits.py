@@ -21,7 +21,9 @@ from skuloom.streaming.batch_ends import Finished, OpenBatches
 from skuloom.streaming.runner import DELIVERIES, backfill, into_store
 
 OPEN_BATCHES = OpenBatches(
-    "rows", ("batch_id STRING", "supplier STRING", "page BIGINT", "ordinal INT", "item STRING")
+    "rows",
+    ("batch_id STRING", "supplier STRING", "page BIGINT", "ordinal INT", "item STRING"),
+    identity=("page", "ordinal"),
 )
 
 
@@ -39,6 +41,9 @@ def follow_rows(
     Suppliers may interleave freely. A batch is judged and committed at its end mark, a row with
     ``ends_batch`` true, or else at the first row of its supplier's next batch. Rows that come after
     that are kept in ``OPEN_BATCHES.late``.
+
+    The rows of batches that have a ``row_count`` may come in any order. Such a batch commits once
+    it has that many distinct rows and its supplier's earlier batches are over.
     """
     runs = derive(batches, run=run_of())
     return into_store(
@@ -51,12 +56,21 @@ def follow_rows(
 
 
 def finish_rows(store: Store, batches: DataFrame, matcher: Matcher | None = decide) -> None:
-    """Declare the input ended, which completes all open batches and the empty ones after them."""
+    """Declare the input ended, which completes all open batches and the empty ones after them.
+
+    A batch that is short of its ``row_count`` stays open, as do its supplier's later ones. To go
+    on without the lost rows, whose products are then flagged missing, give it a null count.
+    """
     with store.transaction() as changes:
         _stage(changes, OPEN_BATCHES.end_all(changes, derive(batches, run=run_of())))
     commit(store, matcher)
 
 
+def awaited_batches(store: Store, batches: DataFrame) -> DataFrame:
+    """The batches that hold their suppliers up, with their ``row_count`` and ``rows_received``."""
+    return OPEN_BATCHES.shortfalls(store, derive(batches, run=run_of()))
+
+
 def commit_counts(store: Store) -> DataFrame:
     """What each commit applied, took over from earlier batches, and changed."""
     counts = {"rows_applied": "count(*)", "rows_carried": "count_if(staged_in <> run)"}

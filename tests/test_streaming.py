@@ -1,5 +1,6 @@
 """Streams under crashes, repeated micro-batches and unlucky splits."""
 
+import random
 from collections import Counter
 from functools import partial
 
@@ -123,6 +124,76 @@ def test_another_suppliers_snapshot_opens_no_notice(spark, store, tmp_path):
         assert tuples(store.read(absences.ABSENCES), "external_id") == notices
 
 
+def with_row_counts(batches, counts):
+    listed = [{"batch_id": batch_id, "row_count": count} for batch_id, count in counts.items()]
+    stated = frame(batches.sparkSession, "batch_id STRING, row_count BIGINT", listed)
+    return batches.join(stated, "batch_id", "left")
+
+
+def test_a_counted_batch_waits_for_its_delayed_page_and_holds_up_only_its_supplier(
+    spark, store, tmp_path
+):
+    rows, batches = landed(
+        spark,
+        landed_batch("1 delayed", "ferro", day(0), {0: [item("a")], 9: [item("b")]}),
+        landed_batch("2 whole", "ferro", day(1), {0: [item("a"), item("b"), item("c")]}),
+        landed_batch("3 marked", "ferro", day(2), {0: [item("a")]}),
+        landed_batch("4 open", "ferro", day(3), {0: [item("a")]}),
+        landed_batch("5 empty", "ferro", day(4), {}),
+        landed_batch("other", "luma", day(5), {0: [item("x")]}),
+    )
+    batches = with_row_counts(batches, {"1 delayed": 2, "2 whole": 3, "5 empty": 0, "other": 1})
+    follow = partial(commits.follow_rows, store, batches=batches, matcher=None)
+
+    def arrive(arriving, *ended):
+        marked = arriving.unionByName(end_marks(rows, *ended), allowMissingColumns=True)
+        deliver(marked, tmp_path / "inbox", follow)
+        return tuples(commits.commit_counts(store), "batch_id", "rows_applied", "missing")
+
+    early = rows.where("page = 0")
+    assert arrive(early.union(early), "1 delayed", "3 marked") == [("other", 1, 0)]
+    assert tuples(commits.awaited_batches(store, batches), "*") == [("1 delayed", "ferro", 2, 1)]
+    caught_up = [("1 delayed", 2, 0), ("2 whole", 3, 0), ("3 marked", 1, 2), ("other", 1, 0)]
+    assert arrive(rows.where("page = 9")) == caught_up
+    assert commits.awaited_batches(store, batches).isEmpty()
+    assert not store.has(commits.OPEN_BATCHES.late)
+
+
+def test_counted_snapshots_in_any_order_give_the_notices_of_their_true_order(spark, store):
+    dice, listed, counts, expected = random.Random(4), [], {}, []
+    for supplier in "fgh":
+        live, absent = set(), {}
+        for turn in range(5):
+            batch_id, ids = f"{supplier}{turn}", dice.choices("abcde", k=dice.randrange(6))
+            listed.append(landed_batch(batch_id, supplier, day(turn), {0: ids}, "committed"))
+            expected += [(x, absent.pop(x), batch_id) for x in set(ids) & set(absent)]
+            absent |= dict.fromkeys(live - set(ids), batch_id)
+            live, counts[batch_id] = set(ids), len(set(ids))
+        expected += [(x, batch_id, None) for x, batch_id in absent.items()]
+    rows, batches = landed(spark, *listed)
+    follow = partial(absences.follow_sightings, store, batches=with_row_counts(batches, counts))
+    backfill(store, "absences", rows.selectExpr("*", """btrim(item, '"') AS external_id"""), follow)
+    shown = ("external_id", "missing_batch_id", "restored_batch_id")
+    assert len(expected) > 10
+    assert tuples(store.read(absences.ABSENCES), *shown) == sorted(expected, key=repr)
+
+
+def test_a_short_batch_outlasts_the_input_until_its_count_is_withdrawn(spark, store, tmp_path):
+    rows, batches = landed(
+        spark,
+        landed_batch("short", "ferro", day(0), {0: ["a", "b"]}, "committed"),
+        landed_batch("next", "ferro", day(1), {0: ["a"]}, "committed"),
+    )
+    counted = with_row_counts(batches, {"short": 3})
+    sightings = rows.selectExpr("*", """btrim(item, '"') AS external_id""")
+    deliver(sightings, tmp_path / "in", partial(absences.follow_sightings, store, batches=counted))
+    absences.finish_sightings(store, counted)
+    assert not store.has(absences.PRESENCE) and store.size(absences.OPEN_SNAPSHOTS.held) == 3
+    absences.finish_sightings(store, with_row_counts(batches, {"short": None}))
+    notices = tuples(store.read(absences.ABSENCES), "external_id", "missing_batch_id")
+    assert notices == [("b", "next")] and not store.has(absences.OPEN_SNAPSHOTS.held)
+
+
 def test_the_memory_of_repeats_grows_with_pages_and_a_million_copies_are_combined(spark, store):
     memory = page_memory("pages")
     rows = spark.range(60_000).selectExpr("'b' batch_id", "id % 3 page", "int(id DIV 3) ordinal")
