@@ -19,9 +19,8 @@ from skuloom.functions.text import fold_case
 from skuloom.matching import keys
 from skuloom.matching.rules import MATCH_FIELDS
 from skuloom.operators.changes import RUN_TYPE
-from skuloom.operators.skew import among
 from skuloom.scratch import materialize
-from skuloom.segments import Table, few_keys, netted
+from skuloom.segments import Table, netted
 from skuloom.store import Store
 
 LISTING = (*KEY, *MATCH_FIELDS)
@@ -67,9 +66,8 @@ def sharing_terms(
 
     Only those are read that were listed ``after`` that version of the store.
     """
-    wanted = postings(listings, terms).select("term")
-    posted = store.read_log(OFFER_INDEX, few_keys(wanted, ["term"])).where(f"listed_in > {after}")
-    return netted(among(posted, wanted, ["term"]).drop("term"), "change").drop("change")
+    posted = store.read_log_at(OFFER_INDEX, postings(listings, terms)).where(f"listed_in > {after}")
+    return netted(posted.drop("term"), "change").drop("change")
 
 
 def as_offers(listings: DataFrame) -> DataFrame:

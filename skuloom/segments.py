@@ -111,24 +111,31 @@ class Wanted(NamedTuple):
 
         return " AND ".join(f"({among(column)})" for column in self.columns)
 
-    def in_parts(self) -> list[Wanted]:
-        """Keys that are few enough for one exact scan each, if no row can then fit two parts."""
+    def in_parts(self, table: Table) -> list[Wanted]:
+        """Keys that are few enough for one exact scan each, if no row can then fit two parts.
+
+        A part's keys lie in neighbouring shards, so the parts seldom open the same files.
+        """
         if len(self.columns) > 1 or not self.keys:
             return [self]
-        return [self._replace(keys=some) for some in batched(self.keys, _VALUES_PER_SCAN)]
+        ordered = sorted(self.keys, key=lambda key: self._place(table, key))
+        return [self._replace(keys=some) for some in batched(ordered, _VALUES_PER_SCAN)]
 
     def file_pattern(self, table: Table, segment: Segment) -> str:
         """A regular expression for the paths of the segment's files that may hold the keys."""
         shard = bucket = ""
         if segment.shards:
-            hashes = (key[self.columns[0] if table.prehashed else "_shard"] for key in self.keys)
-            folders = {(hashed % 2**64 >> 32) * segment.shards >> 32 for hashed in hashes}
+            folders = {self._place(table, key) * segment.shards >> 32 for key in self.keys}
             shard = f"_shard=(?:{'|'.join(map(str, folders))})/"
         if segment.buckets and len(self.columns) == len(table.cluster_by):
             numbers = {key["_bucket"] % segment.buckets for key in self.keys}
             bucket = f"[^/]*_0*(?:{'|'.join(map(str, numbers))})[.]"
         return f"/{segment.path}/{shard}{bucket}[^/]*$"
 
+    def _place(self, table: Table, key: Row) -> int:
+        """The upper half of the hash by which the key is sharded."""
+        return key[self.columns[0] if table.prehashed else "_shard"] % 2**64 >> 32
+
 
 def few_keys(rows: DataFrame, columns: Sequence[str]) -> Wanted | None:
     """The distinct values of ``columns``, or else of their first few, unless there are too many.
@@ -209,7 +216,7 @@ class SegmentFiles:
             reader.options(**_RANGES_ONLY)
         paths = (f"{self.location}/{segment.path}" for segment in segments)
         rows = reader.parquet(*paths, recursiveFileLookup=not table.partition_by)
-        parts = wanted.in_parts() if wanted else [None]
+        parts = wanted.in_parts(table) if wanted else [None]
         return reduce(DataFrame.union, (_pruned(table, rows, segments, part) for part in parts))
 
     def join_by_shard(self, table: Table, segment: Segment, rows: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skuloom.files import Files
 from skuloom.metrics import Counts, MetricsSink
-from skuloom.scratch import concurrently, output_folder, scratch_scope
+from skuloom.operators.skew import broadcast_if_few
+from skuloom.scratch import concurrently, output_folder, scratch_scope, tally
 from skuloom.segments import Segment, SegmentFiles, Table, Wanted, few_keys
 from skuloom.session import apply_job_settings
 
@@ -114,6 +115,21 @@ class Store:
         """The same part of the table as ``read_near`` gives, in the manner of ``read_log``."""
         return self.read_log(table, self._keys_of(table, rows))
 
+    def read_log_at(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Exactly those rows of a prehashed table's log whose hash occurs in ``rows``.
+
+        A few hashes are sought in their row groups. More are broadcast to a scan, and the table is
+        shuffled only for more than can be broadcast.
+        """
+        if not self.has(table):
+            return table.empty(self.spark)
+        hashes = rows.select(table.cluster_by[0])
+        if wanted := self._keys_of(table, hashes):
+            return self.read_log(table, wanted)
+        distinct, counts = tally(hashes.distinct())
+        sought = broadcast_if_few(distinct, counts["rows"])
+        return self.read_log(table).join(sought, hashes.columns, "left_semi")
+
     def join_near(self, table: Table, rows: DataFrame) -> DataFrame:
         """Join a sharded, appended table to ``rows``, with dynamic pruning of its folders."""
         parts = [self._segments.join_by_shard(table, x, rows) for x in self.segments(table)]

@@ -56,10 +56,12 @@ def steps_above(result, text):
 
 
 def scanned(result):
-    """Run a plan with a single file scan, and return that scan's metrics."""
+    """Run a plan of file scans without an exchange, and add up those scans' metrics."""
     result.collect()
-    metrics = result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
-    return {name: metrics.apply(name).value() for name in ("numFiles", "numOutputRows")}
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [scans.apply(at).metrics() for at in range(scans.size())]
+    names = ("numFiles", "numOutputRows")
+    return {name: sum(each.apply(name).value() for each in metrics) for name in names}
 
 
 def tuples(result, *columns):

@@ -12,8 +12,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from skuloom import Store
 from skuloom.layout import DELTAS, MATCHES, PRODUCTS, RUNS, SNAPSHOTS, STAGED
-from skuloom.matching.offers import LISTING, OFFER_INDEX, IndexedOffers, postings
+from skuloom.matching.offers import LISTING, OFFER_INDEX, IndexedOffers, postings, sharing_terms
 from skuloom.operators.changes import assign_commits
 from skuloom.plans import views
 from skuloom.plans.commit import (
@@ -187,6 +188,31 @@ def test_many_scattered_terms_read_only_their_own_row_groups(spark, store):
     assert read(2_500).count() == 2_500
 
 
+def test_terms_that_take_several_scans_open_each_file_about_once(spark, store):
+    table = replace(OFFER_INDEX, columns=("term BIGINT",), netted_by=None, group_rows=100)
+    with store.transaction() as changes:
+        changes.append(table, spark.range(20_000).selectExpr("xxhash64(id) AS term"))
+    terms = spark.range(2_100).selectExpr("xxhash64(id) AS term")
+    found = store.read_log_at(table, terms)
+    assert scanned(found)["numFiles"] <= table.shards + 2 and "Join" not in plan_of(found)
+    assert tuples(found, "term") == tuples(terms, "term")
+
+
+def test_terms_too_many_to_seek_meet_the_index_where_it_lies(strained, tmp_path):
+    store = Store(strained, str(tmp_path / "store"))
+    blank = (f"'' AS {name}" for name in ("supplier", "manufacturer_sku", "brand", "name"))
+    coded = ("string(id) AS external_id", "concat('K', id DIV 2) AS sku")
+    listings = strained.range(30_000).selectExpr("id", *coded, *blank, "1 listed_in", "1 change")
+    with store.transaction() as changes:
+        changes.append(OFFER_INDEX, postings(listings))
+    asking = listings.where("id % 4 = 0")
+    posted = store.read_log_at(OFFER_INDEX, postings(asking))
+    assert "BroadcastHashJoin" in plan_of(posted) and "hashpartitioning" not in plan_of(posted)
+    found = tuples(sharing_terms(store, asking), "int(external_id)")
+    assert sorted(found) == [(number,) for number in range(30_000) if number % 4 < 2]
+    assert sharing_terms(store, asking.limit(0)).isEmpty()
+
+
 def test_the_index_follows_the_commits_and_decides_as_the_model_does(spark, store, catalog):
     stored = stored_rows(catalog)
     ledger, expected = Ledger(stored), []
