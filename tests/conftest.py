@@ -18,6 +18,16 @@ def pytest_configure(config):
     config.pluginmanager.register(SideBySide(threads=8), "side_by_side")
 
 
+def drop_cluster_settings(session):
+    """Every writing task unpacks all Hadoop settings, most of which only a cluster needs."""
+    # Loading this class adds its defaults, which would otherwise bring all of them back later.
+    session._jvm.org.apache.hadoop.mapred.JobConf()
+    settings = session._jsc.hadoopConfiguration()
+    unused = r"^(yarn|dfs|ipc|ha|ftp|mapreduce|hadoop(?!\.tmp)|fs\.(s3a|azure|viewfs))\."
+    for name in list(settings.getValByRegex(unused)):
+        settings.unset(name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory, pytestconfig):
     session = build_session(
@@ -33,6 +43,7 @@ def spark(tmp_path_factory, pytestconfig):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    drop_cluster_settings(session)
     yield session
     pytestconfig.pluginmanager.get_plugin("side_by_side").finish()
     session.stop()
