@@ -20,11 +20,11 @@ DECISION = (
 # The layout of a table with one row per product. A supplier's rows lie in one folder.
 BY_PRODUCT = {"key": KEY, "cluster_by": KEY, "bucketed": True, "shards": 4}
 
-# Every attempt to read a catalog. Its status is skipped, failed, ready (staged in full) or
-# committed. `position` is where its last staged page left the source, and `applied_in` the
-# commit that took its staged rows. `matched` tells whether that commit decided their matches.
-RUNS = Table(
-    "runs",
+# The runs that a commit has yet to take. A run is one attempt to read a catalog. Its status is
+# skipped, failed, ready (staged in full) or committed, and `position` is where its last staged
+# page left the source.
+OPEN_RUNS = Table(
+    "open_runs",
     (
         RUN,
         "supplier STRING",
@@ -36,13 +36,21 @@ RUNS = Table(
     ),
     optional=(
         "error STRING",
-        f"applied_in {RUN_TYPE}",
-        "matched BOOLEAN",
         "source_fingerprint STRING",
         """failure STRUCT<page: BIGINT, cause: STRING, ordinal: INT, detail: STRING,
                           status_code: INT, attempts: BIGINT>""",
     ),
+)
+
+# All runs, in the order of a hash of their batch id. `applied_in` is the commit that took a run's
+# staged rows, and `matched` tells whether that commit decided their matches.
+RUNS = Table(
+    "runs",
+    (*OPEN_RUNS.columns, "batch_hash BIGINT"),
+    optional=(*OPEN_RUNS.optional, f"applied_in {RUN_TYPE}", "matched BOOLEAN"),
     key=("run",),
+    cluster_by=("batch_hash",),
+    prehashed=True,
     counters=(
         ("pages_ingested", "sum(IF(applied_in IS NULL, pages_staged, 0))"),
         ("runs_failed", "count_if(applied_in IS NULL AND status = 'failed')"),
@@ -50,7 +58,9 @@ RUNS = Table(
     ),
 )
 
-# Where each supplier's next crawl starts, and the validators that it sends.
+# Where each supplier's next crawl starts, and the validators that it sends. The former stems from
+# the run `moved_in` and the latter from `fetched_in`. `recorded_in` is the store version that saved
+# the outcome of `last_run`.
 STATES = Table(
     "states",
     (
@@ -61,8 +71,11 @@ STATES = Table(
         "last_modified STRING",
         "last_outcome STRING",
         "source_fingerprint STRING",
+        *(f"{name} {RUN_TYPE}" for name in ("moved_in", "fetched_in", "last_run")),
+        "recorded_in BIGINT",
     ),
     key=("supplier",),
+    cluster_by=("supplier",),
 )
 
 # Every page that a crawl staged, with the position that it left and a digest of its raw items.

@@ -15,6 +15,7 @@ from skuloom.layout import (
     CONTENDERS,
     DELTAS,
     MATCHES,
+    OPEN_RUNS,
     PRODUCTS,
     QUARANTINE,
     READY_ROWS,
@@ -39,6 +40,7 @@ from skuloom.operators.changes import assign_commits, deltas, facing_first_commi
 from skuloom.operators.sequences import latest, previous
 from skuloom.operators.skew import among, broadcast_if_few, groups_within
 from skuloom.plans.reviews import with_new_review_ids
+from skuloom.plans.runs import close_runs, open_runs
 from skuloom.scratch import concurrently, materialize, tally
 from skuloom.segments import netted
 from skuloom.store import Store, Transaction
@@ -104,20 +106,22 @@ def stage(
     """
     changes.append(READY_ROWS, rows.where("status = 'ready'") if waiting else rows)
     if waiting:
+        unapplied = changes.store.read(OPEN_RUNS).union(OPEN_RUNS.conform(runs))
         changes.append(
             STAGED,
             rows.where("status <> 'ready'"),
             expected_rows=waiting,
-            still_needed=lambda staged: _not_applied(changes.store, staged),
+            still_needed=lambda staged: staged.join(unapplied, "run", "left_semi"),
         )
     changes.append(QUARANTINE, faults)
-    _record(changes, runs)
+    open_runs(changes, runs)
     changes.set_mark(_AWAITS_COMMIT, True)
 
 
 def waiting_rows(store: Store) -> DataFrame:
     """The staged rows that no commit has taken yet."""
-    return _not_applied(store, store.read(STAGED)).unionByName(store.read(READY_ROWS))
+    carried = store.read(STAGED).join(store.read(OPEN_RUNS), "run", "left_semi")
+    return carried.unionByName(store.read(READY_ROWS))
 
 
 def commit(store: Store, matcher: Matcher | None = decide) -> None:
@@ -132,11 +136,10 @@ def prepare_commit(changes: Transaction, matcher: Matcher | None) -> bool:
     if not store.mark(_AWAITS_COMMIT):
         return False
     changes.set_mark(_AWAITS_COMMIT, False)
-    unapplied = store.read(RUNS).where("applied_in IS NULL")
-    waiting = unapplied.where("status = 'ready' OR pages_staged > 0").drop("applied_in")
-    with groups_within(store.size(RUNS)):
+    with groups_within(store.size(OPEN_RUNS)):
         runs, counts = tally(
-            assign_commits(waiting, "status = 'ready'"),
+            assign_commits(store.read(OPEN_RUNS), "status = 'ready'"),
+            left_open="count_if(applied_in IS NULL)",
             commits="count_if(status = 'ready')",
             applied="sum(IF(applied_in IS NULL, 0, rows_staged))",
             left="sum(IF(applied_in IS NULL, rows_staged, 0))",
@@ -144,16 +147,14 @@ def prepare_commit(changes: Transaction, matcher: Matcher | None) -> bool:
     if not counts["commits"]:
         return False
 
-    taken = runs.where("applied_in IS NOT NULL")
-    status = "IF(status = 'ready', 'committed', status)"
-    _record(changes, derive(taken, status=status, matched=str(matcher is not None)))
+    close_runs(changes, runs, counts["left_open"], matched=matcher is not None)
     changes.clear(READY_ROWS)
     if not counts["left"]:
         changes.clear(STAGED)
 
     # A commit with more rows than the store has reads it whole; looking keys up would cost more.
     size, applied = store.size(PRODUCTS), counts["applied"]
-    taken = broadcast_if_few(taken, counts["rows"])
+    taken = broadcast_if_few(runs.where("applied_in IS NOT NULL"), counts["rows"])
     committing = taken.where("status = 'ready' AND next_run IS NULL").select("supplier")
     products = store.read_near(PRODUCTS, committing) if applied < size else store.read(PRODUCTS)
     versions = _apply(changes, taken, products, applied)
@@ -170,9 +171,10 @@ def prepare_commit(changes: Transaction, matcher: Matcher | None) -> bool:
     else:
         untouched = live_offers(store).join(committing, "supplier", "left_anti")
         offers = Offers(spans.unionByName(untouched, allowMissingColumns=True), 2 * applied + size)
+    settled = (PRODUCTS, DELTAS, RUNS, OPEN_RUNS, STATES, OFFER_INDEX, MOVED_LISTINGS)
     concurrently(
         store.spark,
-        lambda: changes.write(PRODUCTS, DELTAS, RUNS, STATES, OFFER_INDEX, MOVED_LISTINGS),
+        lambda: changes.write(*settled),
         lambda: _match(changes, matcher, versions, offers),
     )
     return True
@@ -240,10 +242,6 @@ def _described(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", fingerprint, f"inline(array({fields}))")
 
 
-def _not_applied(store: Store, staged: DataFrame) -> DataFrame:
-    return staged.join(store.read_log(RUNS).where("applied_in IS NOT NULL"), "run", "left_anti")
-
-
 def _keep_index(changes: Transaction, versions: DataFrame, applied: int) -> None:
     """Post the listings that were live before the commits or are after them, but not both."""
     store = changes.store
@@ -265,32 +263,6 @@ def _post(changes: Transaction, moved: DataFrame, most_listings: int) -> None:
     changes.set_mark(_INDEXED, True)
 
 
-def _record(changes: Transaction, runs: DataFrame) -> None:
-    """Upsert runs, and the state of their suppliers as it follows from all of their runs."""
-    changes.upsert(RUNS, runs)
-    earlier = among(changes.store.read_log(RUNS), runs, ["supplier"])
-    history = earlier.unionByName(RUNS.conform(runs)).where("supplier <> ''")
-    committed = "status = 'committed'"
-    states = summarize(
-        history,
-        ["supplier"],
-        position="max_by(position, IF(position IS NULL, NULL, run))",
-        last_move=f"max(IF({committed} OR position IS NOT NULL, (run, {committed} AS done), NULL))",
-        last_outcome="max_by(outcome, run)",
-        source_fingerprint="max_by(source_fingerprint, IF(position IS NULL, NULL, run))",
-    )
-    changes.upsert(
-        STATES,
-        derive(
-            states,
-            next_cursor="IF(last_move.done, 0, coalesce(position.next_cursor, 0))",
-            completed="coalesce(last_move.done, false)",
-            etag="coalesce(position.etag, '')",
-            last_modified="coalesce(position.last_modified, '')",
-        ),
-    )
-
-
 def _match(changes: Transaction, matcher: Matcher, versions: DataFrame, offers: Offers) -> None:
     """Decide every applied row against what was live just before its commit."""
     probes = versions.where("run IS NOT NULL").select("run", "occurrence", *LISTING)

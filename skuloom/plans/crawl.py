@@ -17,11 +17,12 @@ from skuloom.layout import CHECKPOINTS, DELTAS, RUNS, STATES
 from skuloom.matching.decisions import Matcher, decide
 from skuloom.operators import gate
 from skuloom.operators.chains import PAGE
-from skuloom.operators.changes import KINDS, with_kind_counts
+from skuloom.operators.changes import KINDS, run_of, with_kind_counts
 from skuloom.operators.sequences import group_sum, running_sum, scan
 from skuloom.operators.skew import groups_within
 from skuloom.plans import views
 from skuloom.plans.commit import commit, stage
+from skuloom.plans.runs import recorded_runs
 from skuloom.scratch import materialize, scratch_scope, tally
 from skuloom.sources import feeds
 from skuloom.sources.fetch import Fetcher
@@ -40,9 +41,9 @@ def stage_crawls(
     """Walk, check and stage those requests of ``kinds`` that the store has not seen yet."""
     store = changes.store
     requests = feeds.of_kinds(requests, kinds)
-    recorded = store.read_log(RUNS).select("run.started_at", "run.serial")
-    seen = recorded.toDF(*feeds.turn_columns(requests))
-    requests, unseen = tally(requests.join(seen, seen.columns, "left_anti"))
+    seen = recorded_runs(store, requests, feeds.EFFECTIVE_BATCH_ID)
+    asked = derive(requests, run=run_of(*feeds.turn_columns(requests), feeds.EFFECTIVE_BATCH_ID))
+    requests, unseen = tally(asked.join(seen, "run", "left_anti").drop("run"))
     if not unseen["rows"]:
         return
 
@@ -50,7 +51,7 @@ def stage_crawls(
     checked, counts = tally(feeds.check_pages(pages))
     with groups_within(unseen["rows"] + counts["rows"]):
         route = materialize(feeds.walk_until_fault(requests, checked))
-        judged = feeds.judge_crawls(requests, route, _committed_ids(store), allowlist)
+        judged = feeds.judge_crawls(requests, route, _committed_ids(seen), allowlist)
     status = """CASE WHEN outcome = 'committed' THEN 'ready'
                      WHEN outcome IN ('schema_changed', 'source_unavailable') THEN 'failed'
                      ELSE 'skipped' END"""
@@ -133,7 +134,7 @@ def crawl_all(
             derive(resumed, request_id="monotonically_increasing_id()", start_page="next_cursor")
         )
         admitted = feeds.admit(requests, allowlist).where("verdict = 'admitted'")
-        due = admitted.join(_committed_ids(store), "batch_id", "left_anti")
+        due = admitted.join(_committed_ids(recorded_runs(store, admitted)), "batch_id", "left_anti")
         ingest_crawls(store, requests, (fetcher or Fetcher()).land(due), allowlist=allowlist)
     return crawl_outcomes(store, now)
 
@@ -159,9 +160,8 @@ def crawl(
     return crawl_all(store, target, fetcher, allowlist)
 
 
-def _committed_ids(store: Store) -> DataFrame:
-    committing = store.read_log(RUNS).where("status IN ('ready', 'committed')")
-    return committing.select("run.batch_id").distinct()
+def _committed_ids(runs: DataFrame) -> DataFrame:
+    return runs.where("status IN ('ready', 'committed')").select("run.batch_id").distinct()
 
 
 def _crawled(
@@ -220,7 +220,9 @@ def crawl_dynamic_feeds(
 def crawl_states(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest all crawls and return where each supplier's next one resumes, with its etag."""
     store = _crawled(spark, data_dir, output_dir, feeds.ALL_KINDS, matcher=None)
-    return store.read(STATES).drop("source_fingerprint")
+    return store.read(STATES).select(
+        "supplier", "next_cursor", "completed", "etag", "last_modified", "last_outcome"
+    )
 
 
 @job

@@ -8,7 +8,7 @@ from skuloom.functions import product
 from skuloom.functions.product import KEY
 from skuloom.functions.sql import derive, rate, summarize
 from skuloom.jobs import job
-from skuloom.layout import MATCHES, PRODUCTS, QUARANTINE, RUNS
+from skuloom.layout import MATCHES, PRODUCTS, QUARANTINE
 from skuloom.matching.decisions import DECISION_COLUMNS
 from skuloom.matching.pairs import with_reasons
 from skuloom.matching.rules import DECISION_COUNTS, MATCH_FIELDS, with_folded_name
@@ -17,6 +17,7 @@ from skuloom.plans.catalogs import write_report
 from skuloom.plans.commit import commit, require_matches, stage
 from skuloom.plans.exports import TRACED_PRODUCTS, load_archive
 from skuloom.plans.reviews import queued_reviews
+from skuloom.plans.runs import recorded_runs
 from skuloom.scratch import materialize, tally
 from skuloom.sources.catalogs import UNDESCRIBED, Registry
 from skuloom.sources.tables import read_table
@@ -38,7 +39,7 @@ def commit_exported_catalogs(store: Store, archive: DataFrame, registry: Registr
     turns = materialize(turns)
     with store.transaction() as changes:
         loaded = derive(store.read(TRACED_PRODUCTS), supplier="source_slug", **UNDESCRIBED)
-        unseen = turns.join(store.read_log(RUNS), "run", "left_anti")
+        unseen = turns.join(recorded_runs(store, turns, "run.batch_id"), "run", "left_anti")
         sized = unseen.join(summarize(loaded, ["supplier"], size="count(*)"), "supplier", "left")
         runs, counts = tally(
             derive(

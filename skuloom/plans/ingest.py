@@ -20,6 +20,7 @@ from skuloom.operators.skew import groups_within, lookup
 from skuloom.plans import views
 from skuloom.plans.commit import commit, prepare_commit, require_matches, seed_products, stage
 from skuloom.plans.reviews import add_reviews, answer_reviews, queued_reviews, seed_reviews
+from skuloom.plans.runs import recorded_runs
 from skuloom.scratch import scratch_scope, tally
 from skuloom.sources.batches import judge_batches, staged_rows
 from skuloom.sources.plugins import ArchiveSource, Source
@@ -34,7 +35,7 @@ def stage_batches(changes: Transaction, rows: DataFrame, batches: DataFrame) ->
     """
     store = changes.store
     if store.has(RUNS):
-        seen = store.read_log(RUNS).select("run.batch_id")
+        seen = recorded_runs(store, batches).select("run.batch_id")
         batches, unseen = tally(batches.join(seen, "batch_id", "left_anti"))
         if not unseen["rows"]:
             return

@@ -26,7 +26,7 @@ def products(store: Store, *extra: str) -> DataFrame:
 
 def runs(store: Store) -> DataFrame:
     """Every attempt to read a catalog, newest first."""
-    return store.read(RUNS).orderBy(F.desc("run")).selectExpr("run.*", "* EXCEPT (run)")
+    return store.read(RUNS).orderBy(F.desc("run")).selectExpr("run.*", "* EXCEPT (run, batch_hash)")
 
 
 def change_log(store: Store) -> DataFrame:

@@ -18,6 +18,10 @@ from skuloom.operators.sequences import group_min, group_sum, running_sum, scan,
 JSON_KINDS = ("rest", "internal")
 ALL_KINDS = (*JSON_KINDS, "html", "dynamic")
 
+# A request without a batch id gets one derived from its own id, so a rerun gives the same.
+EFFECTIVE_BATCH_ID = """IF(batch_id <> '', batch_id,
+    concat('auto-', request_id, '-', md5(string(unix_micros(requested_at)))))"""
+
 
 def of_kinds(requests: DataFrame, kinds: Sequence[str]) -> DataFrame:
     return requests.where(f"source_kind IN ({literals(kinds)})")
@@ -38,15 +42,11 @@ def admission(host: str, allowlist: http.Allowlist) -> str:
 
 
 def admit(requests: DataFrame, allowlist: http.Allowlist = http.LOCAL_HOSTS) -> DataFrame:
-    """Add each request's ``host``, its ``verdict`` and the ``effective_batch_id`` it runs under.
-
-    A request without a batch id gets one derived from its own id, so a rerun gives the same.
-    """
-    generated = "concat('auto-', request_id, '-', md5(string(unix_micros(requested_at))))"
+    """Add each request's ``host``, its ``verdict`` and the ``effective_batch_id`` it runs under."""
     return derive(
         derive(requests, host=http.host("url")),
         verdict=admission("host", allowlist),
-        effective_batch_id=f"IF(batch_id <> '', batch_id, {generated})",
+        effective_batch_id=EFFECTIVE_BATCH_ID,
     )
 
 

@@ -35,7 +35,7 @@ BUCKETS_SETTING = "spark.skuloom.storeBuckets"
 DEFAULT_BUCKETS = 8
 ROWS_PER_BUCKET = 1_000_000
 
-_FORMAT = 2
+_FORMAT = 3
 
 # Rows to write, or a function that builds them, for rows whose planning runs jobs of its own.
 Rows = DataFrame | Callable[[], DataFrame]
@@ -152,8 +152,10 @@ class Store:
                 changes._add(table, _Change(rows, [], self.size(table), is_new=False))
 
     def _keys_of(self, table: Table, rows: DataFrame) -> Wanted | None:
+        """No keys are gathered for a table that has nothing to skip."""
+        one_read = 0 if table.shards or table.bucketed else table.group_rows
         columns = [column for column in table.cluster_by if column in rows.columns]
-        return few_keys(rows, columns) if self.has(table) else None
+        return few_keys(rows, columns) if self.size(table) > one_read else None
 
     def _opened(self) -> dict[str, Any]:
         if not self.version:

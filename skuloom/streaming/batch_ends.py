@@ -64,6 +64,7 @@ class OpenBatches:
             f"progress_of_{name}",
             (lane, f"reached {_POSITION_TYPE}", f"heard {_POSITION_TYPE}", "rows_seen BIGINT"),
             key=(self._lane,),
+            cluster_by=(self._lane,),
         )
 
     def take_in(
@@ -140,7 +141,7 @@ class OpenBatches:
             newest="max(struct(run, ended))",
             new_rows="sum(arrived)",
         )
-        lanes = moves.join(store.read(self.progress), lane, "left").selectExpr(
+        lanes = moves.join(store.read_near(self.progress, moves), lane, "left").selectExpr(
             *lane,
             "reached AS before",
             "greatest(reached, heard, newest) AS heard",
