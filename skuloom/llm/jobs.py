@@ -230,10 +230,13 @@ def verify_dataset(
 ) -> DataFrame:
     """Tell which documents are intact, altered, added or gone since a manifest was written.
 
-    With the published ``root``, no document passes for intact by way of a forged manifest.
+    With the published ``root``, a forged manifest can neither pass a document for intact nor hide
+    that one is gone: it is refused unless its leaves, all of them, make up that root.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     manifest = Manifest.load(spark, manifest_dir or f"{data_dir}/manifest")
+    if root is not None and manifest.rebuilt_root() != root.lower():
+        raise ValueError(f"the leaves of the manifest do not make up the root {root}")
     state = "CASE WHEN verified THEN 'intact' WHEN leaf IS NULL THEN 'added' ELSE 'altered' END"
     present = manifest.verify(docs, root).selectExpr("doc_id", f"{state} AS state")
     return present.union(manifest.absent_from(docs).selectExpr("doc_id", "'gone'"))

@@ -23,7 +23,7 @@ from skuloom.files import Files
 from skuloom.functions.sql import derive, summarize
 from skuloom.operators.sequences import number_rows
 from skuloom.operators.skew import among, lookup, not_among
-from skuloom.scratch import materialize, materialize_alone
+from skuloom.scratch import materialize, materialize_alone, scratch_scope
 
 FAN_OUT = 8
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -62,12 +62,25 @@ class Manifest:
     leaves: DataFrame
     parents: DataFrame
     columns: Sequence[str] = LEAF_COLUMNS
+    fan_out: int = FAN_OUT
 
     def root(self) -> str | None:
         """The digest that stands for the whole dataset; None for an empty one."""
         row = self.parents.select("root").first()
         return row and row["root"]
 
+    def rebuilt_root(self) -> str | None:
+        """The root of the recorded leaves, whatever the manifest claims. No text is read.
+
+        A proof shows that a row belongs to the dataset, but not that the others are still listed.
+        If this is the published root, no leaf was taken out, put in or moved past another.
+        """
+        seated = self.leaves.selectExpr("node.tree AS part", "node.place AS run", "seat", "leaf")
+        with scratch_scope(seated.sparkSession):
+            _, levels = _grow(seated, ["run", "seat", "leaf"], self.fan_out)
+            row = levels[-1].select("digest").first()
+        return row and row["digest"]
+
     def proofs(self) -> DataFrame:
         """Per row of the dataset: ``doc_id``, ``leaf``, ``subroot``, ``root`` and ``proof``."""
         return self._at_root(self.leaves)
@@ -95,8 +108,18 @@ class Manifest:
         return folded.withColumn("verified", F.coalesce(leads_there, F.lit(False)))
 
     def absent_from(self, docs: DataFrame) -> DataFrame:
-        """The ``doc_id`` and ``leaf`` of the recorded rows whose id ``docs`` no longer has."""
-        return not_among(self.leaves, docs, ["doc_id"]).select("doc_id", "leaf")
+        """Each ``doc_id`` of which ``docs`` has lost recorded rows, and their number ``n_rows``.
+
+        Repeated rows count, and null ids equal each other. A row that equals no leaf stands for one
+        of its id's lost rows, which is then altered and not absent. A further copy stands for none.
+        """
+        found = materialize(docs.select("doc_id", leaf_digest(self.columns).alias("leaf")))
+        recorded = self.leaves.select("doc_id", "leaf")
+        both = derive(recorded, n_rows="1").union(derive(found, n_rows="-1"))
+        lost = summarize(both, ["doc_id", "leaf"], n_rows="sum(n_rows)").where("n_rows > 0")
+        altered = derive(not_among(found, recorded, ["leaf"]), n_rows="-1")
+        per_id = summarize(lost.unionByName(altered), ["doc_id"], n_rows="sum(n_rows)")
+        return per_id.where("n_rows > 0")
 
     def changes_since(self, older: Manifest) -> DataFrame:
         """The ``doc_id`` and ``state`` of what differs between two releases, without their texts.
@@ -117,14 +140,15 @@ class Manifest:
         """Write the manifest to a new folder. It counts once its ``manifest.json`` is there."""
         self.leaves.write.parquet(f"{folder}/leaves")
         self.parents.write.parquet(f"{folder}/parents")
-        summary = json.dumps({"root": self.root(), "columns": list(self.columns)}, indent=1)
+        shape = {"columns": list(self.columns), "fan_out": self.fan_out}
+        summary = json.dumps({"root": self.root(), **shape}, indent=1)
         Files(self.leaves.sparkSession, folder).write_text(f"{folder}/manifest.json", summary)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Manifest:
         summary = json.loads(Files(spark, folder).read_text(f"{folder}/manifest.json"))
         tables = (spark.read.parquet(f"{folder}/{name}") for name in ("leaves", "parents"))
-        return cls(*tables, summary["columns"])
+        return cls(*tables, summary["columns"], int(summary["fan_out"]))
 
     def _leaves_apart_from(self, other: Manifest) -> DataFrame:
         """The leaves of the parts that ``other`` does not have, or not as often."""
@@ -160,10 +184,23 @@ def build_manifest(
     value, the empty text too. Repeated rows get a leaf each. Other columns are ignored, and an
     empty table gives a manifest without rows or root. No part has to fit into one task.
     """
+    hashed = docs.select(F.col(part).alias("part"), "doc_id", leaf_digest(columns).alias("leaf"))
+    placed, levels = _grow(materialize(hashed), ["doc_id", "leaf"], fan_out)
+
+    def parents() -> DataFrame:
+        own = levels[0].selectExpr("node", "children.digest AS digests", "hashed")
+        return own.join(_ways_to_root(levels[1:]).hint("merge"), "node")
+
+    parent, seat = _node(1, f"place DIV {fan_out}"), f"int(place % {fan_out})"
+    leaves = placed.selectExpr("doc_id", "leaf", f"{parent} AS node", f"{seat} AS seat")
+    return Manifest(leaves, materialize_alone(docs.sparkSession, parents), columns, fan_out)
+
+
+def _grow(leaves: DataFrame, order: list[str], fan_out: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The leaves with their ``tree`` and their ``place`` in it, and all the levels above them."""
     if fan_out < 2:
         raise ValueError("a node must have room for two children at least")
-    hashed = docs.select(F.col(part).alias("part"), "doc_id", leaf_digest(columns).alias("leaf"))
-    ranked = number_rows(materialize(hashed), ["part", "doc_id", "leaf"], first=0)
+    ranked = number_rows(leaves, ["part", *order], first=0)
     trees = materialize(summarize(ranked, ["part"], tree="min(row_no)", width="count(*)"))
     n_trees, widest = trees.selectExpr("count(*)", "coalesce(max(width), 0)").first()
     placed = derive(lookup(ranked, trees, ["part"], "inner"), place="row_no - tree")
@@ -172,15 +209,7 @@ def build_manifest(
     lower = _levels(derive(bottom, subroot="string(NULL)"), widest, fan_out)
     subroots = number_rows(lower[-1].drop("place"), ["tree"], "place", first=0)
     top = derive(subroots, tree="-1L", width=f"{n_trees}L", subroot="digest")
-    levels = [*lower, *_levels(top, n_trees, fan_out)]
-
-    def parents() -> DataFrame:
-        own = levels[0].selectExpr("node", "children.digest AS digests", "hashed")
-        return own.join(_ways_to_root(levels[1:]).hint("merge"), "node")
-
-    parent, seat = _node(1, f"place DIV {fan_out}"), f"int(place % {fan_out})"
-    leaves = placed.selectExpr("doc_id", "leaf", f"{parent} AS node", f"{seat} AS seat")
-    return Manifest(leaves, materialize_alone(docs.sparkSession, parents), columns)
+    return placed, [*lower, *_levels(top, n_trees, fan_out)]
 
 
 def _node(level: int, place: str) -> str:

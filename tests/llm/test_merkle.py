@@ -1,6 +1,7 @@
 """The Merkle manifest, against a tree built row by row in plain Python."""
 
 import random
+from dataclasses import replace
 from hashlib import sha256
 
 import pytest
@@ -75,6 +76,7 @@ def test_proofs_equal_brute_force(spark, strained, session, fan_out):
     assert_same_rows(rows_of(manifest.proofs()), expected)
     assert all(folded(row["leaf"], row["proof"]) == row["root"] for row in expected)
     assert tuples(manifest.verify(docs), "verified") == [(True,)] * len(rows)
+    assert manifest.rebuilt_root() == expected[0]["root"] and manifest.absent_from(docs).isEmpty()
 
 
 def test_a_lone_row_is_its_own_root(spark):
@@ -86,6 +88,7 @@ def test_a_lone_row_is_its_own_root(spark):
 def test_no_rows_have_no_root(spark):
     manifest = build_manifest(documents(spark, []))
     assert manifest.root() is None and manifest.proofs().collect() == []
+    assert manifest.rebuilt_root() is None
     assert tuples(manifest.verify(documents(spark, ["new"])), "root", "verified") == [(None, False)]
 
 
@@ -113,6 +116,31 @@ def test_a_rewritten_manifest_does_not_lead_to_the_published_root(spark):
     assert tuples(manifest.verify(forged, published), "verified") == [(False,)] * 5
 
 
+def test_the_published_root_shows_that_a_row_was_struck_from_the_manifest(spark, tmp_path):
+    rows = [document(at, prose(at, 5)) for at in range(7)]
+    published, kept = brute_force(rows, fan_out=3)[0]["root"], documents(spark, rows[:-1])
+    kept.write.parquet(f"{tmp_path}/documents.parquet")
+    whole = build_manifest(documents(spark, rows), fan_out=3)
+    whole.save(f"{tmp_path}/whole")
+    states = jobs.verify_dataset(spark, str(tmp_path), f"{tmp_path}/whole", published.upper())
+    assert tuples(states.where("state <> 'intact'"), "*") == [(6, "gone")]
+
+    # Made up for the test: the last row's leaf is struck, which leaves every other proof sound.
+    forged = replace(whole, leaves=whole.leaves.where("doc_id < 6"))
+    assert tuples(forged.verify(kept, published), "verified") == [(True,)] * 6
+    forged.save(f"{tmp_path}/forged")
+    with pytest.raises(ValueError, match="do not make up the root"):
+        jobs.verify_dataset(spark, str(tmp_path), f"{tmp_path}/forged", published)
+
+
+def test_lost_copies_count_and_a_further_copy_makes_up_for_nothing(spark):
+    thrice, unnamed = document(1, "thrice"), document(None, None)
+    first, second, edited = document(2, "first"), document(2, "second"), document(3, "draft")
+    manifest = build_manifest(documents(spark, [*[thrice, unnamed] * 3, first, second, edited]))
+    left = [thrice, unnamed, unnamed, first, first, edited | {"text": "final"}]
+    assert tuples(manifest.absent_from(documents(spark, left)), "*") == [(1, 2), (2, 1), (None, 1)]
+
+
 def test_two_releases_are_compared_by_their_manifests_alone(spark, tmp_path):
     rows = [document(at, prose(at, 5), ("de", "en", None)[at // 8]) for at in range(24)]
     # The English part is untouched, but the changes before it move its place in the manifest.
