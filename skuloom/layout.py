@@ -183,6 +183,8 @@ REVIEWS = Table(
         "queued_in BIGINT",
     ),
     key=("review_id",),
+    cluster_by=("review_id",),
+    serial="review_id",
 )
 
 CONTENDERS = Table(

@@ -54,10 +54,7 @@ def with_new_review_ids(
     store: Store, reviews: DataFrame, order: Sequence[str], most_rows: float = inf
 ) -> DataFrame:
     """Number new reviews in ``order``, going on from the greatest id in the store."""
-    greatest = None
-    if store.has(REVIEWS):
-        greatest = store.read_log(REVIEWS).selectExpr("max(review_id)").first()[0]
-    return number_rows(reviews, order, "review_id", (greatest or 0) + 1, most_rows)
+    return number_rows(reviews, order, "review_id", store.next_serial(REVIEWS), most_rows)
 
 
 def add_reviews(changes: Transaction, actions: DataFrame) -> None:
@@ -73,7 +70,7 @@ def add_reviews(changes: Transaction, actions: DataFrame) -> None:
 
 
 def answer_reviews(changes: Transaction, actions: DataFrame, overrule_later: bool = False) -> None:
-    """Resolve each pending review with its earliest answer.
+    """Resolve each pending review with its earliest answer. A few answers read only their reviews.
 
     With ``overrule_later``, an answer also replaces one that was submitted after it but was
     applied first, so that the order of arrival does not matter.
@@ -86,8 +83,8 @@ def answer_reviews(changes: Transaction, actions: DataFrame, overrule_later: boo
     open_to_it = "decision = 'pending'"
     if overrule_later:
         open_to_it += " OR answer < struct(answered_at, answered_by, resolution)"
-    answered = changes.store.read(REVIEWS).join(answers, "review_id").where(open_to_it)
-    resolved = answered.selectExpr(
+    answered = changes.store.read_near(REVIEWS, answers).join(answers, "review_id")
+    resolved = answered.where(open_to_it).selectExpr(
         "* EXCEPT (decision, answered_at, answered_by, resolution)",
         "'resolved' AS decision",
         "answer.*",

@@ -46,6 +46,7 @@ class Table:
     * ``shards``: the least number of folders per segment; larger segments get more.
     * ``prehashed``: the first cluster column is a 64-bit hash already, so a shard is a range of it.
     * ``netted_by``: a column that is summed over otherwise equal rows, which vanish at zero.
+    * ``serial``: a whole-number column whose greatest value every write notes.
     * ``holds``: which rows of its files belong to the table, if they serve another purpose too.
     * ``counters``: named aggregates that every write of new rows reports.
     """
@@ -61,6 +62,7 @@ class Table:
     prehashed: bool = False
     bucketed: bool = False
     netted_by: str | None = None
+    serial: str | None = None
     holds: str = "true"
     counters: tuple[tuple[str, str], ...] = ()
 
@@ -89,6 +91,7 @@ class Segment(NamedTuple):
     rows: int
     shards: int
     buckets: int
+    last_serial: int | None = None
 
 
 class Wanted(NamedTuple):
@@ -178,7 +181,10 @@ class SegmentFiles:
             rows, folders = derive(rows, _shard=shard_of(table, shards)), [*folders, "_shard"]
         if not in_buckets:
             rows = _dealt(table, rows, buckets)
-        rows, counts = observed(rows, rows=f"count_if({table.holds})", **dict(table.counters))
+        measures = dict(table.counters, rows=f"count_if({table.holds})")
+        if table.serial:
+            measures["last_serial"] = f"max({table.serial})"
+        rows, counts = observed(rows, **measures)
         if order and not buckets:
             rows = rows.sortWithinPartitions(*folders, *order)
 
@@ -190,7 +196,8 @@ class SegmentFiles:
         else:
             writer.save()
         counted = counts()
-        return Segment(path, counted.pop("rows"), shards, buckets), counted
+        size, last_serial = counted.pop("rows"), counted.pop("last_serial", None)
+        return Segment(path, size, shards, buckets, last_serial), counted
 
     def read(
         self, table: Table, segments: Sequence[Segment], wanted: Wanted | None = None

@@ -89,6 +89,10 @@ class Store:
         """The rows in the table's segments, superseded ones included, without running a job."""
         return sum(segment.rows for segment in self.segments(table))
 
+    def next_serial(self, table: Table) -> int:
+        """The number after the greatest in the table's serial column, without running a job."""
+        return max((segment.last_serial for segment in self.segments(table)), default=0) + 1
+
     def counters(self) -> Counts:
         """The totals of all counters. They are published with the rows, so they agree with them."""
         return dict(self._manifest["counters"])

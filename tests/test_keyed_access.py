@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skuloom import Store
-from skuloom.layout import DELTAS, MATCHES, PRODUCTS, RUNS, SNAPSHOTS, STAGED
+from skuloom.layout import DELTAS, MATCHES, PRODUCTS, REVIEWS, RUNS, SNAPSHOTS, STAGED
 from skuloom.matching.offers import LISTING, OFFER_INDEX, IndexedOffers, postings, sharing_terms
 from skuloom.operators.changes import assign_commits
 from skuloom.plans import views
@@ -27,7 +27,7 @@ from skuloom.plans.commit import (
 from skuloom.plans.imports import RECEIPTS, import_packets, routed_items
 from skuloom.plans.ingest import ingest, stage_batches
 from skuloom.plans.lookups import look_up
-from skuloom.plans.reviews import queued_reviews
+from skuloom.plans.reviews import answer_reviews, queued_reviews, seed_reviews
 from skuloom.scratch import materialize
 from skuloom.segments import few_keys, shard_of
 from skuloom.streaming.pages import PAGE_ANSWERS, PAGE_ROWS, follow_responses
@@ -299,6 +299,38 @@ def test_a_response_meets_only_the_earlier_attempts_of_its_own_request(spark, st
     assert tuples(store.read(PAGE_ROWS), "page", "response_id") == [(1, 6)]
 
 
+def pending_reviews(spark, first, end):
+    numbered = spark.range(first, end, numPartitions=1)
+    return numbered.selectExpr("id AS review_id", "'a:1' AS source_key", "'pending' AS decision")
+
+
+def test_a_commit_numbers_its_reviews_without_reading_the_queue(spark, store):
+    seed_reviews(store, pending_reviews(spark, -9, -3))
+    for file in Path(store.location, REVIEWS.name).rglob("*.parquet"):
+        file.write_text("corrupted on purpose")
+    store = Store(spark, store.location)
+    twins = (landed_batch(x, x, day(at), {0: [item("1")]}) for at, x in enumerate("abcd"))
+    ingest(store, *landed(spark, *twins))
+    queued = spark.read.parquet(f"{store.location}/{store.segments(REVIEWS)[-1].path}")
+    assert dict(tuples(queued, "source_key", "review_id")) == {"c:1": -3, "d:1": -2}
+    assert store.next_serial(REVIEWS) == -1 and "last_serial" not in store.counters()
+
+
+def test_an_answer_reads_only_the_row_group_of_its_review(spark, store):
+    seed_reviews(store, pending_reviews(spark, 0, 50_000))
+    (file,) = Path(store.location, REVIEWS.name).rglob("*.parquet")
+    with file.open("r+b") as opened:
+        opened.seek(pq.read_metadata(file).row_group(3).column(0).data_page_offset)
+        opened.write(b"corrupted on purpose")
+    answer = {"action_kind": "resolve", "resolution": "x", "submitted_at": day(0)}
+    actions = [answer | {"action_id": at, "review_id": x} for at, x in enumerate([7, None, 10**9])]
+    with store.transaction() as changes:
+        answer_reviews(changes, frame(spark, "review_actions", actions))
+    asked = store.read_near(REVIEWS, pending_reviews(spark, 7, 9))
+    assert tuples(asked, "review_id", "decision") == [(7, "resolved"), (8, "pending")]
+    assert store.next_serial(REVIEWS) == 50_000
+
+
 def test_an_overlong_key_stays_on_the_executors_and_is_still_found(spark, store):
     ids = "explode(array(repeat('x', 50000), 'short'))"
     rows = spark.sql(f"SELECT 'a' supplier, {ids} external_id, 1 snapshot_id, '' fingerprint")
