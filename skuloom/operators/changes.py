@@ -80,13 +80,15 @@ def replay(
     stored: DataFrame | None = None,
     buckets: int | None = None,
     further: Sequence[Step] = (),
+    move_stored: bool = False,
 ) -> DataFrame:
     """Apply rows to the stored products, and describe each resulting version.
 
     ``applied`` has the key, ``payload``, its commit's ``run`` and ``next_run``, and the column
     ``place`` that orders it within the commit. ``stored`` has the key, ``payload``, ``missing``,
     ``versions`` and ``next_run``; its rows come out with a null ``run``. If it lies in Spark
-    ``buckets``, it is not shuffled. ``further`` steps join the same pass. Added columns:
+    ``buckets``, it is not shuffled; ``move_stored`` brings it there. ``further`` steps join the
+    same pass. Added columns:
 
     * ``kind``, ``occurrence``: the delta of an applied row, and its count within the commit
     * ``version_no``: how often the product was applied up to this row
@@ -109,7 +111,8 @@ def replay(
     if stored is None:
         scanned = scan(rows, *by_product)
     else:
-        scanned = scan_with_state(rows, stored, buckets or task_count(rows), *by_product)
+        buckets = buckets or task_count(rows)
+        scanned = scan_with_state(rows, stored, buckets, *by_product, move_state=move_stored)
     versions = derive(
         scanned,
         occurrence="int(version_no - _commit_start + 1)",

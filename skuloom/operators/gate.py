@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from skuloom.functions import decimals, json_tokens, product
 from skuloom.functions.sql import derive, derive_once
 from skuloom.operators.sequences import group_sum, scan, windowed
-from skuloom.operators.skew import hot_groups
+from skuloom.operators.skew import hot_groups, task_count
 from skuloom.scratch import materialize
 
 LANDED_PAGE = ("batch_id", "page")
 LANDED_ROW = (*LANDED_PAGE, "ordinal")
 
+# A task sorts its raw rows twice, so a large delivery is cut into pieces of this many.
+_ROWS_PER_TASK = 100_000
+
 # Fields that identify or locate something at the supplier, and so are kept as sent.
 _VERBATIM = ("external_id", "url", "source_updated_at")
 
@@ -80,19 +83,25 @@ def flag_repeated_ids(
     return derive(counted, faults=f"concat(faults, {repeated})").drop("_listed")
 
 
-def check_landed_rows(rows: DataFrame) -> DataFrame:
+def check_landed_rows(rows: DataFrame, most_rows: int = 0) -> DataFrame:
     """Each distinct landed row with its product fields and all of its faults.
 
     One shuffle by page serves both to drop repeated deliveries and to find repeated ids. If some
     page is too large for that, the two get a shuffle each.
     """
     if hot_groups(rows, LANDED_PAGE) is None:
-        distinct = rows.repartition(*LANDED_PAGE).dropDuplicates(list(LANDED_ROW))
+        distinct = _dealt(rows, LANDED_PAGE, most_rows).dropDuplicates(list(LANDED_ROW))
         return flag_repeated_ids(inspect_items(distinct), LANDED_PAGE)
     inspected = materialize(inspect_items(rows.dropDuplicates(list(LANDED_ROW))))
     return flag_repeated_ids(inspected, LANDED_PAGE, over=scan)
 
 
+def _dealt(rows: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
+    if most_rows <= _ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    return rows.repartition(max(task_count(rows), -(-most_rows // _ROWS_PER_TASK)), *keys)
+
+
 def usable_products(rows: DataFrame) -> DataFrame:
     """The distinct landed rows that make a product on their own, whatever else is on the page."""
     inspected = inspect_items(rows.dropDuplicates(list(LANDED_ROW)))

@@ -121,15 +121,20 @@ def scan_with_state(
     keys: Sequence[str],
     order: Sequence[str],
     *steps: Step,
+    move_state: bool = False,
 ) -> DataFrame:
     """``scan`` over new rows and a ``state`` of one row per key that lies in Spark ``buckets``.
 
     The new rows are dealt to the same buckets, so the state is read in place and never shuffled.
+    With ``move_state`` it may lie anywhere, and goes to the buckets in the new rows' shuffle.
     A column that only one side has is null on the other.
     """
 
     def in_place(new: DataFrame, old: DataFrame) -> DataFrame:
-        both = new.repartition(buckets, *keys).unionByName(old, allowMissingColumns=True)
+        if move_state:
+            both = new.unionByName(old, allowMissingColumns=True).repartition(buckets, *keys)
+        else:
+            both = new.repartition(buckets, *keys).unionByName(old, allowMissingColumns=True)
         return windowed(both, keys, order, *steps)
 
     hot = hot_groups(rows, keys)

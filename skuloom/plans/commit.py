@@ -54,9 +54,6 @@ _HISTORY_SEEDED = "history_seeded"
 _INDEXED = "offers_indexed"
 _UNMATCHED = "has_unmatched_commits"
 
-# A guess that sizes the first buckets. From then on the store knows its rows.
-_ROWS_PER_EXPORTED_FILE = 250_000
-
 
 def seed_products(store: Store, products: DataFrame, indexed: bool = True) -> None:
     """Start an empty store from an exported products table. A filled store is left alone.
@@ -65,7 +62,7 @@ def seed_products(store: Store, products: DataFrame, indexed: bool = True) -> No
     """
     if not (store.has(PRODUCTS) or store.mark(_SEEDED)):
         with store.transaction() as changes:
-            store.make_room(PRODUCTS, len(products.inputFiles()) * _ROWS_PER_EXPORTED_FILE)
+            store.make_room(PRODUCTS, products.count())
             seeded = derive(_described(products), versions="0", listed_in=str(changes.version))
             changes.replace(PRODUCTS, seeded)
             changes.set_mark(_SEEDED, True)
@@ -82,6 +79,7 @@ def seed_history(store: Store, snapshots: DataFrame) -> None:
             fingerprint=product.fingerprint("payload"),
         )
         with store.transaction() as changes:
+            store.make_room(SNAPSHOTS, snapshots.count())
             changes.append(SNAPSHOTS, imported)
             changes.set_mark(_HISTORY_SEEDED, True)
 
@@ -189,7 +187,9 @@ def require_matches(store: Store) -> None:
         )
 
 
-def replay_staged(store: Store, taken: DataFrame, products: DataFrame) -> DataFrame:
+def replay_staged(
+    store: Store, taken: DataFrame, products: DataFrame, move_products: bool = False
+) -> DataFrame:
     """The versions that the staged rows of the ``taken`` runs make of the stored ``products``."""
     handed_on = taken.select("run", "applied_in", "next_run", "status")
     ready = store.read(READY_ROWS).join(handed_on, "run")
@@ -209,7 +209,7 @@ def replay_staged(store: Store, taken: DataFrame, products: DataFrame) -> DataFr
     # A stored product that the commits leave alone or replace needs no further copy.
     needed = "IF(run IS NULL AND missing_in IS NULL, NULL, payload)"
     return derive(
-        replay(applied, "place", facing, store.buckets, listing_age),
+        replay(applied, "place", facing, store.buckets, listing_age, move_products),
         listed_in="listed_since",
         payload=needed,
         fingerprint=product.fingerprint(needed),
@@ -221,18 +221,20 @@ def replay_staged(store: Store, taken: DataFrame, products: DataFrame) -> DataFr
 
 def _apply(changes: Transaction, taken: DataFrame, products: DataFrame, applied: int) -> DataFrame:
     """Write the versions as the snapshots, and derive the products and the deltas from them."""
-    in_buckets = changes.store.make_room(PRODUCTS, applied)
+    store = changes.store
+    # Products that have outgrown their buckets, or are the smaller side, travel with the new rows.
+    move_products = not store.make_room(PRODUCTS, applied) or applied >= store.size(PRODUCTS)
     with groups_within(applied + 1):
-        replayed = replay_staged(changes.store, taken, products)
-    versions = changes.append_and_reread(SNAPSHOTS, replayed, in_buckets=in_buckets)
+        replayed = replay_staged(store, taken, products, move_products)
+    versions = changes.append_and_reread(SNAPSHOTS, replayed, in_buckets=True)
     changed = derive(
         versions.where("is_last AND (run IS NOT NULL OR missing_in IS NOT NULL)"),
         missing="missing_in IS NOT NULL",
         versions="version_no",
         last_run="coalesce(run, last_run)",
     )
-    changes.upsert(PRODUCTS, changed, expected_rows=applied, in_buckets=in_buckets)
-    changes.append(DELTAS, deltas(versions), in_buckets=in_buckets)
+    changes.upsert(PRODUCTS, changed, expected_rows=applied, in_buckets=True)
+    changes.append(DELTAS, deltas(versions), in_buckets=True)
     return versions
 
 

@@ -33,7 +33,8 @@ MAX_APPENDED_SEGMENTS = 24
 # Session setting: the least number of Spark buckets. A store doubles them as it grows.
 BUCKETS_SETTING = "spark.skuloom.storeBuckets"
 DEFAULT_BUCKETS = 8
-ROWS_PER_BUCKET = 1_000_000
+# One task sorts a whole bucket, payloads included, so this bounds the memory of a commit's tasks.
+ROWS_PER_BUCKET = 100_000
 
 _FORMAT = 3
 
