@@ -76,22 +76,30 @@ def flag_repeated_ids(
 ) -> DataFrame:
     """Add a ``duplicate_id`` fault to rows that share an external id within their page.
 
-    Pass ``over=scan`` unless the pages are known to be of bounded size.
+    Pass ``over=scan`` unless the pages are known to be of bounded size. The first column of
+    ``page`` names its batch or crawl. It sorts last, which keeps a product's versions together.
     """
-    counted = over(inspected, [*page, "external_id"], ["ordinal"], {"_listed": group_sum("1")})
+    listing = [*page[1:], "external_id", page[0]]
+    counted = over(inspected, listing, ["ordinal"], {"_listed": group_sum("1")})
     repeated = _fault("duplicate_id", "external_id", "_listed > 1 AND external_id IS NOT NULL")
     return derive(counted, faults=f"concat(faults, {repeated})").drop("_listed")
 
 
-def check_landed_rows(rows: DataFrame, most_rows: int = 0) -> DataFrame:
+def check_landed_rows(
+    rows: DataFrame, most_rows: int = 0, catalog: Sequence[str] = ()
+) -> DataFrame:
     """Each distinct landed row with its product fields and all of its faults.
 
     One shuffle by page serves both to drop repeated deliveries and to find repeated ids. If some
-    page is too large for that, the two get a shuffle each.
+    page is too large for that, the two get a shuffle each. ``most_rows`` sizes that one shuffle.
+
+    ``catalog`` columns, which must be constant within a batch, tell which batches read the same
+    catalog. Their pages of one number then share a task, where their like rows compress well.
     """
-    if hot_groups(rows, LANDED_PAGE) is None:
-        distinct = _dealt(rows, LANDED_PAGE, most_rows).dropDuplicates(list(LANDED_ROW))
-        return flag_repeated_ids(inspect_items(distinct), LANDED_PAGE)
+    together = (*catalog, "page") if catalog else LANDED_PAGE
+    if hot_groups(rows, together) is None:
+        distinct = _dealt(rows, together, most_rows).dropDuplicates([*catalog, *LANDED_ROW])
+        return flag_repeated_ids(inspect_items(distinct), ("batch_id", *catalog, "page"))
     inspected = materialize(inspect_items(rows.dropDuplicates(list(LANDED_ROW))))
     return flag_repeated_ids(inspected, LANDED_PAGE, over=scan)
 

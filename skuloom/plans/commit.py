@@ -96,18 +96,24 @@ def index_offers(store: Store) -> None:
 
 
 def stage(
-    changes: Transaction, runs: DataFrame, rows: DataFrame, faults: DataFrame, waiting: int = 0
+    changes: Transaction,
+    runs: DataFrame,
+    rows: DataFrame,
+    faults: DataFrame,
+    waiting: int = 0,
+    held: DataFrame | None = None,
 ) -> None:
     """Add runs, their sound rows, their faults and the positions they reached to ``changes``.
 
     ``waiting`` counts the rows of runs that are not ready. With any, rows need their run's status.
+    A caller that can pick those out more cheaply than from all ``rows`` passes them as ``held``.
     """
     changes.append(READY_ROWS, rows.where("status = 'ready'") if waiting else rows)
     if waiting:
         unapplied = changes.store.read(OPEN_RUNS).union(OPEN_RUNS.conform(runs))
         changes.append(
             STAGED,
-            rows.where("status <> 'ready'"),
+            rows.where("status <> 'ready'") if held is None else held,
             expected_rows=waiting,
             still_needed=lambda staged: staged.join(unapplied, "run", "left_semi"),
         )

@@ -14,7 +14,7 @@ from skuloom.functions.sql import derive, summarize
 from skuloom.jobs import job
 from skuloom.layout import MATCHES, RUNS, SNAPSHOTS
 from skuloom.matching.decisions import decide
-from skuloom.operators.sequences import number_rows, running_sum, scan
+from skuloom.operators.sequences import Within, group_sum, number_rows, running_sum, scan
 from skuloom.operators.skew import groups_within
 from skuloom.plans.commit import require_matches
 from skuloom.plans.imports import accepted_batches, import_packets, imported_items
@@ -48,21 +48,16 @@ def pack_commits(store: Store, items_per_part: int = ITEMS_PER_PART) -> None:
         commits = store.read(RUNS).where("status = 'committed'").select("run", "run.batch_id")
         unpacked = commits.join(store.read(OUTBOX), "batch_id", "left_anti")
         packets = number_rows(unpacked, ["run"], "packet_id", first=store.size(OUTBOX) + 1)
-        applied = store.read(SNAPSHOTS).join(packets, "run")
-        decided = applied.join(store.read(MATCHES), ["run", *KEY, "occurrence"])
-        with groups_within(store.size(SNAPSHOTS)):
-            order = ["staged_in", "step", "ordinal"]
-            placed = scan(decided, ["packet_id"], order, {"place": running_sum("1")})
         items = derive(
-            placed,
+            _placed_items(store, packets),
             first_ordinal=f"(place - 1) DIV {items_per_part} * {items_per_part}",
             item="""concat(left(payload, length(payload) - 1),
-                           ', "ambiguous": ', decision = 'MANUAL_REVIEW', '}')""",
+                           ', "ambiguous": ', doubts > 0, '}')""",
         )
         listed = "array_join(sort_array(collect_list(struct(place, item))).item, ', ')"
-        parts = summarize(items, ["packet_id", "first_ordinal"], items=listed)
+        parts = summarize(items, ["run", "first_ordinal"], items=listed)
         filled = derive(
-            packets.join(parts.hint("merge"), "packet_id", "left"),
+            packets.join(parts.hint("merge"), "run", "left"),
             received_at="run.started_at",
             first_ordinal="coalesce(first_ordinal, 0)",
             body="""concat(trim(TRAILING '}' FROM to_json(struct(batch_id))),
@@ -71,6 +66,23 @@ def pack_commits(store: Store, items_per_part: int = ITEMS_PER_PART) -> None:
         changes.append(OUTBOX, filled)
 
 
+def _placed_items(store: Store, packets: DataFrame) -> DataFrame:
+    """The applied rows of the ``packets``' commits, each with its ``place`` and its ``doubts``.
+
+    Doubtful decisions go to their commit together with the rows, so a payload is shuffled once.
+    """
+    row, order = [*KEY, "occurrence"], ["staged_in", "step", "ordinal"]
+    applied = store.read(SNAPSHOTS).where("occurrence IS NOT NULL")
+    doubtful = store.read(MATCHES).where("decision = 'MANUAL_REVIEW'")
+    both = applied.selectExpr("run", *row, *order, "payload", "0 AS doubt").unionByName(
+        doubtful.selectExpr("run", *row, "1 AS doubt"), allowMissingColumns=True
+    )
+    due = both.join(packets, "run", "left_semi") if store.has(OUTBOX) else both
+    steps = {"place": running_sum("1 - doubt")}, Within(row, {"doubts": group_sum("doubt")})
+    with groups_within(2 * store.size(SNAPSHOTS)):
+        return scan(due, ["run"], order, *steps).where("doubt = 0")
+
+
 def deliver_packets(store: Store, accounting: Store) -> None:
     """Import the packets of the ``OUTBOX`` that the ``accounting`` store has not accepted yet."""
     packed = store.read(OUTBOX)

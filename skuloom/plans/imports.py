@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skuloom.functions.sql import derive
 from skuloom.jobs import job
+from skuloom.operators.skew import broadcast_if_few
 from skuloom.scratch import materialize, tally
 from skuloom.segments import Table
 from skuloom.sources.packets import judge_packets, open_packets
@@ -35,10 +36,16 @@ RECEIPTS = Table(
 def import_packets(changes: Transaction, packets: DataFrame) -> None:
     """Route the items of every batch that the store has not accepted before."""
     opened = materialize(open_packets(packets))
-    receipts, counts = tally(judge_packets(opened, accepted_batches(changes.store, opened)))
+    receipts, counts = tally(
+        judge_packets(opened, accepted_batches(changes.store, opened)),
+        accepted="count_if(status = 'accepted' AND packet_id IS NOT NULL)",
+    )
     answers = derive(receipts, answered_in=str(changes.version))
     changes.append(RECEIPTS, answers, expected_rows=counts["rows"])
-    accepted = opened.join(receipts.where("status = 'accepted'"), "packet_id", "left_semi")
+    accepted = opened
+    if counts["accepted"] < counts["rows"]:
+        taken = receipts.where("status = 'accepted'").select("packet_id")
+        accepted = opened.join(broadcast_if_few(taken, counts["rows"]), "packet_id", "left_semi")
     listed = accepted.selectExpr("* EXCEPT (items)", "posexplode(items) AS (place, sent)")
     items = listed.selectExpr("*", "sent.*", "first_ordinal + place AS ordinal")
     for route, table in ROUTES.items():

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skuloom.files import TemporaryFolder
 from skuloom.metrics import Counts, observed
 
+# Payloads are JSON text, which takes far less room under an entropy coder than under Snappy.
+COMPRESSION = "zstd"
+
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -62,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -77,7 +80,7 @@ def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> Da
     path = scratch_path(spark)
     with scratch_scope(spark):
         rows = build()
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)
 
 
