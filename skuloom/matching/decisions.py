@@ -7,8 +7,8 @@ come and go, so one sorted pass serves probes at any number of moments, and a SK
 listings costs n rows, not n * n. Probes that a similar name could still help then look up the keys
 of the names that resemble theirs, in the same way.
 
-A probe has ``supplier``, the matching fields, the ``run`` at which it asks, and further non-null
-columns that make it unique. An offer has its key, the matching fields, ``valid_from`` and
+A probe has ``supplier``, the matching fields, the ``run`` at which it asks, and any further
+columns, which are passed on. An offer has its key, the matching fields, ``valid_from`` and
 ``valid_to``. Without the columns of time, every offer is live for every probe.
 """
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skuloom.functions.product import KEY
 from skuloom.functions.sql import derive, fan_out, let, summarize, with_nulls
@@ -46,6 +47,9 @@ DECISION_COLUMNS = (
 _TAG = keys.hash128(*KEY)
 _HALVES = ("high", "low")
 
+# Neighbouring probes are much alike, so they compress well if they are shuffled in blocks.
+_PROBES_PER_BLOCK = 32
+
 
 def decide(
     probes: DataFrame,
@@ -78,7 +82,9 @@ def decide(
             linked = links.selectExpr("brand", "candidate AS name")
             by_name = with_folded_name(offers.near(linked, [NAME_TERM]))
             asked = name_questions(unsettled, links, settings)
-            scored = _with_better(scored, materialize(_closest_names(asked, by_name, few_probes)))
+            improved = _with_better(unsettled, _closest_names(asked, by_name, few_probes))
+            settled = scored.where(f"({open_to_names(settings)}) IS NOT TRUE")
+            scored = settled.unionByName(materialize(improved))
         consulted = with_folded_name(offers.consulted())
         if _codes_can_tie_with_names(settings):
             scored = _without_double_counts(scored, consulted)
@@ -131,23 +137,37 @@ def _key_cases(settings: MatchSettings) -> list[tuple[str, str, str]]:
 
 
 def _as_probes(listings: DataFrame) -> DataFrame:
-    return with_folded_name(with_nulls(listings, run=RUN_TYPE))
+    """Number the listings. A ``probe`` is its block as ``high`` and its seat there as ``low``."""
+    dated = with_folded_name(with_nulls(listings, run=RUN_TYPE))
+    numbered = materialize(derive(dated, probe="monotonically_increasing_id()"))
+    seat = f"struct(probe DIV {_PROBES_PER_BLOCK} AS high, probe % {_PROBES_PER_BLOCK} AS low)"
+    return derive(numbered, probe=seat)
+
+
+def _by_block(answers: DataFrame) -> DataFrame:
+    """Deal rows about probes to their ``_block``, where they are summarized and joined in place."""
+    return derive(answers, _block="probe.high", _seat="probe.low").repartition("_block")
+
+
+def _beside(probes: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Add to each probe the summary for its ``_block`` and ``_seat``, if there is one."""
+    # With a plain equality of seats, Spark would shuffle by those too and break the blocks up.
+    seated = F.expr("probe.high = _block AND probe.low - _seat = 0")
+    return probes.join(summaries.hint("merge"), seated, "left").drop("_block", "_seat")
 
 
 def _with_best_keys(
     probes: DataFrame, offers: DataFrame, settings: MatchSettings, few_probes: bool
 ) -> DataFrame:
     """Add each probe's best score, the keys that give it, and their offers' count and tag."""
-    identity = [column for column in probes.columns if column not in rules.MATCH_FIELDS]
-    tagged, lookups = derive(probes, probe=keys.hash128(*identity)), keys.lookups(settings)
-    scores = sorted({score for *_, score in lookups}, reverse=True)
+    scores = sorted({score for *_, score in keys.lookups(settings)}, reverse=True)
     measures = {"offers": "sum", "high": "bit_xor", "low": "bit_xor"}
     by_score = {
         f"_{name}_{tier}": f"{total}(IF(score = {score}D, {name}, NULL))"
         for name, total in measures.items()
         for tier, score in enumerate(scores)
     }
-    occupied = _occupied_keys(key_questions(tagged, settings), offers, keys.FILINGS, few_probes)
+    occupied = _occupied_keys(key_questions(probes, settings), offers, keys.FILINGS, few_probes)
 
     def at_best_score(value: str) -> str:
         tiers = (
@@ -165,7 +185,7 @@ def _with_best_keys(
         return f"concat({', '.join(tied)})"
 
     best = derive(
-        tagged.join(summarize(occupied, ["probe"], **by_score), "probe", "left"),
+        _beside(probes, summarize(_by_block(occupied), ["_block", "_seat"], **by_score)),
         confidence=at_best_score("{score}D"),
         candidate_count=f"coalesce({at_best_score('_offers_{tier}')}, 0)",
         high=at_best_score("_high_{tier}"),
@@ -177,10 +197,10 @@ def _with_best_keys(
 def _closest_names(questions: DataFrame, offers: DataFrame, few: bool) -> DataFrame:
     """Each probe's best score by a similar name on offer, and those offers' keys, count and tag."""
     occupied = _occupied_keys(questions, offers, [keys.NAME_FILING], few)
-    ranked = derive(occupied, top="max(score) OVER (PARTITION BY probe)")
+    ranked = derive(_by_block(occupied), top="max(score) OVER (PARTITION BY _block, _seat)")
     return summarize(
         ranked.where(f"top - score < {TIE_MARGIN}D"),
-        ["probe"],
+        ["_block", "_seat"],
         similar="struct(max(score) AS score, sum(offers) AS offers, bit_xor(high) AS high,"
         " bit_xor(low) AS low, sort_array(collect_list(match_key)) AS keys)",
     )
@@ -196,7 +216,7 @@ def _with_better(keyed: DataFrame, closest: DataFrame) -> DataFrame:
                         ELSE {own} END"""
 
     return derive(
-        keyed.join(closest, "probe", "left"),
+        _beside(keyed, closest),
         confidence="greatest(confidence, similar.score)",
         candidate_count=combined("candidate_count", "offers", "+"),
         code_keys=f"IF({lead} >= {TIE_MARGIN}D, array(), code_keys)",
@@ -257,7 +277,7 @@ def _occupied_keys(
     timeline = scan(
         questions.unionByName(events, allowMissingColumns=True),
         key,
-        ["run", "score", "high"],
+        ["run", "score", *_HALVES],
         totals("all"),
         Within(["supplier"], totals("own")),
     )

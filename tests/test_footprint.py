@@ -7,12 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from skuloom.layout import RUNS
+from skuloom.matching import decisions
+from skuloom.matching.offers import LISTING
 from skuloom.plans import deliveries
 from skuloom.plans.ingest import ingest
-from tests.support import day, item, landed, landed_batch, plan_of, tuples
+from tests.support import day, frame, item, landed, landed_batch, plan_of, tuples
 
 pytestmark = pytest.mark.side_by_side
 
+LISTINGS = ", ".join(f"{name} STRING" for name in LISTING)
+
 
 def test_payloads_are_shuffled_once_into_their_packets(spark, store):
     twins = landed_batch("twins", "ferro", day(0), {0: [item("b"), item("a")]})
@@ -29,3 +33,14 @@ def test_payloads_are_shuffled_once_into_their_packets(spark, store):
     assert packed == [("b", False), ("a", False), ("z", True), ("y", False), ("z", False)]
     files = [pq.read_metadata(path) for path in Path(store.location).rglob("part-*.parquet")]
     assert {each.row_group(0).column(0).compression for each in files if each.num_rows} == {"ZSTD"}
+
+
+def test_probes_meet_their_answers_in_blocks(spark, catalog):
+    probes = decisions._as_probes(frame(spark, LISTINGS, catalog).coalesce(1))
+    seats = tuples(probes, "probe.high", "probe.low")
+    assert len(set(seats)) == len(catalog) > 20 * len({block for block, _ in seats})
+    answers = probes.where("int(external_id) % 3 = 0").selectExpr("probe", "external_id AS echo")
+    joined = decisions._beside(probes, decisions._by_block(answers).drop("probe"))
+    assert plan_of(joined).count("Exchange") == 2
+    echoes = [(number, None if number % 3 else str(number)) for number in range(len(catalog))]
+    assert sorted(tuples(joined, "int(external_id)", "echo")) == echoes
