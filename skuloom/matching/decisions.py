@@ -28,7 +28,7 @@ from skuloom.matching.rules import STANDARD, TIE_MARGIN, MatchSettings, with_fol
 from skuloom.operators.changes import RUN_TYPE
 from skuloom.operators.pairing import tiles
 from skuloom.operators.sequences import Measure, Within, running_sum, running_xor, scan
-from skuloom.operators.skew import among, groups_within, lookup
+from skuloom.operators.skew import among, broadcast_if_few, groups_within, lookup
 from skuloom.scratch import materialize, tally
 from skuloom.store import Transaction
 
@@ -314,19 +314,49 @@ def with_candidates(
 ) -> DataFrame:
     """Spell out ``tied_keys`` as ``candidates``, the sorted ids, and ``leader``, the first offer.
 
-    ``filed`` is as from ``filed_offers``; both sides must agree in the ``scope`` columns. A list
-    is built once for all rows of a supplier and run that share it.
+    ``filed`` is as from ``filed_offers``; both sides must agree in the ``scope`` columns. A row
+    whose only key has at most ``tile_rows`` offers picks from them in one join. The other rows go
+    through tiles.
     """
+    group = [*scope, "match_key"]
+    details = ", ".join(column for column in filed.columns if column not in (*group, *KEY))
+    offered = filed.selectExpr(*group, f"struct(external_id, supplier, {details}) AS offered")
+    sizes = summarize(offered, group, _crowd="count(*)")
+    crowded, counts = tally(sizes.where(f"_crowd > {tile_rows}"))
+    crowded = broadcast_if_few(crowded, counts["rows"])
+    keyed = derive(decided, match_key="get(tied_keys, 0)").join(crowded, group, "left")
+    is_simple = "size(tied_keys) <=> 1 AND _crowd IS NULL"
+
+    few = offered.join(crowded, group, "left_anti")
+    lists = summarize(few, group, offered="collect_list(offered)").hint("merge")
+    met = lookup(keyed.where(is_simple), lists, group)
+    picked = derive(
+        derive(met, offered=_rivals("supplier", "run")),
+        candidates="coalesce(sort_array(offered.external_id), array())",
+        leader="array_min(offered)",
+    )
+    others = keyed.where(f"NOT ({is_simple})").select(decided.columns)
+    tiled = _with_tiled_candidates(others, offered, scope, tile_rows)
+    return picked.select(tiled.columns).union(tiled)
+
+
+def _rivals(supplier: str, run: str) -> str:
+    """Those of the current row's ``offered`` that are live at ``run`` and not of ``supplier``."""
+    return f"""filter(offered, _offer -> _offer.supplier <> {supplier}
+                                     AND coalesce(_offer.valid_from < {run}, true)
+                                     AND coalesce({run} < _offer.valid_to, true))"""
+
+
+def _with_tiled_candidates(
+    decided: DataFrame, offered: DataFrame, scope: Sequence[str], tile_rows: int
+) -> DataFrame:
+    """A list is built once for all rows of a supplier and run that share it."""
     tie = ", ".join(["supplier", "run", f"{keys.hash128('tied_keys')} AS keys", *scope])
     tied = derive(decided, tie=f"struct({tie})")
     asking = tied.selectExpr(*scope, "explode(tied_keys) AS match_key", "tie AS asking").distinct()
     group = [*scope, "match_key"]
-    details = ", ".join(column for column in filed.columns if column not in (*group, *KEY))
-    offered = filed.selectExpr(*group, f"struct(external_id, supplier, {details}) AS offered")
     tiled = tiles(asking.unionByName(offered, allowMissingColumns=True), group, tile_rows)
-    rivals = """filter(offered, _offer -> _offer.supplier <> _tie.supplier
-                                      AND coalesce(_offer.valid_from < _tie.run, true)
-                                      AND coalesce(_tie.run < _offer.valid_to, true))"""
+    rivals = _rivals("_tie.supplier", "_tie.run")
     parts = tiled.selectExpr(f"inline(transform(asking, _tie -> (_tie, {rivals}))) AS (tie, part)")
     # An offer that is tied by a code and by its name comes twice, and is listed once.
     found = "sort_array(flatten(collect_list(arrays_zip(part.external_id, part.supplier))))"

@@ -9,8 +9,10 @@ import pytest
 from skuloom.layout import RUNS
 from skuloom.matching import decisions
 from skuloom.matching.offers import LISTING
+from skuloom.operators.changes import RUN_TYPE
 from skuloom.plans import deliveries
 from skuloom.plans.ingest import ingest
+from skuloom.scratch import materialize
 from tests.support import day, frame, item, landed, landed_batch, plan_of, tuples
 
 pytestmark = pytest.mark.side_by_side
@@ -44,3 +46,27 @@ def test_probes_meet_their_answers_in_blocks(spark, catalog):
     assert plan_of(joined).count("Exchange") == 2
     echoes = [(number, None if number % 3 else str(number)) for number in range(len(catalog))]
     assert sorted(tuples(joined, "int(external_id)", "echo")) == echoes
+
+
+def test_only_crowded_or_mixed_ties_go_through_tiles(spark):
+    key = "named_struct('high', 0L, 'low', {})".format
+    run = f"CAST(NULL AS {RUN_TYPE})"
+    filed = spark.range(7).selectExpr(
+        f"{key('least(id DIV 2, 2)')} AS match_key",
+        "IF(id = 0, 'own', 'other') AS supplier",
+        "string(id) AS external_id",
+        f"{run} AS valid_from",
+        f"{run} AS valid_to",
+    )
+    ties = spark.range(1).selectExpr("stack(3, array(0L), array(2L), array(0L, 1L)) AS lows")
+    keys = f"transform(lows, low -> {key('low')}) AS tied_keys"
+    decided = materialize(ties.selectExpr("'own' AS supplier", f"{run} AS run", keys))
+    listed = decisions.with_candidates(decided, filed, tile_rows=2)
+    assert sorted(tuples(listed, "candidates", "leader.external_id")) == [
+        (["1"], "1"),
+        (["1", "2", "3"], "1"),
+        (["4", "5", "6"], "4"),
+    ]
+    branches = listed._jdf.queryExecution().analyzed()
+    assert branches.nodeName() == "Union"
+    assert ["Window" in branches.children().apply(at).toString() for at in (0, 1)] == [False, True]
