@@ -7,14 +7,15 @@ rows: every row knows its commit and the supplier's next one, so a gap shows an
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from skuloom.functions.product import KEY
 from skuloom.functions.sql import derive, summarize
 from skuloom.operators.sequences import (
-    Step,
+    Measure,
     following,
     latest,
     previous,
@@ -74,12 +75,24 @@ def facing_first_commit(stored: DataFrame, commits: DataFrame) -> DataFrame:
     return lookup(stored, first, ["supplier"], "inner")
 
 
+class Tracking(NamedTuple):
+    """Further columns that share the sort and the two windows of a ``replay``.
+
+    ``describe`` adds columns row by row. ``neighbours`` may use those, and ``starts`` also the
+    ``neighbours`` and each row's ``kind``.
+    """
+
+    describe: Callable[[DataFrame], DataFrame]
+    neighbours: Mapping[str, Measure]
+    starts: Mapping[str, Measure]
+
+
 def replay(
     applied: DataFrame,
     place: str,
     stored: DataFrame | None = None,
     buckets: int | None = None,
-    further: Sequence[Step] = (),
+    further: Tracking | None = None,
     move_stored: bool = False,
 ) -> DataFrame:
     """Apply rows to the stored products, and describe each resulting version.
@@ -87,7 +100,7 @@ def replay(
     ``applied`` has the key, ``payload``, its commit's ``run`` and ``next_run``, and the column
     ``place`` that orders it within the commit. ``stored`` has the key, ``payload``, ``missing``,
     ``versions`` and ``next_run``; its rows come out with a null ``run``. If it lies in Spark
-    ``buckets``, it is not shuffled; ``move_stored`` brings it there. ``further`` steps join the
+    ``buckets``, it is not shuffled; ``move_stored`` brings it there. ``further`` columns join the
     same pass. Added columns:
 
     * ``kind``, ``occurrence``: the delta of an applied row, and its count within the commit
@@ -107,7 +120,11 @@ def replay(
         "_commit_start": latest("IF(_before.run <=> run, NULL, version_no)"),
         "valid_from": latest("IF(kind = 'unchanged', NULL, run)"),
     }
-    by_product = KEY, ["run", place], neighbours, _classify, starts, *further
+    steps = neighbours, _classify, starts
+    if further:
+        neighbours, starts = {**neighbours, **further.neighbours}, {**starts, **further.starts}
+        steps = further.describe, neighbours, _classify, starts
+    by_product = KEY, ["run", place], *steps
     if stored is None:
         scanned = scan(rows, *by_product)
     else:

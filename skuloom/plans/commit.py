@@ -36,8 +36,8 @@ from skuloom.matching.offers import (
     postings,
 )
 from skuloom.matching.rules import MATCH_FIELDS
-from skuloom.operators.changes import assign_commits, deltas, facing_first_commit, replay
-from skuloom.operators.sequences import latest, previous
+from skuloom.operators.changes import Tracking, assign_commits, deltas, facing_first_commit, replay
+from skuloom.operators.sequences import following, latest, previous
 from skuloom.operators.skew import among, broadcast_if_few, groups_within
 from skuloom.plans.reviews import with_new_review_ids
 from skuloom.plans.runs import close_runs, open_runs
@@ -168,8 +168,7 @@ def prepare_commit(changes: Transaction, matcher: Matcher | None) -> bool:
         changes.set_mark(_UNMATCHED, True)
         return True
 
-    ever_visible = versions.where("ends_span AND coalesce(valid_from < valid_to, true)")
-    spans = ever_visible.select(*LISTING, "listed_in", "valid_from", "valid_to")
+    spans = listing_spans(versions)
     if applied < size and store.mark(_INDEXED):
         offers = IndexedOffers(store, applied, spans, committing)
     else:
@@ -207,10 +206,13 @@ def replay_staged(
     facing = facing_first_commit(stored, taken.where("status = 'ready'"))
     fields = f"struct({', '.join(MATCH_FIELDS)})"
     relisted = f"kind IN ('created', 'restored') OR {fields} <> fields_before"
-    listing_age = (
+    listing_age = Tracking(
         _described,
-        {"fields_before": previous(fields)},
-        {"listed_since": latest(f"IF({relisted}, {store.version + 1}, listed_in)")},
+        {"fields_before": previous(fields), "fields_after": following(fields)},
+        {
+            "listed_since": latest(f"IF({relisted}, {store.version + 1}, listed_in)"),
+            "listed_from": latest(f"IF({relisted}, run, NULL)"),
+        },
     )
     # A stored product that the commits leave alone or replace needs no further copy.
     needed = "IF(run IS NULL AND missing_in IS NULL, NULL, payload)"
@@ -222,7 +224,18 @@ def replay_staged(
         staged_in="place.run",
         step="place.step",
         ordinal="place.ordinal",
-    ).drop("place", "next_run", "fields_before", "listed_since")
+        valid_from="listed_from",
+        ends_span=f"NOT missing AND (missing_in IS NOT NULL OR NOT fields_after <=> {fields})",
+    ).drop("place", "next_run", *listing_age.neighbours, *listing_age.starts)
+
+
+def listing_spans(versions: DataFrame) -> DataFrame:
+    """One offer for each stretch in which a product was live with the same matching fields.
+
+    ``versions`` are from ``replay_staged``. A change of price or stock does not end a stretch.
+    """
+    ever_visible = versions.where("ends_span AND coalesce(valid_from < valid_to, true)")
+    return ever_visible.select(*LISTING, "listed_in", "valid_from", "valid_to")
 
 
 def _apply(changes: Transaction, taken: DataFrame, products: DataFrame, applied: int) -> DataFrame:

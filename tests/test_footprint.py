@@ -70,3 +70,17 @@ def test_only_crowded_or_mixed_ties_go_through_tiles(spark):
     branches = listed._jdf.queryExecution().analyzed()
     assert branches.nodeName() == "Union"
     assert ["Window" in branches.children().apply(at).toString() for at in (0, 1)] == [False, True]
+
+
+def test_a_change_of_price_makes_no_further_offer(spark, store):
+    sent = [[item("x", price=price)] for price in "123"]
+    sent += [[item("x", sku="NEW")], [], [item("x", sku="NEW")], [item("x", sku="NEW", stock="1")]]
+    batches = [landed_batch(str(at), "a", day(at), {0: items}) for at, items in enumerate(sent)]
+    spans = []
+
+    def matcher(probes, offers, changes):
+        spans.extend(tuples(offers.rows, "sku", "valid_from.batch_id", "valid_to.batch_id"))
+        return decisions.decide_on_keys(probes, offers, changes)
+
+    ingest(store, *landed(spark, *batches), matcher=matcher)
+    assert spans == [("HB8", "0", "3"), ("NEW", "3", "4"), ("NEW", "5", None)]
