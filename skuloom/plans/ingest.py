@@ -27,6 +27,9 @@ from skuloom.sources.plugins import ArchiveSource, Source
 from skuloom.sources.tables import read_table, read_tables
 from skuloom.store import Store, Transaction
 
+# How many of the earliest batches are checked for a sound one, in turn, before all of them are.
+_EARLIEST_BATCHES = (16, 4_096)
+
 
 def stage_batches(changes: Transaction, rows: DataFrame, batches: DataFrame) -> None:
     """Check and stage those of ``batches`` that the store has not seen yet.
@@ -265,11 +268,14 @@ def restart_ingest(
 
 def _through_first_accepted(rows: DataFrame, batches: DataFrame) -> DataFrame:
     """The batches up to the first one that would commit; none if there is no such batch."""
-    fetched = batches.where("status = 'fetched'")
-    checked = gate.check_landed_rows(rows.join(fetched, "batch_id", "left_semi"))
-    sound = fetched.join(checked.where("size(faults) > 0"), "batch_id", "left_anti")
     place = sortable_run(run_of(), "")
-    first = sound.selectExpr(f"min({place})").first()[0]
+    fetched = batches.where("status = 'fetched'").selectExpr("batch_id", f"{place} AS place")
+    earliest = (fetched.orderBy("place").limit(few).hint("broadcast") for few in _EARLIEST_BATCHES)
+    for tried in (*earliest, fetched):
+        checked = gate.check_landed_rows(rows.join(tried, "batch_id", "left_semi"))
+        sound = tried.join(checked.where("size(faults) > 0"), "batch_id", "left_anti")
+        if first := sound.selectExpr("min(place)").first()[0]:
+            break
     return batches.where(f"{place} <= {literal(first or '')}")
 
 
