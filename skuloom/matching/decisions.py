@@ -28,7 +28,7 @@ from skuloom.matching.rules import STANDARD, TIE_MARGIN, MatchSettings, with_fol
 from skuloom.operators.changes import RUN_TYPE
 from skuloom.operators.pairing import tiles
 from skuloom.operators.sequences import Measure, Within, running_sum, running_xor, scan
-from skuloom.operators.skew import among, broadcast_if_few, groups_within, lookup
+from skuloom.operators.skew import among, broadcast_if_few, groups_within, lookup, spread
 from skuloom.scratch import materialize, tally
 from skuloom.store import Transaction
 
@@ -82,7 +82,9 @@ def decide(
             linked = links.selectExpr("brand", "candidate AS name")
             by_name = with_folded_name(offers.near(linked, [NAME_TERM]))
             asked = name_questions(unsettled, links, settings)
-            improved = _with_better(unsettled, _closest_names(asked, by_name, few_probes))
+            # Links can grow with the square of a brand, so the input's size says little of them.
+            size = links.count() + counts["unsettled"]
+            improved = _with_better(unsettled, _closest_names(asked, by_name, few_probes, size))
             settled = scored.where(f"({open_to_names(settings)}) IS NOT TRUE")
             scored = settled.unionByName(materialize(improved))
         consulted = with_folded_name(offers.consulted())
@@ -194,10 +196,11 @@ def _with_best_keys(
     return derive(best, code_keys=best_keys(False), name_keys=best_keys(True)).drop(*by_score)
 
 
-def _closest_names(questions: DataFrame, offers: DataFrame, few: bool) -> DataFrame:
+def _closest_names(questions: DataFrame, offers: DataFrame, few: bool, size: int) -> DataFrame:
     """Each probe's best score by a similar name on offer, and those offers' keys, count and tag."""
-    occupied = _occupied_keys(questions, offers, [keys.NAME_FILING], few)
-    ranked = derive(_by_block(occupied), top="max(score) OVER (PARTITION BY _block, _seat)")
+    occupied = _occupied_keys(questions, offers, [keys.NAME_FILING], few, size)
+    dealt = spread(_by_block(occupied), ["_block"], size)
+    ranked = derive(dealt, top="max(score) OVER (PARTITION BY _block, _seat)")
     return summarize(
         ranked.where(f"top - score < {TIE_MARGIN}D"),
         ["_block", "_seat"],
@@ -253,7 +256,11 @@ def _without_double_counts(scored: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def _occupied_keys(
-    lookups: DataFrame, offers: DataFrame, filings: Sequence[Sequence[str]], few_questions: bool
+    lookups: DataFrame,
+    offers: DataFrame,
+    filings: Sequence[Sequence[str]],
+    few_questions: bool,
+    expected_rows: int = 0,
 ) -> DataFrame:
     """The lookups of a ``match_key`` that find other suppliers' ``offers``, with their tag.
 
@@ -280,6 +287,7 @@ def _occupied_keys(
         ["run", "score", *_HALVES],
         totals("all"),
         Within(["supplier"], totals("own")),
+        expected_rows=expected_rows,
     )
     return timeline.where("change = 0 AND all_offers > own_offers").selectExpr(
         "struct(high, low) AS probe",

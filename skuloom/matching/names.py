@@ -24,7 +24,7 @@ from skuloom.functions.sql import derive, summarize
 from skuloom.matching import name_hashing, tile_search
 from skuloom.matching.offers import Offers
 from skuloom.matching.rules import STANDARD, with_folded_name
-from skuloom.operators.pairing import half_tiles, salted_tiles, tiles
+from skuloom.operators.pairing import half_tiles, salted_tiles, seat_count, tiles
 from skuloom.operators.sequences import running_sum, scan
 from skuloom.operators.skew import among, group_limit, groups_within, lookup, task_count
 from skuloom.scratch import materialize, tally
@@ -224,7 +224,8 @@ def _compared(uses: DataFrame, block: list[str], search: NameSearch) -> DataFram
         "IF(asked, struct(name), NULL) AS asking",
         "IF(offered, struct(name), NULL) AS offered",
     )
-    return materialize(_search(tiles(sides, block, tile_rows), floor, both_ways=False))
+    tiled = tiles(sides, block, tile_rows, seat_count(sides, block, tile_rows))
+    return materialize(_search(tiled, floor, both_ways=False))
 
 
 def with_epochs(

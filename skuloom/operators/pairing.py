@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 
 from skuloom.functions.sql import derive, fan_out, summarize
 from skuloom.operators.sequences import group_sum, latest, previous, running_sum, scan
-from skuloom.operators.skew import broadcast_if_few, task_count, with_group
+from skuloom.operators.skew import broadcast_if_few, task_count, tasks_for, with_group
 from skuloom.scratch import tally
 
 
-def tiles(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+def tiles(rows: DataFrame, keys: Sequence[str], size: int, seats: int = 0) -> DataFrame:
     """Cut each group into tiles in which every asking row meets every offered row exactly once.
 
     Each input row has an ``asking`` struct, an ``offered`` struct or both. Each output row has
     the keys and the arrays ``asking`` and ``offered``, of at most ``size`` entries. Rows that
-    sort together share a tile, and a group with an empty side gives none.
+    sort together share a tile, and a group with an empty side gives none. ``seats``, from
+    ``seat_count``, gives the tiles as many tasks as keep each of them small.
     """
     sides = {"asking": "int(asking IS NOT NULL)", "offered": "int(offered IS NOT NULL)"}
     counts = {f"_{side}_place": running_sum(present) for side, present in sides.items()}
@@ -37,7 +38,14 @@ def tiles(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
         "IF(_asks, asking, NULL) AS asking",
         "IF(_asks, NULL, offered) AS offered",
     )
-    return _gathered(seated, keys)
+    return _gathered(seated, keys, seats)
+
+
+def seat_count(rows: DataFrame, keys: Sequence[str], size: int) -> int:
+    """The entries of all ``tiles`` together, which grow with the square of a group."""
+    sides = summarize(rows, keys, _asking="count(asking)", _offered="count(offered)")
+    seats = f"_asking * ceil(_offered / {size}) + _offered * ceil(_asking / {size})"
+    return sides.selectExpr(f"sum({seats})").first()[0] or 0
 
 
 def half_tiles(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
@@ -60,10 +68,11 @@ def half_tiles(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return _gathered(seated, keys)
 
 
-def _gathered(seated: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _gathered(seated: DataFrame, keys: Sequence[str], seats: int = 0) -> DataFrame:
     tile = [*keys, "_tile"]
     lists = {side: f"collect_list({side})" for side in ("asking", "offered")}
-    return summarize(seated.repartition(task_count(seated), *tile), tile, **lists).drop("_tile")
+    dealt = seated.repartition(tasks_for(seated, seats), *tile)
+    return summarize(dealt, tile, **lists).drop("_tile")
 
 
 def salted_tiles(rows: DataFrame, member: str, sample: DataFrame, sampled_size: float) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skuloom.functions.sql import derive, summarize
-from skuloom.operators.skew import group_limit, hot_groups, task_count, with_group
+from skuloom.operators.skew import group_limit, hot_groups, spread, task_count, with_group
 from skuloom.scratch import checkpoint, materialize
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -99,17 +99,21 @@ def windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps:
     return _apply(rows, keys, order, steps, _measure)
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Step) -> DataFrame:
+def scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Step, expected_rows: int = 0
+) -> DataFrame:
     """Apply ``steps`` to each group of ``keys``, however large, in ``order`` ("x" or "x DESC").
 
     Ordinary groups cost one window shuffle. An oversized group is cut into ranges of ``order``
     that are scanned separately and then corrected by a window over one summary row per range.
+    ``expected_rows`` sizes that shuffle where the rows may far outnumber the job's input.
     """
     hot = hot_groups(rows, keys)
     if hot is None:
-        return windowed(rows, keys, order, *steps)
+        return windowed(spread(rows, keys, expected_rows), keys, order, *steps)
     grouped = with_group(rows, keys)
-    ordinary = windowed(grouped.join(hot, "_group", "left_anti"), keys, order, *steps)
+    others = spread(grouped.join(hot, "_group", "left_anti"), keys, expected_rows)
+    ordinary = windowed(others, keys, order, *steps)
     oversized = _scan_in_slices(materialize(grouped.join(hot, "_group", "left_semi")), order, steps)
     return ordinary.unionByName(oversized).drop("_group")
 

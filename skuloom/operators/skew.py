@@ -18,6 +18,7 @@ DEFAULT_GROUP_LIMIT = 500_000
 
 _SAMPLED_ROWS_AT_LIMIT = 200
 _BROADCAST_ROWS = 200_000
+_SORTED_ROWS_PER_TASK = 500_000
 
 _largest_group: ContextVar[float] = ContextVar("largest_group", default=inf)
 
@@ -33,6 +34,18 @@ def task_count(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(chosen or 0))
 
 
+def tasks_for(rows: DataFrame, expected_rows: int) -> int:
+    """``task_count``, or more if each task would otherwise have too many narrow rows to sort."""
+    return max(task_count(rows), -(-expected_rows // _SORTED_ROWS_PER_TASK))
+
+
+def spread(rows: DataFrame, keys: Sequence[str], expected_rows: int) -> DataFrame:
+    """Deal rows by ``keys`` to ``tasks_for`` them, unless there are few enough for one task."""
+    if expected_rows <= _SORTED_ROWS_PER_TASK:
+        return rows
+    return rows.repartition(tasks_for(rows, expected_rows), *keys)
+
+
 def with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the keys as one ``_group`` value, in which nulls equal each other."""
     return rows.selectExpr("*", f"struct({', '.join(keys)}) AS _group")

@@ -10,6 +10,8 @@ from skuloom.layout import RUNS
 from skuloom.matching import decisions
 from skuloom.matching.offers import LISTING
 from skuloom.operators.changes import RUN_TYPE
+from skuloom.operators.pairing import seat_count, tiles
+from skuloom.operators.sequences import running_sum, scan
 from skuloom.plans import deliveries
 from skuloom.plans.ingest import ingest
 from skuloom.scratch import materialize
@@ -84,3 +86,15 @@ def test_a_change_of_price_makes_no_further_offer(spark, store):
 
     ingest(store, *landed(spark, *batches), matcher=matcher)
     assert spans == [("HB8", "0", "3"), ("NEW", "3", "4"), ("NEW", "5", None)]
+
+
+def test_tiles_and_timelines_get_more_tasks_as_they_grow(spark):
+    rows = spark.range(30).selectExpr(
+        "id % 2 AS key", "struct(id) AS asking", "IF(id < 10, struct(id), NULL) AS offered"
+    )
+    tiled = tiles(rows, ["key"], 4, seats=10_000_000)
+    entries = sum(len(asking) + len(offered) for _, asking, offered in tiled.collect())
+    assert entries == seat_count(rows, ["key"], 4) == 100
+    placed = scan(rows, ["key"], ["asking"], {"place": running_sum("1")}, expected_rows=10_000_000)
+    assert sorted(tuples(placed, "asking.id", "place")) == [(at, at // 2 + 1) for at in range(30)]
+    assert tiled.rdd.getNumPartitions() == placed.rdd.getNumPartitions() == 20
