@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+# So much of a batch is turned into Python objects at a time, which take several times the room.
+_BYTES_PER_STEP = 2**20
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors need not install them."""
@@ -22,9 +25,17 @@ def arrow_function(function: Callable, result: DataType) -> Callable[..., Column
     """``function`` as a column function fed in Arrow batches. Any null argument gives null."""
     arrow_type = to_arrow_type(result)
 
-    def apply(*columns: pa.Array) -> pa.Array:
+    def in_one_step(*columns: pa.Array) -> pa.Array:
         rows = zip(*(column.to_pylist() for column in columns), strict=True)
         return pa.array([None if None in row else function(*row) for row in rows], arrow_type)
 
+    def apply(*columns: pa.Array) -> pa.Array:
+        count, size = len(columns[0]), sum(column.nbytes for column in columns)
+        if size <= _BYTES_PER_STEP:
+            return in_one_step(*columns)
+        step = max(1, count * _BYTES_PER_STEP // size)
+        parts = ([column.slice(at, step) for column in columns] for at in range(0, count, step))
+        return pa.concat_arrays([in_one_step(*part) for part in parts])
+
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, result)

@@ -6,8 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# What the jobs count on: skewed join partitions are split even when that costs another shuffle.
-JOB_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# What the jobs count on: skewed join partitions are split even when that costs another shuffle,
+# and Python workers get whole pages and other long values a few megabytes at a time.
+JOB_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",

@@ -3,9 +3,13 @@
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from skuloom.functions.workers import arrow_function
 from skuloom.layout import RUNS
 from skuloom.matching import decisions
 from skuloom.matching.offers import LISTING
@@ -98,3 +102,12 @@ def test_tiles_and_timelines_get_more_tasks_as_they_grow(spark):
     placed = scan(rows, ["key"], ["asking"], {"place": running_sum("1")}, expected_rows=10_000_000)
     assert sorted(tuples(placed, "asking.id", "place")) == [(at, at // 2 + 1) for at in range(30)]
     assert tiled.rdd.getNumPartitions() == placed.rdd.getNumPartitions() == 20
+
+
+def test_long_pages_reach_python_a_few_megabytes_at_a_time(spark):
+    pages = spark.range(0, 400, 1, 1).selectExpr("id", "repeat('x', 50000 + nullif(id, 7)) AS body")
+    batch_bytes = F.arrow_udf(lambda bodies: pa.array([bodies.nbytes] * len(bodies)), LongType())
+    length = arrow_function(len, LongType())
+    seen = pages.select("id", length("body"), batch_bytes("body")).collect()
+    assert [row[:2] for row in seen] == [(at, None if at == 7 else 50000 + at) for at in range(400)]
+    assert max(row[2] for row in seen) < 3 * 2**20
