@@ -15,18 +15,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from skuloom.functions.sql import let, literal
+from skuloom.functions.sql import let, literal, spelled_out
 
 NULL = "'null:'"
 TRUE = "'true:'"
 EMPTY_STRING = "':'"
 
-_UNESCAPED = r'(?>[^"\\\x00-\x1f]*)'
+_UNESCAPED = rf'(?>[^"\\{spelled_out(map(chr, range(0x20)))}]*)'
+_PUNCTUATION = spelled_out("[]{},: \t\n\v\f\r")
 _STRING_BODY = rf'{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+'
 _BARE = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null)(?!\s*:)"
 # Each match goes on where the last one ended, over brackets and keys, up to the next scalar. If
 # something else stands there, the text is cut off right after it, so invalid JSON stays invalid.
-_LEAD = rf'\G((?:(?>[\[\]{{}},:\s]+)|"{_STRING_BODY}"(?=\s*:))*+)'
+# A string right after a colon is no key, so it is not read to its end just to find that out.
+_LEAD = rf'\G((?:(?>[{_PUNCTUATION}]+)|"(?<!:")(?<!: "){_STRING_BODY}"(?=\s*:))*+)'
 _SCALAR = literal(rf'(?s){_LEAD}(?:"({_STRING_BODY})"|({_BARE})|(.).*)')
 _TOKEN = literal(rf'{_LEAD}(?:("):({_STRING_BODY}")|"([^":]++):")')
 _FALSY = literal(r"^(?:null|false|-?[0.]+(?:[eE][+-]?\d+)?)?:\z")

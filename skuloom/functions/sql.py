@@ -19,6 +19,11 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
+def spelled_out(characters: Iterable[str]) -> str:
+    """ASCII characters one by one, for a character class: Java tests those faster than ranges."""
+    return "".join(rf"\x{ord(character):02x}" for character in sorted(characters))
+
+
 def let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` bound to ``value``, which is evaluated only once."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from skuloom.functions import decimals, json_tokens, product
-from skuloom.functions.sql import derive, derive_once
+from skuloom.functions.sql import derive, derive_once, let
 from skuloom.operators.sequences import group_sum, scan, windowed
 from skuloom.operators.skew import hot_groups, task_count
 from skuloom.scratch import materialize
@@ -30,20 +30,29 @@ def inspect_items(rows: DataFrame, tokens: bool = False) -> DataFrame:
     from an already parsed page instead of JSON text.
     """
     read = json_tokens.fields if tokens else json_tokens.parse_fields
-    sent = derive_once(rows, _sent=read("item", product.FIELDS)).drop(*product.FIELDS)
-    texts = derive_once(sent, **{name: _field_text(name) for name in product.FIELDS})
-    checked = derive(
-        texts,
-        faults=_faults(),
-        stock=f"IF(stock IS NULL OR {decimals.is_zero('stock')}, '0', stock)",
+    sent = derive_once(rows, _sent=read("item", product.FIELDS)).drop(*product.FIELDS, "faults")
+    # Only the amounts bear on the faults. The other fields are worked out only if they are used.
+    fields = {name: _field_text(name) for name in product.FIELDS}
+    amounts = derive_once(sent, **{name: fields[name] for name in product.AMOUNTS})
+    stock = f"IF(stock IS NULL OR {decimals.is_zero('stock')}, '0', stock)"
+    fields.update(price="price", stock=stock)
+    return amounts.selectExpr(
+        f"* EXCEPT (_sent, {', '.join(product.AMOUNTS)})",
+        *(f"{value} AS {name}" for name, value in fields.items()),
+        f"{_faults()} AS faults",
     )
-    return checked.drop("_sent")
 
 
 def _field_text(name: str) -> str:
     token = f"_sent.{name}"
     if name in product.AMOUNTS:
         return decimals.canonical(json_tokens.as_text(token))
+    # Values that are no strings stay out of the generated code, or it gets too long to be compiled.
+    unusual = let("_token", token, _any_text(name, "_token"))
+    return f"coalesce({json_tokens.as_string(token)}, {unusual})"
+
+
+def _any_text(name: str, token: str) -> str:
     if name not in _VERBATIM:
         return json_tokens.as_text_or_empty(token)
     sent = f"IF({token} = {json_tokens.NULL}, 'None', {json_tokens.as_text(token)})"
