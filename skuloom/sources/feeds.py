@@ -130,10 +130,11 @@ def page_items(pages: DataFrame) -> DataFrame:
 def check_pages(pages: DataFrame) -> DataFrame:
     """Put every item through the gate, and add its page's ``faulty_items`` and ``first_fault``.
 
-    A page without items keeps one row with a null ``ordinal``. A page arrives as one value and
-    is already in one partition, so the windows here are bounded and need no shuffle.
+    A page without items keeps one row with a null ``ordinal``. A page arrives as one value, so
+    the windows here are bounded. Pages are dealt out whole, and their items are never shuffled.
     """
-    items = pages.selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (ordinal, item)")
+    dealt = pages.repartition(*PAGE)
+    items = dealt.selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (ordinal, item)")
     inspected = gate.flag_repeated_ids(gate.inspect_items(items, tokens=True), PAGE)
     present = derive(inspected, faults="IF(ordinal IS NULL, array(), faults)")
     # An item's faults are listed in order, and a repeated id ranks after all faults of content.

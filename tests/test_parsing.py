@@ -1,6 +1,8 @@
 """Raw items and pages are read, and moved, no more than a job needs."""
 
 from skuloom.operators import gate
+from skuloom.scratch import materialize
+from skuloom.sources import feeds
 from tests.support import day, item, landed, landed_batch, plan_of, tuples
 
 
@@ -10,3 +12,16 @@ def test_the_gate_works_out_only_the_fields_that_are_used(spark):
     used = gate.inspect_items(rows).selectExpr("external_id", "sku", "name", "size(faults)")
     assert tuples(used, "*") == [("7", "", '["a",1]', 1), ("x", "12.5", "", 0)]
     assert ".source_updated_at" not in plan_of(used)
+
+
+def one_page(spark):
+    tokens = """array('{"external_id":":x"}', '{"external_id":":x"}', ':text') AS items"""
+    page = spark.range(1).selectExpr("id AS request_id", "id AS page", "'a' AS supplier", tokens)
+    return materialize(page)
+
+
+def test_pages_are_checked_in_one_shuffle(spark):
+    checked = feeds.check_pages(one_page(spark))
+    assert plan_of(checked).count("Exchange") == 1
+    faults = tuples(checked, "ordinal", "size(faults)", "faulty_items")
+    assert faults == [(0, 2, 3), (1, 2, 3), (2, 1, 3)]
