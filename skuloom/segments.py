@@ -30,6 +30,11 @@ MAX_WANTED_KEY_BYTES = 4_096
 _VALUES_PER_LIST = 10
 _VALUES_PER_SCAN = 1_000
 
+# Every row that is read is compared with each listed value in turn. For more than a few keys, that
+# pays only if the table has several row groups for each, so that most are skipped.
+_KEYS_ALWAYS_SOUGHT = 100
+_GROUPS_PER_SOUGHT_KEY = 4
+
 # A row group of so few rows takes one read, and so would any further look to rule it out.
 _ROWS_PER_READ = 1_000
 _RANGES_ONLY = {f"parquet.filter.{aid}.enabled": False for aid in ("dictionary", "columnindex")}
@@ -101,10 +106,15 @@ class Wanted(NamedTuple):
     columns: Sequence[str]
     keys: Sequence[Row]
 
-    def condition(self) -> str:
-        """Parquet prunes by a long list only as by one range, so it is given many short ones."""
+    def worth_seeking(self, table: Table, segments: Sequence[Segment]) -> bool:
+        """Whether to seek each key's row groups, rather than test all rows against a set."""
+        groups = sum(segment.rows for segment in segments) // table.group_rows
+        return len(self.keys) <= max(_KEYS_ALWAYS_SOUGHT, groups // _GROUPS_PER_SOUGHT_KEY)
+
+    def condition(self, seek: bool = True) -> str:
+        """Parquet prunes by a long list only as by one range, so to ``seek`` it gets short ones."""
         values = {column: {key[column] for key in self.keys} for column in self.columns}
-        exact = sum(map(len, values.values())) <= _VALUES_PER_SCAN
+        exact = seek and sum(map(len, values.values())) <= _VALUES_PER_SCAN
 
         def among(column: str) -> str:
             given = sorted(values[column] - {None})
@@ -225,7 +235,8 @@ class SegmentFiles:
             reader.options(**_RANGES_ONLY)
         paths = (f"{self.location}/{segment.path}" for segment in segments)
         rows = reader.parquet(*paths, recursiveFileLookup=not table.partition_by)
-        parts = wanted.in_parts(table) if wanted else [None]
+        seek = wanted and wanted.worth_seeking(table, segments)
+        parts = wanted.in_parts(table) if seek else [wanted]
         return reduce(DataFrame.union, (_pruned(table, rows, segments, part) for part in parts))
 
     def join_by_shard(self, table: Table, segment: Segment, rows: DataFrame) -> DataFrame:
@@ -288,7 +299,8 @@ def _pruned(
         return rows.where(table.holds)
     files = literal("|".join(wanted.file_pattern(table, segment) for segment in segments))
     in_files = rows.where(f"_metadata.file_path RLIKE {files}")
-    return in_files.where(f"{wanted.condition()} AND {table.holds}")
+    condition = wanted.condition(wanted.worth_seeking(table, segments))
+    return in_files.where(f"{condition} AND {table.holds}")
 
 
 def _overlay(table: Table, segments: list[DataFrame]) -> DataFrame:

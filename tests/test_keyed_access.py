@@ -339,3 +339,13 @@ def test_an_overlong_key_stays_on_the_executors_and_is_still_found(spark, store)
     assert few_keys(rows, ["supplier", "external_id"]).columns == ["supplier"]
     assert few_keys(rows, ["external_id"]) is None
     assert store.read_near(LAST_VERSIONS, rows).count() == 2
+
+
+def test_terms_that_reach_into_most_row_groups_take_one_plain_scan(spark, store):
+    table = replace(OFFER_INDEX, columns=("term BIGINT",), netted_by=None)
+    with store.transaction() as changes:
+        changes.append(table, spark.range(20_000).selectExpr("xxhash64(id) AS term"))
+    terms = spark.range(3_000).selectExpr("xxhash64(id) AS term")
+    found = store.read_log_at(table, terms)
+    assert plan_of(found).count("FileScan") == 1 and "INSET" in plan_of(found)
+    assert tuples(found, "term") == tuples(terms, "term")
