@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from skuloom.functions import decimals, text
-from skuloom.functions.sql import derive, literal, literals
+from skuloom.functions.sql import derive, literal, spelled_out
 
 KEY = ("supplier", "external_id")
 
@@ -30,8 +30,11 @@ AMOUNTS = ("price", "stock")
 # Keys that every supplier row must carry, if only with a null.
 REQUIRED_FIELDS = ("external_id", "sku", "name", "price", "currency", "stock", "unit")
 
-_NEEDS_ESCAPE = literal(r'[^ -~]|["\\]')
-_ESCAPE = literal(r"\\u")
+_UNESCAPED = spelled_out(set(map(chr, range(0x20, 0x7F))) - set('"\\'))
+_PLAIN = literal(rf"\A(?>[{_UNESCAPED}]*)\z")
+_ESCAPE = literal("\\u")
+# In JSON text, a run of code point escapes or all that stands between two such runs.
+_PIECE = literal(r"(?:\\u....)++|(?:(?>[^\\]+)|\\[^u])++")
 
 
 def normalize_text_fields(rows: DataFrame) -> DataFrame:
@@ -53,29 +56,20 @@ def payload() -> str:
     It is ASCII-only JSON with sorted keys, a space after each separator and lower-case escapes,
     so equal products always have equal payloads.
     """
-    names = sorted(("supplier", *FIELDS))
-    member = f"""concat('"', _name, '": ', coalesce({_ascii_json("_value")}, 'null'))"""
-    values = f"array({', '.join(names)})"
-    members = f"zip_with(array({literals(names)}), {values}, (_name, _value) -> {member})"
-    plain = ", ".join(
-        f"""concat('"{name}": ', coalesce(concat('"', {name}, '"'), 'null'))""" for name in names
+    members = (
+        f"""'"{name}": ', coalesce({_ascii_json(name)}, 'null')"""
+        for name in sorted(("supplier", *FIELDS))
     )
-    unusual = f"concat_ws('', {values}) RLIKE {_NEEDS_ESCAPE}"
-    body = f"IF({unusual}, array_join({members}, ', '), concat_ws(', ', {plain}))"
-    return f"concat('{{', {body}, '}}')"
+    return f"""concat('{{', {", ', ', ".join(members)}, '}}')"""
 
 
 def _ascii_json(value: str) -> str:
     """A JSON string of ASCII characters. Spark's own has upper-case escapes and leaves DEL bare."""
     written = f"to_json(array({value}), map('writeNonAsciiCharacterAsCodePoint', 'true'))"
-    backslash, escape = literal("\\\\"), literal("\\u")
-    # chr(1) cannot stand in JSON text, so it can shield escaped backslashes from the split.
-    shielded = f"replace(btrim({written}, '[]'), {backslash}, chr(1))"
-    pieces = f"split(replace({shielded}, chr(127), concat({escape}, '007F')), {_ESCAPE})"
-    lowered = "IF(_at = 0, _piece, concat(lower(left(_piece, 4)), substr(_piece, 5)))"
-    joined = f"array_join(transform({pieces}, (_piece, _at) -> {lowered}), {escape})"
-    escaped = f"replace({joined}, chr(1), {backslash})"
-    return f"""IF({value} RLIKE {_NEEDS_ESCAPE}, {escaped}, concat('"', {value}, '"'))"""
+    quoted = f"replace(btrim({written}, '[]'), chr(127), concat({_ESCAPE}, '007F'))"
+    lowered = f"IF(startswith(_piece, {_ESCAPE}), lower(_piece), _piece)"
+    pieces = f"transform(regexp_extract_all({quoted}, {_PIECE}, 0), _piece -> {lowered})"
+    return f"""IF({value} RLIKE {_PLAIN}, concat('"', {value}, '"'), array_join({pieces}, ''))"""
 
 
 def fingerprint(payload_text: str) -> str:

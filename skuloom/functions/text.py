@@ -26,6 +26,9 @@ CURRENCY_ALIASES = {"RUR": "RUB", "РУБ": "RUB", "$": "USD", "€": "EUR"}
 # Anything but ASCII, accented Latin letters, basic Cyrillic and the euro sign, which NFKC keeps.
 _MAY_CHANGE = literal(r"[^\x00-\x7f\xc0-\u0131\u0400-\u045f\u20ac]")
 
+# Outside these two ranges lies all white space but the plain space.
+_MAY_BE_BLANK = literal(r"[^ -~\xa1-ᙿ]")
+
 _composed = arrow_function(
     lambda texts: [unicodedata.normalize("NFKC", text) for text in texts], ArrayType(StringType())
 )
@@ -52,7 +55,7 @@ def strip(text: str) -> str:
 def clean(text: str) -> str:
     """Collapse each run of white space to one space, and trim. Apply ``with_nfkc`` first."""
     collapsed = f"regexp_replace({text}, {literal(WHITE_SPACE + '+')}, ' ')"
-    return f"trim(IF({text} RLIKE '[^ -~]' OR contains({text}, '  '), {collapsed}, {text}))"
+    return f"trim(IF({text} RLIKE {_MAY_BE_BLANK} OR contains({text}, '  '), {collapsed}, {text}))"
 
 
 def fold_case(text: str) -> str:

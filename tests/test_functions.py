@@ -13,7 +13,7 @@ from skuloom.functions.html_cards import cards_as_envelope
 from skuloom.functions.json_digest import value_digest
 from skuloom.functions.sql import derive_once, let, literal, rate
 from tests.model import items
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def evaluate(spark, expression, values, nfkc=False):
@@ -154,3 +154,12 @@ def test_page_tokens_are_whole_numbers_in_any_notation(spark):
     others = ["2.5", "2.00000000000000000000001", "1e19", "1e99999999999", "1e-9", '"2.0"', "true"]
     token = let("_token", json_tokens.parse("x"), json_tokens.as_integer("_token"))
     assert_gives(spark, token, whole | dict.fromkeys(others))
+
+
+def test_payload_takes_runs_of_escapes_whole(spark):
+    blank = dict.fromkeys(("supplier", *product.FIELDS), "")
+    long = blank | {"name": "Ж" * 50_000, "brand": "Я\\uAB " * 20_000, "url": "A" * 100_000}
+    rows = frame(spark, ", ".join(f"{field} STRING" for field in blank), [long]).repartition(1)
+    written = rows.selectExpr(f"{product.payload()} AS payload")
+    assert rows_of(written) == [{"payload": json.dumps(long, sort_keys=True)}]
+    assert "zip_with" not in plan_of(written) and "split(" not in plan_of(written)
