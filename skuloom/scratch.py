@@ -18,6 +18,13 @@ from skuloom.metrics import Counts, observed
 # Payloads are JSON text, which takes far less room under an entropy coder than under Snappy.
 COMPRESSION = "zstd"
 
+# Long values soon overflow a dictionary, which is then thrown away after each of them was hashed.
+_LONG_COLUMNS = ("payload", "fingerprint", "item", "body")
+WRITE_OPTIONS = {
+    "compression": COMPRESSION,
+    **{f"parquet.enable.dictionary#{column}": False for column in _LONG_COLUMNS},
+}
+
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -65,7 +72,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path, compression=COMPRESSION)
+    rows.write.options(**WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -80,7 +87,7 @@ def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> Da
     path = scratch_path(spark)
     with scratch_scope(spark):
         rows = build()
-        rows.write.parquet(path, compression=COMPRESSION)
+        rows.write.options(**WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

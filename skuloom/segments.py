@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from skuloom.functions.sql import derive, literal, summarize
 from skuloom.metrics import Counts, observed
-from skuloom.scratch import COMPRESSION
+from skuloom.scratch import WRITE_OPTIONS
 
 # More keys than this are not gathered on the driver; they reach into most files anyway.
 MAX_WANTED_KEYS = 5_000
@@ -200,7 +200,7 @@ class SegmentFiles:
             rows = rows.sortWithinPartitions(*folders, *order)
 
         writer = rows.write.format("parquet").partitionBy(folders)
-        writer.option("compression", COMPRESSION)
+        writer.options(**WRITE_OPTIONS)
         writer.options(path=f"{self.location}/{path}", **_parquet_options(table))
         if buckets:
             with self._passing_table() as name:

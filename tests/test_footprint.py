@@ -19,6 +19,7 @@ from skuloom.operators.sequences import running_sum, scan
 from skuloom.plans import deliveries
 from skuloom.plans.ingest import ingest
 from skuloom.scratch import materialize
+from skuloom.segments import Table
 from tests.support import day, frame, item, landed, landed_batch, plan_of, tuples
 
 pytestmark = pytest.mark.side_by_side
@@ -111,3 +112,13 @@ def test_long_pages_reach_python_a_few_megabytes_at_a_time(spark):
     seen = pages.select("id", length("body"), batch_bytes("body")).collect()
     assert [row[:2] for row in seen] == [(at, None if at == 7 else 50000 + at) for at in range(400)]
     assert max(row[2] for row in seen) < 3 * 2**20
+
+
+def test_payloads_are_written_without_a_dictionary(spark, store):
+    table = Table("texts", ("supplier STRING", "payload STRING"))
+    rows = spark.range(0, 1000, 1, 1).selectExpr("'a' AS supplier", "string(id % 3) AS payload")
+    with store.transaction() as changes:
+        changes.append(table, rows)
+    for written in (store.read(table), materialize(rows)):
+        group = pq.read_metadata(written.inputFiles()[0].removeprefix("file:")).row_group(0)
+        assert [group.column(at).has_dictionary_page for at in (0, 1)] == [True, False]
