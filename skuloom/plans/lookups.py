@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skuloom.functions.product import KEY
 from skuloom.jobs import job
@@ -12,24 +13,37 @@ from skuloom.plans.commit import seed_history
 from skuloom.plans.ingest import ingest, seeded_store
 from skuloom.plans.reviews import with_product_key
 from skuloom.plans.views import numbered_versions
-from skuloom.scratch import materialize
-from skuloom.segments import few_keys
+from skuloom.scratch import tally
+from skuloom.segments import Table, few_keys
 from skuloom.sources.tables import read_table, read_tables
 from skuloom.store import Store
 
+# Hashes take eight bytes however long the keys are, so this many can be broadcast to a scan.
+_BROADCAST_HASHES = 1_000_000
+_KEY_HASH = f"xxhash64({', '.join(KEY)})"
+
 
 def look_up(store: Store, source_keys: DataFrame) -> DataFrame:
     """The state and all versions of each distinct ``source_key``, which is supplier:external_id.
 
     A key without versions has one row with ``version_no`` 0. Up to some thousand keys, only their
-    own buckets and row groups are read; more are joined to the whole tables.
+    own buckets and row groups are read; up to a million, only their own rows are shuffled.
     """
-    asked = materialize(with_product_key(source_keys.select("source_key").dropna().distinct()))
+    asked, counts = tally(with_product_key(source_keys.select("source_key").dropna().distinct()))
     wanted = few_keys(asked.dropna(), KEY)
-    history = store.read(SNAPSHOTS, wanted).join(asked, list(KEY), "left_semi")
+    exact = wanted and len(wanted.columns) == len(KEY)
+
+    def near_asked(table: Table) -> DataFrame:
+        rows = store.read(table, wanted)
+        if exact or counts["rows"] > _BROADCAST_HASHES:
+            return rows
+        hashes = asked.selectExpr(f"{_KEY_HASH} AS _asked").hint("broadcast")
+        return rows.join(hashes, F.expr(f"{_KEY_HASH} = _asked"), "left_semi")
+
+    history = near_asked(SNAPSHOTS).join(asked, list(KEY), "left_semi")
     with groups_within(store.size(SNAPSHOTS)):
         versions = numbered_versions(history)
-    current = store.read(PRODUCTS, wanted).selectExpr(*KEY, "payload AS current", "missing")
+    current = near_asked(PRODUCTS).selectExpr(*KEY, "payload AS current", "missing")
     return asked.join(current, list(KEY), "left").join(versions, list(KEY), "left").selectExpr(
         "source_key",
         "int(coalesce(version_no, 0)) AS version_no",

@@ -349,3 +349,22 @@ def test_terms_that_reach_into_most_row_groups_take_one_plain_scan(spark, store)
     found = store.read_log_at(table, terms)
     assert plan_of(found).count("FileScan") == 1 and "INSET" in plan_of(found)
     assert tuples(found, "term") == tuples(terms, "term")
+
+
+def test_many_keys_thin_the_history_out_before_it_is_shuffled(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = Store(session, str(tmp_path / "store"))
+    history = session.range(12_000).selectExpr(
+        "id AS snapshot_id",
+        "'old' AS batch_id",
+        "'a' AS supplier",
+        "string(id) AS external_id",
+        "string(id) AS payload",
+        "timestamp_seconds(id) AS created_at",
+    )
+    seed_history(store, history)
+    keys = session.range(0, 12_000, 2).selectExpr("concat('a:', id) AS source_key")
+    found = look_up(store, keys)
+    assert "BroadcastHashJoin [xxhash64(supplier" in plan_of(found)
+    assert sorted(tuples(found, "int(payload)")) == [(number,) for number in range(0, 12_000, 2)]
