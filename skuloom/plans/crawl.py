@@ -48,7 +48,7 @@ def stage_crawls(
         return
 
     pages = feeds.read_pages(requests, responses, kinds, source_fingerprint)
-    checked, counts = tally(feeds.check_pages(pages))
+    checked, counts = tally(feeds.check_pages(pages, feeds.body_bytes(responses)))
     with groups_within(unseen["rows"] + counts["rows"]):
         route = materialize(feeds.walk_until_fault(requests, checked))
         judged = feeds.judge_crawls(requests, route, _committed_ids(seen), allowlist)

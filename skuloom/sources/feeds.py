@@ -14,10 +14,14 @@ from skuloom.operators import gate
 from skuloom.operators.chains import PAGE, visited_pages
 from skuloom.operators.changes import run_of
 from skuloom.operators.sequences import group_min, group_sum, running_sum, scan, windowed
+from skuloom.operators.skew import task_count
 
 JSON_KINDS = ("rest", "internal")
 ALL_KINDS = (*JSON_KINDS, "html", "dynamic")
 
+# A task sorts the items of its pages twice, so a large crawl is cut into pieces of this size.
+_BODY_BYTES_PER_TASK = 32 * 2**20
+
 # A request without a batch id gets one derived from its own id, so a rerun gives the same.
 EFFECTIVE_BATCH_ID = """IF(batch_id <> '', batch_id,
     concat('auto-', request_id, '-', md5(string(unix_micros(requested_at)))))"""
@@ -127,13 +131,22 @@ def page_items(pages: DataFrame) -> DataFrame:
     return pages.selectExpr("* EXCEPT (items)", "posexplode(items) AS (ordinal, item)")
 
 
-def check_pages(pages: DataFrame) -> DataFrame:
+def body_bytes(responses: DataFrame) -> int:
+    return responses.selectExpr("coalesce(sum(octet_length(body)), 0)").first()[0]
+
+
+def check_pages(pages: DataFrame, most_bytes: int = 0) -> DataFrame:
     """Put every item through the gate, and add its page's ``faulty_items`` and ``first_fault``.
 
     A page without items keeps one row with a null ``ordinal``. A page arrives as one value, so
     the windows here are bounded. Pages are dealt out whole, and their items are never shuffled.
+    ``most_bytes``, the size of the pages' bodies, sizes that one shuffle.
     """
-    dealt = pages.repartition(*PAGE)
+    tasks = -(-most_bytes // _BODY_BYTES_PER_TASK)
+    if tasks > 1:
+        dealt = pages.repartition(max(task_count(pages), tasks), *PAGE)
+    else:
+        dealt = pages.repartition(*PAGE)
     items = dealt.selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (ordinal, item)")
     inspected = gate.flag_repeated_ids(gate.inspect_items(items, tokens=True), PAGE)
     present = derive(inspected, faults="IF(ordinal IS NULL, array(), faults)")

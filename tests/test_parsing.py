@@ -25,3 +25,10 @@ def test_pages_are_checked_in_one_shuffle(spark):
     assert plan_of(checked).count("Exchange") == 1
     faults = tuples(checked, "ordinal", "size(faults)", "faulty_items")
     assert faults == [(0, 2, 3), (1, 2, 3), (2, 1, 3)]
+
+
+def test_larger_pages_are_checked_in_more_tasks(spark):
+    pages = one_page(spark)
+    for gigabytes, tasks in ((10, 320), (100, 3200)):
+        plan = plan_of(feeds.check_pages(pages, gigabytes * 2**30))
+        assert plan.count("Exchange") == 1 and f", {tasks}), REPARTITION_BY_NUM" in plan
