@@ -258,7 +258,7 @@ def crawl_checkpoint_log(
 def crawl_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count completed, failed and skipped crawls and their pages per day and kind of source."""
     requests, responses = read_tables(spark, data_dir, "crawl_requests", "feed_responses")
-    checked = feeds.check_pages(feeds.read_pages(requests, responses))
+    checked = feeds.check_pages(feeds.read_pages(requests, responses), feeds.body_bytes(responses))
     route = feeds.walk_until_fault(requests, materialize(checked.drop("payload", "item")))
     runs = derive(feeds.judge_crawls(requests, route), run_date=utc_date("run.started_at"))
     counters = summarize(

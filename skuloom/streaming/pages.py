@@ -52,7 +52,8 @@ def follow_responses(store: Store, responses: DataFrame, requests: DataFrame) ->
         known = among(store.read_log_near(PAGE_ANSWERS, arrived), arrived, PAGE)
         compared = lookup(arrived, summarize(known, PAGE, answer_id="max(response_id)"), PAGE)
         newer = compared.where("answer_id IS NULL OR answer_id < response_id")
-        checked = materialize(feeds.check_pages(feeds.read_pages(requests, newer)))
+        pages = feeds.read_pages(requests, newer)
+        checked = materialize(feeds.check_pages(pages, feeds.body_bytes(arrived)))
         changes.upsert(PAGE_ANSWERS, feeds.page_heads(checked), expected_rows=changes.arrived_rows)
         changes.append(PAGE_ROWS, checked.where("faulty_items = 0 AND ordinal IS NOT NULL"))
         changes.append(PAGE_FAULTS, gate.violations(checked))

@@ -1,6 +1,11 @@
 """Raw items and pages are read, and moved, no more than a job needs."""
 
+from threading import get_ident
+
+import pytest
+
 from skuloom.operators import gate
+from skuloom.plans import crawl
 from skuloom.scratch import materialize
 from skuloom.sources import feeds
 from tests.support import day, item, landed, landed_batch, plan_of, tuples
@@ -32,3 +37,19 @@ def test_larger_pages_are_checked_in_more_tasks(spark):
     for gigabytes, tasks in ((10, 320), (100, 3200)):
         plan = plan_of(feeds.check_pages(pages, gigabytes * 2**30))
         assert plan.count("Exchange") == 1 and f", {tasks}), REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("job", [crawl.crawl_states, crawl.crawl_counters])
+def test_crawls_size_their_check_by_their_bodies(spark, awkward_dir, tables, monkeypatch, job):
+    check, thread = feeds.check_pages, get_ident()
+
+    def stop_at_check(pages, *size):
+        if get_ident() == thread:
+            raise InterruptedError(*size)
+        return check(pages, *size)
+
+    monkeypatch.setattr(feeds, "check_pages", stop_at_check)
+    with pytest.raises(InterruptedError) as stopped:
+        job(spark, awkward_dir)
+    bodies = (response["body"] or "" for response in tables["feed_responses"])
+    assert stopped.value.args == (sum(len(body.encode()) for body in bodies),)
